@@ -56,9 +56,11 @@ def similar_tickers(
     if vectors.count < 2:
         no_peers = vectors.rows.limit(0).selectExpr("ticker", "ticker AS peer", "0D AS similarity")
         return _ranked(no_peers, peers)
-    wanted = max(math.ceil(vectors.count / cell_size), peers + 1)
-    limit = min(wanted, _MAX_PIVOT_ENTRIES // len(vectors.days))
-    pivots = vectors.rows.sparkSession.sparkContext.broadcast(_draw_pivots(vectors, limit))
+    cells = min(math.ceil(vectors.count / cell_size), _MAX_PIVOT_ENTRIES // len(vectors.days))
+    if cells <= peers:
+        # Every ticker needs enough pivots to fall back on. The cells are then small: search all.
+        cells = probes = peers + 1
+    pivots = vectors.rows.sparkSession.sparkContext.broadcast(_draw_pivots(vectors, cells))
 
     def route(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

@@ -25,7 +25,7 @@ def latest_fetches(fetches: DataFrame) -> DataFrame:
 def latest_downloads(fetches: DataFrame, feed: DataFrame) -> DataFrame:
     """The rows of each ticker's latest fetch. A failed one gives none, even if it left some."""
     succeeded = latest_fetches(fetches).where("fetch_ok").select("ticker", "fetch_id")
-    return feed.join(succeeded, "fetch_id")
+    return null_non_finite(feed).join(succeeded, "fetch_id")
 
 
 def union_actions(downloads: DataFrame, history: DataFrame) -> DataFrame:

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Sequence
+from itertools import product
 
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame
 
 from exdate.plans.sql import statement
@@ -15,6 +17,13 @@ from exdate.sources.tables import SCHEMAS
 
 RELATIVE, ABSOLUTE = 1e-9, 1e-11
 
+Rows = DataFrame | pa.Table | Iterable[Sequence]
+
+
+def checks(*queries: str, on: Sequence[str] = ("sample", "messy")) -> pytest.MarkDecorator:
+    """Run a test with the ``result`` of each named query on each data set."""
+    return pytest.mark.parametrize(("query", "dataset"), list(product(queries, on)))
+
 
 def run_sql(data_dir: str, text: str) -> pa.Table:
     """Run DuckDB SQL with the input tables as views."""
@@ -53,19 +62,22 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
         )
 
 
-def assert_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[Sequence]) -> None:
+def assert_rows(actual: Rows, expected: Rows) -> None:
     """The same rows in any order."""
-    ours = _sorted(actual.collect() if isinstance(actual, DataFrame) else actual)
-    theirs = _sorted(expected)
+    ours, theirs = _sorted(actual), _sorted(expected)
     assert len(ours) == len(theirs), f"{ours[:20]} for {theirs[:20]}"
     for one, other in zip(ours, theirs, strict=True):
         assert all(_same(a, b) for a, b in zip(one, other, strict=True)), f"{one} for {other}"
 
 
-def _sorted(rows: Iterable[Sequence]) -> list[tuple]:
+def _sorted(rows: Rows) -> list[tuple]:
     def key(row: tuple) -> list[str]:
         return [f"{v:.8g}" if isinstance(v, int | float) else str(v) for v in row]
 
+    if isinstance(rows, DataFrame):
+        rows = rows.collect()
+    elif isinstance(rows, pa.Table):
+        rows = zip(*rows.to_pydict().values(), strict=True)
     return sorted(map(tuple, rows), key=key)
 
 
