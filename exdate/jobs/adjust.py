@@ -7,9 +7,9 @@ from itertools import pairwise
 
 from pyspark.sql import DataFrame
 
-from exdate.operators.adjust import adjust_prices, readjust
+from exdate.operators.adjust import adjust_prices
 from exdate.operators.bars import BAR_KEY, Tickers, current_bars, select_tickers
-from exdate.operators.refresh import changed_tickers
+from exdate.operators.incremental import absorb_deliveries, readjust
 from exdate.session import checkpoint
 from exdate.sources.store import StoredTable
 
@@ -32,19 +32,16 @@ def store_adjusted(
 
 
 def load_deliveries(table: StoredTable, deliveries: DataFrame, actions: DataFrame) -> DataFrame:
-    """Take new, late and corrected bars in, and return the rows that changed, as ``readjust``.
+    """Take new, late and corrected bars in; store and return the rows that changed.
 
-    Only tickers with a delivery are recomputed, from their stored bars, and only changed rows
-    are written. Loading the same deliveries again changes nothing.
+    Loading the same deliveries again changes nothing.
     """
-    affected = select_tickers(table.read(), deliveries)
-    return _store_changes(table, readjust(affected, actions, deliveries))
+    return _store_changes(table, absorb_deliveries(table.read(), deliveries, actions))
 
 
 def apply_history_change(table: StoredTable, before: DataFrame, after: DataFrame) -> DataFrame:
-    """Recompute the tickers whose action history changed, and return the rows that changed."""
-    affected = select_tickers(table.read(), changed_tickers(before, after))
-    return _store_changes(table, readjust(affected, after))
+    """Recompute the tickers whose action history changed; store and return the changed rows."""
+    return _store_changes(table, readjust(table.read(), before, after))
 
 
 def _store_changes(table: StoredTable, changes: DataFrame) -> DataFrame:

@@ -7,8 +7,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from exdate.functions.expressions import exprs, named, quoted
-from exdate.functions.numbers import differs
+from exdate.functions.expressions import named
 from exdate.functions.prices import (
     adjustment_factor,
     fold_actions,
@@ -18,7 +17,7 @@ from exdate.functions.prices import (
 )
 from exdate.functions.windows import BY_ORDINAL
 from exdate.operators.actions import Totals
-from exdate.operators.bars import BAR_KEY, current_bars, null_non_finite, previous_close
+from exdate.operators.bars import current_bars, previous_close
 from exdate.operators.landing import attach_actions
 
 # What adjusting adds to a bar.
@@ -76,61 +75,3 @@ def adjust_as_known_at(
     )
     adjusted = adjust_prices(current_bars(known_deliveries), known_actions)
     return adjusted.withColumns(named(ticker="listed_as")).drop("listed_as")
-
-
-def readjust(
-    adjusted: DataFrame, actions: DataFrame, deliveries: DataFrame | None = None
-) -> DataFrame:
-    """Adjust whole tickers again, with any new deliveries, and keep the rows that differ.
-
-    The earlier row travels along as the struct ``was``, null for a new bar, so finding the
-    differences takes no join.
-    """
-    stored_row = f"struct({', '.join(map(quoted, adjusted.columns))})"
-    bars = adjusted.selectExpr("*", f"{stored_row} AS was").drop(*DERIVED_COLUMNS)
-    if deliveries is not None:
-        arrivals = null_non_finite(deliveries.where("trade_date IS NOT NULL"))
-        values = ", ".join(quoted(name) for name in arrivals.columns if name not in BAR_KEY)
-        bars = (
-            bars.unionByName(arrivals, allowMissingColumns=True)
-            .groupBy(*BAR_KEY)
-            .agg(
-                *exprs(
-                    f"max_by(struct({values}), struct(loaded_at, bar_id)) AS bar",
-                    "any_value(was) IGNORE NULLS AS was",
-                )
-            )
-            .select(*BAR_KEY, "bar.*", "was")
-        )
-    return adjust_prices(bars, actions).where(f"{stored_row} IS DISTINCT FROM was")
-
-
-def load_changes(readjusted: DataFrame) -> DataFrame:
-    """The bars that a load inserted, or whose close, previous close or factor it moved."""
-    return readjusted.where(
-        f"was IS NULL OR {_moved('close_price', 'prev_close', 'adj_factor')}"
-    ).selectExpr(
-        *BAR_KEY,
-        "if(was IS NULL, 'inserted', 'updated') AS change_kind",
-        "close_price",
-        "prev_close",
-        "true_pct",
-        "adj_factor",
-    )
-
-
-def restatements(readjusted: DataFrame) -> DataFrame:
-    """The bars whose previous close or factor a new action history moved, before and after."""
-    return readjusted.where(_moved("prev_close", "adj_factor")).selectExpr(
-        *BAR_KEY,
-        "was.n_actions AS old_actions",
-        "n_actions AS new_actions",
-        "was.prev_close AS old_prev_close",
-        "prev_close AS new_prev_close",
-        "was.adj_factor AS old_factor",
-        "adj_factor AS new_factor",
-    )
-
-
-def _moved(*columns: str) -> str:
-    return " OR ".join(differs(name, f"was.{name}") for name in columns)

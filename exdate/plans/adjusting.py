@@ -15,7 +15,7 @@ from exdate.jobs.adjust import (
 )
 from exdate.jobs.nightly import run_nightly
 from exdate.jobs.refresh import store_refreshed
-from exdate.operators import adjust, factors, landing, ledger
+from exdate.operators import adjust, factors, incremental, landing, ledger
 from exdate.operators.bars import BAR_KEY, market_days
 from exdate.plans.common import (
     ADJUSTED_COLUMNS,
@@ -65,7 +65,7 @@ def adjust_incremental_load(
     earlier, new = split_at_load(market.deliveries, since)
     if not table.exists():
         store_adjusted(table, earlier, market.actions)
-    return adjust.load_changes(load_deliveries(table, new, market.actions))
+    return incremental.load_changes(load_deliveries(table, new, market.actions))
 
 
 def readjust_after_refresh(
@@ -78,7 +78,7 @@ def readjust_after_refresh(
     if not adjusted.exists():
         store_adjusted(adjusted, market.deliveries, before)
     after = store_refreshed(history, market.actions, market.fetches, market.feed)
-    return adjust.restatements(apply_history_change(adjusted, before, after))
+    return incremental.restatements(apply_history_change(adjusted, before, after))
 
 
 def adjust_as_known_at(

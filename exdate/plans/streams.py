@@ -12,15 +12,15 @@ from exdate.operators.audit import series_deliveries
 from exdate.operators.bars import BAR_KEY
 from exdate.plans.common import output_tables
 from exdate.sources.store import StoredTable
-from exdate.sources.tables import Market
+from exdate.sources.tables import PRICE_TABLES, Market
 from exdate.streaming.bars import keep_adjusted, keep_alerts, keep_hourly_figures
 from exdate.streaming.fetches import keep_history, keep_sessions
 from exdate.streaming.files import keep_arrivals
 from exdate.streaming.runner import BatchHandler, replay, run_stream
 
 
-def _backfill(table: StoredTable, rows: DataFrame, handle: BatchHandler) -> DataFrame:
-    run_stream(replay(rows, f"{table.path}/_landing"), handle, f"{table.path}/_progress")
+def _backfill(table: StoredTable, market: Market, source: str, handle: BatchHandler) -> DataFrame:
+    run_stream(replay(market, source, f"{table.path}/landing"), handle, f"{table.path}/progress")
     return table.read()
 
 
@@ -29,7 +29,7 @@ def stream_adjust_prices(
 ) -> DataFrame:
     """Keep the adjusted table current as new, late and corrected bars stream in."""
     market, table = Market(spark, data_dir), output_tables(spark, out_dir)("adjusted_bars")
-    return _backfill(table, market.deliveries, keep_adjusted(table, market.actions)).select(
+    return _backfill(table, market, "daily_bars", keep_adjusted(table, market.actions)).select(
         *BAR_KEY, "bar_id", "close_price", "n_actions", "prev_close", "true_pct", "adj_factor"
     )
 
@@ -40,12 +40,9 @@ def stream_audit_events(
     """Raise and withdraw alerts for implied actions as the three price series stream in."""
     market, tables = Market(spark, data_dir), output_tables(spark, out_dir)
     alerts = tables("alerts")
-    streams = [
-        replay(series, f"{alerts.path}/_landing/{place}")
-        for place, series in enumerate(market.price_series)
-    ]
+    streams = [replay(market, name, f"{alerts.path}/landing") for name in PRICE_TABLES]
     handle = keep_alerts(alerts, tables("arrived_closes"), market.actions)
-    run_stream(series_deliveries(*streams), handle, f"{alerts.path}/_progress")
+    run_stream(series_deliveries(*streams), handle, f"{alerts.path}/progress")
     return alerts.read()
 
 
@@ -56,7 +53,7 @@ def stream_refresh_actions(
     market, tables = Market(spark, data_dir), output_tables(spark, out_dir)
     history = tables("streamed_history")
     handle = keep_history(history, tables("applied_fetches"), market.actions, market.feed)
-    return _backfill(history, market.fetches, handle)
+    return _backfill(history, market, "feed_fetches", handle)
 
 
 def stream_price_file_arrivals(
@@ -66,7 +63,7 @@ def stream_price_file_arrivals(
     tables = output_tables(spark, out_dir)
     arrivals = tables("file_arrivals")
     handle = keep_arrivals(arrivals, tables("streamed_file_bars"))
-    return _backfill(arrivals, Market(spark, data_dir).files, handle).drop("landed_at")
+    return _backfill(arrivals, Market(spark, data_dir), "csv_files", handle).drop("landed_at")
 
 
 def stream_delivery_monitor(
@@ -76,15 +73,15 @@ def stream_delivery_monitor(
     tables = output_tables(spark, out_dir)
     hourly = tables("hourly_deliveries")
     handle = keep_hourly_figures(hourly, tables("delivery_receipts"))
-    return _backfill(hourly, Market(spark, data_dir).deliveries, handle)
+    return _backfill(hourly, Market(spark, data_dir), "daily_bars", handle)
 
 
 def stream_fetch_retry_sessions(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Group download attempts into retry sessions, and show which ones ended in failure."""
-    sessions = output_tables(spark, out_dir)("retry_sessions")
-    return _backfill(sessions, Market(spark, data_dir).fetches, keep_sessions(sessions)).selectExpr(
+    market, sessions = Market(spark, data_dir), output_tables(spark, out_dir)("retry_sessions")
+    return _backfill(sessions, market, "feed_fetches", keep_sessions(sessions)).selectExpr(
         "ticker",
         "first_at",
         "last_fetch.fetched_at AS last_at",

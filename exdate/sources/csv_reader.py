@@ -103,9 +103,11 @@ def price_records(files: DataFrame) -> DataFrame:
     """The records of the price files, partitioned by ticker.
 
     The files are shuffled rather than their rows: they are far smaller before parsing, and all
-    later work on a ticker then stays in its task.
+    later work on a ticker then stays in its task. For the same reason the number of partitions
+    is stated, or adaptive execution would merge them by their size before parsing.
     """
-    by_ticker = ticker_files(files, PRICE_FOLDERS).repartition("ticker")
+    partitions = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    by_ticker = ticker_files(files, PRICE_FOLDERS).repartition(partitions, "ticker")
     return _with_trade_dates(_file_records(by_ticker, _PRICE_NEEDS))
 
 

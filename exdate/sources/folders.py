@@ -10,6 +10,7 @@ from __future__ import annotations
 import posixpath
 import uuid
 from collections.abc import Iterable, Iterator
+from contextlib import suppress
 from itertools import groupby
 from operator import itemgetter
 from urllib.parse import quote
@@ -122,7 +123,12 @@ def _write_file(files: fs.FileSystem, root: str, name: str, pieces: Iterable[byt
     parent = posixpath.dirname(target)
     draft = f"{parent}/.draft-{uuid.uuid4().hex}"
     files.create_dir(parent)
-    with files.open_output_stream(draft, compression=None, buffer_size=1 << 16) as stream:
-        for piece in pieces:
-            stream.write(piece)
-    files.move(draft, target)
+    try:
+        with files.open_output_stream(draft, compression=None, buffer_size=1 << 16) as stream:
+            for piece in pieces:
+                stream.write(piece)
+        files.move(draft, target)
+    except OSError:
+        with suppress(OSError):
+            files.delete_file(draft)
+        raise

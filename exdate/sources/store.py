@@ -20,14 +20,16 @@ from pyspark.sql.types import StructType
 from exdate.functions.expressions import quoted
 from exdate.sources.filesystem import Folder
 
-# This many folders of one tier are merged into one of the next, so reads open few folders and
-# a row is rewritten only a logarithmic number of times. A replaced table's folder has no tier.
-FOLDERS_PER_TIER = 8
+# Once this many folders of updates have piled up, the next upsert merges them into one.
+MAX_UPDATE_FOLDERS = 8
 
 
 @dataclass(frozen=True)
 class _Commit:
-    folders: list[tuple[str, int | None]]
+    """A version of a table. With a ``key``, the folders after the first hold updates to it."""
+
+    version: int
+    folders: list[str]
     schema: dict
     key: list[str]
     tag: str | None
@@ -62,36 +64,41 @@ class StoredTable:
 
     def tag(self) -> str | None:
         """The tag of the latest write."""
-        commit = self._commit(self.version())
+        commit = self._latest()
         return commit.tag if commit else None
 
     def folders(self) -> list[str]:
-        """The folders that make up the current version; all others may be expired."""
-        commit = self._commit(self.version())
-        return [f"{self.path}/{name}" for name, _ in commit.folders] if commit else []
+        """The data folders that make up the current version; all others may be expired."""
+        commit = self._latest()
+        return [f"{self.path}/{name}" for name in commit.folders] if commit else []
 
     def read(self, default: DataFrame | None = None) -> DataFrame:
         """The current rows, or ``default`` if nothing was stored yet."""
-        commit = self._commit(self.version())
+        commit = self._latest()
         if commit is None:
             if default is None:
                 raise FileNotFoundError(f"no table is stored at {self.path}")
             return default
-        rows = self._newest_rows(commit, commit.folders)
-        return rows.where("_removed IS NOT TRUE").drop("_removed") if commit.key else rows
+        base, *updates = commit.folders
+        if not (commit.key and updates):
+            return self._scan(commit, commit.folders)
+        # While the updated keys are few enough to broadcast, the base is not shuffled.
+        kept = self._scan(commit, [base]).join(self._scan(commit, updates), commit.key, "left_anti")
+        changed = self._newest_updates(commit).where("_removed IS NOT TRUE").drop("_removed")
+        return changed.unionByName(kept)
 
     def replace(self, rows: DataFrame, tag: str | None = None, **options: object) -> DataFrame:
         """Make ``rows`` the whole table and return them as stored. ``options`` go to the writer."""
         commit = self._write(rows, tag, keep=False, options=options)
-        return self._newest_rows(commit, commit.folders)
+        return self._scan(commit, commit.folders)
 
     def append(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
         """Add ``rows`` to a table that is never upserted, and return them as stored."""
         commit = self._write(rows, tag, keep=True)
-        return self._newest_rows(commit, commit.folders[-1:])
+        return self._scan(commit, commit.folders[-1:])
 
     def upsert(self, rows: DataFrame, key: Sequence[str], tag: str | None = None) -> None:
-        """Insert or replace rows by their unique ``key``, writing only those rows."""
+        """Insert or replace rows by their unique, non-null ``key``, writing only those rows."""
         self._write(rows, tag, keep=True, key=key)
 
     def exchange(
@@ -112,6 +119,12 @@ class StoredTable:
             )
         self.upsert(rows, key, tag)
 
+    def _latest(self) -> _Commit | None:
+        version = self.version()
+        if version == 0:
+            return None
+        return _Commit(**json.loads(self._log.read_text(_commit_name(version))))
+
     def _write(
         self,
         rows: DataFrame,
@@ -120,55 +133,47 @@ class StoredTable:
         key: Sequence[str] = (),
         options: dict | None = None,
     ) -> _Commit:
-        version = self.version()
-        latest = self._commit(version)
+        latest = self._latest()
         if latest and tag is not None and latest.tag == tag:
             return latest
-        kept = []
-        if latest and keep:
-            if latest.key and latest.key != list(key):
+        kept = latest.folders if latest and keep else []
+        if kept and latest.key:
+            if latest.key != list(key):
                 raise ValueError(f"{self.path} must be upserted by {latest.key}")
-            kept = self._compacted(latest)
-        written = (self._write_folder(rows, options), 0 if keep else None)
-        commit = _Commit([*kept, written], rows.drop("_removed").schema.jsonValue(), list(key), tag)
-        self._log.create_text(_commit_name(version + 1), json.dumps(asdict(commit)))
+            if len(kept) > MAX_UPDATE_FOLDERS:
+                kept = [kept[0], self._write_folder(self._newest_updates(latest))]
+        commit = _Commit(
+            version=latest.version + 1 if latest else 1,
+            folders=[*kept, self._write_folder(rows, options)],
+            schema=rows.drop("_removed").schema.jsonValue(),
+            key=list(key),
+            tag=tag,
+        )
+        self._log.create_text(_commit_name(commit.version), json.dumps(asdict(commit)))
         return commit
 
-    def _compacted(self, commit: _Commit) -> list[tuple[str, int | None]]:
-        folders = list(commit.folders)
-        tier = 0
-        while [level for _, level in folders[-FOLDERS_PER_TIER:]] == [tier] * FOLDERS_PER_TIER:
-            tier += 1
-            merged = self._write_folder(self._newest_rows(commit, folders[-FOLDERS_PER_TIER:]))
-            folders[-FOLDERS_PER_TIER:] = [(merged, tier)]
-        return folders
-
     def _write_folder(self, rows: DataFrame, options: dict | None = None) -> str:
         name = f"data-{uuid.uuid4().hex}"
         rows.write.options(**(options or {})).parquet(f"{self.path}/{name}")
         return name
 
-    def _commit(self, version: int) -> _Commit | None:
-        if version == 0:
-            return None
-        return _Commit(**json.loads(self._log.read_text(_commit_name(version))))
-
-    def _newest_rows(self, commit: _Commit, folders: list[tuple[str, int | None]]) -> DataFrame:
-        """The rows of some folders, the later one winning for a key; removal marks stay in."""
+    def _scan(self, commit: _Commit, folders: list[str], marked: bool = False) -> DataFrame:
         schema = StructType.fromJson(commit.schema)
-        paths = [f"{self.path}/{name}" for name, _ in folders]
-        if not commit.key:
-            return self.spark.read.schema(schema).parquet(*paths)
-        reader = self.spark.read.schema(schema.add("_removed", "boolean"))
-        if len(paths) == 1:
-            return reader.parquet(*paths)
-        layers = [reader.parquet(p).selectExpr("*", f"{n} AS _layer") for n, p in enumerate(paths)]
-        newest_first = f"PARTITION BY {', '.join(commit.key)} ORDER BY _layer DESC"
+        reader = self.spark.read.schema(schema.add("_removed", "boolean") if marked else schema)
+        return reader.parquet(*(f"{self.path}/{name}" for name in folders))
+
+    def _newest_updates(self, commit: _Commit) -> DataFrame:
+        """The last update of each key; ``_removed`` marks one that takes the row out."""
+        updates = [self._scan(commit, [name], marked=True) for name in commit.folders[1:]]
+        if len(updates) == 1:
+            return updates[0]
+        numbered = (rows.selectExpr("*", f"{n} AS _update") for n, rows in enumerate(updates))
+        newest_first = f"PARTITION BY {', '.join(commit.key)} ORDER BY _update DESC"
         return (
-            reduce(DataFrame.unionByName, layers)
+            reduce(DataFrame.union, numbered)
             .selectExpr("*", f"row_number() OVER ({newest_first}) AS _age")
             .where("_age = 1")
-            .drop("_layer", "_age")
+            .drop("_update", "_age")
         )
 
 

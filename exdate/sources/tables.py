@@ -30,6 +30,9 @@ SCHEMAS = {
     "csv_files": "file_path STRING, file_bytes BINARY, modified_at TIMESTAMP_NTZ",
 }
 
+# The raw, the backward-adjusted (hfq) and the forward-adjusted (qfq) series.
+PRICE_TABLES = ("daily_bars", "hfq_bars", "qfq_bars")
+
 
 @dataclass(frozen=True)
 class Market:
@@ -38,9 +41,13 @@ class Market:
     spark: SparkSession
     folder: str
 
+    def path(self, name: str) -> str:
+        """Where a table lies."""
+        return f"{self.folder}/{name}.parquet"
+
     def table(self, name: str) -> DataFrame:
         """Read a table with its declared schema, which saves a pass over the file footers."""
-        return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
+        return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
     @property
     def deliveries(self) -> DataFrame:
@@ -48,9 +55,9 @@ class Market:
         return self.table("daily_bars")
 
     @property
-    def price_series(self) -> tuple[DataFrame, DataFrame, DataFrame]:
-        """Deliveries of the raw, backward-adjusted (hfq) and forward-adjusted (qfq) series."""
-        return self.deliveries, self.table("hfq_bars"), self.table("qfq_bars")
+    def price_series(self) -> list[DataFrame]:
+        """The deliveries of the raw, the hfq and the qfq series."""
+        return [self.table(name) for name in PRICE_TABLES]
 
     @property
     def actions(self) -> DataFrame:

@@ -11,7 +11,6 @@ from exdate.functions.dates import time_slot
 from exdate.functions.expressions import exprs
 from exdate.functions.numbers import finite
 from exdate.jobs.adjust import store_adjusted
-from exdate.operators.adjust import readjust
 from exdate.operators.audit import (
     align_days,
     detected_events,
@@ -20,6 +19,7 @@ from exdate.operators.audit import (
     mark_recorded,
 )
 from exdate.operators.bars import BAR_KEY, select_tickers
+from exdate.operators.incremental import absorb_deliveries
 from exdate.sources.store import StoredTable
 from exdate.streaming.runner import BatchHandler
 
@@ -29,7 +29,7 @@ def keep_adjusted(adjusted: StoredTable, actions: DataFrame) -> BatchHandler:
 
     def handle(deliveries: DataFrame, tag: str) -> None:
         if adjusted.exists():
-            changes = readjust(select_tickers(adjusted.read(), deliveries), actions, deliveries)
+            changes = absorb_deliveries(adjusted.read(), deliveries, actions)
             adjusted.upsert(changes.drop("was"), BAR_KEY, tag)
         else:
             store_adjusted(adjusted, deliveries, actions, tag=tag)
@@ -46,7 +46,8 @@ def keep_alerts(alerts: StoredTable, closes: StoredTable, actions: DataFrame) ->
     def handle(deliveries: DataFrame, tag: str) -> None:
         arrived = closes.append(latest_by_day(deliveries), tag)
         touched = partial(select_tickers, tickers=arrived)
-        days = latest_by_day(touched(closes.read()))
+        # Each batch was reduced to a row per day, so no ticker is hot any more.
+        days = latest_by_day(touched(closes.read()).repartition("ticker"))
         events = mark_recorded(detected_events(divergence_flags(align_days(days))), actions)
         standing = events.select(*BAR_KEY, "raw_ret", "hfq_ret", "qfq_ret", "recorded")
         alerts.exchange(touched, standing, BAR_KEY, tag)

@@ -8,6 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from exdate.sources.store import StoredTable
+from exdate.sources.tables import SCHEMAS, Market
 
 # Takes a batch and the tag under which to store its effects.
 BatchHandler = Callable[[DataFrame, str], None]
@@ -33,15 +34,19 @@ def run_stream(
     writer.option("checkpointLocation", progress_dir).start().awaitTermination()
 
 
-def replay(rows: DataFrame, landing_dir: str, batches: int = 3) -> DataFrame:
-    """Stream all of a table in about that many batches, to backfill a streaming job.
+def replay(market: Market, name: str, landing_dir: str, batches: int = 3) -> DataFrame:
+    """Stream all of an input table in about that many batches, to backfill a streaming job.
 
-    The rows are laid out in ``landing_dir`` once; a restart finds the same files there.
+    A file cannot be shared between batches. A table with too few files is therefore first laid
+    out in smaller ones under ``landing_dir``, where a restart finds them again.
     """
-    landing = StoredTable(rows.sparkSession, landing_dir)
-    if not landing.exists():
-        per_file = math.ceil(rows.count() / (batches * _FILES_PER_BATCH))
-        landing.replace(rows, maxRecordsPerFile=per_file)
-    per_batch = max(1, math.ceil(len(landing.read().inputFiles()) / batches))
-    reader = rows.sparkSession.readStream.schema(rows.schema)
-    return reader.option("maxFilesPerTrigger", per_batch).parquet(*landing.folders())
+    rows, source = market.table(name), market.path(name)
+    if len(rows.inputFiles()) < batches:
+        landing = StoredTable(market.spark, f"{landing_dir}/{name}")
+        if not landing.exists():
+            per_file = math.ceil(rows.count() / (batches * _FILES_PER_BATCH))
+            landing.replace(rows, maxRecordsPerFile=per_file)
+        rows, (source,) = landing.read(), landing.folders()
+    per_batch = math.ceil(len(rows.inputFiles()) / batches)
+    reader = market.spark.readStream.schema(SCHEMAS[name])
+    return reader.option("maxFilesPerTrigger", per_batch).parquet(source)

@@ -16,11 +16,9 @@ pytest.register_assert_rewrite("tests.comparing")
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory):
+def spark():
     settings = {
-        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "6g",
-        "spark.sql.codegen.cache.maxEntries": "3000",
         "spark.sql.leafNodeDefaultParallelism": "2",
         "spark.sql.shuffle.partitions": "4",
         "spark.ui.showConsoleProgress": "false",

@@ -1,4 +1,4 @@
-"""Stored tables: whole writes, repeated writes and compaction."""
+"""Stored tables: whole writes, repeated writes and piled-up updates."""
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -57,8 +57,8 @@ def test_exchange_writes_only_the_differences(spark, table):
         table.append(rows(spark, 0, 1, 1))
 
 
-def test_compaction_keeps_updates_and_removals_and_spares_the_base(spark, table, monkeypatch):
-    monkeypatch.setattr(store, "FOLDERS_PER_TIER", 2)
+def test_merging_updates_keeps_removals_and_spares_the_base(spark, table, monkeypatch):
+    monkeypatch.setattr(store, "MAX_UPDATE_FOLDERS", 2)
     table.replace(rows(spark, 0, 3, 0))
     base = table.folders()[0]
     table.exchange(lambda old: old.where("id = 0"), rows(spark, 0, 0, 0), ["id"])

@@ -1,5 +1,7 @@
 """Streams with late rows, and a stop between storing a batch and recording it."""
 
+import os
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -20,13 +22,19 @@ def table(spark, tmp_path):
     return lambda name: StoredTable(spark, str(tmp_path / name))
 
 
-def test_a_replay_comes_in_batches_and_only_once(spark, tmp_path):
-    batches = []
+@pytest.mark.parametrize(("n_files", "laid_out"), [(1, True), (6, False)])
+def test_a_replay_comes_in_batches_and_only_once(spark, tmp_path, n_files, laid_out):
+    market, batches = Market(spark, str(tmp_path)), []
+    fetches = spark.range(120, numPartitions=n_files).toDF("fetch_id")
+    fetches.write.parquet(market.path("feed_fetches"))
+    for age, file in enumerate((tmp_path / "feed_fetches.parquet").glob("part-*")):
+        os.utime(file, (0, file.stat().st_mtime - age * 30 * 86400))
     for _ in range(2):
-        stream, progress = replay(spark.range(120), str(tmp_path / "in")), str(tmp_path / "done")
-        run_stream(stream, lambda batch, _: batches.append(batch.collect()), progress)
+        stream = replay(market, "feed_fetches", str(tmp_path / "landing"))
+        run_stream(stream, lambda batch, _: batches.append(batch.collect()), str(tmp_path / "done"))
     assert len(batches) == 3
-    assert sorted(row.id for batch in batches for row in batch) == list(range(120))
+    assert sorted(row.fetch_id for batch in batches for row in batch) == list(range(120))
+    assert (tmp_path / "landing").exists() == laid_out
 
 
 def test_a_stored_batch_is_not_counted_again_after_a_stop(spark, table, tmp_path):
