@@ -12,7 +12,7 @@ from exdate.functions.dates import HISTORY_DATE, format_date
 from exdate.functions.expressions import exprs, named
 from exdate.jobs.price_files import requested_files
 from exdate.operators.bars import Tickers
-from exdate.operators.refresh import Side, last_known, order_actions, outcome, precedence
+from exdate.operators.refresh import Side, best_known, order_actions, outcome, precedence
 from exdate.session import checkpoint
 from exdate.sources import csv_reader
 from exdate.sources.csv_writer import write_ticker_files
@@ -81,7 +81,7 @@ def _routes(records: DataFrame) -> DataFrame:
 
 
 def _merged_rows(actions: DataFrame, routes: DataFrame, prefer: Side) -> DataFrame:
-    """One row per ticker and ex-date, each column holding its last readable cell."""
+    """One row per ticker and ex-date, each column holding its best readable cell."""
     readable = " ".join(
         f"WHEN '{ACTION_HEADERS[column]}' THEN {parse('cell')} IS NOT NULL"
         for column, parse in csv_reader.ACTION_PARSERS.items()
@@ -96,7 +96,7 @@ def _merged_rows(actions: DataFrame, routes: DataFrame, prefer: Side) -> DataFra
         .selectExpr("*", "element_at(cells, int(array_position(header, name))) AS cell")
         .selectExpr("*", f"if(CASE name {readable} ELSE cell != '' END, cell, NULL) AS value")
         .groupBy("ticker", "ex_date", "name")
-        .agg(*exprs(f"{last_known('value', precedence(prefer))} AS value"))
+        .agg(*exprs(f"{best_known('value', precedence(prefer))} AS value"))
         .groupBy("ticker", "ex_date")
         .agg(*exprs("map_from_entries(collect_list(struct(name, value))) AS record"))
     )

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from exdate.functions.expressions import exprs
 from exdate.models.vectors import MIN_DAYS, return_series, to_matrix
-from exdate.operators.skew import salted_join, split_groups
+from exdate.operators.skew import hash_salt, salted_join, split_groups
 from exdate.session import ship_by_value
 
 ship_by_value(__name__)
@@ -32,7 +32,7 @@ def list_pair_correlations(
         return _correlate_tile(tile, min_days)
 
     return (
-        salted_join(members, return_series(adjusted, min_days), ["ticker"], "hash(list_id) & 1023")
+        salted_join(members, return_series(adjusted, min_days), ["ticker"], hash_salt("list_id"))
         .selectExpr("*", "explode(sequence(0, n_parts - 1)) AS other")
         .selectExpr("*", "least(part, other) AS low_part", "greatest(part, other) AS high_part")
         .select("list_id", "low_part", "high_part", "part", "ticker", "days", "moves")

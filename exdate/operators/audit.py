@@ -149,7 +149,7 @@ def is_recorded(match: Matching) -> str:
 
 
 def mark_recorded(flagged: DataFrame, actions: DataFrame, match: Matching = "exact") -> DataFrame:
-    """Add the ticker's ``ex_dates`` and ``recorded``. Joining by ticker leaves the bars in place."""
+    """Add the ticker's ``ex_dates`` and ``recorded``. A join by ticker leaves the bars in place."""
     with_dates = flagged.join(ex_dates_by_ticker(actions), "ticker", "left")
     return with_dates.selectExpr("*", f"{is_recorded(match)} AS recorded")
 

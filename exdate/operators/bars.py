@@ -63,6 +63,11 @@ def select_tickers(frame: DataFrame, tickers: Tickers) -> DataFrame:
     return frame.where(F.col("ticker").isin(list(tickers)))
 
 
+def trading_days(deliveries: DataFrame) -> DataFrame:
+    """Each ticker's distinct trading dates, whatever the closes."""
+    return deliveries.where("trade_date IS NOT NULL").select(*BAR_KEY).distinct()
+
+
 def trading_bounds(bars: DataFrame) -> DataFrame:
     """Each ticker's first and last trading date."""
     return (

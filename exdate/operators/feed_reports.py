@@ -9,8 +9,8 @@ from exdate.functions.expressions import exprs, quoted
 from exdate.functions.windows import BEFORE, SO_FAR
 from exdate.operators.actions import AMOUNTS
 from exdate.operators.bars import null_non_finite
-from exdate.operators.refresh import coalesce_by_ex_date, last_known, value_columns
-from exdate.operators.skew import salted_join
+from exdate.operators.refresh import LATER_FIRST, best_known, coalesce_by_ex_date, value_columns
+from exdate.operators.skew import hash_salt, salted_join
 
 SESSION_KEY = ["ticker", "first_at"]
 SESSION_GAP_MINUTES = 30
@@ -53,8 +53,8 @@ def change_set(before: DataFrame, after: DataFrame) -> DataFrame:
 
 def feed_conflicts(history: DataFrame, downloads: DataFrame) -> DataFrame:
     """The amounts that both sides state, and state differently."""
-    local = coalesce_by_ex_date(null_non_finite(history), AMOUNTS, "seq")
-    feed = coalesce_by_ex_date(null_non_finite(downloads), [*AMOUNTS, "fetch_id"], "seq")
+    local = coalesce_by_ex_date(null_non_finite(history), AMOUNTS)
+    feed = coalesce_by_ex_date(null_non_finite(downloads), [*AMOUNTS, "fetch_id"])
     fields = ", ".join(f"'{name}', ours.{name}, theirs.{name}" for name in AMOUNTS)
     return (
         local.alias("ours")
@@ -100,7 +100,7 @@ def vendor_revisions(fetches: DataFrame, feed: DataFrame) -> DataFrame:
 
     def stated(side: str, kind: str) -> str:
         value = f"if(side = '{side}', {kind}_per_10, NULL)"
-        return f"{last_known(value, 'seq')} AS {side}_{kind}"
+        return f"{best_known(value, LATER_FIRST)} AS {side}_{kind}"
 
     amounts = [stated(side, kind) for kind in ("cash", "shares") for side in ("old", "new")]
     return (
@@ -137,7 +137,7 @@ def refetch_worklist(
         )
     )
     failures = (
-        salted_join(fetches.where("NOT fetch_ok"), standing, ["ticker"], "hash(fetch_id) & 1023")
+        salted_join(fetches.where("NOT fetch_ok"), standing, ["ticker"], hash_salt("fetch_id"))
         .where("success IS NULL OR struct(fetched_at, fetch_id) > success")
         .groupBy("ticker")
         .agg(*exprs("count(*) AS n_failures"))

@@ -10,13 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from exdate.functions.expressions import exprs, named
+from exdate.functions.expressions import named, quoted
 from exdate.functions.windows import BEFORE, SO_FAR, WHOLE
 from exdate.operators.actions import (
     ACTION,
     BLOCK,
     Totals,
     default_amounts,
+    ex_dates_by_ticker,
     fits_one_block,
     gather_in_order,
 )
@@ -34,41 +35,40 @@ def actions_in_range(actions: DataFrame, bars: DataFrame) -> DataFrame:
 
 
 def locate_actions(actions: DataFrame, bars: DataFrame) -> DataFrame:
-    """Add to every action its ticker's ``first_date`` and ``last_date`` and where it lands.
+    """Add to every action its ticker's ``first_date`` and ``last_date``, and its bar's columns.
 
-    ``trade_date`` is null for an action that does not land. ``bars`` may repeat a day. Only
-    distinct dates are sorted by ticker; the actions themselves are joined back by date.
+    ``bars`` has one row per ticker and date; its columns are null for an action that does not
+    land. Only distinct ex-dates are sorted by ticker, and the actions are joined back by date.
     """
-    days = (
-        bars.where("trade_date IS NOT NULL")
-        .selectExpr("ticker", "trade_date AS day", "trade_date", "false AS is_ex_date")
-        .union(actions.selectExpr("ticker", "ex_date", "NULL", "true"))
-        .groupBy("ticker", "day")
-        .agg(*exprs("max(trade_date) AS traded", "bool_or(is_ex_date) AS is_ex_date"))
+    values = ", ".join(quoted(name) for name in bars.columns if name != "ticker")
+    ex_dates = ex_dates_by_ticker(actions).selectExpr(
+        "ticker", "explode(array_append(ex_dates, NULL)) AS day"
     )
-    backwards = "PARTITION BY ticker ORDER BY day DESC"
+    backwards = "PARTITION BY ticker ORDER BY day DESC, bar IS NULL"
     places = (
-        days.selectExpr(
+        bars.selectExpr("ticker", "trade_date AS day", f"struct({values}) AS bar")
+        .unionByName(ex_dates, allowMissingColumns=True)
+        .selectExpr(
             "*",
-            f"min(traded) OVER ({backwards} {SO_FAR}) AS next_traded",
-            f"min(traded) OVER ({backwards} {WHOLE}) AS first_date",
-            f"max(traded) OVER ({backwards} {WHOLE}) AS last_date",
+            f"last(bar) IGNORE NULLS OVER ({backwards} {SO_FAR}) AS next_bar",
+            f"min(bar.trade_date) OVER ({backwards} {WHOLE}) AS first_date",
+            f"max(bar.trade_date) OVER ({backwards} {WHOLE}) AS last_date",
         )
-        .where("is_ex_date")
+        .where("bar IS NULL")
         .selectExpr(
             "ticker AS place_ticker",
             "day AS place_date",
             "first_date",
             "last_date",
-            "CASE WHEN day >= first_date THEN next_traded END AS trade_date",
+            "CASE WHEN day >= first_date THEN next_bar END AS bar",
         )
     )
-    same_place = F.expr("ticker = place_ticker AND ex_date <=> place_date")
-    return actions.join(places, same_place).drop("place_ticker", "place_date")
+    located = actions.join(places, F.expr("ticker = place_ticker AND ex_date <=> place_date"))
+    return located.selectExpr("* EXCEPT (place_ticker, place_date, bar)", "bar.*")
 
 
 def roll_to_trading_day(actions: DataFrame, bars: DataFrame) -> DataFrame:
-    """Keep the actions that land, with the ``trade_date`` of their bar."""
+    """Keep the actions that land, with the columns of their bar."""
     located = locate_actions(actions, bars)
     return located.where("trade_date IS NOT NULL").drop("first_date", "last_date")
 
@@ -132,4 +132,4 @@ def _timeline_entries(actions: DataFrame, bars: DataFrame, totals: Totals) -> Da
         return counted.where("ex_date IS NOT NULL").selectExpr(
             "ticker", "ex_date AS trade_date", f"array({ACTION}) AS actions", *totals
         )
-    return gather_in_order(roll_to_trading_day(counted, bars), BAR_KEY, totals)
+    return gather_in_order(roll_to_trading_day(counted, bars.select(*BAR_KEY)), BAR_KEY, totals)

@@ -14,7 +14,7 @@ from exdate.functions.prices import (
     price_trail,
     share_multiple,
 )
-from exdate.functions.windows import BEFORE, BY_DATE
+from exdate.functions.windows import BEFORE
 from exdate.operators.actions import (
     ACTION,
     AMOUNTS,
@@ -24,6 +24,7 @@ from exdate.operators.actions import (
     gather_in_order,
 )
 from exdate.operators.bars import BAR_KEY, previous_close
+from exdate.operators.landing import roll_to_trading_day
 from exdate.operators.skew import salted_join
 from exdate.session import checkpoint
 
@@ -32,16 +33,8 @@ _PRICED_BAR = [*BAR_KEY, "prior_close"]
 
 def landed_actions(bars: DataFrame, actions: DataFrame) -> DataFrame:
     """The actions that land, with their bar's ``trade_date`` and ``prior_close``."""
-    covers_from = f"coalesce(lag(trade_date) OVER ({BY_DATE}) + 1, trade_date)"
-    covered = "filter(ex_dates, day -> day >= covers_from AND day <= trade_date)"
-    places = (
-        previous_close(bars)
-        .selectExpr(*_PRICED_BAR, f"{covers_from} AS covers_from")
-        .join(ex_dates_by_ticker(actions), "ticker")
-        .selectExpr(*_PRICED_BAR, f"explode({covered}) AS ex_date")
-    )
     terms = default_amounts(actions).select("ticker", "seq", "ex_date", *AMOUNTS)
-    return terms.join(places, ["ticker", "ex_date"])
+    return roll_to_trading_day(terms, previous_close(bars).select(*_PRICED_BAR))
 
 
 def price_ledger(bars: DataFrame, actions: DataFrame) -> DataFrame:

@@ -8,11 +8,15 @@ from typing import Literal
 from pyspark.sql import DataFrame
 
 from exdate.functions.expressions import exprs, quoted
-from exdate.operators.actions import AMOUNTS
+from exdate.operators.actions import AMOUNTS, BLOCK
 from exdate.operators.bars import null_non_finite
+from exdate.operators.skew import salted_join
 
 HISTORY_KEY = ["ticker", "seq"]
 
+# Within one history or download, a later record overrides an earlier one.
+LATER_FIRST = "-seq"
+
 Side = Literal["local", "feed"]
 
 
@@ -53,20 +57,22 @@ def route_refresh(stacked: DataFrame) -> DataFrame:
 
 
 def precedence(prefer: Side) -> str:
-    """The order in which stacked rows are read: the preferred side last, each side by ``seq``."""
+    """A rank for stacked rows: the preferred side first, and within a side the later record."""
     if prefer not in ("local", "feed"):
         raise ValueError(f"prefer 'local' or 'feed', not {prefer!r}")
-    return f"struct(source = '{prefer}', seq)"
+    return f"struct(source != '{prefer}', {LATER_FIRST})"
 
 
-def last_known(value: str, order: str) -> str:
-    """Aggregate to the last non-null value in the given order."""
-    return f"max_by({value}, {order}) FILTER (WHERE {value} IS NOT NULL)"
+def best_known(value: str, rank: str) -> str:
+    """Aggregate to the non-null value of the lowest rank."""
+    return f"min_by({value}, {rank}) FILTER (WHERE {value} IS NOT NULL)"
 
 
-def coalesce_by_ex_date(rows: DataFrame, values: Sequence[str], order: str) -> DataFrame:
-    """One row per ticker and non-null ex-date, with each column's last non-null value."""
-    merged = [f"{last_known(name, order)} AS {name}" for name in map(quoted, values)]
+def coalesce_by_ex_date(
+    rows: DataFrame, values: Sequence[str], rank: str = LATER_FIRST
+) -> DataFrame:
+    """One row per ticker and non-null ex-date; each column takes its best non-null value."""
+    merged = [f"{best_known(name, rank)} AS {name}" for name in map(quoted, values)]
     return rows.where("ex_date IS NOT NULL").groupBy("ticker", "ex_date").agg(*exprs(*merged))
 
 
@@ -98,11 +104,12 @@ def apply_all_downloads(history: DataFrame, fetches: DataFrame, feed: DataFrame)
     has one. A source stays unmerged only if it is the last and met an empty history. Two
     sources without ex-dates merge to nothing, so that takes an even number of them before it.
     """
-    oldest_last = "struct(timestampdiff(MICROSECOND, fetched_at, TIMESTAMP_NTZ'1970'), ~fetch_id)"
-    succeeded = fetches.where("fetch_ok").selectExpr("ticker", "fetch_id", f"{oldest_last} AS age")
-    stacked = union_actions(feed.join(succeeded, "fetch_id"), history)
-    stacked = stacked.selectExpr(
-        "* EXCEPT (source, age)", "struct(source = 'local' AS is_local, age) AS source"
+    succeeded = fetches.where("fetch_ok").selectExpr(
+        "ticker", "fetch_id", "struct(fetched_at, fetch_id) AS fetched"
+    )
+    # Sources sort from old to new; the stored history was never fetched, and null sorts first.
+    stacked = union_actions(feed.join(succeeded, "fetch_id"), history).selectExpr(
+        "* EXCEPT (source, fetched)", "struct(fetched) AS source"
     )
     unmerged = (
         stacked.groupBy("ticker", "source")
@@ -110,22 +117,22 @@ def apply_all_downloads(history: DataFrame, fetches: DataFrame, feed: DataFrame)
         .groupBy("ticker")
         .agg(
             *exprs(
-                "count(*) - 1 AS n_earlier",
-                "min(source) AS newest",
-                "max(source) FILTER (WHERE dated) AS oldest_dated",
+                "mod(count(*) - 1, 2) = 0 AS earlier_pair_up",
+                "max(source) AS newest",
+                "min(source) FILTER (WHERE dated) AS oldest_dated",
             )
         )
-        .where("(n_earlier & 1) = 0 AND coalesce(oldest_dated, newest) = newest")
+        .where("earlier_pair_up AND coalesce(oldest_dated, newest) = newest")
         .selectExpr("ticker", "newest AS source")
     )
-    return _merge_except(stacked, unmerged, "struct(source, seq)")
+    return _merge_except(stacked, unmerged, f"struct(source, {LATER_FIRST})")
 
 
-def _merge_except(stacked: DataFrame, unmerged: DataFrame, order: str) -> DataFrame:
+def _merge_except(stacked: DataFrame, unmerged: DataFrame, rank: str) -> DataFrame:
     """Merge each ticker's sources, except where ``unmerged`` names one to take as it is."""
     values = value_columns(stacked)
-    merged = coalesce_by_ex_date(stacked, values, order).join(unmerged, "ticker", "left_anti")
-    verbatim = stacked.join(unmerged, ["ticker", "source"]).drop("source")
+    merged = coalesce_by_ex_date(stacked, values, rank).join(unmerged, "ticker", "left_anti")
+    verbatim = salted_join(stacked, unmerged, ["ticker", "source"], BLOCK).drop("source")
     columns = [*HISTORY_KEY, "ex_date", *map(quoted, values)]
     return order_actions(merged).unionByName(verbatim).select(*columns)
 

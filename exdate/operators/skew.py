@@ -9,6 +9,11 @@ from pyspark.sql import DataFrame
 from exdate.functions.expressions import exprs, named
 
 
+def hash_salt(column: str, ways: int = 1024) -> str:
+    """A salt that scatters a key's rows by the value of another column."""
+    return f"pmod(hash({column}), {ways})"
+
+
 def salted_join(
     rows: DataFrame, facts: DataFrame, on: Sequence[str], salt: str, how: str = "inner"
 ) -> DataFrame:
@@ -60,6 +65,7 @@ def matching_pairs(
     every_part = "explode(sequence(0, n_parts - 1))"
     left = parts.selectExpr(*keys, f"{row} AS a", "part AS tile_a", f"{every_part} AS tile_b")
     right = parts.selectExpr(*keys, f"{row} AS b", f"{every_part} AS tile_a", "part AS tile_b")
+    # A broadcast join would leave all the tiles in the few tasks that read the group.
     return (
         left.join(right.hint("merge"), [*keys, "tile_a", "tile_b"])
         .where(f"a.{member} < b.{member}")

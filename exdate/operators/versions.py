@@ -46,7 +46,7 @@ def bar_updates(deliveries: DataFrame, stored: DataFrame | None = None) -> DataF
     return updates.select(*SERIES_KEY, "bar.*", "first_loaded_at")
 
 
-def close_versions(deliveries: DataFrame, crowd: int = 2_000_000) -> DataFrame:
+def close_versions(deliveries: DataFrame, crowd: int = 1_000_000) -> DataFrame:
     """One row per run of equal closes among a bar's deliveries, with the time it was valid.
 
     The bars of a ticker with more than ``crowd`` deliveries are not sorted whole: their runs are

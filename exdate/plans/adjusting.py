@@ -16,7 +16,7 @@ from exdate.jobs.adjust import (
 from exdate.jobs.nightly import run_nightly
 from exdate.jobs.refresh import store_refreshed
 from exdate.operators import adjust, factors, incremental, landing, ledger
-from exdate.operators.bars import BAR_KEY, market_days
+from exdate.operators.bars import BAR_KEY, market_days, trading_days
 from exdate.plans.common import (
     ADJUSTED_COLUMNS,
     LATEST_LOAD,
@@ -128,7 +128,7 @@ def dense_adjusted_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 def action_effective_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the trading day on which each recorded action takes effect, or why it is ignored."""
     market = Market(spark, data_dir)
-    return landing.effective_dates(market.actions, market.deliveries)
+    return landing.effective_dates(market.actions, trading_days(market.deliveries))
 
 
 def ex_reference_price_ledger(spark: SparkSession, data_dir: str) -> DataFrame:

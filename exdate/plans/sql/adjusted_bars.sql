@@ -6,7 +6,8 @@ WITH steps AS (
     SELECT b.*,
            coalesce(len(steps), 0) AS n_actions,
            list_reduce([[prior_close]] || coalesce(steps, []),
-                       lambda p, s: [(p[1] - s[1] / 10) / nullif(1 + s[2] / 10, 0)])[1] AS prev_close
+                       lambda p, s: [(p[1] - s[1] / 10) / nullif(1 + s[2] / 10, 0)])[1]
+               AS prev_close
     FROM ${plain_returns} b LEFT JOIN steps USING (ticker, trade_date)
 )
 SELECT *,

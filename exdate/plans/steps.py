@@ -69,8 +69,8 @@ def actions_in_range(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def roll_to_trading_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The actions that land, each with the first trading day on or after its ex-date."""
-    deliveries = Market(spark, data_dir).deliveries
-    return landing.roll_to_trading_day(default_amounts(spark, data_dir), deliveries)
+    days = bars.trading_days(Market(spark, data_dir).deliveries)
+    return landing.roll_to_trading_day(default_amounts(spark, data_dir), days)
 
 
 def attach_actions(spark: SparkSession, data_dir: str) -> DataFrame:

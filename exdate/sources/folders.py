@@ -27,6 +27,9 @@ ship_by_value(__name__)
 # Hadoop schemes that Arrow knows under another name.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
+# Spark applies filters on file metadata to the listing, so unwanted files are never opened.
+_FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
+
 
 def read_folder(
     spark: SparkSession, path: str, kind: str, pattern: str = "*", keep_empty: bool = False
@@ -41,7 +44,7 @@ def read_folder(
         return spark.range(0).selectExpr("'' AS name").selectExpr(*_blank_file(kind))
     scan = spark.read.format("binaryFile").load(path, pathGlobFilter=pattern)
     files = scan.where("length > 0").selectExpr(
-        f"concat('{kind}/', substring_index(path, '/', -1)) AS file_path",
+        f"concat('{kind}/', {_FILE_NAME}) AS file_path",
         "content AS file_bytes",
         "CAST(modificationTime AS TIMESTAMP_NTZ) AS modified_at",
     )

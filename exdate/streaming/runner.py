@@ -1,11 +1,11 @@
-"""Start a stream into stored tables, and replay a finished table as a stream."""
+"""Read landing files or a finished table as a stream, and run it into stored tables."""
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from exdate.sources.store import StoredTable
 from exdate.sources.tables import SCHEMAS, Market
@@ -15,6 +15,15 @@ BatchHandler = Callable[[DataFrame, str], None]
 
 _FILES_PER_BATCH = 4
 
+# By default Spark ignores a file that lands with a modification time over a week old.
+_ANY_FILE_AGE = "36500d"
+
+
+def read_stream(spark: SparkSession, name: str, path: str, batch_files: int = 1000) -> DataFrame:
+    """Stream the Parquet files that land in ``path``, in the schema of the named input table."""
+    reader = spark.readStream.schema(SCHEMAS[name])
+    return reader.options(maxFilesPerTrigger=batch_files, maxFileAge=_ANY_FILE_AGE).parquet(path)
+
 
 def run_stream(
     stream: DataFrame, handle: BatchHandler, progress_dir: str, interval: str | None = None
@@ -37,16 +46,14 @@ def run_stream(
 def replay(market: Market, name: str, landing_dir: str, batches: int = 3) -> DataFrame:
     """Stream all of an input table in about that many batches, to backfill a streaming job.
 
-    A file cannot be shared between batches. A table with too few files is therefore first laid
-    out in smaller ones under ``landing_dir``, where a restart finds them again.
+    A file cannot be shared between batches. A table with too few files is therefore copied into
+    smaller ones under ``landing_dir``, once; a restart goes on with that copy.
     """
     rows, source = market.table(name), market.path(name)
-    if len(rows.inputFiles()) < batches:
-        landing = StoredTable(market.spark, f"{landing_dir}/{name}")
-        if not landing.exists():
-            per_file = math.ceil(rows.count() / (batches * _FILES_PER_BATCH))
-            landing.replace(rows, maxRecordsPerFile=per_file)
+    landing = StoredTable(market.spark, f"{landing_dir}/{name}")
+    if len(rows.inputFiles()) < batches and not landing.exists():
+        per_file = math.ceil(rows.count() / (batches * _FILES_PER_BATCH))
+        landing.replace(rows, maxRecordsPerFile=per_file)
+    if landing.exists():
         rows, (source,) = landing.read(), landing.folders()
-    per_batch = math.ceil(len(rows.inputFiles()) / batches)
-    reader = market.spark.readStream.schema(SCHEMAS[name])
-    return reader.option("maxFilesPerTrigger", per_batch).parquet(source)
+    return read_stream(market.spark, name, source, math.ceil(len(rows.inputFiles()) / batches))

@@ -6,8 +6,10 @@ The file contents, including the damaged lines, are made up for these tests.
 import pytest
 
 from exdate import cli
+from exdate.jobs.price_files import read_bars
+from exdate.sources.csv_reader import check_files
 from exdate.sources.csv_writer import write_actions
-from exdate.sources.folders import unpack
+from exdate.sources.folders import read_folder, unpack
 from exdate.sources.store import StoredTable
 from tests.builders import day, frame
 from tests.comparing import assert_rows
@@ -19,7 +21,8 @@ FILES = {
     "qfq/000001.csv": ",收盘,日期\r\n0,9,2024-01-05\r\n1,9,2024-01-08\r\n",
     "fhps/000001.csv": ",现金分红-现金分红比例,除权除息日,经办\n0,20,2024/01/06,甲\n1,cut",
     "fhps/000002.csv": ",除权除息日\n7,2024-01-06\n",
-    "download/000001.csv": ",送转股份-送转总比例,除权除息日,现金分红-现金分红比例\n0,10,2024-1-6,3\n",
+    "download/000001.csv": ",送转股份-送转总比例,除权除息日,现金分红-现金分红比例\n"
+    "0,10,2024-1-6,3\n",
     "download/000003.csv": ",除权除息日,方案说明\n4,,待定\n",
     "download/000004.csv": "",
 }
@@ -59,6 +62,23 @@ def test_adjust_replaces_the_requested_files_and_no_others(spark, root):
     }
 
 
+def test_unrequested_files_are_not_opened(spark, root):
+    strict = spark.newSession()
+    strict.conf.set("spark.sql.sources.binaryFile.maxLength", "30")
+    bars = read_bars(strict, str(root / "origin"), ["000002"])
+    assert_rows(bars.select("ticker", "close_price"), [("000002", 1)])
+
+
+def test_a_scanned_folder_keeps_odd_names_and_empty_files(spark, root):
+    (root / "hfq" / "备份 (1)+%.csv").write_bytes(b"x")
+    (root / "hfq" / "000005.csv").write_bytes(b"")
+    checked = check_files(read_folder(spark, str(root / "hfq"), "hfq", keep_empty=True))
+    assert_rows(
+        checked.select("file_path", "status"),
+        [("hfq/000001.csv", "ok"), ("hfq/000005.csv", "empty"), ("hfq/备份 (1)+%.csv", "ignored")],
+    )
+
+
 def test_audit_starts_a_log_and_a_second_run_keeps_it(spark, root):
     log = "代码,最后未记录调整日,未记录调整日,所有调整日\n000001,20240108,20240108,20240108\n"
     for _ in range(2):
@@ -101,6 +121,7 @@ def test_export_skips_what_it_cannot_save_and_goes_on(spark, tmp_path):
         "000001.csv": f'{header}0,,,0.1,"派""1""元,含税",2024/01/06\n',
         "..%2F5.csv": f'{header}0,,,0.1,"a\nb",2024/01/06\n',
     }
+    assert not list(tmp_path.glob(".draft*"))
 
 
 def test_an_archived_path_cannot_leave_its_folder(spark, tmp_path):

@@ -54,9 +54,10 @@ def test_return_quantiles(result, data_dir):
 def test_noise_quantiles(result, data_dir):
     bands = defaultdict(list)
     for bar in stated(data_dir, "compared_bars").to_pylist():
+        ordinary = bar["ordinal"] and not bar["n_actions"]
         for series in ("hfq", "qfq"):
             close, move = bar[f"{series}_close"], bar[f"{series}_ret"]
-            if bar["ordinal"] and not bar["n_actions"] and None not in (close, move, bar["raw_ret"]):
+            if ordinary and None not in (close, move, bar["raw_ret"]):
                 band = "under_5" if close < 5 else "under_20" if close < 20 else "from_20"
                 bands[series, band].append(abs(move - bar["raw_ret"]))
     assert result.num_rows == len(bands)

@@ -6,6 +6,7 @@ import pytest
 
 from exdate.operators.adjust import adjust_prices
 from exdate.operators.bars import select_tickers
+from exdate.operators.skew import join_totals
 from exdate.plans import catalog
 from exdate.plans.common import bars_and_actions
 
@@ -61,3 +62,14 @@ def test_named_tickers_reach_the_scan(at_scale, data_dirs, plan_of):
     bars, actions = bars_and_actions(at_scale, data_dirs["sample"])
     plan = plan_of(adjust_prices(select_tickers(bars, ["000001", "000002"]), actions))
     assert "In(ticker, [000001,000002])" in plan
+
+
+def test_a_join_to_totals_splits_its_hot_key(spark, plan_of):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    rows = session.range(20000, numPartitions=4).selectExpr("id", "if(id < 100, id, 0) AS key")
+    joined = join_totals(rows, rows.groupBy("key").count(), ["key"])
+    assert len(joined.collect()) == 20000
+    assert "SortMergeJoin(skew=true)" in plan_of(joined)

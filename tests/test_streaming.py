@@ -8,11 +8,11 @@ from pyspark.errors import StreamingQueryException
 
 from exdate.operators.audit import series_deliveries
 from exdate.sources.store import StoredTable
-from exdate.sources.tables import SCHEMAS
+from exdate.sources.tables import Market
 from exdate.streaming.bars import keep_adjusted, keep_alerts, keep_hourly_figures
 from exdate.streaming.fetches import keep_history, keep_sessions
 from exdate.streaming.files import keep_arrivals
-from exdate.streaming.runner import replay, run_stream
+from exdate.streaming.runner import read_stream, replay, run_stream
 from tests.builders import arrow_table, bar, day, fetch, frame, history, series
 from tests.comparing import assert_rows
 
@@ -40,7 +40,7 @@ def test_a_replay_comes_in_batches_and_only_once(spark, tmp_path, n_files, laid_
 def test_a_stored_batch_is_not_counted_again_after_a_stop(spark, table, tmp_path):
     landing, progress = tmp_path / "landing", str(tmp_path / "progress")
     landing.mkdir()
-    stream = spark.readStream.schema(SCHEMAS["feed_fetches"]).parquet(str(landing))
+    stream = read_stream(spark, "feed_fetches", str(landing))
     handle = keep_sessions(table("sessions"))
 
     def handle_and_stop(batch, tag):
@@ -50,11 +50,12 @@ def test_a_stored_batch_is_not_counted_again_after_a_stop(spark, table, tmp_path
     apart = [fetch(1, "a", "07-01 08:00", ok=False), fetch(2, "a", "07-01 09:00")]
     pq.write_table(arrow_table("feed_fetches", apart), landing / "apart.parquet")
     with pytest.raises(StreamingQueryException):
-        run_stream(stream, handle_and_stop, progress)
+        run_stream(stream, handle_and_stop, progress, interval="1 second")
     assert table("sessions").read().count() == 2
 
     between = [fetch(3, "a", "07-01 08:30", ok=False)]
     pq.write_table(arrow_table("feed_fetches", between), landing / "between.parquet")
+    os.utime(landing / "between.parquet", (0, 1_000_000_000))
     run_stream(stream, handle, progress)
     united = table("sessions").read().select("n_attempts", "n_failed", "last_fetch.fetch_ok")
     assert_rows(united, [(3, 2, True)])
