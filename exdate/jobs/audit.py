@@ -4,13 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from exdate.operators.audit import (
-    TOLERANCE,
-    Matching,
-    align_series,
-    audit_actions,
-    upsert_audit_log,
-)
+from exdate.operators.alignment import align_series
+from exdate.operators.audit import TOLERANCE, Matching, audit_actions, upsert_audit_log
 from exdate.operators.bars import Tickers, select_tickers
 from exdate.sources.store import StoredTable
 from exdate.sources.tables import Market

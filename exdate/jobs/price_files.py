@@ -6,14 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from exdate.functions.expressions import named
 from exdate.operators.adjust import adjust_prices
-from exdate.operators.audit import (
-    TOLERANCE,
-    Matching,
-    Pairing,
-    audit_actions,
-    pair_series,
-    upsert_audit_log,
-)
+from exdate.operators.alignment import Pairing, align_days, unstack_series
+from exdate.operators.audit import TOLERANCE, Matching, audit_actions, upsert_audit_log
 from exdate.operators.bars import Tickers, select_tickers
 from exdate.session import checkpoint
 from exdate.sources import csv_reader, csv_writer
@@ -91,7 +85,8 @@ def audit_price_files(
     Files are paired by row label unless ``on`` is ``trade_date``, which is the safer choice
     where a vendor series may start late.
     """
-    aligned = pair_series(read_vendor_series(spark, raw_dir, hfq_dir, qfq_dir, tickers), on)
+    stacked = read_vendor_series(spark, raw_dir, hfq_dir, qfq_dir, tickers)
+    aligned = align_days(unstack_series(stacked), on)
     findings = audit_actions(aligned, read_actions(spark, action_dir), tolerance, match)
     log = checkpoint(upsert_audit_log(read_audit_log(spark, action_dir), findings))
     csv_writer.write_audit_log(log, action_dir)

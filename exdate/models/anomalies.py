@@ -11,9 +11,8 @@ from pyspark.sql import DataFrame
 
 from exdate.functions.numbers import double
 from exdate.functions.windows import BY_ORDINAL, WHOLE
-from exdate.operators.audit import VENDOR_SERIES
 from exdate.operators.audit_reports import compare_with_vendor
-from exdate.operators.bars import BAR_KEY
+from exdate.operators.bars import BAR_KEY, VENDOR_SERIES
 from exdate.operators.factors import with_factors
 
 

@@ -2,19 +2,39 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from exdate.models.vectors import ReturnVectors
-from exdate.session import checkpoint
+from exdate.session import checkpoint, ship_by_value
+
+ship_by_value(__name__)
+
+# One row per group, NaN for a group without members; None before the first pass.
+Centres = np.ndarray | None
+
+
+def _sum_over_rows(rows: DataFrame, summand: Callable[[pd.DataFrame], np.ndarray]) -> np.ndarray:
+    """Add up a matrix of fixed shape over all batches of rows; only the total leaves Spark."""
+
+    def partial_sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = sum(map(summand, batches))
+        if np.ndim(total):
+            yield pd.DataFrame({"line": range(len(total)), "entries": list(total)})
+
+    lines = (
+        rows.mapInPandas(partial_sums, "line INT, entries ARRAY<DOUBLE>")
+        .groupBy("line")
+        .agg(vector_to_array(Summarizer.sum(array_to_vector("entries"))).alias("entries"))
+    )
+    return np.stack(lines.toArrow().sort_by("line")["entries"].to_numpy())
 
 
 def principal_components(vectors: ReturnVectors, components: int = 3) -> DataFrame:
@@ -23,11 +43,11 @@ def principal_components(vectors: ReturnVectors, components: int = 3) -> DataFra
     Spark sums the matrix over all tickers. Its size depends on the calendar alone, 4 MB for
     three years, so it is then decomposed locally. Each component's weights sum to at least 0.
     """
-    count = min(components, vectors.count)
-    values, weights = np.linalg.eigh(_gram_matrix(vectors))
+    count, size = min(components, vectors.count), len(vectors.days)
+    gram = _sum_over_rows(vectors.rows, _outer_products) if count else np.zeros((0, 0))
+    values, weights = np.linalg.eigh(gram)
     values, weights = values[::-1][:count], weights.T[::-1][:count]
     weights = weights * np.where(weights.sum(axis=1, keepdims=True) < 0, -1, 1)
-    size = len(vectors.days)
     table = pa.table(
         {
             "component": np.arange(1, count + 1, dtype=np.int32).repeat(size),
@@ -40,40 +60,60 @@ def principal_components(vectors: ReturnVectors, components: int = 3) -> DataFra
     return vectors.rows.sparkSession.createDataFrame(table)
 
 
-def _gram_matrix(vectors: ReturnVectors) -> np.ndarray:
+def _outer_products(batch: pd.DataFrame) -> np.ndarray:
+    points = np.stack(batch["vector"])
+    return points.T @ points
+
+
+def return_clusters(
+    vectors: ReturnVectors, clusters: int = 12, unsettled: float = 0.02, max_passes: int = 50
+) -> DataFrame:
+    """Group tickers by k-means, with each one's squared distance to the mean of its group.
+
+    The groups start as a split by hash. MLlib would seed them with far-apart tickers, which here
+    are the ones with a bad tick, and those stay groups of one. The passes end once at most the
+    share ``unsettled`` of the tickers is nearer to another group's mean.
+    """
     if vectors.count == 0:
-        return np.zeros((0, 0))
+        return vectors.rows.selectExpr("ticker", "n_days", "0 AS cluster_id", "0D AS distance_sq")
+    rows = checkpoint(vectors.rows.selectExpr("*", f"pmod(hash(ticker), {clusters}) AS lot"))
 
-    def partial_sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        blocks = (np.stack(batch["vector"]) for batch in batches)
-        total = sum(block.T @ block for block in blocks)
-        if np.ndim(total):
-            yield pd.DataFrame({"day_no": range(len(total)), "entries": list(total)})
+    def next_means(centres: Centres, earlier: Centres) -> tuple[np.ndarray, float]:
+        totals = _sum_over_rows(rows, partial(_group_totals, clusters, centres, earlier))
+        sizes, moved, sums = np.hsplit(totals, [1, 2])
+        return sums / np.where(sizes > 0, sizes, np.nan), moved.sum()
 
-    rows = (
-        vectors.rows.select("vector")
-        .mapInPandas(partial_sums, "day_no INT, entries ARRAY<DOUBLE>")
-        .groupBy("day_no")
-        .agg(vector_to_array(Summarizer.sum(array_to_vector("entries"))).alias("entries"))
-    )
-    return np.stack(rows.toArrow().sort_by("day_no")["entries"].to_numpy())
+    # ``means`` always belongs to the groups that ``centres`` forms.
+    centres, (means, _) = None, next_means(None, None)
+    for _ in range(max_passes):
+        following, moved = next_means(means, centres)
+        if moved <= unsettled * vectors.count:
+            break
+        centres, means = means, following
 
+    def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            groups = _groups(batch, centres)
+            squares = ((np.stack(batch["vector"]) - means[groups]) ** 2).sum(axis=1)
+            yield batch[["ticker", "n_days"]].assign(cluster_id=groups, distance_sq=squares)
 
-def return_clusters(vectors: ReturnVectors, clusters: int = 12, seed: int = 7) -> DataFrame:
-    """Group tickers by k-means, with each one's squared distance to the mean of its group."""
-    if vectors.count < 2:
-        return vectors.rows.selectExpr("ticker", "n_days", "0 AS cluster_id", "0D AS distance_sq")
-    points = checkpoint(vectors.rows).withColumn("features", array_to_vector("vector"))
-    k_means = KMeans(k=clusters, seed=seed, tol=0.01, predictionCol="cluster_id")
-    assigned = k_means.fit(points).transform(points)
-    # Stopping early leaves the model's centres a step behind the final members; one row per group.
-    centres = assigned.groupBy("cluster_id").agg(
-        vector_to_array(Summarizer.mean(F.col("features"))).alias("centre")
-    )
-    squares = "zip_with(vector, centre, (x, mean) -> (x - mean) * (x - mean))"
-    return assigned.join(F.broadcast(centres), "cluster_id").selectExpr(
-        "ticker",
-        "n_days",
-        "cluster_id",
-        f"aggregate({squares}, 0D, (total, square) -> total + square) AS distance_sq",
-    )
+    schema = "ticker STRING, n_days BIGINT, cluster_id INT, distance_sq DOUBLE"
+    return rows.mapInPandas(describe, schema)
+
+
+def _groups(batch: pd.DataFrame, centres: Centres) -> np.ndarray:
+    """Each ticker's nearest centre, or its starting lot while there are no centres."""
+    if centres is None:
+        return batch["lot"].to_numpy()
+    distances = (centres**2).sum(axis=1) - 2 * np.stack(batch["vector"]) @ centres.T
+    return np.nanargmin(distances, axis=1)
+
+
+def _group_totals(
+    clusters: int, centres: Centres, earlier: Centres, batch: pd.DataFrame
+) -> np.ndarray:
+    """Per group: its members, those that ``earlier`` centres put elsewhere, and the vector sum."""
+    groups = _groups(batch, centres)
+    members = np.eye(clusters)[groups].T
+    moved = groups != _groups(batch, earlier)
+    return members @ np.column_stack([np.ones(len(batch)), moved, np.stack(batch["vector"])])

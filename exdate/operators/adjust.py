@@ -58,20 +58,21 @@ def adjust_as_known_at(
 ) -> DataFrame:
     """Adjust once per ``cutoff_date``, from what was loaded or announced before that day.
 
-    Each cutoff's view of a ticker is adjusted as a series of its own, so one scan serves all.
+    Each cutoff's view of a ticker is adjusted under a name of its own, so one scan serves all.
     """
-    days = ", ".join(f"DATE'{cutoff.isoformat()}'" for cutoff in sorted(set(cutoffs)))
-    each_cutoff = f"explode(CAST(array({days}) AS ARRAY<DATE>)) AS cutoff_date"
-    view = "concat(ticker, '@', cutoff_date)"
-    known_deliveries = (
-        deliveries.selectExpr("*", "ticker AS listed_as", each_cutoff)
-        .where("CAST(loaded_at AS DATE) < cutoff_date")
-        .withColumns(named(ticker=view))
-    )
-    known_actions = (
-        actions.selectExpr("*", each_cutoff)
-        .where("notice_date IS NULL OR notice_date < cutoff_date")
-        .withColumns(named(ticker=view))
+    views = {f"{number}:": cutoff for number, cutoff in enumerate(sorted(set(cutoffs)))}
+    entries = ", ".join(f"'{prefix}', DATE'{cutoff}'" for prefix, cutoff in views.items())
+
+    def as_known(rows: DataFrame, known: str) -> DataFrame:
+        return (
+            rows.selectExpr("*", f"explode(map({entries})) AS (prefix, cutoff_date)")
+            .where(known)
+            .withColumns(named(ticker="concat(prefix, ticker)"))
+            .drop("prefix")
+        )
+
+    adjusted = adjust_prices(
+        current_bars(as_known(deliveries, "loaded_at < CAST(cutoff_date AS TIMESTAMP_NTZ)")),
+        as_known(actions, "notice_date IS NULL OR notice_date < cutoff_date"),
     )
-    adjusted = adjust_prices(current_bars(known_deliveries), known_actions)
-    return adjusted.withColumns(named(ticker="listed_as")).drop("listed_as")
+    return adjusted.withColumns(named(ticker="substr(ticker, instr(ticker, ':') + 1)"))

@@ -11,120 +11,39 @@ from typing import Literal
 from pyspark.sql import DataFrame
 
 from exdate.functions.dates import LOG_DATE, date_list, format_date
-from exdate.functions.expressions import exprs, quoted
+from exdate.functions.expressions import exprs
 from exdate.functions.numbers import double
 from exdate.functions.prices import seed_first_return, simple_return
-from exdate.functions.windows import BY_DATE, WHOLE
+from exdate.functions.windows import BY_DATE
 from exdate.operators.actions import ex_dates_by_ticker
-from exdate.operators.bars import BAR_KEY, SERIES, null_non_finite, stack_series
+from exdate.operators.bars import VENDOR_SERIES
 
 # Returns further apart than this fraction differ by more than the vendor's rounding to cents.
 TOLERANCE = 0.003
 
-VENDOR_SERIES = ("hfq", "qfq")
 LOG_COLUMNS = ["ticker", "last_missing_date", "missing_dates", "all_dates"]
 
-Pairing = Literal["trade_date", "row_no"]
 Matching = Literal["exact", "rolled"]
 
 
-def series_deliveries(
-    raw: DataFrame, hfq: DataFrame, qfq: DataFrame, carry: tuple[str, ...] = ()
-) -> DataFrame:
-    """The dated deliveries of all series, each as a struct in the column named for its series.
-
-    The structs order by recency. The raw one also holds the columns named in ``carry``.
-    """
-
-    def delivery(series: str, extra: tuple[str, ...] = ()) -> str:
-        fields = ", ".join(["loaded_at", "bar_id", "close_price", *map(quoted, extra)])
-        return f"CASE WHEN series = '{series}' THEN struct({fields}) END AS {series}"
-
-    dated = null_non_finite(stack_series(raw, hfq, qfq).where("trade_date IS NOT NULL"))
-    return dated.selectExpr(*BAR_KEY, delivery("raw", carry), *map(delivery, VENDOR_SERIES))
-
-
-def latest_by_day(deliveries: DataFrame) -> DataFrame:
-    """Reduce ``series_deliveries`` to one row per ticker and day, with each series' latest.
-
-    One partial aggregate both drops superseded deliveries and sets the series side by side, so
-    pairing by date needs no join. The result has the shape of the input and can be fed back in.
-    """
-    return deliveries.groupBy(*BAR_KEY).agg(*exprs(*(f"max({s}) AS {s}" for s in SERIES)))
-
-
-def align_days(days: DataFrame) -> DataFrame:
-    """Turn ``latest_by_day`` rows into raw bars with ``hfq_close`` and ``qfq_close`` beside them.
-
-    ``complete`` says whether the ticker has bars in both vendor series, on whichever days.
-    """
-    in_both = " AND ".join(f"bool_or(in_{s}) OVER ({BY_DATE} {WHOLE})" for s in VENDOR_SERIES)
-    return (
-        days.selectExpr(
-            *BAR_KEY,
-            "raw.*",
-            *(f"{series}.close_price AS {series}_close" for series in VENDOR_SERIES),
-            "raw IS NOT NULL AS traded",
-            *(f"{series} IS NOT NULL AS in_{series}" for series in VENDOR_SERIES),
-        )
-        .selectExpr("*", f"{in_both} AS complete")
-        .where("traded")
-        .drop("traded", "in_hfq", "in_qfq")
-    )
-
-
-def align_series(
-    raw: DataFrame, hfq: DataFrame, qfq: DataFrame, carry: tuple[str, ...] = ()
-) -> DataFrame:
-    """The current raw bars, with the vendor's current closes of the same date beside them."""
-    return align_days(latest_by_day(series_deliveries(raw, hfq, qfq, carry)))
-
-
-def partner(series: str, on: Pairing) -> str:
-    """In stacked bars, the date and close of the ticker's ``series`` bar with the same ``on``.
-
-    Where a row label repeats, the latest date wins; a missing label has no partner.
-    """
-    if on not in ("trade_date", "row_no"):
-        raise ValueError(f"series pair on 'trade_date' or 'row_no', not {on!r}")
-    bar = f"if(series = '{series}' AND {on} IS NOT NULL, struct(trade_date, close_price), NULL)"
-    return f"max({bar}) OVER (PARTITION BY ticker, {on})"
-
-
-def complete_tickers(stacked: DataFrame) -> DataFrame:
-    """Keep the stacked current bars of the tickers that have all three series."""
-    in_all = " AND ".join(f"bool_or(series = '{s}') OVER (PARTITION BY ticker)" for s in SERIES)
-    return stacked.selectExpr("*", f"{in_all} AS complete").where("complete")
-
-
-def pair_series(stacked: DataFrame, on: Pairing) -> DataFrame:
-    """Align stacked current bars of complete tickers by date or by the vendor's row label."""
-    closes = [f"({partner(s, on)}).close_price AS {s}_close" for s in VENDOR_SERIES]
-    return complete_tickers(stacked).selectExpr("*", *closes).where("series = 'raw'")
-
-
-def audit_return(close: str) -> str:
+def _daily_return(close: str) -> str:
     """A series' daily return as a fraction, 0 on the ticker's first bar."""
     return seed_first_return(simple_return(close, BY_DATE), "0D", BY_DATE)
 
 
-def diverges(vendor_return: str, tolerance: str) -> str:
-    """Whether a vendor return lies strictly more than ``tolerance`` from ``raw_ret``."""
-    return f"coalesce(abs(raw_ret - {vendor_return}) > {tolerance}, false)"
+def diverges(series: str, tolerance: str) -> str:
+    """Whether a vendor series' return lies strictly more than ``tolerance`` from ``raw_ret``."""
+    return f"coalesce(abs(raw_ret - {series}_ret) > {tolerance}, false)"
 
 
 def divergence_flags(aligned: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
     """Add the three returns, a flag per vendor series, and ``detected`` where both are set."""
+    closes = {"raw": "close_price", "hfq": "hfq_close", "qfq": "qfq_close"}
+    returns = [f"{_daily_return(close)} AS {series}_ret" for series, close in closes.items()]
+    flags = [f"{diverges(series, double(tolerance))} AS {series}_flag" for series in VENDOR_SERIES]
     return (
-        aligned.selectExpr(
-            "*",
-            f"lag(trade_date) OVER ({BY_DATE}) AS prior_date",
-            f"{audit_return('close_price')} AS raw_ret",
-            *(f"{audit_return(f'{s}_close')} AS {s}_ret" for s in VENDOR_SERIES),
-        )
-        .selectExpr(
-            "*", *(f"{diverges(f'{s}_ret', double(tolerance))} AS {s}_flag" for s in VENDOR_SERIES)
-        )
+        aligned.selectExpr("*", f"lag(trade_date) OVER ({BY_DATE}) AS prior_date", *returns)
+        .selectExpr("*", *flags)
         .selectExpr("*", "hfq_flag AND qfq_flag AS detected")
     )
 

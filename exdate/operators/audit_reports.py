@@ -15,22 +15,24 @@ from exdate.functions.expressions import exprs
 from exdate.functions.numbers import EPSILON, double
 from exdate.operators.actions import Totals
 from exdate.operators.adjust import adjust_prices, usable_bars
+from exdate.operators.alignment import (
+    align_days,
+    align_series,
+    latest_by_day,
+    series_deliveries,
+    with_label_partners,
+)
 from exdate.operators.audit import (
     TOLERANCE,
-    VENDOR_SERIES,
-    align_series,
-    audit_return,
     audited_days,
-    complete_tickers,
     divergence_flags,
     diverges,
     event_date_lists,
     is_recorded,
     mark_recorded,
     missing_events,
-    partner,
 )
-from exdate.operators.bars import BAR_KEY
+from exdate.operators.bars import BAR_KEY, VENDOR_SERIES
 
 _TOLERANCE = double(TOLERANCE)
 
@@ -41,7 +43,7 @@ def compare_with_vendor(
     qfq: DataFrame,
     actions: DataFrame,
     totals: Totals | None = None,
-    carry: tuple[str, ...] = (),
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """Every current raw bar with both its own adjustment and the vendor's returns and flags."""
     aligned = align_series(raw, hfq, qfq, ("vendor_pct", *carry))
@@ -72,34 +74,28 @@ def audit_rolled_dates(flagged: DataFrame, actions: DataFrame) -> DataFrame:
     return event_date_lists(days, f"count_if({cleared}) AS n_cleared")
 
 
-def label_misalignment(stacked: DataFrame) -> DataFrame:
-    """Count per ticker how pairing stacked current bars by row label changes what is detected."""
-    pairings = [(series, on) for series in VENDOR_SERIES for on in ("trade_date", "row_no")]
-
-    def detected(on: str) -> str:
-        returns = (audit_return(f"{series}_by_{on}.close_price") for series in VENDOR_SERIES)
-        return " AND ".join(diverges(value, _TOLERANCE) for value in returns)
-
-    shifted = " OR ".join(f"{s}_by_row_no.trade_date != trade_date" for s in VENDOR_SERIES)
+def label_misalignment(raw: DataFrame, hfq: DataFrame, qfq: DataFrame) -> DataFrame:
+    """Count per ticker how pairing the series by row label changes what is detected."""
+    days = latest_by_day(series_deliveries(raw, hfq, qfq, ["row_no"])).repartition("ticker")
+    by_date = divergence_flags(align_days(with_label_partners(days))).where("complete")
+    by_label = by_date.selectExpr(
+        *BAR_KEY,
+        "close_price",
+        "hfq_partner.close_price AS hfq_close",
+        "qfq_partner.close_price AS qfq_close",
+        "hfq_partner.trade_date != trade_date OR qfq_partner.trade_date != trade_date AS shifted",
+        "detected AS detected_by_date",
+    )
     return (
-        complete_tickers(stacked)
-        .selectExpr("*", *(f"{partner(series, on)} AS {series}_by_{on}" for series, on in pairings))
-        .where("series = 'raw'")
-        .selectExpr("*", f"{audit_return('close_price')} AS raw_ret")
-        .selectExpr(
-            "ticker",
-            f"{shifted} AS shifted",
-            f"{detected('trade_date')} AS by_date",
-            f"{detected('row_no')} AS by_label",
-        )
+        divergence_flags(by_label)
         .groupBy("ticker")
         .agg(
             *exprs(
                 "count(*) AS n_bars",
                 "count_if(shifted) AS n_shifted",
-                "count_if(by_date) AS n_by_date",
-                "count_if(by_label) AS n_by_label",
-                "count_if(by_date AND by_label) AS n_both",
+                "count_if(detected_by_date) AS n_by_date",
+                "count_if(detected) AS n_by_label",
+                "count_if(detected AND detected_by_date) AS n_both",
             )
         )
     )
@@ -125,7 +121,7 @@ def tolerance_sweep(
     counts = (
         mark_recorded(flagged.where("complete"), actions)
         .selectExpr("ticker", "raw_ret", "hfq_ret", "qfq_ret", "recorded", each_level)
-        .selectExpr("*", *(f"{diverges(f'{s}_ret', tolerance)} AS {s}_over" for s in VENDOR_SERIES))
+        .selectExpr("*", *(f"{diverges(s, tolerance)} AS {s}_over" for s in VENDOR_SERIES))
         .where("hfq_over OR qfq_over OR recorded")
         .groupBy("ticker", "tolerance_bp")
         .agg(*exprs(*(f"count_if({test}) AS {name}" for name, test in outcomes.items())))

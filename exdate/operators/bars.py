@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -13,7 +13,11 @@ from exdate.functions.numbers import finite
 from exdate.functions.windows import BY_DATE
 
 BAR_KEY = ["ticker", "trade_date"]
-SERIES = ("raw", "hfq", "qfq")
+VENDOR_SERIES = ("hfq", "qfq")
+SERIES = ("raw", *VENDOR_SERIES)
+
+# A bar's deliveries, the current one first.
+LATEST_FIRST = "PARTITION BY ticker, trade_date ORDER BY loaded_at DESC, bar_id DESC"
 
 Tickers = DataFrame | Collection[str] | None
 
@@ -24,16 +28,15 @@ def null_non_finite(frame: DataFrame) -> DataFrame:
     return frame.withColumns(named(**{name: finite(quoted(name)) for name in doubles}))
 
 
-def current_bars(deliveries: DataFrame, key: Sequence[str] = tuple(BAR_KEY)) -> DataFrame:
+def current_bars(deliveries: DataFrame) -> DataFrame:
     """Keep the latest dated delivery of each bar.
 
     Spark applies the rank limit before the shuffle too, so a task sends on one row per bar
     however often that bar was polled or replayed. Unused columns are still pruned at the scan.
     """
-    latest_first = f"PARTITION BY {', '.join(key)} ORDER BY loaded_at DESC, bar_id DESC"
     return null_non_finite(
         deliveries.where("trade_date IS NOT NULL")
-        .selectExpr("*", f"row_number() OVER ({latest_first}) AS recency")
+        .selectExpr("*", f"row_number() OVER ({LATEST_FIRST}) AS recency")
         .where("recency = 1")
         .drop("recency")
     )

@@ -12,7 +12,13 @@ from exdate.functions.expressions import exprs, named
 from exdate.functions.numbers import differs
 from exdate.functions.windows import BY_ORDINAL, SO_FAR
 from exdate.operators.adjust import DERIVED_COLUMNS, adjust_prices
-from exdate.operators.bars import BAR_KEY, current_bars, select_tickers, trading_bounds
+from exdate.operators.bars import (
+    BAR_KEY,
+    LATEST_FIRST,
+    current_bars,
+    select_tickers,
+    trading_bounds,
+)
 from exdate.operators.refresh import changed_tickers
 
 # The delivery's id stands for all the columns that came with it.
@@ -39,7 +45,6 @@ def absorb_deliveries(adjusted: DataFrame, deliveries: DataFrame, actions: DataF
         .groupBy("ticker")
         .agg(*exprs(f"max(ordinal) FILTER (WHERE {settled}) AS anchor"))
     )
-    latest_first = "PARTITION BY ticker, trade_date ORDER BY loaded_at DESC, bar_id DESC"
     bars = (
         adjusted.join(anchors, "ticker")
         .where("anchor IS NULL OR ordinal >= anchor")
@@ -49,8 +54,8 @@ def absorb_deliveries(adjusted: DataFrame, deliveries: DataFrame, actions: DataF
         .repartition("ticker")
         .withColumns(
             named(
-                was=f"coalesce(was, lead(was) OVER ({latest_first}))",
-                recency=f"row_number() OVER ({latest_first})",
+                was=f"coalesce(was, lead(was) OVER ({LATEST_FIRST}))",
+                recency=f"row_number() OVER ({LATEST_FIRST})",
             )
         )
         .where("recency = 1")

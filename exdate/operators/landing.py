@@ -126,7 +126,7 @@ def attach_actions(bars: DataFrame, actions: DataFrame, totals: Totals | None =
 
 
 def _timeline_entries(actions: DataFrame, bars: DataFrame, totals: Totals) -> DataFrame:
-    """Dated action arrays, boundedly many per ticker: one per action, or else one per bar."""
+    """Dated action arrays, few per ticker: one per action, or one per bar for long histories."""
     counted = default_amounts(actions).selectExpr("*", "1L AS n_actions")
     if fits_one_block(actions):
         return counted.where("ex_date IS NOT NULL").selectExpr(

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from exdate.functions.dates import period_labels
 from exdate.functions.expressions import exprs
 from exdate.functions.numbers import double
-from exdate.operators.audit import TOLERANCE, VENDOR_SERIES
+from exdate.operators.audit import TOLERANCE
+from exdate.operators.bars import VENDOR_SERIES
 
 # A quantile's rank is off by at most one in this many rows.
 QUANTILE_ACCURACY = 5000

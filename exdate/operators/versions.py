@@ -33,7 +33,10 @@ def bar_updates(deliveries: DataFrame, stored: DataFrame | None = None) -> DataF
         .agg(*exprs(f"max({bar}) AS bar", "min(loaded_at) AS first_loaded_at"))
     )
     if stored is not None:
-        known = stored.selectExpr(*SERIES_KEY, f"{bar} AS known", "first_loaded_at AS known_since")
+        # Unlike the outer join, this one can broadcast a small batch and spare the table a shuffle.
+        known = stored.join(updates, SERIES_KEY, "left_semi").selectExpr(
+            *SERIES_KEY, f"{bar} AS known", "first_loaded_at AS known_since"
+        )
         updates = (
             updates.join(known, SERIES_KEY, "left")
             .where("known IS NULL OR bar > known OR first_loaded_at < known_since")

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from exdate.jobs.audit import audit_tickers, store_findings
 from exdate.operators import audit_reports, bars, summaries
 from exdate.operators.bars import BAR_KEY
-from exdate.operators.versions import SERIES_KEY
 from exdate.plans.common import compared_bars, flagged_bars, output_tables, refreshed_actions
 from exdate.session import checkpoint
 from exdate.sources.tables import Market
@@ -55,8 +54,7 @@ def audit_rolled_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def row_label_misalignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how pairing the three series by row label instead of by date changes the audit."""
-    stacked = bars.stack_series(*Market(spark, data_dir).price_series)
-    return audit_reports.label_misalignment(bars.current_bars(stacked, SERIES_KEY))
+    return audit_reports.label_misalignment(*Market(spark, data_dir).price_series)
 
 
 def audit_tolerance_sweep(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from exdate.functions.expressions import texts
 from exdate.operators.adjust import adjust_prices
-from exdate.operators.audit import align_series, divergence_flags
+from exdate.operators.alignment import align_series
+from exdate.operators.audit import divergence_flags
 from exdate.operators.audit_reports import compare_with_vendor
 from exdate.operators.bars import BAR_KEY, current_bars
 from exdate.operators.refresh import latest_downloads, refresh_actions

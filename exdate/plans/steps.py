@@ -9,7 +9,7 @@ from exdate.functions import prices
 from exdate.functions.dates import HISTORY_DATE, LOG_DATE, format_date
 from exdate.functions.windows import BY_DATE
 from exdate.jobs.audit import audit_tickers
-from exdate.operators import actions, audit, bars, landing, ledger, refresh
+from exdate.operators import actions, alignment, audit, bars, landing, ledger, refresh
 from exdate.operators.actions import AMOUNTS
 from exdate.operators.bars import BAR_KEY
 from exdate.plans.common import adjusted_bars, bars_and_actions, flagged_bars
@@ -105,14 +105,13 @@ def adjustment_factor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def complete_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tickers that have bars in all three price series."""
-    stacked = bars.stack_series(*Market(spark, data_dir).price_series)
-    present = stacked.where("trade_date IS NOT NULL").select("ticker", "series").distinct()
-    return audit.complete_tickers(present).where("series = 'raw'").select("ticker")
+    coverage = bars.series_coverage(*Market(spark, data_dir).price_series)
+    return coverage.where("auditable").select("ticker")
 
 
 def align_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three closes side by side on each raw trading day of the complete tickers."""
-    aligned = audit.align_series(*Market(spark, data_dir).price_series).where("complete")
+    aligned = alignment.align_series(*Market(spark, data_dir).price_series).where("complete")
     return aligned.selectExpr(*BAR_KEY, "close_price AS raw_close", "hfq_close", "qfq_close")
 
 

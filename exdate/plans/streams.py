@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from exdate.operators.audit import series_deliveries
+from exdate.operators.alignment import series_deliveries
 from exdate.operators.bars import BAR_KEY
 from exdate.plans.common import output_tables
 from exdate.sources.store import StoredTable

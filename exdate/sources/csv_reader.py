@@ -99,15 +99,17 @@ def _with_trade_dates(records: DataFrame, is_price: str = "true") -> DataFrame:
     )
 
 
-def price_records(files: DataFrame) -> DataFrame:
-    """The records of the price files, partitioned by ticker.
+def _spread(files: DataFrame, key: str) -> DataFrame:
+    """Shuffle files before parsing them, while they are small.
 
-    The files are shuffled rather than their rows: they are far smaller before parsing, and all
-    later work on a ticker then stays in its task. For the same reason the number of partitions
-    is stated, or adaptive execution would merge them by their size before parsing.
+    The number of partitions is stated, or adaptive execution would merge them by that small size.
     """
-    partitions = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    by_ticker = ticker_files(files, PRICE_FOLDERS).repartition(partitions, "ticker")
+    return files.repartition(int(files.sparkSession.conf.get("spark.sql.shuffle.partitions")), key)
+
+
+def price_records(files: DataFrame) -> DataFrame:
+    """The records of the price files, partitioned by ticker so that no row is shuffled later."""
+    by_ticker = _spread(ticker_files(files, PRICE_FOLDERS), "ticker")
     return _with_trade_dates(_file_records(by_ticker, _PRICE_NEEDS))
 
 
@@ -174,16 +176,16 @@ def read_audit_log(files: DataFrame) -> DataFrame:
 
 def check_files(files: DataFrame) -> DataFrame:
     """Give every file a status, and account for each record as loaded, superseded or rejected."""
-    sorted_files = files.selectExpr(
+    classified = files.selectExpr(
         "file_path",
         "bigint(length(file_bytes)) AS n_bytes",
         f"{is_ticker_file(PRICE_FOLDERS)} AS is_price",
         f"{is_ticker_file(PRICE_FOLDERS + ACTION_FOLDERS)} AS is_known",
         "if(is_known, file_bytes, NULL) AS file_bytes",
     )
-    records = _file_records(sorted_files, f"if(is_price, {_PRICE_NEEDS}, {_ACTION_NEEDS})")
+    needed = f"if(is_price, {_PRICE_NEEDS}, {_ACTION_NEEDS})"
     return (
-        _with_trade_dates(records, "is_price")
+        _with_trade_dates(_file_records(_spread(classified, "file_path"), needed), "is_price")
         .groupBy("file_path", "n_bytes", "is_price", "is_known", "usable")
         .agg(
             *exprs(

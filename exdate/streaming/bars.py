@@ -11,13 +11,8 @@ from exdate.functions.dates import time_slot
 from exdate.functions.expressions import exprs
 from exdate.functions.numbers import finite
 from exdate.jobs.adjust import store_adjusted
-from exdate.operators.audit import (
-    align_days,
-    detected_events,
-    divergence_flags,
-    latest_by_day,
-    mark_recorded,
-)
+from exdate.operators.alignment import align_days, latest_by_day
+from exdate.operators.audit import detected_events, divergence_flags, mark_recorded
 from exdate.operators.bars import BAR_KEY, select_tickers
 from exdate.operators.incremental import absorb_deliveries
 from exdate.sources.store import StoredTable

@@ -2,7 +2,8 @@
 
 import pytest
 
-from exdate.operators.audit import align_series, audit_actions, pair_series, upsert_audit_log
+from exdate.operators.alignment import align_days, align_series, unstack_series
+from exdate.operators.audit import audit_actions, upsert_audit_log
 from exdate.operators.bars import stack_series
 from tests.builders import frame, history, series
 from tests.comparing import assert_rows
@@ -65,5 +66,5 @@ def test_both_series_must_exceed_the_tolerance_strictly(spark):
 @pytest.mark.parametrize(("on", "detected"), [("trade_date", "20240104"), ("row_no", "20240103")])
 def test_row_labels_shift_a_series_that_starts_late(spark, on, detected):
     stacked = stack_series(*price_series(spark, late=([4, 4, 4], [4, 6], [4, 6])))
-    findings = audit_actions(pair_series(stacked, on), frame(spark, "local_actions", []))
-    assert findings.first().all_dates == detected
+    aligned = align_days(unstack_series(stacked), on)
+    assert audit_actions(aligned, frame(spark, "local_actions", [])).first().all_dates == detected

@@ -105,7 +105,7 @@ def test_components_are_the_leading_eigenvectors(result, data_dir):
 
 
 @checks("ticker_return_clusters", on=WITH_LARGE)
-def test_clusters_are_tight_and_settled(result, data_dir):
+def test_clusters_are_tight_and_settled(result, data_dir, dataset):
     vectors = unit_vectors(data_dir)
     members = result.to_pandas().set_index("ticker").loc[vectors.index]
     assert result.num_rows == len(vectors)
@@ -116,6 +116,8 @@ def test_clusters_are_tight_and_settled(result, data_dir):
     assert members["distance_sq"].tolist() == pytest.approx(own, abs=1e-9)
     assert (distances.min(axis=1) >= np.array(own) - 1e-12).mean() >= 0.95
     assert sum(own) <= 0.92 * ((vectors - vectors.mean()) ** 2).to_numpy().sum()
+    if dataset == "large":
+        assert members["cluster_id"].value_counts().max() < len(members) / 3
 
 
 @checks("ex_day_classifier", on=WITH_LARGE)

@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from exdate.operators.audit import series_deliveries
+from exdate.operators.alignment import series_deliveries
 from exdate.sources.store import StoredTable
 from exdate.sources.tables import Market
 from exdate.streaming.bars import keep_adjusted, keep_alerts, keep_hourly_figures
