@@ -15,25 +15,36 @@ from exdate.jobs.price_files import adjust_price_files, audit_price_files
 from exdate.operators.audit import TOLERANCE
 from exdate.plans import catalog
 from exdate.session import build_session
+from exdate.sources.filesystem import Folder
 from exdate.sources.store import StoredTable
 from exdate.sources.tables import Market
 
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame]
 
 
+def require_folders(spark: SparkSession, *paths: str) -> None:
+    """Stop at a mistyped input folder, which the jobs would take for one without files."""
+    for path in paths:
+        if not Folder(spark, path).exists():
+            raise SystemExit(f"exdate: there is no folder {path}")
+
+
 def adjust(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Write one adjusted CSV file per ticker."""
+    require_folders(spark, args.prices, args.actions)
     return adjust_price_files(spark, args.tickers, args.prices, args.actions, args.out)
 
 
 def audit(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Update the log file of detected and unrecorded action days."""
+    require_folders(spark, args.prices, args.hfq, args.qfq)
     folders = args.prices, args.hfq, args.qfq, args.actions
     return audit_price_files(spark, args.tickers, *folders, args.on, args.tolerance, args.match)
 
 
 def refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Merge downloaded action files into the stored ones."""
+    require_folders(spark, args.downloads)
     folders = args.downloads, args.actions, args.reports
     return refresh_action_files(spark, args.tickers, *folders, args.prefer)
 
@@ -41,10 +52,7 @@ def refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def nightly(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Refresh, adjust and audit from the Parquet tables."""
     market = Market(spark, args.data)
-    tickers = market.lists
-    if args.tickers:
-        tickers = spark.createDataFrame([(name,) for name in args.tickers], "ticker STRING")
-    return run_nightly(market, tickers, args.out, args.run_id)
+    return run_nightly(market, args.tickers or market.lists, args.out, args.run_id)
 
 
 def query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:

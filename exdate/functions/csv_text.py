@@ -12,7 +12,9 @@ ENCODING = "GBK"
 
 # One cell and its closing comma. Possessive repeats keep long quoted texts off the regex stack.
 _CELL = r'("(?:[^"]++|"")*+(?:"[^,]*+,|\z)|[^,]*+,)'
-_QUOTED_CELL = r'(?s)^"((?:[^"]++|"")*+)"?'
+
+# What stands inside a cell's quotes, and what a sloppy writer put after them.
+_QUOTED_CELL = r'(?s)^"((?:[^"]++|"")*+)"?(.*)'
 
 # The JVM encodes these although GBK proper lacks them, and other programs refuse the bytes.
 _JVM_ONLY_CHARACTERS = r"[\x{20AC}\x{2641}\x{E000}-\x{F8FF}]"
@@ -27,7 +29,7 @@ def allow_gbk(spark: SparkSession) -> None:
 
 def split_lines(content: str) -> str:
     """The lines of a file's bytes, empty ones included. Undecodable bytes become U+FFFD."""
-    return rf"split(decode({content}, '{ENCODING}'), r'\r?\n|\r\z')"
+    return rf"split(trim(TRAILING '\r' FROM decode({content}, '{ENCODING}')), r'\r?\n')"
 
 
 def encode_line(line: str) -> str:
@@ -54,7 +56,8 @@ def fits_encoding(text: str) -> str:
 def split_cells(line: str) -> str:
     """The cells of a line without their quoting. A quote left open runs to the line's end."""
     cell = "left(cell, length(cell) - 1)"
-    unquoted = f"""replace(regexp_replace({cell}, r'{_QUOTED_CELL}', '$1'), '""', '"')"""
+    inside, after = (f"regexp_extract({cell}, r'{_QUOTED_CELL}', {group})" for group in (1, 2))
+    unquoted = f"""concat(replace({inside}, '""', '"'), {after})"""
     return f"""
         CASE WHEN contains({line}, '"')
              THEN transform(regexp_extract_all(concat({line}, ','), r'{_CELL}'),

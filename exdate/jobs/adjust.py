@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame
 from exdate.operators.adjust import adjust_prices
 from exdate.operators.bars import BAR_KEY, Tickers, current_bars, select_tickers
 from exdate.operators.incremental import absorb_deliveries, readjust
+from exdate.operators.refresh import latest_downloads, refresh_actions
 from exdate.session import checkpoint
 from exdate.sources.store import StoredTable
-
-_BELOW_ANY_HASH = -(2**31) - 1
+from exdate.sources.tables import Market
 
 
 def store_adjusted(
@@ -44,6 +44,20 @@ def apply_history_change(table: StoredTable, before: DataFrame, after: DataFrame
     return _store_changes(table, readjust(table.read(), before, after))
 
 
+def refresh_and_readjust(adjusted: StoredTable, history: StoredTable, market: Market) -> DataFrame:
+    """Refresh the history and bring the bars that were adjusted with it along; return the changes.
+
+    The history is stored last. After a stop, the next run thus finds the same tickers changed.
+    """
+    before = history.read(market.actions)
+    if not adjusted.exists():
+        store_adjusted(adjusted, market.deliveries, before)
+    after = checkpoint(refresh_actions(before, latest_downloads(market.fetches, market.feed)))
+    changes = apply_history_change(adjusted, before, after)
+    history.replace(after)
+    return changes
+
+
 def _store_changes(table: StoredTable, changes: DataFrame) -> DataFrame:
     changes = checkpoint(changes)
     table.upsert(changes.drop("was"), BAR_KEY)
@@ -70,14 +84,24 @@ def adjust_remaining(
     if table.exists():
         left = left.join(table.read().select("ticker").distinct(), "ticker", "left_anti")
         attempt += int(table.tag().partition("/")[0])
-    left = checkpoint(left.selectExpr("ticker", "hash(ticker) AS lot"))
-    cuts = left.approxQuantile("lot", [wave / waves for wave in range(1, waves + 1)], 0.001)
-    if not cuts and attempt == 1:
+    left = checkpoint(left)
+    shares = _equal_shares(left, waves)[:max_waves]
+    if not shares and attempt == 1:
         # Nothing to do, but readers should find an empty table rather than none.
-        cuts = [0]
-    spans = list(pairwise([_BELOW_ANY_HASH, *sorted(set(map(int, cuts)))]))[:max_waves]
-    for wave, (after, through) in enumerate(spans):
-        share = left.where(f"lot > {after} AND lot <= {through}")
-        adjusted = adjust_prices(select_tickers(current_bars(deliveries), share), actions)
+        shares = ["false"]
+    for wave, share in enumerate(shares):
+        bars = select_tickers(current_bars(deliveries.where(share)), left)
+        adjusted = adjust_prices(bars, actions.where(share))
         table.append(adjusted.selectExpr("*", f"{attempt} AS attempt"), f"{attempt}/{wave}")
-    return len(spans)
+    return len(shares)
+
+
+def _equal_shares(tickers: DataFrame, count: int) -> list[str]:
+    """Conditions that split the tickers by hash. Unlike a join, they apply before any shuffle."""
+    hashes = tickers.selectExpr("hash(ticker) AS hashed")
+    quantiles = hashes.approxQuantile("hashed", [n / count for n in range(count + 1)], 0.001)
+    if not quantiles:
+        return []
+    lowest, *cuts = map(int, quantiles)
+    spans = pairwise(sorted({lowest - 1, *cuts}))
+    return [f"hash(ticker) > {after} AND hash(ticker) <= {through}" for after, through in spans]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 
 from exdate.functions.dates import list_entries
@@ -14,7 +16,9 @@ from exdate.sources.store import StoredTable
 from exdate.sources.tables import Market
 
 
-def run_nightly(market: Market, tickers: DataFrame, out_dir: str, run_id: str) -> DataFrame:
+def run_nightly(
+    market: Market, tickers: DataFrame | Collection[str], out_dir: str, run_id: str
+) -> DataFrame:
     """Run all three jobs into the tables under ``out_dir``; return a row per requested ticker.
 
     Each step is stored under ``run_id``, typically the business date. Starting again with the
@@ -40,6 +44,8 @@ def run_nightly(market: Market, tickers: DataFrame, out_dir: str, run_id: str) -
         findings.selectExpr("ticker", n_missing),
         log.select("ticker", "last_missing_date"),
     ]
+    if not isinstance(tickers, DataFrame):
+        tickers = market.spark.createDataFrame([(name,) for name in tickers], "ticker STRING")
     report = tickers.select("ticker").distinct()
     for fact in facts:
         report = report.join(fact, "ticker", "left")

@@ -1,13 +1,12 @@
 """Find tickers whose bars were filed under one another's names.
 
 Two tickers are linked when enough of their bars agree in date, close and volume. The result is
-exact, yet the tickers that share a bar are not simply paired off:
+exact, yet the many holders of one bar are never paired off:
 
 * Bars that no other ticker has are dropped first, which is nearly all of them.
 * Tickers with the same shared bars form one *family*, so a mass of copies counts as one row.
-* A family's most common bars, one fewer than a link needs, are not searched. Any link includes
-  a rarer bar, and a placeholder value that half the market shows pairs nobody.
-* Bars shared by the same set of tickers are searched once, not once per day.
+* Only *rare* bars, those with few holders, produce candidate pairs.
+* Families that hang together by *popular* bars form a *crowd*, which ``crowds`` sums up.
 """
 
 from __future__ import annotations
@@ -15,25 +14,35 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from exdate.functions.expressions import exprs
+from exdate.operators.crowds import compare_in_crowds, label_crowds
 from exdate.operators.graph import component_roots
-from exdate.operators.skew import join_totals, matching_pairs
+from exdate.operators.skew import join_totals
 from exdate.session import checkpoint
 
 _FINGERPRINT = ["trade_date", "close_price", "volume_lots"]
 
 
-def copied_series_groups(bars: DataFrame, min_days: int = 10) -> DataFrame:
-    """One row per linked ticker, with the group that its chain of links belongs to."""
+def copied_series_groups(
+    bars: DataFrame, min_days: int = 10, rare: int = 16, tile_size: int = 500
+) -> DataFrame:
+    """One row per linked ticker, with the group that its chain of links belongs to.
+
+    A bar is rare with up to ``rare`` holders. That and ``tile_size`` only decide how the work
+    is divided.
+    """
     members = checkpoint(_shared_bars(bars, min_days))
-    families = members.groupBy("family").agg(
-        *exprs("min(ticker) AS head", "count(*) AS n_members", "first(shared) AS shared")
+    families = checkpoint(
+        members.groupBy("family")
+        .agg(*exprs("min(ticker) AS head", "count(*) AS n_members", "first(shared) AS shared"))
+        .selectExpr("*", f"filter(shared, bar -> bar.n_holders > {rare}).holders AS popular")
+    )
+    contacts = checkpoint(_contacts(families, min_days, rare, tile_size))
+    edges = contacts.selectExpr("head", "explode(neighbours) AS other").selectExpr(
+        "least(head, other) AS low", "greatest(head, other) AS high"
     )
-    families = checkpoint(families)
-    links = checkpoint(_links(families, min_days))
-    roots = component_roots(links).withColumnRenamed("node", "head")
     linked = (
-        families.join(_partners(links), "head", "left")
-        .join(roots, "head", "left")
+        families.join(_partner_totals(contacts), "head", "left")
+        .join(component_roots(edges).withColumnRenamed("node", "head"), "head", "left")
         .selectExpr(
             "family",
             "n_members",
@@ -50,7 +59,11 @@ def copied_series_groups(bars: DataFrame, min_days: int = 10) -> DataFrame:
 
 
 def _shared_bars(bars: DataFrame, min_days: int) -> DataFrame:
-    """Each ticker's bars that others have too, rarest first; the calendar bounds the array."""
+    """Each ticker's bars that others have too, rarest first; the calendar bounds the array.
+
+    ``holders`` is a hash of a bar's set of tickers, so that a copied stretch is searched once
+    rather than once per day. A collision only adds a candidate.
+    """
     traded = bars.where("close_price > 0 AND volume_lots > 0").select("ticker", *_FINGERPRINT)
     repeated = (
         traded.groupBy(*_FINGERPRINT)
@@ -67,28 +80,60 @@ def _shared_bars(bars: DataFrame, min_days: int) -> DataFrame:
     )
 
 
-def _links(families: DataFrame, min_days: int) -> DataFrame:
-    """The linked pairs of families, ``low`` and ``high``, with the ``days`` that they share."""
-    searched = f"slice(shared.holders, 1, size(shared) - {min_days - 1})"
-    entries = families.selectExpr("head", f"explode(array_distinct({searched})) AS holders")
-    pairs = matching_pairs(entries, ["holders"], "head")
-    pairs = pairs.selectExpr("a.head AS low", "b.head AS high").distinct()
+def _contacts(families: DataFrame, min_days: int, rare: int, tile_size: int) -> DataFrame:
+    """Rows of a family's ``head``, some of its links as ``n_others`` tickers, and their ``days``.
+
+    A family's rows count each link once. ``neighbours`` names enough heads to connect the groups.
+    """
+    pairs = _candidates(families, min_days, rare)
+    crowds = label_crowds(families, min_days)
+    if crowds is None:
+        return _verify(pairs, families, min_days)
+    for end in ("low", "high"):
+        pairs = pairs.join(crowds.toDF(end, f"{end}_crowd"), end, "left")
+    outside = pairs.where("(low_crowd = high_crowd) IS NOT TRUE")
+    inside = compare_in_crowds(families.join(crowds, "head"), min_days, tile_size)
+    return _verify(outside, families, min_days).unionByName(inside)
+
+
+def _candidates(families: DataFrame, min_days: int, rare: int) -> DataFrame:
+    """The pairs that share rare bars, enough of them if their popular bars should agree too."""
+    stretches = (
+        families.selectExpr("head", "size(popular) AS n_popular", "inline(shared)")
+        .where(f"n_holders <= {rare}")
+        .groupBy("holders", "head", "n_popular")
+        .agg(*exprs("count(*) AS n_days"))
+    )
+    at_most = "sum(least(a.n_days, b.n_days)) + min(least(a.n_popular, b.n_popular))"
+    return (
+        stretches.alias("a")
+        .join(stretches.alias("b"), "holders")
+        .where("a.head < b.head")
+        .groupBy(*exprs("a.head AS low", "b.head AS high"))
+        .agg(*exprs(f"{at_most} AS at_most"))
+        .where(f"at_most >= {min_days}")
+    )
+
+
+def _verify(pairs: DataFrame, families: DataFrame, min_days: int) -> DataFrame:
+    """The contacts of the candidate pairs that are really linked, one for each end."""
+    by_day = "map_from_arrays(shared.trade_date, shared)"
     for end in ("low", "high"):
-        family = (f"head AS {end}", f"n_members AS {end}_members", f"shared AS {end}_bars")
+        family = (f"head AS {end}", f"n_members AS {end}_members", f"{by_day} AS {end}_bars")
         pairs = pairs.join(families.selectExpr(*family), end)
+    compared = "map_zip_with(low_bars, high_bars, (day, one, other) -> one = other)"
+    both_ends = "stack(2, low, high_members, array(high), high, low_members, array(low))"
     return (
-        pairs.selectExpr("*", "array_intersect(low_bars, high_bars).trade_date AS days")
+        pairs.selectExpr("*", f"map_keys(map_filter({compared}, (day, same) -> same)) AS days")
         .where(f"size(days) >= {min_days}")
-        .drop("low_bars", "high_bars")
+        .selectExpr(f"{both_ends} AS (head, n_others, neighbours)", "days")
     )
 
 
-def _partners(links: DataFrame) -> DataFrame:
+def _partner_totals(contacts: DataFrame) -> DataFrame:
     """Per family, the tickers of other families linked to it and the days shared with any."""
-    ends = "stack(2, low, high_members, high, low_members) AS (head, n_others)"
     return (
-        links.selectExpr(ends, "days")
-        .selectExpr("head", "n_others", "posexplode(days) AS (place, day)")
+        contacts.selectExpr("head", "n_others", "posexplode(days) AS (place, day)")
         .groupBy("head")
         .agg(
             *exprs(

@@ -37,7 +37,8 @@ def absorb_deliveries(adjusted: DataFrame, deliveries: DataFrame, actions: DataF
 
     A bar depends on nothing before the last known close. So each ticker is adjusted only from
     its ``anchor``, the last bar with a close before its earliest delivery. A daily load thus
-    recomputes two bars per ticker, however long the history.
+    recomputes two bars per ticker, however long the history. ``actions`` must be those that
+    ``adjusted`` was computed with; ``readjust`` handles a change in them.
     """
     settled = "trade_date < first_date AND close_price IS NOT NULL"
     anchors = (

@@ -11,6 +11,7 @@ from exdate.functions.expressions import exprs, quoted
 from exdate.operators.actions import AMOUNTS, BLOCK
 from exdate.operators.bars import null_non_finite
 from exdate.operators.skew import salted_join
+from exdate.session import checkpoint
 
 HISTORY_KEY = ["ticker", "seq"]
 
@@ -88,7 +89,8 @@ def refresh_actions(history: DataFrame, downloads: DataFrame, prefer: Side = "lo
     A ticker with rows on one side only keeps them as they are. With rows on both, each ex-date
     gives one action: the preferred side wins column by column, and the other fills its blanks.
     """
-    stacked = union_actions(downloads, history)
+    # Routing and both branches read this; the downloads are picked out of the feed only once.
+    stacked = checkpoint(union_actions(downloads, history))
     one_sided = (
         route_refresh(stacked)
         .where("route != 'merged'")
@@ -108,7 +110,7 @@ def apply_all_downloads(history: DataFrame, fetches: DataFrame, feed: DataFrame)
         "ticker", "fetch_id", "struct(fetched_at, fetch_id) AS fetched"
     )
     # Sources sort from old to new; the stored history was never fetched, and null sorts first.
-    stacked = union_actions(feed.join(succeeded, "fetch_id"), history).selectExpr(
+    stacked = checkpoint(union_actions(feed.join(succeeded, "fetch_id"), history)).selectExpr(
         "* EXCEPT (source, fetched)", "struct(fetched) AS source"
     )
     unmerged = (

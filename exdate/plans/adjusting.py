@@ -9,12 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from exdate.jobs.adjust import (
     adjust_remaining,
-    apply_history_change,
     load_deliveries,
+    refresh_and_readjust,
     store_adjusted,
 )
 from exdate.jobs.nightly import run_nightly
-from exdate.jobs.refresh import store_refreshed
 from exdate.operators import adjust, factors, incremental, landing, ledger
 from exdate.operators.bars import BAR_KEY, market_days, trading_days
 from exdate.plans.common import (
@@ -73,12 +72,8 @@ def readjust_after_refresh(
 ) -> DataFrame:
     """Refresh, recompute only the tickers whose history changed, and list the restated bars."""
     market, tables = Market(spark, data_dir), output_tables(spark, out_dir)
-    adjusted, history = tables("adjusted_bars"), tables("action_history")
-    before = history.read(market.actions)
-    if not adjusted.exists():
-        store_adjusted(adjusted, market.deliveries, before)
-    after = store_refreshed(history, market.actions, market.fetches, market.feed)
-    return incremental.restatements(apply_history_change(adjusted, before, after))
+    changes = refresh_and_readjust(tables("adjusted_bars"), tables("action_history"), market)
+    return incremental.restatements(changes)
 
 
 def adjust_as_known_at(

@@ -62,6 +62,11 @@ def test_adjust_replaces_the_requested_files_and_no_others(spark, root):
     }
 
 
+def test_a_mistyped_action_folder_does_not_pass_for_no_actions(spark, root):
+    with pytest.raises(SystemExit, match="no folder"):
+        run(spark, root, "adjust", prices="origin", actions="fphs", out="out")
+
+
 def test_unrequested_files_are_not_opened(spark, root):
     strict = spark.newSession()
     strict.conf.set("spark.sql.sources.binaryFile.maxLength", "30")

@@ -13,7 +13,7 @@ from exdate.jobs.ingest import upsert_bars, validate_deliveries
 from exdate.operators.adjust import adjust_prices
 from exdate.operators.bars import current_bars
 from exdate.sources.store import StoredTable
-from exdate.sources.tables import Market
+from exdate.sources.tables import PRICE_TABLES, Market
 from tests.builders import bar, day, fetch, frame, history, series, write_market
 from tests.comparing import assert_rows
 
@@ -46,7 +46,7 @@ def test_a_new_history_rewrites_only_its_tickers(spark, table):
     before = frame(spark, "local_actions", ACTIONS + history([("01-08", 1, 0)], ticker="c"))
     after = frame(spark, "local_actions", ACTIONS + history([("01-08", 1, 0)], ticker="b"))
     store_adjusted(stored, deliveries, before)
-    assert_rows(apply_history_change(stored, before, after).select("ticker"), ["b", "c"])
+    assert_rows(apply_history_change(stored, before, after).select("ticker"), [("b",), ("c",)])
     whole = adjust_prices(current_bars(deliveries), after)
     assert_rows(stored.read().select(*whole.columns), whole)
 
@@ -72,10 +72,8 @@ def test_the_nightly_run_resumes_without_merging_twice(spark, table, tmp_path, m
         qfq_bars=BARS,
         feed_fetches=[fetch(1, "a")],
         feed_actions=history([("01-05", 25, 0)] * 2, fetch_id=1),
-        ticker_lists=[{"list_id": 1, "ticker": ticker} for ticker in ("a", "a", "x")],
     )
-    market = Market(spark, data_dir)
-    arguments = market, market.lists, str(tmp_path / "out"), "2024-07-01"
+    arguments = Market(spark, data_dir), ["a", "a", "x"], str(tmp_path / "out"), "2024-07-01"
 
     def stop(*_):
         raise InterruptedError
@@ -93,6 +91,23 @@ def test_the_nightly_run_resumes_without_merging_twice(spark, table, tmp_path, m
     assert [table(name).version() for name in ("action_history", "adjusted_bars")] == [1, 1]
 
 
+def test_a_later_night_builds_on_the_stored_tables(spark, table, tmp_path):
+    for night, (ticker, terms) in enumerate([("a", ("01-05", 10, 0)), ("b", ("01-08", 20, 0))]):
+        data_dir = write_market(
+            tmp_path / f"data{night}",
+            **dict.fromkeys(PRICE_TABLES, BARS),
+            feed_fetches=[fetch(1, ticker)],
+            feed_actions=history([terms], fetch_id=1),
+        )
+        requested = [ticker, "b"]
+        nightly.run_nightly(Market(spark, data_dir), requested, str(tmp_path / "out"), str(night))
+    adjusted = table("adjusted_bars").read()
+    assert adjusted.count() == 6
+    assert_rows(adjusted.where("n_actions > 0").select("ticker", "ordinal"), [("a", 1), ("b", 2)])
+    for name in ("action_history", "audit_log"):
+        assert_rows(table(name).read().select("ticker"), [("a",), ("b",)])
+
+
 def test_upserts_may_come_out_of_order_and_twice(spark, table):
     original, undated = bar("a", day("01-02"), 1), bar("a", None, 1)
     corrected = bar("a", day("01-02"), None, loaded_at=bar("a", day("03-01"), 0)["loaded_at"])

@@ -21,7 +21,7 @@ from exdate.operators.versions import close_versions
 from exdate.plans.common import adjusted_bars
 from exdate.session import checkpoint
 from exdate.sources.tables import Market
-from tests.builders import bar, day, frame, history, series
+from tests.builders import bar, day, frame, history, series, write_market
 from tests.comparing import assert_rows, assert_same_table, stated
 
 
@@ -96,3 +96,18 @@ def test_thousands_of_copies_and_a_common_placeholder_are_not_paired_off(spark):
     groups = copied_series_groups(frame(spark, "daily_bars", copies + others))
     totals = groups.groupBy(*groups.columns[1:]).count()
     assert_rows(totals, [("copy0000", 5000, 4999, 12, 5000)])
+
+
+def test_crowds_of_near_copies_are_summed_up_exactly(spark, tmp_path):
+    rng, rows = Random(3), []
+    for number in range(150):
+        source, start = rng.choice([1, 1, 1, 1, 2, 2, 3, 4, 5, 6]), rng.randrange(80)
+        for offset in range(start, start + rng.randint(8, 24)):
+            close = 99 if offset % 9 == 0 else rng.choice([source] * 7 + [rng.randint(1, 40)])
+            rows.append(bar(f"t{number}", day("01-01") + timedelta(offset), close, volume_lots=1))
+    market = Market(spark, write_market(tmp_path, daily_bars=rows))
+    groups = copied_series_groups(market.deliveries, rare=4, tile_size=15)
+    expected = stated(market.folder, "copied_series_groups")
+    assert max(expected["group_size"].to_pylist()) > 15
+    assert len(expected["group_ticker"].unique()) > 5
+    assert_same_table(groups.toArrow(), expected)

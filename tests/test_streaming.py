@@ -37,6 +37,15 @@ def test_a_replay_comes_in_batches_and_only_once(spark, tmp_path, n_files, laid_
     assert (tmp_path / "landing").exists() == laid_out
 
 
+def test_the_batches_of_two_streams_have_different_tags(spark, tmp_path):
+    landing, tags = str(tmp_path / "landing"), set()
+    spark.range(1).toDF("fetch_id").write.parquet(landing)
+    for progress in ("one", "other"):
+        stream = read_stream(spark, "feed_fetches", landing)
+        run_stream(stream, lambda _, tag: tags.add(tag), str(tmp_path / progress))
+    assert len(tags) == 2
+
+
 def test_a_stored_batch_is_not_counted_again_after_a_stop(spark, table, tmp_path):
     landing, progress = tmp_path / "landing", str(tmp_path / "progress")
     landing.mkdir()
