@@ -21,6 +21,9 @@ from exdate.sources.tables import Market
 
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame]
 
+# The dates that some named queries take.
+QUERY_DATES = ("since", "learn_before", "cutoffs")
+
 
 def require_folders(spark: SparkSession, *paths: str) -> None:
     """Stop at a mistyped input folder, which the jobs would take for one without files."""
@@ -58,8 +61,13 @@ def nightly(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run a named query on the Parquet tables."""
     run = catalog()[args.name]
-    stores = "out_dir" in inspect.signature(run).parameters
-    result = run(spark, args.data, out_dir=args.out) if stores else run(spark, args.data)
+    accepted = inspect.signature(run).parameters
+    settings = {name: getattr(args, name) for name in QUERY_DATES if getattr(args, name)}
+    if unknown := settings.keys() - accepted:
+        raise SystemExit(f"exdate: {args.name} takes no {', '.join(sorted(unknown))}")
+    if "out_dir" in accepted:
+        settings["out_dir"] = args.out
+    result = run(spark, args.data, **settings)
     if args.out:
         result = StoredTable(spark, f"{args.out}/results/{args.name}").replace(result)
     return result
@@ -100,6 +108,10 @@ def parser() -> argparse.ArgumentParser:
     options = command(query, "data")
     options.add_argument("name", choices=catalog(), metavar="NAME")
     options.add_argument("--out", metavar="DIR", help="where to store tables and the result")
+    day = {"type": date.fromisoformat, "metavar": "DATE"}
+    options.add_argument("--since", **day, help="first day of loading of an incremental batch")
+    options.add_argument("--learn-before", **day, help="end of a model's training data")
+    options.add_argument("--cutoffs", **day, nargs="+", help="days to reproduce the adjustment for")
 
     commands.add_parser("list", help="List the named queries.").set_defaults(run=None)
     return root

@@ -63,15 +63,31 @@ def write_files(pieces: DataFrame, path: str) -> DataFrame:
     ``pieces`` must not depend on reading the files that it replaces.
     """
     uri = Folder(pieces.sparkSession, path).uri()
+    is_last = "lead(file_path) OVER (PARTITION BY file_path ORDER BY position) IS NULL"
     outcomes = (
-        pieces.repartition("file_path")
+        pieces.selectExpr("*", f"{is_last} AS is_last")
         .sortWithinPartitions("file_path", "position")
-        .select("file_path", "content")
-        .mapInArrow(lambda batches: _write_sorted(batches, uri), "file_path STRING, error STRING")
+        .select("file_path", "content", "is_last")
+        .mapInArrow(lambda batches: write_partition(batches, uri), "file_path STRING, error STRING")
     )
     return checkpoint(outcomes)
 
 
+def write_partition(batches: Iterable[pa.RecordBatch], uri: str) -> Iterator[pa.RecordBatch]:
+    """One task of ``write_files``: sorted rows of path, content and last-piece mark go to files."""
+    files, root = _connect(uri)
+    rows = (row for batch in batches for row in zip(*batch.to_pydict().values(), strict=True))
+    errors = {}
+    for name, pieces in groupby(rows, itemgetter(0)):
+        try:
+            _write_file(files, root, name, pieces)
+            errors[name] = None
+        except OSError as error:
+            errors[name] = str(error)
+    columns = {"file_path": list(errors), "error": list(errors.values())}
+    yield pa.record_batch({name: pa.array(cells, pa.string()) for name, cells in columns.items()})
+
+
 def require_saved(outcomes: DataFrame) -> None:
     """Raise if ``write_files`` could not save some file."""
     failed = outcomes.where("error IS NOT NULL").first()
@@ -105,21 +121,7 @@ def _empty_files(uri: str) -> Iterator[pa.RecordBatch]:
     yield pa.record_batch({"name": pa.array(names, pa.string())})
 
 
-def _write_sorted(batches: Iterable[pa.RecordBatch], uri: str) -> Iterator[pa.RecordBatch]:
-    files, root = _connect(uri)
-    rows = (row for batch in batches for row in zip(*batch.to_pydict().values(), strict=True))
-    errors = {}
-    for name, pieces in groupby(rows, itemgetter(0)):
-        try:
-            _write_file(files, root, name, map(itemgetter(1), pieces))
-            errors[name] = None
-        except OSError as error:
-            errors[name] = str(error)
-    columns = {"file_path": list(errors), "error": list(errors.values())}
-    yield pa.record_batch({name: pa.array(cells, pa.string()) for name, cells in columns.items()})
-
-
-def _write_file(files: fs.FileSystem, root: str, name: str, pieces: Iterable[bytes]) -> None:
+def _write_file(files: fs.FileSystem, root: str, name: str, pieces: Iterable[tuple]) -> None:
     if ".." in name.split("/"):
         raise PermissionError("the path leads outside the folder")
     target = f"{root}/{name}"
@@ -127,11 +129,15 @@ def _write_file(files: fs.FileSystem, root: str, name: str, pieces: Iterable[byt
     draft = f"{parent}/.draft-{uuid.uuid4().hex}"
     files.create_dir(parent)
     try:
+        whole = False
         with files.open_output_stream(draft, compression=None, buffer_size=1 << 16) as stream:
-            for piece in pieces:
-                stream.write(piece)
+            for _, content, whole in pieces:
+                stream.write(content)
+        # When an executor dies, its rows just stop, exactly as if they had all been sent.
+        if not whole:
+            raise EOFError(f"the rows of {name} ended early")
         files.move(draft, target)
-    except OSError:
+    except Exception:
         with suppress(OSError):
             files.delete_file(draft)
         raise

@@ -15,10 +15,18 @@ from tests.messy import messy_tables
 pytest.register_assert_rewrite("tests.comparing")
 
 
+def pytest_collection_modifyitems(items):
+    """Let the tests that only wait for a named query go last."""
+    items.sort(key=lambda item: "result" in item.fixturenames)
+
+
 @pytest.fixture(scope="session")
 def spark():
     settings = {
         "spark.driver.memory": "6g",
+        # Tiny jobs spend their time compiling and describing plans, not running them.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.ui.explainMode": "simple",
         "spark.sql.leafNodeDefaultParallelism": "2",
         "spark.sql.shuffle.partitions": "4",
         "spark.ui.showConsoleProgress": "false",
@@ -46,9 +54,9 @@ def data_dir(data_dirs, dataset):
     return data_dirs[dataset]
 
 
-@pytest.fixture(scope="session")
+@pytest.fixture(scope="session", autouse=True)
 def running_queries(request, spark, data_dirs):
-    """Start the named queries of all selected tests; small jobs leave most cores idle."""
+    """Run the selected tests' named queries side by side; one small job leaves most cores idle."""
     queries = catalog()
 
     def run(query, dataset):

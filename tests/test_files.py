@@ -3,13 +3,14 @@
 The file contents, including the damaged lines, are made up for these tests.
 """
 
+import pyarrow as pa
 import pytest
 
 from exdate import cli
 from exdate.jobs.price_files import read_bars
 from exdate.sources.csv_reader import check_files
 from exdate.sources.csv_writer import write_actions
-from exdate.sources.folders import read_folder, unpack
+from exdate.sources.folders import read_folder, unpack, write_files, write_partition
 from exdate.sources.store import StoredTable
 from tests.builders import day, frame
 from tests.comparing import assert_rows
@@ -129,6 +130,25 @@ def test_export_skips_what_it_cannot_save_and_goes_on(spark, tmp_path):
     assert not list(tmp_path.glob(".draft*"))
 
 
+def test_a_task_that_is_cut_off_leaves_the_earlier_file_whole(tmp_path):
+    (tmp_path / "b.csv").write_text("earlier")
+    rows = {"file_path": ["a.csv", "b.csv"], "content": [b"all", b"half"], "is_last": [True, False]}
+    with pytest.raises(EOFError):
+        list(write_partition([pa.record_batch(rows)], f"file:{tmp_path}"))
+    assert {path.name: path.read_text() for path in tmp_path.iterdir()} == {
+        "a.csv": "all",
+        "b.csv": "earlier",
+    }
+
+
+def test_a_file_longer_than_a_batch_is_written_in_order(spark, tmp_path):
+    pieces = spark.range(25000, numPartitions=5).selectExpr(
+        "'long.csv' AS file_path", "-id AS position", "binary(concat(id, ' ')) AS content"
+    )
+    assert_rows(write_files(pieces, str(tmp_path)), [("long.csv", None)])
+    assert contents(tmp_path)["long.csv"].split() == [str(n) for n in reversed(range(25000))]
+
+
 def test_an_archived_path_cannot_leave_its_folder(spark, tmp_path):
     archive = frame(spark, "csv_files", [{"file_path": "../escaped.csv", "file_bytes": b"x"}])
     with pytest.raises(OSError, match="outside"):
@@ -142,3 +162,11 @@ def test_queries_can_be_listed_and_their_results_stored(spark, data_dirs, tmp_pa
     cli.main(["query", "trading_bounds", "--data", data_dirs["messy"], "--out", str(tmp_path)])
     assert "first_date" in capsys.readouterr().out
     assert StoredTable(spark, str(tmp_path / "results" / "trading_bounds")).exists()
+
+
+def test_dates_reach_the_queries_that_take_them(spark, data_dirs, tmp_path):
+    options = "--data", data_dirs["messy"], "--cutoffs", "2024-03-01"
+    known = run(spark, tmp_path, "query", "adjust_as_known_at", *options)
+    assert_rows(known.select("cutoff_date").distinct(), [(day("03-01"),)])
+    with pytest.raises(SystemExit, match="takes no cutoffs"):
+        run(spark, tmp_path, "query", "max_drawdown", *options)

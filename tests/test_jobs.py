@@ -1,8 +1,9 @@
 """Batch jobs that are stopped, restarted and run twice."""
 
 import pytest
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 
-from exdate.jobs import nightly
 from exdate.jobs.adjust import (
     adjust_remaining,
     apply_history_change,
@@ -10,6 +11,7 @@ from exdate.jobs.adjust import (
     store_adjusted,
 )
 from exdate.jobs.ingest import upsert_bars, validate_deliveries
+from exdate.jobs.nightly import run_nightly
 from exdate.operators.adjust import adjust_prices
 from exdate.operators.bars import current_bars
 from exdate.sources.store import StoredTable
@@ -63,26 +65,25 @@ def test_a_restart_finishes_the_rest_and_a_third_attempt_stores_nothing(spark, t
     assert_rows(attempts.drop("ticker"), [(1, 3), (2, 3)])
 
 
-def test_the_nightly_run_resumes_without_merging_twice(spark, table, tmp_path, monkeypatch):
+def test_the_nightly_run_resumes_without_merging_twice(spark, table, tmp_path):
     # A first download keeps its repeated record, which a second merge would collapse.
-    data_dir = write_market(
-        tmp_path / "data",
-        daily_bars=BARS,
-        hfq_bars=BARS,
-        qfq_bars=BARS,
-        feed_fetches=[fetch(1, "a")],
-        feed_actions=history([("01-05", 25, 0)] * 2, fetch_id=1),
-    )
-    arguments = Market(spark, data_dir), ["a", "a", "x"], str(tmp_path / "out"), "2024-07-01"
-
-    def stop(*_):
-        raise InterruptedError
-
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(nightly, "audit_tickers", stop)
-        nightly.run_nightly(*arguments)
+    tables = {
+        **dict.fromkeys(PRICE_TABLES, BARS),
+        "feed_fetches": [fetch(1, "a")],
+        "feed_actions": history([("01-05", 25, 0)] * 2, fetch_id=1),
+    }
+    market = Market(spark, write_market(tmp_path / "data", **tables))
+    arguments = market, ["a", "a", "x"], str(tmp_path / "out"), "2024-07-01"
+
+    # Damage made up for the test: it stops the run at the audit, after refresh and adjust.
+    (tmp_path / "data" / "qfq_bars.parquet").write_bytes(b"not a Parquet file")
+    with pytest.raises((Py4JJavaError, PySparkException)):
+        run_nightly(*arguments)
+    assert table("adjusted_bars").exists() and not table("audit_log").exists()
+
+    write_market(tmp_path / "data", **tables)
     assert_rows(
-        nightly.run_nightly(*arguments),
+        run_nightly(*arguments),
         [
             ("a", "updated", 2, 3, 1, 12 / 11, 2.2, 0, ""),
             ("x", "not_fetched", 0, 0, 0, None, None, None, None),
@@ -100,7 +101,7 @@ def test_a_later_night_builds_on_the_stored_tables(spark, table, tmp_path):
             feed_actions=history([terms], fetch_id=1),
         )
         requested = [ticker, "b"]
-        nightly.run_nightly(Market(spark, data_dir), requested, str(tmp_path / "out"), str(night))
+        run_nightly(Market(spark, data_dir), requested, str(tmp_path / "out"), str(night))
     adjusted = table("adjusted_bars").read()
     assert adjusted.count() == 6
     assert_rows(adjusted.where("n_actions > 0").select("ticker", "ordinal"), [("a", 1), ("b", 2)])
