@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from exdate.functions.dates import HISTORY_DATE, format_date
 from exdate.functions.expressions import exprs, named
 from exdate.jobs.price_files import requested_files
-from exdate.operators.bars import Tickers
+from exdate.operators.bars import Tickers, ticker_table
 from exdate.operators.refresh import Side, best_known, order_actions, outcome, precedence
 from exdate.session import checkpoint
 from exdate.sources import csv_reader
@@ -54,6 +54,9 @@ def refresh_action_files(
     rows = first.unionByName(merged).withColumnRenamed("seq", "row_label")
     written = write_ticker_files(rows, action_dir)
 
+    if tickers is not None:
+        without_files = {"has_download": False, "route": "kept"}
+        routes = ticker_table(spark, tickers).join(routes, "ticker", "left").fillna(without_files)
     status = outcome("has_download", "route != 'kept'", "error IS NULL")
     outcomes = routes.join(written, "ticker", "left").selectExpr(
         "ticker", "route", f"{status} AS status", "error"

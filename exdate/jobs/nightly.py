@@ -11,6 +11,7 @@ from exdate.functions.expressions import exprs
 from exdate.jobs.adjust import store_adjusted
 from exdate.jobs.audit import audit_tickers, store_findings
 from exdate.jobs.refresh import store_refreshed
+from exdate.operators.bars import ticker_table
 from exdate.operators.refresh import fetch_outcomes
 from exdate.sources.store import StoredTable
 from exdate.sources.tables import Market
@@ -44,9 +45,7 @@ def run_nightly(
         findings.selectExpr("ticker", n_missing),
         log.select("ticker", "last_missing_date"),
     ]
-    if not isinstance(tickers, DataFrame):
-        tickers = market.spark.createDataFrame([(name,) for name in tickers], "ticker STRING")
-    report = tickers.select("ticker").distinct()
+    report = ticker_table(market.spark, tickers)
     for fact in facts:
         report = report.join(fact, "ticker", "left")
     return report.fillna({"status": "not_fetched", "n_history": 0, "n_bars": 0, "n_action_bars": 0})

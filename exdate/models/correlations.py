@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from exdate.functions.expressions import exprs
 from exdate.models.vectors import MIN_DAYS, return_series, to_matrix
-from exdate.operators.skew import hash_salt, salted_join, split_groups
+from exdate.operators.skew import TILE, hash_salt, pair_tiles, salted_join
 from exdate.session import ship_by_value
 
 ship_by_value(__name__)
@@ -26,17 +26,14 @@ def list_pair_correlations(
     matrix products. A list longer than ``tile_size`` is cut into tiles for several tasks.
     """
     members = lists.select("list_id", "ticker").distinct()
-    members = split_groups(members, ["list_id"], "ticker", tile_size)
+    tiles = pair_tiles(members, ["list_id"], "ticker", tile_size)
 
     def correlate(tile: pd.DataFrame) -> pd.DataFrame:
         return _correlate_tile(tile, min_days)
 
     return (
-        salted_join(members, return_series(adjusted, min_days), ["ticker"], hash_salt("list_id"))
-        .selectExpr("*", "explode(sequence(0, n_parts - 1)) AS other")
-        .selectExpr("*", "least(part, other) AS low_part", "greatest(part, other) AS high_part")
-        .select("list_id", "low_part", "high_part", "part", "ticker", "days", "moves")
-        .groupBy("list_id", "low_part", "high_part")
+        salted_join(tiles, return_series(adjusted, min_days), ["ticker"], hash_salt("list_id"))
+        .groupBy("list_id", *TILE)
         .applyInPandas(correlate, "one STRING, other STRING, n_days BIGINT, pearson DOUBLE")
         .groupBy(*exprs("least(one, other) AS ticker_a", "greatest(one, other) AS ticker_b"))
         .agg(*exprs("count(*) AS n_lists", "max(n_days) AS n_days", "max(pearson) AS correlation"))

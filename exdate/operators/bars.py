@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Collection
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from exdate.functions.expressions import exprs, named, quoted
@@ -66,6 +66,13 @@ def select_tickers(frame: DataFrame, tickers: Tickers) -> DataFrame:
     return frame.where(F.col("ticker").isin(list(tickers)))
 
 
+def ticker_table(spark: SparkSession, tickers: DataFrame | Collection[str]) -> DataFrame:
+    """The requested tickers, one row each, to report on those that no table knows as well."""
+    if not isinstance(tickers, DataFrame):
+        tickers = spark.createDataFrame([(name,) for name in tickers], "ticker STRING")
+    return tickers.select("ticker").distinct()
+
+
 def trading_days(deliveries: DataFrame) -> DataFrame:
     """Each ticker's distinct trading dates, whatever the closes."""
     return deliveries.where("trade_date IS NOT NULL").select(*BAR_KEY).distinct()

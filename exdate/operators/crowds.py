@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from exdate.functions.expressions import exprs, named
 from exdate.operators.graph import component_roots
-from exdate.operators.skew import join_totals, split_groups
+from exdate.operators.skew import TILE, join_totals, pair_tiles
 from exdate.session import checkpoint, ship_by_value
 
 ship_by_value(__name__)
@@ -44,12 +44,10 @@ def compare_in_crowds(families: DataFrame, min_days: int, tile_size: int) -> Dat
 
     schema = "head STRING, n_others BIGINT, neighbours ARRAY<STRING>, days ARRAY<INT>"
     return (
-        split_groups(families, ["crowd"], "head", tile_size)
-        .selectExpr("*", "explode(sequence(0, n_parts - 1)) AS other_part")
+        pair_tiles(families, ["crowd"], "head", tile_size)
         .selectExpr(
             "crowd",
-            "least(part, other_part) AS low_part",
-            "greatest(part, other_part) AS high_part",
+            *TILE,
             "part",
             "other_part",
             "head",
@@ -58,7 +56,7 @@ def compare_in_crowds(families: DataFrame, min_days: int, tile_size: int) -> Dat
             "shared.close_price AS closes",
             "shared.volume_lots AS volumes",
         )
-        .groupBy("crowd", "low_part", "high_part")
+        .groupBy("crowd", *TILE)
         .applyInPandas(compare, schema)
         .withColumns(named(days="transform(days, day -> date_from_unix_date(day))"))
     )

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 
 from exdate.functions.expressions import exprs, named
 
+TILE = ["low_part", "high_part"]
+
 
 def hash_salt(column: str, ways: int = 1024) -> str:
     """A salt that scatters a key's rows by the value of another column."""
@@ -52,6 +54,20 @@ def split_groups(rows: DataFrame, keys: Sequence[str], member: str, size: int) -
     )
 
 
+def pair_tiles(rows: DataFrame, keys: Sequence[str], member: str, size: int) -> DataFrame:
+    """Copy rows into tiles, keyed by ``TILE``, so that every two parts of a group share one.
+
+    Within a tile, a row is to be compared with the rows whose ``part`` is its ``other_part``.
+    """
+    return (
+        split_groups(rows, keys, member, size)
+        .selectExpr("* EXCEPT (n_parts)", "explode(sequence(0, n_parts - 1)) AS other_part")
+        .selectExpr(
+            "*", "least(part, other_part) AS low_part", "greatest(part, other_part) AS high_part"
+        )
+    )
+
+
 def matching_pairs(
     rows: DataFrame, keys: Sequence[str], member: str, tile_size: int = 1000
 ) -> DataFrame:

@@ -131,9 +131,10 @@ def _write_file(files: fs.FileSystem, root: str, name: str, pieces: Iterable[tup
     try:
         whole = False
         with files.open_output_stream(draft, compression=None, buffer_size=1 << 16) as stream:
-            for _, content, whole in pieces:
+            for _, content, is_last in pieces:
                 stream.write(content)
-        # When an executor dies, its rows just stop, exactly as if they had all been sent.
+                whole = is_last
+        # When an executor dies, its rows may just stop, as if they had all been sent.
         if not whole:
             raise EOFError(f"the rows of {name} ended early")
         files.move(draft, target)

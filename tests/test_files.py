@@ -113,6 +113,16 @@ def test_refresh_keeps_the_columns_of_both_sides(spark, root):
     assert_rows(rejected, [("fhps/000001.csv", 3, "cell_count", "1,cut")])
 
 
+def test_refresh_of_named_tickers_can_prefer_the_vendor(spark, root):
+    options = "--prefer", "feed", "--tickers", "000001", "000009"
+    folders = {"downloads": "download", "actions": "fhps", "reports": "reports"}
+    outcomes = run(spark, root, "refresh", *options, **folders).select("ticker", "status")
+    assert_rows(outcomes, [("000001", "updated"), ("000009", "fetch_failed")])
+    histories = contents(root / "fhps")
+    assert histories["000001.csv"].endswith("0,10,3,甲,2024/01/06\n")
+    assert "000003.csv" not in histories
+
+
 def test_export_skips_what_it_cannot_save_and_goes_on(spark, tmp_path):
     texts = {"000001": '派"1"元,含税', "000002": "📌", "000003": "€", "000004": "", "../5": "a\nb"}
     rows = [
