@@ -123,5 +123,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     if args.run:
         args.run(build_session(args.master), args).show(args.show, truncate=40)
     else:
-        for name, run in catalog().items():
-            print(f"{name:32}{inspect.getdoc(run).splitlines()[0]}")
+        summaries = {name: inspect.getdoc(run).splitlines()[0] for name, run in catalog().items()}
+        print("".join(f"{name:32}{summary}\n" for name, summary in summaries.items()), end="")

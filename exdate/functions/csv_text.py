@@ -27,9 +27,14 @@ def allow_gbk(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.legacy.codingErrorAction", "true")
 
 
+def decode_text(content: str) -> str:
+    """Bytes as text, less a final carriage return. Undecodable bytes become U+FFFD."""
+    return rf"trim(TRAILING '\r' FROM decode({content}, '{ENCODING}'))"
+
+
 def split_lines(content: str) -> str:
-    """The lines of a file's bytes, empty ones included. Undecodable bytes become U+FFFD."""
-    return rf"split(trim(TRAILING '\r' FROM decode({content}, '{ENCODING}')), r'\r?\n')"
+    """The lines of a file's bytes, empty ones included."""
+    return rf"split({decode_text(content)}, r'\r?\n')"
 
 
 def encode_line(line: str) -> str:

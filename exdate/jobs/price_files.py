@@ -12,13 +12,7 @@ from exdate.operators.bars import Tickers, select_tickers
 from exdate.session import checkpoint
 from exdate.sources import csv_reader, csv_writer
 from exdate.sources.folders import read_folder
-from exdate.sources.layout import (
-    HISTORY_FOLDER,
-    LOG_FILE,
-    PRICE_FOLDERS,
-    RAW_FOLDER,
-    TICKER_PATTERN,
-)
+from exdate.sources.layout import HISTORY_FOLDER, PRICE_FOLDERS, RAW_FOLDER, TICKER_PATTERN
 
 
 def requested_files(
@@ -54,11 +48,6 @@ def read_actions(spark: SparkSession, action_dir: str) -> DataFrame:
     return csv_reader.read_actions(csv_reader.action_records(files)).drop("header", "cells")
 
 
-def read_audit_log(spark: SparkSession, action_dir: str) -> DataFrame:
-    """The audit log in a folder of histories; empty if there is none."""
-    return csv_reader.read_audit_log(read_folder(spark, action_dir, HISTORY_FOLDER, LOG_FILE))
-
-
 def adjust_price_files(
     spark: SparkSession, tickers: Tickers, price_dir: str, action_dir: str, out_dir: str
 ) -> DataFrame:
@@ -88,6 +77,6 @@ def audit_price_files(
     stacked = read_vendor_series(spark, raw_dir, hfq_dir, qfq_dir, tickers)
     aligned = align_days(unstack_series(stacked), on)
     findings = audit_actions(aligned, read_actions(spark, action_dir), tolerance, match)
-    log = checkpoint(upsert_audit_log(read_audit_log(spark, action_dir), findings))
+    log = checkpoint(upsert_audit_log(csv_reader.read_audit_log(spark, action_dir), findings))
     csv_writer.write_audit_log(log, action_dir)
     return log

@@ -31,7 +31,10 @@ YEAR_STARTS = (date(2023, 1, 1), date(2024, 1, 1), date(2025, 1, 1))
 
 
 def adjust_prices(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store every bar with its previous close net of actions, true return and one-day factor."""
+    """Rebuild the stored table of adjusted bars for the whole market.
+
+    One row per current bar. Nearly every other query starts from these true returns and factors.
+    """
     market, table = Market(spark, data_dir), output_tables(spark, out_dir)("adjusted_bars")
     store_adjusted(table, market.deliveries, market.actions)
     return table.read().select(*ADJUSTED_COLUMNS)
@@ -40,7 +43,10 @@ def adjust_prices(spark: SparkSession, data_dir: str, out_dir: str | None = None
 def nightly_run(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, run_id: str | None = None
 ) -> DataFrame:
-    """Refresh the histories, adjust and audit the listed tickers, and report on each of them."""
+    """The daily routine: refresh first, so that adjust and audit see the newest records.
+
+    One summary row per listed ticker. Reuse a ``run_id`` to resume; it defaults to today's date.
+    """
     market = Market(spark, data_dir)
     run_id = run_id or date.today().isoformat()
     return run_nightly(market, market.lists, output_folder(spark, out_dir), run_id)
@@ -49,7 +55,11 @@ def nightly_run(
 def adjust_requested_with_restart(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Adjust the listed tickers in two attempts; the second finds out what the first has left."""
+    """Backfill the listed tickers in two sittings, as a run with a time slot would.
+
+    One row per stored bar, with the ``attempt`` that stored it. The second sitting knows only what
+    the table holds.
+    """
     market, table = Market(spark, data_dir), output_tables(spark, out_dir)("backfilled_bars")
     adjust_remaining(table, market.deliveries, market.actions, market.lists, waves=2, max_waves=1)
     adjust_remaining(table, market.deliveries, market.actions, market.lists)
@@ -59,7 +69,11 @@ def adjust_requested_with_restart(
 def adjust_incremental_load(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, since: date = LATEST_LOAD
 ) -> DataFrame:
-    """Bring the adjusted table up to date with the bars loaded since a day; list what changed."""
+    """Apply the latest load to the adjusted table instead of rebuilding it.
+
+    One row per bar that deliveries from ``since`` on inserted or moved, for consumers that follow
+    changes.
+    """
     market, table = Market(spark, data_dir), output_tables(spark, out_dir)("adjusted_bars")
     earlier, new = split_at_load(market.deliveries, since)
     if not table.exists():
@@ -70,7 +84,11 @@ def adjust_incremental_load(
 def readjust_after_refresh(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Refresh, recompute only the tickers whose history changed, and list the restated bars."""
+    """Refresh the history and patch the adjusted table where that matters.
+
+    One row per restated bar, with its old and new values, so that users can see what a download
+    changed.
+    """
     market, tables = Market(spark, data_dir), output_tables(spark, out_dir)
     changes = refresh_and_readjust(tables("adjusted_bars"), tables("action_history"), market)
     return incremental.restatements(changes)
@@ -79,7 +97,10 @@ def readjust_after_refresh(
 def adjust_as_known_at(
     spark: SparkSession, data_dir: str, cutoffs: Iterable[date] = YEAR_STARTS
 ) -> DataFrame:
-    """Reproduce the adjustment as it could have been computed at past cutoffs."""
+    """Point-in-time adjustment for backtests, free of hindsight.
+
+    One row per cutoff and bar then known. Later corrections and announcements are left out.
+    """
     market = Market(spark, data_dir)
     return adjust.adjust_as_known_at(market.deliveries, market.actions, cutoffs).select(
         "cutoff_date", *BAR_KEY, "close_price", "n_actions", "prev_close", "adj_factor"
@@ -87,55 +108,85 @@ def adjust_as_known_at(
 
 
 def backward_adjusted_close(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build each ticker's backward-adjusted close, anchored at its first close."""
+    """The hfq series: what the first share has grown to, distributions reinvested.
+
+    One row per bar. Past values never change when new bars arrive.
+    """
     closes = factors.hfq_close(adjusted_bars(spark, data_dir))
     return closes.select(*BAR_KEY, "close_price", "adj_factor", "hfq_close")
 
 
 def forward_adjusted_close(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build each ticker's forward-adjusted close, anchored at its last close."""
+    """The qfq series: history rescaled so that it ends at the latest traded close.
+
+    One row per bar. Every new action changes the past, so it is not stored.
+    """
     closes = factors.qfq_close(adjusted_bars(spark, data_dir))
     return closes.select(*BAR_KEY, "close_price", "adj_factor", "qfq_close")
 
 
 def factor_periods(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store a compact table of cumulative factors by which any raw price can be restated."""
+    """Store the multipliers that turn raw prices into adjusted ones.
+
+    One row per stretch between a ticker's actions, which is far smaller than the adjusted bars.
+    """
     periods = factors.factor_periods(adjusted_bars(spark, data_dir))
     return output_tables(spark, out_dir)("factor_periods").replace(periods)
 
 
 def adjusted_ohlcv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Restate every bar's prices and volume in today's shares, for charts and indicators."""
+    """Whole candles without ex-date jumps.
+
+    One row per bar. Prices and volume are in the shares of the ticker's last bar.
+    """
     return factors.adjusted_ohlcv(*bars_and_actions(spark, data_dir))
 
 
 def adjusted_weekly_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build weekly bars that stay correct when an action falls midweek."""
+    """Weekly candles, adjusted before they are rolled up.
+
+    One row per ticker and week. Raw ones would mix prices from either side of a midweek ex-date.
+    """
     return factors.weekly_bars(adjusted_ohlcv(spark, data_dir))
 
 
 def dense_adjusted_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every ticker an adjusted close on every market day of its life."""
+    """A ticker-by-day grid of adjusted closes without holes, for portfolio arithmetic.
+
+    A day without a usable close repeats the last one and says how stale it is.
+    """
     calendar = market_days(Market(spark, data_dir).deliveries)
     return factors.dense_panel(adjusted_bars(spark, data_dir), calendar)
 
 
 def action_effective_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the trading day on which each recorded action takes effect, or why it is ignored."""
+    """Where each record landed, or the reason that it did not.
+
+    One row per recorded action. The first place to look when an action seems to have no effect.
+    """
     market = Market(spark, data_dir)
     return landing.effective_dates(market.actions, trading_days(market.deliveries))
 
 
 def ex_reference_price_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Explain each restated previous close action by action."""
+    """The arithmetic behind every restated close, one step per row.
+
+    One row per landed action, with the price going in and coming out.
+    """
     return ledger.price_ledger(*bars_and_actions(spark, data_dir))
 
 
 def action_order_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the bars with several actions, and whether the order of the records matters there."""
+    """Whether re-sorting a history would change its prices.
+
+    One row per bar with several actions, restated in stored order, in date order and all at once.
+    """
     return ledger.order_conflicts(*bars_and_actions(spark, data_dir))
 
 
 def pending_reference_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the price at which each ticker should open once its announced actions take effect."""
+    """Expected opening prices for ex-dates that still lie ahead.
+
+    One row per ticker and such date, starting from its last positive close.
+    """
     return ledger.pending_reference_prices(*bars_and_actions(spark, data_dir))

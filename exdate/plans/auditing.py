@@ -13,19 +13,28 @@ from exdate.sources.tables import Market
 
 
 def audit_actions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Audit the listed tickers and store the log of their detected and unrecorded action days."""
+    """Check the listed tickers' records against vendor prices and store the new log.
+
+    One row per ticker of the log. Tickers that were not audited keep their earlier row.
+    """
     market, log = Market(spark, data_dir), output_tables(spark, out_dir)("audit_log")
     findings = audit_tickers(market, market.actions, market.lists)
     return store_findings(log, findings, market.audit_log)
 
 
 def series_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how completely the three price series cover each ticker, and if it can be audited."""
+    """Which tickers can be audited, and where their series have holes.
+
+    One row per ticker of any of the three series, with its counts of days.
+    """
     return bars.series_coverage(*Market(spark, data_dir).price_series)
 
 
 def return_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Align raw and vendor-adjusted closes by date and flag the days on which returns diverge."""
+    """The audit's evidence day by day: three closes, three returns and the flags.
+
+    One row per raw bar of the tickers that have all three series.
+    """
     return (
         flagged_bars(spark, data_dir)
         .where("complete")
@@ -41,60 +50,90 @@ def return_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unrecorded_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each detected but unrecorded action day with the evidence needed to follow it up."""
+    """The audit's open findings as a work list.
+
+    One row per missing day. The nearest recorded ex-date often reveals a mistyped date.
+    """
     actions = Market(spark, data_dir).actions
     return audit_reports.unrecorded_events(flagged_bars(spark, data_dir), actions)
 
 
 def audit_rolled_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Audit so that an action recorded on a closed day is not reported missing on the next."""
+    """A more lenient audit, in which a weekend or holiday ex-date counts for the next bar.
+
+    One log row per complete ticker, with the number of findings that this clears.
+    """
     actions = Market(spark, data_dir).actions
     return audit_reports.audit_rolled_dates(flagged_bars(spark, data_dir), actions)
 
 
 def row_label_misalignment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how pairing the three series by row label instead of by date changes the audit."""
+    """How far an audit by row label, the default for files, can be trusted.
+
+    One row per complete ticker, comparing its detections by label and by date.
+    """
     return audit_reports.label_misalignment(*Market(spark, data_dir).price_series)
 
 
 def audit_tolerance_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how the audit's findings change with its tolerance, to help choose one."""
+    """The trade-off between false alarms and overlooked actions.
+
+    One row per candidate tolerance, from 5 to 200 basis points, with the audit's counts at it.
+    """
     actions = Market(spark, data_dir).actions
     return audit_reports.tolerance_sweep(flagged_bars(spark, data_dir), actions)
 
 
 def audit_log_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell which missing dates are new, still open or resolved since the previous audit."""
+    """The difference between the earlier log and a fresh audit.
+
+    One row per audited ticker and date that either calls missing, so that only news needs review.
+    """
     market = Market(spark, data_dir)
     findings = audit_tickers(market, market.actions, market.lists)
     return audit_reports.log_changes(findings, market.audit_log)
 
 
 def unconfirmed_actions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Audit in reverse: find recorded actions that leave no trace in the vendor's prices."""
+    """Records that the vendor's prices do not back up, and so may be wrong.
+
+    One row per action bar that the audit does not detect, with the likely reason.
+    """
     return audit_reports.unconfirmed_actions(compared_bars(spark, data_dir))
 
 
 def vendor_return_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reconcile true returns with the vendor's backward-adjusted series: breaks and drift."""
+    """How closely our adjustment tracks the vendor's hfq series.
+
+    One row per ticker, with its days of disagreement and the growth gap that they add up to.
+    """
     return audit_reports.reconcile_returns(compared_bars(spark, data_dir))
 
 
 def repair_factors_from_vendor(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Store factors in which a day with an unrecorded action takes the vendor's return."""
+    """Store stopgap factors for use until the missing records are entered.
+
+    One row per bar. The vendor's return stands in only where both of its series agree.
+    """
     repaired = audit_reports.repair_factors(compared_bars(spark, data_dir))
     return output_tables(spark, out_dir)("repaired_factors").replace(repaired)
 
 
 def gaps_closed_by_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell which missing dates the latest downloads explain and which stay open."""
+    """What a refresh would do for the audit's findings.
+
+    One row per missing day: whether the download explains it, and whether the factor then fits.
+    """
     market = Market(spark, data_dir)
     refreshed = checkpoint(refreshed_actions(market).drop("notice_date", "plan_text"))
     return audit_reports.gaps_closed(*market.price_series, market.actions, refreshed)
 
 
 def divergence_noise_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the noise in vendor returns that the audit's tolerance has to stay above."""
+    """The rounding noise in vendor returns, which the tolerance must stay above.
+
+    One row per vendor series and price band. Cheap stocks are noisier, as a cent weighs more.
+    """
     return summaries.divergence_noise(compared_bars(spark, data_dir))

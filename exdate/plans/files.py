@@ -26,7 +26,10 @@ from exdate.sources.tables import Market
 
 
 def adjust_price_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Adjust the listed tickers from their price and action files, into one file each."""
+    """The adjustment from files to files, for the listed tickers.
+
+    Writes ``adjusted/<ticker>.csv`` and returns one row per bar written.
+    """
     market = Market(spark, data_dir)
     root = unpacked(market, out_dir, RAW_FOLDER, HISTORY_FOLDER)
     adjusted = price_files.adjust_price_files(
@@ -36,7 +39,10 @@ def adjust_price_files(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def audit_price_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Audit the listed tickers from their files, paired by row label, and update the log file."""
+    """The audit from files, for the listed tickers.
+
+    Replaces the log file among the histories and returns its rows. Series pair by row label.
+    """
     market, folders = Market(spark, data_dir), (*PRICE_FOLDERS, HISTORY_FOLDER)
     root = unpacked(market, out_dir, *folders)
     return price_files.audit_price_files(spark, market.lists, *(f"{root}/{f}" for f in folders))
@@ -45,7 +51,10 @@ def audit_price_files(spark: SparkSession, data_dir: str, out_dir: str | None =
 def refresh_action_files(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Merge the landed downloads into the folder of histories, and read the result back."""
+    """The refresh from files to files.
+
+    One row per record of the histories afterwards, read back from disk, with the ticker's route.
+    """
     root = unpacked(Market(spark, data_dir), out_dir, *ACTION_FOLDERS)
     histories = f"{root}/{HISTORY_FOLDER}"
     outcomes = action_files.refresh_action_files(
@@ -56,28 +65,40 @@ def refresh_action_files(
 
 
 def load_price_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Load the raw and vendor-adjusted price files into one typed table of bars."""
+    """Convert the price files to Parquet, so that they are parsed only once.
+
+    One row per series, ticker and date. Unreadable lines go to a quarantine table.
+    """
     files, tables = Market(spark, data_dir).files, output_tables(spark, out_dir)
     bars = ingest.load_price_files(tables("file_bars"), tables("rejected_price_lines"), files)
     return bars.drop("other_columns")
 
 
 def load_action_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Load stored and downloaded action files into one typed table that keeps line order."""
+    """Convert the action files to Parquet.
+
+    One row per record. ``seq`` preserves the line order, which decides the order of application.
+    """
     files, tables = Market(spark, data_dir).files, output_tables(spark, out_dir)
     quarantine = tables("rejected_action_lines")
     return ingest.load_action_files(tables("file_actions"), quarantine, files).drop("other_columns")
 
 
 def check_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validate every landed file and account for each of its lines."""
+    """A health report on the archive, so that nothing is skipped unnoticed.
+
+    One row per file, with its status and how many records load, are superseded or are rejected.
+    """
     return csv_reader.check_files(Market(spark, data_dir).files)
 
 
 def export_action_histories(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Write each ticker's history as a CSV file and report those that cannot be saved."""
+    """Hand the recorded histories to tools that read per-ticker CSV files.
+
+    One row per record, saying whether its ticker's file could be written.
+    """
     written = csv_writer.write_actions(
         Market(spark, data_dir).actions, output_folder(spark, out_dir)
     )
@@ -112,9 +133,10 @@ def read_actions(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return price_files.read_actions(spark, f"{root}/{HISTORY_FOLDER}").drop("folder")
 
 
-def read_audit_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the archived log file, with tickers as text."""
-    return csv_reader.read_audit_log(Market(spark, data_dir).files)
+def read_audit_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Read the log file among the stored histories, with tickers as text."""
+    root = unpacked(Market(spark, data_dir), out_dir, HISTORY_FOLDER)
+    return csv_reader.read_audit_log(spark, f"{root}/{HISTORY_FOLDER}")
 
 
 def write_adjusted(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -133,7 +155,7 @@ def write_audit_log(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """Write the audit log table as a log file, and read the file back."""
     folder = output_folder(spark, out_dir)
     csv_writer.write_audit_log(Market(spark, data_dir).audit_log, folder)
-    return price_files.read_audit_log(spark, folder)
+    return csv_reader.read_audit_log(spark, folder)
 
 
 def write_actions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -21,47 +21,71 @@ LEARN_BEFORE = date(2024, 1, 1)
 
 
 def list_pair_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Correlate the true returns of every two tickers that a user holds on the same list."""
+    """How well each user's list is diversified.
+
+    One row per pair of tickers that share a list and at least 30 days of returns.
+    """
     lists = Market(spark, data_dir).lists
     return correlations.list_pair_correlations(adjusted_bars(spark, data_dir), lists)
 
 
 def similar_return_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find for every ticker five others whose true returns move most like its own."""
+    """Substitutes and hedges: each ticker's five closest peers by daily moves.
+
+    The search is approximate, but each reported similarity is exact.
+    """
     return similar_tickers(unit_vectors(adjusted_bars(spark, data_dir)))
 
 
 def return_principal_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Extract the three strongest common daily patterns, as statistical risk factors."""
+    """Three statistical risk factors behind the market's daily moves.
+
+    One row per factor and day, with the share of all variance that the factor explains.
+    """
     return structure.principal_components(unit_vectors(adjusted_bars(spark, data_dir)))
 
 
 def ticker_return_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn up to twelve peer groups of tickers whose true returns move together."""
+    """Sectors as the returns reveal them, at most twelve.
+
+    One row per ticker with enough history, with its group and how far it lies from the centre.
+    """
     return structure.return_clusters(unit_vectors(adjusted_bars(spark, data_dir)))
 
 
 def ex_day_classifier(
     spark: SparkSession, data_dir: str, learn_before: date = LEARN_BEFORE
 ) -> DataFrame:
-    """Learn to recognise action days from raw bars alone, and score the later bars."""
+    """A stand-in for the audit where there are no vendor series.
+
+    One row per bar from ``learn_before`` on, with its chance of being an action day and the truth.
+    """
     return score_ex_days(adjusted_bars(spark, data_dir), learn_before)
 
 
 def next_dividend_forecast(
     spark: SparkSession, data_dir: str, learn_before: date = LEARN_BEFORE
 ) -> DataFrame:
-    """Predict each later cash dividend from earlier actions, to question announced amounts."""
+    """An expected amount for each dividend, against which a new record can be checked.
+
+    One row per payment from ``learn_before`` on that has a predecessor.
+    """
     return forecast_dividends(Market(spark, data_dir).actions, learn_before)
 
 
 def infer_missing_action_terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Propose the cash and bonus shares behind each unrecorded event, as drafts for review."""
+    """Draft records for the audit's findings, to speed up entering them.
+
+    One row per missing day, with the likeliest cash and bonus shares and a verdict.
+    """
     market = Market(spark, data_dir)
     return draft_missing_actions(*market.price_series, market.actions)
 
 
 def bad_bar_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every raw bar for how likely it is a data error, to order manual review."""
+    """A review queue of suspect bars.
+
+    One row per current raw bar, with a score from 0 to 1 and the main reason for it.
+    """
     market = Market(spark, data_dir)
     return score_bars(*market.price_series, market.actions)

@@ -23,7 +23,10 @@ from exdate.sources.tables import Market
 def upsert_current_bars(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, since: date = LATEST_LOAD
 ) -> DataFrame:
-    """Merge the earlier deliveries and then the latest load into a table of current bars."""
+    """Maintain a table with just the latest version of each bar of the three series.
+
+    Deliveries before ``since`` form the first batch and the rest the second.
+    """
     tables = output_tables(spark, out_dir)
     current, undated = tables("current_bars"), tables("undated_deliveries")
     for batch in split_at_load(stack_series(*Market(spark, data_dir).price_series), since):
@@ -34,20 +37,29 @@ def upsert_current_bars(
 
 
 def bar_close_versions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store the history of every raw close, to see what was believed at any time."""
+    """Store when each raw close was in force, to explain results that have since changed.
+
+    One row per run of equal closes among a bar's deliveries.
+    """
     history = versions.close_versions(Market(spark, data_dir).deliveries)
     return output_tables(spark, out_dir)("close_versions").replace(history)
 
 
 def validate_bars(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Separate the clean raw deliveries from the faulty ones, and list the broken rules."""
+    """Sort raw deliveries into a clean table and a quarantine.
+
+    Returns one row per quarantined delivery and rule that it breaks.
+    """
     deliveries, tables = Market(spark, data_dir).deliveries, output_tables(spark, out_dir)
     faulty = ingest.validate_deliveries(tables("clean_bars"), tables("faulty_bars"), deliveries)
     return faulty.selectExpr("bar_id", "explode(rules) AS rule_name", *BAR_KEY)
 
 
 def validate_actions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store for review the records that are incomplete, impossible or would wipe a price out."""
+    """Store the action records that need a second look.
+
+    One row per record and broken rule. The history itself is left as it is.
+    """
     bars, actions = bars_and_actions(spark, data_dir)
     faults = quality.action_faults(actions, price_ledger(bars, actions))
     stored = output_tables(spark, out_dir)("faulty_actions").replace(faults)
@@ -55,24 +67,36 @@ def validate_actions(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 
 def near_duplicate_actions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find actions recorded twice on nearby ex-dates, which the adjustment would apply twice."""
+    """Probable double entries, each of which would restate a price a second time.
+
+    One row per pair of a ticker's records with equal amounts within five days.
+    """
     return quality.near_duplicate_actions(Market(spark, data_dir).actions)
 
 
 def large_moves_explained(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sort large raw price jumps into recorded actions, bad ticks and unexplained ones."""
+    """A first diagnosis of abnormal jumps that needs no vendor prices.
+
+    One row per jump, put down to a recorded action, to a one-day spike, or to nothing known.
+    """
     return quality.explain_large_moves(adjusted_bars(spark, data_dir))
 
 
 def copied_series_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find groups of tickers whose price histories were partly filed under one another's names."""
+    """Tickers that share too many identical bars for it to be chance.
+
+    One row per such ticker, with its group. Some of their bars were most likely misfiled.
+    """
     return copies.copied_series_groups(current_bars(Market(spark, data_dir).deliveries))
 
 
 def distinct_bars_delivered(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Store monthly sketches of each feed, and estimate its distinct bars and tickers by period."""
+    """How much of each feed's volume is new, and how much is repetition.
+
+    One row per series and period. Years and totals come from stored monthly sketches.
+    """
     stacked = stack_series(*Market(spark, data_dir).price_series)
     sketches = output_tables(spark, out_dir)("delivery_sketches")
     monthly = sketches.replace(summaries.monthly_delivery_sketches(stacked))

@@ -12,7 +12,10 @@ from exdate.sources.tables import Market
 
 
 def refresh_actions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merge each ticker's latest download into the stored history, with local values winning."""
+    """Store a new history in which downloads add dates and fill blanks.
+
+    One row per action. Local values stay, so that manual corrections survive.
+    """
     market, history = Market(spark, data_dir), output_tables(spark, out_dir)("action_history")
     return store_refreshed(history, market.actions, market.fetches, market.feed)
 
@@ -20,37 +23,55 @@ def refresh_actions(spark: SparkSession, data_dir: str, out_dir: str | None = No
 def refresh_prefer_feed(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Merge the latest downloads so that the vendor's corrections override local values."""
+    """A refresh for users who trust the vendor over their own records.
+
+    One row per action. Local values only fill what the download leaves blank.
+    """
     market, history = Market(spark, data_dir), output_tables(spark, out_dir)("action_history")
     return store_refreshed(history, market.actions, market.fetches, market.feed, prefer="feed")
 
 
 def refresh_status(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Refresh, and tell per ticker if it failed to download, had no records or was updated."""
+    """Run the refresh and report how it went.
+
+    One row per fetched ticker. A history that cannot be stored is reported rather than raised.
+    """
     market, history = Market(spark, data_dir), output_tables(spark, out_dir)("action_history")
     return refresh_and_report(history, market.actions, market.fetches, market.feed)
 
 
 def refresh_change_set(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Preview what a refresh would add, fill in, collapse or drop."""
+    """A dry run of the refresh.
+
+    One row per ticker and ex-date whose records would change. Nothing is stored.
+    """
     market = Market(spark, data_dir)
     return feed_reports.change_set(market.actions, refreshed_actions(market))
 
 
 def feed_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the vendor's corrections that a refresh would lose to local values."""
+    """Amounts that we and the vendor state differently, for someone to decide.
+
+    One row per ticker, ex-date and amount. The default refresh keeps ours without a word.
+    """
     market = Market(spark, data_dir)
     downloads = latest_downloads(market.fetches, market.feed)
     return feed_reports.feed_conflicts(market.actions, downloads)
 
 
 def vendor_action_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trace how the vendor added, changed and withdrew actions from one download to the next."""
+    """A change log of the vendor's own records.
+
+    One row per download and ex-date that differs from the ticker's previous download.
+    """
     market = Market(spark, data_dir)
     return feed_reports.vendor_revisions(market.fetches, market.feed)
 
 
 def refetch_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the requested tickers whose actions should be downloaded again, with the reason."""
+    """What the downloader should fetch next.
+
+    One row per listed ticker that was never fetched, last failed, is stale or has an open finding.
+    """
     market = Market(spark, data_dir)
     return feed_reports.refetch_worklist(market.lists, market.fetches, market.audit_log)

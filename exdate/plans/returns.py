@@ -11,76 +11,121 @@ from exdate.sources.tables import Market
 
 
 def period_total_returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compound true returns by month, year and history, and show what distributions added."""
+    """What holding a ticker earned, split into price change and distributions.
+
+    One row per ticker and month, year or whole history, as growth multiples.
+    """
     return performance.period_returns(adjusted_bars(spark, data_dir))
 
 
 def rolling_adjusted_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute moving average, one-year high and volatility free of ex-date signals."""
+    """Technical indicators that a dividend or a bonus issue cannot trip.
+
+    One row per bar with a positive close: 20-bar mean and volatility, and the 250-bar high.
+    """
     return performance.rolling_stats(adjusted_bars(spark, data_dir))
 
 
 def max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find each ticker's deepest fall in adjusted value, with its peak, trough and recovery."""
+    """The worst loss that a holder could have suffered, and when it was made good.
+
+    One row per ticker. A bonus issue would look like a crash in raw prices.
+    """
     return performance.max_drawdown(adjusted_bars(spark, data_dir))
 
 
 def trading_suspensions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each gap in a ticker's trading, the actions inside it and the move on resumption."""
+    """Stretches in which the market traded but a ticker did not.
+
+    One row per stretch. Actions pile up in them and all land on the day that trading resumes.
+    """
     tables, adjusted = Market(spark, data_dir), adjusted_bars(spark, data_dir)
     return performance.trading_suspensions(adjusted, tables.actions, market_days(tables.deliveries))
 
 
 def true_return_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the monthly and overall distribution of true returns."""
+    """What counts as a normal daily move, as a basis for alert limits.
+
+    One row per month and one overall, with approximate percentiles of the true return.
+    """
     return summaries.return_quantiles(adjusted_bars(spark, data_dir))
 
 
 def market_total_return_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Chain all true returns into a daily equal-weight market index, with market breadth."""
+    """A benchmark that holds every ticker equally and reinvests distributions.
+
+    One row per day, starting from 1000, with the numbers of risers and fallers.
+    """
     return market.market_index(adjusted_bars(spark, data_dir))
 
 
 def list_total_return_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track the monthly equal-weight total return of every user's ticker list."""
+    """An equal-weight index for each user's list, to compare with the market.
+
+    One row per list and month.
+    """
     return market.list_indices(adjusted_bars(spark, data_dir), Market(spark, data_dir).lists)
 
 
 def daily_top_movers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank each day's ten biggest gainers and losers by true return."""
+    """Daily leader boards on which a payout is not mistaken for a fall.
+
+    Up to ten gainers and ten losers per day.
+    """
     return market.top_movers(adjusted_bars(spark, data_dir))
 
 
 def market_beta(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit each ticker's sensitivity to the market from true returns."""
+    """How strongly each ticker follows the market.
+
+    One row per ticker with at least 30 usable bars: daily beta, alpha and correlation.
+    """
     return market.market_beta(adjusted_bars(spark, data_dir))
 
 
 def ex_date_event_study(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Average the excess returns around ex-dates, for cash and for share distributions."""
+    """Whether prices run up before ex-dates or sag after them.
+
+    One row per kind of action and bar offset from -10 to 10, with the mean excess return.
+    """
     return market.event_study(*bars_and_actions(spark, data_dir))
 
 
 def trailing_dividend_yield(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every bar its trailing one-year cash per current share and the yield on its close."""
+    """The dividend yield over the past 365 days, as of every bar.
+
+    Cash that was paid before a bonus issue is spread over the new number of shares.
+    """
     return dividends.trailing_yield(*bars_and_actions(spark, data_dir))
 
 
 def annual_distributions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sum up cash and bonus shares per year from the refreshed history, with paying streaks."""
+    """Each company's payout record, for screening reliable payers.
+
+    One row per ticker and year of the refreshed history, with its run of paying years.
+    """
     return dividends.annual_distributions(refreshed_actions(Market(spark, data_dir)))
 
 
 def ex_date_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how long the raw price takes to climb back to its level before each ex-date."""
+    """Whether and how fast the market wins an ex-date drop back.
+
+    One row per action bar that lowered the price. The search ends at the next action.
+    """
     return dividends.gap_fill(adjusted_bars(spark, data_dir))
 
 
 def ex_day_drop_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate per year how much of a cash dividend the price really drops."""
+    """A test of the adjustment's premise that a price falls by the whole dividend.
+
+    One row per year. A ratio near 1 supports the premise.
+    """
     return dividends.drop_ratio(*bars_and_actions(spark, data_dir))
 
 
 def holding_irr(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Solve the annual return of a holder who keeps bonus shares and takes dividends in cash."""
+    """The internal rate of return of buy and hold, with dividends paid out.
+
+    One row per ticker that can be held for at least 30 days.
+    """
     return dividends.holding_irr(*bars_and_actions(spark, data_dir))

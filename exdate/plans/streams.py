@@ -27,7 +27,10 @@ def _backfill(table: StoredTable, market: Market, source: str, handle: BatchHand
 def stream_adjust_prices(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Keep the adjusted table current as new, late and corrected bars stream in."""
+    """The adjustment as a stream.
+
+    One row per bar. The table ends up as a batch run would leave it, whatever the arrival order.
+    """
     market, table = Market(spark, data_dir), output_tables(spark, out_dir)("adjusted_bars")
     return _backfill(table, market, "daily_bars", keep_adjusted(table, market.actions)).select(
         *BAR_KEY, "bar_id", "close_price", "n_actions", "prev_close", "true_pct", "adj_factor"
@@ -37,7 +40,10 @@ def stream_adjust_prices(
 def stream_audit_events(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Raise and withdraw alerts for implied actions as the three price series stream in."""
+    """The audit as a stream of alerts.
+
+    One row per detected day that still stands. A correction can take an alert back.
+    """
     market, tables = Market(spark, data_dir), output_tables(spark, out_dir)
     alerts = tables("alerts")
     streams = [replay(market, name, f"{alerts.path}/landing") for name in PRICE_TABLES]
@@ -49,7 +55,10 @@ def stream_audit_events(
 def stream_refresh_actions(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Merge every vendor download into the action history as it arrives."""
+    """The refresh as a stream, using every successful download and not only the latest.
+
+    One row per action of the resulting histories.
+    """
     market, tables = Market(spark, data_dir), output_tables(spark, out_dir)
     history = tables("streamed_history")
     handle = keep_history(history, tables("applied_fetches"), market.actions, market.feed)
@@ -59,7 +68,10 @@ def stream_refresh_actions(
 def stream_price_file_arrivals(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Load price files as they land, and tell when each ticker has all three series."""
+    """Continuous loading of price files, with a readiness signal for the audit.
+
+    One row per ticker. ``ready_at`` is set once all three of its series have bars.
+    """
     tables = output_tables(spark, out_dir)
     arrivals = tables("file_arrivals")
     handle = keep_arrivals(arrivals, tables("streamed_file_bars"))
@@ -69,7 +81,10 @@ def stream_price_file_arrivals(
 def stream_delivery_monitor(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Watch the raw bar feed hour by hour for volume, late bars and missing values."""
+    """Operational figures for the raw feed.
+
+    One row per hour of loading, with counts of deliveries, tickers, late bars and blanks.
+    """
     tables = output_tables(spark, out_dir)
     hourly = tables("hourly_deliveries")
     handle = keep_hourly_figures(hourly, tables("delivery_receipts"))
@@ -79,7 +94,10 @@ def stream_delivery_monitor(
 def stream_fetch_retry_sessions(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Group download attempts into retry sessions, and show which ones ended in failure."""
+    """Bursts of download attempts, to tell brief hiccups from lasting failures.
+
+    One row per ticker and burst. A pause of more than 30 minutes ends one.
+    """
     market, sessions = Market(spark, data_dir), output_tables(spark, out_dir)("retry_sessions")
     return _backfill(sessions, market, "feed_fetches", keep_sessions(sessions)).selectExpr(
         "ticker",

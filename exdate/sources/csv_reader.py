@@ -1,23 +1,23 @@
 """Typed tables from the vendor's GBK CSV files.
 
-The input is a frame of ``file_path`` and ``file_bytes``, be it an archive table or a scanned
-folder. Columns are found in each file's own header, and each non-empty line is a record.
+Per-ticker files come as a frame of ``file_path`` and ``file_bytes``, from an archive table or a
+scanned folder. Columns are found in each file's own header, and each non-empty line is a record.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from exdate.functions.csv_text import allow_gbk, split_cells, split_lines
+from exdate.functions.csv_text import allow_gbk, decode_text, split_cells, split_lines
 from exdate.functions.dates import parse_date
 from exdate.functions.expressions import exprs, named, texts
 from exdate.functions.numbers import parse_decimal, parse_integer
+from exdate.sources.filesystem import Folder
 from exdate.sources.layout import (
     ACTION_FOLDERS,
     ACTION_HEADERS,
-    HISTORY_FOLDER,
     LOG_FILE,
     LOG_HEADERS,
     PRICE_FOLDERS,
@@ -37,7 +37,6 @@ ACTION_PARSERS = {
 # The headers without which a file gives nothing.
 _PRICE_NEEDS = f"array({texts([PRICE_HEADERS['trade_date'], PRICE_HEADERS['close_price']])})"
 _ACTION_NEEDS = f"array({texts([ACTION_HEADERS['ex_date']])})"
-_LOG_NEEDS = f"array({texts(LOG_HEADERS.values())})"
 
 
 def is_ticker_file(folders: Iterable[str]) -> str:
@@ -163,14 +162,33 @@ def read_actions(records: DataFrame) -> DataFrame:
     return accepted(records).selectExpr("folder", "ticker", seq, *typed, "header", "cells")
 
 
-def read_audit_log(files: DataFrame) -> DataFrame:
-    """The audit log's last record per ticker; empty if the file is absent or lacks a column."""
-    log = files.where(f"file_path = '{HISTORY_FOLDER}/{LOG_FILE}'")
-    ticker, *dates = LOG_HEADERS
+def read_audit_log(spark: SparkSession, action_dir: str) -> DataFrame:
+    """The last record per ticker of a folder's audit log; empty if absent or lacking a column.
+
+    This one file grows with the number of tickers, so it is read in splits rather than whole.
+    """
+    empty = spark.range(0).selectExpr(*(f"'' AS {name}" for name in LOG_HEADERS))
+    if not Folder(spark, action_dir).holds(LOG_FILE):
+        return empty
+    allow_gbk(spark)
+    records = (
+        spark.read.text(f"{action_dir}/{LOG_FILE}", lineSep="\n")
+        .selectExpr(
+            "struct(_metadata.file_block_start, monotonically_increasing_id() AS id) AS place",
+            f"{decode_text('binary(value)')} AS line",
+        )
+        .where("line != ''")
+        .selectExpr("place", f"{split_cells('line')} AS cells")
+    )
+    (header,) = records.selectExpr("min(struct(place, cells))").first()
+    if header is None or not set(LOG_HEADERS.values()) <= set(header.cells):
+        return empty
+    cells = {name: f"cells[{header.cells.index(title)}]" for name, title in LOG_HEADERS.items()}
+    ticker = cells.pop("ticker")
     return (
-        accepted(_file_records(log, _LOG_NEEDS))
-        .groupBy(*exprs(f"{cell(LOG_HEADERS[ticker])} AS {ticker}"))
-        .agg(*exprs(*(f"max_by({cell(LOG_HEADERS[name])}, line_no) AS {name}" for name in dates)))
+        records.where(f"place.id != {header.place.id} AND size(cells) = {len(header.cells)}")
+        .groupBy(*exprs(f"{ticker} AS ticker"))
+        .agg(*exprs(*(f"max_by({text}, place) AS {name}" for name, text in cells.items())))
     )
 
 

@@ -8,7 +8,7 @@ import pytest
 
 from exdate import cli
 from exdate.jobs.price_files import read_bars
-from exdate.sources.csv_reader import check_files
+from exdate.sources.csv_reader import check_files, read_audit_log
 from exdate.sources.csv_writer import write_actions
 from exdate.sources.folders import read_folder, unpack, write_files, write_partition
 from exdate.sources.store import StoredTable
@@ -92,6 +92,22 @@ def test_audit_starts_a_log_and_a_second_run_keeps_it(spark, root):
         assert contents(root / "absent") == {"check_log.csv": log}
 
 
+def test_the_last_log_record_wins_across_splits(spark, tmp_path):
+    lines = ["", "所有调整日,代码,最后未记录调整日,未记录调整日"]
+    lines += [f"{n},00{n % 3},待定," for n in range(300)]
+    (tmp_path / "check_log.csv").write_bytes("\r\n".join([*lines, "300,000"]).encode("gbk"))
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "500")
+    expected = [(f"00{n % 3}", "待定", "", str(n)) for n in (297, 298, 299)]
+    assert_rows(read_audit_log(session, str(tmp_path)), expected)
+
+
+@pytest.mark.parametrize("content", ["", "代码,所有调整日\n000001,20240108"])
+def test_a_log_without_its_columns_counts_as_empty(spark, tmp_path, content):
+    (tmp_path / "check_log.csv").write_bytes(content.encode("gbk"))
+    assert read_audit_log(spark, str(tmp_path)).isEmpty()
+
+
 def test_refresh_keeps_the_columns_of_both_sides(spark, root):
     outcomes = run(spark, root, "refresh", downloads="download", actions="fhps", reports="reports")
     assert contents(root / "fhps") == {
