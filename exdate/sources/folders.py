@@ -75,7 +75,7 @@ def write_files(pieces: DataFrame, path: str) -> DataFrame:
 
 def write_partition(batches: Iterable[pa.RecordBatch], uri: str) -> Iterator[pa.RecordBatch]:
     """One task of ``write_files``: sorted rows of path, content and last-piece mark go to files."""
-    files, root = _connect(uri)
+    files, root = connect(uri)
     rows = (row for batch in batches for row in zip(*batch.to_pydict().values(), strict=True))
     errors = {}
     for name, pieces in groupby(rows, itemgetter(0)):
@@ -109,13 +109,14 @@ def _blank_file(kind: str) -> list[str]:
     ]
 
 
-def _connect(uri: str) -> tuple[fs.FileSystem, str]:
+def connect(uri: str) -> tuple[fs.FileSystem, str]:
+    """Arrow's file system for a Hadoop address, and the path within it."""
     scheme, _, location = uri.partition(":")
     return fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(location, '/:@')}")
 
 
 def _empty_files(uri: str) -> Iterator[pa.RecordBatch]:
-    files, root = _connect(uri)
+    files, root = connect(uri)
     listing = files.get_file_info(fs.FileSelector(root))
     names = [entry.base_name for entry in listing if entry.is_file and entry.size == 0]
     yield pa.record_batch({"name": pa.array(names, pa.string())})
