@@ -6,7 +6,17 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from exdate.llm import language, mixing, packing, sharding, tokens, warc_reader, warc_writer
+from exdate.llm import (
+    jaccard,
+    language,
+    mixing,
+    packing,
+    repeats,
+    sharding,
+    tokens,
+    warc_reader,
+    warc_writer,
+)
 from exdate.llm.frames import materialize, unpacked
 from exdate.session import output_folder
 
@@ -33,6 +43,13 @@ def archived_pages(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     )
 
 
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near copies, at a similarity of 0.85 on four-word shingles."""
+    documents = read_table(spark, data_dir, "documents")
+    components = jaccard.similarity_components(documents, words=4, percent=85)
+    return components.select("doc_id", "n_shingles", "component_id")
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's language, by a model that never saw the ``held_out`` quarter."""
     documents = read_table(spark, data_dir, "documents").selectExpr(
@@ -44,6 +61,17 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses when all repeated strings of 200 bytes go, and a hash of the rest."""
+    return repeats.remove_repeats(read_table(spark, data_dir, "documents"), window=200).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_bytes - length(kept) AS n_removed",
+        "bigint(size(spans)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
     return packing_plan(read_table(spark, data_dir, "documents"))
