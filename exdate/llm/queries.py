@@ -6,11 +6,14 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from exdate.functions.expressions import texts
 from exdate.llm import (
     jaccard,
     language,
     mixing,
+    neighbours,
     packing,
+    pii,
     repeats,
     sharding,
     tokens,
@@ -18,6 +21,8 @@ from exdate.llm import (
     warc_writer,
 )
 from exdate.llm.frames import materialize, unpacked
+from exdate.llm.pii_examples import generated_examples
+from exdate.llm.pii_patterns import CERTAIN, KINDS
 from exdate.session import output_folder
 
 SEQUENCE_TOKENS = 4096
@@ -29,6 +34,30 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest neighbours, among all embeddings, of every fiftieth one."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    return neighbours.nearest_neighbours(embeddings, embeddings.where("vec_id % 50 = 0"), k=5)
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's spans of personal data, with counts and a hash of the certain ones."""
+    model = pii.fit_span_model(generated_examples(spark))
+    found = pii.find_personal_data(read_table(spark, data_dir, "documents"), model)
+
+    def listed(spans: str) -> str:
+        by_kind = f"flatten(transform(array({texts(KINDS)}), k -> filter({spans}, s -> s.kind = k)))"
+        entry = "concat(s.kind, ':', s.start, ':', s.stop)"
+        return f"array_join(transform({by_kind}, s -> {entry}), ',')"
+
+    return found.selectExpr("doc_id", "spans", "filter(spans, s -> s.certain) AS base").selectExpr(
+        "doc_id",
+        *(f"bigint(size(filter(base, s -> s.kind = '{p.kind}'))) AS n_{p.kind}" for p in CERTAIN),
+        f"sha2({listed('base')}, 256) AS base_sha256",
+        f"{listed('spans')} AS spans",
+    )
+
+
 def archived_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Archive all pages in ZIP packages, and report each record as the reader finds it there."""
     pages = read_table(spark, data_dir, "pages")
