@@ -24,14 +24,12 @@ _PLACE = pa.schema(
 )
 
 
-def pack_best_two_fit(
-    pieces: DataFrame, capacity: int = 4096, identity: str = "doc_id, piece"
-) -> DataFrame:
+def pack_best_two_fit(pieces: DataFrame, capacity: int = 4096, identity: str = "*") -> DataFrame:
     """Add to each piece its ``sequence_id`` (from 0) and its ``offset`` in that sequence.
 
-    Every ``length`` must be from 1 to ``capacity``. The hash of ``identity`` orders pieces of
-    equal length, and repeated rows get a place each. No pieces give no rows. Other columns are
-    carried along, and any with the name of an added one is replaced.
+    Every ``length`` must be from 1 to ``capacity``. Pieces of equal length are ordered by the hash
+    of ``identity``, the columns that tell them apart, and repeated rows get a place each. No pieces
+    give no rows. Other columns are carried along, and those of the added names are replaced.
     """
     rows = materialize(
         pieces.selectExpr("struct(*) AS row", "length", f"xxhash64({identity}) AS identity")

@@ -112,7 +112,7 @@ def packing_plan(documents: DataFrame, tokenizer_path: str | None = None) -> Dat
     pieces = tokens.cut_into_pieces(documents, path, SEQUENCE_TOKENS).selectExpr(
         "doc_id", "piece", "start", "length", "crc32(ids) AS ids_crc32"
     )
-    return packing.pack_best_two_fit(pieces, SEQUENCE_TOKENS, "doc_id, piece, ids_crc32")
+    return packing.pack_best_two_fit(pieces, SEQUENCE_TOKENS)
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
