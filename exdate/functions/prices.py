@@ -1,7 +1,7 @@
 """The arithmetic of dividends, bonus shares and returns.
 
-Amounts are quoted per 10 shares. Nothing is rounded, and a zero divisor gives null. Where a
-function takes ``actions``, that is an array of structs with ``cash_per_10`` and
+Amounts are quoted per 10 shares. Nothing is rounded, and a zero divisor or an overflow gives
+null. Where a function takes ``actions``, that is an array of structs with ``cash_per_10`` and
 ``shares_per_10``, in the order of application.
 """
 
@@ -16,7 +16,7 @@ def amount(value: str) -> str:
 
 def ex_reference_price(price: str, cash_per_10: str, shares_per_10: str) -> str:
     """What one share is worth once the cash has left and the new shares are issued."""
-    return f"try_divide({price} - {cash_per_10} / 10, 1 + {shares_per_10} / 10)"
+    return finite(f"try_divide({price} - {cash_per_10} / 10, 1 + {shares_per_10} / 10)")
 
 
 def fold_actions(price: str, actions: str) -> str:

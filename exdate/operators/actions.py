@@ -1,8 +1,8 @@
 """Order-sensitive work on action histories of any length.
 
-Actions do not commute, so they must be applied in ``seq`` order. A history is handled in blocks
-of consecutive ``seq`` values: a real one fits in the first block, and a runaway one is spread
-over many tasks.
+Actions do not commute, and a closed form for several of them rounds and overflows differently, so
+they are always applied one by one in ``seq`` order. Sorting, numbering and joining go by blocks of
+consecutive ``seq`` values, which spreads a runaway history over many tasks.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 
 from exdate.functions.expressions import exprs, named
-from exdate.functions.prices import amount, cash_paid, share_multiple
+from exdate.functions.prices import amount
 from exdate.functions.windows import BEFORE
 
 AMOUNTS = ("cash_per_10", "shares_per_10")
@@ -21,9 +21,6 @@ ACTION = "struct(seq, cash_per_10, shares_per_10)"
 BLOCK_SIZE = 4096
 BLOCK = f"seq div {BLOCK_SIZE}"
 
-# Longer lists of gathered actions are replaced by the one action that has the same effect.
-MAX_LISTED = 16
-
 # Columns to aggregate next to the ordered actions, with an associative function for each.
 Totals = Mapping[str, Callable[[str], Column]]
 
@@ -38,38 +35,24 @@ def payable_amounts(actions: DataFrame) -> DataFrame:
     return actions.withColumns(named(**{name: f"greatest({amount(name)}, 0D)" for name in AMOUNTS}))
 
 
-def fits_one_block(actions: DataFrame) -> bool:
-    """Whether every history is short. Parquet statistics answer this without reading rows."""
-    return actions.where(f"seq < 0 OR seq >= {BLOCK_SIZE}").isEmpty()
-
-
 def gather_in_order(
     actions: DataFrame,
     keys: Sequence[str],
     totals: Totals | None = None,
     first_by: Sequence[str] = (),
 ) -> DataFrame:
-    """Give each group a short ``actions`` array with the effect of all its actions in order.
+    """Give each group the array of its ``actions``, ordered by ``first_by`` and then ``seq``.
 
-    The order is ``first_by`` and then ``seq``. Each block is condensed on its own before the
-    blocks are chained, so no task sees more than a block of a group's rows.
+    The blocks are sorted side by side and only chained in the group's own task.
     """
     combined = [combine(name).alias(name) for name, combine in (totals or {}).items()]
     position = ", ".join([*first_by, "block"])
     chained = f"flatten(sort_array(collect_list(struct({position}, actions))).actions)"
-    condensed = f"""
-        CASE WHEN size(actions) <= {MAX_LISTED} THEN actions
-             ELSE array(struct(actions[0].seq AS seq,
-                               {cash_paid("actions")} * 10 AS cash_per_10,
-                               ({share_multiple("actions")} - 1) * 10 AS shares_per_10))
-        END"""
     return (
         actions.groupBy(*keys, *first_by, *exprs(f"{BLOCK} AS block"))
         .agg(*exprs(f"sort_array(collect_list({ACTION})) AS actions"), *combined)
-        .withColumns(named(actions=condensed))
         .groupBy(*keys)
         .agg(*exprs(f"{chained} AS actions"), *combined)
-        .withColumns(named(actions=condensed))
     )
 
 

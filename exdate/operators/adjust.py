@@ -8,6 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from exdate.functions.expressions import named
+from exdate.functions.numbers import finite
 from exdate.functions.prices import (
     adjustment_factor,
     fold_actions,
@@ -37,12 +38,12 @@ def adjust_prices(bars: DataFrame, actions: DataFrame, totals: Totals | None = N
     plain_pct = seed_first_return(
         f"{simple_return('close_price', BY_ORDINAL)} * 100", "vendor_pct", BY_ORDINAL
     )
-    action_pct = true_return("close_price", "prev_close")
+    true_pct = finite(f"if(n_actions > 0, {true_return('close_price', 'prev_close')}, plain_pct)")
     return (
         previous_close(attach_actions(bars, actions, totals), BY_ORDINAL)
         .selectExpr("*", f"{plain_pct} AS plain_pct")
         .selectExpr("*", f"{fold_actions('prior_close', 'actions')} AS prev_close")
-        .selectExpr("*", f"if(n_actions > 0, {action_pct}, plain_pct) AS true_pct")
+        .selectExpr("*", f"{true_pct} AS true_pct")
         .selectExpr("*", f"{adjustment_factor('true_pct')} AS adj_factor")
         .drop("actions", "plain_pct")
     )

@@ -12,16 +12,8 @@ from pyspark.sql import functions as F
 
 from exdate.functions.expressions import named, quoted
 from exdate.functions.windows import BEFORE, SO_FAR, WHOLE
-from exdate.operators.actions import (
-    ACTION,
-    BLOCK,
-    Totals,
-    default_amounts,
-    ex_dates_by_ticker,
-    fits_one_block,
-    gather_in_order,
-)
-from exdate.operators.bars import BAR_KEY, trading_bounds
+from exdate.operators.actions import ACTION, BLOCK, Totals, default_amounts, ex_dates_by_ticker
+from exdate.operators.bars import trading_bounds
 from exdate.operators.skew import salted_join
 
 
@@ -56,15 +48,17 @@ def locate_actions(actions: DataFrame, bars: DataFrame) -> DataFrame:
         )
         .where("bar IS NULL")
         .selectExpr(
-            "ticker AS place_ticker",
-            "day AS place_date",
+            "ticker",
+            "struct(day) AS _place",
             "first_date",
             "last_date",
             "CASE WHEN day >= first_date THEN next_bar END AS bar",
         )
     )
-    located = actions.join(places, F.expr("ticker = place_ticker AND ex_date <=> place_date"))
-    return located.selectExpr("* EXCEPT (place_ticker, place_date, bar)", "bar.*")
+    # Within a struct, a null date equals a null date.
+    placed = actions.selectExpr("*", "struct(ex_date AS day) AS _place")
+    located = salted_join(placed, places, ["ticker", "_place"], BLOCK)
+    return located.selectExpr("* EXCEPT (_place, bar)", "bar.*")
 
 
 def roll_to_trading_day(actions: DataFrame, bars: DataFrame) -> DataFrame:
@@ -100,9 +94,17 @@ def attach_actions(bars: DataFrame, actions: DataFrame, totals: Totals | None =
     to aggregate onto the bar as well; it is null on a bar without actions. The bars are shuffled
     once, by ticker, and not at all if they are partitioned that way already.
     """
+    terms = default_amounts(actions).selectExpr(
+        "ticker", "ex_date", f"{ACTION} AS action", *(totals or ())
+    )
+    return attach_terms(bars, terms, totals)
+
+
+def attach_terms(bars: DataFrame, actions: DataFrame, totals: Totals | None = None) -> DataFrame:
+    """``attach_actions`` for any kind of ``action``: a struct that sorts in order of application."""
     totals = {"n_actions": F.sum, **(totals or {})}
     timeline = bars.selectExpr("*", "true AS is_bar").unionByName(
-        _timeline_entries(actions, bars, totals).repartition("ticker"), allowMissingColumns=True
+        _timeline_entries(actions, totals), allowMissingColumns=True
     )
     # Actions sort ahead of their day's bar, so they count as many earlier bars as the bar they
     # land on. Those from before the listing also count none; their date keeps them apart.
@@ -125,11 +127,15 @@ def attach_actions(bars: DataFrame, actions: DataFrame, totals: Totals | None =
     )
 
 
-def _timeline_entries(actions: DataFrame, bars: DataFrame, totals: Totals) -> DataFrame:
-    """Dated action arrays, few per ticker: one per action, or one per bar for long histories."""
-    counted = default_amounts(actions).selectExpr("*", "1L AS n_actions")
-    if fits_one_block(actions):
-        return counted.where("ex_date IS NOT NULL").selectExpr(
-            "ticker", "ex_date AS trade_date", f"array({ACTION}) AS actions", *totals
+def _timeline_entries(actions: DataFrame, totals: Totals) -> DataFrame:
+    """One row per ticker and ex-date, with just the amounts and the order of its actions."""
+    return (
+        actions.where("ex_date IS NOT NULL")
+        .withColumns(named(n_actions="1L", trade_date="ex_date"))
+        .repartition("ticker")
+        .groupBy("ticker", "trade_date")
+        .agg(
+            F.collect_list("action").alias("actions"),
+            *(combine(name).alias(name) for name, combine in totals.items()),
         )
-    return gather_in_order(roll_to_trading_day(counted, bars.select(*BAR_KEY)), BAR_KEY, totals)
+    )

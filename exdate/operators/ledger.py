@@ -2,21 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from exdate.functions.expressions import exprs
 from exdate.functions.numbers import EPSILON, double
-from exdate.functions.prices import (
-    cash_paid,
-    ex_reference_price,
-    fold_actions,
-    price_trail,
-    share_multiple,
-)
-from exdate.functions.windows import BEFORE
+from exdate.functions.prices import ex_reference_price, fold_actions, price_trail
 from exdate.operators.actions import (
-    ACTION,
     AMOUNTS,
     BLOCK,
     default_amounts,
@@ -30,6 +22,9 @@ from exdate.session import checkpoint
 
 _PRICED_BAR = [*BAR_KEY, "prior_close"]
 
+# A trail is copied at every step, so a bar's is built in pages of this many actions.
+_PAGE = 256
+
 
 def landed_actions(bars: DataFrame, actions: DataFrame) -> DataFrame:
     """The actions that land, with their bar's ``trade_date`` and ``prior_close``."""
@@ -40,56 +35,32 @@ def landed_actions(bars: DataFrame, actions: DataFrame) -> DataFrame:
 def price_ledger(bars: DataFrame, actions: DataFrame) -> DataFrame:
     """One row per landed action, with the previous close before and after it.
 
-    A block of a bar's actions starts from the price that the earlier blocks leave. That price
-    follows from their cash and share totals, so the blocks need not meet in one task.
+    Each page of a bar's actions opens with the price that folding the earlier pages leaves.
     """
-    blocks = (
-        landed_actions(bars, actions)
-        .groupBy(*_PRICED_BAR, *exprs(f"{BLOCK} AS block"))
-        .agg(*exprs(f"sort_array(collect_list({ACTION})) AS actions"))
-    )
-    blocks = checkpoint(blocks)
+    starts = f"sequence(1, size(actions), {_PAGE})"
+    closing = fold_actions("element_at(prices, -1)", "page")
+    turn = f"(prices, page) -> array_append(prices, {closing})"
     return (
-        blocks.join(_block_openings(blocks), [*BAR_KEY, "block"])
+        gather_in_order(landed_actions(bars, actions), _PRICED_BAR)
+        .selectExpr(*_PRICED_BAR, f"transform({starts}, i -> slice(actions, i, {_PAGE})) AS pages")
+        .selectExpr("*", f"aggregate(pages, array(prior_close), {turn}) AS openings")
+        .selectExpr(*BAR_KEY, "posexplode(arrays_zip(pages, openings)) AS (pages_before, page)")
+        .selectExpr("*", "page.pages AS actions", "page.openings AS opening_price")
         .selectExpr("*", f"{price_trail('opening_price', 'actions')} AS trail")
+        .selectExpr("*", "slice(trail, 2, size(actions)) AS later")
+        .selectExpr(*BAR_KEY, "pages_before", "posexplode(arrays_zip(actions, trail, later))")
+        .where("col.actions IS NOT NULL")
         .selectExpr(
             *BAR_KEY,
-            """inline(transform(actions, (action, i) -> struct(
-                action.seq AS seq,
-                steps_before + i + 1 AS step_no,
-                action.cash_per_10 AS cash_per_10,
-                action.shares_per_10 AS shares_per_10,
-                trail[i] AS price_before,
-                trail[i + 1] AS price_after)))""",
+            "col.actions.*",
+            f"pages_before * {_PAGE}L + pos + 1 AS step_no",
+            "col.trail AS price_before",
+            "col.later AS price_after",
         )
         .select("ticker", "seq", "trade_date", "step_no", *AMOUNTS, "price_before", "price_after")
     )
 
 
-def _block_openings(blocks: DataFrame) -> DataFrame:
-    earlier = f"PARTITION BY ticker, trade_date ORDER BY block {BEFORE}"
-    earlier_blocks = (
-        Window.partitionBy(*BAR_KEY).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    )
-    paid = f"coalesce(sum(cash * held) OVER ({earlier}), 0D)"
-    return (
-        blocks.selectExpr(
-            *_PRICED_BAR,
-            "block",
-            "size(actions) AS steps",
-            f"{cash_paid('actions')} AS cash",
-            f"{share_multiple('actions')} AS multiple",
-        )
-        .withColumn("held", F.coalesce(F.product("multiple").over(earlier_blocks), F.lit(1.0)))
-        .selectExpr(
-            *BAR_KEY,
-            "block",
-            f"coalesce(sum(steps) OVER ({earlier}), 0) AS steps_before",
-            f"try_divide(prior_close - {paid}, held) AS opening_price",
-        )
-    )
-
-
 def order_conflicts(bars: DataFrame, actions: DataFrame) -> DataFrame:
     """Restate each bar with several actions in stored order, in date order and all at once."""
     landed = checkpoint(landed_actions(bars, actions).selectExpr("*", "1L AS n_actions"))

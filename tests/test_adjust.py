@@ -1,13 +1,16 @@
 """The adjustment on cases worked out by hand."""
 
 import math
+from itertools import pairwise
 
 import pytest
 
 from exdate.operators.adjust import adjust_prices
 from exdate.operators.bars import current_bars, select_tickers
 from exdate.operators.factors import hfq_close, qfq_close
+from exdate.operators.ledger import order_conflicts, pending_reference_prices, price_ledger
 from tests.builders import bar, day, frame, history, series
+from tests.comparing import assert_rows
 
 TWO_BARS = {"01-05": 20, "01-08": 9}
 
@@ -110,3 +113,29 @@ def test_the_latest_load_wins_and_then_the_greatest_id(spark):
 def test_one_name_is_not_taken_for_a_collection_of_tickers(spark):
     with pytest.raises(TypeError):
         select_tickers(frame(spark, "daily_bars", []), "000001")
+
+
+@pytest.mark.parametrize("first_seq", [0, 4000, -50])
+def test_long_lists_fold_as_a_plain_loop_whatever_other_tickers_hold(spark, first_seq):
+    terms = {"tenths": (0, -9, 17), "tiny": (1, 10000, 300), "overflow": (0, -9, 320)}
+    trails, rows = {}, [{"ticker": "other", "seq": 4096}]
+    for ticker, (cash, shares, count) in terms.items():
+        prices = [10.0]
+        for _ in range(count):
+            prices.append((prices[-1] - cash / 10) / (1 + shares / 10))
+        trails[ticker] = [price if math.isfinite(price) else None for price in prices]
+        for row in history([("01-08", cash, shares)] * count, ticker=ticker):
+            rows.append(row | {"seq": row["seq"] + first_seq})
+    actions = frame(spark, "local_actions", rows)
+    closes = {"01-05": 10, "01-08": 9}
+    bars = frame(spark, "daily_bars", [row for ticker in terms for row in series(ticker, closes)])
+    last = [(ticker, trail[-1]) for ticker, trail in trails.items()]
+
+    assert_rows(adjust_prices(bars, actions).where("ordinal = 1")["ticker", "prev_close"], last)
+    assert_rows(order_conflicts(bars, actions)["ticker", "stored_order_price"], last)
+    pending = pending_reference_prices(bars.where("close_price = 10"), actions)
+    assert_rows(pending["ticker", "reference_price"], last)
+    assert_rows(
+        price_ledger(bars, actions)["ticker", "step_no", "price_before", "price_after"],
+        [(t, n, *step) for t, trail in trails.items() for n, step in enumerate(pairwise(trail), 1)],
+    )
