@@ -19,13 +19,11 @@ from exdate.operators.actions import AMOUNTS
 from exdate.operators.audit import TOLERANCE
 from exdate.operators.audit_reports import compare_with_vendor
 from exdate.operators.bars import BAR_KEY
+from exdate.operators.skew import hash_salt, salted_join
 from exdate.session import checkpoint
 
-# Ratios are learned to a tenth of a share up to this many per 10, so there are at most 301.
-MAX_SHARES_PER_10 = 30
-
 # Assumed before any record is seen: whole ratios up to 10 for 10, and yields around 1.5%.
-_CUSTOMARY_RATIOS = range(11)
+_CUSTOMARY_RATIOS = 11
 _PRIOR_COUNT = 0.5
 _PRIOR_LOG_YIELD = math.log(0.015)
 _MIN_LOG_SPREAD = 0.5
@@ -35,7 +33,8 @@ _MIN_LOG_SPREAD = 0.5
 class TermsModel:
     """How often each share ratio came alone and with cash, and the log-normal law of yields."""
 
-    ratios: dict[float, tuple[float, float]]
+    # Rows of ``shares`` per 10, to a tenth of a share, whether it ``pays`` cash, and a ``weight``.
+    options: DataFrame
     log_yield: float
     log_spread: float
 
@@ -71,50 +70,55 @@ def draft_missing_actions(
 
 def _learn(confirmed: DataFrame) -> TermsModel:
     log_yield = "ln(cash_per_10 / 10 / prior_close)"
-    groups = (
-        confirmed.where(f"shares_per_10 BETWEEN 0 AND {MAX_SHARES_PER_10}")
-        .selectExpr("round(shares_per_10, 1) AS ratio", f"{log_yield} AS log_yield")
-        .rollup("ratio")
-        .agg(
-            *exprs(
-                "count_if(log_yield IS NULL) AS alone",
-                "count(log_yield) AS with_cash",
-                "avg(log_yield) AS mean",
-                "stddev(log_yield) AS spread",
-            )
-        )
-        .collect()
+    terms = confirmed.where("shares_per_10 >= 0").selectExpr(
+        "round(shares_per_10, 1) AS shares", f"{log_yield} AS log_yield"
+    )
+    assumed = confirmed.sparkSession.range(_CUSTOMARY_RATIOS).selectExpr(
+        "double(id)", "explode(array(false, true))", double(_PRIOR_COUNT)
+    )
+    options = (
+        terms.selectExpr("shares", "log_yield IS NOT NULL AS pays", "1D AS weight")
+        .union(assumed)
+        .groupBy("shares", "pays")
+        .agg(*exprs("sum(weight) AS weight"))
+        .where("pays OR shares > 0")
+    )
+    mean, spread = terms.selectExpr("avg(log_yield)", "stddev(log_yield)").first()
+    if spread is None:
+        return TermsModel(options, _PRIOR_LOG_YIELD, 1.0)
+    return TermsModel(options, mean, max(spread, _MIN_LOG_SPREAD))
+
+
+def _with_options(events: DataFrame, options: DataFrame) -> DataFrame:
+    """Give each event the ``options`` whose share multiple is of the order of its price drop.
+
+    Larger ones would overshoot, and much smaller ones would leave most of the price to cash.
+    """
+    octave = "floor(log2(1 + shares / 10))"
+    by_octave = (
+        options.selectExpr("struct(*) AS option", f"explode(sequence({octave} - 1, {octave} + 3))")
+        .groupBy(*exprs("col AS octave"))
+        .agg(*exprs("sort_array(collect_list(option)) AS options"))
     )
-    ratios = {float(ratio): (_PRIOR_COUNT, _PRIOR_COUNT) for ratio in _CUSTOMARY_RATIOS}
-    mean, spread = _PRIOR_LOG_YIELD, 1.0
-    for group in groups:
-        if group.ratio is not None:
-            ratios[group.ratio] = (group.alone + _PRIOR_COUNT, group.with_cash + _PRIOR_COUNT)
-        elif group.with_cash > 1:
-            mean, spread = group.mean, max(group.spread, _MIN_LOG_SPREAD)
-    return TermsModel(ratios, mean, spread)
+    drop = "floor(log2(try_divide(prior_close, implied_prev_close))) AS octave"
+    return salted_join(events.selectExpr("*", drop), by_octave, ["octave"], hash_salt("ticker"), "left")
 
 
 def _propose(events: DataFrame, model: TermsModel) -> DataFrame:
     def bell(distance: str, width: str) -> str:
         return f"exp(-pow(({distance}) / {width}, 2) / 2) / {width}"
 
-    options = ", ".join(
-        f"struct({double(ratio)} AS shares, {pays} AS pays, {double(count)} AS weight)"
-        for ratio, counts in sorted(model.ratios.items())
-        for pays, count in zip((False, True), counts, strict=True)
-        if pays or ratio > 0
-    )
     # The share of the earlier close that cash must explain, given an option's bonus shares.
     rest = "(1 - implied_prev_close / prior_close * (1 + option.shares / 10))"
     as_cash = bell(f"ln({rest}) - ({double(model.log_yield)})", double(model.log_spread))
     density = f"if(option.pays, try_divide({as_cash}, {rest}), {bell(rest, 'blur')})"
-    fits = f"""transform(array({options}), option -> struct(
+    fits = f"""transform(options, option -> struct(
         coalesce(option.weight * {density}, 0D) AS likelihood,
         option.shares AS shares,
         if(option.pays, {rest} * prior_close * 10, 0D) AS cash))"""
     return (
-        events.selectExpr("*", f"filter({fits}, fit -> fit.likelihood > 1e-9) AS fits")
+        _with_options(events, model.options)
+        .selectExpr("*", f"filter({fits}, fit -> fit.likelihood > 1e-9) AS fits")
         .selectExpr("*", "if(implied_prev_close > 0, array_max(fits), NULL) AS best")
         .selectExpr(
             "ticker",

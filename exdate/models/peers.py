@@ -1,120 +1,93 @@
-"""Approximate nearest neighbours among return vectors, through an inverted file.
+"""Approximate nearest neighbours among return vectors, through layers of inverted files.
 
-Tickers drawn by hash serve as pivots, so crowded regions get more of them. Each vector is filed
-under its nearest pivot and searches the cells of its few nearest. A vector that one huge move
-dominates resembles no pivot, so it is also filed under, and searches, the day of that move.
+Tickers are drawn by hash into nested layers, each many times as large as the one above, and the
+last holds them all. Every ticker finds its nearest in one layer after the other: it searches only
+the cells of those that it found in the layer above, where a cell holds the tickers for which that
+one was nearest. Crowded regions thus get more cells, and nothing is broadcast or collected.
+
+A vector that one huge move dominates resembles few others, so it is also filed under, and
+searches, the day of that move.
 """
 
 from __future__ import annotations
 
-import math
-import zlib
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, GroupedData
 
 from exdate.functions.expressions import exprs
+from exdate.functions.numbers import double
 from exdate.models.vectors import ReturnVectors
 from exdate.operators.skew import join_totals
 from exdate.session import checkpoint, ship_by_value
 
 ship_by_value(__name__)
 
-# The pivots are broadcast; they hold this many numbers at most, 64 MB.
-_MAX_PIVOT_ENTRIES = 8_000_000
-
-# Vectors are compared with the pivots this many at a time.
-_ROUTING_ROWS = 1000
-
 # A day dominates a unit vector when its entry is at least this large.
 _DOMINANT_ENTRY = 0.35
 
-_ROUTE_COLUMNS = {
-    "ticker": "STRING",
-    "vector": "ARRAY<DOUBLE>",
-    "homes": "ARRAY<INT>",
-    "visits": "ARRAY<INT>",
-    "peer": "ARRAY<STRING>",
-    "similarity": "ARRAY<DOUBLE>",
-}
-_PEER_SCHEMA = "ticker STRING, peer STRING, similarity DOUBLE"
+_PEER_SCHEMA = "ticker STRING, peer STRING, similarity DOUBLE, closeness DOUBLE"
 
 
 def similar_tickers(
     vectors: ReturnVectors,
     peers: int = 5,
-    cell_size: int = 128,
-    probes: int = 4,
+    cell_size: int = 32,
+    probes: int = 6,
     tile_size: int = 2000,
 ) -> DataFrame:
-    """The most similar ``peers`` of each ticker among the ``probes`` cells that it searches.
+    """The most similar ``peers`` of each ticker, searching ``probes`` cells in each layer.
 
     A cell is searched in full. One that outgrows ``tile_size`` is cut into tiles for several tasks.
     """
-    if vectors.count < 2:
-        no_peers = vectors.rows.limit(0).selectExpr("ticker", "ticker AS peer", "0D AS similarity")
-        return _ranked(no_peers, peers)
-    cells = min(math.ceil(vectors.count / cell_size), _MAX_PIVOT_ENTRIES // len(vectors.days))
-    if cells <= peers:
-        # Every ticker needs enough pivots to fall back on. The cells are then small: search all.
-        cells = probes = peers + 1
-    pivots = vectors.rows.sparkSession.sparkContext.broadcast(_draw_pivots(vectors, cells))
-
-    def route(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for start in range(0, len(batch), _ROUTING_ROWS):
-                yield _route(batch[start : start + _ROUTING_ROWS], *pivots.value, probes, peers)
+    rows = checkpoint(vectors.rows.selectExpr("ticker", "vector", f"{_lot('ticker')} AS lot"))
+    # One more than needed, as a ticker meets itself.
+    wanted = max(probes, peers + 1)
 
     def search(tile: pd.DataFrame) -> pd.DataFrame:
-        return _search(tile[tile["searches"]], tile[tile["resides"]], peers)
-
-    schema = ", ".join(f"{name} {kind}" for name, kind in _ROUTE_COLUMNS.items())
-    routed = checkpoint(vectors.rows.mapInPandas(route, schema))
-    in_cells = _tiles(routed, tile_size).applyInPandas(search, _PEER_SCHEMA)
-    # The nearest pivots are candidates too, so a ticker in a lonely cell still gets all its peers.
-    at_pivots = routed.selectExpr("ticker", "inline(arrays_zip(peer, similarity))")
-    return _ranked(in_cells.unionByName(at_pivots), peers)
-
-
-def _draw_pivots(vectors: ReturnVectors, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """The names and vectors of the ``count`` tickers with the lowest hashes."""
-    drawn = vectors.rows.select("ticker").orderBy(*exprs("xxhash64(ticker)"), "ticker").limit(count)
-    pivots = vectors.rows.join(drawn, "ticker", "left_semi").toArrow().sort_by("ticker")
-    return pivots["ticker"].to_numpy(), np.stack(pivots["vector"].to_numpy())
-
-
-def _nearest(similarity: np.ndarray, count: int) -> np.ndarray:
-    """The columns of each row's greatest values, greatest first."""
-    count = min(count, similarity.shape[1])
-    best = np.argpartition(-similarity, count - 1, axis=1)[:, :count]
-    order = np.argsort(-np.take_along_axis(similarity, best, axis=1), axis=1)
-    return np.take_along_axis(best, order, axis=1)
-
-
-def _route(
-    batch: pd.DataFrame, names: np.ndarray, pivots: np.ndarray, probes: int, peers: int
-) -> pd.DataFrame:
-    """Give each vector the cells it lives in and visits, and its nearest pivots."""
-    routes = []
-    vectors = np.stack(batch["vector"])
-    for ticker, vector, scores in zip(batch["ticker"], vectors, vectors @ pivots.T, strict=True):
-        # Breaking ties by ticker spreads a mass of identical vectors over its many pivots.
-        jitter = np.random.default_rng(zlib.crc32(ticker.encode())).random(len(pivots)) * 1e-9
-        nearest = _nearest((scores + jitter)[None], max(probes, peers + 1))[0].tolist()
-        peak = int(np.abs(vector).argmax())
-        peak_cell = [-1 - peak] if abs(vector[peak]) >= _DOMINANT_ENTRY else []
-        homes, visits = nearest[:1] + peak_cell, nearest[:probes] + peak_cell
-        routes.append((ticker, vector, homes, visits, names[nearest], scores[nearest]))
-    return pd.DataFrame(routes, columns=list(_ROUTE_COLUMNS))
-
-
-def _tiles(routed: DataFrame, tile_size: int) -> GroupedData:
-    """Group each cell's visitors and residents into tiles, so that every such pair shares one."""
-    entries = routed.selectExpr("ticker", "vector", "homes", "explode(visits) AS cell").selectExpr(
-        "ticker", "vector", "cell", "array_contains(homes, cell) AS at_home"
+        return _search(tile[tile["searches"]], tile[tile["resides"]], wanted)
+
+    found = rows.sparkSession.createDataFrame([], _PEER_SCHEMA)
+    for share in _layers(rows, vectors.count, cell_size, wanted):
+        met = _tiles(_entries(rows, found, share, probes), tile_size)
+        # What was found above stays a candidate, so a ticker in a lonely cell gets all its peers.
+        candidates = met.applyInPandas(search, _PEER_SCHEMA).unionByName(found.drop("place"))
+        found = checkpoint(_ranked(candidates, "closeness", wanted))
+    return _ranked(found.where("ticker != peer"), "similarity", peers).drop("closeness")
+
+
+def _lot(ticker: str) -> str:
+    return f"shiftrightunsigned(xxhash64({ticker}), 11) / {double(2**53)}"
+
+
+def _layers(rows: DataFrame, count: int, cell_size: int, wanted: int) -> list[float]:
+    """The greatest lot in each layer, from the top one, which holds ``wanted`` tickers or more."""
+    (least,) = rows.select("lot").orderBy("lot").limit(wanted).selectExpr("nvl(max(lot), 1)").first()
+    shares = [1.0]
+    while shares[0] * count > cell_size and shares[0] > least:
+        shares.insert(0, max(shares[0] / cell_size, least))
+    return shares
+
+
+def _entries(rows: DataFrame, found: DataFrame, share: float, probes: int) -> DataFrame:
+    """One row per ticker and ``cell`` that it searches, marked if it is also ``at_home`` there."""
+    nearest = f"slice(sort_array(collect_list(struct(-closeness, peer))).peer, 1, {probes})"
+    above = found.groupBy("ticker").agg(*exprs(f"{nearest} AS nearest"))
+    peak = "array_max(transform(vector, (move, day) -> struct(abs(move) AS size, day AS day)))"
+    by_day = f"{share == 1} AND peak.size >= {double(_DOMINANT_ENTRY)}"
+    cells = f"""concat(
+        transform(nvl(nearest, array('')), (peer, i) -> struct('near ' || peer, i = 0)),
+        if({by_day}, array(struct('day ' || peak.day, true)), array()))"""
+    return (
+        rows.join(above, "ticker", "left")
+        .selectExpr("*", f"{peak} AS peak")
+        .selectExpr("ticker", "vector", "lot", f"inline({cells}) AS (cell, is_own)")
+        .selectExpr("* EXCEPT (is_own)", f"is_own AND lot <= {double(share)} AS at_home")
     )
+
+
+def _tiles(entries: DataFrame, tile_size: int) -> GroupedData:
+    """Group each cell's visitors and residents into tiles, so that every such pair shares one."""
     shapes = entries.groupBy("cell").agg(
         *exprs(
             f"int(ceil(count(*) / {tile_size})) AS n_rows",
@@ -137,6 +110,7 @@ def _tiles(routed: DataFrame, tile_size: int) -> GroupedData:
             "j",
             "ticker",
             "vector",
+            "lot",
             "i = own_row AS searches",
             "at_home AND j = own_column AS resides",
         )
@@ -144,28 +118,32 @@ def _tiles(routed: DataFrame, tile_size: int) -> GroupedData:
     )
 
 
-def _search(visitors: pd.DataFrame, residents: pd.DataFrame, peers: int) -> pd.DataFrame:
-    """Each visitor's nearest residents; one more than needed, as it may meet itself."""
+def _search(visitors: pd.DataFrame, residents: pd.DataFrame, wanted: int) -> pd.DataFrame:
+    """Each visitor's nearest residents."""
     if visitors.empty or residents.empty:
         return pd.DataFrame()
     similarity = np.stack(visitors["vector"]) @ np.stack(residents["vector"]).T
-    nearest = _nearest(similarity, peers + 1)
+    # Breaking ties differently for each ticker spreads a mass of equal vectors over its cells.
+    turns = np.subtract.outer(visitors["lot"].to_numpy(), residents["lot"].to_numpy()) * 2**30
+    closeness = similarity + turns % 1 * 1e-9
+    count = min(wanted, len(residents))
+    nearest = np.argpartition(-closeness, count - 1, axis=1)[:, :count]
     return pd.DataFrame(
         {
-            "ticker": visitors["ticker"].to_numpy().repeat(nearest.shape[1]),
+            "ticker": visitors["ticker"].to_numpy().repeat(count),
             "peer": residents["ticker"].to_numpy()[nearest].ravel(),
             "similarity": np.take_along_axis(similarity, nearest, axis=1).ravel(),
+            "closeness": np.take_along_axis(closeness, nearest, axis=1).ravel(),
         }
     )
 
 
-def _ranked(candidates: DataFrame, peers: int) -> DataFrame:
-    place = "row_number() OVER (PARTITION BY ticker ORDER BY similarity DESC, peer)"
+def _ranked(candidates: DataFrame, measure: str, count: int) -> DataFrame:
+    place = f"row_number() OVER (PARTITION BY ticker ORDER BY {measure} DESC, peer)"
     return (
-        candidates.where("ticker != peer")
-        .repartition("ticker")
+        candidates.repartition("ticker")
         .groupBy("ticker", "peer")
-        .agg(*exprs("max(similarity) AS similarity"))
-        .selectExpr("ticker", f"{place} AS place", "peer", "similarity")
-        .where(f"place <= {peers}")
+        .agg(*exprs("max(similarity) AS similarity", "max(closeness) AS closeness"))
+        .selectExpr("ticker", f"{place} AS place", "peer", "similarity", "closeness")
+        .where(f"place <= {count}")
     )

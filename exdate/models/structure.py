@@ -66,13 +66,14 @@ def _outer_products(batch: pd.DataFrame) -> np.ndarray:
 
 
 def return_clusters(
-    vectors: ReturnVectors, clusters: int = 12, unsettled: float = 0.02, max_passes: int = 50
+    vectors: ReturnVectors, clusters: int = 12, unsettled: float = 0.02, max_passes: int = 500
 ) -> DataFrame:
     """Group tickers by k-means, with each one's squared distance to the mean of its group.
 
     The groups start as a split by hash. MLlib would seed them with far-apart tickers, which here
     are the ones with a bad tick, and those stay groups of one. The passes end once at most the
-    share ``unsettled`` of the tickers is nearer to another group's mean.
+    share ``unsettled`` of the tickers is nearer to another group's mean. If ``max_passes`` are
+    not enough for that, no result is returned.
     """
     if vectors.count == 0:
         return vectors.rows.selectExpr("ticker", "n_days", "0 AS cluster_id", "0D AS distance_sq")
@@ -90,6 +91,8 @@ def return_clusters(
         if moved <= unsettled * vectors.count:
             break
         centres, means = means, following
+    else:
+        raise RuntimeError(f"the groups have not settled after {max_passes} passes")
 
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

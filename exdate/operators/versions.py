@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from exdate.functions.dates import time_slot
 from exdate.functions.expressions import exprs, quoted
@@ -14,9 +13,6 @@ from exdate.operators.bars import BAR_KEY, null_non_finite
 
 SERIES_KEY = ["series", *BAR_KEY]
 
-# With more crowded tickers than this, all tickers are treated as crowded.
-_MAX_NAMED_TICKERS = 1000
-
 
 def bar_updates(deliveries: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     """The current bars that stacked ``deliveries`` add to or change in ``stored``.
@@ -27,48 +23,41 @@ def bar_updates(deliveries: DataFrame, stored: DataFrame | None = None) -> DataF
     recency = ["loaded_at", "bar_id"]
     others = [quoted(name) for name in deliveries.columns if name not in SERIES_KEY + recency]
     bar = f"struct({', '.join(recency + others)})"
+    latest = f"max_by({bar}, struct(loaded_at, bar_id))"
     updates = (
         null_non_finite(deliveries.where("trade_date IS NOT NULL"))
         .groupBy(*SERIES_KEY)
-        .agg(*exprs(f"max({bar}) AS bar", "min(loaded_at) AS first_loaded_at"))
+        .agg(*exprs(f"{latest} AS bar", "min(loaded_at) AS first_loaded_at"))
     )
     if stored is not None:
         # Unlike the outer join, this one can broadcast a small batch and spare the table a shuffle.
         known = stored.join(updates, SERIES_KEY, "left_semi").selectExpr(
             *SERIES_KEY, f"{bar} AS known", "first_loaded_at AS known_since"
         )
+        newer = "known IS NULL OR (bar.loaded_at, bar.bar_id) > (known.loaded_at, known.bar_id)"
         updates = (
             updates.join(known, SERIES_KEY, "left")
-            .where("known IS NULL OR bar > known OR first_loaded_at < known_since")
+            .where(f"{newer} OR first_loaded_at < known_since")
             .selectExpr(
                 *SERIES_KEY,
-                "greatest(bar, known) AS bar",
+                f"if({newer}, bar, known) AS bar",
                 "least(first_loaded_at, known_since) AS first_loaded_at",
             )
         )
     return updates.select(*SERIES_KEY, "bar.*", "first_loaded_at")
 
 
-def close_versions(deliveries: DataFrame, crowd: int = 1_000_000) -> DataFrame:
+def close_versions(deliveries: DataFrame) -> DataFrame:
     """One row per run of equal closes among a bar's deliveries, with the time it was valid.
 
-    The bars of a ticker with more than ``crowd`` deliveries are not sorted whole: their runs are
-    found minute by minute and then joined up.
+    A bar that is polled all day is never sorted whole: runs are found by minute and joined up.
     """
     closes = (
         null_non_finite(deliveries.where("trade_date IS NOT NULL"))
         .select(*BAR_KEY, "loaded_at", "bar_id", "close_price")
         .distinct()
     )
-    sizes = deliveries.groupBy("ticker").count()
-    crowded = [row.ticker for row in sizes.where(f"count > {crowd}").take(_MAX_NAMED_TICKERS + 1)]
-    if not crowded:
-        return _runs(closes, BAR_KEY)
-    if len(crowded) > _MAX_NAMED_TICKERS:
-        return _runs_by_minute(closes)
-    is_crowded = F.col("ticker").isin(crowded)
-    quiet = _runs(closes.where(~is_crowded), BAR_KEY)
-    return quiet.unionByName(_runs_by_minute(closes.where(is_crowded)))
+    return _runs_by_minute(closes)
 
 
 def _runs(closes: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -5,8 +5,10 @@ import pytest
 from exdate.models.action_terms import draft_missing_actions
 from exdate.models.dividend_forecast import forecast_dividends
 from exdate.models.ex_days import score_ex_days
+from exdate.models.structure import return_clusters
+from exdate.models.vectors import unit_vectors
 from exdate.operators.adjust import adjust_prices
-from exdate.plans.common import bars_and_actions
+from exdate.plans.common import adjusted_bars, bars_and_actions
 from exdate.sources.tables import Market
 from tests.builders import day, frame, history, series
 from tests.comparing import assert_rows, stated
@@ -46,6 +48,21 @@ def test_the_forecast_is_the_last_dividend_with_nothing_to_learn_from(spark):
     assert_rows(forecast, [("a", day("06-05"), 4, 3, 3)])
 
 
+def test_groups_that_have_not_settled_are_not_returned(spark, data_dirs):
+    with pytest.raises(RuntimeError, match="not settled"):
+        return_clusters(unit_vectors(adjusted_bars(spark, data_dirs["messy"])), max_passes=0)
+
+
+def test_any_confirmed_ratio_can_be_learned(spark):
+    def prices(before):
+        rows = [row for ticker in "ab" for row in series(ticker, {"01-05": before, "01-08": 10})]
+        return frame(spark, "daily_bars", rows)
+
+    known = frame(spark, "local_actions", history([("01-08", 0, 40)], ticker="a"))
+    drafts = draft_missing_actions(prices(50), prices(10), prices(10), known)
+    assert_rows(drafts["ticker", "cash_per_10", "shares_per_10", "verdict"], [("b", 0, 40, "draft")])
+
+
 def test_hidden_records_are_recovered_from_the_vendor_prices(spark, data_dirs):
     market = Market(spark, data_dirs["large"])
     known = market.actions.where("ex_date < '2024-01-01'")

@@ -4,16 +4,17 @@ from datetime import timedelta
 from itertools import combinations, pairwise
 from random import Random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from exdate.models.correlations import list_pair_correlations
 from exdate.models.peers import similar_tickers
-from exdate.models.vectors import unit_vectors
-from exdate.operators.actions import BLOCK_SIZE, MAX_LISTED
+from exdate.models.vectors import ReturnVectors, unit_vectors
+from exdate.operators.actions import BLOCK_SIZE
 from exdate.operators.adjust import adjust_prices
 from exdate.operators.copies import copied_series_groups
 from exdate.operators.graph import component_roots
-from exdate.operators.landing import attach_actions
 from exdate.operators.ledger import price_ledger
 from exdate.operators.market import list_indices
 from exdate.operators.skew import matching_pairs
@@ -35,7 +36,7 @@ def adjusted(spark, messy):
     return checkpoint(adjusted_bars(spark, messy.folder))
 
 
-def test_a_runaway_history_is_condensed_to_the_same_price(spark):
+def test_a_runaway_history_is_folded_step_by_step(spark):
     rng = Random(1)
     terms = [
         (rng.choice(["01-06", "01-08"]), rng.uniform(0, 0.01), rng.uniform(0, 0.001))
@@ -47,7 +48,6 @@ def test_a_runaway_history_is_condensed_to_the_same_price(spark):
     bars = frame(spark, "daily_bars", series("hot", {"01-05": 20, "01-08": 9}))
     actions = frame(spark, "local_actions", history(terms, ticker="hot"))
 
-    assert max(len(row.actions) for row in attach_actions(bars, actions).collect()) <= MAX_LISTED
     result = adjust_prices(bars, actions).select("n_actions", "prev_close")
     assert_rows(result, [(0, None), (len(terms), prices[-1])])
     ledger = price_ledger(bars, actions).select("step_no", "price_before", "price_after")
@@ -55,7 +55,7 @@ def test_a_runaway_history_is_condensed_to_the_same_price(spark):
 
 
 def test_versions_found_minute_by_minute_join_up(messy):
-    versions = close_versions(messy.deliveries, crowd=200)
+    versions = close_versions(messy.deliveries)
     assert_same_table(versions.toArrow(), stated(messy.folder, "bar_close_versions"))
 
 
@@ -81,6 +81,18 @@ def test_large_cells_searched_in_tiles(adjusted):
     assert_same_table(tiled.toArrow(), whole.toArrow())
 
 
+def test_peers_among_thousands_come_close_to_the_best_in_a_few_cells(spark):
+    rng, count = np.random.default_rng(4), 3000
+    moves = rng.standard_normal((20, 60))[rng.integers(20, size=count)]
+    moves += 1.5 * rng.standard_normal(moves.shape)
+    moves /= np.linalg.norm(moves, axis=1, keepdims=True)
+    rows = pa.table({"ticker": list(map(str, range(count))), "vector": list(moves)})
+    vectors = ReturnVectors(spark.createDataFrame(rows), np.arange(60), count)
+    found = similar_tickers(vectors).toArrow()["similarity"].to_numpy()
+    assert len(found) == 5 * count
+    assert 0.9 < found.sum() / np.sort(moves @ moves.T)[:, -6:-1].sum() < 1
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     chain = Random(2).sample(range(40), 40)
     edges = [*map(sorted, pairwise(chain)), *([leaf, 200] for leaf in range(100, 130))]
