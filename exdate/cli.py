@@ -6,6 +6,7 @@ import argparse
 import inspect
 from collections.abc import Callable, Sequence
 from datetime import date
+from fnmatch import fnmatchcase
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,7 +16,7 @@ from exdate.jobs.price_files import adjust_price_files, audit_price_files
 from exdate.operators.audit import TOLERANCE
 from exdate.plans import catalog
 from exdate.session import build_session
-from exdate.sources.filesystem import Folder
+from exdate.sources.layout import TICKER_PATTERN, Dialect
 from exdate.sources.store import StoredTable
 from exdate.sources.tables import Market
 
@@ -25,37 +26,36 @@ Command = Callable[[SparkSession, argparse.Namespace], DataFrame]
 QUERY_DATES = ("since", "learn_before", "cutoffs")
 
 
-def require_folders(spark: SparkSession, *paths: str) -> None:
-    """Stop at a mistyped input folder, which the jobs would take for one without files."""
-    for path in paths:
-        if not Folder(spark, path).exists():
-            raise SystemExit(f"exdate: there is no folder {path}")
+def dialect_of(args: argparse.Namespace) -> Dialect:
+    """How the files are named and read. A ticker that no file could be named for is refused."""
+    if odd := [name for name in args.tickers or () if not fnmatchcase(name, args.names)]:
+        raise SystemExit(f"exdate: {', '.join(odd)} does not match --names {args.names}")
+    return Dialect(args.names, args.multiline)
 
 
 def adjust(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Write one adjusted CSV file per ticker."""
-    require_folders(spark, args.prices, args.actions)
-    return adjust_price_files(spark, args.tickers, args.prices, args.actions, args.out)
+    folders = args.prices, args.actions, args.out
+    return adjust_price_files(spark, args.tickers, *folders, dialect_of(args))
 
 
 def audit(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Update the log file of detected and unrecorded action days."""
-    require_folders(spark, args.prices, args.hfq, args.qfq)
     folders = args.prices, args.hfq, args.qfq, args.actions
-    return audit_price_files(spark, args.tickers, *folders, args.on, args.tolerance, args.match)
+    rules = args.on, args.tolerance, args.match
+    return audit_price_files(spark, args.tickers, *folders, *rules, dialect_of(args))
 
 
 def refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Merge downloaded action files into the stored ones."""
-    require_folders(spark, args.downloads)
     folders = args.downloads, args.actions, args.reports
-    return refresh_action_files(spark, args.tickers, *folders, args.prefer)
+    return refresh_action_files(spark, args.tickers, *folders, args.prefer, dialect_of(args))
 
 
 def nightly(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Refresh, adjust and audit from the Parquet tables."""
-    market = Market(spark, args.data)
-    return run_nightly(market, args.tickers or market.lists, args.out, args.run_id)
+    """Refresh, adjust and audit from the Parquet tables; a stopped run is resumed."""
+    market = Market(spark, args.data, all_columns=True)
+    return run_nightly(market, args.tickers or market.lists, args.out)
 
 
 def query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -92,18 +92,23 @@ def parser() -> argparse.ArgumentParser:
         options.add_argument("--tickers", nargs="+", help="only these tickers")
         return options
 
-    job(adjust, "prices", "actions", "out")
+    def file_job(run: Command, *folders: str) -> argparse.ArgumentParser:
+        options = job(run, *folders)
+        options.add_argument("--names", default=TICKER_PATTERN, help="glob for the tickers' names")
+        options.add_argument("--multiline", action="store_true", help="allow quoted line breaks")
+        return options
+
+    file_job(adjust, "prices", "actions", "out")
 
-    options = job(audit, "prices", "hfq", "qfq", "actions")
+    options = file_job(audit, "prices", "hfq", "qfq", "actions")
     options.add_argument("--on", choices=["row_no", "trade_date"], default="row_no")
     options.add_argument("--tolerance", type=float, default=TOLERANCE)
     options.add_argument("--match", choices=["exact", "rolled"], default="exact")
 
-    options = job(refresh, "downloads", "actions", "reports")
+    options = file_job(refresh, "downloads", "actions", "reports")
     options.add_argument("--prefer", choices=["local", "feed"], default="local")
 
-    options = job(nightly, "data", "out")
-    options.add_argument("--run-id", default=date.today().isoformat(), help="reuse it to resume")
+    job(nightly, "data", "out")
 
     options = command(query, "data")
     options.add_argument("name", choices=catalog(), metavar="NAME")
@@ -121,7 +126,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one command and print the first rows of its result."""
     args = parser().parse_args(argv)
     if args.run:
-        args.run(build_session(args.master), args).show(args.show, truncate=40)
+        try:
+            args.run(build_session(args.master), args).show(args.show, truncate=40)
+        except FileNotFoundError as error:
+            raise SystemExit(f"exdate: {error}") from error
     else:
         summaries = {name: inspect.getdoc(run).splitlines()[0] for name, run in catalog().items()}
         print("".join(f"{name:32}{summary}\n" for name, summary in summaries.items()), end="")

@@ -16,6 +16,12 @@ _CELL = r'("(?:[^"]++|"")*+(?:"[^,]*+,|\z)|[^,]*+,)'
 # What stands inside a cell's quotes, and what a sloppy writer put after them.
 _QUOTED_CELL = r'(?s)^"((?:[^"]++|"")*+)"?(.*)'
 
+# A record up to a line end outside quotes, which only a cell's first character opens.
+_RECORD = r'(?:(?<![^,\n])"(?:[^"]++|"")*+"?|[^\r\n,"]++|\r(?!\n)|[,"])++'
+
+# A record whose last cell opens a quote and never closes it.
+_LEFT_OPEN = r'^(?:(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+,)*+"(?:[^"]++|"")*+\z'
+
 # The JVM encodes these although GBK proper lacks them, and other programs refuse the bytes.
 _JVM_ONLY_CHARACTERS = r"[\x{20AC}\x{2641}\x{E000}-\x{F8FF}]"
 _UNDECODABLE = "\N{REPLACEMENT CHARACTER}"
@@ -37,6 +43,16 @@ def split_lines(content: str) -> str:
     return rf"split({decode_text(content)}, r'\r?\n')"
 
 
+def split_records(content: str) -> str:
+    """The non-empty records of a file's bytes, with line breaks kept inside quotes."""
+    return f"regexp_extract_all(decode({content}, '{ENCODING}'), r'{_RECORD}', 0)"
+
+
+def is_left_open(record: str) -> str:
+    """Whether a record ends inside a quoted cell."""
+    return f"""(contains({record}, '"') AND {record} RLIKE r'{_LEFT_OPEN}')"""
+
+
 def encode_line(line: str) -> str:
     """The bytes of a line and its line end.
 

@@ -11,12 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from exdate.functions.dates import HISTORY_DATE, format_date
 from exdate.functions.expressions import exprs, named
 from exdate.jobs.price_files import requested_files
-from exdate.operators.bars import Tickers, ticker_table
+from exdate.operators.bars import Tickers, shortlist, ticker_table
 from exdate.operators.refresh import Side, best_known, order_actions, outcome, precedence
 from exdate.session import checkpoint
 from exdate.sources import csv_reader
 from exdate.sources.csv_writer import write_ticker_files
-from exdate.sources.layout import ACTION_HEADERS, DOWNLOAD_FOLDER, HISTORY_FOLDER
+from exdate.sources.filesystem import Folder
+from exdate.sources.layout import ACTION_HEADERS, DOWNLOAD_FOLDER, HISTORY_FOLDER, VENDOR, Dialect
 from exdate.sources.store import StoredTable
 
 _IS_DOWNLOAD = f"folder = '{DOWNLOAD_FOLDER}'"
@@ -30,16 +31,21 @@ def refresh_action_files(
     action_dir: str,
     report_dir: str,
     prefer: Side = "local",
+    dialect: Dialect = VENDOR,
 ) -> DataFrame:
     """Rewrite the histories that have a download; return each ticker's ``route`` and ``status``.
 
     The outcomes are stored under ``report_dir``. So are the lines that could not be read, before
     the files that held them are replaced.
     """
-    downloads = requested_files(spark, download_dir, DOWNLOAD_FOLDER, tickers, keep_empty=True)
-    histories = requested_files(spark, action_dir, HISTORY_FOLDER, tickers, keep_empty=True)
+    Folder(spark, download_dir).require()
+    requested = shortlist(tickers)
+    downloads, histories = (
+        requested_files(spark, path, kind, requested, dialect, keep_empty=True)
+        for path, kind in ((download_dir, DOWNLOAD_FOLDER), (action_dir, HISTORY_FOLDER))
+    )
     # A retried task must see the histories as they were, not as this run has rewritten them.
-    records = checkpoint(csv_reader.action_records(downloads.union(histories)))
+    records = checkpoint(csv_reader.action_records(downloads.union(histories), dialect))
     StoredTable(spark, f"{report_dir}/rejected_lines").append(csv_reader.rejected(records))
 
     routes = _routes(records)

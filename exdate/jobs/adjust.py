@@ -7,8 +7,16 @@ from itertools import pairwise
 
 from pyspark.sql import DataFrame
 
+from exdate.jobs.recent import rows_from_anchors
 from exdate.operators.adjust import adjust_prices
-from exdate.operators.bars import BAR_KEY, Tickers, current_bars, select_tickers
+from exdate.operators.bars import (
+    BAR_KEY,
+    Tickers,
+    current_bars,
+    select_tickers,
+    shortlist,
+    trading_bounds,
+)
 from exdate.operators.incremental import absorb_deliveries, readjust
 from exdate.operators.refresh import latest_downloads, refresh_actions
 from exdate.session import checkpoint
@@ -24,11 +32,13 @@ def store_adjusted(
     tag: str | None = None,
 ) -> None:
     """Adjust from scratch and replace the table, or just the given tickers' rows in it."""
-    adjusted = adjust_prices(select_tickers(current_bars(deliveries), tickers), actions)
+    table, requested = table.by_quarter("trade_date"), shortlist(tickers)
+    select = partial(select_tickers, tickers=requested)
+    adjusted = adjust_prices(select(current_bars(deliveries)), select(actions))
     if tickers is None:
         table.replace(adjusted, tag)
     else:
-        table.exchange(partial(select_tickers, tickers=tickers), adjusted, BAR_KEY, tag)
+        table.exchange(select, adjusted, BAR_KEY, tag)
 
 
 def load_deliveries(table: StoredTable, deliveries: DataFrame, actions: DataFrame) -> DataFrame:
@@ -36,7 +46,14 @@ def load_deliveries(table: StoredTable, deliveries: DataFrame, actions: DataFram
 
     Loading the same deliveries again changes nothing.
     """
-    return _store_changes(table, absorb_deliveries(table.read(), deliveries, actions))
+    return _store_changes(table, changes_by(table, deliveries, actions))
+
+
+def changes_by(table: StoredTable, deliveries: DataFrame, actions: DataFrame) -> DataFrame:
+    """The rows that ``deliveries`` would add or change, from the quarters that they reach into."""
+    read = table.by_quarter("trade_date").read_dates
+    needed = rows_from_anchors(read, trading_bounds(deliveries), "close_price IS NOT NULL")
+    return absorb_deliveries(needed, deliveries, actions)
 
 
 def apply_history_change(table: StoredTable, before: DataFrame, after: DataFrame) -> DataFrame:
@@ -79,7 +96,7 @@ def adjust_remaining(
     early, for a run that must fit a time slot. Rows carry the number of their ``attempt``.
     """
     traded = deliveries.where("trade_date IS NOT NULL").select("ticker").distinct()
-    left = select_tickers(traded, tickers)
+    table, left = table.by_quarter("trade_date"), select_tickers(traded, shortlist(tickers))
     attempt = 1
     if table.exists():
         left = left.join(table.read().select("ticker").distinct(), "ticker", "left_anti")
@@ -89,8 +106,9 @@ def adjust_remaining(
     if not shares and attempt == 1:
         # Nothing to do, but readers should find an empty table rather than none.
         shares = ["false"]
+    names = shortlist(left)
     for wave, share in enumerate(shares):
-        bars = select_tickers(current_bars(deliveries.where(share)), left)
+        bars = select_tickers(current_bars(deliveries.where(share)), names)
         adjusted = adjust_prices(bars, actions.where(share))
         table.append(adjusted.selectExpr("*", f"{attempt} AS attempt"), f"{attempt}/{wave}")
     return len(shares)

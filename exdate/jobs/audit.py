@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from exdate.operators.alignment import align_series
 from exdate.operators.audit import TOLERANCE, Matching, audit_actions, upsert_audit_log
-from exdate.operators.bars import Tickers, select_tickers
+from exdate.operators.bars import Tickers, select_tickers, shortlist
 from exdate.sources.store import StoredTable
 from exdate.sources.tables import Market
 
@@ -17,10 +17,16 @@ def audit_tickers(
     tickers: Tickers = None,
     tolerance: float = TOLERANCE,
     match: Matching = "exact",
+    raw: DataFrame | None = None,
 ) -> DataFrame:
-    """The findings for the requested tickers that have all three price series."""
-    aligned = select_tickers(align_series(*market.price_series), tickers)
-    return audit_actions(aligned, actions, tolerance, match)
+    """The findings for the requested tickers that have all three price series.
+
+    ``raw`` stands in for the market's raw deliveries, if their current bars are at hand.
+    """
+    deliveries, hfq, qfq = market.price_series
+    tickers = shortlist(tickers)
+    aligned = select_tickers(align_series(deliveries if raw is None else raw, hfq, qfq), tickers)
+    return audit_actions(aligned, select_tickers(actions, tickers), tolerance, match)
 
 
 def store_findings(

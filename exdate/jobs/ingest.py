@@ -8,15 +8,21 @@ from pyspark.sql import DataFrame
 
 from exdate.operators.quality import split_deliveries
 from exdate.operators.versions import SERIES_KEY, bar_updates
+from exdate.session import checkpoint
 from exdate.sources import csv_reader
 from exdate.sources.layout import ACTION_HEADERS, PRICE_HEADERS
-from exdate.sources.store import StoredTable
+from exdate.sources.store import StoredTable, widened
 
 
 def upsert_bars(current: StoredTable, undated: StoredTable, batch: DataFrame) -> None:
     """Merge a batch of stacked deliveries into the current bars; quarantine the undated ones."""
-    undated.upsert(batch.where("trade_date IS NULL").distinct(), ["series", "bar_id"])
-    current.upsert(bar_updates(batch, current.read() if current.exists() else None), SERIES_KEY)
+    delivery = ["series", "bar_id"]
+    undated.upsert(batch.where("trade_date IS NULL").dropDuplicates(delivery), delivery)
+    stored = None
+    if current.exists():
+        stored = widened(current.read(), batch)
+        batch = widened(batch, stored.drop("first_loaded_at"))
+    current.upsert(bar_updates(batch, stored), SERIES_KEY)
 
 
 def validate_deliveries(
@@ -28,6 +34,12 @@ def validate_deliveries(
     return quarantine.replace(faulty)
 
 
+def parsed_once(records: DataFrame) -> DataFrame:
+    """Keep records for both their table and their quarantine; only the latter needs the line."""
+    line = "if(rejected_for IS NULL AND line IS NOT NULL, '', line) AS line"
+    return checkpoint(records.selectExpr("* EXCEPT (line)", line).drop("modified_at"))
+
+
 def typed_bars(records: DataFrame) -> DataFrame:
     """The bars of price records as they are stored."""
     return _with_other_columns(csv_reader.read_bars(records), PRICE_HEADERS.values())
@@ -35,14 +47,14 @@ def typed_bars(records: DataFrame) -> DataFrame:
 
 def load_price_files(bars: StoredTable, quarantine: StoredTable, files: DataFrame) -> DataFrame:
     """Store and return the bars of the price files; rejected lines go to the quarantine."""
-    records = csv_reader.price_records(files)
+    records = parsed_once(csv_reader.price_records(files).drop("date_text"))
     quarantine.replace(csv_reader.rejected(records))
     return bars.replace(typed_bars(records))
 
 
 def load_action_files(actions: StoredTable, quarantine: StoredTable, files: DataFrame) -> DataFrame:
     """Store and return the actions of the action files; rejected lines go to the quarantine."""
-    records = csv_reader.action_records(files)
+    records = parsed_once(csv_reader.action_records(files))
     quarantine.replace(csv_reader.rejected(records))
     typed = _with_other_columns(csv_reader.read_actions(records), ACTION_HEADERS.values())
     return actions.replace(typed)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame
@@ -10,38 +11,40 @@ from exdate.functions.dates import list_entries
 from exdate.functions.expressions import exprs
 from exdate.jobs.adjust import store_adjusted
 from exdate.jobs.audit import audit_tickers, store_findings
-from exdate.jobs.refresh import store_refreshed
-from exdate.operators.bars import ticker_table
+from exdate.jobs.refresh import merge_new_fetches
+from exdate.operators.bars import select_tickers, shortlist, ticker_table
 from exdate.operators.refresh import fetch_outcomes
 from exdate.sources.store import StoredTable
 from exdate.sources.tables import Market
 
 
-def run_nightly(
-    market: Market, tickers: DataFrame | Collection[str], out_dir: str, run_id: str
-) -> DataFrame:
+def run_nightly(market: Market, tickers: DataFrame | Collection[str], out_dir: str) -> DataFrame:
     """Run all three jobs into the tables under ``out_dir``; return a row per requested ticker.
 
-    Each step is stored under ``run_id``, typically the business date. Starting again with the
-    same one skips the finished steps, so no download is merged twice.
+    The tables tell where a stopped run got to, so it is resumed by starting again, at any time.
+    No download is ever merged twice. A stored step is skipped only while its run is unfinished
+    and neither the history nor the requested tickers have changed.
     """
 
     def table(name: str) -> StoredTable:
         return StoredTable(market.spark, f"{out_dir}/{name}")
 
-    history = store_refreshed(
-        table("action_history"), market.actions, market.fetches, market.feed, tag=run_id
+    history = merge_new_fetches(table("action_history"), table("merged_fetches"), market)
+    requested = shortlist(tickers)
+    # The log is written last, so its version counts the finished runs.
+    tag = f"{table('audit_log').version()}/{table('action_history').version()}/{_digest(requested)}"
+    store_adjusted(table("adjusted_bars"), market.deliveries, history, requested, tag)
+    adjusted = select_tickers(table("adjusted_bars").read(), requested)
+    findings = table("audit_findings").replace(
+        audit_tickers(market, history, requested, raw=adjusted), tag
     )
-    adjusted = table("adjusted_bars")
-    store_adjusted(adjusted, market.deliveries, history, tickers, run_id)
-    findings = table("audit_findings").replace(audit_tickers(market, history, tickers), run_id)
-    log = store_findings(table("audit_log"), findings, market.audit_log, run_id)
+    log = store_findings(table("audit_log"), findings, market.audit_log, tag)
 
     n_missing = f"bigint(size({list_entries('missing_dates')})) AS n_missing"
     facts = [
         fetch_outcomes(market.fetches, market.feed).select("ticker", "status"),
         history.groupBy("ticker").agg(*exprs("count(*) AS n_history")),
-        _bar_totals(adjusted.read()),
+        _bar_totals(adjusted),
         findings.selectExpr("ticker", n_missing),
         log.select("ticker", "last_missing_date"),
     ]
@@ -51,6 +54,13 @@ def run_nightly(
     return report.fillna({"status": "not_fetched", "n_history": 0, "n_bars": 0, "n_action_bars": 0})
 
 
+def _digest(tickers: DataFrame | Collection[str]) -> str:
+    if isinstance(tickers, DataFrame):
+        names = tickers.select("ticker").distinct()
+        return str(names.selectExpr("bit_xor(xxhash64(ticker))").first()[0])
+    return hashlib.sha256(repr(sorted(set(tickers))).encode()).hexdigest()
+
+
 def _bar_totals(adjusted: DataFrame) -> DataFrame:
     return adjusted.groupBy("ticker").agg(
         *exprs(

@@ -8,52 +8,80 @@ from exdate.functions.expressions import named
 from exdate.operators.adjust import adjust_prices
 from exdate.operators.alignment import Pairing, align_days, unstack_series
 from exdate.operators.audit import TOLERANCE, Matching, audit_actions, upsert_audit_log
-from exdate.operators.bars import Tickers, select_tickers
+from exdate.operators.bars import Tickers, select_tickers, shortlist
 from exdate.session import checkpoint
 from exdate.sources import csv_reader, csv_writer
+from exdate.sources.filesystem import Folder
 from exdate.sources.folders import read_folder
-from exdate.sources.layout import HISTORY_FOLDER, PRICE_FOLDERS, RAW_FOLDER, TICKER_PATTERN
+from exdate.sources.layout import HISTORY_FOLDER, PRICE_FOLDERS, RAW_FOLDER, VENDOR, Dialect
 
 
 def requested_files(
-    spark: SparkSession, path: str, kind: str, tickers: Tickers = None, keep_empty: bool = False
+    spark: SparkSession,
+    path: str,
+    kind: str,
+    tickers: Tickers = None,
+    dialect: Dialect = VENDOR,
+    keep_empty: bool = False,
 ) -> DataFrame:
-    """The tickers' files in a folder of that ``kind``. The others are never parsed."""
-    files = read_folder(spark, path, kind, f"{TICKER_PATTERN}.csv", keep_empty)
-    return select_tickers(csv_reader.ticker_files(files, [kind]), tickers)
+    """The tickers' files in a folder of that ``kind``. Given names, no other file is opened."""
+    files = read_folder(spark, path, kind, f"{dialect.names}.csv", keep_empty)
+    return select_tickers(csv_reader.ticker_files(files, [kind], dialect), tickers)
 
 
-def read_bars(spark: SparkSession, price_dir: str, tickers: Tickers = None) -> DataFrame:
+def read_bars(
+    spark: SparkSession, price_dir: str, tickers: Tickers = None, dialect: Dialect = VENDOR
+) -> DataFrame:
     """The bars in a folder of price files."""
-    files = requested_files(spark, price_dir, RAW_FOLDER, tickers)
-    return csv_reader.read_bars(csv_reader.price_records(files))
+    files = requested_files(spark, price_dir, RAW_FOLDER, tickers, dialect)
+    return csv_reader.read_bars(csv_reader.price_records(files, dialect))
 
 
 def read_vendor_series(
-    spark: SparkSession, raw_dir: str, hfq_dir: str, qfq_dir: str, tickers: Tickers = None
+    spark: SparkSession,
+    raw_dir: str,
+    hfq_dir: str,
+    qfq_dir: str,
+    tickers: Tickers = None,
+    dialect: Dialect = VENDOR,
 ) -> DataFrame:
     """The bars of all three price folders, stacked as series ``raw``, ``hfq`` and ``qfq``."""
     raw, hfq, qfq = (
-        requested_files(spark, path, kind)
+        requested_files(spark, path, kind, dialect=dialect)
         for path, kind in zip((raw_dir, hfq_dir, qfq_dir), PRICE_FOLDERS, strict=True)
     )
     files = select_tickers(raw.union(hfq).union(qfq), tickers)
-    bars = csv_reader.read_bars(csv_reader.price_records(files))
+    bars = csv_reader.read_bars(csv_reader.price_records(files, dialect))
     return bars.withColumns(named(series=f"if(series = '{RAW_FOLDER}', 'raw', series)"))
 
 
-def read_actions(spark: SparkSession, action_dir: str) -> DataFrame:
+def read_actions(
+    spark: SparkSession, action_dir: str, tickers: Tickers = None, dialect: Dialect = VENDOR
+) -> DataFrame:
     """The actions in a folder of histories."""
-    files = requested_files(spark, action_dir, HISTORY_FOLDER)
-    return csv_reader.read_actions(csv_reader.action_records(files)).drop("header", "cells")
+    files = requested_files(spark, action_dir, HISTORY_FOLDER, tickers, dialect)
+    records = csv_reader.action_records(files, dialect)
+    return csv_reader.read_actions(records).drop("header", "cells")
 
 
 def adjust_price_files(
-    spark: SparkSession, tickers: Tickers, price_dir: str, action_dir: str, out_dir: str
+    spark: SparkSession,
+    tickers: Tickers,
+    price_dir: str,
+    action_dir: str,
+    out_dir: str,
+    dialect: Dialect = VENDOR,
 ) -> DataFrame:
-    """Write an adjusted ``<ticker>.csv`` for each requested ticker with bars; return those bars."""
-    actions = checkpoint(read_actions(spark, action_dir).drop("plan_text"))
-    adjusted = checkpoint(adjust_prices(read_bars(spark, price_dir, tickers), actions))
+    """Write an adjusted ``<ticker>.csv`` for each requested ticker with bars; return those bars.
+
+    A ticker without a history file has no actions. But both folders must exist: a mistyped one
+    would replace good output with unadjusted prices.
+    """
+    for path in (price_dir, action_dir):
+        Folder(spark, path).require()
+    tickers = shortlist(tickers)
+    actions = read_actions(spark, action_dir, tickers, dialect)
+    adjusted = checkpoint(adjust_prices(read_bars(spark, price_dir, tickers, dialect), actions))
     csv_writer.write_adjusted(adjusted, out_dir)
     return adjusted.drop("series", "header", "cells")
 
@@ -68,15 +96,20 @@ def audit_price_files(
     on: Pairing = "row_no",
     tolerance: float = TOLERANCE,
     match: Matching = "exact",
+    dialect: Dialect = VENDOR,
 ) -> DataFrame:
     """Audit the requested tickers, update the log file in ``action_dir`` and return the new log.
 
     Files are paired by row label unless ``on`` is ``trade_date``, which is the safer choice
     where a vendor series may start late.
     """
-    stacked = read_vendor_series(spark, raw_dir, hfq_dir, qfq_dir, tickers)
+    for path in (raw_dir, hfq_dir, qfq_dir):
+        Folder(spark, path).require()
+    tickers = shortlist(tickers)
+    stacked = read_vendor_series(spark, raw_dir, hfq_dir, qfq_dir, tickers, dialect)
+    actions = read_actions(spark, action_dir, tickers, dialect)
     aligned = align_days(unstack_series(stacked), on)
-    findings = audit_actions(aligned, read_actions(spark, action_dir), tolerance, match)
+    findings = audit_actions(aligned, actions, tolerance, match)
     log = checkpoint(upsert_audit_log(csv_reader.read_audit_log(spark, action_dir), findings))
     csv_writer.write_audit_log(log, action_dir)
     return log

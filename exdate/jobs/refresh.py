@@ -12,10 +12,12 @@ from exdate.operators.refresh import (
     Side,
     fetch_outcomes,
     latest_downloads,
+    latest_fetches,
     refresh_actions,
     refresh_status,
 )
 from exdate.sources.store import StoredTable
+from exdate.sources.tables import Market
 
 logger = logging.getLogger(__name__)
 
@@ -36,6 +38,34 @@ def store_refreshed(
     return history.replace(refreshed, tag)
 
 
+def merge_new_fetches(history: StoredTable, ledger: StoredTable, market: Market) -> DataFrame:
+    """Merge each ticker's latest download unless it was merged before; return the history.
+
+    The fetches are entered in ``ledger`` first, and the history is then stored under the ledger's
+    version. A stop between the two writes shows as a history that lags, and is made up for.
+    """
+
+    def catch_up() -> DataFrame:
+        tag = f"fetches/{ledger.version()}"
+        if history.tag() == tag:
+            return history.read()
+        new = ledger.read().where("is_new")
+        return store_refreshed(history, market.actions, new, market.feed, tag=tag)
+
+    entries = latest_fetches(market.fetches).selectExpr("*", "true AS is_new")
+    if ledger.exists():
+        current, known, fetch = catch_up(), ledger.read().drop("is_new"), ["ticker", "fetch_id"]
+        entries = (
+            latest_fetches(known.union(market.fetches.select(*known.columns)))
+            .join(known.selectExpr(*fetch, "false AS is_new"), fetch, "left")
+            .fillna({"is_new": True})
+        )
+        if entries.where("is_new").isEmpty():
+            return current
+    ledger.replace(entries)
+    return catch_up()
+
+
 def refresh_and_report(
     history: StoredTable,
     initial: DataFrame,

@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from exdate.functions.expressions import exprs, named, quoted
+from exdate.functions.expressions import exprs, named, quoted, texts
 from exdate.functions.numbers import finite
 from exdate.functions.windows import BY_DATE
 
@@ -21,6 +21,9 @@ LATEST_FIRST = "PARTITION BY ticker, trade_date ORDER BY loaded_at DESC, bar_id
 
 Tickers = DataFrame | Collection[str] | None
 
+# A request for up to this many tickers travels with the plan, as a filter on the scan.
+MAX_NAMED_TICKERS = 50_000
+
 
 def null_non_finite(frame: DataFrame) -> DataFrame:
     """Turn NaN and infinity into null in every double column."""
@@ -51,11 +54,20 @@ def stack_series(raw: DataFrame, hfq: DataFrame, qfq: DataFrame) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tagged)
 
 
+def shortlist(tickers: Tickers) -> Tickers:
+    """The names in a table of tickers if they are few enough to filter by, or else the table."""
+    if not isinstance(tickers, DataFrame):
+        return tickers
+    names = tickers.select("ticker").dropna().distinct().limit(MAX_NAMED_TICKERS + 1)
+    (found,) = names.selectExpr("sort_array(collect_list(ticker))").first()
+    return found if len(found) <= MAX_NAMED_TICKERS else tickers
+
+
 def select_tickers(frame: DataFrame, tickers: Tickers) -> DataFrame:
     """Keep the rows of the given tickers, or all rows for ``None``.
 
-    A collection of names is pushed down to the scan. A table of tickers is joined where this
-    is called; a semi join would be pushed below ``current_bars``, onto the skewed deliveries.
+    A collection of names, such as ``shortlist`` makes, is pushed down to the scan. A table is
+    joined where this is called; a semi join would be pushed onto the skewed deliveries.
     """
     if tickers is None:
         return frame
@@ -63,7 +75,7 @@ def select_tickers(frame: DataFrame, tickers: Tickers) -> DataFrame:
         return frame.join(tickers.select("ticker").distinct(), "ticker")
     if isinstance(tickers, str):
         raise TypeError("tickers must be a collection of names, not one name")
-    return frame.where(F.col("ticker").isin(list(tickers)))
+    return frame.where(f"ticker IN ({texts(tickers) or 'NULL'})")
 
 
 def ticker_table(spark: SparkSession, tickers: DataFrame | Collection[str]) -> DataFrame:

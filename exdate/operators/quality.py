@@ -12,6 +12,7 @@ from exdate.functions.windows import BY_ORDINAL
 from exdate.operators.actions import AMOUNTS, default_amounts
 from exdate.operators.bars import BAR_KEY
 from exdate.operators.skew import join_totals, matching_pairs
+from exdate.session import checkpoint
 
 _CLOSE, _HIGH, _LOW = map(finite, ("close_price", "high_price", "low_price"))
 
@@ -45,7 +46,9 @@ def _broken_rules(rules: Mapping[str, str]) -> str:
 
 def split_deliveries(deliveries: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The clean deliveries and the faulty ones, each once. The faulty list their ``rules``."""
-    checked = deliveries.distinct().selectExpr("*", f"{_broken_rules(BAR_RULES)} AS broken")
+    checked = checkpoint(
+        deliveries.distinct().selectExpr("*", f"{_broken_rules(BAR_RULES)} AS broken")
+    )
     faulty = checked.where("broken != ''").selectExpr("*", "split(broken, ',') AS rules")
     return checked.where("broken = ''").drop("broken"), faulty.drop("broken")
 

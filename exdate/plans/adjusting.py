@@ -14,13 +14,14 @@ from exdate.jobs.adjust import (
     store_adjusted,
 )
 from exdate.jobs.nightly import run_nightly
-from exdate.operators import adjust, factors, incremental, landing, ledger
-from exdate.operators.bars import BAR_KEY, market_days, trading_days
+from exdate.operators import adjust, factors, incremental, landing, ledger, rights
+from exdate.operators.bars import BAR_KEY, current_bars, market_days, trading_days
 from exdate.plans.common import (
     ADJUSTED_COLUMNS,
     LATEST_LOAD,
     adjusted_bars,
     bars_and_actions,
+    market_and_table,
     output_tables,
     split_at_load,
 )
@@ -35,21 +36,31 @@ def adjust_prices(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
     One row per current bar. Nearly every other query starts from these true returns and factors.
     """
-    market, table = Market(spark, data_dir), output_tables(spark, out_dir)("adjusted_bars")
+    market, table = market_and_table(spark, data_dir, out_dir, "adjusted_bars")
     store_adjusted(table, market.deliveries, market.actions)
     return table.read().select(*ADJUSTED_COLUMNS)
 
 
-def nightly_run(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, run_id: str | None = None
+def adjust_with_rights_issues(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
+    """Rebuild the adjusted bars net of paid rights issues as well.
+
+    One row per current bar, with the number of offers that land on it beside its other actions.
+    """
+    market, table = market_and_table(spark, data_dir, out_dir, "rights_adjusted_bars")
+    adjusted = adjust.adjust_prices(current_bars(market.deliveries), market.actions)
+    stored = table.replace(rights.adjust_for_rights(adjusted, market.rights))
+    return stored.select(*ADJUSTED_COLUMNS[:-3], "n_rights", *ADJUSTED_COLUMNS[-3:])
+
+
+def nightly_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The daily routine: refresh first, so that adjust and audit see the newest records.
 
-    One summary row per listed ticker. Reuse a ``run_id`` to resume; it defaults to today's date.
+    One summary row per listed ticker. After a stop, the same ``out_dir`` resumes the run.
     """
-    market = Market(spark, data_dir)
-    run_id = run_id or date.today().isoformat()
-    return run_nightly(market, market.lists, output_folder(spark, out_dir), run_id)
+    market = Market(spark, data_dir, all_columns=True)
+    return run_nightly(market, market.lists, output_folder(spark, out_dir))
 
 
 def adjust_requested_with_restart(
@@ -60,7 +71,7 @@ def adjust_requested_with_restart(
     One row per stored bar, with the ``attempt`` that stored it. The second sitting knows only what
     the table holds.
     """
-    market, table = Market(spark, data_dir), output_tables(spark, out_dir)("backfilled_bars")
+    market, table = market_and_table(spark, data_dir, out_dir, "backfilled_bars")
     adjust_remaining(table, market.deliveries, market.actions, market.lists, waves=2, max_waves=1)
     adjust_remaining(table, market.deliveries, market.actions, market.lists)
     return table.read().select(*ADJUSTED_COLUMNS, "attempt")
@@ -74,7 +85,7 @@ def adjust_incremental_load(
     One row per bar that deliveries from ``since`` on inserted or moved, for consumers that follow
     changes.
     """
-    market, table = Market(spark, data_dir), output_tables(spark, out_dir)("adjusted_bars")
+    market, table = market_and_table(spark, data_dir, out_dir, "adjusted_bars")
     earlier, new = split_at_load(market.deliveries, since)
     if not table.exists():
         store_adjusted(table, earlier, market.actions)
@@ -89,7 +100,7 @@ def readjust_after_refresh(
     One row per restated bar, with its old and new values, so that users can see what a download
     changed.
     """
-    market, tables = Market(spark, data_dir), output_tables(spark, out_dir)
+    market, tables = Market(spark, data_dir, all_columns=True), output_tables(spark, out_dir)
     changes = refresh_and_readjust(tables("adjusted_bars"), tables("action_history"), market)
     return incremental.restatements(changes)
 

@@ -15,6 +15,7 @@ from exdate.operators.audit_reports import compare_with_vendor
 from exdate.operators.bars import BAR_KEY, current_bars
 from exdate.operators.refresh import latest_downloads, refresh_actions
 from exdate.session import output_folder
+from exdate.sources.filesystem import Folder
 from exdate.sources.folders import unpack
 from exdate.sources.store import StoredTable
 from exdate.sources.tables import Market
@@ -39,6 +40,13 @@ def output_tables(spark: SparkSession, out_dir: str | None) -> Callable[[str], S
     return lambda name: StoredTable(spark, f"{folder}/{name}")
 
 
+def market_and_table(
+    spark: SparkSession, data_dir: str, out_dir: str | None, name: str
+) -> tuple[Market, StoredTable]:
+    """The inputs with every column that they have, and the table that is to store their rows."""
+    return Market(spark, data_dir, all_columns=True), output_tables(spark, out_dir)(name)
+
+
 def bars_and_actions(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The current raw bars and the recorded actions."""
     market = Market(spark, data_dir)
@@ -75,5 +83,7 @@ def split_at_load(deliveries: DataFrame, day: date) -> tuple[DataFrame, DataFram
 def unpacked(market: Market, out_dir: str | None, *folders: str) -> str:
     """Restore some folders of the file archive in the output folder, and return that folder."""
     root = output_folder(market.spark, out_dir)
+    for folder in folders:
+        Folder(market.spark, f"{root}/{folder}").create()
     unpack(market.files.where(f"substring_index(file_path, '/', 1) IN ({texts(folders)})"), root)
     return root

@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from exdate.functions.dates import HISTORY_DATE, format_date
 from exdate.functions.numbers import parse_decimal
-from exdate.jobs import action_files, ingest, price_files
+from exdate.jobs import action_files, ingest, migration, price_files
 from exdate.operators.bars import BAR_KEY
 from exdate.plans.common import ADJUSTED_COLUMNS, output_tables, unpacked
 from exdate.session import output_folder
 from exdate.sources import csv_reader, csv_writer
+from exdate.sources.folders import read_files
 from exdate.sources.layout import (
     ACTION_FOLDERS,
     ADJUSTED_HEADERS,
@@ -21,6 +22,7 @@ from exdate.sources.layout import (
     HISTORY_FOLDER,
     PRICE_FOLDERS,
     RAW_FOLDER,
+    Dialect,
 )
 from exdate.sources.tables import Market
 
@@ -84,6 +86,17 @@ def load_action_files(spark: SparkSession, data_dir: str, out_dir: str | None =
     return ingest.load_action_files(tables("file_actions"), quarantine, files).drop("other_columns")
 
 
+def migrate_file_archive(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Move the whole archive into one table, whatever its names, columns and line breaks.
+
+    One row per file and column, with counts from the stored table that show nothing was lost.
+    """
+    root = unpacked(Market(spark, data_dir), out_dir, *PRICE_FOLDERS, *ACTION_FOLDERS)
+    return migration.migrate_folders(spark, root, f"{root}/migrated")
+
+
 def check_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """A health report on the archive, so that nothing is skipped unnoticed.
 
@@ -160,9 +173,14 @@ def write_audit_log(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 def write_actions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the recorded histories as files, and read the saved ones back."""
-    folder = output_folder(spark, out_dir)
-    csv_writer.write_actions(Market(spark, data_dir).actions, folder)
-    return price_files.read_actions(spark, folder).drop("folder")
+    root = output_folder(spark, out_dir)
+    written = csv_writer.write_actions(Market(spark, data_dir).actions, f"{root}/{HISTORY_FOLDER}")
+    saved = written.where("saved").selectExpr(f"'{HISTORY_FOLDER}/' || file_path AS file_path")
+    files = read_files(saved.distinct(), root)
+    records = csv_reader.action_records(files, Dialect(names="*", multiline=True))
+    return csv_reader.read_actions(records).selectExpr(
+        "url_decode(ticker) AS ticker", "* EXCEPT (folder, ticker, header, cells)"
+    )
 
 
 def normalize_dates(spark: SparkSession, data_dir: str) -> DataFrame:

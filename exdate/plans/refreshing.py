@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from exdate.jobs.refresh import refresh_and_report, store_refreshed
 from exdate.operators import feed_reports
 from exdate.operators.refresh import latest_downloads
-from exdate.plans.common import output_tables, refreshed_actions
+from exdate.plans.common import market_and_table, refreshed_actions
 from exdate.sources.tables import Market
 
 
@@ -16,7 +16,7 @@ def refresh_actions(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
     One row per action. Local values stay, so that manual corrections survive.
     """
-    market, history = Market(spark, data_dir), output_tables(spark, out_dir)("action_history")
+    market, history = market_and_table(spark, data_dir, out_dir, "action_history")
     return store_refreshed(history, market.actions, market.fetches, market.feed)
 
 
@@ -27,7 +27,7 @@ def refresh_prefer_feed(
 
     One row per action. Local values only fill what the download leaves blank.
     """
-    market, history = Market(spark, data_dir), output_tables(spark, out_dir)("action_history")
+    market, history = market_and_table(spark, data_dir, out_dir, "action_history")
     return store_refreshed(history, market.actions, market.fetches, market.feed, prefer="feed")
 
 
@@ -36,7 +36,7 @@ def refresh_status(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
     One row per fetched ticker. A history that cannot be stored is reported rather than raised.
     """
-    market, history = Market(spark, data_dir), output_tables(spark, out_dir)("action_history")
+    market, history = market_and_table(spark, data_dir, out_dir, "action_history")
     return refresh_and_report(history, market.actions, market.fetches, market.feed)
 
 

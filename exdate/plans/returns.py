@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from exdate.operators import dividends, market, performance, summaries
+from exdate.operators import dividends, market, momentum, performance, summaries
 from exdate.operators.bars import market_days
 from exdate.plans.common import adjusted_bars, bars_and_actions, refreshed_actions
 from exdate.sources.tables import Market
@@ -129,3 +129,11 @@ def holding_irr(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per ticker that can be held for at least 30 days.
     """
     return dividends.holding_irr(*bars_and_actions(spark, data_dir))
+
+
+def momentum_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far unadjusted prices distort a strategy: momentum portfolios on both kinds of return.
+
+    One row per basis, month and quintile, with its members, turnover, growth and index level.
+    """
+    return momentum.momentum_portfolios(performance.period_returns(adjusted_bars(spark, data_dir)))

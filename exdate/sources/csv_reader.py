@@ -1,7 +1,8 @@
 """Typed tables from the vendor's GBK CSV files.
 
 Per-ticker files come as a frame of ``file_path`` and ``file_bytes``, from an archive table or a
-scanned folder. Columns are found in each file's own header, and each non-empty line is a record.
+scanned folder. Columns are found in each file's own header. Each non-empty line is a record,
+unless the ``Dialect`` lets quoted cells hold line breaks.
 """
 
 from __future__ import annotations
@@ -10,7 +11,14 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from exdate.functions.csv_text import allow_gbk, decode_text, split_cells, split_lines
+from exdate.functions.csv_text import (
+    allow_gbk,
+    decode_text,
+    is_left_open,
+    split_cells,
+    split_lines,
+    split_records,
+)
 from exdate.functions.dates import parse_date
 from exdate.functions.expressions import exprs, named, texts
 from exdate.functions.numbers import parse_decimal, parse_integer
@@ -18,11 +26,13 @@ from exdate.sources.filesystem import Folder
 from exdate.sources.layout import (
     ACTION_FOLDERS,
     ACTION_HEADERS,
+    HISTORY_FOLDER,
     LOG_FILE,
     LOG_HEADERS,
     PRICE_FOLDERS,
     PRICE_HEADERS,
-    TICKER_PATTERN,
+    VENDOR,
+    Dialect,
 )
 
 # How each column of an action file is read from its cell.
@@ -39,17 +49,19 @@ _PRICE_NEEDS = f"array({texts([PRICE_HEADERS['trade_date'], PRICE_HEADERS['close
 _ACTION_NEEDS = f"array({texts([ACTION_HEADERS['ex_date']])})"
 
 
-def is_ticker_file(folders: Iterable[str]) -> str:
+def is_ticker_file(folders: Iterable[str], dialect: Dialect = VENDOR) -> str:
     """Whether ``file_path`` is a ticker's own file in one of the folders, not a log or backup."""
-    return rf"file_path RLIKE r'^({'|'.join(folders)})/{TICKER_PATTERN}\.csv\z'"
+    names = dialect.names.replace(".", r"\.").replace("*", "[^/]*").replace("?", "[^/]")
+    path = texts([rf"^({'|'.join(folders)})/{names}\.csv\z"])
+    return f"(file_path RLIKE {path} AND file_path != '{HISTORY_FOLDER}/{LOG_FILE}')"
 
 
-def ticker_files(files: DataFrame, folders: Iterable[str]) -> DataFrame:
+def ticker_files(files: DataFrame, folders: Iterable[str], dialect: Dialect = VENDOR) -> DataFrame:
     """The ticker files of those folders, with their ``folder`` and ``ticker``."""
-    return files.where(is_ticker_file(folders)).withColumns(
+    return files.where(is_ticker_file(folders, dialect)).withColumns(
         named(
             folder="substring_index(file_path, '/', 1)",
-            ticker="substring_index(substring_index(file_path, '/', -1), '.', 1)",
+            ticker=r"regexp_extract(file_path, r'([^/]*)\.csv\z')",
         )
     )
 
@@ -59,19 +71,24 @@ def cell(header: str) -> str:
     return f"get(cells, int(array_position(header, {texts([header])})) - 1)"
 
 
-def _file_records(files: DataFrame, needed: str) -> DataFrame:
+def _file_records(files: DataFrame, needed: str, dialect: Dialect = VENDOR) -> DataFrame:
     """One row per record, with ``header``, ``line_no``, ``line``, ``cells`` and ``rejected_for``.
 
     ``needed`` is the array of headers that makes a file ``usable``. Every file also leaves one
     row with a null ``line``, so that a file without records can still be reported on.
     """
     allow_gbk(files.sparkSession)
+    split = split_records if dialect.multiline else split_lines
+    open_header, open_line = (
+        is_left_open(text) if dialect.multiline else "false" for text in ("header_line", "line")
+    )
+    usable = f"size(array_except({needed}, header)) = 0 AND NOT {open_header}"
     header_no = "int(array_position(lines, header_line))"
     return (
-        files.selectExpr("* EXCEPT (file_bytes)", f"{split_lines('file_bytes')} AS lines")
+        files.selectExpr("* EXCEPT (file_bytes)", f"{split('file_bytes')} AS lines")
         .selectExpr("*", "get(array_remove(lines, ''), 0) AS header_line")
         .selectExpr("*", f"{split_cells('header_line')} AS header", f"{header_no} AS header_no")
-        .selectExpr("*", f"coalesce(size(array_except({needed}, header)) = 0, false) AS usable")
+        .selectExpr("*", f"coalesce({usable}, false) AS usable")
         .selectExpr("* EXCEPT (lines, header_line)", "posexplode_outer(lines) AS (place, text)")
         .selectExpr("*", "if(place >= header_no AND text != '', text, NULL) AS line")
         .where("line IS NOT NULL OR coalesce(place, 0) = 0")
@@ -80,10 +97,11 @@ def _file_records(files: DataFrame, needed: str) -> DataFrame:
         .selectExpr(
             "* EXCEPT (place, text, header_no)",
             "place + 1L AS line_no",
-            """CASE WHEN line IS NULL THEN NULL
-                    WHEN NOT usable THEN 'bad_header'
-                    WHEN size(cells) != size(header) THEN 'cell_count'
-               END AS rejected_for""",
+            f"""CASE WHEN line IS NULL THEN NULL
+                     WHEN NOT usable THEN 'bad_header'
+                     WHEN {open_line} THEN 'open_quote'
+                     WHEN size(cells) != size(header) THEN 'cell_count'
+                END AS rejected_for""",
         )
     )
 
@@ -106,15 +124,22 @@ def _spread(files: DataFrame, key: str) -> DataFrame:
     return files.repartition(int(files.sparkSession.conf.get("spark.sql.shuffle.partitions")), key)
 
 
-def price_records(files: DataFrame) -> DataFrame:
+def price_records(files: DataFrame, dialect: Dialect = VENDOR) -> DataFrame:
     """The records of the price files, partitioned by ticker so that no row is shuffled later."""
-    by_ticker = _spread(ticker_files(files, PRICE_FOLDERS), "ticker")
-    return _with_trade_dates(_file_records(by_ticker, _PRICE_NEEDS))
+    by_ticker = _spread(ticker_files(files, PRICE_FOLDERS, dialect), "ticker")
+    return _with_trade_dates(_file_records(by_ticker, _PRICE_NEEDS, dialect))
 
 
-def action_records(files: DataFrame) -> DataFrame:
+def action_records(files: DataFrame, dialect: Dialect = VENDOR) -> DataFrame:
     """The records of the stored and downloaded action files, partitioned by ticker."""
-    return _file_records(ticker_files(files, ACTION_FOLDERS).repartition("ticker"), _ACTION_NEEDS)
+    by_ticker = ticker_files(files, ACTION_FOLDERS, dialect).repartition("ticker")
+    return _file_records(by_ticker, _ACTION_NEEDS, dialect)
+
+
+def all_records(files: DataFrame, dialect: Dialect) -> DataFrame:
+    """The records of the price and action files, whatever their headers."""
+    known = ticker_files(files, PRICE_FOLDERS + ACTION_FOLDERS, dialect)
+    return _file_records(known, "array()", dialect)
 
 
 def accepted(records: DataFrame) -> DataFrame:

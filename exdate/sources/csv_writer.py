@@ -11,7 +11,7 @@ from exdate.operators.actions import BLOCK, number_rows
 from exdate.operators.bars import null_non_finite
 from exdate.operators.skew import salted_join
 from exdate.session import checkpoint
-from exdate.sources.folders import require_saved, write_files
+from exdate.sources.folders import join_pieces, require_saved, write_files
 from exdate.sources.layout import (
     ACTION_HEADERS,
     ADJUSTED_HEADERS,
@@ -20,11 +20,11 @@ from exdate.sources.layout import (
     PRICE_HEADERS,
 )
 
-# Escaping keeps an odd ticker, say one with a slash, inside the folder.
-_TICKER_FILE = "concat(url_encode(ticker), '.csv')"
+# A file that may be long is sorted and encoded in chunks of so many lines, side by side.
+CHUNK_LINES = 4096
 
 
-def write_ticker_files(rows: DataFrame, path: str) -> DataFrame:
+def write_ticker_files(rows: DataFrame, path: str, in_chunks: bool = False) -> DataFrame:
     """Write one file per ticker from ``row_label``, ``header`` and ``cells``; label 0 comes first.
 
     The label becomes an unnamed first column. Returns each ``ticker`` with its ``error``, if any.
@@ -32,11 +32,13 @@ def write_ticker_files(rows: DataFrame, path: str) -> DataFrame:
     allow_gbk(rows.sparkSession)
     header = rf"if(row_label = 0, concat(',', {join_cells('header')}, '\n'), '')"
     pieces = rows.selectExpr(
-        f"{_TICKER_FILE} AS file_path",
+        "concat(ticker, '.csv') AS file_path",
         "row_label AS position",
         f"concat({header}, row_label, ',', {join_cells('cells')}) AS line",
     ).selectExpr("file_path", "position", f"{encode_line('line')} AS content")
-    ticker = "url_decode(left(file_path, length(file_path) - length('.csv')))"
+    if in_chunks:
+        pieces = join_pieces(pieces, f"position DIV {CHUNK_LINES}")
+    ticker = "left(file_path, length(file_path) - length('.csv'))"
     return write_files(pieces, path).selectExpr(f"{ticker} AS ticker", "*")
 
 
@@ -64,7 +66,7 @@ def write_adjusted(adjusted: DataFrame, path: str) -> None:
 
 
 def write_actions(actions: DataFrame, path: str) -> DataFrame:
-    """Write each ticker's history, and return its rows with ``row_label`` and ``saved``.
+    """Write each history, and return its rows with ``row_label``, ``file_path`` and ``saved``.
 
     A history with text that GBK cannot hold is not written, since replacing characters would
     silently alter the record.
@@ -78,24 +80,35 @@ def write_actions(actions: DataFrame, path: str) -> DataFrame:
         for name in ACTION_HEADERS
     ]
     writable = rows.where("unfit IS NULL").selectExpr(
-        "ticker",
+        # Escaping keeps an odd ticker, say one with a slash, inside the folder.
+        "url_encode(ticker) AS ticker",
         "row_label",
         f"array({texts(ACTION_HEADERS.values())}) AS header",
         f"array({', '.join(cells)}) AS cells",
     )
-    saved = write_ticker_files(writable, path).selectExpr("ticker", "error IS NULL AS saved")
-    return rows.drop("unfit").join(saved, "ticker", "left").fillna({"saved": False})
+    saved = write_ticker_files(writable, path, in_chunks=True).selectExpr(
+        "url_decode(ticker) AS ticker", "file_path", "error IS NULL AS saved"
+    )
+    outcomes = salted_join(rows.drop("unfit"), saved, ["ticker"], BLOCK, "left")
+    return outcomes.fillna({"saved": False})
 
 
 def write_audit_log(log: DataFrame, path: str) -> None:
-    """Write the log as the single file that its readers expect, streamed in ticker order."""
+    """Write the log as the single file that its readers expect, in ticker order.
+
+    Ranges of tickers are sorted and encoded side by side, and one task only joins their bytes.
+    """
     spark = log.sparkSession
     allow_gbk(spark)
-    header = spark.sql(f"SELECT NULL AS position, array({texts(LOG_HEADERS.values())}) AS cells")
-    pieces = (
-        log.selectExpr("ticker AS position", f"array({', '.join(LOG_HEADERS)}) AS cells")
-        .union(header)
-        .selectExpr("position", f"{join_cells('cells')} AS line")
-        .selectExpr(f"'{LOG_FILE}' AS file_path", "position", f"{encode_line('line')} AS content")
-    )
-    require_saved(write_files(pieces, path))
+
+    def encoded(rows: DataFrame, position: str, cells: str) -> DataFrame:
+        line = join_cells(f"array({cells})")
+        return rows.selectExpr(f"{position} AS position", f"{line} AS line").selectExpr(
+            f"'{LOG_FILE}' AS file_path", "position", f"{encode_line('line')} AS content"
+        )
+
+    header = encoded(spark.range(1), "-1L", texts(LOG_HEADERS.values()))
+    lines = encoded(log.orderBy("ticker"), "monotonically_increasing_id()", ", ".join(LOG_HEADERS))
+    # Stored first, since a retried task could number its lines differently.
+    chunks = join_pieces(checkpoint(lines), f"position DIV {CHUNK_LINES}")
+    require_saved(write_files(chunks.unionByName(header), path))

@@ -23,10 +23,23 @@ class Folder:
         """Whether the folder is there."""
         return self._files.exists(self._path)
 
+    def create(self) -> None:
+        """Make the folder, unless it is there."""
+        self._files.mkdirs(self._path)
+
+    def require(self) -> None:
+        """Stop at a mistyped input folder, which would pass for one without files."""
+        if not self.exists():
+            raise FileNotFoundError(f"there is no folder {self._path.toString()}")
+
     def holds(self, name: str) -> bool:
         """Whether the folder has an entry of that name."""
         return self._files.exists(self._child(name))
 
+    def size_of(self, name: str) -> int:
+        """The bytes in an entry and all below it."""
+        return self._files.getContentSummary(self._child(name)).getLength()
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._files.open(self._child(name))

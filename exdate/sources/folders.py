@@ -11,14 +11,16 @@ import posixpath
 import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import suppress
-from itertools import groupby
+from itertools import groupby, pairwise
 from operator import itemgetter
-from urllib.parse import quote
+from urllib.parse import quote, unquote
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
+from exdate.functions.expressions import exprs
 from exdate.session import checkpoint, ship_by_value
 from exdate.sources.filesystem import Folder
 
@@ -30,6 +32,8 @@ _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 # Spark applies filters on file metadata to the listing, so unwanted files are never opened.
 _FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
 
+_BLANK_FILE = ["binary('') AS file_bytes", "CAST(NULL AS TIMESTAMP_NTZ) AS modified_at"]
+
 
 def read_folder(
     spark: SparkSession, path: str, kind: str, pattern: str = "*", keep_empty: bool = False
@@ -37,11 +41,11 @@ def read_folder(
     """The files in ``path`` that match a glob ``pattern``, listed as ``<kind>/<name>``.
 
     An absent folder has no files. Spark's scan passes over zero-byte files; ``keep_empty`` adds
-    them, whatever their names.
+    them from the listing that the scan has made.
     """
     folder = Folder(spark, path)
     if not folder.exists():
-        return spark.range(0).selectExpr("'' AS name").selectExpr(*_blank_file(kind))
+        return spark.range(0).selectExpr("'' AS file_path", *_BLANK_FILE)
     scan = spark.read.format("binaryFile").load(path, pathGlobFilter=pattern)
     files = scan.where("length > 0").selectExpr(
         f"concat('{kind}/', {_FILE_NAME}) AS file_path",
@@ -50,9 +54,49 @@ def read_folder(
     )
     if not keep_empty:
         return files
-    uri = folder.uri()
-    names = spark.range(1, numPartitions=1).mapInArrow(lambda _: _empty_files(uri), "name STRING")
-    return files.unionByName(names.selectExpr(*_blank_file(kind)))
+    names = (unquote(uri.rpartition("/")[2]) for uri in scan.inputFiles())
+    paths = _paths(spark, [f"{kind}/{name}" for name in names])
+    empty = paths.join(files.select("file_path"), "file_path", "left_anti")
+    return files.unionByName(empty.selectExpr("file_path", *_BLANK_FILE))
+
+
+def list_files(spark: SparkSession, path: str, folders: Iterable[str]) -> DataFrame:
+    """The ``file_path`` of every file in those folders, also the ones that Spark takes as hidden."""
+    files, root = connect(Folder(spark, path).uri())
+    return _paths(
+        spark,
+        [
+            f"{folder}/{entry.base_name}"
+            for folder in folders
+            for entry in files.get_file_info(fs.FileSelector(f"{root}/{folder}", True))
+            if entry.is_file
+        ],
+    )
+
+
+def read_files(paths: DataFrame, path: str) -> DataFrame:
+    """Read exactly the given ``file_path`` values under ``path``, side by side."""
+    uri = Folder(paths.sparkSession, path).uri()
+
+    def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, root = connect(uri)
+        for name in (name for batch in batches for name in batch["file_path"].to_pylist()):
+            with files.open_input_file(f"{root}/{name}") as file:
+                yield pa.record_batch({"file_path": [name], "file_bytes": [file.read()]})
+
+    tasks = int(paths.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = paths.select("file_path").repartition(tasks, "file_path")
+    return spread.mapInArrow(read, "file_path STRING, file_bytes BINARY")
+
+
+def join_pieces(pieces: DataFrame, chunk: str) -> DataFrame:
+    """Sort and join the pieces of each ``chunk`` of a file, so that many tasks share a long one.
+
+    ``chunk`` must not fall as ``position`` rises, and becomes the new position.
+    """
+    content = "listagg(content) WITHIN GROUP (ORDER BY position) AS content"
+    chunks = pieces.groupBy("file_path", *exprs(f"{chunk} AS chunk")).agg(*exprs(content))
+    return chunks.withColumnRenamed("chunk", "position")
 
 
 def write_files(pieces: DataFrame, path: str) -> DataFrame:
@@ -76,9 +120,9 @@ def write_files(pieces: DataFrame, path: str) -> DataFrame:
 def write_partition(batches: Iterable[pa.RecordBatch], uri: str) -> Iterator[pa.RecordBatch]:
     """One task of ``write_files``: sorted rows of path, content and last-piece mark go to files."""
     files, root = connect(uri)
-    rows = (row for batch in batches for row in zip(*batch.to_pydict().values(), strict=True))
+    runs = (run for batch in batches for run in _runs(batch))
     errors = {}
-    for name, pieces in groupby(rows, itemgetter(0)):
+    for name, pieces in groupby(runs, itemgetter(0)):
         try:
             _write_file(files, root, name, pieces)
             errors[name] = None
@@ -101,12 +145,8 @@ def unpack(archive: DataFrame, path: str) -> None:
     require_saved(write_files(pieces, path))
 
 
-def _blank_file(kind: str) -> list[str]:
-    return [
-        f"concat('{kind}/', name) AS file_path",
-        "binary('') AS file_bytes",
-        "CAST(NULL AS TIMESTAMP_NTZ) AS modified_at",
-    ]
+def _paths(spark: SparkSession, paths: list[str]) -> DataFrame:
+    return spark.createDataFrame(pa.table({"file_path": pa.array(paths, pa.string())}))
 
 
 def connect(uri: str) -> tuple[fs.FileSystem, str]:
@@ -115,11 +155,14 @@ def connect(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(location, '/:@')}")
 
 
-def _empty_files(uri: str) -> Iterator[pa.RecordBatch]:
-    files, root = connect(uri)
-    listing = files.get_file_info(fs.FileSelector(root))
-    names = [entry.base_name for entry in listing if entry.is_file and entry.size == 0]
-    yield pa.record_batch({"name": pa.array(names, pa.string())})
+def _runs(batch: pa.RecordBatch) -> Iterator[tuple[str, pa.Buffer, bool]]:
+    """Each file's rows of a batch as one slice of the batch's buffer, where they lie end to end."""
+    content = batch["content"].cast(pa.large_binary())
+    offsets = memoryview(content.buffers()[1]).cast("q")[content.offset :]
+    ends = pc.run_end_encode(batch["file_path"]).run_ends.to_pylist()
+    for start, end in pairwise([0, *ends]):
+        piece = content.buffers()[2][offsets[start] : offsets[end]]
+        yield batch["file_path"][start].as_py(), piece, batch["is_last"][end - 1].as_py()
 
 
 def _write_file(files: fs.FileSystem, root: str, name: str, pieces: Iterable[tuple]) -> None:

@@ -1,5 +1,7 @@
 """The vendor's file names and column headers."""
 
+from dataclasses import dataclass
+
 # Folders of per-ticker files: raw and vendor-adjusted prices, stored and downloaded actions.
 RAW_FOLDER = "origin"
 PRICE_FOLDERS = (RAW_FOLDER, "hfq", "qfq")
@@ -35,3 +37,18 @@ LOG_HEADERS = {
     "missing_dates": "未记录调整日",
     "all_dates": "所有调整日",
 }
+
+
+@dataclass(frozen=True)
+class Dialect:
+    """Which files are tickers', by a glob for their ``names``, and where their records end.
+
+    Unless ``multiline``, every line is a record, so a stray quote can spoil only its own line.
+    """
+
+    names: str = TICKER_PATTERN
+    multiline: bool = False
+
+
+VENDOR = Dialect()
+ANY_CSV = Dialect(names="?*", multiline=True)

@@ -12,6 +12,7 @@ import uuid
 from bisect import bisect_left
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,8 +21,11 @@ from pyspark.sql.types import StructType
 from exdate.functions.expressions import quoted
 from exdate.sources.filesystem import Folder
 
-# Once this many folders of updates have piled up, the next upsert merges them into one.
+# Once this many folders have piled up after the base, the next write merges them into one.
 MAX_UPDATE_FOLDERS = 8
+# They are folded into the base instead when they exceed both this share of it and this size, so
+# rewriting costs a fixed multiple of what was written.
+FOLD_SHARE, FOLD_BYTES = 0.25, 8 << 20
 
 
 @dataclass(frozen=True)
@@ -33,6 +37,7 @@ class _Commit:
     schema: dict
     key: list[str]
     tag: str | None
+    dated_by: str | None = None
 
 
 class StoredTable:
@@ -42,11 +47,16 @@ class StoredTable:
     A write that repeats the latest tag is skipped, which makes a restart safe.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, dated_by: str | None = None) -> None:
         self.spark = spark
         self.path = path
+        self._dated_by = dated_by
         self._log = Folder(spark, f"{path}/_commits")
 
+    def by_quarter(self, date_column: str) -> StoredTable:
+        """This table, to be partitioned by a date that is never null and is part of any key."""
+        return StoredTable(self.spark, self.path, date_column)
+
     def exists(self) -> bool:
         """Whether anything was stored yet."""
         return self._log.holds(_commit_name(1))
@@ -79,13 +89,13 @@ class StoredTable:
             if default is None:
                 raise FileNotFoundError(f"no table is stored at {self.path}")
             return default
-        base, *updates = commit.folders
-        if not (commit.key and updates):
-            return self._scan(commit, commit.folders)
-        # While the updated keys are few enough to broadcast, the base is not shuffled.
-        kept = self._scan(commit, [base]).join(self._scan(commit, updates), commit.key, "left_anti")
-        changed = self._newest_updates(commit).where("_removed IS NOT TRUE").drop("_removed")
-        return changed.unionByName(kept)
+        return self._rows(commit)
+
+    def read_dates(self, first: date = date.min, last: date = date.max) -> DataFrame:
+        """The current rows from one date through another; other quarters' files stay closed."""
+        commit, span = self._latest(), f"DATE'{first}' AND DATE'{last}'"
+        quarters = f"_quarter BETWEEN trunc(DATE'{first}', 'QUARTER') AND DATE'{last}'"
+        return self._rows(commit, quarters).where(f"{quoted(self._dated_by)} BETWEEN {span}")
 
     def replace(self, rows: DataFrame, tag: str | None = None, **options: object) -> DataFrame:
         """Make ``rows`` the whole table and return them as stored. ``options`` go to the writer."""
@@ -98,7 +108,10 @@ class StoredTable:
         return self._scan(commit, commit.folders[-1:])
 
     def upsert(self, rows: DataFrame, key: Sequence[str], tag: str | None = None) -> None:
-        """Insert or replace rows by their unique, non-null ``key``, writing only those rows."""
+        """Insert or replace rows by their unique, non-null ``key``, writing only those rows.
+
+        Columns match by name, and one that only some writes had is null in the others' rows.
+        """
         self._write(rows, tag, keep=True, key=key)
 
     def exchange(
@@ -110,10 +123,12 @@ class StoredTable:
     ) -> None:
         """Put ``rows`` in place of the stored rows that ``scope`` selects; write what differs."""
         if self.exists():
+            stored = widened(scope(self.read()), rows)
+            rows = widened(rows, stored)
             values = f"struct({', '.join(quoted(c) for c in rows.columns if c not in key)})"
             rows = (
                 rows.selectExpr(*key, f"{values} AS new")
-                .join(scope(self.read()).selectExpr(*key, f"{values} AS old"), list(key), "full")
+                .join(stored.selectExpr(*key, f"{values} AS old"), list(key), "full")
                 .where("new IS DISTINCT FROM old")
                 .selectExpr(*key, "new.*", "new IS NULL AS _removed")
             )
@@ -125,6 +140,16 @@ class StoredTable:
             return None
         return _Commit(**json.loads(self._log.read_text(_commit_name(version))))
 
+    def _rows(self, commit: _Commit, quarters: str = "true") -> DataFrame:
+        base, *updates = commit.folders
+        if not (commit.key and updates):
+            return self._scan(commit, commit.folders, quarters)
+        # While the updated keys are few enough to broadcast, the base is not shuffled.
+        updated = self._scan(commit, updates, quarters)
+        kept = self._scan(commit, [base], quarters).join(updated, commit.key, "left_anti")
+        changed = self._newest_updates(commit, quarters).where("_removed IS NOT TRUE")
+        return changed.drop("_removed").unionByName(kept)
+
     def _write(
         self,
         rows: DataFrame,
@@ -137,34 +162,59 @@ class StoredTable:
         if latest and tag is not None and latest.tag == tag:
             return latest
         kept = latest.folders if latest and keep else []
-        if kept and latest.key:
-            if latest.key != list(key):
-                raise ValueError(f"{self.path} must be upserted by {latest.key}")
-            if len(kept) > MAX_UPDATE_FOLDERS:
-                kept = [kept[0], self._write_folder(self._newest_updates(latest))]
+        if kept and latest.key and latest.key != list(key):
+            raise ValueError(f"{self.path} must be upserted by {latest.key}")
+        if len(kept) > MAX_UPDATE_FOLDERS:
+            kept = self._compacted(latest)
+        dated_by = latest.dated_by if kept else self._dated_by
+        schema = rows.drop("_removed").schema.jsonValue()
+        if kept:
+            schema["fields"] += [f for f in latest.schema["fields"] if f["name"] not in rows.columns]
         commit = _Commit(
             version=latest.version + 1 if latest else 1,
-            folders=[*kept, self._write_folder(rows, options)],
-            schema=rows.drop("_removed").schema.jsonValue(),
+            folders=[*kept, self._write_folder(rows, dated_by, options)],
+            schema=schema,
             key=list(key),
             tag=tag,
+            dated_by=dated_by,
         )
         self._log.create_text(_commit_name(commit.version), json.dumps(asdict(commit)))
         return commit
 
-    def _write_folder(self, rows: DataFrame, options: dict | None = None) -> str:
-        name = f"data-{uuid.uuid4().hex}"
-        rows.write.options(**(options or {})).parquet(f"{self.path}/{name}")
+    def _compacted(self, commit: _Commit) -> list[str]:
+        """One or two folders with the same rows as the commit's many."""
+        base, *later = commit.folders
+        size_of = Folder(self.spark, self.path).size_of
+        if sum(map(size_of, later)) > max(FOLD_SHARE * size_of(base), FOLD_BYTES):
+            return [self._write_folder(self._rows(commit), commit.dated_by)]
+        merged = self._newest_updates(commit) if commit.key else self._scan(commit, later)
+        return [base, self._write_folder(merged, commit.dated_by)]
+
+    def _write_folder(
+        self, rows: DataFrame, dated_by: str | None, options: dict | None = None
+    ) -> str:
+        name, writer = f"data-{uuid.uuid4().hex}", rows.write
+        if dated_by:
+            quarter = f"trunc({quoted(dated_by)}, 'QUARTER') AS _quarter"
+            writer = rows.selectExpr("*", quarter).write.partitionBy("_quarter")
+        writer.options(**(options or {})).parquet(f"{self.path}/{name}")
         return name
 
-    def _scan(self, commit: _Commit, folders: list[str], marked: bool = False) -> DataFrame:
-        schema = StructType.fromJson(commit.schema)
-        reader = self.spark.read.schema(schema.add("_removed", "boolean") if marked else schema)
-        return reader.parquet(*(f"{self.path}/{name}" for name in folders))
-
-    def _newest_updates(self, commit: _Commit) -> DataFrame:
+    def _scan(
+        self, commit: _Commit, folders: list[str], quarters: str = "true", marked: bool = False
+    ) -> DataFrame:
+        schema, paths = StructType.fromJson(commit.schema), [f"{self.path}/{f}" for f in folders]
+        if marked:
+            schema.add("_removed", "boolean")
+        if not commit.dated_by:
+            return self.spark.read.schema(schema).parquet(*paths)
+        # Spark finds partitions below one folder at a time.
+        reader = self.spark.read.schema(schema.add("_quarter", "date"))
+        return reduce(DataFrame.union, map(reader.parquet, paths)).where(quarters).drop("_quarter")
+
+    def _newest_updates(self, commit: _Commit, quarters: str = "true") -> DataFrame:
         """The last update of each key; ``_removed`` marks one that takes the row out."""
-        updates = [self._scan(commit, [name], marked=True) for name in commit.folders[1:]]
+        updates = [self._scan(commit, [name], quarters, marked=True) for name in commit.folders[1:]]
         if len(updates) == 1:
             return updates[0]
         numbered = (rows.selectExpr("*", f"{n} AS _update") for n, rows in enumerate(updates))
@@ -177,5 +227,12 @@ class StoredTable:
         )
 
 
+def widened(rows: DataFrame, other: DataFrame) -> DataFrame:
+    """``rows`` with nulls for the columns that only ``other`` has."""
+    if set(other.columns) <= set(rows.columns):
+        return rows
+    return rows.unionByName(other.limit(0), allowMissingColumns=True)
+
+
 def _commit_name(version: int) -> str:
     return f"{version:010d}.json"

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 _BAR = "bar_id BIGINT, ticker STRING, row_no BIGINT, trade_date DATE, close_price DOUBLE"
 _ACTION = (
@@ -27,27 +28,46 @@ SCHEMAS = {
     "feed_actions": f"fetch_id BIGINT, {_ACTION}",
     "audit_log": "ticker STRING, last_missing_date STRING, missing_dates STRING, all_dates STRING",
     "ticker_lists": "list_id BIGINT, ticker STRING",
+    "rights_issues": (
+        "issue_id BIGINT, ticker STRING, ex_date DATE, rights_per_10 DOUBLE, "
+        "subscription_price DOUBLE"
+    ),
     "csv_files": "file_path STRING, file_bytes BINARY, modified_at TIMESTAMP_NTZ",
 }
 
 # The raw, the backward-adjusted (hfq) and the forward-adjusted (qfq) series.
 PRICE_TABLES = ("daily_bars", "hfq_bars", "qfq_bars")
 
+# The tables whose rows end up in the stored bars and histories.
+_CARRIED_TABLES = ("daily_bars", "local_actions", "feed_actions")
+
 
 @dataclass(frozen=True)
 class Market:
-    """A folder that holds each input table as ``<name>.parquet``, a file or a folder of files."""
+    """A folder that holds each input table as ``<name>.parquet``, a file or a folder of files.
+
+    With ``all_columns``, bars and actions come with any further columns that their files have.
+    The jobs that store them want that; it costs a pass over the file footers.
+    """
 
     spark: SparkSession
     folder: str
+    all_columns: bool = False
+    _schemas: dict[str, StructType] = field(default_factory=dict, compare=False, repr=False)
 
     def path(self, name: str) -> str:
         """Where a table lies."""
         return f"{self.folder}/{name}.parquet"
 
     def table(self, name: str) -> DataFrame:
-        """Read a table with its declared schema, which saves a pass over the file footers."""
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
+        """Read a table; its declared columns come first and have their declared types."""
+        if self.all_columns and name in _CARRIED_TABLES and name not in self._schemas:
+            declared = StructType.fromDDL(SCHEMAS[name])
+            found = self.spark.read.parquet(self.path(name), mergeSchema=True).schema
+            further = [column for column in found if column.name not in declared.names]
+            self._schemas[name] = StructType([*declared, *further])
+        schema = self._schemas.get(name, SCHEMAS[name])
+        return self.spark.read.schema(schema).parquet(self.path(name))
 
     @property
     def deliveries(self) -> DataFrame:
@@ -64,6 +84,11 @@ class Market:
         """The recorded dividends and bonus shares; ``seq`` is their order of application."""
         return self.table("local_actions")
 
+    @property
+    def rights(self) -> DataFrame:
+        """The paid offers of new shares to holders."""
+        return self.table("rights_issues")
+
     @property
     def fetches(self) -> DataFrame:
         """Every attempt to download a ticker's actions."""

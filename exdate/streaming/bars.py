@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import partial
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from exdate.functions.dates import time_slot
 from exdate.functions.expressions import exprs
 from exdate.functions.numbers import finite
-from exdate.jobs.adjust import store_adjusted
+from exdate.jobs.adjust import changes_by, store_adjusted
+from exdate.jobs.recent import rows_from_anchors
 from exdate.operators.alignment import align_days, latest_by_day
 from exdate.operators.audit import detected_events, divergence_flags, mark_recorded
-from exdate.operators.bars import BAR_KEY, select_tickers
-from exdate.operators.incremental import absorb_deliveries
+from exdate.operators.bars import BAR_KEY, SERIES, trading_bounds
+from exdate.session import checkpoint
 from exdate.sources.store import StoredTable
 from exdate.streaming.runner import BatchHandler
 
@@ -24,8 +25,7 @@ def keep_adjusted(adjusted: StoredTable, actions: DataFrame) -> BatchHandler:
 
     def handle(deliveries: DataFrame, tag: str) -> None:
         if adjusted.exists():
-            changes = absorb_deliveries(adjusted.read(), deliveries, actions)
-            adjusted.upsert(changes.drop("was"), BAR_KEY, tag)
+            adjusted.upsert(changes_by(adjusted, deliveries, actions).drop("was"), BAR_KEY, tag)
         else:
             store_adjusted(adjusted, deliveries, actions, tag=tag)
 
@@ -35,17 +35,28 @@ def keep_adjusted(adjusted: StoredTable, actions: DataFrame) -> BatchHandler:
 def keep_alerts(alerts: StoredTable, closes: StoredTable, actions: DataFrame) -> BatchHandler:
     """Raise, update and withdraw alerts for implied actions from ``series_deliveries``.
 
-    ``closes`` collects what has arrived, so one series may trail the others by any time.
+    ``closes`` collects what has arrived, so one series may trail the others by any time. A batch
+    can change a ticker's alerts only from its earliest day on, and those depend on nothing before
+    the last earlier day with all three closes.
     """
+    closes = closes.by_quarter("trade_date")
+    all_closes = " AND ".join(f"{series}.close_price IS NOT NULL" for series in SERIES)
 
-    def handle(deliveries: DataFrame, tag: str) -> None:
-        arrived = closes.append(latest_by_day(deliveries), tag)
-        touched = partial(select_tickers, tickers=arrived)
+    def read_days(first: date, last: date) -> DataFrame:
         # Each batch was reduced to a row per day, so no ticker is hot any more.
-        days = latest_by_day(touched(closes.read()).repartition("ticker"))
+        return latest_by_day(closes.read_dates(first, last).repartition("ticker"))
+
+    def handle(deliveries: DataFrame, tag: str) -> None:
+        bounds = checkpoint(trading_bounds(closes.append(latest_by_day(deliveries), tag)))
+
+        def touched(rows: DataFrame) -> DataFrame:
+            since = rows.join(bounds, "ticker").where("trade_date >= first_date")
+            return since.select(*rows.columns)
+
+        days = rows_from_anchors(read_days, bounds, all_closes)
         events = mark_recorded(detected_events(divergence_flags(align_days(days))), actions)
         standing = events.select(*BAR_KEY, "raw_ret", "hfq_ret", "qfq_ret", "recorded")
-        alerts.exchange(touched, standing, BAR_KEY, tag)
+        alerts.exchange(touched, touched(standing), BAR_KEY, tag)
 
     return handle
 

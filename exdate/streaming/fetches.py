@@ -6,10 +6,12 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from exdate.functions.expressions import exprs
 from exdate.operators.bars import null_non_finite, select_tickers
 from exdate.operators.feed_reports import SESSION_KEY, retry_sessions
 from exdate.operators.refresh import HISTORY_KEY, apply_all_downloads
 from exdate.operators.skew import join_totals
+from exdate.session import checkpoint
 from exdate.sources.store import StoredTable
 from exdate.streaming.runner import BatchHandler
 
@@ -19,21 +21,40 @@ def keep_history(
 ) -> BatchHandler:
     """Merge each successful fetch's rows of ``feed`` into a history that starts as ``initial``.
 
-    An earlier download beats a later one even if it arrives after it. A touched ticker is
-    therefore merged anew from all its fetches so far, which ``applied`` records.
+    A batch's downloads are merged into the stored history, and only their range of the feed is
+    read. But an earlier download beats a later one even if it arrives after it. A ticker with such
+    a latecomer is merged anew from all its fetches so far, which ``applied`` records.
     """
 
     def handle(fetches: DataFrame, tag: str) -> None:
         if not history.exists():
             history.replace(null_non_finite(initial))
         arrived = applied.append(fetches.where("fetch_ok").drop("error_text"), tag)
-        touched = partial(join_totals, totals=arrived.select("ticker").distinct(), on=["ticker"])
-        merged = apply_all_downloads(touched(initial), touched(applied.read()), feed)
-        history.exchange(touched, merged, HISTORY_KEY, tag)
+        tickers = checkpoint(_touched_tickers(arrived, applied.read()))
+
+        def of(rows: DataFrame, which: str = "true") -> DataFrame:
+            return join_totals(rows, tickers.where(which).select("ticker"), ["ticker"])
+
+        start = of(initial, "is_late").unionByName(of(history.read(), "NOT is_late"), True)
+        due = checkpoint(of(applied.read(), "is_late").unionByName(of(arrived, "NOT is_late")))
+        first, last = due.selectExpr("nvl(min(fetch_id), 1)", "nvl(max(fetch_id), 0)").first()
+        merged = apply_all_downloads(start, due, feed.where(f"fetch_id BETWEEN {first} AND {last}"))
+        history.exchange(of, merged, HISTORY_KEY, tag)
 
     return handle
 
 
+def _touched_tickers(arrived: DataFrame, applied: DataFrame) -> DataFrame:
+    """The batch's tickers; one ``is_late`` if an earlier batch had a fetch that is no older."""
+    place = "struct(fetched_at, fetch_id)"
+    batch = arrived.groupBy("ticker").agg(*exprs(f"min({place}) AS oldest", "count(*) AS n_new"))
+    return (
+        join_totals(applied, batch, ["ticker"])
+        .groupBy("ticker")
+        .agg(*exprs(f"count_if({place} >= oldest) > max(n_new) AS is_late"))
+    )
+
+
 def keep_sessions(sessions: StoredTable) -> BatchHandler:
     """Extend, start and unite retry sessions."""
 

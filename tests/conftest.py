@@ -37,16 +37,21 @@ def spark():
     session.stop()
 
 
+class DataDirs(dict):
+    """Data folders by name. Only the tests that use supplied data need ``TEST_DATA_DIR``."""
+
+    def __missing__(self, name):
+        scale = {"sample": "sf0.01", "large": "sf0.1"}[name]
+        return f"{os.environ['TEST_DATA_DIR']}/{scale}"
+
+
 @pytest.fixture(scope="session")
 def data_dirs(tmp_path_factory):
-    root = os.environ["TEST_DATA_DIR"]
-    return {
-        "sample": f"{root}/sf0.01",
-        "large": f"{root}/sf0.1",
-        "messy": write_market(tmp_path_factory.mktemp("messy"), **messy_tables()),
-        "sparse": write_market(tmp_path_factory.mktemp("sparse"), **messy_tables(2, seq_step=1500)),
-        "empty": write_market(tmp_path_factory.mktemp("empty")),
-    }
+    return DataDirs(
+        messy=write_market(tmp_path_factory.mktemp("messy"), **messy_tables()),
+        sparse=write_market(tmp_path_factory.mktemp("sparse"), **messy_tables(2, seq_step=1500)),
+        empty=write_market(tmp_path_factory.mktemp("empty")),
+    )
 
 
 @pytest.fixture

@@ -7,12 +7,15 @@ import pyarrow as pa
 import pytest
 
 from exdate import cli
-from exdate.jobs.price_files import read_bars
+from exdate.jobs.migration import migrate_folders
+from exdate.jobs.price_files import adjust_price_files
+from exdate.plans import files as file_queries
+from exdate.sources import csv_writer
 from exdate.sources.csv_reader import check_files, read_audit_log
 from exdate.sources.csv_writer import write_actions
 from exdate.sources.folders import read_folder, unpack, write_files, write_partition
 from exdate.sources.store import StoredTable
-from tests.builders import day, frame
+from tests.builders import day, frame, write_market
 from tests.comparing import assert_rows
 
 FILES = {
@@ -64,17 +67,49 @@ def test_adjust_replaces_the_requested_files_and_no_others(spark, root):
 
 
 def test_a_mistyped_action_folder_does_not_pass_for_no_actions(spark, root):
-    with pytest.raises(SystemExit, match="no folder"):
+    with pytest.raises(FileNotFoundError, match="no folder"):
         run(spark, root, "adjust", prices="origin", actions="fphs", out="out")
 
 
 def test_unrequested_files_are_not_opened(spark, root):
     strict = spark.newSession()
     strict.conf.set("spark.sql.sources.binaryFile.maxLength", "30")
-    bars = read_bars(strict, str(root / "origin"), ["000002"])
+    requested = strict.sql("SELECT '000002' AS ticker")
+    bars = adjust_price_files(strict, requested, *(str(root / f) for f in ("origin", "fhps", "out")))
     assert_rows(bars.select("ticker", "close_price"), [("000002", 1)])
 
 
+def test_other_names_and_quoted_line_breaks_on_request(spark, root):
+    (root / "origin" / "SH 1.A.csv").write_bytes(',日期,收盘,注\n0,20240105,1,"a\nb"'.encode("gbk"))
+    folders = {"prices": "origin", "actions": "fhps", "out": "out"}
+    with pytest.raises(SystemExit, match="does not match"):
+        run(spark, root, "adjust", "--tickers", "SH 1.A", **folders)
+    run(spark, root, "adjust", "--tickers", "SH 1.A", "--names", "SH*", "--multiline", **folders)
+    assert contents(root / "out")["SH 1.A.csv"].endswith('0,0,1,"a\nb",,,,2024-01-05\n')
+
+
+def test_a_migration_stores_every_file_and_accounts_for_each_record(spark, tmp_path):
+    texts = {
+        "origin/_a.b.csv": ',注\r\n\r\n1,"x\r\n""y"""\n2,5"\n2,\n3\n4,"open\n5,6\n',
+        "fhps/only header.csv": '"a\nb"',
+        "fhps/open header.csv": 'a,"b\n1,2\n',
+        "fhps/empty.csv": "",
+        "fhps/check_log.csv": "a\n1\n",
+    }
+    files = [{"file_path": path, "file_bytes": text.encode("gbk")} for path, text in texts.items()]
+    unpack(frame(spark, "csv_files", files), str(tmp_path))
+    assert_rows(
+        migrate_folders(spark, str(tmp_path), str(tmp_path / "out")),
+        [
+            ("origin", "_a.b", 0, "", 3, 2, 3, 2, 3),
+            ("origin", "_a.b", 1, "注", 3, 2, 2, 2, 8),
+            ("fhps", "only header", 0, "a\nb", 0, 0, 0, 0, 0),
+        ],
+    )
+    rejected = StoredTable(spark, str(tmp_path / "out" / "rejected_records")).read()
+    assert_rows(rejected["position", "rejected_for"], [(5, "cell_count"), (6, "open_quote")])
+
+
 def test_a_scanned_folder_keeps_odd_names_and_empty_files(spark, root):
     (root / "hfq" / "备份 (1)+%.csv").write_bytes(b"x")
     (root / "hfq" / "000005.csv").write_bytes(b"")
@@ -156,6 +191,27 @@ def test_export_skips_what_it_cannot_save_and_goes_on(spark, tmp_path):
     assert not list(tmp_path.glob(".draft*"))
 
 
+def test_every_saved_record_reads_back(spark, tmp_path):
+    rows = [("000001", 0, "a\r\nb"), ("000001", 1, "c"), ("SH1", 0, "d"), ("../5", 0, "e")]
+    actions = [dict(zip(("ticker", "seq", "plan_text"), row, strict=True)) for row in rows]
+    read = file_queries.write_actions(spark, write_market(tmp_path, local_actions=actions))
+    assert_rows(read.select("ticker", "seq", "plan_text"), rows)
+
+
+def test_a_log_and_a_history_made_in_many_chunks_are_in_order(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_writer, "CHUNK_LINES", 7)
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    numbers = [n * 37 % 100 for n in range(100)]
+    log = frame(session, "audit_log", [{"ticker": f"{n:03d}"} for n in numbers])
+    csv_writer.write_audit_log(log, str(tmp_path))
+    actions = [{"ticker": "a", "seq": n, "cash_per_10": n} for n in numbers]
+    write_actions(frame(session, "local_actions", actions), str(tmp_path))
+    written = {name: text.splitlines()[1:] for name, text in contents(tmp_path).items()}
+    assert written["check_log.csv"] == [f"{n:03d},,," for n in range(100)]
+    assert written["a.csv"] == [f"{n},,,{n}.0,," for n in range(100)]
+
+
 def test_a_task_that_is_cut_off_leaves_the_earlier_file_whole(tmp_path):
     (tmp_path / "b.csv").write_text("earlier")
     rows = {"file_path": ["a.csv", "b.csv"], "content": [b"all", b"half"], "is_last": [True, False]}

@@ -1,19 +1,26 @@
 """Batch jobs that are stopped, restarted and run twice."""
 
+from datetime import timedelta
+
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
+from exdate.jobs import refresh
 from exdate.jobs.adjust import (
     adjust_remaining,
     apply_history_change,
     load_deliveries,
     store_adjusted,
 )
-from exdate.jobs.ingest import upsert_bars, validate_deliveries
+from exdate.jobs.ingest import load_action_files, load_price_files, upsert_bars, validate_deliveries
+from exdate.jobs.intake import store_annotated, take_in_raw_bars
 from exdate.jobs.nightly import run_nightly
 from exdate.operators.adjust import adjust_prices
 from exdate.operators.bars import current_bars
+from exdate.plans.adjusting import nightly_run
 from exdate.sources.store import StoredTable
 from exdate.sources.tables import PRICE_TABLES, Market
 from tests.builders import bar, day, fetch, frame, history, series, write_market
@@ -65,25 +72,30 @@ def test_a_restart_finishes_the_rest_and_a_third_attempt_stores_nothing(spark, t
     assert_rows(attempts.drop("ticker"), [(1, 3), (2, 3)])
 
 
-def test_the_nightly_run_resumes_without_merging_twice(spark, table, tmp_path):
+def test_the_nightly_run_resumes_without_merging_twice(spark, table, tmp_path, monkeypatch):
     # A first download keeps its repeated record, which a second merge would collapse.
     tables = {
         **dict.fromkeys(PRICE_TABLES, BARS),
         "feed_fetches": [fetch(1, "a")],
         "feed_actions": history([("01-05", 25, 0)] * 2, fetch_id=1),
+        "ticker_lists": [{"ticker": ticker} for ticker in "aax"],
     }
-    market = Market(spark, write_market(tmp_path / "data", **tables))
-    arguments = market, ["a", "a", "x"], str(tmp_path / "out"), "2024-07-01"
+    arguments = spark, write_market(tmp_path / "data", **tables), str(tmp_path / "out")
+
+    # The first stop comes when the download is noted but not yet merged.
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(refresh, "store_refreshed", lambda *_, **__: 1 / 0)
+        nightly_run(*arguments)
 
     # Damage made up for the test: it stops the run at the audit, after refresh and adjust.
     (tmp_path / "data" / "qfq_bars.parquet").write_bytes(b"not a Parquet file")
     with pytest.raises((Py4JJavaError, PySparkException)):
-        run_nightly(*arguments)
+        nightly_run(*arguments)
     assert table("adjusted_bars").exists() and not table("audit_log").exists()
 
     write_market(tmp_path / "data", **tables)
     assert_rows(
-        run_nightly(*arguments),
+        nightly_run(*arguments),
         [
             ("a", "updated", 2, 3, 1, 12 / 11, 2.2, 0, ""),
             ("x", "not_fetched", 0, 0, 0, None, None, None, None),
@@ -91,6 +103,77 @@ def test_the_nightly_run_resumes_without_merging_twice(spark, table, tmp_path):
     )
     assert [table(name).version() for name in ("action_history", "adjusted_bars")] == [1, 1]
 
+    # Another run at once, for another ticker too and after a further download.
+    tables["ticker_lists"].append({"ticker": "b"})
+    tables["feed_fetches"].append(fetch(2, "b"))
+    tables["feed_actions"] += history([("01-08", 1, 0)], fetch_id=2)
+    write_market(tmp_path / "data", **tables)
+    report = nightly_run(*arguments).select("ticker", "n_history", "n_bars")
+    assert_rows(report, [("a", 2, 3), ("b", 1, 3), ("x", 0, 0)])
+
+
+def test_further_columns_survive_adjust_and_refresh(spark, table, tmp_path):
+    prices = {"open_price": 1, "high_price": 3, "low_price": 0.5}
+    data_dir = write_market(
+        tmp_path / "data",
+        daily_bars=[BARS[0] | prices],
+        local_actions=ACTIONS[:1],
+        feed_fetches=[fetch(1, "a")],
+        feed_actions=history([("01-03", 10, 0)], fetch_id=1),
+        ticker_lists=[{"ticker": "a"}],
+    )
+    for name in ("daily_bars", "local_actions", "feed_actions"):
+        path = f"{data_dir}/{name}.parquet"
+        pq.write_table(pq.read_table(path).append_column(f"{name} 注", pa.array([name])), path)
+    nightly_run(spark, data_dir, str(tmp_path / "out"))
+    adjusted = table("adjusted_bars").read().select(*prices, "volume_lots", "daily_bars 注")
+    assert_rows(adjusted, [(1, 3, 0.5, 7, "daily_bars")])
+    merged = table("action_history").read().select("local_actions 注", "feed_actions 注")
+    assert_rows(merged, [("local_actions", "feed_actions")])
+
+
+def test_columns_may_come_and_go_between_batches(spark, table):
+    for row, further in zip(BARS, [[], ["map('k', 1) AS tags"], []], strict=False):
+        deliveries = frame(spark, "daily_bars", [row]).selectExpr("*", *further)
+        take_in_raw_bars(table("bars"), table("undated"), deliveries)
+    actions = frame(spark, "local_actions", ACTIONS).selectExpr("*", "'clerk' AS entered_by")
+    stored = store_annotated(table("adjusted"), table("bars"), actions)
+    expected = [(0, None, None), (1, {"k": 1}, "clerk"), (2, None, None)]
+    assert_rows(stored.select("ordinal", "tags", "last_action.entered_by"), expected)
+
+
+def test_a_daily_load_opens_only_the_latest_quarter(spark, table, tmp_path):
+    stored, actions = table("adjusted"), frame(spark, "local_actions", ACTIONS)
+    weekly = [bar("a", day("01-02") + timedelta(7 * n), 10) for n in range(50)]
+    suspended = [bar("b", day("01-02"), 5), bar("b", day("12-10"), 6)]
+    store_adjusted(stored, frame(spark, "daily_bars", [*weekly, suspended[0]]), actions)
+    resumed = load_deliveries(stored, frame(spark, "daily_bars", suspended[1:]), actions)
+    assert_rows(resumed.select("ordinal", "prev_close"), [(1, 5)])
+
+    # Damage made up for the test: opening a file of an earlier quarter would fail the load.
+    earlier = list(tmp_path.glob("out/adjusted/*/_quarter=2024-0*/*.parquet"))
+    assert len(earlier) >= 3
+    for path in earlier:
+        path.write_bytes(b"not a Parquet file")
+    batch = frame(spark, "daily_bars", [bar(ticker, day("12-11"), 9) for ticker in "ab"])
+    changed = load_deliveries(stored, batch, actions)
+    assert_rows(changed.select("ordinal", "prev_close"), [(50, 10), (2, 6)])
+
+
+@pytest.mark.parametrize(
+    ("load", "path", "header"),
+    [
+        (load_price_files, "hfq/000001.csv", ",日期,收盘,备注"),
+        (load_action_files, "fhps/000001.csv", ",除权除息日,现金分红-现金分红比例,备注"),
+    ],
+)
+def test_loads_keep_other_columns_and_quarantine_lines(spark, table, load, path, header):
+    content = f"{header}\n0,20240102,1,甲\n\n1,cut".encode("gbk")
+    files = frame(spark, "csv_files", [{"file_path": path, "file_bytes": content}])
+    load(table("rows"), table("quarantine"), files)
+    assert_rows(table("rows").read().select("other_columns"), [({"备注": "甲"},)])
+    assert_rows(table("quarantine").read(), [(path, 4, "cell_count", "1,cut")])
+
 
 def test_a_later_night_builds_on_the_stored_tables(spark, table, tmp_path):
     for night, (ticker, terms) in enumerate([("a", ("01-05", 10, 0)), ("b", ("01-08", 20, 0))]):
@@ -101,7 +184,7 @@ def test_a_later_night_builds_on_the_stored_tables(spark, table, tmp_path):
             feed_actions=history([terms], fetch_id=1),
         )
         requested = [ticker, "b"]
-        run_nightly(Market(spark, data_dir), requested, str(tmp_path / "out"), str(night))
+        run_nightly(Market(spark, data_dir), requested, str(tmp_path / "out"))
     adjusted = table("adjusted_bars").read()
     assert adjusted.count() == 6
     assert_rows(adjusted.where("n_actions > 0").select("ticker", "ordinal"), [("a", 1), ("b", 2)])

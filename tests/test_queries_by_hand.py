@@ -144,7 +144,7 @@ def test_exported_histories_read_back(result, data_dir):
     expected = [
         (ticker, label, *action._replace(plan_text=action.plan_text or None))
         for ticker, rows in histories.items()
-        if by_hand.ACTION_FILE.fullmatch(f"fhps/{ticker}.csv") and fits_gbk(rows.values())
+        if fits_gbk(rows.values())
         for label, action in enumerate(rows.values())
     ]
     assert_rows(result, expected)

@@ -68,6 +68,20 @@ def test_merging_updates_keeps_removals_and_spares_the_base(spark, table, monkey
     assert (table.version(), len(table.folders()), table.folders()[0]) == (6, 3, base)
 
 
+@pytest.mark.parametrize("keyed", [False, True])
+def test_the_folders_to_read_stay_few_over_thirty_batches(spark, table, monkeypatch, keyed):
+    if keyed:
+        monkeypatch.setattr(store, "FOLD_BYTES", 0)
+    bases = set()
+    for step in range(30):
+        batch = rows(spark, step, step + 1, step)
+        table.upsert(batch, ["id"]) if keyed else table.append(batch)
+        assert len(table.folders()) <= store.MAX_UPDATE_FOLDERS + 1
+        bases.add(table.folders()[0])
+    assert_rows(table.read(), [(step, step) for step in range(30)])
+    assert (len(bases) > 1) == keyed
+
+
 def test_a_commit_file_is_never_replaced(spark, tmp_path):
     folder = Folder(spark, str(tmp_path))
     folder.create_text("commit", "第一")
