@@ -12,11 +12,9 @@ from exdate.session import checkpoint
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _setting_lock = threading.Lock()
 
-# A key with more rows than this is spread over several tasks of a join.
-ROWS_PER_SALT = 128
-# Only so many keys are spread, which bounds their broadcast. Any other key then holds less than
-# one part in this many of the rows, and is joined as it is.
-MAX_SALTED_KEYS = 20_000
+# A key or group is cut into parts of about this fraction of a shuffle partition's rows.
+_PARTS_PER_PARTITION = 4
+_MIN_ROWS_PER_SALT = 128
 
 
 def materialize(frame: DataFrame) -> DataFrame:
@@ -48,20 +46,15 @@ def lookup(
 ) -> DataFrame:
     """Join ``table`` to ``rows``, dealing each frequent key's rows out by the hash of ``spread``.
 
-    ``counts`` has the ``count`` of rows per key, if the caller knows it; otherwise ``rows`` is
-    read a second time. Wrong counts can only make the join less even.
+    A key is frequent if it would fill a good part of a shuffle partition, so there are at most a
+    few such keys per partition to broadcast. ``counts`` has the ``count`` of rows per key, if the
+    caller knows it; otherwise ``rows`` is read again. Wrong counts only make the join less even.
     """
     counts = rows.groupBy(key).count() if counts is None else counts
-    frequent = F.broadcast(
-        counts.where(f"count > {ROWS_PER_SALT}")
-        .orderBy(F.desc("count"), key)
-        .limit(MAX_SALTED_KEYS)
-        .selectExpr(
-            key,
-            f"least(ceil(count / {ROWS_PER_SALT}), {4 * shuffle_partitions(rows)}) AS _salts",
-        )
-        .transform(checkpoint)
-    )
+    parts = _PARTS_PER_PARTITION * shuffle_partitions(rows)
+    per_salt = counts.selectExpr(f"greatest(sum(count) / {parts}, {_MIN_ROWS_PER_SALT})").scalar()
+    salts = counts.select(key, F.ceil(F.col("count") / per_salt).alias("_salts"))
+    frequent = F.broadcast(checkpoint(salts.where("_salts > 1")))
     dealt = rows.join(frequent, key, "left").withColumn(
         "_salt", F.expr(f"pmod(xxhash64({spread}), nvl(_salts, 1))")
     )
@@ -77,7 +70,7 @@ def numbered(rows: DataFrame, group: str, identity: str, name: str) -> DataFrame
     A group is cut into hash ranges that are numbered side by side. ``group`` must not be null.
     ``rows`` is read twice, and a column that is already called ``name`` is replaced.
     """
-    bits = (4 * shuffle_partitions(rows)).bit_length()
+    bits = (_PARTS_PER_PARTITION * shuffle_partitions(rows)).bit_length()
     ranged = rows.selectExpr(
         "struct(*) AS row", f"{group} AS grp", f"xxhash64({identity}) AS place"
     ).selectExpr("*", f"shiftright(place, {64 - bits}) AS part")

@@ -35,7 +35,8 @@ ship_by_value(__name__)
 HASH_BITS = 48
 # A shared shingle carries log2 of its frequency, times this, above its hash.
 RANK_SCALE = 256
-# So many of the most frequent shingles are sent to all tasks and spread over all buckets.
+# A shingle that makes up more than one in so many postings is spread over all buckets. There are
+# fewer such shingles than this number, and every task is told them.
 MAX_FREQUENT = 200_000
 
 _SLICE_BYTES = 4 << 20
@@ -74,8 +75,8 @@ class _Postings:
 
     def distinct(self) -> _Postings:
         first = np.sort(np.unique(self.sets, return_index=True)[1])
-        kept = ranges(bounds_of(self.counts)[first], self.counts[first])
-        return _Postings(self.sets[first], self.sizes[first], self.counts[first], self.shingles[kept])
+        kept = self.shingles[ranges(bounds_of(self.counts)[first], self.counts[first])]
+        return _Postings(self.sets[first], self.sizes[first], self.counts[first], kept)
 
     def blocks(self, buckets: np.ndarray, width: int) -> pa.RecordBatch:
         """One row per bucket, with the low ``width`` bytes of the shingles that go there."""
@@ -110,7 +111,7 @@ def shingle_sets(documents: DataFrame, words: int, percent: int) -> tuple[DataFr
     described = census.selectExpr("inline(documents)")
     total = described.selectExpr("nvl(sum(n_shingles), 0)").first()[0]
     n_buckets = max(math.ceil(total / _POSTINGS_PER_BUCKET), shuffle_partitions(texts))
-    frequent = _most_frequent(census)
+    frequent = _frequent(census, total // MAX_FREQUENT)
     shared = (
         texts.select("text")
         .mapInArrow(lambda batches: _post(batches, words, frequent[0], n_buckets), _BLOCK)
@@ -187,19 +188,11 @@ def _census(batches: Iterable[pa.RecordBatch], words: int) -> Iterator[pa.Record
         yield pa.record_batch({"documents": documents, "frequent": frequent})
 
 
-def _most_frequent(census: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The shingles that would overfill a bucket, and their counts."""
-    top = (
-        census.selectExpr("inline(frequent)")
-        .groupBy("shingle")
-        .agg(F.sum("count").alias("count"))
-        .orderBy(F.desc("count"), "shingle")
-        .limit(MAX_FREQUENT)
-        # Computed on the executors; collecting it directly would fetch every task's own top rows.
-        .transform(materialize)
-        .toArrow()
-    )
-    return top["shingle"].to_numpy().astype(np.uint64), top["count"].to_numpy()
+def _frequent(census: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray]:
+    """The shingles that could overfill a bucket, and their counts."""
+    counts = census.selectExpr("inline(frequent)").groupBy("shingle").agg(F.sum("count").alias("n"))
+    found = counts.where(f"n > {limit}").toArrow()
+    return found["shingle"].to_numpy().astype(np.uint64), found["n"].to_numpy()
 
 
 def _post(
