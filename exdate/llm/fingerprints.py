@@ -152,9 +152,10 @@ def _peeled(cells: str) -> str:
         f"_c -> abs(_c.count) = 1 AND _c.proof = {_proof('_c.digest')}), "
         "_c -> struct(_c.digest AS digest, _c.count AS count)))"
     )
+    undo = _entries("_i.digest", "-_i.count", "_width")
 
     def without(items: str) -> str:
-        undone = f"flatten(transform({items}, _i -> {_entries('_i.digest', '-_i.count', '_width')}))"
+        undone = f"flatten(transform({items}, _i -> {undo}))"
         return (
             f"struct({_summed(f'concat(_state.cells, {undone})')} AS cells, "
             f"concat(_state.found, {items}) AS found, size({items}) > 0 AS moving)"
@@ -180,8 +181,9 @@ def _difference(old: str, new: str, old_cells: str, new_cells: str, retries: int
     total, changed = f"{old}.n + {new}.n", "array_size(_last.found)"
     likeness = f"if({total} = 0, 1D, ({total} - {changed}) / ({total} + {changed}))"
     return (
-        f"aggregate(sequence(0, {retries}), struct(CAST(NULL AS {_ITEMS}) AS found, 0 AS attempts), "
-        f"(_last, _attempt) -> if(_last.found IS NULL, "
+        f"aggregate(sequence(0, {retries}), "
+        f"struct(CAST(NULL AS {_ITEMS}) AS found, 0 AS attempts), "
+        "(_last, _attempt) -> if(_last.found IS NULL, "
         f"struct({attempt} AS found, _attempt + 1 AS attempts), _last), "
         f"_last -> struct({likeness} AS likeness, {removed} AS removed, {added} AS added, "
         "_last.attempts AS attempts))"

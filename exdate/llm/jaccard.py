@@ -5,9 +5,9 @@ order. *Light* sets, whose prefix is short, meet each other through its two-elem
 are selective even where every single shingle is common. *Heavy* sets would have too many subsets
 and scan the inverted lists of their shingles instead. Estimated cost decides the boundary.
 
-A list is never expanded into all its pairs. Each set is first compared with the most central set
-of its lists, which connects a crowd of near copies at one comparison each. After that, only pairs
-that are not connected yet remain to be compared, so no link that matters is lost.
+To find groups, a list need not be expanded into all its pairs. Each set is first compared with the
+most central set of its lists, which connects a crowd of near copies at one comparison each. After
+that, only pairs that are not connected yet remain to be compared, so no link that matters is lost.
 """
 
 from __future__ import annotations
@@ -27,6 +27,19 @@ _LONGEST_LIGHT_PREFIX = 256
 _RANK = f"shiftright(shingle, {HASH_BITS}) / {RANK_SCALE}"
 
 
+def similar_pairs(
+    documents: DataFrame, words: int = 5, percent: int = 80, boundary: int | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """The join itself: each row's ``set_id``, and every link between two different sets.
+
+    Copies share a set and are not paired off. Links have ``low``, ``high`` and their exact
+    ``similarity``. Sets and odd rows are as in ``similarity_components``.
+    """
+    members, sets, boundary = _prepared(documents, words, percent, boundary)
+    apart = _postings(sets, boundary).selectExpr("set_id", "size", "set_id AS root", "postings")
+    return members, _verified(_unconnected_pairs(materialize(apart), percent), sets, percent)
+
+
 def similarity_components(
     documents: DataFrame, words: int = 5, percent: int = 80, boundary: int | None = None
 ) -> DataFrame:
@@ -41,9 +54,7 @@ def similarity_components(
     ``component_id`` (the smallest ``doc_id``, nulls last) and ``is_first``, which marks that
     document. Other columns are left out.
     """
-    if not 50 < percent <= 100:
-        raise ValueError("percent must be above 50, so that similar sets share two shingles")
-    described, sets = shingle_sets(documents, words, percent)
+    described, sets, boundary = _prepared(documents, words, percent, boundary)
     roots = _roots(_connect(sets, percent, boundary))
     alone = "xxhash64(doc_id, text_hash)"
     members = materialize(
@@ -65,20 +76,15 @@ def similarity_components(
 
 def drop_near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Keep one row of each component, that with the smallest ``doc_id``, with all its columns."""
-    key = ["id", "text_hash"]
-    firsts = (
-        similarity_components(documents, words, percent)
-        .where("is_first")
-        .selectExpr("nvl(string(doc_id), '') AS id", "text_hash")
-    )
+    key = ["nvl(string(bigint(doc_id)), '') AS id", "text_hash"]
+    firsts = similarity_components(documents, words, percent).where("is_first").selectExpr(*key)
     once = (
-        documents.selectExpr(
-            "struct(*) AS row", "nvl(string(bigint(doc_id)), '') AS id", "xxhash64(text) AS text_hash"
-        )
+        documents.selectExpr("struct(*) AS row", "doc_id", "xxhash64(text) AS text_hash")
+        .selectExpr("row", *key)
         .selectExpr("*", "row_number() OVER (PARTITION BY id, text_hash ORDER BY id) AS repeat")
         .where("repeat = 1")
     )
-    return unpacked(once.join(materialize(firsts), key, "left_semi"))
+    return unpacked(once.join(materialize(firsts), ["id", "text_hash"], "left_semi"))
 
 
 def cheapest_boundary(sets: DataFrame) -> int:
@@ -97,15 +103,25 @@ def cheapest_boundary(sets: DataFrame) -> int:
     return best
 
 
-def _connect(sets: DataFrame, percent: int, boundary: int | None) -> DataFrame:
+def _prepared(
+    documents: DataFrame, words: int, percent: int, boundary: int | None
+) -> tuple[DataFrame, DataFrame, int]:
+    """The documents' sets, those that may link with their ``prefix`` length, and the boundary."""
+    if not 50 < percent <= 100:
+        raise ValueError("percent must be above 50, so that similar sets share two shingles")
+    described, sets = shingle_sets(documents, words, percent)
+    least_overlap = f"({percent} * size + 99) DIV 100"
+    sets = sets.selectExpr("*", f"int(size(shared) - {least_overlap} + 1) AS prefix")
+    return described, sets, cheapest_boundary(sets) if boundary is None else boundary
+
+
+def _connect(sets: DataFrame, percent: int, boundary: int) -> DataFrame:
     """Edges ``low`` and ``high`` that connect exactly the sets that all links would."""
-    sets = sets.selectExpr("*", f"int(size(shared) - ({percent} * size + 99) DIV 100 + 1) AS prefix")
-    boundary = cheapest_boundary(sets) if boundary is None else boundary
     roots = _roots(_verified(_central_pairs(sets, percent), sets, percent))
     rooted = _postings(sets, boundary).join(roots, "set_id", "left")
     entries = rooted.selectExpr("set_id", "size", "nvl(root, set_id) AS root", "postings")
     rest = _verified(_unconnected_pairs(materialize(entries), percent), sets, percent)
-    return rest.unionByName(roots.selectExpr("root AS low", "set_id AS high"))
+    return rest.drop("similarity").unionByName(roots.selectExpr("root AS low", "set_id AS high"))
 
 
 def _roots(edges: DataFrame) -> DataFrame:
@@ -196,9 +212,14 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     pairs = materialize(pairs)
     others = sets.selectExpr("set_id AS other", "size AS other_size", "shared AS other_shared")
     halves = lookup(pairs, sets.select("set_id", "size", "shared"), "set_id", "other")
-    overlap = "size(array_intersect(shared, other_shared))"
-    return materialize(
-        lookup(halves, others, "other", "set_id", counts=pairs.groupBy("other").count())
-        .where(f"{100 + percent}L * {overlap} >= {percent} * (size + other_size)")
-        .selectExpr("least(set_id, other) AS low", "greatest(set_id, other) AS high")
+    overlaps = materialize(
+        lookup(halves, others, "other", "set_id", counts=pairs.groupBy("other").count()).selectExpr(
+            "least(set_id, other) AS low",
+            "greatest(set_id, other) AS high",
+            "size(array_intersect(shared, other_shared)) AS common",
+            "size + other_size - common AS either",
+        )
+    )
+    return overlaps.where(f"100L * common >= {percent} * either").selectExpr(
+        "low", "high", "common / either AS similarity"
     )

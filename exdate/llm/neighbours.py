@@ -103,7 +103,8 @@ def _without_spare_copies(rows: DataFrame, k: int) -> DataFrame:
 def _sample(rows: DataFrame, sample_rows: int, seed: int) -> pa.Table:
     drawn = rows.selectExpr("*", f"{uniform(str(seed), 'vec_id')} AS draw")
     likely = drawn.where(f"draw < {(1.1 * sample_rows + 50) / rows.count()}D")
-    return materialize(likely.dropDuplicates(["vec_id"]).orderBy("draw").limit(sample_rows)).toArrow()
+    once = likely.dropDuplicates(["vec_id"])
+    return materialize(once.orderBy("draw").limit(sample_rows)).toArrow()
 
 
 def _leaves_needed(forest: Forest, rows: DataFrame, trial: pa.Table, k: int, recall: float) -> int:

@@ -34,11 +34,12 @@ def pack_best_two_fit(pieces: DataFrame, capacity: int = 4096, identity: str = "
     rows = materialize(
         pieces.selectExpr("struct(*) AS row", "length", f"xxhash64({identity}) AS identity")
     )
-    if not rows.where(f"length IS NULL OR length NOT BETWEEN 1 AND {capacity}").isEmpty():
-        raise ValueError(f"every piece must have from 1 to {capacity} tokens")
     counts = np.zeros(capacity + 1, np.int64)
-    for length, count in rows.groupBy("length").count().collect():
+    fitting = F.expr(f"if(length BETWEEN 1 AND {capacity}, length, 0)")
+    for length, count in rows.groupBy(fitting).count().collect():
         counts[length] = count
+    if counts[0]:
+        raise ValueError(f"every piece must have from 1 to {capacity} tokens")
     places = pieces.sparkSession.createDataFrame(_places(counts))
     placed = (
         numbered(rows, "length", "identity", "rank")

@@ -53,7 +53,7 @@ def fit_span_model(
     sample = (
         _prepared(labelled, "spans")
         .selectExpr("xxhash64(text) AS draw", "spans", f"explode({_all_matches(CANDIDATES)}) AS c")
-        .selectExpr("draw", f"int({is_true} <=> true) AS label", "c.kind", f"{_feature_array('c')} f")
+        .selectExpr("draw", f"int({is_true} <=> true)", "c.kind", f"{_feature_array('c')} AS f")
         .orderBy("draw", "f")
         .limit(sample_rows)
     )

@@ -16,7 +16,7 @@ from exdate.llm.sql_text import constant
 
 # Shapes that are personal wherever they stand, unless a harmless cue introduces them.
 EVIDENT = {
-    "email": "~~~~ [at] ~~~~~ [dot] ~~~|~~.~~~(at)~~~~~~.~~|~~~## (at) ~~~~ (dot) ~~|~~~[at]~~~.~~~",
+    "email": "~~~~ [at] ~~~~ [dot] ~~~|~~.~~~(at)~~~~~~.~~|~~~## (at) ~~~~ (dot) ~~|~~~[at]~~~.~~~",
     "ip": "2%%%:%%%:%%%%:%:%%:%%%%:%%%:%%%%|2%%%:%%%%::%%%:%|fe80::%%%%:%%%%:%%%%:%%%%|2%%%:%%%::#",
     "card": "###############!|#### #### #### ###!|####-####-####-###!|3#############!",
     "phone": "+# (###) ###-####|(###) ###-####|###-###-####|+## ### ### ####|###.###.####",
@@ -68,7 +68,9 @@ def generated_examples(spark: SparkSession, rows: int = 6000) -> DataFrame:
         )
         .selectExpr("*", f"if(v RLIKE '[!?]', {good_digit}[0], 0) AS d")
         .selectExpr("*", "translate(v, '!?', concat(d, (d + 3) % 10)) AS value")
-        .selectExpr("concat(before, value, after) AS text", f"nvl2(kind, array({span}), array()) spans")
+        .selectExpr(
+            "concat(before, value, after) AS text", f"nvl2(kind, array({span}), array()) AS spans"
+        )
     )
 
 

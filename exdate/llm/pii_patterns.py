@@ -79,12 +79,14 @@ CANDIDATES = (
         r"(?i)(?<![\w.%+-])[\w.%+-]++ ?[\[(]at[\])] ?[\w-]++(?:(?:\.| ?[\[(]dot[\])] ?)[\w-]++)*+",
         "has_spelled_at",
     ),
-    Pattern("ip", r"(?<![\w:])(?=[A-Fa-f:]{0,38}[0-9])(?:\p{XDigit}{0,4}+:){2,7}+\p{XDigit}{1,4}\b"),
+    Pattern(
+        "ip", r"(?<![\w:])(?=[A-Fa-f:]{0,38}[0-9])(?:\p{XDigit}{0,4}+:){2,7}+\p{XDigit}{1,4}\b"
+    ),
     Pattern("card", r"(?<![0-9])[0-9]{4}(?:[ -]?[0-9]{4}){2}[ -]?[0-9]{1,7}+(?![0-9])"),
     Pattern(
         "phone",
-        r"(?<![0-9])(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{2,4}\)|[0-9]{2,4})[ .-]?[0-9]{3}[ .-]?[0-9]{4}"
-        r"(?![0-9])",
+        r"(?<![0-9])(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{2,4}\)|[0-9]{2,4})"
+        r"[ .-]?[0-9]{3}[ .-]?[0-9]{4}(?![0-9])",
     ),
     Pattern("phone", r"(?<![0-9])[0-9](?:[ ./-]?[0-9]){6,13}+(?![0-9])"),
     Pattern("iban", r"[A-Z](?<!\w.)[A-Z][0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[0-9]{1,3})?\b"),

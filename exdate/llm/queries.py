@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from exdate.functions.expressions import texts
+from exdate.functions.expressions import exprs, texts
 from exdate.llm import (
     jaccard,
     language,
@@ -46,9 +46,9 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     found = pii.find_personal_data(read_table(spark, data_dir, "documents"), model)
 
     def listed(spans: str) -> str:
-        by_kind = f"flatten(transform(array({texts(KINDS)}), k -> filter({spans}, s -> s.kind = k)))"
+        by_kind = f"transform(array({texts(KINDS)}), k -> filter({spans}, s -> s.kind = k))"
         entry = "concat(s.kind, ':', s.start, ':', s.stop)"
-        return f"array_join(transform({by_kind}, s -> {entry}), ',')"
+        return f"array_join(transform(flatten({by_kind}), s -> {entry}), ',')"
 
     return found.selectExpr("doc_id", "spans", "filter(spans, s -> s.certain) AS base").selectExpr(
         "doc_id",
@@ -91,7 +91,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each document loses when all repeated strings of 200 bytes go, and a hash of the rest."""
+    """What each document loses when repeated strings of 200 bytes go, and a hash of the rest."""
     return repeats.remove_repeats(read_table(spark, data_dir, "documents"), window=200).selectExpr(
         "doc_id",
         "n_bytes",
@@ -102,17 +102,16 @@ def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each piece of each document lies in the training sequences."""
-    return packing_plan(read_table(spark, data_dir, "documents"))
+    """Where each piece of each document lies in the training sequences, and its ids' checksum."""
+    pieces = token_pieces(read_table(spark, data_dir, "documents"))
+    return packing.pack_best_two_fit(pieces.drop("ids"), SEQUENCE_TOKENS)
 
 
-def packing_plan(documents: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
-    """The documents' pieces with their places, and a checksum in place of their token ids."""
+def token_pieces(documents: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
+    """The documents as pieces that fit a sequence, with their token ``ids`` and a checksum."""
     path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    pieces = tokens.cut_into_pieces(documents, path, SEQUENCE_TOKENS).selectExpr(
-        "doc_id", "piece", "start", "length", "crc32(ids) AS ids_crc32"
-    )
-    return packing.pack_best_two_fit(pieces, SEQUENCE_TOKENS)
+    pieces = tokens.cut_into_pieces(documents, path, SEQUENCE_TOKENS)
+    return pieces.selectExpr("*", "crc32(ids) AS ids_crc32")
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,12 +139,18 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         shards=16,
     )
     return sharded.selectExpr(
-        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
+        "doc_id",
+        "size",
+        "text_crc32",
+        "'bytes' AS law",
+        "shard",
+        "slot",
+        "int(NULL) AS grown_shard",
     )
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's chance and fate in a half-size mix with flatter sources, languages, topics."""
+    """Each document's chance and fate in a mix of half the tokens with flatter ``MARGINS``."""
     documents = read_table(spark, data_dir, "documents")
     described = with_topics(documents).select("doc_id", *MARGINS, "n_tokens")
     return flattened_mix(materialize(described))
@@ -159,5 +164,6 @@ def with_topics(documents: DataFrame) -> DataFrame:
 
 def flattened_mix(described: DataFrame) -> DataFrame:
     """Mix the result of ``with_topics`` to tempered shares of sources, languages and topics."""
-    targets = mixing.tempered_targets(described, MARGINS, "n_tokens")
-    return mixing.mix(described, targets, "n_tokens", identity="doc_id, n_tokens")
+    totals = materialize(described.groupBy(*MARGINS).agg(*exprs("sum(n_tokens) AS n_tokens")))
+    targets = mixing.tempered_targets(totals, MARGINS, "n_tokens")
+    return mixing.mix(described, targets, "n_tokens", identity="doc_id, n_tokens", totals=totals)

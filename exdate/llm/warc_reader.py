@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from exdate.llm.frames import shuffle_partitions
 from exdate.llm.zip_members import STORED, list_members, read_lines
 from exdate.session import ship_by_value
 from exdate.sources.folders import connect
@@ -80,7 +81,7 @@ def read_records(index: DataFrame) -> DataFrame:
     comes back with an ``error`` and nothing else.
     """
     ranges = index.select("package", "start", "length")
-    tasks = int(index.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(index)
     return (
         ranges.repartition(tasks, "package", F.expr(f"start DIV {_REQUEST_BYTES}"))
         .sortWithinPartitions("package", "start")

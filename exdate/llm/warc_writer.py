@@ -81,9 +81,7 @@ def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     return (
         lookup(payloads, repeated, "digest", "page_id, url", "left", counts=repeated)
         .selectExpr("*", "if(first_id <=> page_id, NULL, first_id) AS original")
-        .selectExpr(
-            "page_id", "url", "digest", "size", "original", "nvl2(original, X'', payload) AS payload"
-        )
+        .selectExpr("* EXCEPT (payload, first_id, count)", "nvl2(original, X'', payload) payload")
     )
 
 
@@ -156,4 +154,5 @@ def _sort_key(url: str) -> str:
 
 
 def _resource(path: str, sha256: str, size: int) -> dict:
-    return {"name": path.rpartition("/")[2], "path": path, "hash": f"sha256:{sha256}", "bytes": size}
+    name = path.rpartition("/")[2]
+    return {"name": name, "path": path, "hash": f"sha256:{sha256}", "bytes": size}

@@ -38,7 +38,7 @@ def odd_rows(rng: random.Random) -> list[tuple[int | None, str | None]]:
         (-2, ""),
         (-3, " \t\r\n "),
         (-4, "\n".join(prose(rng, 20) for _ in range(1500))),
-        (-5, "ÉTÉ 😀 ﻿日本語 x\x00y"),
+        (-5, "ÉTÉ 😀 \ufeff日本語\u00a0x\x00y"),
         repeated,
         repeated,
         (-7, prose(rng, 30)),
@@ -50,7 +50,8 @@ def odd_rows(rng: random.Random) -> list[tuple[int | None, str | None]]:
 
 def frame(spark, rows, schema: pa.Schema = DOCUMENT, clashing: str = ""):
     """The rows as a DataFrame, with a further column for each of the ``clashing`` names."""
-    table = pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    table = pa.Table.from_pylist(records, schema)
     return spark.createDataFrame(table).withColumns(dict.fromkeys(clashing.split(), F.lit("own")))
 
 

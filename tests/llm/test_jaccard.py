@@ -4,17 +4,24 @@ from itertools import combinations
 
 import pytest
 
-from exdate.llm.jaccard import cheapest_boundary, drop_near_duplicates, similarity_components
+from exdate.llm.jaccard import (
+    cheapest_boundary,
+    drop_near_duplicates,
+    similar_pairs,
+    similarity_components,
+)
 from exdate.llm.shingles import HASH_BITS, RANK_SCALE
 from tests.llm.corpora import edited, frame, odd_rows, prose, unordered
 
 
+def shingles(text, size):
+    words = re.findall(rb"[^ \t-\r]+", (text or "").encode().lower())
+    starts = range(max(len(words) - size + 1, bool(words)))
+    return frozenset(tuple(words[i : i + size]) for i in starts)
+
+
 def brute_force(rows, size, percent):
-    sets = []
-    for _, text in rows:
-        words = re.findall(rb"[^ \t-\r]+", (text or "").encode().lower())
-        starts = range(max(len(words) - size + 1, bool(words)))
-        sets.append({tuple(words[i : i + size]) for i in starts})
+    sets = [shingles(text, size) for _, text in rows]
     labels = list(range(len(rows)))
     for (i, a), (j, b) in combinations(enumerate(sets), 2):
         if a and labels[i] != labels[j] and 100 * len(a & b) >= percent * len(a | b):
@@ -32,7 +39,8 @@ def corpus():
     base, passage, chain = prose(rng, 90), prose(rng, 50), [prose(rng, 70)]
     for _ in range(12):
         chain.append(edited(rng, chain[-1], 1))
-    texts = [base.upper()] * 140 + [edited(rng, base, rng.randint(1, 4)) for _ in range(160)] + chain
+    texts = [base.upper()] * 140 + [edited(rng, base, rng.randint(1, 4)) for _ in range(160)]
+    texts += chain
     texts += [f"{passage} {prose(rng, rng.randint(1, 12))}" for _ in range(30)]
     texts += [" ".join(rng.choices("abc", k=rng.randint(1, 9))) for _ in range(80)]
     rng.shuffle(texts)
@@ -49,10 +57,23 @@ def test_components_match_brute_force_at_any_boundary(spark, words, percent, bou
     )
 
 
+def test_the_join_finds_every_link_between_light_and_heavy_sets(spark):
+    texts = [text for _, text in corpus()]
+    members, links = similar_pairs(frame(spark, list(enumerate(texts))), 3, 80, boundary=10)
+    sets = {row.set_id: shingles(texts[row.doc_id], 3) for row in members.collect()}
+    assert set(sets.values()) == {shingles(text, 3) for text in texts}
+    assert sorted(links.collect()) == [
+        (low, high, len(a & b) / len(a | b))
+        for (low, a), (high, b) in combinations(sorted(sets.items()), 2)
+        if 100 * len(a & b) >= 80 * len(a | b)
+    ]
+
+
 def test_short_prefixes_of_common_shingles_are_light(spark):
     def sets(log_frequency):
         shingle = (log_frequency * RANK_SCALE) << HASH_BITS
-        return spark.range(1, 60).selectExpr("int(id) prefix", f"array_repeat({shingle}, 60) shared")
+        shared = f"array_repeat({shingle}, 60) AS shared"
+        return spark.range(1, 60).selectExpr("int(id) AS prefix", shared)
 
     assert cheapest_boundary(sets(1)) == 0
     assert cheapest_boundary(sets(10)) == 19

@@ -29,7 +29,8 @@ def one_bin_at_a_time(lengths, capacity):
         pairs = [pair for pair in combinations(left, 2) if content[-1] < sum(pair) <= room]
         if pairs:
             pair = max(pairs, key=lambda pair: (sum(pair), min(pair)))
-            left = sorted((Counter([*left, content.pop()]) - Counter(pair)).elements(), reverse=True)
+            unpacked = Counter([*left, content.pop()]) - Counter(pair)
+            left = sorted(unpacked.elements(), reverse=True)
             content += pair
         yield sorted(content)
 
@@ -53,7 +54,7 @@ def test_the_plan_equals_packing_one_bin_at_a_time(seed):
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_encoding_by_word_changes_no_id(name):
     rng, tokenizer = random.Random(10), Tokenizer.from_file(tokenizer_path(name))
-    parts = [*" \n\t\x0b\x1c\x85 .,!#*'1ÉßÿµİΣJ̌́😀", "'s", "The", "ab", "<|endoftext|>"]
+    parts = [*" \n\t\x0b\x1c\x85\u00a0.,!#*'1ÉßÿµİΣJ\u030c\u0301😀", "'s", "The", "ab", "<|endoftext|>"]
     texts = ["".join(rng.choices(parts, k=rng.randint(0, 30))) for _ in range(1500)]
     ids, bounds = Encoder(tokenizer).encode(pa.array(texts))
     assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == [
@@ -71,7 +72,8 @@ def test_every_token_lands_once_in_gapless_sequences(spark):
     expected = []
     for doc_id, text in rows:
         ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 1], "<u4")
-        expected += [(doc_id, i // 64, i, ids[i : i + 64].tobytes()) for i in range(0, len(ids), 64)]
+        for start in range(0, len(ids), 64):
+            expected.append((doc_id, start // 64, start, ids[start : start + 64].tobytes()))
     assert unordered((*row[:3], bytes(row.ids)) for row in found) == unordered(expected)
     sequences = defaultdict(bytes)
     for row in found:

@@ -11,7 +11,7 @@ from tests.llm.corpora import frame, odd_rows
 
 # All addresses, numbers and keys in this file are made up for the tests.
 REDACTIONS = {
-    "😀 ﻿a.b@example.org﻿, 10.0.0.1!": "😀 ﻿<EMAIL>﻿, <IP>!",
+    "😀 \ufeffa.b@example.org\ufeff, 10.0.0.1!": "😀 \ufeff<EMAIL>\ufeff, <IP>!",
     "pay 4111 1111 1111 1111 or +1 (555) 555-0100.": "pay <CARD> or <PHONE>.",
     "so 4111111111111111 4111111111111111 twice": "so <CARD> <CARD> twice",
     "at +1 (826) 555-0181 192.168.223.204 now": "at <PHONE> <IP> now",
@@ -66,9 +66,11 @@ def test_trees_learn_an_interaction_and_score_alike_in_sql(spark):
 
 def test_certain_spans_are_those_of_the_plain_patterns(spark, model):
     rng = random.Random(3)
-    parts = [*"@.. -+(é😀\na", "1", "25", "007", "256", "4111111111111111", "x@y.z", "1.2.3", "+49 30"]
+    parts = [*"@.. -+(é😀\na", "1", "25", "007", "256", "4111111111111111"]
+    parts += ["x@y.z", "1.2.3", "+49 30"]
     rows = [(i, "".join(rng.choices(parts, k=40))) for i in range(400)] + odd_rows(rng)
-    found = find_personal_data(frame(spark, rows, clashing="row found spans has_at"), model).collect()
+    documents = frame(spark, rows, clashing="row found spans has_at")
+    found = find_personal_data(documents, model).collect()
     assert len(found) == len(rows)
     for row in found:
         assert sorted(s[:3] for s in row.spans if s.certain) == certain_spans(row.text)
@@ -77,8 +79,8 @@ def test_certain_spans_are_those_of_the_plain_patterns(spark, model):
 
 
 def test_context_decides_and_long_runs_do_no_harm(spark, model):
-    expected = REDACTIONS | {text: text for text in HARMLESS}
-    expected |= {text: text for text in ("1" * 100_000, "a" * 100_000 + "@", "1." * 3 + "x." * 50_000)}
+    runs = ["1" * 100_000, "a" * 100_000 + "@", "1." * 3 + "x." * 50_000]
+    expected = REDACTIONS | {text: text for text in HARMLESS + runs}
     expected["é a@b.cc " * 5000] = "é <EMAIL> " * 5000
     found = find_personal_data(frame(spark, list(enumerate(expected))), model)
     assert dict(found.select("text", "redacted").collect()) == expected

@@ -43,7 +43,8 @@ def corpus(tmp_path_factory):
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, corpus, tmp_path):
     packed = corpus_pipeline.run(spark, corpus, str(tmp_path)).collect()
-    stored = [pq.read_table(tmp_path / f"{name}.parquet") for name, _ in corpus_pipeline.STAGES[:-1]]
+    names = [name for name, _ in corpus_pipeline.STAGES[:-1]]
+    stored = [pq.read_table(tmp_path / f"{name}.parquet") for name in names]
     assert all(table.schema.equals(COLUMNS) for table in stored)
     identified, distinct, redacted, mixed = (table["doc_id"].to_pylist() for table in stored)
     assert set(range(202)) <= set(identified) and not {202, -1, -2, -3} & set(identified)

@@ -43,7 +43,8 @@ def test_removal_matches_brute_force_however_families_are_divided(spark, window,
     rng = random.Random(6)
     base, passage = prose(rng, 200, "fr"), prose(rng, 100)
     texts = [base] * 150 + [edited(rng, base, 4) for _ in range(20)]
-    texts += [f"{prose(rng, 9)} {passage[i : i + window + 3]}{prose(rng, 9)}" for i in range(0, 60, 3)]
+    for start in range(0, 60, 3):
+        texts.append(f"{prose(rng, 9)} {passage[start : start + window + 3]}{prose(rng, 9)}")
     texts += [f"{i}{'q' * (window - 1)}{i}" for i in range(9)]
     texts += ["z" * window, "y" * (window + 1), "ab" * 400, passage[300:] * 2]
     halves = prose(rng, 100)[:window]

@@ -49,7 +49,8 @@ def test_members_are_located_through_either_directory(monkeypatch, zip64):
 def test_pages_come_back_whole_and_copies_as_revisits(spark, tmp_path):
     rng = random.Random(4)
     copied = "<p>\r\n\r\nWARC/1.1\r\n\r\n</p>"
-    pages = [(i, f"http://example.org/{i}", prose(rng, 80) if i % 2 else copied) for i in range(600)]
+    bodies = [prose(rng, 80) if i % 2 else copied for i in range(600)]
+    pages = [(i, f"http://example.org/{i}", html) for i, html in enumerate(bodies)]
     pages += [(i, rng.choice([None, "a b\r\nX: é"]), text) for i, text in odd_rows(rng)]
     table = frame(spark, pages, PAGE, "digest size payload")
     packages = write_packages(table, str(tmp_path), min_revisit_bytes=1, package_bytes=50_000)
