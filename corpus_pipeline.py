@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from exdate.llm import jaccard, language, pii, queries
+from exdate.llm import jaccard, language, packing, pii, queries
 from exdate.llm.frames import unpacked
 from exdate.llm.pii_examples import generated_examples
 from exdate.session import output_folder
@@ -34,7 +34,8 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Replace personal data with tags and recount ``n_chars``; no document goes."""
     model = pii.fit_span_model(generated_examples(spark))
     found = pii.find_personal_data(docs.selectExpr("struct(*) AS row", "text"), model)
-    return _replacing(found, "text", "redacted").withColumn("n_chars", F.length("text").cast("long"))
+    redacted = _replacing(found, "text", "redacted")
+    return redacted.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,8 +45,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every document in a sequence of at most 4096 tokens."""
-    return queries.packing_plan(docs)
+    """Tokenize the documents, and place each piece's ``ids`` in a sequence of 4096 at most."""
+    return packing.pack_best_two_fit(queries.token_pieces(docs), queries.SEQUENCE_TOKENS)
 
 
 STAGES = [
