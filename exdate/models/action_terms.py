@@ -100,8 +100,9 @@ def _with_options(events: DataFrame, options: DataFrame) -> DataFrame:
         .groupBy(*exprs("col AS octave"))
         .agg(*exprs("sort_array(collect_list(option)) AS options"))
     )
-    drop = "floor(log2(try_divide(prior_close, implied_prev_close))) AS octave"
-    return salted_join(events.selectExpr("*", drop), by_octave, ["octave"], hash_salt("ticker"), "left")
+    drop = "try_divide(prior_close, implied_prev_close)"
+    events = events.selectExpr("*", f"floor(log2({drop})) AS octave")
+    return salted_join(events, by_octave, ["octave"], hash_salt("ticker"), "left")
 
 
 def _propose(events: DataFrame, model: TermsModel) -> DataFrame:

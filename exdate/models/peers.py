@@ -26,6 +26,9 @@ ship_by_value(__name__)
 # A day dominates a unit vector when its entry is at least this large.
 _DOMINANT_ENTRY = 0.35
 
+# A draw from [0, 1) for each ticker.
+_LOT = f"shiftrightunsigned(xxhash64(ticker), 11) / {double(2**53)}"
+
 _PEER_SCHEMA = "ticker STRING, peer STRING, similarity DOUBLE, closeness DOUBLE"
 
 
@@ -40,7 +43,7 @@ def similar_tickers(
 
     A cell is searched in full. One that outgrows ``tile_size`` is cut into tiles for several tasks.
     """
-    rows = checkpoint(vectors.rows.selectExpr("ticker", "vector", f"{_lot('ticker')} AS lot"))
+    rows = checkpoint(vectors.rows.selectExpr("ticker", "vector", f"{_LOT} AS lot"))
     # One more than needed, as a ticker meets itself.
     wanted = max(probes, peers + 1)
 
@@ -56,13 +59,10 @@ def similar_tickers(
     return _ranked(found.where("ticker != peer"), "similarity", peers).drop("closeness")
 
 
-def _lot(ticker: str) -> str:
-    return f"shiftrightunsigned(xxhash64({ticker}), 11) / {double(2**53)}"
-
-
 def _layers(rows: DataFrame, count: int, cell_size: int, wanted: int) -> list[float]:
     """The greatest lot in each layer, from the top one, which holds ``wanted`` tickers or more."""
-    (least,) = rows.select("lot").orderBy("lot").limit(wanted).selectExpr("nvl(max(lot), 1)").first()
+    lowest = rows.select("lot").orderBy("lot").limit(wanted)
+    (least,) = lowest.selectExpr("nvl(max(lot), 1)").first()
     shares = [1.0]
     while shares[0] * count > cell_size and shares[0] > least:
         shares.insert(0, max(shares[0] / cell_size, least))

@@ -101,7 +101,7 @@ def attach_actions(bars: DataFrame, actions: DataFrame, totals: Totals | None =
 
 
 def attach_terms(bars: DataFrame, actions: DataFrame, totals: Totals | None = None) -> DataFrame:
-    """``attach_actions`` for any kind of ``action``: a struct that sorts in order of application."""
+    """``attach_actions`` for any kind of ``action``: a struct that sorts as it applies."""
     totals = {"n_actions": F.sum, **(totals or {})}
     timeline = bars.selectExpr("*", "true AS is_bar").unionByName(
         _timeline_entries(actions, totals), allowMissingColumns=True

@@ -18,7 +18,7 @@ _BAND = "floor(asinh(signal) * 1000)"
 
 
 def momentum_portfolios(periods: DataFrame, lookback: int = 6, groups: int = 5) -> DataFrame:
-    """Each month's ``quintile`` by growth over the ``lookback`` months before, from ``period_returns``.
+    """Each month's ``quintile`` by ``period_returns`` over the ``lookback`` months before.
 
     This is done once per ``basis``: on ``total`` growth, and on ``price`` growth alone. A member
     without a return in the month is held at its price. ``n_entered`` counts the new members.
@@ -89,4 +89,5 @@ def _ranked(signals: DataFrame) -> DataFrame:
         )
     )
     place = "row_number() OVER (PARTITION BY basis, month_start, band ORDER BY signal, ticker)"
-    return banded.join(offsets, [*_MONTH, "band"]).selectExpr("*", f"below + {place} - 1 AS position")
+    located = banded.join(offsets, [*_MONTH, "band"])
+    return located.selectExpr("*", f"below + {place} - 1 AS position")

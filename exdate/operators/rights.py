@@ -16,11 +16,9 @@ def adjust_for_rights(adjusted: DataFrame, issues: DataFrame) -> DataFrame:
     An offer needs a positive number of shares and a price that is not negative. Offers land as
     actions do, and apply after the bar's cash and bonus shares, by ex-date and then by id.
     """
-    offers = issues.where(
-        f"{finite('rights_per_10')} > 0 AND {finite('subscription_price')} >= 0"
-    ).selectExpr(
-        "ticker", "ex_date", "struct(ex_date, issue_id, rights_per_10, subscription_price) AS action"
-    )
+    sound = f"{finite('rights_per_10')} > 0 AND {finite('subscription_price')} >= 0"
+    terms = "struct(ex_date, issue_id, rights_per_10, subscription_price)"
+    offers = issues.where(sound).selectExpr("ticker", "ex_date", f"{terms} AS action")
     paid_in = "offer.subscription_price * offer.rights_per_10 / 10"
     step = f"(price, offer) -> (price + {paid_in}) / (1 + offer.rights_per_10 / 10)"
     restated_pct = finite(true_return("close_price", "prev_close"))

@@ -61,7 +61,7 @@ def read_folder(
 
 
 def list_files(spark: SparkSession, path: str, folders: Iterable[str]) -> DataFrame:
-    """The ``file_path`` of every file in those folders, also the ones that Spark takes as hidden."""
+    """The ``file_path`` of every file in those folders, even if Spark would take it as hidden."""
     files, root = connect(Folder(spark, path).uri())
     return _paths(
         spark,

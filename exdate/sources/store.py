@@ -168,8 +168,8 @@ class StoredTable:
             kept = self._compacted(latest)
         dated_by = latest.dated_by if kept else self._dated_by
         schema = rows.drop("_removed").schema.jsonValue()
-        if kept:
-            schema["fields"] += [f for f in latest.schema["fields"] if f["name"] not in rows.columns]
+        earlier = latest.schema["fields"] if kept else []
+        schema["fields"] += [field for field in earlier if field["name"] not in rows.columns]
         commit = _Commit(
             version=latest.version + 1 if latest else 1,
             folders=[*kept, self._write_folder(rows, dated_by, options)],

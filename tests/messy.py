@@ -47,11 +47,12 @@ def messy_tables(seed: int = 1, seq_step: int = 1) -> dict[str, list[dict]]:
     ]
     for rows in tables.values():
         rng.shuffle(rows)
+    offered = [day + timedelta(shift) for day in days[::9] for shift in range(-2, 2)]
     tables["rights_issues"] = [
         {
             "issue_id": issue_id,
             "ticker": rng.choice([*TICKERS, "no_bars"]),
-            "ex_date": _spoil(rng, rng.choice(days[::9]) + timedelta(rng.randint(-2, 1)), 0.1, [None]),
+            "ex_date": _spoil(rng, rng.choice(offered), 0.1, [None]),
             "rights_per_10": _spoil(rng, rng.uniform(1, 5), 0.2),
             "subscription_price": _spoil(rng, rng.uniform(1, 20), 0.2),
         }

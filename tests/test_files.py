@@ -75,7 +75,8 @@ def test_unrequested_files_are_not_opened(spark, root):
     strict = spark.newSession()
     strict.conf.set("spark.sql.sources.binaryFile.maxLength", "30")
     requested = strict.sql("SELECT '000002' AS ticker")
-    bars = adjust_price_files(strict, requested, *(str(root / f) for f in ("origin", "fhps", "out")))
+    folders = [str(root / name) for name in ("origin", "fhps", "out")]
+    bars = adjust_price_files(strict, requested, *folders)
     assert_rows(bars.select("ticker", "close_price"), [("000002", 1)])
 
 

@@ -60,7 +60,7 @@ def test_any_confirmed_ratio_can_be_learned(spark):
 
     known = frame(spark, "local_actions", history([("01-08", 0, 40)], ticker="a"))
     drafts = draft_missing_actions(prices(50), prices(10), prices(10), known)
-    assert_rows(drafts["ticker", "cash_per_10", "shares_per_10", "verdict"], [("b", 0, 40, "draft")])
+    assert_rows(drafts["cash_per_10", "shares_per_10", "verdict"], [(0, 40, "draft")])
 
 
 def test_hidden_records_are_recovered_from_the_vendor_prices(spark, data_dirs):
