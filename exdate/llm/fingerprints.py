@@ -147,25 +147,28 @@ def _summed(entries: str) -> str:
 
 def _peeled(cells: str) -> str:
     """Take out all lone digests at once, again and again: the ``found`` and the ``cells`` left."""
-    lone = (
-        "array_distinct(transform(filter(_state.cells, "
-        f"_c -> abs(_c.count) = 1 AND _c.proof = {_proof('_c.digest')}), "
-        "_c -> struct(_c.digest AS digest, _c.count AS count)))"
-    )
-    undo = _entries("_i.digest", "-_i.count", "_width")
+
+    def lone(count: int) -> str:
+        is_pure = f"_c.count = {count} AND _c.proof = {_proof('_c.digest')}"
+        # Spark finds distinct numbers by hashing, but distinct structs by comparing all pairs.
+        pure = f"filter(_state.cells, _c -> {is_pure})"
+        item = f"struct(_d AS digest, {count} AS count)"
+        return f"transform(array_distinct({pure}.digest), _d -> {item})"
 
     def without(items: str) -> str:
+        undo = _entries("_i.digest", "-_i.count", "_width")
         undone = f"flatten(transform({items}, _i -> {undo}))"
         return (
             f"struct({_summed(f'concat(_state.cells, {undone})')} AS cells, "
             f"concat(_state.found, {items}) AS found, size({items}) > 0 AS moving)"
         )
 
+    one_pass = let(f"concat({lone(1)}, {lone(-1)})", without)
     return (
         f"aggregate(sequence(1, {_PEELING_PASSES}), "
         f"struct({cells} AS cells, CAST(array() AS {_ITEMS}) AS found, true AS moving), "
-        f"(_state, _pass) -> if(_state.moving AND size(_state.cells) > 0, {let(lone, without)}, "
-        "_state), _state -> if(size(_state.cells) = 0, _state.found, NULL))"
+        f"(_state, _pass) -> if(_state.moving AND size(_state.cells) > 0, {one_pass}, _state), "
+        "_state -> if(size(_state.cells) = 0, _state.found, NULL))"
     )
 
 
