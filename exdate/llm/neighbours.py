@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -37,30 +38,34 @@ _MATCH = "query_id BIGINT, vec_id BIGINT, score DOUBLE"
 _ROUNDING = 1e-12
 
 
-def nearest_neighbours(
+@dataclass(frozen=True)
+class Index:
+    """``rows`` with their ``leaves``, and how many leaves a search for ``k`` rows must visit."""
+
+    forest: Forest
+    rows: DataFrame
+    k: int
+    n_leaves: int
+
+
+def build_index(
     rows: DataFrame,
-    queries: DataFrame,
     k: int = 5,
     trees: int = 8,
     recall: float = 0.98,
     sample_rows: int = 16_384,
     seed: int = 0,
-) -> DataFrame:
-    """Each query's ``k`` nearest rows found, as ``query_id``, ``rank``, ``vec_id`` and ``score``.
-
-    Both tables have ``vec_id`` and ``embedding``; other columns are ignored. Enough leaves are
-    searched for trial queries to find ``recall`` of their true neighbours. The score is the exact
-    cosine, ties go to the smaller id, and a query never finds its own id.
+) -> Index:
+    """Index every ``vec_id`` and ``embedding``, so that trial queries reach ``recall``.
 
     Rows take no part if their id is null or their vector is null, zero or holds a null or
-    non-finite number. Short vectors are padded with zeros. An id that is repeated counts once,
-    with its best score.
+    non-finite number. Short vectors are padded with zeros, and other columns are ignored.
     """
-    rows, queries = _usable(rows), _usable(queries)
-    both = rows.selectExpr("1 AS n", "vector").union(queries.selectExpr("0", "vector"))
-    n_rows, dimension = both.selectExpr("sum(n)", "max(size(vector))").first()
+    rows = _usable(rows)
+    n_rows, dimension = rows.selectExpr("count(*)", "max(size(vector))").first()
     if not n_rows:
-        return _best(rows.sparkSession.createDataFrame([], _MATCH), k)
+        bare = Forest.fit(np.zeros((0, 1)), trees, 1, seed)
+        return Index(bare, rows.selectExpr("*", "array(0) AS leaves"), k, 1)
     rows = materialize(_without_spare_copies(_padded(rows, dimension), k))
     sample = _sample(rows, sample_rows, seed)
     depth = min(max(int(math.log2(n_rows) / 2), 1), MAX_DEPTH)
@@ -72,14 +77,27 @@ def nearest_neighbours(
         leaves = forest.leaves(_unit(_matrix(vectors)))
         return pa.FixedSizeListArray.from_arrays(leaves.ravel(), trees).cast(pa.list_(pa.int32()))
 
+    return Index(forest, materialize(rows.withColumn("leaves", own_leaves("vector"))), k, n_leaves)
+
+
+def nearest_neighbours(index: Index, queries: DataFrame) -> DataFrame:
+    """Each query's ``k`` nearest rows found, as ``query_id``, ``rank``, ``vec_id`` and ``score``.
+
+    The score is the exact cosine, ties go to the smaller id, and a query never finds its own id.
+    An id that is repeated counts once, with its best score. Queries take part as rows do, unless
+    they are longer than every indexed vector.
+    """
+    forest, k, n_leaves = index.forest, index.k, index.n_leaves
+    dimension = forest.normals.shape[-1]
+
     @F.arrow_udf("ARRAY<INT>")
     def probed_leaves(vectors: pa.Array) -> pa.Array:
         probes = [forest.probe(vector, n_leaves, k + 1) for vector in _unit(_matrix(vectors))]
         return pa.array(probes, pa.list_(pa.int32()))
 
-    index = materialize(rows.withColumn("leaves", own_leaves("vector")))
-    probes = materialize(_padded(queries, dimension).withColumn("leaves", probed_leaves("vector")))
-    return _best(_rank_leaves(index, probes, k), k)
+    queries = _padded(_usable(queries).where(f"size(vector) <= {dimension}"), dimension)
+    probes = materialize(queries.withColumn("leaves", probed_leaves("vector")))
+    return _best(_rank_leaves(index.rows, probes, k), k)
 
 
 def _usable(rows: DataFrame) -> DataFrame:

@@ -37,7 +37,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest neighbours, among all embeddings, of every fiftieth one."""
     embeddings = read_table(spark, data_dir, "embeddings")
-    return neighbours.nearest_neighbours(embeddings, embeddings.where("vec_id % 50 = 0"), k=5)
+    index = neighbours.build_index(embeddings, k=5)
+    return neighbours.nearest_neighbours(index, embeddings.where("vec_id % 50 = 0"))
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:

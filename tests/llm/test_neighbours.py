@@ -14,8 +14,8 @@ VECTOR = pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.float64())})
 
 def search(spark, rows, wanted):
     table = frame(spark, rows, VECTOR, "vector leaf score")
-    found = defaultdict(list)
-    for row in sorted(neighbours.nearest_neighbours(table, table.where(wanted)).collect()):
+    index, found = neighbours.build_index(table), defaultdict(list)
+    for row in sorted(neighbours.nearest_neighbours(index, table.where(wanted)).collect()):
         assert row.rank == len(found[row.query_id]) + 1
         found[row.query_id].append((row.vec_id, row.score))
     return found

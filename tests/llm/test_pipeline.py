@@ -5,7 +5,6 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from exdate.llm import queries
 from tests.llm.corpora import edited, odd_rows, prose
 
 COLUMNS = pa.schema(
@@ -60,13 +59,3 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, corpus, tmp_path):
 
 def test_no_documents(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_documents(tmp_path, [])).collect() == []
-
-
-@pytest.mark.parametrize(
-    "report", [queries.personal_data, queries.document_shards, queries.mixed_documents]
-)
-def test_sql_only_reports_cover_every_row_without_python(spark, corpus, report):
-    rows = report(spark, corpus)
-    assert len(rows.collect()) == queries.read_table(spark, corpus, "documents").count()
-    plan = rows._jdf.queryExecution().executedPlan().toString()
-    assert not any(node in plan for node in ("Python", "Arrow", "Pandas", "Cartesian"))

@@ -7,7 +7,7 @@ import zipfile
 import pyarrow as pa
 import pytest
 
-from exdate.llm.warc_reader import list_packages, read_index, read_records
+from exdate.llm.warc_reader import list_packages, read_index, read_records, resolve_revisits
 from exdate.llm.warc_writer import write_packages
 from exdate.llm.zip_members import list_members, read_lines
 from tests.llm.corpora import frame, odd_rows, prose, unordered
@@ -56,11 +56,13 @@ def test_pages_come_back_whole_and_copies_as_revisits(spark, tmp_path):
     packages = write_packages(table, str(tmp_path), min_revisit_bytes=1, package_bytes=50_000)
     assert packages.count() == list_packages(spark, str(tmp_path)).count() > 2
     assert all(zipfile.ZipFile(path).testzip() is None for path in tmp_path.iterdir())
-    found = read_records(read_index(packages)).selectExpr(
+    records = read_records(read_index(packages))
+    assert records.where(records.payload == copied.encode()).count() == 1
+    found = resolve_revisits(records).selectExpr(
         "bigint(headers['warc-page-id'])", "headers['warc-refers-to-page-id']", "string(payload)"
     )
     assert unordered(found.collect()) == unordered(
-        (i, "0", "") if html == copied and i else (i, None, html or "") for i, _, html in pages
+        (i, "0" if html == copied and i else None, html or "") for i, _, html in pages
     )
 
 
