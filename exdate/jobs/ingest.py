@@ -34,32 +34,40 @@ def validate_deliveries(
     return quarantine.replace(faulty)
 
 
-def parsed_once(records: DataFrame) -> DataFrame:
-    """Keep records for both their table and their quarantine; only the latter needs the line."""
-    line = "if(rejected_for IS NULL AND line IS NOT NULL, '', line) AS line"
-    return checkpoint(records.selectExpr("* EXCEPT (line)", line).drop("modified_at"))
-
-
 def typed_bars(records: DataFrame) -> DataFrame:
     """The bars of price records as they are stored."""
-    return _with_other_columns(csv_reader.read_bars(records), PRICE_HEADERS.values())
+    others = csv_reader.other_columns(PRICE_HEADERS.values())
+    bars = csv_reader.read_bars(records)
+    return bars.selectExpr(*csv_reader.BAR_COLUMNS, f"{others} AS other_columns")
 
 
 def load_price_files(bars: StoredTable, quarantine: StoredTable, files: DataFrame) -> DataFrame:
     """Store and return the bars of the price files; rejected lines go to the quarantine."""
-    records = parsed_once(csv_reader.price_records(files).drop("date_text"))
-    quarantine.replace(csv_reader.rejected(records))
-    return bars.replace(typed_bars(records))
+    records = csv_reader.as_bars(csv_reader.price_records(files))
+    return _load(bars, quarantine, records, csv_reader.BAR_COLUMNS, PRICE_HEADERS.values())
 
 
 def load_action_files(actions: StoredTable, quarantine: StoredTable, files: DataFrame) -> DataFrame:
     """Store and return the actions of the action files; rejected lines go to the quarantine."""
-    records = parsed_once(csv_reader.action_records(files))
-    quarantine.replace(csv_reader.rejected(records))
-    typed = _with_other_columns(csv_reader.read_actions(records), ACTION_HEADERS.values())
-    return actions.replace(typed)
+    records = csv_reader.as_actions(csv_reader.action_records(files))
+    return _load(actions, quarantine, records, csv_reader.ACTION_COLUMNS, ACTION_HEADERS.values())
 
 
-def _with_other_columns(rows: DataFrame, known: Iterable[str]) -> DataFrame:
-    others = csv_reader.other_columns(known)
-    return rows.selectExpr("* EXCEPT (header, cells)", f"{others} AS other_columns")
+def _load(
+    table: StoredTable,
+    quarantine: StoredTable,
+    records: DataFrame,
+    columns: Iterable[str],
+    known_headers: Iterable[str],
+) -> DataFrame:
+    """Parse the records once, and only then split them between the two tables."""
+    others = csv_reader.other_columns(known_headers)
+    parsed = checkpoint(
+        records.selectExpr(
+            *columns,
+            f"nvl2(rejected_for, NULL, {others}) AS other_columns",
+            f"nvl2(rejected_for, struct({', '.join(csv_reader.REJECT_COLUMNS)}), NULL) AS fault",
+        )
+    )
+    quarantine.replace(parsed.where("fault IS NOT NULL").select("fault.*"))
+    return table.replace(parsed.where("fault IS NULL").drop("fault"))

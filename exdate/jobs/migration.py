@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from exdate.functions.expressions import exprs
-from exdate.jobs.ingest import parsed_once
+from exdate.session import checkpoint
 from exdate.sources import csv_reader
 from exdate.sources.folders import list_files, read_files
 from exdate.sources.layout import ACTION_FOLDERS, ANY_CSV, PRICE_FOLDERS
@@ -28,7 +28,7 @@ def migrate_folders(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
         )
 
     paths = list_files(spark, root, _FOLDERS).where(csv_reader.is_ticker_file(_FOLDERS, ANY_CSV))
-    parsed = parsed_once(csv_reader.all_records(read_files(paths, root), ANY_CSV))
+    parsed = checkpoint(csv_reader.all_records(read_files(paths, root), ANY_CSV))
     file = ["file_path", "folder", "ticker", "header"]
     return column_profiles(
         stored("headers", parsed.where("line IS NULL AND usable").select(*file)),

@@ -10,6 +10,7 @@ from exdate.functions.numbers import EPSILON, double
 from exdate.functions.windows import BY_ORDINAL
 from exdate.operators.adjust import adjust_prices, usable_bars
 from exdate.operators.skew import split_groups
+from exdate.session import checkpoint
 
 INDEX_BASE = 1000
 
@@ -81,7 +82,7 @@ def top_movers(adjusted: DataFrame, places: int = 10) -> DataFrame:
 
 def market_beta(adjusted: DataFrame, min_days: int = 30) -> DataFrame:
     """Regress each ticker's daily true return on the market's mean."""
-    moves = usable_bars(adjusted).selectExpr("ticker", "trade_date", "adj_factor - 1 AS y")
+    moves = checkpoint(usable_bars(adjusted).selectExpr("ticker", "trade_date", "adj_factor - 1 y"))
     # One row per calendar date, whatever the number of tickers.
     market = F.broadcast(moves.groupBy("trade_date").agg(*exprs("avg(y) AS x")))
     slope = "if(min(x) < max(x), try_divide(covar_pop(x, y), var_pop(x)), NULL)"

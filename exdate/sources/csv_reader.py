@@ -44,6 +44,10 @@ ACTION_PARSERS = {
     "plan_text": lambda text: f"nullif({text}, '')",
 }
 
+BAR_COLUMNS = ["series", "ticker", "trade_date", "row_no", "close_price", "vendor_pct"]
+ACTION_COLUMNS = ["folder", "ticker", "seq", *ACTION_PARSERS]
+REJECT_COLUMNS = ["file_path", "line_no", "rejected_for", "line"]
+
 # The headers without which a file gives nothing.
 _PRICE_NEEDS = f"array({texts([PRICE_HEADERS['trade_date'], PRICE_HEADERS['close_price']])})"
 _ACTION_NEEDS = f"array({texts([ACTION_HEADERS['ex_date']])})"
@@ -149,8 +153,7 @@ def accepted(records: DataFrame) -> DataFrame:
 
 def rejected(records: DataFrame) -> DataFrame:
     """The records that cannot be loaded, with their file, line and reason."""
-    faulty = records.where("rejected_for IS NOT NULL")
-    return faulty.select("file_path", "line_no", "rejected_for", "line")
+    return records.where("rejected_for IS NOT NULL").select(*REJECT_COLUMNS)
 
 
 def other_columns(known: Iterable[str]) -> str:
@@ -160,31 +163,38 @@ def other_columns(known: Iterable[str]) -> str:
     return f"map_from_entries(array_compact({entries}))"
 
 
-def read_bars(records: DataFrame) -> DataFrame:
-    """One bar per series, ticker and date, the file's last; its ``header`` and ``cells`` stay."""
-    last_first = "PARTITION BY ticker, folder, trade_date ORDER BY line_no DESC"
+def as_bars(records: DataFrame) -> DataFrame:
+    """Add ``BAR_COLUMNS``. Of a file's accepted records for one date, only the last stays."""
+    last_first = "PARTITION BY ticker, folder, trade_date, rejected_for ORDER BY line_no DESC"
     return (
-        accepted(records)
+        records.where("line IS NOT NULL")
         .selectExpr("*", f"row_number() OVER ({last_first}) AS recency")
-        .where("recency = 1")
+        .where("recency = 1 OR rejected_for IS NOT NULL")
         .selectExpr(
+            "*",
             "folder AS series",
-            "ticker",
-            "trade_date",
             f"{parse_integer('cells[0]')} AS row_no",
             f"{parse_decimal(cell(PRICE_HEADERS['close_price']))} AS close_price",
             f"{parse_decimal(cell(PRICE_HEADERS['vendor_pct']))} AS vendor_pct",
-            "header",
-            "cells",
         )
     )
 
 
+def as_actions(records: DataFrame) -> DataFrame:
+    """Add ``ACTION_COLUMNS``; ``seq`` numbers a file's accepted records in line order."""
+    typed = [f"{parse(cell(ACTION_HEADERS[c]))} AS {c}" for c, parse in ACTION_PARSERS.items()]
+    place = "row_number() OVER (PARTITION BY ticker, folder, rejected_for ORDER BY line_no)"
+    return records.where("line IS NOT NULL").selectExpr("*", f"{place} - 1L AS seq", *typed)
+
+
+def read_bars(records: DataFrame) -> DataFrame:
+    """One bar per series, ticker and date, the file's last; its ``header`` and ``cells`` stay."""
+    return as_bars(accepted(records)).select(*BAR_COLUMNS, "header", "cells")
+
+
 def read_actions(records: DataFrame) -> DataFrame:
     """One action per accepted record, numbered in line order; its ``header`` and ``cells`` stay."""
-    typed = [f"{parse(cell(ACTION_HEADERS[c]))} AS {c}" for c, parse in ACTION_PARSERS.items()]
-    seq = "row_number() OVER (PARTITION BY ticker, folder ORDER BY line_no) - 1L AS seq"
-    return accepted(records).selectExpr("folder", "ticker", seq, *typed, "header", "cells")
+    return as_actions(accepted(records)).select(*ACTION_COLUMNS, "header", "cells")
 
 
 def read_audit_log(spark: SparkSession, action_dir: str) -> DataFrame:
