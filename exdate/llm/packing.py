@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from exdate.functions.expressions import exprs
+from exdate.functions.expressions import exprs, quoted
 from exdate.llm.frames import materialize, numbered, unpacked
 
 _PLACE = pa.schema(
@@ -24,15 +24,16 @@ _PLACE = pa.schema(
 )
 
 
-def pack_best_two_fit(pieces: DataFrame, capacity: int = 4096, identity: str = "*") -> DataFrame:
+def pack_best_two_fit(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
     """Add to each piece its ``sequence_id`` (from 0) and its ``offset`` in that sequence.
 
-    Every ``length`` must be from 1 to ``capacity``. Pieces of equal length are ordered by the hash
-    of ``identity``, the columns that tell them apart, and repeated rows get a place each. No pieces
-    give no rows. Other columns are carried along, and those of the added names are replaced.
+    Every ``length`` must be from 1 to ``capacity``. Pieces of equal length are ordered by a hash
+    of their columns, and repeated rows get a place each. No pieces give no rows. Other columns are
+    carried along, and those of the added names are replaced.
     """
+    hashable = ", ".join(quoted(name) for name, kind in pieces.dtypes if "map<" not in kind)
     rows = materialize(
-        pieces.selectExpr("struct(*) AS row", "length", f"xxhash64({identity}) AS identity")
+        pieces.selectExpr("struct(*) AS row", "length", f"xxhash64({hashable}) AS identity")
     )
     counts = np.zeros(capacity + 1, np.int64)
     fitting = F.expr(f"if(length BETWEEN 1 AND {capacity}, length, 0)")

@@ -54,7 +54,8 @@ def test_the_plan_equals_packing_one_bin_at_a_time(seed):
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_encoding_by_word_changes_no_id(name):
     rng, tokenizer = random.Random(10), Tokenizer.from_file(tokenizer_path(name))
-    parts = [*" \n\t\x0b\x1c\x85\u00a0.,!#*'1ÉßÿµİΣJ\u030c\u0301😀", "'s", "The", "ab", "<|endoftext|>"]
+    parts = [*" \n\t\x0b\x1c\x85\u00a0.,!#*'1ÉßÿµİΣJ\u030c\u0301😀"]
+    parts += ["'s", "The", "ab", "<|endoftext|>"]
     texts = ["".join(rng.choices(parts, k=rng.randint(0, 30))) for _ in range(1500)]
     ids, bounds = Encoder(tokenizer).encode(pa.array(texts))
     assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == [
@@ -67,7 +68,7 @@ def test_every_token_lands_once_in_gapless_sequences(spark):
     rows = [(i, prose(rng, rng.randint(1, 40))) for i in range(200)] + odd_rows(rng)
     rows += [(200, "a " * 63), (201, "a " * 64)]
     pieces = cut_into_pieces(frame(spark, rows, clashing="length"), tokenizer_path(), 64)
-    packed = pack_best_two_fit(pieces.selectExpr("*", "'own' AS rank", "'own' AS `offset`"), 64)
+    packed = pack_best_two_fit(pieces.selectExpr("*", "'own' AS rank", "map(1, 2) AS `offset`"), 64)
     found = sorted(packed.collect(), key=lambda row: row.offset)
     expected = []
     for doc_id, text in rows:
