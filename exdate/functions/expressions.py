@@ -7,6 +7,9 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Spark substitutes ${...} in SQL text even inside a literal, so the dollar sign is spelled out.
+_ESCAPES = str.maketrans({"\\": r"\\", "'": r"\'", "$": r"\u0024"})
+
 
 def exprs(*sql: str) -> list[Column]:
     """Columns for ``agg`` and ``groupBy``."""
@@ -25,4 +28,4 @@ def quoted(name: str) -> str:
 
 def texts(values: Iterable[str]) -> str:
     """String literals separated by commas, for ``IN (...)`` and ``array(...)``."""
-    return ", ".join("'" + v.replace("\\", "\\\\").replace("'", "\\'") + "'" for v in values)
+    return ", ".join(f"'{value.translate(_ESCAPES)}'" for value in values)

@@ -45,6 +45,7 @@ def price_ledger(bars: DataFrame, actions: DataFrame) -> DataFrame:
         .selectExpr(*_PRICED_BAR, f"transform({starts}, i -> slice(actions, i, {_PAGE})) AS pages")
         .selectExpr("*", f"aggregate(pages, array(prior_close), {turn}) AS openings")
         .selectExpr(*BAR_KEY, "posexplode(arrays_zip(pages, openings)) AS (pages_before, page)")
+        .where("page.pages IS NOT NULL")
         .selectExpr("*", "page.pages AS actions", "page.openings AS opening_price")
         .selectExpr("*", f"{price_trail('opening_price', 'actions')} AS trail")
         .selectExpr("*", "slice(trail, 2, size(actions)) AS later")

@@ -139,3 +139,9 @@ def test_long_lists_fold_as_a_plain_loop_whatever_other_tickers_hold(spark, firs
         price_ledger(bars, actions)["ticker", "step_no", "price_before", "price_after"],
         [(t, n, *step) for t, trail in trails.items() for n, step in enumerate(pairwise(trail), 1)],
     )
+
+
+def test_any_name_can_be_requested(spark):
+    names = ["it's", "a\\u0041\\", "${spark.master}", "%_"]
+    bars = frame(spark, "daily_bars", [bar(name, None, 1) for name in [*names, "other"]])
+    assert_rows(select_tickers(bars, names).select("ticker"), zip(names))
