@@ -126,10 +126,12 @@ class StoredTable:
             stored = widened(scope(self.read()), rows)
             rows = widened(rows, stored)
             values = f"struct({', '.join(quoted(c) for c in rows.columns if c not in key)})"
+            # Spark cannot compare maps, but it can compare their JSON.
+            form = "to_json" if "map<" in rows.schema.simpleString() else ""
             rows = (
                 rows.selectExpr(*key, f"{values} AS new")
                 .join(stored.selectExpr(*key, f"{values} AS old"), list(key), "full")
-                .where("new IS DISTINCT FROM old")
+                .where(f"{form}(new) IS DISTINCT FROM {form}(old)")
                 .selectExpr(*key, "new.*", "new IS NULL AS _removed")
             )
         self.upsert(rows, key, tag)

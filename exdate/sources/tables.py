@@ -41,19 +41,26 @@ PRICE_TABLES = ("daily_bars", "hfq_bars", "qfq_bars")
 # The tables whose rows end up in the stored bars and histories.
 _CARRIED_TABLES = ("daily_bars", "local_actions", "feed_actions")
 
+# Names that those jobs give to columns of their own.
+_TAKEN_NAMES = frozenset(
+    """actions adj_factor anchor attempt first_date is_bar last_date n_actions n_rights opening_date
+    ordinal plain_pct prev_close prior_close recency series source ticker true_pct was""".split()
+)
+
 
 @dataclass(frozen=True)
 class Market:
     """A folder that holds each input table as ``<name>.parquet``, a file or a folder of files.
 
     With ``all_columns``, bars and actions come with any further columns that their files have.
-    The jobs that store them want that; it costs a pass over the file footers.
+    The jobs that store them want that; it costs a pass over the file footers. A column whose name
+    the jobs need for themselves, such as ``prev_close``, gets the prefix ``input_``.
     """
 
     spark: SparkSession
     folder: str
     all_columns: bool = False
-    _schemas: dict[str, StructType] = field(default_factory=dict, compare=False, repr=False)
+    _found: dict[str, StructType] = field(default_factory=dict, compare=False, repr=False)
 
     def path(self, name: str) -> str:
         """Where a table lies."""
@@ -61,13 +68,15 @@ class Market:
 
     def table(self, name: str) -> DataFrame:
         """Read a table; its declared columns come first and have their declared types."""
-        if self.all_columns and name in _CARRIED_TABLES and name not in self._schemas:
-            declared = StructType.fromDDL(SCHEMAS[name])
-            found = self.spark.read.parquet(self.path(name), mergeSchema=True).schema
-            further = [column for column in found if column.name not in declared.names]
-            self._schemas[name] = StructType([*declared, *further])
-        schema = self._schemas.get(name, SCHEMAS[name])
-        return self.spark.read.schema(schema).parquet(self.path(name))
+        if not (self.all_columns and name in _CARRIED_TABLES):
+            return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
+        declared = StructType.fromDDL(SCHEMAS[name])
+        if name not in self._found:
+            self._found[name] = self.spark.read.parquet(self.path(name), mergeSchema=True).schema
+        further = [column for column in self._found[name] if column.name not in declared.names]
+        renamed = {c.name: f"input_{c.name}" for c in further if c.name.lower() in _TAKEN_NAMES}
+        reader = self.spark.read.schema(StructType([*declared, *further]))
+        return reader.parquet(self.path(name)).withColumnsRenamed(renamed)
 
     @property
     def deliveries(self) -> DataFrame:

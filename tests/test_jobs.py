@@ -124,8 +124,13 @@ def test_further_columns_survive_adjust_and_refresh(spark, table, tmp_path):
     )
     for name in ("daily_bars", "local_actions", "feed_actions"):
         path = f"{data_dir}/{name}.parquet"
-        pq.write_table(pq.read_table(path).append_column(f"{name} 注", pa.array([name])), path)
-    nightly_run(spark, data_dir, str(tmp_path / "out"))
+        rows = pq.read_table(path).append_column(f"{name} 注", pa.array([name]))
+        tags = pa.array([{"k": 1}], pa.map_(pa.string(), pa.int64()))
+        pq.write_table(rows.append_column("prev_close", tags).append_column("source", tags), path)
+    for _ in range(2):
+        nightly_run(spark, data_dir, str(tmp_path / "out"))
+    for name in ("adjusted_bars", "action_history"):
+        assert_rows(table(name).read()["input_prev_close", "input_source"], [({"k": 1}, {"k": 1})])
     adjusted = table("adjusted_bars").read().select(*prices, "volume_lots", "daily_bars 注")
     assert_rows(adjusted, [(1, 3, 0.5, 7, "daily_bars")])
     merged = table("action_history").read().select("local_actions 注", "feed_actions 注")
