@@ -1,6 +1,9 @@
 """The named queries that SQL cannot state, against plain loops and round trips."""
 
+import csv
+import io
 import json
+import re
 
 from tests import by_hand
 from tests.builders import read_table
@@ -150,6 +153,28 @@ def test_exported_histories_read_back(result, data_dir):
     assert_rows(result, expected)
 
 
+def column_profiles(data_dir):
+    for file in read_table(data_dir, "csv_files"):
+        name = re.fullmatch(r"(origin|hfq|qfq|fhps|download)/([^/]+)\.csv", file["file_path"])
+        # A quote that never closes swallows the added last line.
+        text = file["file_bytes"].decode("gbk", "replace") + "\nend"
+        *records, last = filter(None, csv.reader(io.StringIO(text, newline="")))
+        if not name or not records or name[0] == "fhps/check_log.csv":
+            continue
+        header, *records = records
+        stored = [record for record in records if len(record) == len(header)]
+        n_rejected = len(records) - len(stored) + (last != ["end"])
+        for number, title in enumerate(header):
+            cells = [record[number] for record in stored if record[number]]
+            counts = len(stored), n_rejected, len(cells), len(set(cells)), sum(map(len, cells))
+            yield *name.groups(), number, title, *counts
+
+
+@checks("migrate_file_archive")
+def test_the_migrated_archive_has_every_cell(result, data_dir):
+    assert_rows(result, column_profiles(data_dir))
+
+
 @checks("write_audit_log", on=["messy"])
 def test_log_file_reads_back(result, data_dir):
     log = read_table(data_dir, "audit_log")
