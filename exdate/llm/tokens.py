@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-import re
 from array import array
 from collections.abc import Iterable, Iterator
 from pathlib import Path
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -18,9 +18,10 @@ from exdate.session import ship_by_value
 
 ship_by_value(__name__)
 
-_SLICE_BYTES = 8 << 20
+_SLICE_BYTES = 4 << 20
 _MAX_CACHED_WORDS = 500_000
-_PLAIN_WORD = re.compile(r"([A-Za-z]+)([.,!?;:]*)")
+# The letters of Latin-1, none of which changes with its neighbours when text is normalized.
+_LETTERS = ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
 # Text on which any tokenizer that looks across white space, or keeps it or case, gives itself away.
 _PROBE = "It's A plain, PLAIN word.\n\n  Tabs\tand 12 naïve cafés: yes?! x"
 
@@ -67,6 +68,8 @@ class Encoder:
 
     def __init__(self, tokenizer: Tokenizer) -> None:
         self._tokenizer = tokenizer
+        self._tokenize = tokenizer.model.tokenize
+        self._spelling = {ord(letter): self._as_model_sees(letter) for letter in _LETTERS}
         self._known: dict[str, bytes] = {}
         self._by_word = self._encode_words(pa.array([_PROBE]))[0].tobytes() == self._ids(_PROBE)
 
@@ -82,24 +85,33 @@ class Encoder:
             self._known.clear()
         split = pc.ascii_split_whitespace(texts)
         words = split.flatten().dictionary_encode()
-        encoded = pa.array(map(self._word_ids, words.dictionary.to_pylist()), pa.large_binary())
+        known = self._known.get
+        distinct = words.dictionary.to_numpy(zero_copy_only=False)
+        encoded = pa.array([known(word) or self._word_ids(word) for word in distinct], pa.binary())
         data, bounds = flat_bytes(encoded.take(words.indices))
         return data.view("<u4"), bounds[split.offsets.to_numpy()] // 4
 
     def _word_ids(self, word: str) -> bytes:
-        """Runs of ASCII letters need no normalizing and go straight to the tokenizer's model."""
+        """A run of plain letters goes straight to the model; the steps before it cost far more."""
         ids = self._known.get(word)
         if ids is not None:
             return ids
-        plain = _PLAIN_WORD.fullmatch(word)
-        if not plain:
+        stem = word.rstrip(".,!?;:#$%&*")
+        if not stem or stem.strip(_LETTERS):
             ids = self._ids(word)
-        elif plain[2] or not word.islower():
-            return self._word_ids(plain[1].lower()) + self._word_ids(plain[2])
+        elif stem != word or not word.islower():
+            return self._word_ids(stem.lower()) + self._word_ids(word[len(stem) :])
         else:
-            ids = array("I", [token.id for token in self._tokenizer.model.tokenize(word)]).tobytes()
+            tokens = self._tokenize(word.translate(self._spelling))
+            ids = array("I", [token.id for token in tokens]).tobytes()
         self._known[word] = ids
         return ids
 
+    def _as_model_sees(self, letter: str) -> str:
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        letter = letter if normalizer is None else normalizer.normalize_str(letter)
+        parts = [(letter, None)] if splitter is None else splitter.pre_tokenize_str(letter)
+        return "".join(part for part, _ in parts)
+
     def _ids(self, text: str) -> bytes:
         return array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
