@@ -7,7 +7,9 @@ what they share.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+import math
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from itertools import combinations, pairwise
 
@@ -26,7 +28,8 @@ from exdate.session import ship_by_value
 ship_by_value(__name__)
 
 UNDETERMINED = "und"
-MAX_LANGUAGES = 256
+# The model goes to every task, and each of its machines takes 64 KB.
+MAX_LANGUAGES, MAX_MACHINES = 256, 2000
 # ISO 639-1 codes by language family. Labels that are not listed form one further family.
 FAMILIES = {
     "baltic": "lt lv",
@@ -100,23 +103,24 @@ def fit_language_model(
     """Train on at most ``sample_rows`` whole texts, an equal number for each ``lang``.
 
     Rows without a label or without a letter teach nothing; a model that learned nothing answers
-    ``und``. Only the sample's n-gram profiles, of 96 KB at most, leave the executors.
+    ``und``. The machines are fitted side by side on the executors, and only their weights are
+    collected.
     """
-    sample = _sample(labelled, sample_rows).mapInArrow(
-        _profile_rows, "lang STRING, buckets BINARY, values BINARY"
-    )
-    rows = sorted(map(tuple, sample.collect()))
-    profiles = [(np.frombuffer(b, np.uint16), np.frombuffer(v, np.float32)) for _, b, v in rows]
+    sample, langs = _sample(labelled, sample_rows)
     family_of = {code: family for family, codes in families.items() for code in codes.split()}
-    langs = np.array([lang for lang, _, _ in rows], object)
-    kin = np.array([family_of.get(lang, "other") for lang in langs], object)
-    return LanguageModel(
-        _fit_vote(profiles, kin),
-        {
-            family: _fit_vote(_chosen(profiles, kin == family), langs[kin == family])
-            for family in set(kin)
-        },
+    kin = defaultdict(list)
+    for lang in langs:
+        kin[family_of.get(lang, "other")].append(lang)
+    # For each vote, the languages behind each of its labels.
+    ballots = [kin, *({lang: [lang] for lang in members} for members in kin.values())]
+    duels = [sides for ballot in ballots for sides in combinations(ballot.values(), 2)]
+    ends = np.cumsum([math.comb(len(ballot), 2) for ballot in ballots])
+    machines = np.split(_fit_machines(sample, duels), ends[:-1])
+    among_families, *within = (
+        Vote(tuple(ballot), weights.T.copy())
+        for ballot, weights in zip(ballots, machines, strict=True)
     )
+    return LanguageModel(among_families, dict(zip(kin, within, strict=True)))
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
@@ -141,8 +145,8 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     )
 
 
-def _sample(labelled: DataFrame, sample_rows: int) -> DataFrame:
-    """Each language's distinct texts with the smallest hashes, so that copies count once."""
+def _sample(labelled: DataFrame, sample_rows: int) -> tuple[DataFrame, list[str]]:
+    """Each language's distinct texts with the smallest hashes, and the languages."""
     usable = labelled.where(f"lang IS NOT NULL AND {_HAS_LETTER}").selectExpr(
         "string(lang) AS lang", f"{_PADDED_TEXT} AS text", f"{uniform('text')} AS draw"
     )
@@ -151,12 +155,13 @@ def _sample(labelled: DataFrame, sample_rows: int) -> DataFrame:
         raise ValueError(f"lang has more than {min(MAX_LANGUAGES, sample_rows)} distinct values")
     quota = sample_rows // max(len(sizes), 1)
     rates = constant({lang: (1.25 * quota + 20) / n for lang, n in sizes}, "MAP<STRING, DOUBLE>")
-    return (
+    sample = (
         usable.where(f"draw < {rates}[lang]")
         .distinct()
         .selectExpr("*", "row_number() OVER (PARTITION BY lang ORDER BY draw) AS place")
         .where(f"place <= {quota}")
     )
+    return sample, sorted(lang for lang, _ in sizes)
 
 
 def _profile_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -194,22 +199,35 @@ def _gram_buckets(symbols: np.ndarray) -> np.ndarray:
     return np.array(rows)
 
 
-def _chosen(profiles: Sequence[Profile], mask: np.ndarray) -> list[Profile]:
-    return [profiles[i] for i in mask.nonzero()[0]]
-
-
-def _fit_vote(profiles: Sequence[Profile], labels: np.ndarray) -> Vote:
-    names = tuple(sorted(set(labels)))
-    pairs = list(combinations(names, 2))
-    weights = np.zeros((1 << _BITS, len(pairs)), np.float32)
-    for column, (first, second) in enumerate(pairs):
-        either = (labels == first) | (labels == second)
-        weights[:, column] = _fit_machine(_chosen(profiles, either), labels[either] == first)
-    return Vote(names, weights)
+def _fit_machines(sample: DataFrame, duels: list[tuple[list[str], list[str]]]) -> np.ndarray:
+    """A row of weights for each duel between two sets of languages."""
+    if len(duels) > MAX_MACHINES:
+        raise ValueError(f"{len(duels)} machines are too many; divide the largest family")
+    roles = defaultdict(list)
+    for duel, (first, second) in enumerate(duels):
+        for lang in first + second:
+            roles[lang].append({"duel": duel, "positive": lang in first})
+    cast = constant(roles, "MAP<STRING, ARRAY<STRUCT<duel: INT, positive: BOOLEAN>>>")
+    fitted = (
+        sample.mapInArrow(_profile_rows, "lang STRING, buckets BINARY, values BINARY")
+        .selectExpr("*", f"inline({cast}[lang])")
+        .groupBy("duel")
+        .applyInArrow(_fit_machine, "duel INT, weights BINARY")
+    )
+    machines = np.zeros((len(duels), 1 << _BITS), np.float32)
+    for duel, weights in fitted.collect():
+        machines[duel] = np.frombuffer(weights, np.float32)
+    return machines
 
 
-def _fit_machine(profiles: Sequence[Profile], positive: np.ndarray) -> np.ndarray:
+def _fit_machine(examples: pa.Table) -> pa.Table:
     """A hinge-loss machine by dual coordinate descent (Hsieh et al., 2008), Platt-scaled."""
+    rows = examples.sort_by([(name, "ascending") for name in examples.column_names]).to_pylist()
+    profiles = [
+        (np.frombuffer(row["buckets"], np.uint16), np.frombuffer(row["values"], np.float32))
+        for row in rows
+    ]
+    positive = np.array([row["positive"] for row in rows])
     weights, duals = np.zeros(1 << _BITS), np.zeros(len(profiles))
     signs = np.where(positive, 1.0, -1.0)
     random = np.random.default_rng(0)
@@ -222,4 +240,5 @@ def _fit_machine(profiles: Sequence[Profile], positive: np.ndarray) -> np.ndarra
                 duals[i] += step
                 weights[buckets] += step * signs[i] * values
     margins = np.array([weights.take(buckets) @ values for buckets, values in profiles])
-    return weights * platt_slope(margins, positive)
+    scaled = (weights * platt_slope(margins, positive)).astype(np.float32)
+    return pa.table({"duel": examples["duel"][:1], "weights": [scaled.tobytes()]})
