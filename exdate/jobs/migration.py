@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from exdate.functions.expressions import exprs
-from exdate.session import checkpoint
+from exdate.session import checkpoint, ship_by_value
 from exdate.sources import csv_reader
 from exdate.sources.folders import list_files, read_files
 from exdate.sources.layout import ACTION_FOLDERS, ANY_CSV, PRICE_FOLDERS
 from exdate.sources.store import StoredTable
 
+ship_by_value(__name__)
+
 _FOLDERS = PRICE_FOLDERS + ACTION_FOLDERS
 _COUNTS = ["n_records", "n_rejected", "n_filled", "n_distinct", "n_chars"]
 
@@ -28,7 +30,7 @@ def migrate_folders(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
         )
 
     paths = list_files(spark, root, _FOLDERS).where(csv_reader.is_ticker_file(_FOLDERS, ANY_CSV))
-    parsed = checkpoint(csv_reader.all_records(read_files(paths, root), ANY_CSV))
+    parsed = checkpoint(csv_reader.all_records(read_files(paths, root, _proper_gbk), ANY_CSV))
     file = ["file_path", "folder", "ticker", "header"]
     return column_profiles(
         stored("headers", parsed.where("line IS NULL AND usable").select(*file)),
@@ -37,6 +39,12 @@ def migrate_folders(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
     )
 
 
+def _proper_gbk(content: bytes) -> bytes:
+    """Mark the undecodable bytes, some of which the JVM would read as private-use characters."""
+    pieces = content.decode("gbk", "replace").split("\N{REPLACEMENT CHARACTER}")
+    return b"\xff".join(piece.encode("gbk") for piece in pieces)
+
+
 def column_profiles(headers: DataFrame, records: DataFrame, rejected: DataFrame) -> DataFrame:
     """One row per file and column, with its counts of records, cells, values and characters."""
     cells = (

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import posixpath
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import suppress
 from itertools import groupby, pairwise
 from operator import itemgetter
@@ -74,7 +74,7 @@ def list_files(spark: SparkSession, path: str, folders: Iterable[str]) -> DataFr
     )
 
 
-def read_files(paths: DataFrame, path: str) -> DataFrame:
+def read_files(paths: DataFrame, path: str, repair: Callable[[bytes], bytes] = bytes) -> DataFrame:
     """Read exactly the given ``file_path`` values under ``path``, side by side."""
     uri = Folder(paths.sparkSession, path).uri()
 
@@ -82,7 +82,7 @@ def read_files(paths: DataFrame, path: str) -> DataFrame:
         files, root = connect(uri)
         for name in (name for batch in batches for name in batch["file_path"].to_pylist()):
             with files.open_input_file(f"{root}/{name}") as file:
-                yield pa.record_batch({"file_path": [name], "file_bytes": [file.read()]})
+                yield pa.record_batch({"file_path": [name], "file_bytes": [repair(file.read())]})
 
     tasks = int(paths.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     spread = paths.select("file_path").repartition(tasks, "file_path")
