@@ -13,7 +13,7 @@ from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, Row
 
-from exdate.functions.expressions import exprs, named
+from exdate.functions.expressions import exprs
 from exdate.llm.frames import materialize, numbered, unpacked
 from exdate.llm.sql_text import constant, uniform
 
@@ -108,7 +108,7 @@ def shard_by_kd_tree(
         points, placed = _descend(points, cuts), _descend(placed, cuts)
         level = [half for leaves in level for half in _halves(leaves)]
     leaves = constant([leaves.start for leaves in level], "ARRAY<INT>")
-    sharded = placed.selectExpr("row", "own", "kin", f"{leaves}[node] AS shard")
+    sharded = placed.selectExpr("row", "own", "kin", _once(f"{leaves}[node]", "shard"))
     return unpacked(numbered(sharded, "shard", "own, kin", "slot"), shard="shard", slot="slot")
 
 
@@ -159,7 +159,7 @@ def _narrowed(points: DataFrame, boxes: dict[int, _Box], n_nodes: int) -> dict[i
     start = "box.low[box.open]"
     share = f"(array({', '.join(_KEY)})[box.open] - {start}) / (box.high[box.open] - {start})"
     bins = (
-        points.selectExpr("*", f"get({constant(listed, _BOXES)}, node) AS box")
+        points.selectExpr("*", _once(f"get({constant(listed, _BOXES)}, node)", "box"))
         .selectExpr("*", "get(point, box.axis) AS value")
         .where(inside)
         .groupBy("node", "box.goal", "box.below", *exprs(f"int({share} * {_BINS}) AS bin"))
@@ -177,8 +177,11 @@ def _narrowed(points: DataFrame, boxes: dict[int, _Box], n_nodes: int) -> dict[i
 
 def _descend(points: DataFrame, cuts: str) -> DataFrame:
     goes_right = "array(get(point, cut.axis), kin, own) >= cut.key"
-    return (
-        points.selectExpr("*", f"get({cuts}, node) AS cut")
-        .withColumns(named(node=f"2 * node + if({goes_right}, 1, 0)"))
-        .drop("cut")
+    return points.selectExpr("*", f"get({cuts}, node) AS cut").selectExpr(
+        "* EXCEPT (node, cut)", _once(f"2 * node + if({goes_right}, 1, 0)", "node")
     )
+
+
+def _once(value: str, name: str) -> str:
+    """A column behind a generator. A filter pushed through every level would triple with each."""
+    return f"explode(array({value})) AS {name}"

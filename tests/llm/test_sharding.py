@@ -7,6 +7,8 @@ from exdate.llm.sharding import shard_by_kd_tree
 
 
 def shards_of(sharded):
+    plan = sharded._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count(">=") <= 6, "each level's cut is applied once on either side of the join"
     shards = defaultdict(list)
     for row in sharded.collect():
         shards[row.shard].append(row)
