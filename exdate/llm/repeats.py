@@ -1,10 +1,8 @@
 """Removing every long string that occurs more than once in a corpus, found with suffix arrays.
 
-One suffix array of the whole corpus would fit in no task, so the suffixes are partitioned by
-content. A *window* is a string of the length that counts as a repeat. Its *anchor* is its shorter
-substring with the least hash, so equal windows have equal anchors. Neighbouring windows mostly
-share their anchor and travel together as a *segment*, and the distinct segments of one anchor
-form a *family*. In a family's suffix array, equal windows are neighbours.
+One suffix array of the whole corpus would fit in no task, so the suffixes are partitioned by their
+anchors (see ``segments``). Equal segments are counted rather than carried along. The distinct
+segments of one anchor form a *family*, in whose suffix array equal windows are neighbours.
 
 A family that is too large for one suffix array, such as that of a common line, is partitioned
 again by a longer anchor. The last anchor is the whole window, so this always ends.
@@ -13,7 +11,6 @@ again by a longer anchor. The last anchor is the whole window, so this always en
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,15 +18,9 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 
 from exdate.functions.expressions import exprs
-from exdate.llm.arrays import (
-    flat_bytes,
-    portions,
-    ranges,
-    run_starts,
-    slices,
-    words_at_every_byte,
-)
+from exdate.llm.arrays import binaries, bounds_of, flat_bytes, ranges, run_starts, slices
 from exdate.llm.frames import lookup, materialize
+from exdate.llm.segments import TEXT_KEY, shared_segments
 from exdate.llm.suffix_array import suffix_arrays
 from exdate.session import ship_by_value
 
@@ -37,22 +28,7 @@ ship_by_value(__name__)
 
 _SLICE_BYTES = 1 << 20
 _SORT_BYTES = 1 << 20
-# Windows are hashed in chunks that stay in the processor's cache.
-_CHUNK_WINDOWS = 1 << 15
-_POSITION_MASK = np.uint64((1 << 24) - 1)
-# A text, be it a document or a segment, is known by a hash and its length.
-_TEXT = ["text_id", "n_bytes"]
-_SEGMENT = "text_id BIGINT, n_bytes INT, start INT, anchor BIGINT"
-_SPAN = pa.struct({"start": pa.int64(), "stop": pa.int64()})
-
-
-class _Segments(NamedTuple):
-    """Segments of a batch: the row of each, its bounds in the batch's bytes, and its anchor."""
-
-    rows: np.ndarray
-    starts: np.ndarray
-    stops: np.ndarray
-    anchors: np.ndarray
+_SPAN = "text_id BIGINT, n_bytes INT, start INT, stop INT"
 
 
 def remove_repeats(documents: DataFrame, window: int = 200, max_family: int = 128) -> DataFrame:
@@ -63,17 +39,16 @@ def remove_repeats(documents: DataFrame, window: int = 200, max_family: int = 12
 
     Returns a row for every input row: ``doc_id``, ``n_bytes``, ``spans`` (the maximal removed runs
     as ``start`` and ``stop``) and ``kept``, the remaining UTF-8 bytes, which may end within a
-    character. A null text is empty, and a repeated row repeats its text. Other columns are left out.
+    character. A null text is empty, a repeated row repeats its text, and other columns go.
     """
     texts = documents.selectExpr(
         "bigint(doc_id) AS doc_id", "binary(nvl(text, '')) AS bytes"
     ).selectExpr("*", "xxhash64(doc_id, bytes) AS text_id", "length(bytes) AS n_bytes")
     anchors = sorted({max(window * share // 25, 1) for share in (8, 22, 25)})
     spans = _repeated_spans(texts.drop("doc_id"), window, anchors, max_family)
-    per_text = spans.distinct().groupBy(*_TEXT).agg(*exprs("collect_list(array(start, stop)) AS s"))
     return (
-        texts.join(materialize(per_text), _TEXT, "left")
-        .select("doc_id", "bytes", "s")
+        texts.join(_by_text(spans), TEXT_KEY, "left")
+        .select("doc_id", "bytes", "packed_spans")
         .mapInArrow(
             _cut_spans,
             "doc_id BIGINT, n_bytes BIGINT, spans ARRAY<STRUCT<start: BIGINT, stop: BIGINT>>, "
@@ -86,10 +61,10 @@ def _repeated_spans(
     texts: DataFrame, window: int, anchors: Sequence[int], max_family: int
 ) -> DataFrame:
     """Spans ``start`` to ``stop`` of the texts that together cover just the repeated windows."""
-    occurrences = materialize(_shared_segments(texts, window, anchors[0]))
+    occurrences = materialize(shared_segments(texts, window, anchors[0]))
     segments = materialize(
         occurrences.groupBy("anchor", "bytes")
-        .agg(*exprs("count(*) AS copies"))
+        .agg(*exprs("sum(copies) AS copies"))
         .selectExpr("*", "xxhash64(bytes) AS text_id", "length(bytes) AS n_bytes")
     )
     families = materialize(segments.groupBy("anchor").count().where("count > 1"))
@@ -102,108 +77,29 @@ def _repeated_spans(
         .select("anchor", "text_id", "bytes")
         .mapInArrow(
             lambda batches: (_repeats_in(batch, window) for batch in _whole_families(batches)),
-            "text_id BIGINT, n_bytes INT, start INT, stop INT",
+            _SPAN,
         )
-        .unionByName(segments.where("copies > 1").selectExpr(*_TEXT, "0 start", "n_bytes stop"))
+        .unionByName(segments.where("copies > 1").selectExpr(*TEXT_KEY, "0 start", "n_bytes stop"))
     )
     if not families.where(crowded).isEmpty():
-        crowds = related.where(crowded).select(*_TEXT, "bytes")
-        found = found.unionByName(_repeated_spans(crowds, window, anchors[1:], max_family))
+        crowds = related.where(crowded).select(*TEXT_KEY, "bytes")
+        within = _by_text(_repeated_spans(crowds, window, anchors[1:], max_family))
+        found = found.unionByName(within.mapInArrow(_united_spans, _SPAN))
     placed = occurrences.selectExpr(
-        *_TEXT, "start AS shift", "xxhash64(bytes) AS segment", "length(bytes) AS length"
+        *TEXT_KEY, "start AS shift", "stretch", "xxhash64(bytes) segment", "length(bytes) length"
     )
     inner = found.selectExpr("text_id AS segment", "n_bytes AS found_length", "start", "stop")
     copies = segments.selectExpr("text_id AS segment", "copies AS count")
-    return materialize(
+    return (
         lookup(placed, inner, "segment", "text_id, shift", counts=copies)
         .where("length = found_length")
-        .selectExpr(*_TEXT, "shift + start AS start", "shift + stop AS stop")
-    )
-
-
-def _shared_segments(texts: DataFrame, window: int, anchor: int) -> DataFrame:
-    """The segments whose anchor occurs more than once, with their ``bytes``.
-
-    Anchors are counted without the bytes. Each text is then told which of its anchors are unique,
-    rather than which are not, because that takes no join on a frequent anchor.
-    """
-
-    def describe(batch: pa.RecordBatch, bounds: np.ndarray, segments: _Segments) -> dict:
-        return {name: batch[name].take(segments.rows) for name in _TEXT} | {
-            "start": (segments.starts - bounds[segments.rows]).astype(np.int32),
-            "anchor": segments.anchors,
-        }
-
-    def every(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "bytes", _SLICE_BYTES):
-            data, bounds = flat_bytes(batch["bytes"])
-            yield pa.record_batch(describe(batch, bounds, _segments(data, bounds, window, anchor)))
-
-    def shared(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "bytes", _SLICE_BYTES):
-            data, bounds = flat_bytes(batch["bytes"])
-            owners = batch["unique"].value_parent_indices().to_numpy()
-            is_unique = np.zeros(len(data), bool)
-            is_unique[bounds[owners] + batch["unique"].flatten().to_numpy()] = True
-            segments, raw = _segments(data, bounds, window, anchor), data.tobytes()
-            wanted = (~is_unique[segments.starts]).nonzero()[0]
-            for first, last in portions((segments.stops - segments.starts)[wanted], _SLICE_BYTES):
-                part = _Segments(*(column[wanted[first:last]] for column in segments))
-                cut = [raw[a:b] for a, b in zip(part.starts.tolist(), part.stops.tolist())]
-                yield pa.record_batch(describe(batch, bounds, part) | {"bytes": cut})
-
-    unique = (
-        texts.mapInArrow(every, _SEGMENT)
-        .groupBy("anchor")
-        .agg(*exprs("count(*) AS count", *(f"min({c}) AS {c}" for c in (*_TEXT, "start"))))
-        .where("count = 1")
-        .groupBy(*_TEXT)
-        .agg(*exprs("collect_list(start) AS `unique`"))
+        .selectExpr(*TEXT_KEY, "shift + start AS start", "shift + stretch + stop AS stop")
     )
-    told = texts.where(f"n_bytes >= {window}").join(materialize(unique), _TEXT, "left")
-    return told.mapInArrow(shared, f"{_SEGMENT}, bytes BINARY")
-
-
-def _segments(data: np.ndarray, bounds: np.ndarray, window: int, anchor: int) -> _Segments:
-    """Cut each text's windows into runs that have the very same occurrence of an anchor."""
-    rows = (np.diff(bounds) >= window).nonzero()[0]
-    if not len(rows):
-        return _Segments(rows, rows, rows, rows)
-    chunks = []
-    for offset in range(0, len(data) - window + 1, _CHUNK_WINDOWS):
-        hashes = _gram_hashes(data[offset : offset + _CHUNK_WINDOWS + window - 1], anchor)
-        # With the position in the low bits, the leftmost of equal hashes is the least.
-        least = hashes & ~_POSITION_MASK | np.arange(len(hashes), dtype=np.uint64)
-        for step in _doublings(1, window - anchor + 1):
-            least = np.minimum(least[:-step], least[step:])
-        changes = run_starts(least)
-        places = (least[changes] & _POSITION_MASK).view(np.int64)
-        chunks.append([changes + offset, places + offset, hashes[places].view(np.int64)])
-    runs = np.concatenate(chunks, axis=1)
-    changes, _, anchors = runs[:, run_starts(runs[1])]
-    first = np.searchsorted(changes, bounds[rows], "right") - 1
-    counts = np.searchsorted(changes, bounds[rows + 1] - window, "right") - first
-    rows, taken = rows.repeat(counts), ranges(first, counts)
-    stops = np.minimum(np.append(changes, len(data))[taken + 1] + window - 1, bounds[rows + 1])
-    return _Segments(rows, np.maximum(changes[taken], bounds[rows]), stops, anchors[taken])
-
 
-def _doublings(covered: int, wanted: int) -> Iterator[int]:
-    """The shifts by which a stretch, joined each time with its shifted self, grows to a length."""
-    while step := min(covered, wanted - covered):
-        yield step
-        covered += step
 
-
-def _gram_hashes(data: np.ndarray, length: int) -> np.ndarray:
-    """A hash of the ``length`` bytes at each position that has so many left."""
-    width = min(length, 8)
-    hashes = words_at_every_byte(data)[: len(data) - width + 1] << np.uint64(64 - 8 * width)
-    hashes *= np.uint64(0x9E3779B97F4A7C15)
-    for step in _doublings(width, length):
-        hashes = (hashes[:-step] ^ hashes[:-step] >> 29) + hashes[step:]
-        hashes *= np.uint64(0xBF58476D1CE4E5B9)
-    return hashes
+def _by_text(spans: DataFrame) -> DataFrame:
+    packed = "collect_set(shiftleft(bigint(start), 32) + stop) AS packed_spans"
+    return materialize(spans.groupBy(*TEXT_KEY).agg(*exprs(packed)))
 
 
 def _whole_families(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -250,30 +146,38 @@ def _repeats_in(batch: pa.RecordBatch, window: int) -> pa.RecordBatch:
     )
 
 
+def _united(packed_spans: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The row, start and stop of each maximal run that a row's spans cover."""
+    rows = packed_spans.value_parent_indices().to_numpy().astype(np.int64) << 32
+    packed = packed_spans.flatten().to_numpy()
+    starts, stops = np.sort(rows | packed >> 32), np.sort(rows | packed & 0xFFFFFFFF)
+    opens = np.ones(len(starts), bool)
+    opens[1:] = starts[1:] > stops[:-1]
+    starts, stops = starts[opens], stops[np.roll(opens, -1)]
+    return starts >> 32, starts & 0xFFFFFFFF, stops & 0xFFFFFFFF
+
+
+def _united_spans(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        rows, starts, stops = _united(batch["packed_spans"])
+        texts = {name: batch[name].take(rows) for name in TEXT_KEY}
+        yield pa.record_batch(texts | {"start": np.int32(starts), "stop": np.int32(stops)})
+
+
 def _cut_spans(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "bytes", _SLICE_BYTES):
-        texts = batch["bytes"].to_pylist()
-        spans = [_merged(found or []) for found in batch["s"].to_pylist()]
+        data, bounds = flat_bytes(batch["bytes"])
+        rows, starts, stops = _united(batch["packed_spans"])
+        edges = np.column_stack([starts, stops]) + bounds[rows, None]
+        stretches = np.diff(edges.ravel(), prepend=0, append=len(data))
+        kept = data[np.repeat(np.arange(len(stretches)) % 2 == 0, stretches)]
+        firsts = np.searchsorted(rows, np.arange(len(bounds)))
+        spans = pa.StructArray.from_arrays([starts, stops], ["start", "stop"])
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"],
-                "n_bytes": [len(text) for text in texts],
-                "spans": pa.array(spans, pa.list_(_SPAN)),
-                "kept": pa.array(map(_without, texts, spans), pa.binary()),
+                "n_bytes": np.diff(bounds),
+                "spans": pa.ListArray.from_arrays(firsts.astype(np.int32), spans),
+                "kept": binaries(kept, bounds - bounds_of(stops - starts)[firsts]),
             }
         )
-
-
-def _merged(spans: list[list[int]]) -> list[tuple[int, int]]:
-    merged = []
-    for start, stop in sorted(spans):
-        if not merged or start > merged[-1][1]:
-            merged.append((start, stop))
-        elif stop > merged[-1][1]:
-            merged[-1] = (merged[-1][0], stop)
-    return merged
-
-
-def _without(text: bytes, spans: list[tuple[int, int]]) -> bytes:
-    edges = [0, *(edge for span in spans for edge in span), len(text)]
-    return b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True))

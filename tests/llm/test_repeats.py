@@ -46,7 +46,7 @@ def test_removal_matches_brute_force_however_families_are_divided(spark, window,
     for start in range(0, 60, 3):
         texts.append(f"{prose(rng, 9)} {passage[start : start + window + 3]}{prose(rng, 9)}")
     texts += [f"{i}{'q' * (window - 1)}{i}" for i in range(9)]
-    texts += ["z" * window, "y" * (window + 1), "ab" * 400, passage[300:] * 2]
+    texts += ["z" * window, "y" * (window + 1), "ab" * 400, "w " * 50_000, passage[300:] * 2]
     halves = prose(rng, 100)[:window]
     texts += [halves[:20], halves[20:], halves]
     rows = [*enumerate(texts), *odd_rows(rng)]
