@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import threading
+from collections import defaultdict
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from exdate.session import checkpoint
@@ -46,22 +47,29 @@ def lookup(
 ) -> DataFrame:
     """Join ``table`` to ``rows``, dealing each frequent key's rows out by the hash of ``spread``.
 
+    ``counts`` has the ``count`` of rows per key, if the caller knows it; otherwise ``rows`` is read
+    again. Wrong counts only make the join less even.
+    """
+    salts = _salts(rows.groupBy(key).count() if counts is None else counts, key)
+    dealt = rows.withColumn("_salt", F.pmod(F.expr(f"xxhash64({spread})"), salts))
+    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return dealt.join(copied, [key, "_salt"], how).drop("_salt")
+
+
+def _salts(counts: DataFrame, key: str) -> Column:
+    """Into how many parts each key's rows are dealt: a power of two, and 1 for all but a few.
+
     A key is frequent if it would fill a good part of a shuffle partition, so there are at most a
-    few such keys per partition to broadcast. ``counts`` has the ``count`` of rows per key, if the
-    caller knows it; otherwise ``rows`` is read again. Wrong counts only make the join less even.
+    few such keys per partition. They are tested as constant sets, which takes no further join.
     """
-    counts = rows.groupBy(key).count() if counts is None else counts
-    parts = _PARTS_PER_PARTITION * shuffle_partitions(rows)
+    parts = _PARTS_PER_PARTITION * shuffle_partitions(counts)
     per_salt = counts.selectExpr(f"greatest(sum(count) / {parts}, {_MIN_ROWS_PER_SALT})").scalar()
-    salts = counts.select(key, F.ceil(F.col("count") / per_salt).alias("_salts"))
-    frequent = F.broadcast(checkpoint(salts.where("_salts > 1")))
-    dealt = rows.join(frequent, key, "left").withColumn(
-        "_salt", F.expr(f"pmod(xxhash64({spread}), nvl(_salts, 1))")
-    )
-    copied = table.join(frequent, key, "left").withColumn(
-        "_salt", F.expr("explode(sequence(0L, nvl(_salts, 1) - 1))")
-    )
-    return dealt.drop("_salts").join(copied.drop("_salts"), [key, "_salt"], how).drop("_salt")
+    needed = counts.select(key, F.ceil(F.col("count") / per_salt).alias("needed"))
+    keys_by_salts = defaultdict(list)
+    for value, n in needed.where("needed > 1").collect():
+        keys_by_salts[1 << (n - 1).bit_length()].append(value)
+    cases = (F.when(F.col(key).isin(keys), n) for n, keys in sorted(keys_by_salts.items()))
+    return F.coalesce(*cases, F.lit(1)).cast("long")
 
 
 def numbered(rows: DataFrame, group: str, identity: str, name: str) -> DataFrame:

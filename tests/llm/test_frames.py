@@ -1,18 +1,35 @@
-from collections import defaultdict
+from collections import Counter, defaultdict
+
+import pytest
 
 from exdate.llm.frames import lookup, materialize, numbered
 from exdate.llm.sql_text import running
 from tests.llm.corpora import unordered
 
 
-def test_lookup_is_a_join_that_spreads_a_frequent_key(spark):
-    rows = spark.range(3000).selectExpr("id", "if(id % 3 = 0, 0, id % 50) AS key")
-    table = spark.range(40).selectExpr("id DIV 2 AS key", "id AS fact").hint("merge")
-    joined = lookup(rows, table, "key", "id", "left")
+@pytest.mark.parametrize("typed", ["{}", "string({})", "binary(string({}))"])
+def test_lookup_is_a_join_whatever_the_type_of_the_key(spark, typed):
+    key = typed.format("if(id % 3 = 0, 0, nullif(id % 50, 7))")
+    rows = spark.range(3000).selectExpr("id", f"{key} AS key")
+    table = spark.range(40).selectExpr(f"{typed.format('id DIV 2')} AS key", "id AS fact")
+    joined = lookup(rows, table.hint("merge"), "key", "id", "left")
     assert unordered(joined.collect()) == unordered(rows.join(table, "key", "left").collect())
     assert "_salt" in joined._jdf.queryExecution().executedPlan().toString()
 
 
+def test_lookup_spreads_a_frequent_key_within_its_one_join(spark):
+    rows = spark.range(3000).selectExpr("id", "if(id % 3 = 0, 0, id) AS key")
+    table = spark.range(3000).selectExpr("id AS key").hint("merge")
+    joined = lookup(rows, table, "key", "id").selectExpr("key", "spark_partition_id() AS task")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        tasks = Counter(row.task for row in joined.collect() if row.key == 0)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert tasks.total() == 1000 and max(tasks.values()) < 700
+    assert joined._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 1
+
+
 def test_rows_are_numbered_without_gaps_whatever_their_columns(spark):
     rows = spark.range(500).selectExpr("id DIV 2 AS place", "least(id, 3) AS grp", "'x' AS n")
     numbers = defaultdict(list)
