@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the one before it kept. All but the
-last return the columns that they were given.
+last return the columns that they were given, whatever their names. Texts are read whole however
+long they are, and no documents give no rows.
 """
 
 from __future__ import annotations
@@ -18,7 +19,11 @@ MIN_LANGUAGE_SCORE = 0.65
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are not clearly in one learned language, and fill a null ``lang``."""
+    """Drop the documents that are not clearly in one learned language, and fill a null ``lang``.
+
+    The languages are learned from the labels of ``docs``, so without any label all documents go.
+    So does a text that is null or has no letter. Repeated rows share their fate.
+    """
     rows = docs.selectExpr("struct(*) AS row", "text")
     identified = language.identify_languages(rows, language.fit_language_model(docs))
     kept = identified.where(f"score >= {MIN_LANGUAGE_SCORE}")
@@ -26,12 +31,19 @@ def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group with a similarity of 0.8 on five-word shingles."""
+    """Keep one document of each group with a similarity of 0.8 on five-word shingles.
+
+    The smallest ``doc_id`` stays, with nulls last and ties decided by the text's hash. A repeated
+    row stays once. Null and blank texts are like no other, so they stay.
+    """
     return jaccard.drop_near_duplicates(docs, words=5, percent=80)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data with tags and recount ``n_chars``; no document goes."""
+    """Replace personal data with tags and recount ``n_chars``; no document goes.
+
+    Rows are judged one by one, repeats included. A null text stays null, as does its ``n_chars``.
+    """
     model = pii.fit_span_model(generated_examples(spark))
     found = pii.find_personal_data(docs.selectExpr("struct(*) AS row", "text"), model)
     redacted = _replacing(found, "text", "redacted")
@@ -39,13 +51,21 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sample half of the tokens, with flatter shares of sources, languages and topics."""
+    """Sample half of the tokens, with flatter shares of sources, languages and topics.
+
+    A null source or language counts among its margin's unnamed values, and a null or blank text
+    has no tokens. The draw hashes ``doc_id`` and the word count, so repeated rows share their fate.
+    """
     rows = docs.selectExpr("struct(*) AS row", "doc_id", "text", "lang", "source")
     return unpacked(queries.flattened_mix(queries.with_topics(rows)).where("selected"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents, and place each piece's ``ids`` in a sequence of 4096 at most."""
+    """Tokenize the documents, and place each piece's ``ids`` in a sequence of 4096 at most.
+
+    Every row is packed, also a repeated one or one without an id. A null or blank text is just the
+    end token, and a long one is cut into pieces. Columns other than ``doc_id`` are left out.
+    """
     return packing.pack_best_two_fit(queries.token_pieces(docs), queries.SEQUENCE_TOKENS)
 
 

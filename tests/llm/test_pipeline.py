@@ -5,7 +5,7 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from tests.llm.corpora import edited, odd_rows, prose
+from tests.llm.corpora import edited, odd_rows, prose, unordered
 
 COLUMNS = pa.schema(
     {
@@ -59,3 +59,40 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, corpus, tmp_path):
 
 def test_no_documents(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_documents(tmp_path, [])).collect() == []
+
+
+@pytest.fixture(scope="module")
+def odd_documents(spark, tmp_path_factory):
+    """Rows that the first stage would keep from the others, with null labels and lengths."""
+    rows = [{"doc_id": i, "text": text, "row": "own"} for i, text in odd_rows(random.Random(3))]
+    folder = write_documents(tmp_path_factory.mktemp("odd"), rows)
+    return spark.read.parquet(f"{folder}/documents.parquet")
+
+
+def test_without_labels_no_language_is_identified(spark, odd_documents):
+    assert corpus_pipeline.keep_identified(spark, odd_documents, "").collect() == []
+
+
+def test_redaction_keeps_null_blank_and_repeated_rows(spark, odd_documents):
+    redacted = corpus_pipeline.redact_personal_data(spark, odd_documents, "")
+    assert redacted.columns == COLUMNS.names
+    assert unordered(redacted.select("doc_id", "text", "n_chars", "row").collect()) == unordered(
+        (row.doc_id, row.text, None if row.text is None else len(row.text), "own")
+        for row in odd_documents.collect()
+    )
+
+
+def test_mixing_samples_rows_without_source_or_language_unchanged(spark, odd_documents):
+    given = odd_documents.collect()
+    mixed = corpus_pipeline.mix_sources(spark, odd_documents, "").collect()
+    assert 0 < len(mixed) < len(given)
+    assert unordered(mixed) == unordered(row for row in given if row in mixed)
+
+
+def test_packing_places_null_blank_long_and_repeated_rows(spark, odd_documents):
+    pieces = corpus_pipeline.pack_sequences(spark, odd_documents, "").collect()
+    firsts = [(piece.doc_id,) for piece in pieces if piece.piece == 0]
+    assert unordered(firsts) == unordered(odd_documents.select("doc_id").collect())
+    assert [piece.length for piece in pieces if piece.doc_id in (-1, -2, -3)] == [1, 1, 1]
+    *whole, _ = sorted((piece.piece, piece.length) for piece in pieces if piece.doc_id == -4)
+    assert {length for _, length in whole} == {4096}
