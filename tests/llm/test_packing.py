@@ -88,4 +88,4 @@ def test_every_token_lands_once_in_gapless_sequences(spark):
 def test_no_pieces_and_pieces_that_cannot_fit(spark):
     assert pack_best_two_fit(cut_into_pieces(frame(spark, []), tokenizer_path())).collect() == []
     with pytest.raises(ValueError, match="from 1 to 4"):
-        pack_best_two_fit(spark.range(1, 6).selectExpr("id AS length"), 4, "length")
+        pack_best_two_fit(spark.range(1, 6).selectExpr("id AS length"), 4)
