@@ -53,7 +53,7 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Sample half of the tokens, with flatter shares of sources, languages and topics.
 
-    A null source or language counts among its margin's unnamed values, and a null or blank text
+    Every source and language has its own target, null included, and a null or blank text
     has no tokens. The draw hashes ``doc_id`` and the word count, so repeated rows share their fate.
     """
     rows = docs.selectExpr("struct(*) AS row", "doc_id", "text", "lang", "source")
