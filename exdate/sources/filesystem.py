@@ -61,3 +61,9 @@ class Folder:
 
     def _child(self, name: str):
         return self._hadoop_path(self._path, name)
+
+
+def glob_regex(spark: SparkSession, pattern: str) -> str:
+    """A regular expression for the file names that a scan's glob ``pattern`` accepts."""
+    glob = getattr(spark._jvm, "org.apache.hadoop.fs.GlobPattern")
+    return rf"(?s)\A(?:{glob.compile(pattern).pattern()})\z"

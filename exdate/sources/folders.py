@@ -11,18 +11,18 @@ import posixpath
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import suppress
-from itertools import groupby, pairwise
+from itertools import batched, groupby, pairwise
 from operator import itemgetter
-from urllib.parse import quote, unquote
+from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
-from exdate.functions.expressions import exprs
+from exdate.functions.expressions import exprs, texts
 from exdate.session import checkpoint, ship_by_value
-from exdate.sources.filesystem import Folder
+from exdate.sources.filesystem import Folder, glob_regex
 
 ship_by_value(__name__)
 
@@ -34,6 +34,11 @@ _FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
 
 _BLANK_FILE = ["binary('') AS file_bytes", "CAST(NULL AS TIMESTAMP_NTZ) AS modified_at"]
 
+# The names that Spark's scans take as hidden.
+_HIDDEN = r"^(\.|_(?!metadata|common_metadata)[^=]*\z)|\._COPYING_\z"
+
+_ENTRIES_PER_BATCH = 10_000
+
 
 def read_folder(
     spark: SparkSession, path: str, kind: str, pattern: str = "*", keep_empty: bool = False
@@ -41,7 +46,7 @@ def read_folder(
     """The files in ``path`` that match a glob ``pattern``, listed as ``<kind>/<name>``.
 
     An absent folder has no files. Spark's scan passes over zero-byte files; ``keep_empty`` adds
-    them from the listing that the scan has made.
+    them from a listing that a task makes.
     """
     folder = Folder(spark, path)
     if not folder.exists():
@@ -54,24 +59,33 @@ def read_folder(
     )
     if not keep_empty:
         return files
-    names = (unquote(uri.rpartition("/")[2]) for uri in scan.inputFiles())
-    paths = _paths(spark, [f"{kind}/{name}" for name in names])
-    empty = paths.join(files.select("file_path"), "file_path", "left_anti")
-    return files.unionByName(empty.selectExpr("file_path", *_BLANK_FILE))
+    name = "substring_index(file_path, '/', -1)"
+    empty = (
+        list_files(spark, path, [""])
+        .where(f"size = 0 AND {name} NOT RLIKE {texts([_HIDDEN])}")
+        .where(f"{name} RLIKE {texts([glob_regex(spark, pattern)])}")
+        .selectExpr(f"concat('{kind}/', {name}) AS file_path", *_BLANK_FILE)
+    )
+    return files.unionByName(empty)
 
 
 def list_files(spark: SparkSession, path: str, folders: Iterable[str]) -> DataFrame:
-    """The ``file_path`` of every file in those folders, even if Spark would take it as hidden."""
-    files, root = connect(Folder(spark, path).uri())
-    return _paths(
-        spark,
-        [
-            f"{folder}/{entry.base_name}"
-            for folder in folders
-            for entry in files.get_file_info(fs.FileSelector(f"{root}/{folder}", True))
-            if entry.is_file
-        ],
-    )
+    """The ``file_path`` and ``size`` of every file in those folders, even one hidden from Spark.
+
+    Each folder is listed by a task of its own, whenever the result is computed.
+    """
+    uri, folders = Folder(spark, path).uri(), list(folders)
+
+    def listed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, root = connect(uri)
+        for folder in (folders[i] for batch in batches for i in batch["id"].to_pylist()):
+            entries = files.get_file_info(fs.FileSelector(f"{root}/{folder}", True))
+            for some in batched((entry for entry in entries if entry.is_file), _ENTRIES_PER_BATCH):
+                paths = [f"{folder}/{entry.base_name}" for entry in some]
+                yield pa.record_batch({"file_path": paths, "size": [entry.size for entry in some]})
+
+    numbers = spark.range(len(folders), numPartitions=max(len(folders), 1))
+    return numbers.mapInArrow(listed, "file_path STRING, size BIGINT")
 
 
 def read_files(paths: DataFrame, path: str, repair: Callable[[bytes], bytes] = bytes) -> DataFrame:
@@ -145,10 +159,6 @@ def unpack(archive: DataFrame, path: str) -> None:
     require_saved(write_files(pieces, path))
 
 
-def _paths(spark: SparkSession, paths: list[str]) -> DataFrame:
-    return spark.createDataFrame(pa.table({"file_path": pa.array(paths, pa.string())}))
-
-
 def connect(uri: str) -> tuple[fs.FileSystem, str]:
     """Arrow's file system for a Hadoop address, and the path within it."""
     scheme, _, location = uri.partition(":")

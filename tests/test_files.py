@@ -13,7 +13,7 @@ from exdate.plans import files as file_queries
 from exdate.sources import csv_writer
 from exdate.sources.csv_reader import check_files, read_audit_log
 from exdate.sources.csv_writer import write_actions
-from exdate.sources.folders import read_folder, unpack, write_files, write_partition
+from exdate.sources.folders import list_files, read_folder, unpack, write_files, write_partition
 from exdate.sources.store import StoredTable
 from tests.builders import day, frame, write_market
 from tests.comparing import assert_rows
@@ -121,6 +121,29 @@ def test_a_scanned_folder_keeps_odd_names_and_empty_files(spark, root):
     )
 
 
+def test_folders_are_listed_when_the_tasks_run(spark, root):
+    listed = list_files(spark, str(root), ["hfq", "qfq", "absent"])
+    (root / "hfq" / "_late.csv").write_bytes(b"")
+    (root / "hfq" / "folder.csv").mkdir()
+    assert_rows(
+        listed.select("file_path"), [("hfq/000001.csv",), ("hfq/_late.csv",), ("qfq/000001.csv",)]
+    )
+
+
+@pytest.mark.parametrize("pattern", ["*", "[0-9]?????.csv", "{a,备}*.csv"])
+def test_tasks_find_the_empty_files_that_the_scan_would_take(spark, tmp_path, monkeypatch, pattern):
+    monkeypatch.setattr(type(spark.range(0)), "inputFiles", None)
+    names = ["000001.csv", "000001.csv.bak", "备 +%.csv", ".a.csv", "_a.csv", "_a=1", "a._COPYING_"]
+    found = []
+    for folder, content in ((tmp_path / "filled", b"x"), (tmp_path / "empty", b"")):
+        folder.mkdir()
+        for name in names:
+            (folder / name).write_bytes(content)
+        files = read_folder(spark, str(folder), "hfq", pattern, keep_empty=True)
+        found.append(sorted(row.file_path for row in files.collect()))
+    assert found[0] == found[1] != []
+
+
 def test_audit_starts_a_log_and_a_second_run_keeps_it(spark, root):
     log = "代码,最后未记录调整日,未记录调整日,所有调整日\n000001,20240108,20240108,20240108\n"
     for _ in range(2):
