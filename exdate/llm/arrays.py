@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -53,6 +53,12 @@ def bounds_of(lengths: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
 
+def stretch_sums(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The sum of each stretch of 64-bit integers that lie end to end; it wraps around."""
+    totals = np.concatenate([np.zeros(1, values.dtype), np.cumsum(values)])
+    return np.diff(totals[bounds_of(lengths)])
+
+
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The integers of several ranges, one after another."""
     ends = np.cumsum(lengths)
@@ -74,6 +80,20 @@ def run_lengths(starts: np.ndarray, total: int) -> np.ndarray:
     return ends - starts
 
 
+def distinct_rows(columns: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """One place of each distinct row of counting numbers, in sorted order, and each row's rank."""
+    keys = columns[0].astype(np.int64)
+    for column in columns[1:]:
+        span = int(column.max(initial=0)) + 1
+        if (int(keys.max(initial=0)) + 1) * span >= 2**63:
+            keys = distinct_rows([keys])[1]
+        keys = keys * span + column.astype(np.int64)
+    order = np.argsort(keys)
+    starts = run_starts(keys[order])
+    keys[order] = np.repeat(np.arange(len(starts)), run_lengths(starts, len(order)))
+    return order[starts], keys
+
+
 def scrambled(values: np.ndarray) -> np.ndarray:
     """A one-to-one mix of 64-bit words in which every input bit moves every output bit."""
     # The shifts and multipliers of the SplitMix64 generator.
