@@ -105,7 +105,7 @@ class Extensions:
 
 
 def _sparse_table(values: np.ndarray, longest: int) -> np.ndarray:
-    """Row k holds the minimum of the 2^k values from each place on, for ranges up to ``longest``."""
+    """Row k holds the least of the 2^k values from each place on, for ranges up to ``longest``."""
     minima = np.zeros((longest.bit_length(), len(values)), np.int32)
     minima[0] = values
     for level, shorter in enumerate(minima[:-1]):

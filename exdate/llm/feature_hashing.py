@@ -46,7 +46,7 @@ _CARRIED = np.hstack(
 
 @dataclass(frozen=True)
 class Head:
-    """Frequent ``words`` with their CRCs, alone and after a space, and frequent ``pairs`` of them."""
+    """Frequent ``words`` with their CRCs, alone and after a space, and their frequent ``pairs``."""
 
     n_buckets: int
     words: pa.Array

@@ -112,7 +112,7 @@ def _runs(words: np.ndarray, n_words: np.ndarray, min_words: int, min_repeats: i
 def _grid(
     n_words: np.ndarray, min_words: int, min_repeats: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Places among the fenced symbols and their periods, such that every run holds one of its own."""
+    """Places among the fenced symbols with their periods, so dense that no run is missed."""
     n_periods = n_words // min_repeats
     periods = ranges(np.ones_like(n_periods), n_periods)
     strides = np.maximum(min_words, min_repeats * periods) - periods
@@ -127,6 +127,6 @@ def _grid(
 
 
 def _primitive(runs: np.ndarray) -> np.ndarray:
-    """Each stretch once, with its smallest period; that period's multiples find the same stretch."""
+    """Each stretch once, with its smallest period; that period's multiples find it again."""
     runs = runs[:, np.lexsort(runs[::-1])]
     return runs[:, run_starts(runs[0] << 32 | runs[1])]

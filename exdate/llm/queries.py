@@ -8,11 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from exdate.functions.expressions import exprs, texts
 from exdate.llm import (
+    importance,
     jaccard,
     language,
     mixing,
     neighbours,
+    ngram_model,
     packing,
+    periodic_runs,
     pii,
     repeats,
     sharding,
@@ -168,3 +171,45 @@ def flattened_mix(described: DataFrame) -> DataFrame:
     totals = materialize(described.groupBy(*MARGINS).agg(*exprs("sum(n_tokens) AS n_tokens")))
     targets = mixing.tempered_targets(totals, MARGINS, "n_tokens")
     return mixing.mix(described, targets, "n_tokens", identity="doc_id, n_tokens", totals=totals)
+
+
+def periodic_run_report(documents: DataFrame) -> DataFrame:
+    """Each document's number of periodic runs, the most repeated one, and the findings' hashes."""
+    stronger = "if(run.length * best.period > best.length * run.period, run, best)"
+    line = r"concat(run.start, ',', run.length, ',', run.period, '\n')"
+    return (
+        periodic_runs.collapse_periodic_runs(documents.select("doc_id", "text"))
+        .selectExpr("*", f"aggregate(runs, get(runs, 0), (best, run) -> {stronger}) AS strongest")
+        .selectExpr(
+            "doc_id",
+            "bigint(size(runs)) AS n_runs",
+            "strongest.*",
+            "1000 * strongest.length DIV strongest.period AS exponent_milli",
+            f"sha2(array_join(transform(runs, run -> {line}), ''), 256) AS runs_sha256",
+            "sha2(collapsed, 256) AS collapsed_sha256",
+        )
+    )
+
+
+def resampled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's likeness to the benchmark texts, and its rank among the 5% drawn by it."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    model = importance.fit_importance_model(documents, read_table(spark, data_dir, "benchmark"))
+    drawn = importance.draw_documents(importance.weigh_documents(documents, model).drop("text"))
+    return drawn.selectExpr("bigint(doc_id) AS doc_id", "n_features", "weight", "score", "rank")
+
+
+def scored_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability by a trigram model that never saw the ``held_out`` seventh."""
+    documents = read_table(spark, data_dir, "documents")
+    model, scores = ngram_model.fit_and_score(documents, "NOT crc32(string(doc_id)) % 7 <=> 2")
+    return scores.selectExpr(
+        "doc_id",
+        "NOT learned AS held_out",
+        "n_tokens",
+        "n_known",
+        f"{model.vocabulary.n_tokens}L AS train_tokens",
+        "base_score",
+        "score",
+        "perplexity",
+    )
