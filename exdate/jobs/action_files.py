@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from exdate.functions.dates import HISTORY_DATE, format_date
 from exdate.functions.expressions import exprs, named
 from exdate.jobs.price_files import requested_files
-from exdate.operators.bars import Tickers, shortlist, ticker_table
 from exdate.operators.refresh import Side, best_known, order_actions, outcome, precedence
+from exdate.operators.selection import Tickers, request
 from exdate.session import checkpoint
 from exdate.sources import csv_reader
 from exdate.sources.csv_writer import write_ticker_files
@@ -39,7 +39,7 @@ def refresh_action_files(
     the files that held them are replaced.
     """
     Folder(spark, download_dir).require()
-    requested = shortlist(tickers)
+    requested = request(spark, tickers)
     downloads, histories = (
         requested_files(spark, path, kind, requested, dialect, keep_empty=True)
         for path, kind in ((download_dir, DOWNLOAD_FOLDER), (action_dir, HISTORY_FOLDER))
@@ -62,7 +62,7 @@ def refresh_action_files(
 
     if tickers is not None:
         without_files = {"has_download": False, "route": "kept"}
-        routes = ticker_table(spark, tickers).join(routes, "ticker", "left").fillna(without_files)
+        routes = requested.tickers.join(routes, "ticker", "left").fillna(without_files)
     status = outcome("has_download", "route != 'kept'", "error IS NULL")
     outcomes = routes.join(written, "ticker", "left").selectExpr(
         "ticker", "route", f"{status} AS status", "error"

@@ -2,23 +2,16 @@
 
 from __future__ import annotations
 
-from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import DataFrame
 
 from exdate.jobs.recent import rows_from_anchors
 from exdate.operators.adjust import adjust_prices
-from exdate.operators.bars import (
-    BAR_KEY,
-    Tickers,
-    current_bars,
-    select_tickers,
-    shortlist,
-    trading_bounds,
-)
+from exdate.operators.bars import BAR_KEY, current_bars, trading_bounds
 from exdate.operators.incremental import absorb_deliveries, readjust
 from exdate.operators.refresh import latest_downloads, refresh_actions
+from exdate.operators.selection import Tickers, request, requested_bars, select_tickers
 from exdate.session import checkpoint
 from exdate.sources.store import StoredTable
 from exdate.sources.tables import Market
@@ -32,13 +25,13 @@ def store_adjusted(
     tag: str | None = None,
 ) -> None:
     """Adjust from scratch and replace the table, or just the given tickers' rows in it."""
-    table, requested = table.by_quarter("trade_date"), shortlist(tickers)
-    select = partial(select_tickers, tickers=requested)
-    adjusted = adjust_prices(select(current_bars(deliveries)), select(actions))
+    table = table.by_quarter("trade_date")
     if tickers is None:
-        table.replace(adjusted, tag)
+        table.replace(adjust_prices(current_bars(deliveries), actions), tag)
     else:
-        table.exchange(select, adjusted, BAR_KEY, tag)
+        wanted = request(table.spark, tickers)
+        adjusted = adjust_prices(requested_bars(deliveries, wanted), wanted.prune(actions))
+        table.exchange(wanted.select, adjusted, BAR_KEY, tag)
 
 
 def load_deliveries(table: StoredTable, deliveries: DataFrame, actions: DataFrame) -> DataFrame:
@@ -96,7 +89,7 @@ def adjust_remaining(
     early, for a run that must fit a time slot. Rows carry the number of their ``attempt``.
     """
     traded = deliveries.where("trade_date IS NOT NULL").select("ticker").distinct()
-    table, left = table.by_quarter("trade_date"), select_tickers(traded, shortlist(tickers))
+    table, left = table.by_quarter("trade_date"), select_tickers(traded, tickers)
     attempt = 1
     if table.exists():
         left = left.join(table.read().select("ticker").distinct(), "ticker", "left_anti")
@@ -106,10 +99,10 @@ def adjust_remaining(
     if not shares and attempt == 1:
         # Nothing to do, but readers should find an empty table rather than none.
         shares = ["false"]
-    names = shortlist(left)
+    due = request(table.spark, left)
     for wave, share in enumerate(shares):
-        bars = select_tickers(current_bars(deliveries.where(share)), names)
-        adjusted = adjust_prices(bars, actions.where(share))
+        bars = requested_bars(deliveries.where(share), due)
+        adjusted = adjust_prices(bars, due.prune(actions.where(share)))
         table.append(adjusted.selectExpr("*", f"{attempt} AS attempt"), f"{attempt}/{wave}")
     return len(shares)
 

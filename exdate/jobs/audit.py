@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from exdate.operators.alignment import align_series
 from exdate.operators.audit import TOLERANCE, Matching, audit_actions, upsert_audit_log
-from exdate.operators.bars import Tickers, select_tickers, shortlist
+from exdate.operators.selection import Tickers, request
 from exdate.sources.store import StoredTable
 from exdate.sources.tables import Market
 
@@ -21,12 +21,16 @@ def audit_tickers(
 ) -> DataFrame:
     """The findings for the requested tickers that have all three price series.
 
-    ``raw`` stands in for the market's raw deliveries, if their current bars are at hand.
+    However many are requested, the three series and the actions are cut down to them before the
+    first shuffle. ``raw`` stands in for the raw deliveries, if their current bars are at hand.
     """
     deliveries, hfq, qfq = market.price_series
-    tickers = shortlist(tickers)
-    aligned = select_tickers(align_series(deliveries if raw is None else raw, hfq, qfq), tickers)
-    return audit_actions(aligned, select_tickers(actions, tickers), tolerance, match)
+    series = deliveries if raw is None else raw, hfq, qfq
+    if tickers is None:
+        return audit_actions(align_series(*series), actions, tolerance, match)
+    wanted = request(market.spark, tickers)
+    aligned = wanted.settle(align_series(*map(wanted.prune, series)))
+    return audit_actions(aligned, wanted.prune(actions), tolerance, match)
 
 
 def store_findings(

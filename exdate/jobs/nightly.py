@@ -12,8 +12,8 @@ from exdate.functions.expressions import exprs
 from exdate.jobs.adjust import store_adjusted
 from exdate.jobs.audit import audit_tickers, store_findings
 from exdate.jobs.refresh import merge_new_fetches
-from exdate.operators.bars import select_tickers, shortlist, ticker_table
 from exdate.operators.refresh import fetch_outcomes
+from exdate.operators.selection import request
 from exdate.sources.store import StoredTable
 from exdate.sources.tables import Market
 
@@ -30,11 +30,11 @@ def run_nightly(market: Market, tickers: DataFrame | Collection[str], out_dir: s
         return StoredTable(market.spark, f"{out_dir}/{name}")
 
     history = merge_new_fetches(table("action_history"), table("merged_fetches"), market)
-    requested = shortlist(tickers)
+    requested = request(market.spark, tickers)
     # The log is written last, so its version counts the finished runs.
-    tag = f"{table('audit_log').version()}/{table('action_history').version()}/{_digest(requested)}"
+    tag = f"{table('audit_log').version()}/{table('action_history').version()}/{_digest(tickers)}"
     store_adjusted(table("adjusted_bars"), market.deliveries, history, requested, tag)
-    adjusted = select_tickers(table("adjusted_bars").read(), requested)
+    adjusted = requested.select(table("adjusted_bars").read())
     findings = table("audit_findings").replace(
         audit_tickers(market, history, requested, raw=adjusted), tag
     )
@@ -48,7 +48,7 @@ def run_nightly(market: Market, tickers: DataFrame | Collection[str], out_dir: s
         findings.selectExpr("ticker", n_missing),
         log.select("ticker", "last_missing_date"),
     ]
-    report = ticker_table(market.spark, tickers)
+    report = requested.tickers
     for fact in facts:
         report = report.join(fact, "ticker", "left")
     return report.fillna({"status": "not_fetched", "n_history": 0, "n_bars": 0, "n_action_bars": 0})

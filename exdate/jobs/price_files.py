@@ -8,11 +8,11 @@ from exdate.functions.expressions import named
 from exdate.operators.adjust import adjust_prices
 from exdate.operators.alignment import Pairing, align_days, unstack_series
 from exdate.operators.audit import TOLERANCE, Matching, audit_actions, upsert_audit_log
-from exdate.operators.bars import Tickers, select_tickers, shortlist
+from exdate.operators.selection import Tickers, request
 from exdate.session import checkpoint
 from exdate.sources import csv_reader, csv_writer
 from exdate.sources.filesystem import Folder
-from exdate.sources.folders import read_folder
+from exdate.sources.folders import read_files, read_folder
 from exdate.sources.layout import HISTORY_FOLDER, PRICE_FOLDERS, RAW_FOLDER, VENDOR, Dialect
 
 
@@ -24,9 +24,23 @@ def requested_files(
     dialect: Dialect = VENDOR,
     keep_empty: bool = False,
 ) -> DataFrame:
-    """The tickers' files in a folder of that ``kind``. Given names, no other file is opened."""
-    files = read_folder(spark, path, kind, f"{dialect.names}.csv", keep_empty)
-    return select_tickers(csv_reader.ticker_files(files, [kind], dialect), tickers)
+    """The tickers' files in a folder of that ``kind``.
+
+    Requested files are fetched by name, side by side, so the folder is not even listed. Without a
+    request it is scanned, which passes over zero-byte files unless ``keep_empty`` is set.
+    """
+    if tickers is None:
+        files = read_folder(spark, path, kind, f"{dialect.names}.csv", keep_empty)
+    else:
+        names = (
+            request(spark, tickers)
+            .tickers.selectExpr("ticker || '.csv' AS name", f"'{kind}/' || name AS file_path")
+            .where(csv_reader.is_ticker_file([kind], dialect))
+            .selectExpr("name AS file_path")
+        )
+        found = read_files(names, path, skip_absent=True)
+        files = found.withColumns(named(file_path=f"'{kind}/' || file_path"))
+    return csv_reader.ticker_files(files, [kind], dialect)
 
 
 def read_bars(
@@ -46,12 +60,12 @@ def read_vendor_series(
     dialect: Dialect = VENDOR,
 ) -> DataFrame:
     """The bars of all three price folders, stacked as series ``raw``, ``hfq`` and ``qfq``."""
+    tickers = request(spark, tickers)
     raw, hfq, qfq = (
-        requested_files(spark, path, kind, dialect=dialect)
+        requested_files(spark, path, kind, tickers, dialect)
         for path, kind in zip((raw_dir, hfq_dir, qfq_dir), PRICE_FOLDERS, strict=True)
     )
-    files = select_tickers(raw.union(hfq).union(qfq), tickers)
-    bars = csv_reader.read_bars(csv_reader.price_records(files, dialect))
+    bars = csv_reader.read_bars(csv_reader.price_records(raw.union(hfq).union(qfq), dialect))
     return bars.withColumns(named(series=f"if(series = '{RAW_FOLDER}', 'raw', series)"))
 
 
@@ -79,7 +93,7 @@ def adjust_price_files(
     """
     for path in (price_dir, action_dir):
         Folder(spark, path).require()
-    tickers = shortlist(tickers)
+    tickers = request(spark, tickers)
     actions = read_actions(spark, action_dir, tickers, dialect)
     adjusted = checkpoint(adjust_prices(read_bars(spark, price_dir, tickers, dialect), actions))
     csv_writer.write_adjusted(adjusted, out_dir)
@@ -105,7 +119,7 @@ def audit_price_files(
     """
     for path in (raw_dir, hfq_dir, qfq_dir):
         Folder(spark, path).require()
-    tickers = shortlist(tickers)
+    tickers = request(spark, tickers)
     stacked = read_vendor_series(spark, raw_dir, hfq_dir, qfq_dir, tickers, dialect)
     actions = read_actions(spark, action_dir, tickers, dialect)
     aligned = align_days(unstack_series(stacked), on)

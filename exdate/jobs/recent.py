@@ -7,7 +7,8 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 
-from exdate.operators.bars import select_tickers, shortlist
+from exdate.operators.bars import BAR_KEY
+from exdate.operators.selection import request
 
 # Long enough to reach back over any holiday.
 LOOKBACK = timedelta(days=14)
@@ -25,8 +26,7 @@ def rows_from_anchors(
     (earliest,) = bounds.selectExpr("min(first_date)").first()
     split = max(earliest or date.max, date.min + LOOKBACK) - LOOKBACK
     recent = read(split + timedelta(days=1), date.max)
-    anchored = recent.join(bounds, "ticker").where(f"trade_date < first_date AND {is_anchor}")
-    adrift = shortlist(bounds.join(anchored, "ticker", "left_anti"))
-    if adrift == []:
-        return recent
-    return recent.unionByName(select_tickers(read(date.min, split), adrift))
+    anchors = recent.where(is_anchor).select(*BAR_KEY)
+    anchored = anchors.join(bounds, "ticker").where("trade_date < first_date")
+    adrift = request(bounds.sparkSession, bounds.join(anchored, "ticker", "left_anti"))
+    return recent.unionByName(adrift.select(read(date.min, split))) if adrift.count else recent

@@ -12,14 +12,9 @@ from exdate.functions.expressions import exprs, named
 from exdate.functions.numbers import differs
 from exdate.functions.windows import BY_ORDINAL, SO_FAR
 from exdate.operators.adjust import DERIVED_COLUMNS, adjust_prices
-from exdate.operators.bars import (
-    BAR_KEY,
-    LATEST_FIRST,
-    current_bars,
-    select_tickers,
-    trading_bounds,
-)
+from exdate.operators.bars import BAR_KEY, LATEST_FIRST, current_bars, trading_bounds
 from exdate.operators.refresh import changed_tickers
+from exdate.operators.selection import select_tickers
 
 # The delivery's id stands for all the columns that came with it.
 _STATE = f"struct(bar_id, close_price, {', '.join(DERIVED_COLUMNS)})"

@@ -9,7 +9,7 @@ from exdate.functions import prices
 from exdate.functions.dates import HISTORY_DATE, LOG_DATE, format_date
 from exdate.functions.windows import BY_DATE
 from exdate.jobs.audit import audit_tickers
-from exdate.operators import actions, alignment, audit, bars, landing, ledger, refresh
+from exdate.operators import actions, alignment, audit, bars, landing, ledger, refresh, selection
 from exdate.operators.actions import AMOUNTS
 from exdate.operators.bars import BAR_KEY
 from exdate.plans.common import adjusted_bars, bars_and_actions, flagged_bars
@@ -28,7 +28,8 @@ def _stacked_actions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def select_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current bars of the tickers that are on some list."""
-    listed = bars.select_tickers(_current_bars(spark, data_dir), Market(spark, data_dir).lists)
+    market = Market(spark, data_dir)
+    listed = selection.requested_bars(market.deliveries, market.lists)
     return listed.select(*BAR_KEY, "bar_id", "close_price")
 
 

@@ -88,13 +88,17 @@ def list_files(spark: SparkSession, path: str, folders: Iterable[str]) -> DataFr
     return numbers.mapInArrow(listed, "file_path STRING, size BIGINT")
 
 
-def read_files(paths: DataFrame, path: str, repair: Callable[[bytes], bytes] = bytes) -> DataFrame:
+def read_files(
+    paths: DataFrame, path: str, repair: Callable[[bytes], bytes] = bytes, skip_absent: bool = False
+) -> DataFrame:
     """Read exactly the given ``file_path`` values under ``path``, side by side."""
     uri = Folder(paths.sparkSession, path).uri()
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, root = connect(uri)
         for name in (name for batch in batches for name in batch["file_path"].to_pylist()):
+            if skip_absent and not files.get_file_info(f"{root}/{name}").is_file:
+                continue
             with files.open_input_file(f"{root}/{name}") as file:
                 yield pa.record_batch({"file_path": [name], "file_bytes": [repair(file.read())]})
 

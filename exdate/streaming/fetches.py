@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 
 from exdate.functions.expressions import exprs
-from exdate.operators.bars import null_non_finite, select_tickers
+from exdate.operators.bars import null_non_finite
 from exdate.operators.feed_reports import SESSION_KEY, retry_sessions
 from exdate.operators.refresh import HISTORY_KEY, apply_all_downloads
+from exdate.operators.selection import request
 from exdate.operators.skew import join_totals
 from exdate.session import checkpoint
 from exdate.sources.store import StoredTable
@@ -59,7 +58,7 @@ def keep_sessions(sessions: StoredTable) -> BatchHandler:
     """Extend, start and unite retry sessions."""
 
     def handle(fetches: DataFrame, tag: str) -> None:
-        touched = partial(select_tickers, tickers=fetches)
+        touched = request(sessions.spark, fetches).select
         earlier = touched(sessions.read()) if sessions.exists() else None
         sessions.exchange(touched, retry_sessions(fetches, earlier), SESSION_KEY, tag)
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from exdate.functions.expressions import exprs
 from exdate.jobs.ingest import typed_bars
-from exdate.operators.bars import select_tickers
+from exdate.operators.selection import select_tickers
 from exdate.sources.csv_reader import price_records, ticker_files
 from exdate.sources.layout import PRICE_FOLDERS, RAW_FOLDER
 from exdate.sources.store import StoredTable

@@ -6,9 +6,10 @@ from itertools import pairwise
 import pytest
 
 from exdate.operators.adjust import adjust_prices
-from exdate.operators.bars import current_bars, select_tickers
+from exdate.operators.bars import current_bars
 from exdate.operators.factors import hfq_close, qfq_close
 from exdate.operators.ledger import order_conflicts, pending_reference_prices, price_ledger
+from exdate.operators.selection import select_tickers
 from tests.builders import bar, day, frame, history, series
 from tests.comparing import assert_rows
 

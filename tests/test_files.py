@@ -80,6 +80,17 @@ def test_unrequested_files_are_not_opened(spark, root):
     assert_rows(bars.select("ticker", "close_price"), [("000002", 1)])
 
 
+@pytest.mark.parametrize("n_tickers", [6, 60_000])
+def test_a_request_of_any_size_touches_only_its_own_files(spark, root, n_tickers):
+    # A link to itself, made up for the test, fails any attempt to open or examine it.
+    (root / "origin" / "999999.csv").symlink_to("999999.csv")
+    (root / "origin" / "000003.csv").mkdir()
+    requested = [*(f"{n:06d}" for n in range(2, n_tickers)), "../hfq/000001", "000002"]
+    folders = [str(root / name) for name in ("origin", "fhps", "out")]
+    bars = adjust_price_files(spark, requested, *folders)
+    assert_rows(bars.select("ticker", "close_price"), [("000002", 1)])
+
+
 def test_other_names_and_quoted_line_breaks_on_request(spark, root):
     (root / "origin" / "SH 1.A.csv").write_bytes(',日期,收盘,注\n0,20240105,1,"a\nb"'.encode("gbk"))
     folders = {"prices": "origin", "actions": "fhps", "out": "out"}

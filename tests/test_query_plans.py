@@ -5,14 +5,12 @@ import re
 import pytest
 
 from exdate.jobs.audit import audit_tickers
-from exdate.operators import bars as bar_operators
 from exdate.operators.adjust import adjust_prices
-from exdate.operators.bars import select_tickers
+from exdate.operators.selection import select_tickers
 from exdate.operators.skew import join_totals
 from exdate.plans import catalog
 from exdate.plans.common import bars_and_actions
 from exdate.sources.tables import Market
-from tests.comparing import assert_rows
 
 
 @pytest.fixture(scope="module")
@@ -68,17 +66,11 @@ def test_named_tickers_reach_the_scan(at_scale, data_dirs, plan_of):
     assert "In(ticker, [000001,000002])" in plan
 
 
-def test_a_table_of_tickers_reaches_every_scan_unless_it_is_too_large(
-    at_scale, data_dirs, plan_of, monkeypatch
-):
+def test_a_small_table_of_tickers_reaches_every_scan(at_scale, data_dirs, plan_of):
     market = Market(at_scale, data_dirs["messy"])
-    filtered = audit_tickers(market, market.actions, market.lists)
-    scans = re.findall(r"PushedFilters: .*", plan_of(filtered))
+    plan = plan_of(audit_tickers(market, market.actions, market.lists))
+    scans = re.findall(r"PushedFilters: .*", plan)
     assert len(scans) == 4 and all("In(ticker" in scan for scan in scans)
-    monkeypatch.setattr(bar_operators, "MAX_NAMED_TICKERS", 3)
-    joined = audit_tickers(market, market.actions, market.lists)
-    assert not re.search(r"In\(ticker|Broadcast", plan_of(joined))
-    assert_rows(joined, filtered)
 
 
 def test_a_join_to_totals_splits_its_hot_key(spark, plan_of):
