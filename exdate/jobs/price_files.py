@@ -95,6 +95,7 @@ def adjust_price_files(
         Folder(spark, path).require()
     tickers = request(spark, tickers)
     actions = read_actions(spark, action_dir, tickers, dialect)
+    actions = checkpoint(actions.drop("notice_date", "plan_text"))
     adjusted = checkpoint(adjust_prices(read_bars(spark, price_dir, tickers, dialect), actions))
     csv_writer.write_adjusted(adjusted, out_dir)
     return adjusted.drop("series", "header", "cells")

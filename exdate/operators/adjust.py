@@ -18,13 +18,15 @@ from exdate.functions.prices import (
 )
 from exdate.functions.windows import BY_ORDINAL
 from exdate.operators.actions import Totals
-from exdate.operators.bars import current_bars, previous_close
+from exdate.operators.bars import current_bars, prior_close
+from exdate.operators.columns import restored, set_aside, working_columns
 from exdate.operators.landing import attach_actions
 
 # What adjusting adds to a bar.
 DERIVED_COLUMNS = ["ordinal", "n_actions", "prior_close", "prev_close", "true_pct", "adj_factor"]
 
 
+@working_columns("actions", "plain_pct")
 def adjust_prices(bars: DataFrame, actions: DataFrame, totals: Totals | None = None) -> DataFrame:
     """Add ``DERIVED_COLUMNS`` to bars that are unique by ticker and date; other columns stay.
 
@@ -33,22 +35,27 @@ def adjust_prices(bars: DataFrame, actions: DataFrame, totals: Totals | None = N
     that return as a one-day multiple. A first bar takes the vendor's ``vendor_pct``, unless an
     action lands on it: there is no close to restate then, and all three are null.
 
-    ``totals`` is passed on to ``attach_actions``.
+    A column of the bars that has one of those names is kept as ``input_<name>``. ``totals`` is
+    passed on to ``attach_actions``.
     """
     plain_pct = seed_first_return(
         f"{simple_return('close_price', BY_ORDINAL)} * 100", "vendor_pct", BY_ORDINAL
     )
     true_pct = finite(f"if(n_actions > 0, {true_return('close_price', 'prev_close')}, plain_pct)")
+    windows = [prior_close(BY_ORDINAL), f"{plain_pct} AS plain_pct"]
     return (
-        previous_close(attach_actions(bars, actions, totals), BY_ORDINAL)
-        .selectExpr("*", f"{plain_pct} AS plain_pct")
+        attach_actions(set_aside(bars, *DERIVED_COLUMNS), actions, totals, windows)
         .selectExpr("*", f"{fold_actions('prior_close', 'actions')} AS prev_close")
         .selectExpr("*", f"{true_pct} AS true_pct")
         .selectExpr("*", f"{adjustment_factor('true_pct')} AS adj_factor")
-        .drop("actions", "plain_pct")
     )
 
 
+def unadjusted(adjusted: DataFrame) -> DataFrame:
+    """The bars as ``adjust_prices`` was given them."""
+    return restored(adjusted, *DERIVED_COLUMNS)
+
+
 def usable_bars(adjusted: DataFrame) -> DataFrame:
     """The bars whose return can be compounded: not a ticker's first, and with a positive factor."""
     return adjusted.where("ordinal > 0 AND adj_factor > 0")

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from exdate.functions.expressions import exprs, named, quoted
 from exdate.functions.numbers import finite
 from exdate.functions.windows import BY_DATE
+from exdate.operators.columns import set_aside, stacked, working_columns
 
 BAR_KEY = ["ticker", "trade_date"]
 VENDOR_SERIES = ("hfq", "qfq")
@@ -25,6 +24,7 @@ def null_non_finite(frame: DataFrame) -> DataFrame:
     return frame.withColumns(named(**{name: finite(quoted(name)) for name in doubles}))
 
 
+@working_columns("recency")
 def current_bars(deliveries: DataFrame) -> DataFrame:
     """Keep the latest dated delivery of each bar.
 
@@ -35,17 +35,16 @@ def current_bars(deliveries: DataFrame) -> DataFrame:
         deliveries.where("trade_date IS NOT NULL")
         .selectExpr("*", f"row_number() OVER ({LATEST_FIRST}) AS recency")
         .where("recency = 1")
-        .drop("recency")
     )
 
 
 def stack_series(raw: DataFrame, hfq: DataFrame, qfq: DataFrame) -> DataFrame:
     """Put the three price series into one frame, told apart by a ``series`` column."""
     tagged = [
-        frame.selectExpr(f"'{series}' AS series", "*")
+        set_aside(frame, "series").selectExpr(f"'{series}' AS series", "*")
         for series, frame in zip(SERIES, (raw, hfq, qfq), strict=True)
     ]
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tagged)
+    return stacked(*tagged)
 
 
 def trading_days(deliveries: DataFrame) -> DataFrame:
@@ -62,9 +61,14 @@ def trading_bounds(bars: DataFrame) -> DataFrame:
     )
 
 
-def previous_close(bars: DataFrame, window: str = BY_DATE) -> DataFrame:
-    """Add ``prior_close``, the close of the ticker's previous bar as it was traded."""
-    return bars.selectExpr("*", f"lag(close_price) OVER ({window}) AS prior_close")
+def prior_close(window: str) -> str:
+    """The column ``prior_close``: the close of the ticker's previous bar as it was traded."""
+    return f"lag(close_price) OVER ({window}) AS prior_close"
+
+
+def previous_close(bars: DataFrame) -> DataFrame:
+    """Add each bar's ``prior_close``."""
+    return bars.selectExpr("*", prior_close(BY_DATE))
 
 
 def market_days(bars: DataFrame) -> DataFrame:

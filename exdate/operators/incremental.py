@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame
 from exdate.functions.expressions import exprs, named
 from exdate.functions.numbers import differs
 from exdate.functions.windows import BY_ORDINAL, SO_FAR
-from exdate.operators.adjust import DERIVED_COLUMNS, adjust_prices
+from exdate.operators.adjust import DERIVED_COLUMNS, adjust_prices, unadjusted
 from exdate.operators.bars import BAR_KEY, LATEST_FIRST, current_bars, trading_bounds
+from exdate.operators.columns import set_aside, stacked, working_columns
 from exdate.operators.refresh import changed_tickers
 from exdate.operators.selection import select_tickers
 
@@ -23,10 +24,10 @@ _STATE = f"struct(bar_id, close_price, {', '.join(DERIVED_COLUMNS)})"
 def readjust(adjusted: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
     """The rows that change when the action history ``before`` gives way to ``after``."""
     affected = select_tickers(adjusted, changed_tickers(before, after))
-    bars = affected.selectExpr("*", f"{_STATE} AS was").drop(*DERIVED_COLUMNS)
-    return adjust_prices(bars, after).where(f"{_STATE} IS DISTINCT FROM was")
+    return adjust_prices(_remembering(affected), after).where(f"{_STATE} IS DISTINCT FROM was")
 
 
+@working_columns("anchor", "first_date", "recency")
 def absorb_deliveries(adjusted: DataFrame, deliveries: DataFrame, actions: DataFrame) -> DataFrame:
     """The rows that new, late and corrected ``deliveries`` add or change.
 
@@ -41,12 +42,9 @@ def absorb_deliveries(adjusted: DataFrame, deliveries: DataFrame, actions: DataF
         .groupBy("ticker")
         .agg(*exprs(f"max(ordinal) FILTER (WHERE {settled}) AS anchor"))
     )
+    unsettled = adjusted.join(anchors, "ticker").where("anchor IS NULL OR ordinal >= anchor")
     bars = (
-        adjusted.join(anchors, "ticker")
-        .where("anchor IS NULL OR ordinal >= anchor")
-        .selectExpr("*", f"{_STATE} AS was")
-        .drop(*DERIVED_COLUMNS)
-        .unionByName(current_bars(deliveries), allowMissingColumns=True)
+        stacked(_remembering(unsettled), set_aside(current_bars(deliveries), "was"))
         .repartition("ticker")
         .withColumns(
             named(
@@ -62,7 +60,6 @@ def absorb_deliveries(adjusted: DataFrame, deliveries: DataFrame, actions: DataF
         .where("anchor IS NULL OR ordinal > 0")
         .withColumns(named(ordinal="ordinal + coalesce(anchor, 0)"))
         .where(f"{_STATE} IS DISTINCT FROM was")
-        .drop("anchor", "recency")
     )
 
 
@@ -93,5 +90,10 @@ def restatements(changes: DataFrame) -> DataFrame:
     )
 
 
+def _remembering(adjusted: DataFrame) -> DataFrame:
+    """The bars ready to be adjusted again, with their results so far in ``was``."""
+    return unadjusted(set_aside(adjusted, "was").selectExpr("*", f"{_STATE} AS was"))
+
+
 def _moved(*columns: str) -> str:
     return " OR ".join(differs(name, f"was.{name}") for name in columns)

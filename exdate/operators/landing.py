@@ -7,14 +7,22 @@ bars and actions into one timeline, which never compares an action with more tha
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from exdate.functions.expressions import named, quoted
+from exdate.functions.expressions import exprs, named, quoted
 from exdate.functions.windows import BEFORE, SO_FAR, WHOLE
 from exdate.operators.actions import ACTION, BLOCK, Totals, default_amounts, ex_dates_by_ticker
-from exdate.operators.bars import trading_bounds
+from exdate.operators.bars import BAR_KEY, trading_bounds
+from exdate.operators.columns import working_columns
+from exdate.operators.selection import request
 from exdate.operators.skew import salted_join
+from exdate.session import checkpoint
+
+# So many actions weigh no more in a ticker's task than its bars of a decade or two.
+LONG_HISTORY = 4096
 
 
 def actions_in_range(actions: DataFrame, bars: DataFrame) -> DataFrame:
@@ -87,25 +95,68 @@ def effective_dates(actions: DataFrame, bars: DataFrame) -> DataFrame:
     )
 
 
-def attach_actions(bars: DataFrame, actions: DataFrame, totals: Totals | None = None) -> DataFrame:
+def attach_actions(
+    bars: DataFrame, actions: DataFrame, totals: Totals | None = None, windows: Sequence[str] = ()
+) -> DataFrame:
     """Give each bar its ``ordinal``, ``n_actions`` and the ordered array of its ``actions``.
 
     ``bars`` has one row per ticker and date. Each of ``totals`` names a column of ``actions``
     to aggregate onto the bar as well; it is null on a bar without actions. The bars are shuffled
     once, by ticker, and not at all if they are partitioned that way already.
+
+    A long history never meets in its ticker's task. Only its ex-dates do, and the actions are then
+    gathered bar by bar, all over the cluster. To fold them there too, ask for whatever the fold
+    needs of other bars as ``windows``, which are further columns over ``BY_ORDINAL``.
     """
     terms = default_amounts(actions).selectExpr(
         "ticker", "ex_date", f"{ACTION} AS action", *(totals or ())
     )
-    return attach_terms(bars, terms, totals)
+    return attach_terms(bars, terms, totals, windows)
 
 
-def attach_terms(bars: DataFrame, actions: DataFrame, totals: Totals | None = None) -> DataFrame:
+@working_columns("is_bar", "opening_date")
+def attach_terms(
+    bars: DataFrame, actions: DataFrame, totals: Totals | None = None, windows: Sequence[str] = ()
+) -> DataFrame:
     """``attach_actions`` for any kind of ``action``: a struct that sorts as it applies."""
     totals = {"n_actions": F.sum, **(totals or {})}
-    timeline = bars.selectExpr("*", "true AS is_bar").unionByName(
-        _timeline_entries(actions, totals), allowMissingColumns=True
-    )
+    actions = actions.where("ex_date IS NOT NULL").withColumns(named(n_actions="1L"))
+
+    def in_timeline(bars: DataFrame, actions: DataFrame) -> DataFrame:
+        entries = _by_ex_date(actions.repartition("ticker"), "collect_list(action)", totals)
+        return _merged(bars, entries, totals).selectExpr("*", *windows)
+
+    def bar_by_bar(bars: DataFrame, actions: DataFrame) -> DataFrame:
+        entries = _by_ex_date(actions, "array(first(ex_date))", totals)
+        placed = checkpoint(_merged(bars, entries, totals).selectExpr("*", *windows))
+        gathered = (
+            placed.selectExpr(*BAR_KEY, "explode(actions) AS ex_date")
+            .join(actions, ["ticker", "ex_date"])
+            .groupBy(*BAR_KEY)
+            .agg(*exprs("sort_array(collect_list(action)) AS actions"))
+        )
+        # A broadcast join would bring all the arrays back to the task that holds the bars.
+        joined = placed.drop("actions").join(gathered.hint("merge"), BAR_KEY, "left")
+        return joined.withColumns(named(actions="nvl(actions, array())"))
+
+    lengths = actions.groupBy("ticker").count()
+    long = request(bars.sparkSession, lengths.where(f"count > {LONG_HISTORY}"))
+    if not long.count:
+        return in_timeline(bars, actions)
+    ordinary = in_timeline(long.exclude(bars), long.exclude(actions))
+    return ordinary.unionByName(bar_by_bar(long.select(bars), long.select(actions)))
+
+
+def _by_ex_date(actions: DataFrame, payload: str, totals: Totals) -> DataFrame:
+    """One timeline entry per ticker and ex-date, with its totals and an array for its bar."""
+    combined = [combine(name).alias(name) for name, combine in totals.items()]
+    entries = actions.groupBy("ticker", "ex_date").agg(*exprs(f"{payload} AS actions"), *combined)
+    return entries.withColumnRenamed("ex_date", "trade_date")
+
+
+def _merged(bars: DataFrame, entries: DataFrame, totals: Totals) -> DataFrame:
+    """Sort bars and entries into one timeline, and hand each entry to its bar."""
+    timeline = bars.selectExpr("*", "true AS is_bar").unionByName(entries, allowMissingColumns=True)
     # Actions sort ahead of their day's bar, so they count as many earlier bars as the bar they
     # land on. Those from before the listing also count none; their date keeps them apart.
     in_time = "PARTITION BY ticker ORDER BY trade_date, is_bar NULLS FIRST"
@@ -125,17 +176,3 @@ def attach_terms(bars: DataFrame, actions: DataFrame, totals: Totals | None = No
         )
         .drop("is_bar", "opening_date")
     )
-
-
-def _timeline_entries(actions: DataFrame, totals: Totals) -> DataFrame:
-    """One row per ticker and ex-date, with just the amounts and the order of its actions."""
-    return (
-        actions.where("ex_date IS NOT NULL")
-        .withColumns(named(n_actions="1L", trade_date="ex_date"))
-        .repartition("ticker")
-        .groupBy("ticker", "trade_date")
-        .agg(
-            F.collect_list("action").alias("actions"),
-            *(combine(name).alias(name) for name, combine in totals.items()),
-        )
-    )

@@ -11,6 +11,7 @@ import pytest
 from exdate.models.correlations import list_pair_correlations
 from exdate.models.peers import similar_tickers
 from exdate.models.vectors import ReturnVectors, unit_vectors
+from exdate.operators import landing
 from exdate.operators.actions import BLOCK_SIZE
 from exdate.operators.adjust import adjust_prices
 from exdate.operators.copies import copied_series_groups
@@ -19,6 +20,7 @@ from exdate.operators.ledger import price_ledger
 from exdate.operators.market import list_indices
 from exdate.operators.skew import matching_pairs
 from exdate.operators.versions import close_versions
+from exdate.plans import catalog
 from exdate.plans.common import adjusted_bars
 from exdate.session import checkpoint
 from exdate.sources.tables import Market
@@ -54,6 +56,43 @@ def test_a_runaway_history_is_folded_step_by_step(spark):
     assert_rows(ledger, [(n, *step) for n, step in enumerate(pairwise(prices), 1)])
 
 
+def test_a_third_of_all_actions_in_one_ticker_are_folded_all_over_the_cluster(spark):
+    session, rng = spark.newSession(), Random(6)
+    session.conf.set("spark.sql.shuffle.partitions", "12")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    days = [f"{day('01-01') + timedelta(n):%m-%d}" for n in range(300)]
+    closes = {when: rng.uniform(5, 50) for when in days[5:-5] if rng.random() < 0.7}
+    terms = {
+        ticker: [(rng.choice([*days, None]), rng.random(), rng.random() / 9) for _ in range(count)]
+        for ticker, count in {"hot": 9000, **dict.fromkeys(map(str, range(30)), 600)}.items()
+    }
+    landing_day = {when: min((d for d in closes if d >= when), default=None) for when in days}
+    expected = []
+    for ticker, actions in terms.items():
+        restated = {later: closes[earlier] for earlier, later in pairwise(closes)}
+        for when, cash, shares in actions:
+            if (lands := landing_day.get(when)) in restated:
+                restated[lands] = (restated[lands] - cash / 10) / (1 + shares / 10)
+        expected += [(ticker, day(when), restated.get(when)) for when in closes]
+
+    bars = frame(session, "daily_bars", [row for t in terms for row in series(t, closes)])
+    actions = [row for ticker, own in terms.items() for row in history(own, ticker=ticker)]
+    adjusted = adjust_prices(bars, frame(session, "local_actions", actions))
+    rows = adjusted.selectExpr("*", "spark_partition_id() AS task").toPandas()
+    assert_rows(pa.table(rows[["ticker", "trade_date", "prev_close"]]), expected)
+    folded = rows.query("ticker == 'hot'").groupby("task").n_actions.sum()
+    assert len(folded) == 12 and folded.max() < folded.sum() / 6
+
+
+@pytest.mark.parametrize(
+    "name", ["attach_actions", "adjust_with_rights_issues", "trailing_dividend_yield"]
+)
+def test_histories_gathered_bar_by_bar_give_the_same_results(messy, monkeypatch, name):
+    monkeypatch.setattr(landing, "LONG_HISTORY", 1)
+    result = catalog()[name](messy.spark, messy.folder)
+    assert_same_table(result.toArrow(), stated(messy.folder, name))
+
+
 def test_versions_found_minute_by_minute_join_up(messy):
     versions = close_versions(messy.deliveries)
     assert_same_table(versions.toArrow(), stated(messy.folder, "bar_close_versions"))
