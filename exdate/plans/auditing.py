@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from exdate.jobs.audit import audit_tickers, store_findings
-from exdate.operators import audit_reports, bars, summaries
+from exdate.operators import audit_reports, bars, summaries, vendor_terms
 from exdate.operators.bars import BAR_KEY
 from exdate.plans.common import compared_bars, flagged_bars, output_tables, refreshed_actions
 from exdate.session import checkpoint
@@ -110,6 +110,15 @@ def vendor_return_reconciliation(spark: SparkSession, data_dir: str) -> DataFram
     return audit_reports.reconcile_returns(compared_bars(spark, data_dir))
 
 
+def recover_vendor_adjustments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The multiplier and the added-back cash behind the vendor's hfq series, from prices alone.
+
+    One row per ticker and period in which they hold. A new period exposes an action however small,
+    and a detected day within a period is a false alarm of the audit.
+    """
+    return vendor_terms.recover_terms(flagged_bars(spark, data_dir).where("complete"))
+
+
 def repair_factors_from_vendor(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
