@@ -19,6 +19,7 @@ from exdate.session import build_session
 from exdate.sources.layout import TICKER_PATTERN, Dialect
 from exdate.sources.store import StoredTable
 from exdate.sources.tables import Market
+from exdate.streaming.bars import follow_deliveries
 
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame]
 
@@ -58,6 +59,12 @@ def nightly(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return run_nightly(market, args.tickers or market.lists, args.out)
 
 
+def follow(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Keep the adjusted bars current as Parquet deliveries land, whatever their columns."""
+    table = StoredTable(spark, f"{args.out}/adjusted_bars")
+    return follow_deliveries(table, args.landing, Market(spark, args.data).actions, args.interval)
+
+
 def query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run a named query on the Parquet tables."""
     run = catalog()[args.name]
@@ -110,6 +117,9 @@ def parser() -> argparse.ArgumentParser:
 
     job(nightly, "data", "out")
 
+    options = command(follow, "landing", "data", "out")
+    options.add_argument("--interval", help="go on polling, such as every '1 minute'")
+
     options = command(query, "data")
     options.add_argument("name", choices=catalog(), metavar="NAME")
     options.add_argument("--out", metavar="DIR", help="where to store tables and the result")

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from exdate.jobs.recent import rows_from_anchors
 from exdate.operators.adjust import adjust_prices
 from exdate.operators.bars import BAR_KEY, current_bars, trading_bounds
+from exdate.operators.columns import restored, set_aside
 from exdate.operators.incremental import absorb_deliveries, readjust
 from exdate.operators.refresh import latest_downloads, refresh_actions
 from exdate.operators.selection import Tickers, request, requested_bars, select_tickers
@@ -70,7 +71,7 @@ def refresh_and_readjust(adjusted: StoredTable, history: StoredTable, market: Ma
 
 def _store_changes(table: StoredTable, changes: DataFrame) -> DataFrame:
     changes = checkpoint(changes)
-    table.upsert(changes.drop("was"), BAR_KEY)
+    table.upsert(restored(changes, "was"), BAR_KEY)
     return changes
 
 
@@ -102,7 +103,7 @@ def adjust_remaining(
     due = request(table.spark, left)
     for wave, share in enumerate(shares):
         bars = requested_bars(deliveries.where(share), due)
-        adjusted = adjust_prices(bars, due.prune(actions.where(share)))
+        adjusted = adjust_prices(set_aside(bars, "attempt"), due.prune(actions.where(share)))
         table.append(adjusted.selectExpr("*", f"{attempt} AS attempt"), f"{attempt}/{wave}")
     return len(shares)
 

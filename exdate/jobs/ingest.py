@@ -11,17 +11,14 @@ from exdate.operators.versions import SERIES_KEY, bar_updates
 from exdate.session import checkpoint
 from exdate.sources import csv_reader
 from exdate.sources.layout import ACTION_HEADERS, PRICE_HEADERS
-from exdate.sources.store import StoredTable, widened
+from exdate.sources.store import StoredTable
 
 
 def upsert_bars(current: StoredTable, undated: StoredTable, batch: DataFrame) -> None:
     """Merge a batch of stacked deliveries into the current bars; quarantine the undated ones."""
     delivery = ["series", "bar_id"]
     undated.upsert(batch.where("trade_date IS NULL").dropDuplicates(delivery), delivery)
-    stored = None
-    if current.exists():
-        stored = widened(current.read(), batch)
-        batch = widened(batch, stored.drop("first_loaded_at"))
+    stored = current.read() if current.exists() else None
     current.upsert(bar_updates(batch, stored), SERIES_KEY)
 
 

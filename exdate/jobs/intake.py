@@ -6,19 +6,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from exdate.jobs.ingest import upsert_bars
+from exdate.operators.actions import AMOUNTS
 from exdate.operators.adjust import adjust_prices
+from exdate.operators.columns import restored, set_aside
 from exdate.sources.store import StoredTable
 
 
 def take_in_raw_bars(bars: StoredTable, undated: StoredTable, deliveries: DataFrame) -> None:
     """Merge raw deliveries into the current bars. A column that a delivery lacks is null."""
-    upsert_bars(bars, undated, deliveries.selectExpr("'raw' AS series", "*"))
+    upsert_bars(bars, undated, set_aside(deliveries, "series").selectExpr("'raw' AS series", "*"))
 
 
 def store_annotated(adjusted: StoredTable, bars: StoredTable, history: DataFrame) -> DataFrame:
     """Adjust the stored bars, and keep with each the whole record of its ``last_action``."""
-    numbered = history.selectExpr("*", "seq AS _last_seq")
-    records = history.selectExpr("ticker", "seq AS _last_seq", "struct(*) AS last_action")
-    restated = adjust_prices(bars.read().drop("series"), numbered, {"_last_seq": F.max})
-    annotated = restated.join(records, ["ticker", "_last_seq"], "left").drop("_last_seq")
-    return adjusted.replace(annotated)
+    numbered = history.selectExpr("ticker", "seq", "ex_date", *AMOUNTS, "seq AS last_seq")
+    records = history.selectExpr("ticker", "seq AS last_seq", "struct(*) AS last_action")
+    raw = set_aside(restored(bars.read(), "series"), "last_seq", "last_action")
+    restated = adjust_prices(raw, numbered, {"last_seq": F.max})
+    annotated = restated.join(records, ["ticker", "last_seq"], "left")
+    return adjusted.replace(restored(annotated, "last_seq"))

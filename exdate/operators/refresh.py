@@ -8,6 +8,7 @@ from typing import Literal
 from pyspark.sql import DataFrame
 
 from exdate.functions.expressions import exprs, quoted
+from exdate.operators import columns
 from exdate.operators.actions import AMOUNTS, BLOCK
 from exdate.operators.bars import null_non_finite
 from exdate.operators.skew import salted_join
@@ -30,14 +31,14 @@ def latest_fetches(fetches: DataFrame) -> DataFrame:
 def latest_downloads(fetches: DataFrame, feed: DataFrame) -> DataFrame:
     """The rows of each ticker's latest fetch. A failed one gives none, even if it left some."""
     succeeded = latest_fetches(fetches).where("fetch_ok").select("ticker", "fetch_id")
-    return null_non_finite(feed).join(succeeded, "fetch_id")
+    return columns.set_aside(null_non_finite(feed), "ticker").join(succeeded, "fetch_id")
 
 
 def union_actions(downloads: DataFrame, history: DataFrame) -> DataFrame:
     """Stack both sides by column name, with their ``source``; either may have more columns."""
     local = history.selectExpr("*", "'local' AS source")
     feed = downloads.drop("fetch_id").selectExpr("*", "'feed' AS source")
-    return null_non_finite(local.unionByName(feed, allowMissingColumns=True))
+    return null_non_finite(columns.stacked(local, feed))
 
 
 def value_columns(stacked: DataFrame) -> list[str]:
@@ -83,6 +84,7 @@ def order_actions(merged: DataFrame) -> DataFrame:
     return merged.selectExpr("*", f"{place} - 1L AS seq")
 
 
+@columns.working_columns("source", "_salt")
 def refresh_actions(history: DataFrame, downloads: DataFrame, prefer: Side = "local") -> DataFrame:
     """The histories after one download per ticker is merged in.
 
@@ -99,6 +101,7 @@ def refresh_actions(history: DataFrame, downloads: DataFrame, prefer: Side = "lo
     return _merge_except(stacked, one_sided, precedence(prefer))
 
 
+@columns.working_columns("source", "fetched", "_salt")
 def apply_all_downloads(history: DataFrame, fetches: DataFrame, feed: DataFrame) -> DataFrame:
     """The histories as if every successful download had been merged in turn, oldest first.
 
@@ -109,8 +112,9 @@ def apply_all_downloads(history: DataFrame, fetches: DataFrame, feed: DataFrame)
     succeeded = fetches.where("fetch_ok").selectExpr(
         "ticker", "fetch_id", "struct(fetched_at, fetch_id) AS fetched"
     )
+    downloads = columns.set_aside(feed, "ticker").join(succeeded, "fetch_id")
     # Sources sort from old to new; the stored history was never fetched, and null sorts first.
-    stacked = checkpoint(union_actions(feed.join(succeeded, "fetch_id"), history)).selectExpr(
+    stacked = checkpoint(union_actions(downloads, history)).selectExpr(
         "* EXCEPT (source, fetched)", "struct(fetched) AS source"
     )
     unmerged = (
@@ -135,8 +139,8 @@ def _merge_except(stacked: DataFrame, unmerged: DataFrame, rank: str) -> DataFra
     values = value_columns(stacked)
     merged = coalesce_by_ex_date(stacked, values, rank).join(unmerged, "ticker", "left_anti")
     verbatim = salted_join(stacked, unmerged, ["ticker", "source"], BLOCK).drop("source")
-    columns = [*HISTORY_KEY, "ex_date", *map(quoted, values)]
-    return order_actions(merged).unionByName(verbatim).select(*columns)
+    names = [*HISTORY_KEY, "ex_date", *map(quoted, values)]
+    return order_actions(merged).unionByName(verbatim).select(*names)
 
 
 def fetch_outcomes(fetches: DataFrame, feed: DataFrame, saved: bool = True) -> DataFrame:

@@ -7,9 +7,11 @@ from pyspark.sql import DataFrame
 from exdate.functions.expressions import named
 from exdate.functions.numbers import finite
 from exdate.functions.prices import adjustment_factor, true_return
+from exdate.operators.columns import set_aside, working_columns
 from exdate.operators.landing import attach_terms
 
 
+@working_columns("actions", "_n_other")
 def adjust_for_rights(adjusted: DataFrame, issues: DataFrame) -> DataFrame:
     """Restate adjusted bars for the offers that land on them, and count those as ``n_rights``.
 
@@ -22,11 +24,11 @@ def adjust_for_rights(adjusted: DataFrame, issues: DataFrame) -> DataFrame:
     paid_in = "offer.subscription_price * offer.rights_per_10 / 10"
     step = f"(price, offer) -> (price + {paid_in}) / (1 + offer.rights_per_10 / 10)"
     restated_pct = finite(true_return("close_price", "prev_close"))
+    bars = set_aside(adjusted, "n_rights").drop("ordinal")
     return (
-        attach_terms(adjusted.drop("ordinal").withColumnRenamed("n_actions", "_n_other"), offers)
+        attach_terms(bars.withColumnRenamed("n_actions", "_n_other"), offers)
         .withColumnsRenamed({"n_actions": "n_rights", "_n_other": "n_actions"})
         .withColumns(named(prev_close=finite(f"aggregate(actions, prev_close, {step})")))
         .withColumns(named(true_pct=f"if(n_rights > 0, {restated_pct}, true_pct)"))
         .withColumns(named(adj_factor=adjustment_factor("true_pct")))
-        .drop("actions")
     )

@@ -10,6 +10,7 @@ from exdate.functions.dates import time_slot
 from exdate.functions.expressions import exprs, quoted
 from exdate.functions.windows import SO_FAR, WHOLE
 from exdate.operators.bars import BAR_KEY, null_non_finite
+from exdate.operators.columns import alike, set_aside
 
 SERIES_KEY = ["series", *BAR_KEY]
 
@@ -20,6 +21,10 @@ def bar_updates(deliveries: DataFrame, stored: DataFrame | None = None) -> DataF
     Each row also keeps ``first_loaded_at``. Only a maximum and a minimum are taken, so neither
     the order of batches nor their repetition matters.
     """
+    deliveries = set_aside(deliveries, "first_loaded_at")
+    if stored is not None:
+        stored, deliveries = alike(stored, deliveries)
+        deliveries = deliveries.drop("first_loaded_at")
     recency = ["loaded_at", "bar_id"]
     others = [quoted(name) for name in deliveries.columns if name not in SERIES_KEY + recency]
     bar = f"struct({', '.join(recency + others)})"

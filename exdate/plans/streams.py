@@ -10,13 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from exdate.operators.alignment import series_deliveries
 from exdate.operators.bars import BAR_KEY
-from exdate.plans.common import output_tables
+from exdate.plans.common import market_and_table, output_tables
 from exdate.sources.store import StoredTable
 from exdate.sources.tables import PRICE_TABLES, Market
 from exdate.streaming.bars import keep_adjusted, keep_alerts, keep_hourly_figures
 from exdate.streaming.fetches import keep_history, keep_sessions
 from exdate.streaming.files import keep_arrivals
-from exdate.streaming.runner import BatchHandler, replay, run_stream
+from exdate.streaming.runner import BatchHandler, replay, replay_files, run_stream, with_all_columns
 
 
 def _backfill(table: StoredTable, market: Market, source: str, handle: BatchHandler) -> DataFrame:
@@ -29,10 +29,14 @@ def stream_adjust_prices(
 ) -> DataFrame:
     """The adjustment as a stream.
 
-    One row per bar. The table ends up as a batch run would leave it, whatever the arrival order.
+    One row per bar. The table ends up as a batch run would leave it, whatever the arrival order,
+    with all the columns that the files have.
     """
-    market, table = Market(spark, data_dir), output_tables(spark, out_dir)("adjusted_bars")
-    return _backfill(table, market, "daily_bars", keep_adjusted(table, market.actions)).select(
+    market, table = market_and_table(spark, data_dir, out_dir, "adjusted_bars")
+    files = replay_files(market, "daily_bars", f"{table.path}/landing")
+    handle = with_all_columns("daily_bars", keep_adjusted(table, market.actions))
+    run_stream(files, handle, f"{table.path}/progress")
+    return table.read().select(
         *BAR_KEY, "bar_id", "close_price", "n_actions", "prev_close", "true_pct", "adj_factor"
     )
 

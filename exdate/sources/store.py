@@ -3,6 +3,9 @@
 Overwriting a folder that a lazy plan still reads loses data, and so does a stop halfway. Each
 write therefore goes to a new folder and counts only once a small commit file names it. Earlier
 folders are never touched, so a frame from ``read`` stays valid after later writes.
+
+Columns may come, go and change their types. Each folder is read with the schema that it was written
+with, and then widened to the table's.
 """
 
 from __future__ import annotations
@@ -11,7 +14,7 @@ import json
 import uuid
 from bisect import bisect_left
 from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field
 from datetime import date
 from functools import reduce
 
@@ -19,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from exdate.functions.expressions import quoted
+from exdate.operators.columns import alike, common_schema, conformed, restored, set_aside
 from exdate.sources.filesystem import Folder
 
 # Once this many folders have piled up after the base, the next write merges them into one.
@@ -27,6 +31,9 @@ MAX_UPDATE_FOLDERS = 8
 # rewriting costs a fixed multiple of what was written.
 FOLD_SHARE, FOLD_BYTES = 0.25, 8 << 20
 
+# The columns that storing and reading add for a while.
+_OWN = ("_removed", "_quarter", "_update", "_age")
+
 
 @dataclass(frozen=True)
 class _Commit:
@@ -38,6 +45,11 @@ class _Commit:
     key: list[str]
     tag: str | None
     dated_by: str | None = None
+    # The schemas of those folders that were written with other columns than the table now has.
+    own_schemas: dict[str, dict] = field(default_factory=dict)
+
+    def schema_of(self, folder: str) -> dict:
+        return self.own_schemas.get(folder, self.schema)
 
 
 class StoredTable:
@@ -89,30 +101,28 @@ class StoredTable:
             if default is None:
                 raise FileNotFoundError(f"no table is stored at {self.path}")
             return default
-        return self._rows(commit)
+        return restored(self._rows(commit), *_OWN)
 
     def read_dates(self, first: date = date.min, last: date = date.max) -> DataFrame:
         """The current rows from one date through another; other quarters' files stay closed."""
         commit, span = self._latest(), f"DATE'{first}' AND DATE'{last}'"
         quarters = f"_quarter BETWEEN trunc(DATE'{first}', 'QUARTER') AND DATE'{last}'"
-        return self._rows(commit, quarters).where(f"{quoted(self._dated_by)} BETWEEN {span}")
+        rows = restored(self._rows(commit, quarters), *_OWN)
+        return rows.where(f"{quoted(self._dated_by)} BETWEEN {span}")
 
     def replace(self, rows: DataFrame, tag: str | None = None, **options: object) -> DataFrame:
         """Make ``rows`` the whole table and return them as stored. ``options`` go to the writer."""
-        commit = self._write(rows, tag, keep=False, options=options)
-        return self._scan(commit, commit.folders)
+        commit = self._write(set_aside(rows, *_OWN), tag, keep=False, options=options)
+        return restored(self._scan(commit, commit.folders), *_OWN)
 
     def append(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
         """Add ``rows`` to a table that is never upserted, and return them as stored."""
-        commit = self._write(rows, tag, keep=True)
-        return self._scan(commit, commit.folders[-1:])
+        commit = self._write(set_aside(rows, *_OWN), tag, keep=True)
+        return restored(self._scan(commit, commit.folders[-1:]), *_OWN)
 
     def upsert(self, rows: DataFrame, key: Sequence[str], tag: str | None = None) -> None:
-        """Insert or replace rows by their unique, non-null ``key``, writing only those rows.
-
-        Columns match by name, and one that only some writes had is null in the others' rows.
-        """
-        self._write(rows, tag, keep=True, key=key)
+        """Insert or replace rows by their unique, non-null ``key``, writing only those rows."""
+        self._write(set_aside(rows, *_OWN), tag, keep=True, key=key)
 
     def exchange(
         self,
@@ -122,9 +132,9 @@ class StoredTable:
         tag: str | None = None,
     ) -> None:
         """Put ``rows`` in place of the stored rows that ``scope`` selects; write what differs."""
+        rows = set_aside(rows, *_OWN)
         if self.exists():
-            stored = widened(scope(self.read()), rows)
-            rows = widened(rows, stored)
+            stored, rows = alike(set_aside(scope(self.read()), *_OWN), rows)
             values = f"struct({', '.join(quoted(c) for c in rows.columns if c not in key)})"
             # Spark cannot compare maps, but it can compare their JSON.
             form = "to_json" if "map<" in rows.schema.simpleString() else ""
@@ -134,7 +144,7 @@ class StoredTable:
                 .where(f"{form}(new) IS DISTINCT FROM {form}(old)")
                 .selectExpr(*key, "new.*", "new IS NULL AS _removed")
             )
-        self.upsert(rows, key, tag)
+        self._write(rows, tag, keep=True, key=key)
 
     def _latest(self) -> _Commit | None:
         version = self.version()
@@ -169,20 +179,29 @@ class StoredTable:
         if len(kept) > MAX_UPDATE_FOLDERS:
             kept = self._compacted(latest)
         dated_by = latest.dated_by if kept else self._dated_by
-        schema = rows.drop("_removed").schema.jsonValue()
-        earlier = latest.schema["fields"] if kept else []
-        schema["fields"] += [field for field in earlier if field["name"] not in rows.columns]
+        written = rows.drop("_removed").schema
+        earlier = [StructType.fromJson(latest.schema)] if kept else []
+        schema = common_schema([*earlier, written]).jsonValue()
+        folder = self._write_folder(rows, dated_by, options)
+        if key and kept and tag is None and schema == latest.schema and self._is_empty(folder):
+            return latest
+        schemas = {name: latest.schema_of(name) for name in kept}
+        schemas[folder] = common_schema([written]).jsonValue()
         commit = _Commit(
             version=latest.version + 1 if latest else 1,
-            folders=[*kept, self._write_folder(rows, dated_by, options)],
+            folders=[*kept, folder],
             schema=schema,
             key=list(key),
             tag=tag,
             dated_by=dated_by,
+            own_schemas={name: own for name, own in schemas.items() if own != schema},
         )
         self._log.create_text(_commit_name(commit.version), json.dumps(asdict(commit)))
         return commit
 
+    def _is_empty(self, folder: str) -> bool:
+        return Folder(self.spark, self.path).size_of(folder) == 0
+
     def _compacted(self, commit: _Commit) -> list[str]:
         """One or two folders with the same rows as the commit's many."""
         base, *later = commit.folders
@@ -205,14 +224,19 @@ class StoredTable:
     def _scan(
         self, commit: _Commit, folders: list[str], quarters: str = "true", marked: bool = False
     ) -> DataFrame:
-        schema, paths = StructType.fromJson(commit.schema), [f"{self.path}/{f}" for f in folders]
-        if marked:
-            schema.add("_removed", "boolean")
-        if not commit.dated_by:
-            return self.spark.read.schema(schema).parquet(*paths)
-        # Spark finds partitions below one folder at a time.
-        reader = self.spark.read.schema(schema.add("_quarter", "date"))
-        return reduce(DataFrame.union, map(reader.parquet, paths)).where(quarters).drop("_quarter")
+        def layout(stored: dict) -> StructType:
+            schema = StructType.fromJson(stored)
+            return schema.add("_removed", "boolean") if marked else schema
+
+        def read(folder: str) -> DataFrame:
+            schema = layout(commit.schema_of(folder))
+            if commit.dated_by:
+                schema.add("_quarter", "date")
+            rows = self.spark.read.schema(schema).parquet(f"{self.path}/{folder}")
+            return conformed(rows.where(quarters) if commit.dated_by else rows, wanted)
+
+        wanted = layout(commit.schema)
+        return reduce(DataFrame.union, map(read, folders))
 
     def _newest_updates(self, commit: _Commit, quarters: str = "true") -> DataFrame:
         """The last update of each key; ``_removed`` marks one that takes the row out."""
@@ -229,12 +253,5 @@ class StoredTable:
         )
 
 
-def widened(rows: DataFrame, other: DataFrame) -> DataFrame:
-    """``rows`` with nulls for the columns that only ``other`` has."""
-    if set(other.columns) <= set(rows.columns):
-        return rows
-    return rows.unionByName(other.limit(0), allowMissingColumns=True)
-
-
 def _commit_name(version: int) -> str:
     return f"{version:010d}.json"

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+
+from exdate.sources.drift import read_drifting
 
 _BAR = "bar_id BIGINT, ticker STRING, row_no BIGINT, trade_date DATE, close_price DOUBLE"
 _ACTION = (
@@ -41,26 +43,19 @@ PRICE_TABLES = ("daily_bars", "hfq_bars", "qfq_bars")
 # The tables whose rows end up in the stored bars and histories.
 _CARRIED_TABLES = ("daily_bars", "local_actions", "feed_actions")
 
-# Names that those jobs give to columns of their own.
-_TAKEN_NAMES = frozenset(
-    """actions adj_factor anchor attempt first_date is_bar last_date n_actions n_rights opening_date
-    ordinal plain_pct prev_close prior_close recency series source ticker true_pct was""".split()
-)
-
 
 @dataclass(frozen=True)
 class Market:
     """A folder that holds each input table as ``<name>.parquet``, a file or a folder of files.
 
     With ``all_columns``, bars and actions come with any further columns that their files have.
-    The jobs that store them want that; it costs a pass over the file footers. A column whose name
-    the jobs need for themselves, such as ``prev_close``, gets the prefix ``input_``.
+    The jobs that store them want that; it costs a pass over the file footers. Those columns may
+    have any names, and other types from file to file.
     """
 
     spark: SparkSession
     folder: str
     all_columns: bool = False
-    _found: dict[str, StructType] = field(default_factory=dict, compare=False, repr=False)
 
     def path(self, name: str) -> str:
         """Where a table lies."""
@@ -68,15 +63,16 @@ class Market:
 
     def table(self, name: str) -> DataFrame:
         """Read a table; its declared columns come first and have their declared types."""
-        if not (self.all_columns and name in _CARRIED_TABLES):
-            return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
-        declared = StructType.fromDDL(SCHEMAS[name])
-        if name not in self._found:
-            self._found[name] = self.spark.read.parquet(self.path(name), mergeSchema=True).schema
-        further = [column for column in self._found[name] if column.name not in declared.names]
-        renamed = {c.name: f"input_{c.name}" for c in further if c.name.lower() in _TAKEN_NAMES}
-        reader = self.spark.read.schema(StructType([*declared, *further]))
-        return reader.parquet(self.path(name)).withColumnsRenamed(renamed)
+        return self._read(name, [self.path(name)])
+
+    def part(self, name: str, files: Sequence[str]) -> DataFrame:
+        """Read just some files of a table that is a folder."""
+        return self._read(name, files, basePath=self.path(name))
+
+    def _read(self, name: str, paths: Sequence[str], **options: str) -> DataFrame:
+        if self.all_columns and name in _CARRIED_TABLES:
+            return read_drifting(self.spark, paths, SCHEMAS[name], **options)
+        return self.spark.read.options(**options).schema(SCHEMAS[name]).parquet(*paths)
 
     @property
     def deliveries(self) -> DataFrame:

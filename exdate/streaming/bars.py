@@ -15,23 +15,45 @@ from exdate.jobs.recent import rows_from_anchors
 from exdate.operators.alignment import align_days, latest_by_day
 from exdate.operators.audit import detected_events, divergence_flags, mark_recorded
 from exdate.operators.bars import BAR_KEY, SERIES, trading_bounds
+from exdate.operators.columns import restored
 from exdate.session import checkpoint
 from exdate.sources.store import StoredTable
-from exdate.streaming.runner import BatchHandler
+from exdate.streaming.runner import BatchHandler, run_stream, watch_files, with_all_columns
 
 
 def keep_adjusted(adjusted: StoredTable, actions: DataFrame) -> BatchHandler:
-    """Keep adjusted bars current from raw deliveries; a late bar restates those after it."""
+    """Keep adjusted bars current from raw deliveries; a late bar restates those after it.
+
+    Each bar keeps the further columns of its current delivery, which may differ between batches.
+    """
 
     def handle(deliveries: DataFrame, tag: str) -> None:
         if adjusted.exists():
-            adjusted.upsert(changes_by(adjusted, deliveries, actions).drop("was"), BAR_KEY, tag)
+            changes = changes_by(adjusted, deliveries, actions)
+            adjusted.upsert(restored(changes, "was"), BAR_KEY, tag)
         else:
             store_adjusted(adjusted, deliveries, actions, tag=tag)
 
     return handle
 
 
+def follow_deliveries(
+    adjusted: StoredTable,
+    landing_dir: str,
+    actions: DataFrame,
+    interval: str | None = None,
+    batch_files: int = 1000,
+) -> DataFrame:
+    """Run ``keep_adjusted`` on the Parquet files that land in a folder, and return the table.
+
+    The vendor may add, drop and retype columns at any time, without a restart.
+    """
+    files = watch_files(adjusted.spark, landing_dir, batch_files)
+    handle = with_all_columns("daily_bars", keep_adjusted(adjusted, actions))
+    run_stream(files, handle, f"{adjusted.path}/progress", interval)
+    return adjusted.read()
+
+
 def keep_alerts(alerts: StoredTable, closes: StoredTable, actions: DataFrame) -> BatchHandler:
     """Raise, update and withdraw alerts for implied actions from ``series_deliveries``.
 

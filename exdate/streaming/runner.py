@@ -7,6 +7,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from exdate.sources.drift import read_drifting
 from exdate.sources.store import StoredTable
 from exdate.sources.tables import SCHEMAS, Market
 
@@ -14,6 +15,7 @@ from exdate.sources.tables import SCHEMAS, Market
 BatchHandler = Callable[[DataFrame, str], None]
 
 _FILES_PER_BATCH = 4
+_FILE = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 
 # By default Spark ignores a file that lands with a modification time over a week old.
 _ANY_FILE_AGE = "36500d"
@@ -25,6 +27,26 @@ def read_stream(spark: SparkSession, name: str, path: str, batch_files: int = 10
     return reader.options(maxFilesPerTrigger=batch_files, maxFileAge=_ANY_FILE_AGE).parquet(path)
 
 
+def watch_files(spark: SparkSession, path: str, batch_files: int = 1000) -> DataFrame:
+    """Stream the ``path`` of each file that lands in a folder, for ``with_all_columns`` to read.
+
+    A stream's schema is fixed when it starts, so this is how to follow files that change theirs.
+    """
+    reader = spark.readStream.format("binaryFile").schema(_FILE)
+    files = reader.options(maxFilesPerTrigger=batch_files, maxFileAge=_ANY_FILE_AGE).load(path)
+    return files.select("path")
+
+
+def with_all_columns(name: str, handle: BatchHandler) -> BatchHandler:
+    """Give ``handle`` the rows of each batch of files: the named table's columns and all others."""
+
+    def read(files: DataFrame, tag: str) -> None:
+        paths = [path for (path,) in files.collect()]
+        handle(read_drifting(files.sparkSession, paths, SCHEMAS[name]), tag)
+
+    return read
+
+
 def run_stream(
     stream: DataFrame, handle: BatchHandler, progress_dir: str, interval: str | None = None
 ) -> None:
@@ -44,7 +66,17 @@ def run_stream(
 
 
 def replay(market: Market, name: str, landing_dir: str, batches: int = 3) -> DataFrame:
-    """Stream all of an input table in about that many batches, to backfill a streaming job.
+    """Stream all of an input table in about that many batches, to backfill a streaming job."""
+    return read_stream(market.spark, name, *_laid_out(market, name, landing_dir, batches))
+
+
+def replay_files(market: Market, name: str, landing_dir: str, batches: int = 3) -> DataFrame:
+    """Like ``replay``, but a stream of the table's files, as from ``watch_files``."""
+    return watch_files(market.spark, *_laid_out(market, name, landing_dir, batches))
+
+
+def _laid_out(market: Market, name: str, landing_dir: str, batches: int) -> tuple[str, int]:
+    """A folder with the table's rows, and how many of its files make a batch.
 
     A file cannot be shared between batches. A table with too few files is therefore copied into
     smaller ones under ``landing_dir``, once; a restart goes on with that copy.
@@ -56,4 +88,4 @@ def replay(market: Market, name: str, landing_dir: str, batches: int = 3) -> Dat
         landing.replace(rows, maxRecordsPerFile=per_file)
     if landing.exists():
         rows, (source,) = landing.read(), landing.folders()
-    return read_stream(market.spark, name, source, math.ceil(len(rows.inputFiles()) / batches))
+    return source, math.ceil(len(rows.inputFiles()) / batches)
