@@ -34,14 +34,11 @@ def audit_tickers(
 
 
 def store_findings(
-    log: StoredTable,
-    findings: DataFrame,
-    initial: DataFrame | None = None,
-    tag: str | None = None,
+    log: StoredTable, findings: DataFrame, initial: DataFrame | None = None
 ) -> DataFrame:
     """Enter an audit's rows into the log and return the new log.
 
     The first run starts from ``initial``, such as a log taken over from elsewhere, if given.
     """
     earlier = log.read(default=findings.limit(0) if initial is None else initial)
-    return log.replace(upsert_audit_log(earlier, findings), tag)
+    return log.replace(upsert_audit_log(earlier, findings))

@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 
 from exdate.functions.dates import list_entries
 from exdate.functions.expressions import exprs
-from exdate.jobs.adjust import store_adjusted
 from exdate.jobs.audit import audit_tickers, store_findings
+from exdate.jobs.catch_up import catch_up
 from exdate.jobs.refresh import merge_new_fetches
 from exdate.operators.refresh import fetch_outcomes
 from exdate.operators.selection import request
@@ -22,8 +21,8 @@ def run_nightly(market: Market, tickers: DataFrame | Collection[str], out_dir: s
     """Run all three jobs into the tables under ``out_dir``; return a row per requested ticker.
 
     The tables tell where a stopped run got to, so it is resumed by starting again, at any time.
-    No download is ever merged twice. A stored step is skipped only while its run is unfinished
-    and neither the history nor the requested tickers have changed.
+    No download is ever merged twice. The adjusted bars follow whatever has changed in the
+    deliveries, the histories or the request since they were stored, and the audit is always redone.
     """
 
     def table(name: str) -> StoredTable:
@@ -31,14 +30,10 @@ def run_nightly(market: Market, tickers: DataFrame | Collection[str], out_dir: s
 
     history = merge_new_fetches(table("action_history"), table("merged_fetches"), market)
     requested = request(market.spark, tickers)
-    # The log is written last, so its version counts the finished runs.
-    tag = f"{table('audit_log').version()}/{table('action_history').version()}/{_digest(tickers)}"
-    store_adjusted(table("adjusted_bars"), market.deliveries, history, requested, tag)
-    adjusted = requested.select(table("adjusted_bars").read())
-    findings = table("audit_findings").replace(
-        audit_tickers(market, history, requested, raw=adjusted), tag
-    )
-    log = store_findings(table("audit_log"), findings, market.audit_log, tag)
+    adjusted = catch_up(table("adjusted_bars"), table("adjusted_from"), market, history, requested)
+    audited = audit_tickers(market, history, requested, raw=table("adjusted_bars").read())
+    findings = table("audit_findings").replace(audited)
+    log = store_findings(table("audit_log"), findings, market.audit_log)
 
     n_missing = f"bigint(size({list_entries('missing_dates')})) AS n_missing"
     facts = [
@@ -54,13 +49,6 @@ def run_nightly(market: Market, tickers: DataFrame | Collection[str], out_dir: s
     return report.fillna({"status": "not_fetched", "n_history": 0, "n_bars": 0, "n_action_bars": 0})
 
 
-def _digest(tickers: DataFrame | Collection[str]) -> str:
-    if isinstance(tickers, DataFrame):
-        names = tickers.select("ticker").distinct()
-        return str(names.selectExpr("bit_xor(xxhash64(ticker))").first()[0])
-    return hashlib.sha256(repr(sorted(set(tickers))).encode()).hexdigest()
-
-
 def _bar_totals(adjusted: DataFrame) -> DataFrame:
     return adjusted.groupBy("ticker").agg(
         *exprs(

@@ -8,7 +8,7 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
-from exdate.jobs import refresh
+from exdate.jobs import catch_up, nightly, refresh
 from exdate.jobs.adjust import (
     adjust_remaining,
     apply_history_change,
@@ -20,10 +20,11 @@ from exdate.jobs.intake import store_annotated, take_in_raw_bars
 from exdate.jobs.nightly import run_nightly
 from exdate.operators.adjust import adjust_prices
 from exdate.operators.bars import current_bars
+from exdate.operators.selection import request
 from exdate.plans.adjusting import nightly_run
 from exdate.sources.store import StoredTable
 from exdate.sources.tables import PRICE_TABLES, Market
-from tests.builders import bar, day, fetch, frame, history, series, write_market
+from tests.builders import arrow_table, bar, day, fetch, frame, history, series, write_market
 from tests.comparing import assert_rows
 
 CLOSES = {"01-02": 10, "01-05": 11, "01-08": 12}
@@ -112,6 +113,56 @@ def test_the_nightly_run_resumes_without_merging_twice(spark, table, tmp_path, m
     assert_rows(report, [("a", 2, 3), ("b", 1, 3), ("x", 0, 0)])
 
 
+def test_bars_that_land_after_a_stop_reach_the_resumed_run(spark, table, tmp_path, monkeypatch):
+    tables = {
+        **dict.fromkeys(PRICE_TABLES, BARS),
+        "feed_fetches": [fetch(1, "a")],
+        "feed_actions": history([("01-05", 25, 0)] * 2, fetch_id=1),
+        "ticker_lists": [{"ticker": "a"}],
+    }
+    data_dir = write_market(tmp_path / "data", **tables)
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(nightly, "store_findings", lambda *_: 1 / 0)
+        nightly_run(spark, data_dir, str(tmp_path / "out"))
+
+    for name, close in zip(PRICE_TABLES, (6, 12, 12), strict=True):
+        tables[name] = [*BARS, bar("a", day("01-09"), close)]
+    write_market(tmp_path / "data", **tables)
+    resumed = nightly_run(spark, data_dir, str(tmp_path / "out")).collect()
+    assert_rows(resumed, [("a", "updated", 2, 4, 1, 0.5, 2.2, 1, "20240109")])
+    assert_rows(resumed, nightly_run(spark, data_dir, str(tmp_path / "clean")))
+    assert table("action_history").version() == 1
+
+
+def test_later_nights_redo_only_what_changed(spark, table, tmp_path, monkeypatch):
+    folder, redone = tmp_path / "daily_bars.parquet", []
+    market = Market(spark, str(tmp_path), all_columns=True)
+    folder.mkdir()
+
+    def spy(stored, deliveries, actions, wanted):
+        redone.extend(row.ticker for row in wanted.tickers.collect())
+        store_adjusted(stored, deliveries, actions, wanted)
+
+    def night(tickers, actions, **files):
+        """The tickers that were adjusted from scratch; all must come out as if they had been."""
+        for name, rows in files.items():
+            pq.write_table(arrow_table("daily_bars", rows), folder / f"{name}.parquet")
+        wanted, actions = request(spark, list(tickers)), frame(spark, "local_actions", actions)
+        redone.clear()
+        stored = catch_up.catch_up(table("adjusted"), table("ledger"), market, actions, wanted)
+        whole = wanted.select(adjust_prices(current_bars(market.deliveries), actions))
+        assert_rows(stored.select(*whole.columns), whole)
+        return "".join(sorted(redone))
+
+    monkeypatch.setattr(catch_up, "store_adjusted", spy)
+    late = [bar(ticker, day(when), 7) for ticker in "abc" for when in ("01-04", "01-10")]
+    changed = ACTIONS + history([("01-08", 1, 0)], ticker="b")
+    assert night("ab", ACTIONS, first=BARS) == "ab"
+    assert night("ab", ACTIONS, second=late) == ""
+    assert night("abc", changed) == "bc"
+    assert night("abc", changed, second=late[:1]) == "abc"
+
+
 def test_further_columns_survive_adjust_and_refresh(spark, table, tmp_path):
     prices = {"open_price": 1, "high_price": 3, "low_price": 0.5}
     data_dir = write_market(
@@ -129,8 +180,8 @@ def test_further_columns_survive_adjust_and_refresh(spark, table, tmp_path):
         pq.write_table(rows.append_column("prev_close", tags).append_column("source", tags), path)
     for _ in range(2):
         nightly_run(spark, data_dir, str(tmp_path / "out"))
-    for name in ("adjusted_bars", "action_history"):
-        assert_rows(table(name).read()["input_prev_close", "input_source"], [({"k": 1}, {"k": 1})])
+    for name, kept in (("adjusted_bars", "input_prev_close"), ("action_history", "prev_close")):
+        assert_rows(table(name).read()[kept, "source"], [({"k": 1}, {"k": 1})])
     adjusted = table("adjusted_bars").read().select(*prices, "volume_lots", "daily_bars 注")
     assert_rows(adjusted, [(1, 3, 0.5, 7, "daily_bars")])
     merged = table("action_history").read().select("local_actions 注", "feed_actions 注")
