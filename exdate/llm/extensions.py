@@ -43,12 +43,14 @@ class Extensions:
     def common(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """How many symbols agree from each two different positions of one text on."""
         steps = (_MEETING[(right - left) % PERIOD] - left) % PERIOD
-        lengths = self._compared(left, right, steps)
-        met = (lengths == steps).nonzero()[0]
+        # Samples that begin alike have not left their text, so the table spans their ranks.
+        lengths = self._compared(left, right, steps + 1)
+        met = (lengths > steps).nonzero()[0]
         one, other = (self._rank_at(side[met] + steps[met]) for side in (left, right))
         low, high = np.minimum(one, other), np.maximum(one, other)
         level = np.frexp(high - low)[1] - 1
-        lengths[met] += np.minimum(self.minima[level, low], self.minima[level, high - (1 << level)])
+        rest = np.minimum(self.minima[level, low], self.minima[level, high - (1 << level)])
+        lengths[met] = steps[met] + rest
         return lengths
 
     def _rank_at(self, positions: np.ndarray) -> np.ndarray:

@@ -73,6 +73,13 @@ def test_extensions_equal_plain_comparison_from_an_eighth_of_the_suffixes(period
     assert index.common(left, right).tolist() == expected == index.common(right, left).tolist()
 
 
+def test_an_extension_may_end_on_a_sampled_fence():
+    places = np.arange(60 * 50 + 1)
+    index = Extensions(np.where(places % 50, 0, places + 1), places // 50)
+    left = places[(places % 50 > 0) & (places % 50 < 49)]
+    assert index.common(left, left + 1).tolist() == (49 - left % 50).tolist()
+
+
 @pytest.mark.parametrize("limits", [(6, 4), (2, 2), (25, 3)])
 def test_runs_and_collapsed_texts_match_brute_force(spark, limits):
     rows = looping_rows()
