@@ -6,6 +6,7 @@ Both are searched where they lie, such as in a memory-mapped file, many keys at
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -15,23 +16,19 @@ from exdate.session import ship_by_value
 
 ship_by_value(__name__)
 
-# For each byte value, the places of its set bits.
-_BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little")
-_SET_BITS = np.argsort(1 - _BITS, axis=1, kind="stable").ravel()
-
 
 class EliasFano:
     """Rising numbers below u in about 2 + log2(u / n) bits each.
 
     A number's low bits are stored as they are. Its high part is the count of zeros before its own
-    one in a row of bits, which starts with a zero that does not count.
+    one in a row of bits, which starts with a zero that does not count. The places of those ones and
+    zeros are indexed when they are first needed; the low bits are only ever read where they lie.
     """
 
     def __init__(self, encoded: bytes | pa.Buffer) -> None:
         self.low_bits, n_words = np.frombuffer(encoded, "<i8", 2).tolist()
-        highs = np.frombuffer(encoded, "<u8", n_words, 16)
-        self._ones, self._zeros = _Select(highs, 0), _Select(highs, 2**64 - 1)
-        lows = np.frombuffer(encoded, np.uint8, offset=16 + highs.nbytes)
+        self._highs = np.frombuffer(encoded, np.uint8, 8 * n_words, 16)
+        lows = np.frombuffer(encoded, np.uint8, offset=16 + 8 * n_words)
         self._lows = np.ndarray(len(lows) - 7, "<i8", lows, strides=1)
 
     @staticmethod
@@ -50,47 +47,44 @@ class EliasFano:
         return content + bytes(8 + -len(content) % 8)
 
     def __getitem__(self, places: np.ndarray) -> np.ndarray:
-        return (self._ones(places) - places - 1) << self.low_bits | self._low(places)
+        return self._high_parts[places].astype(np.int64) << self.low_bits | self._low(places)
 
     def successor(self, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The place of the first number that is at least each value, and whether it is equal."""
-        high = np.minimum(values >> self.low_bits, self._zeros.count - 2)
-        low = values & ((1 << self.low_bits) - 1)
-        first, stop = self._zeros(high) - high, self._zeros(high + 1) - high - 1
-        equal, searching = np.zeros(len(values), bool), (first < stop).nonzero()[0]
-        while len(searching):
-            middle = (first[searching] + stop[searching]) >> 1
-            gap = self._low(middle) - low[searching]
-            equal[searching[gap == 0]] = True
-            first[searching] = np.where(gap < 0, middle + 1, first[searching])
-            stop[searching] = np.where(gap < 0, stop[searching], middle)
-            searching = searching[first[searching] < stop[searching]]
-        return first, equal
+        high = np.minimum(values >> self.low_bits, len(self._firsts) - 2)
+        places, equal = self._firsts[high].astype(np.int64), np.zeros(len(values), bool)
+        sizes = self._firsts[1:][high] - places
+        asking = sizes.nonzero()[0]
+        sizes, low = sizes[asking], values[asking] & ((1 << self.low_bits) - 1)
+        while len(asking):
+            half, first = sizes >> 1, places[asking]
+            found = self._low(first + half)
+            equal[asking[(found == low).nonzero()]] = True
+            above = found < low
+            places[asking] = first + above * (half + 1)
+            sizes = (sizes - above) >> 1
+            going = sizes.nonzero()[0]
+            asking, sizes, low = asking[going], sizes[going], low[going]
+        return places, equal
+
+    @cached_property
+    def _high_parts(self) -> np.ndarray:
+        return _unset_before(self._highs) - 1
+
+    @cached_property
+    def _firsts(self) -> np.ndarray:
+        """For each high part, the place of the first number that has it or a greater one."""
+        return _unset_before(~self._highs)
 
     def _low(self, places: np.ndarray) -> np.ndarray:
         bits = places * self.low_bits
         return self._lows[bits >> 3] >> (bits & 7) & ((1 << self.low_bits) - 1)
 
 
-class _Select:
-    """Finds the k-th set bit of 64-bit words, once they are flipped by a mask."""
-
-    def __init__(self, words: np.ndarray, flip: int) -> None:
-        self._words, self._flip = words, np.uint64(flip)
-        self._before = bounds_of(np.bitwise_count(words ^ self._flip))
-        self.count = int(self._before[-1])
-
-    def __call__(self, ranks: np.ndarray) -> np.ndarray:
-        index = np.searchsorted(self._before, ranks, side="right") - 1
-        words, left = self._words[index] ^ self._flip, ranks - self._before[index]
-        # Each byte of the product counts the set bits up to and including that byte.
-        each = np.uint64(0x0101010101010101)
-        through = np.bitwise_count(words.view(np.uint8)).view(np.uint64) * each
-        passed = ((left.view(np.uint64) * each | each << 7) - through) & each << 7
-        shift = np.bitwise_count(passed).astype(np.uint64) << 3
-        left -= (through << 8 >> shift & 255).view(np.int64)
-        byte = (words >> shift & 255).view(np.int64)
-        return (index << 6) + shift.view(np.int64) + _SET_BITS[(byte << 3) + left]
+def _unset_before(octets: np.ndarray) -> np.ndarray:
+    """For each set bit, how many bits before it are not."""
+    places = np.unpackbits(octets, bitorder="little").view(bool).nonzero()[0].astype(np.int32)
+    return places - np.arange(len(places), dtype=np.int32)
 
 
 class Level:

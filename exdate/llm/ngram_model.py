@@ -12,6 +12,7 @@ import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -30,8 +31,8 @@ from exdate.llm.trie_shards import (
     Grams,
     Shard,
     extended_key,
-    quantised,
     smooth,
+    unseen,
     write_shard,
 )
 from exdate.llm.vocabulary import (
@@ -52,9 +53,10 @@ ship_by_value(__name__)
 TOKENS_PER_SHARD = 1_200_000
 # A crowded context holds more than one in so many tokens, so each length has fewer than this.
 CROWDED_ONE_IN = 1 << 20
-# The n-grams are shuffled in so many parts, one after another, which bounds the shuffle files.
-WAVES = 4
+# The documents are scored in so many parts, one after another, which bounds the shuffle files.
+WAVES = 3
 
+_CONTEXT = ["key", "parent", "length", "total"]
 _SHARD = "bucket BIGINT, file BINARY, contexts ARRAY<BIGINT>, subtrees ARRAY<BIGINT>"
 _SCORES = (
     "doc_id BIGINT, learned BOOLEAN, n_tokens BIGINT, n_known BIGINT, base_score DOUBLE, "
@@ -76,10 +78,6 @@ class Layout:
         """The number of tokens in the longest n-grams."""
         return len(self.discounts) + 1
 
-    def shards_of(self, grams: Grams) -> np.ndarray:
-        """The shard that holds each n-gram, if any does."""
-        return (self.crowded.trace(grams)[0] % self.n_shards).view(np.int64)
-
 
 @dataclass(frozen=True)
 class NgramModel:
@@ -134,29 +132,40 @@ class _Block:
     """The tables of an encoded block as arrays."""
 
     def __init__(self, documents: pa.Table, tokens: pa.Table, words: pa.Table) -> None:
-        self.documents, self.tokens = documents, tokens["word"].to_numpy()
+        self.documents, self.tokens = documents, tokens["word"].to_numpy().view(np.int64)
         self.lengths = documents["n_tokens"].to_numpy()
         self.ids, self.counts = words["id"].to_numpy(), words["count"].to_numpy()
 
     def grams(self, order: int) -> list[np.ndarray]:
         """Columns of the n-gram that has each token second; end tokens pad a document's edges."""
-        places = np.arange(len(self.tokens))
-        ends = np.repeat(np.cumsum(self.lengths) - 1, self.lengths)
-        return [self.tokens[np.minimum(places + step, ends)] for step in range(-1, order - 1)]
+        grams, ends = [np.roll(self.tokens, 1), self.tokens], np.cumsum(self.lengths) - 1
+        while len(grams) < order:
+            grams.append(np.roll(grams[-1], -1))
+            grams[-1][ends] = self.tokens[ends]
+        return grams[:order]
 
     def learned_grams(self, order: int) -> list[np.ndarray]:
         learned = np.repeat(self.documents["learned"].to_numpy(), self.lengths)
         return [words[learned] for words in self.grams(order)]
 
-    def questions(self, layout: Layout) -> tuple[Grams, np.ndarray, np.ndarray]:
-        """The distinct n-grams by shard, those shards, and each token's place among them."""
-        grams = self.grams(layout.order)
-        rows, places = distinct_rows(grams)
-        shards = layout.shards_of([self.ids[words[rows]] for words in grams])
-        order = np.sort(shards << 32 | np.arange(len(rows))) & 0xFFFFFFFF
-        moved_to = np.empty_like(order)
-        moved_to[order] = np.arange(len(order))
-        return [self.ids[words[rows[order]]] for words in grams], shards[order], moved_to[places]
+    def routed(self, grams: Grams, layout: Layout) -> _Routed:
+        keys, contexts = layout.crowded.trace(self.ids, grams)
+        shards = ((keys >> 32) * layout.n_shards >> 32).view(np.int64)
+        return _Routed(shards, contexts, *distinct_rows([shards, *grams]))
+
+    def records(self, grams: Grams, routed: _Routed) -> pa.Table:
+        """The distinct n-grams as word ids, addressed to their shards."""
+        ids = [self.ids[words[routed.distinct]] for words in grams]
+        return _as_table(ids, bucket=routed.shards[routed.distinct])
+
+
+class _Routed(NamedTuple):
+    """Each n-gram's shard and crowded contexts; the distinct ones, and each one's rank there."""
+
+    shards: np.ndarray
+    contexts: list[np.ndarray]
+    distinct: np.ndarray
+    ranks: np.ndarray
 
 
 def _stored_blocks(batches: Batches) -> Iterator[tuple[int, _Block]]:
@@ -182,61 +191,60 @@ def _fit(
     corpus, spark = encode(spelled, vocabulary), spelled.blocks.sparkSession
     folder = Folder(spark, output_folder(spark, out_dir))
     folder.create()
-    limit = max(TOKENS_PER_SHARD // 16, vocabulary.n_tokens // CROWDED_ONE_IN)
-    crowded = _crowded_contexts(corpus, len(discounts), limit)
-    waves = min(WAVES, math.ceil((vocabulary.n_tokens + 1) / TOKENS_PER_SHARD))
-    per_wave = bucket_count(corpus.blocks, vocabulary.n_tokens / waves, TOKENS_PER_SHARD)
-    layout = Layout(folder.uri(), tuple(discounts), waves * per_wave, crowded)
-    firsts = range(0, layout.n_shards, per_wave)
-    shards = reduce(
-        DataFrame.union, (_build(corpus, layout, range(n, n + per_wave)) for n in firsts)
-    )
+    crowded = _crowded_contexts(corpus, len(discounts), vocabulary.n_tokens)
+    n_shards = bucket_count(corpus.blocks, vocabulary.n_tokens, TOKENS_PER_SHARD)
+    layout = Layout(folder.uri(), tuple(discounts), n_shards, crowded)
+    shards = _build(corpus, layout)
     parts = shards.selectExpr("inline(arrays_zip(contexts, subtrees))")
     subtrees = parts.groupBy("contexts").sum("subtrees").toArrow().columns
     top = crowded.smoothed(np.bincount(*subtrees, minlength=len(crowded.keys)), discounts)
     return NgramModel(vocabulary, layout, shards.select("bucket", "file"), top), corpus
 
 
-def _crowded_contexts(corpus: Corpus, longest: int, limit: int) -> Crowded:
-    """The contexts that occur more than ``limit`` times; so must each of their words."""
+def _crowded_contexts(corpus: Corpus, longest: int, n_tokens: int) -> Crowded:
+    """The contexts that would fill a good part of a shard; so must each of their words."""
+    limit = max(TOKENS_PER_SHARD // 16, n_tokens // CROWDED_ONE_IN)
+    n_buckets = bucket_count(corpus.blocks, n_tokens, 8 * TOKENS_PER_SHARD)
 
-    def candidates(batches: Batches) -> Iterator[pa.RecordBatch]:
+    def candidates(batches: Batches) -> Iterator[pa.Table]:
         for _, block in _stored_blocks(batches):
             grams, frequent = block.learned_grams(longest), block.counts > limit
-            rows, keys = np.arange(len(grams[0])), np.zeros(len(grams[0]), np.uint64)
-            for length, words in enumerate(grams, 1):
-                kept = frequent[words[rows]]
-                rows, parents = rows[kept], keys[kept]
-                keys = extended_key(parents, block.ids[words[rows]])
-                distinct, places = distinct_rows([keys])
-                pair = (values[distinct].view(np.int64) for values in (keys, parents))
-                columns = [*pair, np.full_like(distinct, length), np.bincount(places)]
-                yield pa.record_batch(columns, ["key", "parent", "length", "count"])
-
-    found = (
-        corpus.blocks.mapInArrow(candidates, "key LONG, parent LONG, length LONG, count LONG")
-        .groupBy("key", "parent", "length")
-        .agg(F.sum("count").alias("total"))
-        .where(f"total > {limit}")
-        .toArrow()
-    )
+            for length in range(1, longest + 1):
+                kept = frequent[grams[length - 1]].nonzero()
+                grams = [words[kept] for words in grams]
+                rows, ranks = distinct_rows(grams[:length])
+                keys = np.zeros(len(rows), np.uint64)
+                for words in grams[:length]:
+                    parents, keys = keys, extended_key(keys, block.ids[words[rows]])
+                columns = [keys, parents, np.full_like(rows, length), np.bincount(ranks)]
+                yield pa.table(columns, _CONTEXT).append_column("bucket", [keys % n_buckets])
+
+    def add_up(contexts: pa.Table) -> pa.Table:
+        totals = contexts.group_by(_CONTEXT[:-1], use_threads=False).aggregate([("total", "sum")])
+        return totals.rename_columns({"total_sum": "total"}).select(_CONTEXT)
+
+    def crowded(batches: Batches) -> Iterator[pa.RecordBatch]:
+        for bucket in each_bucket(batches):
+            contexts = reduced(bucket.portions, add_up)
+            contexts = contexts.filter(contexts["total"].to_numpy() > limit)
+            yield pa.record_batch([c.to_numpy().view(np.int64) for c in contexts.columns], _CONTEXT)
+
+    counted = deliver(send(corpus.blocks, candidates, n_buckets), n_buckets)
+    found = counted.mapInArrow(crowded, ", ".join(f"{name} BIGINT" for name in _CONTEXT)).toArrow()
     found = found.take(np.argsort(found["key"].to_numpy().view(np.uint64)))
     keys, parents, lengths, totals = (column.to_numpy() for column in found.columns)
     return Crowded(keys.view(np.uint64), parents.view(np.uint64), lengths, totals)
 
 
-def _build(corpus: Corpus, layout: Layout, shards: range) -> DataFrame:
-    """Count the n-grams of some shards, first within each block, and store those shards."""
+def _build(corpus: Corpus, layout: Layout) -> DataFrame:
+    """Count the n-grams, first within each block, and store the shards."""
 
     def post(batches: Batches) -> Iterator[pa.Table]:
         for _, block in _stored_blocks(batches):
             grams = block.learned_grams(layout.order)
-            homes = layout.shards_of([block.ids[words] for words in grams])
-            wanted = ((homes >= shards.start) & (homes < shards.stop)).nonzero()[0]
-            distinct, places = distinct_rows([words[wanted] for words in grams])
-            rows, counts = wanted[distinct], np.bincount(places).view(np.uint64)
-            ids = [block.ids[words[rows]] for words in grams]
-            yield _as_table(ids, count=counts, bucket=homes[rows] - shards.start)
+            routed = block.routed(grams, layout)
+            counts = np.bincount(routed.ranks).view(np.uint64)
+            yield block.records(grams, routed).append_column("count", [counts])
 
     def store(batches: Batches) -> Iterator[pa.RecordBatch]:
         for bucket in each_bucket(batches):
@@ -245,14 +253,14 @@ def _build(corpus: Corpus, layout: Layout, shards: range) -> DataFrame:
             levels, found = smooth(_grams_of(counted), counts, layout.discounts, layout.crowded)
             yield pa.record_batch(
                 {
-                    "bucket": [shards[bucket.number]],
+                    "bucket": [bucket.number],
                     "file": [pack(pa.table({"name": [write_shard(layout.folder, levels)]}))],
                     "contexts": [found.nonzero()[0]],
                     "subtrees": [found[found > 0]],
                 }
             )
 
-    posted = deliver(send(corpus.blocks, post, len(shards)), len(shards))
+    posted = deliver(send(corpus.blocks, post, layout.n_shards), layout.n_shards)
     return materialize(posted.mapInArrow(store, _SHARD))
 
 
@@ -285,20 +293,17 @@ def _score(corpus: Corpus, model: NgramModel) -> DataFrame:
 
 def _ask(batches: Batches, layout: Layout) -> Iterator[pa.Table]:
     for number, block in _stored_blocks(batches):
-        grams, shards, _ = block.questions(layout)
-        yield with_return_address(_as_table(grams, bucket=shards), number)
+        grams = block.grams(layout.order)
+        yield with_return_address(block.records(grams, block.routed(grams, layout)), number)
 
 
 def _answer(batches: Batches, layout: Layout) -> Iterator[pa.Table]:
     for bucket in each_bucket(batches):
         shard = Shard(layout.folder, bucket.holds[0]["name"][0].as_py()) if bucket.holds else None
         for asked in bucket.portions:
-            unseen = [np.full(len(asked), code, np.uint8) for code in (IMPOSSIBLE, CERTAIN)]
-            found = shard.look_up(_grams_of(asked)) if shard else [unseen] * (layout.order - 1)
-            answers = {}
-            for n, (shares, backoffs) in enumerate(found):
-                answers |= {f"share{n}": shares, f"backoff{n}": backoffs}
-            yield reply_to(asked, answers)
+            codes = shard.look_up(_grams_of(asked)) if shard else unseen(len(asked), layout.order)
+            kind, buffers = pa.binary(codes[0].size), [None, pa.py_buffer(codes)]
+            yield reply_to(asked, {"codes": pa.Array.from_buffers(kind, len(codes), buffers)})
 
 
 def _combine(
@@ -307,26 +312,29 @@ def _combine(
     """Interpolate each token's probability from ever longer contexts, and sum up the documents."""
     for bucket in each_bucket(batches):
         block, answers = _Block(*bucket.holds), in_asked_order(bucket.portions)
-        grams, _, asked_as = block.questions(layout)
-        place_in_text = ranges(np.zeros_like(block.lengths), block.lengths)
-        counts = block.counts[block.tokens]
-        base = (counts + 1) / outcomes
-        probabilities = base.copy()
-        shares, backoffs = (np.array(answers.columns[side::2]) for side in (0, 1))
-        for n, places in enumerate(layout.crowded.trace(grams)[1]):
-            crowded = places >= 0
-            own_shares, backoffs[n, crowded] = top[:, places[crowded]]
+        routed = block.routed(block.grams(layout.order), layout)
+        by_token = answers["codes"].chunk(0).take(routed.ranks).buffers()[1]
+        codes = np.frombuffer(by_token, np.uint8).reshape(len(block.tokens), -1, 2)
+        shares, backoffs = codes.T.copy()
+        for n, places in enumerate(routed.contexts):
+            crowded = (places >= 0).nonzero()[0]
+            own_shares, backoffs[n][crowded] = top.take(places[crowded], axis=1)
             if n:
-                shares[n - 1, crowded] = own_shares
+                shares[n - 1][crowded] = own_shares
+
+        base = (block.counts + 1) / outcomes
+        probabilities = base[block.tokens]
         for n in range(layout.order - 1):
-            tokens = (place_in_text >= n).nonzero()[0]
-            rows = asked_as[tokens - n]
-            shorter = PROBABILITIES[backoffs[n, rows]] * probabilities[tokens]
-            probabilities[tokens] = PROBABILITIES[shares[n, rows]] + shorter
+            # The n-gram that ends with a token is listed n tokens earlier, if its text has those.
+            share, backoff = np.roll(shares[n], n), np.roll(backoffs[n], n)
+            early = ranges(bounds_of(block.lengths)[:-1], np.minimum(block.lengths, n))
+            share[early], backoff[early] = IMPOSSIBLE, CERTAIN
+            probabilities = PROBABILITIES.take(share) + PROBABILITIES.take(backoff) * probabilities
         total = partial(np.add.reduceat, indices=bounds_of(block.lengths)[:-1])
+        known = (block.counts > 0)[block.tokens]
         yield from (
-            block.documents.append_column("n_known", [total(counts > 0, dtype=np.int64)])
-            .append_column("base_score", [total(np.log10(base))])
+            block.documents.append_column("n_known", [total(known, dtype=np.int64)])
+            .append_column("base_score", [total(np.log10(base)[block.tokens])])
             .append_column("score", [total(np.log10(probabilities))])
             .to_batches()
         )

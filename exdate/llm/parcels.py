@@ -17,6 +17,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,6 +32,12 @@ FAN_OUT = 256
 PARCELS = "bucket BIGINT, parcel BINARY"
 
 _PORTION_RECORDS = 1 << 18
+_PARQUET_OPTIONS = {
+    "compression": "zstd",
+    "store_schema": False,
+    "use_dictionary": False,
+    "write_statistics": False,
+}
 
 Batches = Iterable[pa.RecordBatch]
 
@@ -44,24 +51,31 @@ class Bucket(NamedTuple):
 
 
 def pack(records: pa.Table) -> bytes:
-    """A table as Parquet. Unsigned numbers are stored by byte planes, so small ones cost little."""
+    """A table as Parquet, each column encoded by its type.
+
+    Unsigned and fixed-width values are stored by byte planes, so that small ones cost little.
+    Signed 32-bit ones are stored as differences, which suits counters.
+    """
+    columns, encodings = {}, {}
+    for name, column in zip(records.column_names, records.columns, strict=True):
+        if column.type == pa.uint64() and not (pc.max(column).as_py() or 0) >> 32:
+            column = column.cast(pa.uint32(), safe=False)
+        if pa.types.is_unsigned_integer(column.type) or pa.types.is_fixed_size_binary(column.type):
+            encodings[name] = "BYTE_STREAM_SPLIT"
+        elif column.type == pa.int32():
+            encodings[name] = "DELTA_BINARY_PACKED"
+        columns[name] = column
     sink = pa.BufferOutputStream()
-    unsigned = [field.name for field in records.schema if pa.types.is_unsigned_integer(field.type)]
-    pq.write_table(
-        records,
-        sink,
-        compression="zstd",
-        use_dictionary=False,
-        use_byte_stream_split=unsigned,
-        write_statistics=False,
-        store_schema=False,
-    )
+    schema = pa.schema(pa.field(name, c.type, c.null_count > 0) for name, c in columns.items())
+    pq.write_table(pa.table(columns, schema), sink, column_encoding=encodings, **_PARQUET_OPTIONS)
     return sink.getvalue().to_pybytes()
 
 
 def unpack(parcel: bytes | pa.Buffer) -> pa.Table:
-    """The table that ``pack`` was given."""
-    return pq.ParquetFile(pa.BufferReader(parcel)).read(use_threads=False)
+    """The table that ``pack`` was given, with all unsigned numbers as 64-bit ones."""
+    records = pq.ParquetFile(pa.BufferReader(parcel)).read(use_threads=False)
+    columns = [c.cast(pa.uint64()) if c.type == pa.uint32() else c for c in records.columns]
+    return pa.table(columns, records.column_names)
 
 
 def send(
@@ -152,8 +166,11 @@ def _cut(
     """A parcel for every ``span`` buckets that each produced table has records for."""
     for records in filter(len, produce(batches)):
         ranges = records["bucket"].to_numpy().astype(np.int64) // span
-        order = np.argsort((ranges - ranges.min()).astype(np.uint16), kind="stable")
-        records = (records if span > 1 else records.drop_columns("bucket")).take(order)
-        starts = run_starts(ranges[order])
-        pieces = map(records.slice, starts, run_lengths(starts, len(order)))
-        yield pa.record_batch({"bucket": ranges[order[starts]], "parcel": list(map(pack, pieces))})
+        records = records if span > 1 else records.drop_columns("bucket")
+        starts = run_starts(ranges)
+        if len(np.unique(ranges[starts[: FAN_OUT + 1]])) < len(starts):
+            order = np.argsort((ranges % FAN_OUT).astype(np.uint8), kind="stable")
+            records, ranges = records.combine_chunks().take(order), ranges[order]
+            starts = run_starts(ranges)
+        pieces = map(records.slice, starts, run_lengths(starts, len(ranges)))
+        yield pa.record_batch({"bucket": ranges[starts], "parcel": list(map(pack, pieces))})

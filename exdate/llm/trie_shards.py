@@ -7,11 +7,12 @@ that is *crowded*: its successors are dealt out over all shards, which are told
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 
 from exdate.llm.arrays import scrambled, stretch_sums
@@ -26,6 +27,9 @@ _LEAST_LOG2 = -48
 CERTAIN, IMPOSSIBLE = 0, 255
 PROBABILITIES = np.append(2 ** (_LEAST_LOG2 * np.linspace(0, 1, IMPOSSIBLE) ** 2), 0)
 
+# Few enough for the arrays of a search to stay in the processor's cache.
+_LOOKUPS_AT_ONCE = 1 << 14
+
 Grams = Sequence[np.ndarray]
 
 
@@ -58,18 +62,27 @@ class Crowded:
         n_children = subtrees + np.bincount(parents, minlength=len(self.keys))
         return quantised(np.array([shares, discount[self.lengths] * n_children / self.totals]))
 
-    def trace(self, grams: Grams) -> tuple[np.ndarray, list[np.ndarray]]:
-        """The key of each n-gram's subtree, and for each of its contexts the place here or -1."""
-        keys, rows, found = extended_key(0, grams[0]), np.arange(len(grams[0])), []
-        padded = np.append(self.keys, np.uint64(0))
-        for words in grams[1:]:
-            places = np.searchsorted(self.keys, keys[rows])
-            hits = (places < len(self.keys)) & (padded[places] == keys[rows])
-            rows = rows[hits]
+    def trace(self, ids: np.ndarray, grams: Grams) -> tuple[np.ndarray, list[np.ndarray]]:
+        """The key of each n-gram's subtree, and for each of its contexts the place here or -1.
+
+        The n-grams point into ``ids``. A context can be crowded only if all its words are.
+        """
+        word_keys = extended_key(0, ids)
+        word_places = self.places(word_keys)
+        keys, found = word_keys[grams[0]], [word_places[grams[0]]]
+        rows = (found[0] >= 0).nonzero()[0]
+        for column in grams[1:]:
+            words = column[rows]
+            keys[rows] = extended_key(keys[rows], ids[words])
+            rows = rows[(word_places[words] >= 0).nonzero()]
             found.append(np.full(len(keys), -1, np.int32))
-            found[-1][rows] = places[hits]
-            keys[rows] = extended_key(keys[rows], words[rows])
-        return keys, found
+            found[-1][rows] = self.places(keys[rows])
+            rows = rows[found[-1][rows] >= 0]
+        return keys, found[:-1]
+
+    def places(self, keys: np.ndarray) -> np.ndarray:
+        """Where each context stands among the crowded ones, or -1."""
+        return pc.index_in(keys, pa.array(self.keys)).fill_null(-1).to_numpy()
 
 
 def smooth(
@@ -81,11 +94,14 @@ def smooth(
     successors gave up as its ``backoff``, the weight of the next shorter context.
     """
     levels, subtrees, parents = [], np.zeros_like(crowded.totals), None
-    contexts = [*crowded.trace(grams)[1], np.full(len(counts), -1)]
-    for (rows, n_children), words, places, discount in zip(
-        trie_nodes(grams), grams, contexts, [None, *discounts], strict=True
+    keys = np.zeros(1, np.uint64)
+    for (rows, n_children), words, discount in zip(
+        trie_nodes(grams), grams, [None, *discounts], strict=True
     ):
-        totals, places = np.add.reduceat(counts, rows), places[rows]
+        totals, places = np.add.reduceat(counts, rows), np.full(len(rows), -1)
+        if len(levels) < len(discounts):
+            keys = extended_key(np.repeat(keys, n_children), words[rows])
+            places = crowded.places(keys)
         totals[places >= 0] = crowded.totals[places[places >= 0]]
         shares = backoffs = np.zeros(0)
         if parents:
@@ -124,16 +140,21 @@ class Shard:
         self._shares = [np.frombuffer(codes, np.uint8) for codes in shares[1:]]
         self._backoffs = [np.frombuffer(codes, np.uint8) for codes in backoffs[1:]]
 
-    def look_up(self, grams: Grams) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For every word after the first, the bytes of its share and of its context's backoff."""
-        first, *later = (words.view(np.int64) for words in grams)
-        parents = self._levels[0].children(np.zeros_like(first), first)
-        for words, level, shares, backoffs in zip(
-            later, self._levels[1:], self._shares, self._backoffs, strict=True
-        ):
-            nodes = level.children(parents, words)
-            yield (
-                np.where(nodes < 0, IMPOSSIBLE, shares[nodes]),
-                np.where(parents < 0, CERTAIN, backoffs[parents]),
-            )
-            parents = nodes
+    def look_up(self, grams: Grams) -> np.ndarray:
+        """For each n-gram and word after its first, its share and its context's backoff."""
+        codes = np.empty((len(grams[0]), len(grams) - 1, 2), np.uint8)
+        for start in range(0, len(codes), _LOOKUPS_AT_ONCE):
+            part = slice(start, start + _LOOKUPS_AT_ONCE)
+            first, *later = (words[part].view(np.int64) for words in grams)
+            parents = self._levels[0].children(np.zeros_like(first), first)
+            for n, words in enumerate(later):
+                nodes = self._levels[n + 1].children(parents, words)
+                codes[part, n, 0] = np.where(nodes < 0, IMPOSSIBLE, self._shares[n][nodes])
+                codes[part, n, 1] = np.where(parents < 0, CERTAIN, self._backoffs[n][parents])
+                parents = nodes
+        return codes
+
+
+def unseen(n_grams: int, order: int) -> np.ndarray:
+    """What ``Shard.look_up`` gives for n-grams of which it knows nothing."""
+    return np.tile(np.uint8([IMPOSSIBLE, CERTAIN]), (n_grams, order - 1, 1))

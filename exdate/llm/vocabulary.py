@@ -127,9 +127,9 @@ def encode(corpus: Corpus, vocabulary: Vocabulary) -> Corpus:
 
 def with_return_address(questions: pa.Table, block: int) -> pa.Table:
     """Mark each of a block's questions with where its answer belongs."""
-    places = np.arange(len(questions), dtype=np.uint32)
-    addressed = questions.append_column("block", pa.repeat(block, len(questions)))
-    return addressed.append_column("place", pa.array(places))
+    places = np.arange(len(questions), dtype=np.int32)
+    addressed = questions.append_column("block", [np.full_like(places, block)])
+    return addressed.append_column("place", [places])
 
 
 def reply_to(questions: pa.Table, answers: dict) -> pa.Table:
