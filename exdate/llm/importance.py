@@ -132,8 +132,9 @@ def _find_head(corpus: DataFrame, size: int, n_buckets: int) -> Head:
         .groupBy("first", "second")
         .agg(F.sum("count").alias("count"))
     )
+    order = [F.desc("count"), F.asc("first"), F.asc("second")]
     words, pairs = (
-        counts.where(kind).orderBy(F.desc("count"), "first", "second").take(size)
+        ranked(counts.where(kind), order).where(f"rank <= {size}").drop("count", "rank").collect()
         for kind in ("second IS NULL", "second IS NOT NULL")
     )
     return Head.of(
