@@ -1,30 +1,49 @@
 """An exact Jaccard self-join on word shingles, size-aware after Deng, Tao and Li (SIGMOD 2018).
 
 Two similar sets must share their first common shingles within short prefixes, in rarest-first
-order. *Light* sets, whose prefix is short, meet each other through its two-element subsets, which
-are selective even where every single shingle is common. *Heavy* sets would have too many subsets
-and scan the inverted lists of their shingles instead. Estimated cost decides the boundary.
-
-To find groups, a list need not be expanded into all its pairs. Each set is first compared with the
-most central set of its lists, which connects a crowd of near copies at one comparison each. After
-that, only pairs that are not connected yet remain to be compared, so no link that matters is lost.
+order. *Light* sets, the small ones, meet each other in the lists of their prefixes' two-element
+subsets, which are selective even where every single shingle is common. *Heavy* sets would have too
+many subsets and scan the inverted lists of their shingles instead. The boundary is the size at
+which the lists' counted entries and meetings cost least.
+
+Similar sets are dealt into the same few blocks. A set travels once to each block that it meets in a
+list, and the pairs are found and verified there. Where only groups are wanted, each set in a very
+long list is first tried against that list's centre, which connects a crowd of near copies at once.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from itertools import accumulate
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from exdate.functions.expressions import exprs, named
-from exdate.llm.frames import lookup, materialize, unpacked
+from exdate.llm.buckets import bucket_count
+from exdate.llm.frames import lookup, materialize, shuffle_partitions, unpacked
+from exdate.llm.set_tiles import tile_forest, tile_links
 from exdate.llm.shingles import HASH_BITS, RANK_SCALE, shingle_sets
 from exdate.operators.graph import component_roots
+from exdate.session import ship_by_value
+
+ship_by_value(__name__)
 
-# A subset is a row that is shuffled several times; a list entry is scanned within a join.
-SUBSET_COST = 100
-# No longer prefix is considered for the light side, which bounds the table of costs.
-_LONGEST_LIGHT_PREFIX = 256
-_RANK = f"shiftright(shingle, {HASH_BITS}) / {RANK_SCALE}"
+# A list entry is a row that is shuffled several times. It takes as long as this many meetings of
+# two entries within a tile.
+ENTRY_COST = 200
+# A list with more entries than this is tried against its centre first.
+CROWDED_LIST = 256
+# What a block of sets weighs at most; a set weighs its shared shingles and a fixed share on top.
+BLOCK_WEIGHT, _SET_WEIGHT = 1 << 18, 256
+
+_EDGE = "low BIGINT, high BIGINT"
+# Sizes are weighed in classes that end at the powers of two.
+_SIZE_CLASS = "length(bin(size - 1))"
+_SUBSET_ENTRIES = (
+    "flatten(transform(slice(shared, 1, prefix + 1), (last, i) -> transform(slice(shared, 1, i), "
+    "first -> struct(xxhash64(first, last) AS list, size(shared) - i + 1 AS reach, true scans))))"
+)
 
 
 def similar_pairs(
@@ -36,8 +55,8 @@ def similar_pairs(
     ``similarity``. Sets and odd rows are as in ``similarity_components``.
     """
     members, sets, boundary = _prepared(documents, words, percent, boundary)
-    apart = _postings(sets, boundary).selectExpr("set_id", "size", "set_id AS root", "postings")
-    return members, _verified(_unconnected_pairs(materialize(apart), percent), sets, percent)
+    apart = _listed(sets, boundary, percent).selectExpr("*", "set_id AS root")
+    return members, _join(apart, sets, percent, tile_links, f"{_EDGE}, similarity DOUBLE")
 
 
 def similarity_components(
@@ -47,8 +66,8 @@ def similarity_components(
 
     A document's set holds its distinct runs of ``words`` words, with A-Z in lower case. A shorter
     text is one shingle; a null or blank one has none and links with nothing. Shingles are compared
-    by 48-bit hashes and whole sets by 64-bit ones. ``boundary`` overrides the longest light prefix
-    and never changes the result.
+    by 48-bit hashes and whole sets by 128-bit ones. ``boundary`` overrides the size of the largest
+    light set and never changes the result.
 
     Returns a row for every input row, repeats included: ``doc_id``, ``text_hash``, ``n_shingles``,
     ``component_id`` (the smallest ``doc_id``, nulls last) and ``is_first``, which marks that
@@ -88,19 +107,38 @@ def drop_near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80
 
 
 def cheapest_boundary(sets: DataFrame) -> int:
-    """The prefix length up to which listing subsets saves most against scanning lists."""
-    scanned = f"aggregate(slice(shared, 1, prefix), 0D, (n, shingle) -> n + pow(2, {_RANK}))"
-    savings = (
-        sets.where(f"prefix <= {_LONGEST_LIGHT_PREFIX}")
-        .groupBy("prefix")
-        .agg(F.expr(f"sum({scanned} - {SUBSET_COST} * prefix * (prefix + 1) / 2)"))
+    """The set size up to which listing subsets saves most against scanning shingle lists.
+
+    Subsets are only counted for sizes at which their entries alone do not already cost more.
+    """
+    scanning = _list_costs(sets, _shingle_entries("true"))
+    entries = exprs(f"sum({ENTRY_COST}D * prefix * (prefix + 1) / 2)")
+    at_least = dict(sets.groupBy(*exprs(_SIZE_CLASS)).agg(*entries).collect())
+    hopeful = _last_saving(scanning, at_least, lambda saved: 0)
+    listing = _list_costs(sets.where(f"size <= {hopeful}"), _SUBSET_ENTRIES) if hopeful else {}
+    return _last_saving(scanning, listing, max)
+
+
+def _list_costs(sets: DataFrame, entries: str) -> dict[int, float]:
+    """What each size class pays for those entries, and for meeting the others in their lists."""
+    meetings = "sum(count) OVER (PARTITION BY list) - 1"
+    costs = (
+        sets.selectExpr(f"{_SIZE_CLASS} AS size_class", f"inline({entries})")
+        .groupBy("list", "size_class")
+        .count()
+        .selectExpr("size_class", f"count * ({ENTRY_COST}D + {meetings}) AS cost")
     )
-    best, most, saved = 0, 0.0, 0.0
-    for prefix, saving in sorted(savings.collect()):
-        saved += saving
-        if saved > most:
-            best, most = prefix, saved
-    return best
+    return dict(materialize(costs.groupBy("size_class").sum("cost")).collect())
+
+
+def _last_saving(
+    scanning: dict[int, float], listing: dict[int, float], enough: Callable[[list[float]], float]
+) -> int:
+    """The largest boundary that saves ``enough`` of what the possible boundaries would save."""
+    classes = sorted(listing)
+    saved = list(accumulate((scanning[c] - listing[c] for c in classes), initial=0))
+    sizes = [0, *(1 << size_class for size_class in classes)]
+    return max(size for size, saving in zip(sizes, saved, strict=True) if saving >= enough(saved))
 
 
 def _prepared(
@@ -117,109 +155,151 @@ def _prepared(
 
 def _connect(sets: DataFrame, percent: int, boundary: int) -> DataFrame:
     """Edges ``low`` and ``high`` that connect exactly the sets that all links would."""
-    roots = _roots(_verified(_central_pairs(sets, percent), sets, percent))
-    rooted = _postings(sets, boundary).join(roots, "set_id", "left")
-    entries = rooted.selectExpr("set_id", "size", "nvl(root, set_id) AS root", "postings")
-    rest = _verified(_unconnected_pairs(materialize(entries), percent), sets, percent)
-    return rest.drop("similarity").unionByName(roots.selectExpr("root AS low", "set_id AS high"))
+    listed = _listed(sets, boundary, percent)
+    roots = _crowd_roots(listed, sets, percent)
+    rooted = listed.join(roots, "set_id", "left").withColumns(
+        named(anchor="nvl(root, anchor)", root="nvl(root, set_id)")
+    )
+    rest = _join(rooted, sets, percent, tile_forest, _EDGE)
+    return rest.unionByName(roots.selectExpr("root AS low", "set_id AS high"))
 
 
 def _roots(edges: DataFrame) -> DataFrame:
     return component_roots(edges).withColumnRenamed("node", "set_id")
 
 
-def _postings(sets: DataFrame, boundary: int) -> DataFrame:
-    """Each set's entries in the lists: those of its shingles, and of its subsets if it is light.
-
-    ``reach`` bounds the overlap with any set whose first common shingles are the list's. Light
-    sets are found in shingle lists but do not scan them.
-    """
-    singles = (
+def _shingle_entries(scans: str) -> str:
+    return (
         "transform(slice(shared, 1, prefix), (shingle, i) -> "
-        f"struct(shingle AS list, size(shared) - i AS reach, prefix > {boundary} AS scans))"
-    )
-    subsets = (
-        f"flatten(transform(slice(shared, 1, if(prefix > {boundary}, 0, prefix + 1)), (last, i) -> "
-        "transform(slice(shared, 1, i), shingle -> "
-        "struct(xxhash64(shingle, last) AS list, size(shared) - i + 1 AS reach, true AS scans))))"
+        f"struct(shingle AS list, size(shared) - i AS reach, {scans} AS scans))"
     )
-    centrality = f"aggregate(shared, 0D, (total, shingle) -> total + {_RANK}) / size"
-    return sets.selectExpr(
-        "set_id", "size", f"{centrality} AS centrality", f"concat({singles}, {subsets}) AS postings"
+
+
+def _listed(sets: DataFrame, boundary: int, percent: int) -> DataFrame:
+    """Each set's ``entries`` in the lists, and an ``anchor`` that similar sets mostly share.
+
+    An entry's ``reach`` bounds the overlap with any set whose first common shingles are the list's.
+    A light set that is large enough to link with a heavy one stands in the shingle lists as well,
+    but does not scan them.
+    """
+    heavy, near_heavy = f"size > {boundary}", f"100 * size > {percent}L * {boundary}"
+    shingles = f"if({near_heavy}, {_shingle_entries(heavy)}, array())"
+    ranks = f"total + shiftright(shingle, {HASH_BITS}) / {RANK_SCALE}"
+    return materialize(
+        sets.selectExpr(
+            "set_id",
+            "size",
+            f"size(shared) + {_SET_WEIGHT} AS weight",
+            f"array_min(transform(shared, shingle -> shingle & {2**HASH_BITS - 1})) AS anchor",
+            f"aggregate(shared, 0D, (total, shingle) -> {ranks}) / size AS centrality",
+            f"concat({shingles}, if({heavy}, array(), {_SUBSET_ENTRIES})) AS entries",
+        )
     )
 
 
-def _may_link(reach: str, size: str, percent: int) -> str:
-    """Whether an entry's bound on the overlap allows a link with a set of that reach and size."""
-    return f"{100 + percent}L * least(reach, {reach}) >= {percent} * (size + {size})"
+def _may_link(other: str, percent: int) -> str:
+    """Whether an entry's bound on the overlap allows a link with that ``reach`` and ``size``."""
+    return f"{100 + percent}L * least(reach, {other}.reach) >= {percent} * (size + {other}.size)"
 
 
-def _central_pairs(sets: DataFrame, percent: int) -> DataFrame:
-    """Pair each set with the one in its lists whose shingles are most widely held."""
-    entries = materialize(_postings(sets, 0)).selectExpr(
-        "set_id", "size", "centrality", "inline(postings)"
-    )
-    centres = materialize(
-        entries.groupBy("list")
-        .agg(*exprs("max(struct(centrality, set_id, size, reach)) AS centre", "count(*) AS count"))
-        .where("count > 1")
+def _crowd_roots(listed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The groups that result from trying each set against the best centre of its crowded lists."""
+    entries = listed.selectExpr("set_id", "size", "centrality", "inline(entries)")
+    crowded = materialize(entries.groupBy("list").count().where(f"count > {CROWDED_LIST}"))
+    if crowded.isEmpty():
+        return listed.selectExpr("set_id", "set_id AS root").limit(0)
+    entries = materialize(lookup(entries, crowded.select("list"), "list", "set_id", counts=crowded))
+    centres = entries.groupBy("list").agg(
+        *exprs("max(struct(centrality, set_id, size, reach)) AS centre")
     )
-    return (
-        lookup(entries.drop("centrality", "scans"), centres, "list", "set_id", counts=centres)
-        .where(f"set_id != centre.set_id AND {_may_link('centre.reach', 'centre.size', percent)}")
+    pairs = materialize(
+        lookup(entries, centres, "list", "set_id", counts=crowded)
+        .where(f"set_id != centre.set_id AND {_may_link('centre', percent)}")
         .groupBy("set_id")
-        .agg(*exprs("max(centre).set_id AS other"))
+        .agg(*exprs("max(centre).set_id AS centre"))
+    )
+    others = sets.selectExpr("set_id AS centre", "struct(size, shared) AS other")
+    crowds = pairs.groupBy("centre").count()
+    links = (
+        lookup(pairs.join(sets, "set_id"), others, "centre", "set_id", counts=crowds)
+        .selectExpr("*", "explode(array(size(array_intersect(shared, other.shared)))) AS common")
+        .where(f"100L * common >= {percent} * (size + other.size - common)")
+        .selectExpr("least(set_id, centre) AS low", "greatest(set_id, centre) AS high")
+    )
+    return _roots(materialize(links))
+
+
+def _join(
+    listed: DataFrame,
+    sets: DataFrame,
+    percent: int,
+    verify: Callable[[pa.Table, int], pa.Table],
+    schema: str,
+) -> DataFrame:
+    """Apply ``verify`` to every tile: the sets of two blocks that may link across them."""
+    tile = ["least(block, other_block) AS low_block", "greatest(block, other_block) AS high_block"]
+    return materialize(
+        _visits(_blocked(listed), percent)
+        .join(sets.drop("prefix"), "set_id")
+        .selectExpr("*", *tile)
+        .repartition(shuffle_partitions(sets), "low_block", "high_block")
+        .groupBy("low_block", "high_block")
+        .applyInArrow(lambda members: verify(members, percent), schema)
+    )
+
+
+def _blocked(listed: DataFrame) -> DataFrame:
+    """Add each set's ``block``. Light anchors share blocks, and a heavy one has several."""
+    anchors = materialize(
+        listed.groupBy("anchor").agg(*exprs("sum(weight) AS load", "count(*) AS count"))
     )
+    total = anchors.selectExpr("nvl(sum(load), 0)").first()[0]
+    shared = f"pmod(xxhash64(anchor), {bucket_count(listed, total, BLOCK_WEIGHT // 2)})"
+    own = f"xxhash64(anchor, pmod(xxhash64(set_id), ceil(load / {BLOCK_WEIGHT})))"
+    heavy = anchors.where(f"load > {BLOCK_WEIGHT // 8}")
+    blocked = lookup(listed, heavy, "anchor", "set_id", "left", counts=anchors)
+    block = f"nvl2(load, {own}, {shared}) AS block"
+    return materialize(blocked.selectExpr("set_id", "size", "root", block, "entries"))
 
 
-def _unconnected_pairs(sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs of sets that meet in a list, may link, and have different roots so far."""
-    entries = sets.selectExpr("set_id", "size", "root", "inline(postings)")
+def _visits(blocked: DataFrame, percent: int) -> DataFrame:
+    """A row for each set and ``other_block`` with which it shares ``lists`` that may give a link.
+
+    Most of a long list often has one root already. Those sets look only for the list's strays.
+    """
+    bounds = "struct(min(size) AS size, max(reach) AS reach)"
+    totals = ["sum(n) AS count", "count(*) AS n_roots"]
+    entries = blocked.selectExpr("* EXCEPT (entries)", "inline(entries)")
     mixed = materialize(
         entries.groupBy("list", "root")
         .agg(*exprs("count(*) AS n", "min(size) AS size", "max(reach) AS reach"))
         .groupBy("list")
-        .agg(
-            *exprs(
-                "max(struct(n, root)).root AS main_root",
-                "min(size) AS least_size",
-                "max(reach) AS most_reach",
-                "sum(n) AS count",
-                "count(*) AS n_roots",
-            )
-        )
+        .agg(*exprs("max_by(root, n) AS main_root", f"{bounds} AS best", *totals))
         .where("n_roots > 1")
     )
     live = materialize(
         lookup(entries, mixed, "list", "set_id", counts=mixed)
-        .where(_may_link("most_reach", "least_size", percent))
+        .where(_may_link("best", percent))
         .selectExpr(*entries.columns, "root = main_root AS is_main")
     )
-    strays = live.where("NOT is_main").selectExpr("list", "struct(*) AS stray")
-    return (
-        lookup(live, strays, "list", "set_id")
-        .where("(is_main OR root < stray.root) AND (scans OR stray.scans)")
-        .where(_may_link("stray.reach", "stray.size", percent))
+    offers = materialize(
+        live.groupBy("list", "block", "is_main")
+        .agg(*exprs(f"{bounds} AS best", "bool_or(scans) AS scanned", "count(*) AS n"))
+        .selectExpr("*", "explode(if(is_main, array(false), array(false, true))) AS to_main")
         .selectExpr(
-            "least(set_id, stray.set_id) AS set_id", "greatest(set_id, stray.set_id) AS other"
+            "xxhash64(list, to_main) AS side",
+            "block AS other_block",
+            "best",
+            "scanned",
+            "if(to_main = is_main, n, 0) AS n_askers",
         )
-        .distinct()
     )
-
-
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose exact similarity reaches ``percent``, as edges."""
-    pairs = materialize(pairs)
-    others = sets.selectExpr("set_id AS other", "size AS other_size", "shared AS other_shared")
-    halves = lookup(pairs, sets.select("set_id", "size", "shared"), "set_id", "other")
-    overlaps = materialize(
-        lookup(halves, others, "other", "set_id", counts=pairs.groupBy("other").count()).selectExpr(
-            "least(set_id, other) AS low",
-            "greatest(set_id, other) AS high",
-            "size(array_intersect(shared, other_shared)) AS common",
-            "size + other_size - common AS either",
-        )
-    )
-    return overlaps.where(f"100L * common >= {percent} * either").selectExpr(
-        "low", "high", "common / either AS similarity"
+    work = offers.groupBy("side").agg(*exprs("sum(n_askers) * count(*) AS count"))
+    asking = live.selectExpr("*", "xxhash64(list, is_main) AS side")
+    return (
+        lookup(asking, offers, "side", "set_id", counts=work)
+        .where(f"(scans OR scanned) AND {_may_link('best', percent)}")
+        .where("other_block != block OR n_askers != 1")
+        .groupBy("set_id", "root", "block", "other_block")
+        .agg(*exprs("collect_set(struct(list, scans)) AS lists"))
     )

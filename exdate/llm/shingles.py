@@ -6,9 +6,9 @@ packed six-byte hashes finds the others and how often each occurs. Equal sets co
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from collections.abc import Iterator
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,17 +17,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from exdate.llm.arrays import (
-    binaries,
     bounds_of,
-    flat_bytes,
     ranges,
     run_lengths,
     run_starts,
     scrambled,
     slices,
-    words_at_every_byte,
+    stretch_sums,
 )
-from exdate.llm.frames import materialize, shuffle_partitions
+from exdate.llm.buckets import bucket_count
+from exdate.llm.frames import materialize
+from exdate.llm.parcels import Batches, deliver, each_bucket, reduced, send
+from exdate.llm.words import split_words, word_hashes
 from exdate.session import ship_by_value
 
 ship_by_value(__name__)
@@ -37,122 +38,70 @@ HASH_BITS = 48
 RANK_SCALE = 256
 # A shingle that makes up more than one in so many postings is spread over all buckets. There are
 # fewer such shingles than this number, and every task is told them.
-MAX_FREQUENT = 200_000
+FREQUENT_ONE_IN = 200_000
+POSTINGS_PER_BUCKET = 1_500_000
 
 _SLICE_BYTES = 4 << 20
 _FREQUENT_IN_SLICE = 4
-_POSTINGS_PER_BUCKET = 1_500_000
-_BLOCK = "bucket INT, sets BINARY, sizes BINARY, counts BINARY, shingles BINARY"
 _CENSUS = (
-    "documents ARRAY<STRUCT<doc_id: BIGINT, text_hash: BIGINT, n_shingles: BIGINT, set_id: BIGINT>>"
-    ", frequent ARRAY<STRUCT<shingle: BIGINT, count: BIGINT>>"
+    "documents ARRAY<STRUCT<doc_id: BIGINT, text_hash: BIGINT, n_shingles: BIGINT, set_id: BIGINT, "
+    "other_id: BIGINT>>, frequent ARRAY<STRUCT<shingle: BIGINT, count: BIGINT>>"
 )
 
 
-@dataclass(frozen=True)
-class _Postings:
-    """For each of ``sets``, its full size and ``counts`` of its shingles, which lie end to end."""
+class _Sets(NamedTuple):
+    """Each set's 128-bit digest as two ids, and its size; their ``shingles`` lie end to end."""
 
-    sets: np.ndarray
+    digests: np.ndarray
     sizes: np.ndarray
-    counts: np.ndarray
     shingles: np.ndarray
 
-    @classmethod
-    def of_blocks(cls, batches: Iterable[pa.RecordBatch], width: int) -> _Postings:
-        blocks = list(batches)
-
-        def joined(column: str) -> np.ndarray:
-            parts = [flat_bytes(block[column])[0] for block in blocks]
-            return np.concatenate([np.zeros(0, np.uint8), *parts])
-
-        shingles = words_at_every_byte(joined("shingles"))[::width] & np.uint64(256**width - 1)
-        sizes, counts = joined("sizes").view(np.int32), joined("counts").view(np.int32)
-        return cls(joined("sets").view(np.int64), sizes, counts, shingles)
-
-    def owners(self) -> np.ndarray:
-        return np.repeat(np.arange(len(self.sets), dtype=np.int32), self.counts)
-
-    def distinct(self) -> _Postings:
-        first = np.sort(np.unique(self.sets, return_index=True)[1])
-        kept = self.shingles[ranges(bounds_of(self.counts)[first], self.counts[first])]
-        return _Postings(self.sets[first], self.sizes[first], self.counts[first], kept)
-
-    def blocks(self, buckets: np.ndarray, width: int) -> pa.RecordBatch:
-        """One row per bucket, with the low ``width`` bytes of the shingles that go there."""
-        order = np.sort(buckets.astype(np.int64) << 32 | np.arange(len(buckets))) & 0xFFFFFFFF
-        buckets, owners = buckets[order].astype(np.int64), self.owners()[order]
-        runs = run_starts(buckets << 32 | owners)
-        firsts = run_starts(buckets[runs])
-        by_run, by_shingle = np.append(firsts, len(runs)), np.append(runs[firsts], len(order))
-        low_bytes = self.shingles[order].view(np.uint8).reshape(-1, 8)[:, :width]
-        return pa.record_batch(
-            {
-                "bucket": buckets[runs[firsts]].astype(np.int32),
-                "sets": binaries(self.sets[owners[runs]], by_run),
-                "sizes": binaries(self.sizes[owners[runs]].astype(np.int32), by_run),
-                "counts": binaries(run_lengths(runs, len(order)).astype(np.int32), by_run),
-                "shingles": binaries(low_bytes, by_shingle),
-            }
-        )
+    def distinct(self) -> _Sets:
+        first = np.sort(np.unique(self.digests, axis=1, return_index=True)[1])
+        kept = self.shingles[ranges(bounds_of(self.sizes)[first], self.sizes[first])]
+        return _Sets(self.digests[:, first], self.sizes[first], kept)
 
 
 def shingle_sets(documents: DataFrame, words: int, percent: int) -> tuple[DataFrame, DataFrame]:
     """Describe every document, and list the sets that share ``percent`` of their shingles or more.
 
-    The first table has ``doc_id``, ``text_hash``, ``n_shingles`` and ``set_id``, a digest of the
-    set. The second has ``set_id``, ``size`` and ``shared``, the shingles that some other set has
-    too, rarest first. Only these sets can be that similar to another.
+    The first table has ``doc_id``, ``text_hash``, ``n_shingles`` and ``set_id``. The second has
+    ``set_id``, ``size`` and ``shared``, the shingles that some other set has too, rarest first.
+    Only these sets can be that similar to another.
+
+    Sets are told apart by 128 bits. Their id is the first half, or the second for the few sets that
+    share their first with another.
     """
     texts = documents.selectExpr(
-        "bigint(doc_id) AS doc_id", "xxhash64(text) AS text_hash", "concat(text, ' ') AS text"
+        "bigint(doc_id) AS doc_id", "xxhash64(text) AS text_hash", "binary(text) AS text"
     )
-    census = materialize(texts.mapInArrow(lambda batches: _census(batches, words), _CENSUS))
+    census = materialize(texts.mapInArrow(partial(_census, words=words), _CENSUS))
     described = census.selectExpr("inline(documents)")
-    total = described.selectExpr("nvl(sum(n_shingles), 0)").first()[0]
-    n_buckets = max(math.ceil(total / _POSTINGS_PER_BUCKET), shuffle_partitions(texts))
-    frequent = _frequent(census, total // MAX_FREQUENT)
-    shared = (
-        texts.select("text")
-        .mapInArrow(lambda batches: _post(batches, words, frequent[0], n_buckets), _BLOCK)
-        .repartitionById(n_buckets, "bucket")
-        .mapInArrow(lambda blocks: _keep_shared(blocks, *frequent, n_buckets), _BLOCK)
-        .repartitionById(n_buckets, "bucket")
-        .mapInArrow(
-            lambda blocks: _assemble(blocks, percent),
-            "set_id BIGINT, size BIGINT, shared ARRAY<BIGINT>",
-        )
+    distinct = materialize(described.select("set_id", "other_id", "n_shingles").distinct())
+    clashing = distinct.groupBy("set_id").count().where("count > 1").toArrow()["set_id"].to_pylist()
+    set_id = F.when(F.col("set_id").isin(clashing), F.col("other_id")).otherwise(F.col("set_id"))
+
+    total = distinct.selectExpr("nvl(sum(n_shingles), 0)").first()[0]
+    n_buckets = bucket_count(texts, total, POSTINGS_PER_BUCKET)
+    routing = {"frequent": _frequent(census), "n_buckets": n_buckets}
+    post = partial(_post, words=words, clashing=clashing, **routing)
+    postings = deliver(send(texts.select("text"), post, n_buckets), n_buckets)
+    shared = send(postings, partial(_keep_shared, **routing), n_buckets)
+    sized = distinct.select(set_id.alias("set_id"), "n_shingles")
+    sizes = send(sized, partial(_sizes, n_buckets=n_buckets), n_buckets)
+    sets = deliver(shared.union(sizes), n_buckets).mapInArrow(
+        partial(_assemble, percent=percent), "set_id BIGINT, size BIGINT, shared ARRAY<BIGINT>"
     )
-    return described, materialize(shared)
-
-
-def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of every word of texts that end in white space, and each text's number of words."""
-    data, bounds = flat_bytes(pc.ascii_lower(texts))
-    in_word = (data != 32) & (data - np.uint8(9) > 4)
-    starts, ends = np.diff(in_word, prepend=False).nonzero()[0].reshape(-1, 2).T
-    n_chunks = (ends - starts + 7) >> 3
-    offsets = ranges(np.zeros_like(n_chunks), n_chunks) << 3
-    left = np.repeat(ends - starts, n_chunks) - offsets
-    chunks = words_at_every_byte(data)[np.repeat(starts, n_chunks) + offsets]
-    chunks <<= (np.maximum(8 - left, 0) << 3).view(np.uint64)
-    chunks += left.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-    return _sums(scrambled(chunks), n_chunks), np.diff(np.searchsorted(starts, bounds))
-
+    return described.withColumn("set_id", set_id).drop("other_id"), materialize(sets)
 
-def _sums(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """The wrapping sum of each stretch."""
-    totals = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values)])
-    return np.diff(totals[bounds_of(lengths)])
 
-
-def _sets(texts: pa.Array, words: int) -> _Postings:
+def _sets(texts: pa.Array, words: int) -> _Sets:
     """The whole shingle set of each text; a short text is padded to make its one shingle."""
-    hashes, n_words = _word_hashes(texts)
+    spelled, n_words = split_words(texts, lower=True)
     slots = np.where(n_words > 0, np.maximum(n_words, words), 0)
     firsts = bounds_of(slots)
     padded = np.zeros(firsts[-1] + words, np.uint64)
-    padded[ranges(firsts[:-1], n_words)] = hashes
+    padded[ranges(firsts[:-1], n_words)] = word_hashes(spelled)
     rolled = np.zeros(firsts[-1], np.uint64)
     for place in range(words):
         rolled *= np.uint64(0xD6E8FEB86659FD93)
@@ -164,10 +113,15 @@ def _sets(texts: pa.Array, words: int) -> _Postings:
     keyed = keyed[run_starts(keyed)]
     sizes = np.bincount((keyed >> HASH_BITS).view(np.int64), minlength=len(texts))
     shingles = keyed & np.uint64(2**HASH_BITS - 1)
-    return _Postings(_sums(scrambled(shingles), sizes).view(np.int64), sizes, sizes, shingles)
+    return _Sets(_digests(shingles, sizes), sizes, shingles)
+
+
+def _digests(shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    halves = [stretch_sums(scrambled(values), sizes) for values in (shingles, ~shingles)]
+    return np.array(halves).view(np.int64)
 
 
-def _census(batches: Iterable[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
+def _census(batches: Batches, words: int) -> Iterator[pa.RecordBatch]:
     """One row per slice: its documents, and the shingles that several of them hold."""
 
     def one_list(**fields) -> pa.Array:
@@ -182,61 +136,79 @@ def _census(batches: Iterable[pa.RecordBatch], words: int) -> Iterator[pa.Record
             doc_id=batch["doc_id"],
             text_hash=batch["text_hash"],
             n_shingles=sets.sizes,
-            set_id=sets.sets,
+            set_id=sets.digests[0],
+            other_id=sets.digests[1],
         )
         frequent = one_list(shingle=shingles[often], count=counts[often])
         yield pa.record_batch({"documents": documents, "frequent": frequent})
 
 
-def _frequent(census: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray]:
+def _frequent(census: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """The shingles that could overfill a bucket, and their counts."""
+    limit = census.selectExpr("inline(documents)").select(F.sum("n_shingles") / FREQUENT_ONE_IN)
     counts = census.selectExpr("inline(frequent)").groupBy("shingle").agg(F.sum("count").alias("n"))
-    found = counts.where(f"n > {limit}").toArrow()
+    found = counts.where(F.col("n") > limit.scalar()).toArrow()
     return found["shingle"].to_numpy().astype(np.uint64), found["n"].to_numpy()
 
 
+def _records(buckets: np.ndarray, sets: np.ndarray, shingles: np.ndarray) -> pa.Table:
+    return pa.table({"bucket": buckets, "set_id": sets, "shingle": shingles})
+
+
 def _post(
-    batches: Iterable[pa.RecordBatch], words: int, frequent: np.ndarray, n_buckets: int
-) -> Iterator[pa.RecordBatch]:
+    batches: Batches, words: int, clashing: list[int], frequent: tuple, n_buckets: int
+) -> Iterator[pa.Table]:
     """Send each shingle to its bucket; a frequent one is salted with its set."""
     for batch in slices(batches, "text", _SLICE_BYTES):
-        sets = _sets(batch["text"], words).distinct()
-        salted = pc.is_in(sets.shingles, pa.array(frequent)).to_numpy(zero_copy_only=False)
-        salts = np.repeat(sets.sets.view(np.uint64), sets.counts) * salted
-        yield sets.blocks((sets.shingles + salts) % n_buckets, HASH_BITS // 8)
-
-
-def _keep_shared(
-    blocks: Iterable[pa.RecordBatch], frequent: np.ndarray, counts: np.ndarray, n_buckets: int
-) -> Iterator[pa.RecordBatch]:
-    """Send a bucket's shared shingles, ranked by frequency, on to the buckets of their sets."""
-    postings = _Postings.of_blocks(blocks, HASH_BITS // 8).distinct()
-    order = np.argsort(postings.shingles)
-    lengths = run_lengths(run_starts(postings.shingles[order]), len(order))
-    frequency = np.empty(len(order), np.int64)
-    frequency[order] = np.repeat(lengths, lengths)
-    known = pc.index_in(postings.shingles, pa.array(frequent)).fill_null(-1).to_numpy()
-    frequency[known >= 0] = counts[known[known >= 0]]
-    kept = frequency > 1
-    ranks = (np.log2(frequency[kept]) * RANK_SCALE + 0.5).astype(np.uint64)
-    owners = postings.owners()[kept]
-    shared = _Postings(
-        postings.sets,
-        postings.sizes,
-        np.bincount(owners, minlength=len(postings.sets)),
-        ranks << HASH_BITS | postings.shingles[kept],
-    )
-    yield shared.blocks(postings.sets[owners] % n_buckets, 8)
-
-
-def _assemble(blocks: Iterable[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
-    postings = _Postings.of_blocks(blocks, 8)
-    sets, first, index = np.unique(postings.sets, return_index=True, return_inverse=True)
-    sizes = postings.sizes[first].astype(np.int64)
-    owners = np.repeat(index, postings.counts)
-    n_shared = np.bincount(owners, minlength=len(sets))
-    viable = 100 * n_shared >= percent * sizes
-    shingles, owners = postings.shingles[viable[owners]], owners[viable[owners]]
-    ordered = shingles[np.lexsort((shingles, owners))].view(np.int64)
-    shared = pa.ListArray.from_arrays(bounds_of(n_shared[viable]).astype(np.int32), ordered)
-    yield pa.record_batch({"set_id": sets[viable], "size": sizes[viable], "shared": shared})
+        (first, second), sizes, shingles = _sets(batch["text"], words).distinct()
+        sets = np.repeat(np.where(np.isin(first, clashing), second, first), sizes)
+        salted = pc.is_in(shingles, pa.array(frequent[0])).to_numpy(zero_copy_only=False)
+        yield _records((shingles + sets.view(np.uint64) * salted) % n_buckets, sets, shingles)
+
+
+def _without_repeats(postings: pa.Table) -> pa.Table:
+    """The distinct postings by shingle; copies of a text in different slices repeat them."""
+    order = np.argsort(postings["shingle"].to_numpy())
+    sets, shingles = (column.to_numpy()[order] for column in postings.columns)
+    lengths = run_lengths(run_starts(shingles), len(order))
+    several = np.repeat(lengths > 1, lengths).nonzero()[0]
+    sets[several] = sets[several[np.lexsort((sets[several], shingles[several]))]]
+    first = np.append(True, (shingles[1:] != shingles[:-1]) | (sets[1:] != sets[:-1]))
+    return pa.table({"set_id": sets[first], "shingle": shingles[first]})
+
+
+def _keep_shared(batches: Batches, frequent: tuple, n_buckets: int) -> Iterator[pa.Table]:
+    """Send each bucket's shared shingles, ranked by frequency, on to the buckets of their sets."""
+    for bucket in each_bucket(batches):
+        postings = reduced(bucket.portions, _without_repeats)
+        sets, shingles = (column.to_numpy() for column in postings.columns)
+        lengths = run_lengths(run_starts(shingles), len(shingles))
+        frequency = np.repeat(lengths, lengths)
+        known = pc.index_in(shingles, pa.array(frequent[0])).fill_null(-1).to_numpy()
+        frequency[known >= 0] = frequent[1][known[known >= 0]]
+        kept = (frequency > 1).nonzero()[0]
+        kept = kept[np.argsort(sets[kept])]
+        ranks = (np.log2(frequency[kept]) * RANK_SCALE + 0.5).astype(np.uint64)
+        yield _records(sets[kept] % n_buckets, sets[kept], ranks << HASH_BITS | shingles[kept])
+
+
+def _sizes(batches: Batches, n_buckets: int) -> Iterator[pa.Table]:
+    """Each set's size in the place of a shingle. Having no rank, it sorts before all of those."""
+    for batch in batches:
+        sets, sizes = (column.to_numpy() for column in batch.columns)
+        yield _records(sets % n_buckets, sets, sizes.view(np.uint64))
+
+
+def _assemble(batches: Batches, percent: int) -> Iterator[pa.RecordBatch]:
+    for bucket in each_bucket(batches):
+        records = pa.concat_tables(bucket.portions)
+        sets = records["set_id"].combine_chunks().dictionary_encode()
+        owners, values = sets.indices.to_numpy(), records["shingle"].to_numpy().view(np.int64)
+        is_size = values >> HASH_BITS == 0
+        sizes, n_shared = values[is_size][np.argsort(owners[is_size])], np.bincount(owners) - 1
+        viable = 100 * n_shared >= np.maximum(percent * sizes, 1)
+        kept = viable[owners] & ~is_size
+        ordered = values[kept][np.lexsort((values[kept], owners[kept]))]
+        shared = pa.ListArray.from_arrays(bounds_of(n_shared[viable]).astype(np.int32), ordered)
+        ids = sets.dictionary.filter(viable)
+        yield pa.record_batch({"set_id": ids, "size": sizes[viable], "shared": shared})

@@ -2,15 +2,12 @@ import random
 import re
 from itertools import combinations
 
+import numpy as np
 import pytest
 
-from exdate.llm.jaccard import (
-    cheapest_boundary,
-    drop_near_duplicates,
-    similar_pairs,
-    similarity_components,
-)
-from exdate.llm.shingles import HASH_BITS, RANK_SCALE
+from exdate.llm import jaccard, parcels
+from exdate.llm import shingles as shingling
+from exdate.llm.jaccard import drop_near_duplicates, similar_pairs, similarity_components
 from tests.llm.corpora import edited, frame, odd_rows, prose, unordered
 
 
@@ -47,8 +44,15 @@ def corpus():
     return [*enumerate(texts), *odd_rows(rng)]
 
 
-@pytest.mark.parametrize(("words", "percent", "boundary"), [(4, 85, None), (5, 80, 8), (3, 60, 99)])
-def test_components_match_brute_force_at_any_boundary(spark, words, percent, boundary):
+@pytest.mark.parametrize(
+    ("words", "percent", "boundary", "crowded"),
+    [(4, 85, None, 30), (5, 80, 52, 256), (3, 60, 99, 9)],
+)
+def test_components_match_brute_force_at_any_boundary(
+    spark, monkeypatch, words, percent, boundary, crowded
+):
+    monkeypatch.setattr(jaccard, "CROWDED_LIST", crowded)
+    monkeypatch.setattr(jaccard, "BLOCK_WEIGHT", 20_000)
     rows = corpus()
     documents = frame(spark, rows, clashing="set_id root size")
     found = similarity_components(documents, words, percent, boundary)
@@ -59,7 +63,7 @@ def test_components_match_brute_force_at_any_boundary(spark, words, percent, bou
 
 def test_the_join_finds_every_link_between_light_and_heavy_sets(spark):
     texts = [text for _, text in corpus()]
-    members, links = similar_pairs(frame(spark, list(enumerate(texts))), 3, 80, boundary=10)
+    members, links = similar_pairs(frame(spark, list(enumerate(texts))), 3, 80, boundary=54)
     sets = {row.set_id: shingles(texts[row.doc_id], 3) for row in members.collect()}
     assert set(sets.values()) == {shingles(text, 3) for text in texts}
     assert sorted(links.collect()) == [
@@ -69,14 +73,67 @@ def test_the_join_finds_every_link_between_light_and_heavy_sets(spark):
     ]
 
 
-def test_short_prefixes_of_common_shingles_are_light(spark):
-    def sets(log_frequency):
-        shingle = (log_frequency * RANK_SCALE) << HASH_BITS
-        shared = f"array_repeat({shingle}, 60) AS shared"
-        return spark.range(1, 60).selectExpr("int(id) AS prefix", shared)
+def all_links(sets, percent):
+    """Every pair's overlap, by multiplying the matrix of memberships with itself."""
+    ids, columns = sorted(sets), {s: n for n, s in enumerate(set().union(*sets.values()))}
+    holds = np.zeros((len(ids), len(columns)), np.float32)
+    for row, set_id in enumerate(ids):
+        holds[row, [columns[shingle] for shingle in sets[set_id]]] = 1
+    common = (holds @ holds.T).astype(int)
+    either = np.add.outer(common.diagonal(), common.diagonal()) - common
+    linked = np.triu(100 * common >= percent * either, 1).nonzero()
+    return [(ids[a], ids[b], common[a, b] / either[a, b]) for a, b in zip(*linked, strict=True)]
+
+
+def test_cost_makes_short_texts_of_common_words_light_and_both_sides_give_links(spark):
+    rng = random.Random(6)
+    tags = [f"tag{n}" for n in range(24)]
+    texts = [" ".join(rng.sample(tags, rng.randint(5, 8))) for _ in range(4000)]
+    for n in range(20):
+        words = [f"w{n}-{i}" for i in range(100)]
+        texts += [" ".join(words), " ".join(words[rng.randint(1, 30) :])]
+    members, sets, boundary = jaccard._prepared(frame(spark, list(enumerate(texts))), 1, 80, None)
+    assert 8 <= boundary < 70
+    contents = {row.set_id: shingles(texts[row.doc_id], 1) for row in members.collect()}
+    expected = all_links(contents, 80)
+    listed = jaccard._listed(sets, boundary, 80).join(sets["set_id", "shared"], "set_id")
+    for light in (True, False):
+        side = f"filter(entries, entry -> array_contains(shared, entry.list) != {light}) AS entries"
+        one_sided = listed.selectExpr("* EXCEPT (entries, shared)", side, "set_id AS root")
+        schema = "low BIGINT, high BIGINT, similarity DOUBLE"
+        found = sorted(jaccard._join(one_sided, sets, 80, jaccard.tile_links, schema).collect())
+        assert found == [link for link in expected if (len(contents[link[0]]) <= 8) == light] != []
+
+
+def test_templated_pages_travel_once_per_block_and_lose_no_link(spark, monkeypatch):
+    rng, visits, find_visits = random.Random(7), [], jaccard._visits
+    texts = [
+        " ".join(f"w{i}" + (rng.choice("ab") if i % 10 == 5 else "") for i in range(200))
+        for _ in range(1600)
+    ]
 
-    assert cheapest_boundary(sets(1)) == 0
-    assert cheapest_boundary(sets(10)) == 19
+    def noted(*arguments):
+        visits.append(find_visits(*arguments))
+        return visits[-1]
+
+    monkeypatch.setattr(jaccard, "_visits", noted)
+    members, links = similar_pairs(frame(spark, list(enumerate(texts))), 4, 85)
+    sets = {row.set_id: shingles(texts[row.doc_id], 4) for row in members.collect()}
+    assert sorted(links.collect()) == all_links(sets, 85) != []
+    assert visits[0].count() <= 5 * len(texts)
+
+
+def test_sets_stay_apart_if_half_their_digests_agree_and_over_many_buckets(spark, monkeypatch):
+    digests = shingling._digests
+    monkeypatch.setattr(shingling, "_digests", lambda *sets: digests(*sets) & [[63], [-1]])
+    monkeypatch.setattr(shingling, "POSTINGS_PER_BUCKET", 500)
+    monkeypatch.setattr(parcels, "FAN_OUT", 8)
+    texts = [text for _, text in corpus()[:400]]
+    members, viable = shingling.shingle_sets(frame(spark, list(enumerate(texts))), 4, 85)
+    pairs = {(row.set_id, shingles(texts[row.doc_id], 4)) for row in members.collect()}
+    assert len(pairs) == len(dict(pairs)) == len({content for _, content in pairs})
+    assert all(row.size == len(dict(pairs)[row.set_id]) for row in viable.collect())
+    assert viable.count() > 150 and viable.rdd.getNumPartitions() == 4
 
 
 def test_one_row_of_each_group_stays_with_its_columns(spark):
