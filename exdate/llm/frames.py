@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import pickle
 import threading
 from collections import defaultdict
 from collections.abc import Sequence
 
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +20,8 @@ _setting_lock = threading.Lock()
 _PARTS_PER_PARTITION = 4
 _MIN_ROWS_PER_SALT = 128
 
+BROADCAST_ROWS = 100_000
+
 
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` into the shared folder and free the shuffle files that made it."""
@@ -38,6 +42,27 @@ def shuffle_partitions(frame: DataFrame) -> int:
     return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def shipped[T](frame: DataFrame, value: T) -> Broadcast[T]:
+    """Send a bounded value to each worker once, together with the code of its classes."""
+    return frame.sparkSession.sparkContext.broadcast(_Pickled(cloudpickle.dumps(value)))
+
+
+class _Pickled(bytes):
+    """Unpickles to what it holds; a broadcast on its own would need this package installed."""
+
+    def __reduce_ex__(self, protocol: int) -> tuple:
+        return pickle.loads, (bytes(self),)
+
+
+def attach(
+    rows: DataFrame, table: DataFrame, key: str, spread: str, how: str = "inner"
+) -> DataFrame:
+    """Join a materialized table of narrow rows: by broadcast if it is short, else by ``lookup``."""
+    if table.count() <= BROADCAST_ROWS:
+        return rows.join(F.broadcast(table), key, how)
+    return lookup(rows, table, key, spread, how)
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,

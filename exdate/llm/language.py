@@ -1,17 +1,18 @@
 """Language identification in two steps: the family first, then the language within it.
 
-Both steps are votes among one-versus-one linear support vector machines on hashed byte n-grams.
-A machine within a family sees only its two languages, so it weighs what tells them apart and not
-what they share.
+Families are found by clustering the languages' own byte n-grams, so any labels will do. One linear
+support vector machine per family picks it out from the rest. Within a family, one machine for each
+two languages votes; it sees only those two, so it weighs what tells them apart and not what they
+share. Families are small, so the model grows with the languages and not with their square.
 """
 
 from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import combinations, pairwise
+from itertools import batched, combinations
 
 import numpy as np
 import pyarrow as pa
@@ -19,45 +20,30 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from exdate.llm.arrays import flat_bytes, slices
-from exdate.llm.calibration import platt_slope
-from exdate.llm.frames import unpacked
+from exdate.llm.arrays import binaries, bounds_of, flat_bytes, ranges, slices
+from exdate.llm.calibration import sigmoid
+from exdate.llm.frames import materialize, shipped, unpacked
+from exdate.llm.linear_svm import Example, fit_log_odds
 from exdate.llm.sql_text import constant, string, uniform
 from exdate.session import ship_by_value
 
 ship_by_value(__name__)
 
 UNDETERMINED = "und"
-# The model goes to every task, and each of its machines takes 64 KB.
-MAX_LANGUAGES, MAX_MACHINES = 256, 2000
-# ISO 639-1 codes by language family. Labels that are not listed form one further family.
-FAMILIES = {
-    "baltic": "lt lv",
-    "celtic": "br cy ga gd",
-    "dravidian": "kn ml ta te",
-    "germanic": "af da de en fo fy is lb nb nl nn no sv yi",
-    "indo-iranian": "bn fa gu hi ku mr ne pa ps si ur",
-    "malayo-polynesian": "id jv mg ms su tl",
-    "romance": "ca es fr gl it la oc pt ro",
-    "semitic": "am ar he mt",
-    "slavic": "be bg bs cs hr mk pl ru sk sl sr uk",
-    "turkic": "az kk ky tr tt uz",
-    "uralic": "et fi hu",
-}
+HAS_LETTER = "nvl(text RLIKE " + string(r"\p{L}") + ", false)"
 
 _BITS = 14
+_FEATURES = 1 << _BITS
 _ORDERS = (2, 3, 4)
-_PENALTY = 4.0
-_EPOCHS = 12
-_SLICE_BYTES = 1 << 18
-_HAS_LETTER = "nvl(text RLIKE " + string(r"\p{L}") + ", false)"
+_SLICE_BYTES = 1 << 16
+_FAMILIES_PER_TASK = 8
 # The padding gives the first and last word their borders and keeps n-grams within one text.
-_PADDED_TEXT = f"if({_HAS_LETTER}, concat(' ', make_valid_utf8(text), '   '), NULL)"
+_PADDED_TEXT = f"if({HAS_LETTER}, concat(' ', make_valid_utf8(text), '   '), NULL)"
 # ASCII other than letters counts as a space.
 _SYMBOLS = np.array([b if b > 127 or chr(b).isalpha() else 32 for b in range(256)], np.uint32)
 
-# The buckets that a text uses, and their values.
-Profile = tuple[np.ndarray, np.ndarray]
+# For each language that takes part, its sign in every machine that one task trains.
+_Contest = dict[str, list[int]]
 
 
 @dataclass(frozen=True)
@@ -68,72 +54,89 @@ class Vote:
     # A column per pair, scaled so that a margin is the calibrated log odds.
     weights: np.ndarray
 
-    def decide(self, profile: Profile) -> tuple[str, float]:
-        """The label that wins most duels, and its probability; ties go to the likelier one."""
-        buckets, values = profile
-        margins = (values @ self.weights.take(buckets, axis=0)).tolist()
-        log_odds = np.zeros((len(self.labels),) * 2)
-        for (a, b), margin in zip(combinations(range(len(self.labels)), 2), margins, strict=True):
-            log_odds[a, b], log_odds[b, a] = margin, -margin
+    def decide(self, profiles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each row's label with most wins, and its probability.
+
+        Of labels with equally many wins the likelier is taken, and then the first.
+        """
+        first, second = np.triu_indices(len(self.labels), 1)
+        log_odds = np.zeros((len(profiles), len(self.labels), len(self.labels)))
+        log_odds[:, first, second] = profiles @ self.weights
+        log_odds[:, second, first] = -log_odds[:, first, second]
         # Pairwise coupling after Price et al. (1994).
-        likelihood = 1 / np.exp(np.minimum(-log_odds, 50)).sum(axis=1)
-        winner = ((log_odds > 0).sum(axis=1) + likelihood / 2).argmax()
-        return self.labels[winner], float(likelihood[winner] / likelihood.sum())
+        likelihood = 1 / np.exp(np.minimum(-log_odds, 50)).sum(axis=2)
+        winners = ((log_odds > 0).sum(axis=2) + likelihood.round(9) / 2).argmax(axis=1)
+        chances = likelihood[np.arange(len(profiles)), winners] / likelihood.sum(axis=1)
+        return np.array(self.labels, object)[winners], chances
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The vote among families, and each family's vote among its languages."""
+    """Each family's vote, and a column of ``weights`` for its log odds against all the others."""
 
-    families: Vote
-    languages: Mapping[str, Vote]
+    families: tuple[Vote, ...]
+    weights: np.ndarray
 
-    def predict(self, profile: Profile) -> dict[str, str | float]:
-        """The family, the language and the probability that both are right."""
-        if not self.languages or not len(profile[0]):
-            return {"family": UNDETERMINED, "lang": UNDETERMINED, "score": 0.0}
-        family, sure_of_family = self.families.decide(profile)
-        lang, sure_of_lang = self.languages[family].decide(profile)
-        return {"family": family, "lang": lang, "score": sure_of_family * sure_of_lang}
+    def predict(self, profiles: np.ndarray) -> pa.Array:
+        """Each row's family, its language and the probability that both are right."""
+        names, langs = np.full((2, len(profiles)), UNDETERMINED, object)
+        scores, chosen = np.zeros(len(profiles)), np.full(len(profiles), -1)
+        if self.families:
+            chances = sigmoid((profiles @ self.weights).astype(np.float64))
+            if len(self.families) == 1:
+                chances = np.ones((len(profiles), 1))
+            chosen = np.where(profiles.max(axis=1) > 0, chances.argmax(axis=1), -1)
+            scores = (chosen >= 0) * chances.max(axis=1) / np.maximum(chances.sum(axis=1), 1)
+        for number in np.unique(chosen[chosen >= 0]):
+            vote, rows = self.families[number], chosen == number
+            langs[rows], sure_of_lang = vote.decide(profiles[rows])
+            names[rows] = "+".join(vote.labels)
+            scores[rows] *= sure_of_lang
+        return pa.record_batch({"family": names, "lang": langs, "score": scores}).to_struct_array()
 
 
 def fit_language_model(
-    labelled: DataFrame, sample_rows: int = 4000, families: Mapping[str, str] = FAMILIES
+    labelled: DataFrame, sample_rows: int = 4000, min_rows: int = 24, family_size: int = 8
 ) -> LanguageModel:
-    """Train on at most ``sample_rows`` whole texts, an equal number for each ``lang``.
+    """Train on equally many whole texts of each ``lang``: ``sample_rows`` in all, or ``min_rows``.
 
-    Rows without a label or without a letter teach nothing; a model that learned nothing answers
-    ``und``. The machines are fitted side by side on the executors, and only their weights are
-    collected.
+    The most alike languages are joined into families of up to ``family_size``, until there are only
+    as many families as the square root of their number. Rows without a label or without a letter
+    teach nothing, and repeated texts count once; a model that learned nothing answers ``und``. The
+    machines are fitted on the executors, and at most 32 KB times ``family_size + 1`` per language
+    are collected.
     """
-    sample, langs = _sample(labelled, sample_rows)
-    family_of = {code: family for family, codes in families.items() for code in codes.split()}
-    kin = defaultdict(list)
-    for lang in langs:
-        kin[family_of.get(lang, "other")].append(lang)
-    # For each vote, the languages behind each of its labels.
-    ballots = [kin, *({lang: [lang] for lang in members} for members in kin.values())]
-    duels = [sides for ballot in ballots for sides in combinations(ballot.values(), 2)]
-    ends = np.cumsum([math.comb(len(ballot), 2) for ballot in ballots])
-    machines = np.split(_fit_machines(sample, duels), ends[:-1])
-    among_families, *within = (
-        Vote(tuple(ballot), weights.T.copy())
-        for ballot, weights in zip(ballots, machines, strict=True)
-    )
-    return LanguageModel(among_families, dict(zip(kin, within, strict=True)))
+    sample = _sample(labelled, sample_rows, min_rows)
+    examples = materialize(sample.mapInArrow(_examples, "lang STRING, used BINARY, values BINARY"))
+    centres = examples.groupBy("lang").applyInArrow(_centre, "lang STRING, centre BINARY").collect()
+    families = _related({lang: np.frombuffer(c, np.float32) for lang, c in centres}, family_size)
+
+    langs = [lang for family in families for lang in family]
+    against_the_rest = [
+        {lang: [1 if lang in family else -1 for family in some] for lang in langs}
+        for some in batched(families if families[1:] else [], _FAMILIES_PER_TASK)
+    ]
+    duels = [
+        {lang: [(lang == a) - (lang == b) for a, b in combinations(family, 2)] for lang in family}
+        for family in families
+    ]
+    fitted = _fit_contests(examples, duels + against_the_rest)
+    weights = np.hstack([np.zeros((_FEATURES, 0), np.float32), *fitted[len(families) :]])
+    return LanguageModel(tuple(map(Vote, families, fitted)), weights)
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``family_pred``, ``lang_pred`` and ``score`` (0 to 1), from the whole ``text`` alone.
 
-    A text that is null or has no letter is ``und`` with score 0. Rows are judged one by one, so
-    repeats get equal answers and nothing is shuffled. Columns of the added names are replaced.
+    A text that is null or has no letter is ``und`` with score 0. Rows are judged on their own, so
+    repeats get the same language and nothing is shuffled. Columns of the added names are replaced.
     """
-    kind = pa.struct({"family": pa.string(), "lang": pa.string(), "score": pa.float64()})
+    sent = shipped(documents, model)
 
     @F.arrow_udf("family STRING, lang STRING, score DOUBLE")
     def predict(texts: pa.Array) -> pa.Array:
-        return pa.array(map(model.predict, _profiles(texts)), kind)
+        parts = slices([pa.record_batch({"text": texts})], "text", _SLICE_BYTES)
+        return pa.concat_arrays([sent.value.predict(profiles_of(part["text"])) for part in parts])
 
     # Marked so that a later filter on the result does not make Spark predict twice.
     guess = predict.asNondeterministic()(F.expr(_PADDED_TEXT))
@@ -145,100 +148,104 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     )
 
 
-def _sample(labelled: DataFrame, sample_rows: int) -> tuple[DataFrame, list[str]]:
-    """Each language's distinct texts with the smallest hashes, and the languages."""
-    usable = labelled.where(f"lang IS NOT NULL AND {_HAS_LETTER}").selectExpr(
+def profiles_of(texts: pa.Array) -> np.ndarray:
+    """A row per padded text: the square roots of its n-grams' shares, a vector of length 1."""
+    data, bounds = flat_bytes(pc.utf8_lower(texts))
+    symbols, n_grams = _SYMBOLS.take(data), np.maximum(np.diff(bounds) - max(_ORDERS) + 1, 0)
+    starts = ranges(bounds[:-1], n_grams)
+    rows = np.repeat(np.arange(len(texts)) << _BITS, n_grams)
+    hashes, cells = np.ones(len(starts), np.uint32), []
+    for order in range(1, max(_ORDERS) + 1):
+        hashes = (hashes ^ symbols[order - 1 :].take(starts)) * np.uint32(0x9E3779B1)
+        if order in _ORDERS:
+            cells.append(rows + (hashes >> (32 - _BITS)))
+    counts = np.bincount(np.concatenate(cells), minlength=len(texts) << _BITS)
+    shares = counts.astype(np.float32).reshape(len(texts), _FEATURES)
+    shares *= 1 / np.maximum(len(_ORDERS) * n_grams, 1, dtype=np.float32)[:, None]
+    return np.sqrt(shares, out=shares)
+
+
+def _sample(labelled: DataFrame, sample_rows: int, min_rows: int) -> DataFrame:
+    """Each language's distinct texts with the smallest hashes."""
+    usable = labelled.where(f"lang IS NOT NULL AND {HAS_LETTER}").selectExpr(
         "string(lang) AS lang", f"{_PADDED_TEXT} AS text", f"{uniform('text')} AS draw"
     )
-    sizes = usable.groupBy("lang").agg(F.approx_count_distinct("draw")).take(MAX_LANGUAGES + 1)
-    if len(sizes) > min(MAX_LANGUAGES, sample_rows):
-        raise ValueError(f"lang has more than {min(MAX_LANGUAGES, sample_rows)} distinct values")
-    quota = sample_rows // max(len(sizes), 1)
+    sizes = usable.groupBy("lang").agg(F.approx_count_distinct("draw")).collect()
+    quota = max(sample_rows // max(len(sizes), 1), min_rows)
     rates = constant({lang: (1.25 * quota + 20) / n for lang, n in sizes}, "MAP<STRING, DOUBLE>")
-    sample = (
+    return (
         usable.where(f"draw < {rates}[lang]")
         .distinct()
         .selectExpr("*", "row_number() OVER (PARTITION BY lang ORDER BY draw) AS place")
         .where(f"place <= {quota}")
     )
-    return sample, sorted(lang for lang, _ in sizes)
 
 
-def _profile_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _examples(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "text", _SLICE_BYTES):
-        profiles = list(_profiles(batch["text"]))
-        yield pa.record_batch(
-            {
-                "lang": batch["lang"],
-                "buckets": [buckets.astype(np.uint16).tobytes() for buckets, _ in profiles],
-                "values": [values.tobytes() for _, values in profiles],
-            }
-        )
-
-
-def _profiles(texts: pa.Array) -> Iterator[Profile]:
-    """The square roots of each padded text's n-gram shares, which form a vector of length 1."""
-    for batch in slices([pa.record_batch({"text": texts})], "text", _SLICE_BYTES):
-        data, bounds = flat_bytes(pc.utf8_lower(batch["text"]))
-        buckets = _gram_buckets(_SYMBOLS.take(data))
-        for start, stop in pairwise(bounds.tolist()):
-            own = buckets[:, start : max(start, stop - max(_ORDERS) + 1)].ravel()
-            counts = np.bincount(own)
-            used = (counts > 0).nonzero()[0]
-            yield used, np.sqrt(counts[used].astype(np.float32) / len(own))
-
-
-def _gram_buckets(symbols: np.ndarray) -> np.ndarray:
-    """A row for each n-gram order with the bucket of the n-gram at every position."""
-    positions = max(len(symbols) - max(_ORDERS) + 1, 0)
-    hashes, rows = np.ones(positions, np.uint32), []
-    for order in range(1, max(_ORDERS) + 1):
-        hashes = (hashes ^ symbols[order - 1 :][:positions]) * np.uint32(0x9E3779B1)
-        if order in _ORDERS:
-            rows.append(hashes >> (32 - _BITS))
-    return np.array(rows)
-
-
-def _fit_machines(sample: DataFrame, duels: list[tuple[list[str], list[str]]]) -> np.ndarray:
-    """A row of weights for each duel between two sets of languages."""
-    if len(duels) > MAX_MACHINES:
-        raise ValueError(f"{len(duels)} machines are too many; divide the largest family")
-    roles = defaultdict(list)
-    for duel, (first, second) in enumerate(duels):
-        for lang in first + second:
-            roles[lang].append({"duel": duel, "positive": lang in first})
-    cast = constant(roles, "MAP<STRING, ARRAY<STRUCT<duel: INT, positive: BOOLEAN>>>")
-    fitted = (
-        sample.mapInArrow(_profile_rows, "lang STRING, buckets BINARY, values BINARY")
-        .selectExpr("*", f"inline({cast}[lang])")
-        .groupBy("duel")
-        .applyInArrow(_fit_machine, "duel INT, weights BINARY")
-    )
-    machines = np.zeros((len(duels), 1 << _BITS), np.float32)
-    for duel, weights in fitted.collect():
-        machines[duel] = np.frombuffer(weights, np.float32)
-    return machines
-
-
-def _fit_machine(examples: pa.Table) -> pa.Table:
-    """A hinge-loss machine by dual coordinate descent (Hsieh et al., 2008), Platt-scaled."""
-    rows = examples.sort_by([(name, "ascending") for name in examples.column_names]).to_pylist()
-    profiles = [
-        (np.frombuffer(row["buckets"], np.uint16), np.frombuffer(row["values"], np.float32))
-        for row in rows
+        profiles = profiles_of(batch["text"])
+        present = profiles > 0
+        bounds, cells = bounds_of(present.sum(axis=1)), np.flatnonzero(present)
+        used = binaries((cells % _FEATURES).astype(np.uint16), bounds)
+        values = binaries(profiles.take(cells), bounds)
+        yield pa.record_batch({"lang": batch["lang"], "used": used, "values": values})
+
+
+def _unpacked_examples(rows: pa.Table) -> list[Example]:
+    return [
+        (np.frombuffer(used.as_buffer(), np.uint16), np.frombuffer(values.as_buffer(), np.float32))
+        for used, values in zip(rows["used"], rows["values"], strict=True)
     ]
-    positive = np.array([row["positive"] for row in rows])
-    weights, duals = np.zeros(1 << _BITS), np.zeros(len(profiles))
-    signs = np.where(positive, 1.0, -1.0)
-    random = np.random.default_rng(0)
-    for _ in range(_EPOCHS):
-        for i in random.permutation(len(profiles)):
-            buckets, values = profiles[i]
-            shortfall = 1 - signs[i] * (weights.take(buckets) @ values)
-            step = min(max(shortfall, -duals[i]), _PENALTY - duals[i])
-            if step:
-                duals[i] += step
-                weights[buckets] += step * signs[i] * values
-    margins = np.array([weights.take(buckets) @ values for buckets, values in profiles])
-    scaled = (weights * platt_slope(margins, positive)).astype(np.float32)
-    return pa.table({"duel": examples["duel"][:1], "weights": [scaled.tobytes()]})
+
+
+def _centre(rows: pa.Table) -> pa.Table:
+    """The direction in which one language's examples lie."""
+    total = np.zeros(_FEATURES)
+    for used, values in _unpacked_examples(rows):
+        total[used] += values
+    centre = (total / np.linalg.norm(total)).astype(np.float32)
+    return pa.table({"lang": rows["lang"][:1], "centre": [centre.tobytes()]})
+
+
+def _related(centres: dict[str, np.ndarray], family_size: int) -> list[tuple[str, ...]]:
+    """Families by average linkage on the cosines between the languages."""
+    families = [(lang,) for lang in sorted(centres)]
+    directions = np.array([centres[lang] for (lang,) in families]).reshape(-1, _FEATURES)
+    summed, sizes = directions @ directions.T, np.ones(len(families), np.int64)
+    while np.count_nonzero(sizes) > math.ceil(math.sqrt(len(families))):
+        products = np.triu(np.outer(sizes, sizes) * (np.add.outer(sizes, sizes) <= family_size), 1)
+        if not products.any():
+            break
+        likeness = np.where(products, summed / np.maximum(products, 1), -1)
+        kept, joined = np.unravel_index(likeness.argmax(), likeness.shape)
+        summed[kept] += summed[joined]
+        summed[:, kept] += summed[:, joined]
+        families[kept], families[joined] = tuple(sorted(families[kept] + families[joined])), ()
+        sizes[kept], sizes[joined] = len(families[kept]), 0
+    return list(filter(None, families))
+
+
+def _fit_contests(examples: DataFrame, contests: list[_Contest]) -> list[np.ndarray]:
+    """The weights of each contest's machines."""
+
+    def fit(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by([(name, "ascending") for name in ("lang", "used", "values")])
+        contest = contests[rows["contest"][0].as_py()]
+        signs = np.array([contest[lang] for lang in rows["lang"].to_pylist()])
+        weights = fit_log_odds(_unpacked_examples(rows), signs, _FEATURES)
+        return pa.table({"contest": rows["contest"][:1], "weights": [weights.tobytes()]})
+
+    entered = defaultdict(list)
+    for number, contest in enumerate(contests):
+        for lang in filter(contest.get, contest):
+            entered[lang].append(number)
+    entries = f"explode({constant(entered, 'MAP<STRING, ARRAY<INT>>')}[lang]) AS contest"
+    fitted = dict(
+        examples.selectExpr("*", entries)
+        .repartitionById(max(len(contests), 1), "contest")
+        .groupBy("contest")
+        .applyInArrow(fit, "contest INT, weights BINARY")
+        .collect()
+    )
+    stored = (np.frombuffer(fitted.get(n, b""), np.float32) for n in range(len(contests)))
+    return [weights.reshape(_FEATURES, -1) for weights in stored]

@@ -1,9 +1,15 @@
+import math
 import random
+from collections import Counter
+from itertools import combinations
+from string import ascii_lowercase
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
-from exdate.llm.language import fit_language_model, identify_languages
+from exdate.llm.language import Vote, fit_language_model, identify_languages, profiles_of
+from exdate.llm.linear_svm import PENALTY, fit_machines
 from tests.llm.corpora import SYLLABLES, frame, odd_rows, prose
 
 LABELLED = pa.schema({"lang": pa.string(), "text": pa.string()})
@@ -21,12 +27,90 @@ def model(spark):
 
 
 def test_related_languages_meet_within_their_family(model):
-    assert {family: vote.labels for family, vote in model.languages.items()} == {
-        "germanic": ("de", "en", "nl"),
-        "romance": ("es", "fr"),
-        "slavic": ("ru",),
-    }
-    assert model.languages["germanic"].weights.shape[1] == 3
+    assert [vote.labels for vote in model.families] == [("de", "en", "nl"), ("es", "fr"), ("ru",)]
+    assert [vote.weights.shape[1] for vote in model.families] == [3, 1, 0]
+
+
+def plain_prediction(model, text):
+    """Count the n-grams, pick the family and hold its duels, one step at a time."""
+    data = [b if b > 127 or chr(b).isalpha() else 32 for b in f" {text.lower()}   ".encode()]
+    counts = Counter()
+    for start in range(len(data) - 3):
+        state = 1
+        for length, byte in enumerate(data[start : start + 4], 1):
+            state = (state ^ byte) * 0x9E3779B1 % 2**32
+            counts[state >> 18] += length > 1
+
+    def margin(weights):
+        return sum(math.sqrt(n / counts.total()) * float(weights[i]) for i, n in counts.items())
+
+    chances = [1 / (1 + math.exp(-margin(column))) for column in model.weights.T]
+    vote = model.families[chances.index(max(chances))]
+    wins, odds_against = Counter(), dict.fromkeys(vote.labels, 1)
+    for (a, b), column in zip(combinations(vote.labels, 2), vote.weights.T, strict=True):
+        wins[a if margin(column) > 0 else b] += 1
+        odds_against[a] += math.exp(-margin(column))
+        odds_against[b] += math.exp(margin(column))
+    lang = max(vote.labels, key=lambda label: (wins[label], -odds_against[label]))
+    within = 1 / odds_against[lang] / sum(1 / odds for odds in odds_against.values())
+    return lang, pytest.approx(max(chances) / max(sum(chances), 1) * within, abs=1e-4)
+
+
+def test_predictions_match_a_plain_count_and_vote(spark, model):
+    rng = random.Random(10)
+    pairs = list(combinations(SYLLABLES, 2))
+    rows = [(a, f"{prose(rng, 6, a).title()}, {prose(rng, 5, b)}.") for a, b in pairs]
+    for row in identify_languages(frame(spark, rows, LABELLED), model).collect():
+        assert (row.lang_pred, row.score) == plain_prediction(model, row.text)
+
+
+def test_machines_trained_together_match_plain_gradient_ascent_on_each():
+    rows = labelled(11, 8)
+    vectors = profiles_of(pa.array([f" {text}   " for _, text in rows]))
+    duels = [("de", "nl"), ("es", "fr"), ("de", "ru")]
+    signs = np.array([[(lang == a) - (lang == b) for a, b in duels] for lang, _ in rows])
+    examples = [(vector.nonzero()[0], vector[vector > 0]) for vector in vectors]
+    weights = fit_machines(examples, signs, vectors.shape[1], epochs=200)
+    for found, sign in zip(weights.T, signs.T, strict=True):
+        signed = (vectors * sign[:, None])[sign != 0]
+        gram, duals = signed @ signed.T, np.zeros(len(signed))
+        for _ in range(3000):
+            duals = np.clip(duals + (1 - gram @ duals) / len(signed), 0, PENALTY)
+        assert np.abs(found - duals @ signed).max() < 1e-3
+
+
+def test_tied_votes_go_to_the_likelier_label_and_then_the_first():
+    vote = Vote(("a", "b", "c"), np.array([[1, -3, 2], [1, -1, 1], [0, 0, 0]]))
+    winners, chances = vote.decide(np.eye(3))
+    assert winners.tolist() == ["b", "a", "a"] and chances[1:] == pytest.approx(1 / 3)
+
+
+def test_labels_that_cannot_be_told_apart_get_even_odds(spark):
+    rng = random.Random(12)
+    rows = frame(spark, [(lang, prose(rng, 40)) for lang in "ab" * 100], LABELLED)
+    scores = identify_languages(rows, fit_language_model(rows)).toArrow()["score"].to_numpy()
+    assert 0.5 <= scores.mean() < 0.65
+
+
+def test_three_hundred_labels_fall_into_their_families(spark):
+    rng, inventories = random.Random(13), {}
+
+    def syllables(count):
+        return ["".join(rng.choices(ascii_lowercase, k=3)) for _ in range(count)]
+
+    def texts(count):
+        return [
+            (lang, " ".join("".join(rng.choices(parts, k=2)) for _ in range(15)))
+            for lang, parts in [*inventories.items()] * count
+        ]
+
+    for family in range(60):
+        common = syllables(8)
+        inventories |= {f"{family}-{n}_Latn": common + syllables(4) for n in range(5)}
+    model = fit_language_model(frame(spark, texts(9), LABELLED))
+    assert [len({x.split("-")[0] for x in vote.labels}) for vote in model.families] == [1] * 60
+    found = identify_languages(frame(spark, texts(2), LABELLED), model).collect()
+    assert sum(row.lang == row.lang_pred for row in found) >= 0.98 * len(found)
 
 
 def test_held_out_accuracy(spark, model):
