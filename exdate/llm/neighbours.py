@@ -1,51 +1,55 @@
-"""Approximate nearest neighbours by cosine, through a forest of random-projection trees.
+"""Approximate nearest neighbours by cosine, through forests of random-projection trees.
 
-The trees are fitted on a bounded sample, and every row is then filed under its leaf of each tree.
-A query names the leaves that the forest's shared priority queue reaches first, is joined to their
-rows, and ranks them exactly. How many leaves that takes is measured against brute force.
+Random projections first cut the table into cells that fit a task, as deep as that takes. Each cell
+then grows a forest down to a target leaf size. A query goes to its most promising cells, takes the
+leaves that the forest's shared priority queue reaches first, and ranks their rows exactly. How many
+cells and leaves that needs is measured against brute force.
+
+A row lies in just one cell, so it is stored and compared once. No tree is ever collected.
 """
 
 from __future__ import annotations
 
-import math
-from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from exdate.functions.expressions import exprs
-from exdate.llm.frames import materialize
-from exdate.llm.projection_forest import Forest
+from exdate.llm.frames import attach, materialize, shuffle_partitions
 from exdate.llm.sql_text import uniform
+from exdate.llm.vector_cells import MATCH, descend, examine, plant, search, split_cell
 from exdate.session import ship_by_value
 
 ship_by_value(__name__)
 
-# The forest goes to every task, and has at most so many levels.
-MAX_DEPTH = 11
 # So many sampled rows are searched by brute force to measure recall.
 TRIAL_QUERIES = 200
-# A leaf with more rows or queries than this is ranked in tiles.
-TILE_ROWS, TILE_QUERIES = 2048, 512
+# A cell that more rows or queries pass through is worked off in several tiles.
+TILE_ROWS = 2048
 
-_MATCH = "query_id BIGINT, vec_id BIGINT, score DOUBLE"
-# Far more than a matrix product and a plain sum can differ by.
-_ROUNDING = 1e-12
+# One pass over the table splits a cell by up to so many levels, from so many rows per part.
+_LEVELS_PER_PASS, _SAMPLE_PER_PART = 8, 64
+_ROUTED = ["vec_id", "vector", "draw", "cell", "cost"]
+_CONTENT = "cell BIGINT, content BINARY"
 
 
 @dataclass(frozen=True)
 class Index:
-    """``rows`` with their ``leaves``, and how many leaves a search for ``k`` rows must visit."""
+    """The trees of each pass of ``splits``, the planted ``cells``, and how far to search them.
+
+    A query visits ``n_leaves`` in each of up to ``n_cells`` that cost it no more than ``reach``.
+    """
 
-    forest: Forest
-    rows: DataFrame
+    splits: list[DataFrame]
+    cells: DataFrame
     k: int
+    n_cells: int
     n_leaves: int
+    reach: float
 
 
 def build_index(
@@ -53,171 +57,135 @@ def build_index(
     k: int = 5,
     trees: int = 8,
     recall: float = 0.98,
-    sample_rows: int = 16_384,
+    leaf_rows: int = 32,
+    cell_rows: int = 16_384,
     seed: int = 0,
 ) -> Index:
     """Index every ``vec_id`` and ``embedding``, so that trial queries reach ``recall``.
 
     Rows take no part if their id is null or their vector is null, zero or holds a null or
-    non-finite number. Short vectors are padded with zeros, and other columns are ignored.
+    non-finite number. Vectors of different lengths have no cosine and never find each other. A
+    repeated row counts once, and other columns are ignored.
     """
-    rows = _usable(rows)
-    n_rows, dimension = rows.selectExpr("count(*)", "max(size(vector))").first()
-    if not n_rows:
-        bare = Forest.fit(np.zeros((0, 1)), trees, 1, seed)
-        return Index(bare, rows.selectExpr("*", "array(0) AS leaves"), k, 1)
-    rows = materialize(_without_spare_copies(_padded(rows, dimension), k))
-    sample = _sample(rows, sample_rows, seed)
-    depth = min(max(int(math.log2(n_rows) / 2), 1), MAX_DEPTH)
-    forest = Forest.fit(_unit(_matrix(sample["vector"])), trees, depth, seed)
-    n_leaves = _leaves_needed(forest, rows, sample.slice(0, TRIAL_QUERIES), k, recall)
-
-    @F.arrow_udf("ARRAY<INT>")
-    def own_leaves(vectors: pa.Array) -> pa.Array:
-        leaves = forest.leaves(_unit(_matrix(vectors)))
-        return pa.FixedSizeListArray.from_arrays(leaves.ravel(), trees).cast(pa.list_(pa.int32()))
-
-    return Index(forest, materialize(rows.withColumn("leaves", own_leaves("vector"))), k, n_leaves)
+    rows, splits = materialize(_without_spare_copies(_usable(rows), k)), []
+    trial = materialize(rows.orderBy("draw").limit(TRIAL_QUERIES).dropDuplicates(["vec_id"]))
+    while (trees_of_pass := _split_crowded(rows, cell_rows, seed + len(splits))) is not None:
+        splits.append(trees_of_pass)
+        rows = _descended(rows, trees_of_pass, 1)
+    leaf_rows = max(leaf_rows, 2 * (k + 1))
+    cells = materialize(
+        rows.repartition(shuffle_partitions(rows), "cell")
+        .groupBy("cell")
+        .applyInArrow(lambda cell: plant(cell, trees, leaf_rows, seed), _CONTENT)
+    )
+    examined = _in_cells(_routed(trial, splits, None), cells, partial(examine, k=k), MATCH)
+    return Index(splits, cells, k, *_effort_for(_best(examined, k).toArrow(), recall))
 
 
 def nearest_neighbours(index: Index, queries: DataFrame) -> DataFrame:
     """Each query's ``k`` nearest rows found, as ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
     The score is the exact cosine, ties go to the smaller id, and a query never finds its own id.
-    An id that is repeated counts once, with its best score. Queries take part as rows do, unless
-    they are longer than every indexed vector.
+    An id that is repeated counts once, with its best score. Queries take part as rows do.
+    ``n_compared`` says among how many rows a query's were chosen.
     """
-    forest, k, n_leaves = index.forest, index.k, index.n_leaves
-    dimension = forest.normals.shape[-1]
-
-    @F.arrow_udf("ARRAY<INT>")
-    def probed_leaves(vectors: pa.Array) -> pa.Array:
-        probes = [forest.probe(vector, n_leaves, k + 1) for vector in _unit(_matrix(vectors))]
-        return pa.array(probes, pa.list_(pa.int32()))
-
-    queries = _padded(_usable(queries).where(f"size(vector) <= {dimension}"), dimension)
-    probes = materialize(queries.withColumn("leaves", probed_leaves("vector")))
-    return _best(_rank_leaves(index.rows, probes, k), k)
+    routed = _routed(materialize(_usable(queries)), index.splits, index.n_cells)
+    work = partial(search, k=index.k, n_leaves=index.n_leaves)
+    matches = _in_cells(routed.where(f"cost <= {index.reach}D"), index.cells, work, MATCH)
+    return _best(matches, index.k).drop("cell_rank", "cost", "effort")
 
 
 def _usable(rows: DataFrame) -> DataFrame:
+    """The rows that take part, each in the cell of all vectors of its length."""
     finite = "forall(vector, x -> nvl(abs(x) < double('inf'), false))"
-    return rows.selectExpr("bigint(vec_id) AS vec_id", "embedding AS vector").where(
-        f"vec_id IS NOT NULL AND {finite} AND exists(vector, x -> x != 0)"
+    return (
+        rows.selectExpr("bigint(vec_id) AS vec_id", "embedding AS vector")
+        .where(f"vec_id IS NOT NULL AND {finite} AND exists(vector, x -> x != 0)")
+        .distinct()
+        .selectExpr("*", f"{uniform('vec_id', 'vector')} AS draw")
+        .selectExpr("*", "bigint(size(vector)) AS cell", "0D AS cost")
     )
 
 
-def _padded(rows: DataFrame, dimension: int) -> DataFrame:
-    zeros = f"array_repeat(vector[0] - vector[0], {dimension} - size(vector))"
-    return rows.selectExpr("vec_id", f"concat(vector, {zeros}) AS vector").distinct()
-
-
 def _without_spare_copies(rows: DataFrame, k: int) -> DataFrame:
     """Equal vectors tie, so only the first k + 1 ids can ever be among a query's k nearest."""
     ranked = rows.selectExpr("*", "row_number() OVER (PARTITION BY vector ORDER BY vec_id) AS copy")
     return ranked.where(f"copy <= {k + 1}").drop("copy")
 
 
-def _sample(rows: DataFrame, sample_rows: int, seed: int) -> pa.Table:
-    drawn = rows.selectExpr("*", f"{uniform(str(seed), 'vec_id')} AS draw")
-    likely = drawn.where(f"draw < {(1.1 * sample_rows + 50) / rows.count()}D")
-    once = likely.dropDuplicates(["vec_id"])
-    return materialize(once.orderBy("draw").limit(sample_rows)).toArrow()
-
-
-def _leaves_needed(forest: Forest, rows: DataFrame, trial: pa.Table, k: int, recall: float) -> int:
-    """How far the trial queries must walk to reach ``recall`` of their true neighbours."""
-    trial = trial.select(["vec_id", "vector"]).take(np.arange(len(trial)))
-
-    def brute_force(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from _top_matches(trial, pa.table(batch), k).to_batches()
-
-    truth = _best(rows.mapInArrow(brute_force, _MATCH), k).select("query_id", "vec_id")
-    found = rows.join(F.broadcast(truth), "vec_id").dropDuplicates(truth.columns).toArrow()
-    if not len(found):
-        return 1
-    homes = defaultdict(list)
-    neighbours = forest.leaves(_unit(_matrix(found["vector"]))).tolist()
-    for query_id, leaves in zip(found["query_id"].to_pylist(), neighbours, strict=True):
-        homes[query_id].append(set(leaves))
-    steps = []
-    vectors = _unit(_matrix(trial["vector"]))
-    for query_id, vector in zip(trial["vec_id"].to_pylist(), vectors, strict=True):
-        missing = homes[query_id]
-        for step, leaf in enumerate(forest.walk(vector), 1):
-            steps += [step for leaves in missing if leaf in leaves]
-            missing = [leaves for leaves in missing if leaf not in leaves]
-            if not missing:
-                break
-    return int(np.quantile(steps, recall, method="higher"))
-
-
-def _rank_leaves(index: DataFrame, probes: DataFrame, k: int) -> DataFrame:
-    """Bring each leaf's rows and queries together, in tiles of a bounded size."""
-    index, probes = (
-        side.selectExpr("vec_id", "vector", "explode(leaves) AS leaf") for side in (index, probes)
-    )
-    # One row per leaf of the forest.
-    grid = materialize(
-        index.selectExpr("leaf", "1 AS is_row")
-        .union(probes.selectExpr("leaf", "0"))
-        .groupBy("leaf")
-        .agg(
-            *exprs(
-                f"ceil(sum(is_row) / {TILE_ROWS}) AS n_across",
-                f"ceil(sum(1 - is_row) / {TILE_QUERIES}) AS n_down",
-            )
-        )
-        .where("n_across > 0 AND n_down > 0")
+def _split_crowded(rows: DataFrame, cell_rows: int, seed: int) -> DataFrame | None:
+    """A tree for each cell with too many rows, if there is one; it aims a little lower."""
+    depth = f"int(least(ceil(log2(1.25 * count / {cell_rows})), {_LEVELS_PER_PASS})) AS depth"
+    sizes = rows.groupBy("cell").count()
+    crowded = materialize(sizes.where(f"count > {cell_rows}").selectExpr("*", depth))
+    if crowded.isEmpty():
+        return None
+    return materialize(
+        attach(rows, crowded, "cell", "draw")
+        .where(f"{uniform(str(seed), 'draw')} * count < shiftleft({_SAMPLE_PER_PART}, depth)")
+        .groupBy("cell")
+        .applyInArrow(lambda sample: split_cell(sample, seed), _CONTENT)
     )
 
-    def tiled(side: DataFrame, own: str, other: str):
-        return (
-            side.join(F.broadcast(grid), "leaf")
-            .selectExpr(
-                *side.columns,
-                f"pmod(xxhash64(vec_id, vector), n_{own}) AS {own}",
-                f"explode(sequence(0L, n_{other} - 1)) AS {other}",
-            )
-            .groupBy("leaf", "across", "down")
-        )
 
-    tiles = tiled(probes, "down", "across").cogroup(tiled(index, "across", "down"))
-    return tiles.applyInArrow(lambda asking, listed: _top_matches(asking, listed, k), _MATCH)
+def _descended(rows: DataFrame, trees: DataFrame, ways: int | None) -> DataFrame:
+    def work(tile: pa.Table, splits: pa.Table) -> pa.Table:
+        return descend(tile.select(_ROUTED), splits, ways)
+
+    return materialize(_in_cells(rows, trees, work, rows.select(*_ROUTED).schema.simpleString()))
+
+
+def _routed(queries: DataFrame, splits: list[DataFrame], n_cells: int | None) -> DataFrame:
+    """Each query once for each of its cheapest cells, or for all, with that ``cell_rank``."""
+    rank = "row_number() OVER (PARTITION BY vec_id, draw ORDER BY cost, cell) AS cell_rank"
+    routed = queries.selectExpr("*", "1 AS cell_rank")
+    for trees in splits:
+        ranked = _descended(routed, trees, n_cells).selectExpr("*", rank)
+        routed = materialize(ranked.where(f"cell_rank <= {n_cells}" if n_cells else "true"))
+    return routed
+
+
+def _in_cells(
+    rows: DataFrame, cells: DataFrame, work: Callable[[pa.Table, pa.Table], pa.Table], schema: str
+) -> DataFrame:
+    """Apply ``work`` to each tile of a cell's ``rows`` and to its row of ``cells``, if any."""
+    tiles = materialize(rows.groupBy("cell").agg(*exprs(f"ceil(count(*) / {TILE_ROWS}) n_tiles")))
+    dealt = attach(rows, tiles, "cell", "draw").selectExpr("*", "pmod(hash(draw), n_tiles) AS tile")
+    copied = attach(cells, tiles, "cell", "cell").selectExpr(
+        "*", "explode(sequence(0L, n_tiles - 1)) AS tile"
+    )
+    left, right = (
+        side.repartition(shuffle_partitions(rows), "cell", "tile").groupBy("cell", "tile")
+        for side in (dealt, copied)
+    )
+    return left.cogroup(right).applyInArrow(lambda tile, cell: work(tile, cell), schema)
 
 
 def _best(matches: DataFrame, k: int) -> DataFrame:
-    rank = "row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)"
+    by_query = "PARTITION BY query_id"
+    way = ["min(cell_rank) AS cell_rank", "min(cost) AS cost", "sum(effort) AS effort"]
     return (
         matches.groupBy("query_id", "vec_id")
-        .agg(*exprs("max(score) AS score"))
-        .selectExpr("query_id", f"{rank} AS rank", "vec_id", "score")
+        .agg(*exprs("max(score) AS score", *way))
+        .selectExpr(
+            "query_id",
+            f"row_number() OVER ({by_query} ORDER BY score DESC, vec_id) AS rank",
+            "* EXCEPT (query_id)",
+            f"sum(effort) OVER ({by_query}) AS n_compared",
+        )
         .where(f"rank <= {k}")
     )
 
 
-def _top_matches(queries: pa.Table, rows: pa.Table, k: int) -> pa.Table:
-    """Each query's ``k`` best rows, and any that tie with them."""
-    left, right = _matrix(queries["vector"]), _matrix(rows["vector"])
-    query_ids, ids = queries["vec_id"].to_numpy(), rows["vec_id"].to_numpy()
-    rough = _unit(left) @ _unit(right).T
-    rough[query_ids[:, None] == ids] = -np.inf
-    wanted = min(k + len(ids) - len(np.unique(ids)), len(ids))
-    floor = np.maximum(np.partition(rough, -wanted, axis=1)[:, [-wanted]], -2) - _ROUNDING
-    i, j = (rough >= floor).nonzero()
-    # Summed pair by pair, so that a score does not depend on its place in a matrix.
-    a, b = left[i], right[j]
-    scores = (a * b).sum(axis=1) / (np.sqrt((a * a).sum(axis=1)) * np.sqrt((b * b).sum(axis=1)))
-    return pa.table({"query_id": query_ids[i], "vec_id": ids[j], "score": scores})
-
-
-def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """The vectors as doubles, each scaled by a power of two so that no square overflows."""
-    flat = pc.list_flatten(vectors)
-    matrix = flat.to_numpy().astype(np.float64).reshape(len(vectors), -1)
-    return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
+def _effort_for(truth: pa.Table, recall: float) -> tuple[int, int, float]:
+    """The cells, the leaves in each and the reach that give ``recall`` with the fewest leaves."""
+    cell_ranks, steps = truth["cell_rank"].to_numpy(), truth["effort"].to_numpy()
 
+    def plan(n_cells: int) -> tuple[float, int, float]:
+        needed = np.where(cell_ranks <= n_cells, steps, np.inf)
+        n_leaves = np.quantile(needed, recall, method="higher")
+        return n_cells * n_leaves, n_cells, n_leaves
 
-def _unit(matrix: np.ndarray) -> np.ndarray:
-    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+    _, n_cells, n_leaves = min(map(plan, np.unique(cell_ranks)), default=(1, 1, 1))
+    reach = truth["cost"].to_numpy()[cell_ranks <= n_cells].max(initial=0)
+    return int(n_cells), int(n_leaves), float(reach)

@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-import heapq
-from collections import Counter
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,13 +15,12 @@ ship_by_value(__name__)
 class Forest:
     """Complete binary trees in heap order: node n has the children 2n and 2n + 1, from the root 1.
 
-    Arrays are indexed by tree and node. Leaves are numbered from 0 across the whole forest.
+    Arrays are indexed by tree and node. Leaves are numbered from 0 across the whole forest. For a
+    query, a branch costs the squared distances to the planes that must be crossed to reach it.
     """
 
     normals: np.ndarray
     medians: np.ndarray
-    # How many of the fitted vectors each leaf holds.
-    populations: np.ndarray
 
     @classmethod
     def fit(cls, vectors: np.ndarray, trees: int, depth: int, seed: int) -> Forest:
@@ -32,7 +28,7 @@ class Forest:
         random, width = np.random.default_rng(seed), 1 << depth
         # The noise gives a direction to nodes whose two vectors are equal, or that have none.
         normals = 1e-3 * random.standard_normal((trees, width, vectors.shape[1]), np.float32)
-        medians, populations = np.zeros((trees, width)), []
+        medians = np.zeros((trees, width))
         for tree in range(trees):
             held = {1: np.arange(len(vectors))}
             for node in range(1, width):
@@ -41,11 +37,10 @@ class Forest:
                     normal += np.subtract(*vectors[random.choice(rows, 2)])
                 normal /= np.linalg.norm(normal)
                 heights = vectors[rows] @ normal
-                medians[tree, node] = np.median(heights) if len(rows) else 0.0
-                above = heights > medians[tree, node]
-                held[2 * node], held[2 * node + 1] = rows[~above], rows[above]
-            populations += map(len, held.values())
-        return cls(normals, medians, np.array(populations))
+                order, half = np.argsort(heights), len(rows) // 2
+                medians[tree, node] = heights[order[half - 1 : half + 1]].mean() if half else 0.0
+                held[2 * node], held[2 * node + 1] = rows[order[:half]], rows[order[half:]]
+        return cls(normals, medians)
 
     def leaves(self, vectors: np.ndarray) -> np.ndarray:
         """For each vector, its leaf in every tree."""
@@ -53,36 +48,45 @@ class Forest:
         nodes = np.ones((trees, len(vectors)), np.int32)
         for tree, node in enumerate(nodes):
             for _ in range(width.bit_length() - 1):
-                heights = np.einsum("ij,ij->i", vectors, self.normals[tree, node])
-                node += node + (heights > self.medians[tree, node])
+                node += node + (self._margins(vectors, tree, node) > 0)
             node += (tree - 1) * width
         return nodes.T
 
-    def walk(self, vector: np.ndarray) -> Iterator[int]:
-        """All leaves, most promising first, from one priority queue that the trees share.
+    def walk(self, vectors: np.ndarray, n_leaves: int) -> np.ndarray:
+        """Each vector's cheapest leaves in order, from one priority queue that the trees share.
 
-        A branch costs the squared distances to the planes that must be crossed to reach it.
+        All the vectors take each step together: they pop their cheapest branch, follow it down to
+        a leaf, and queue the other side of every plane on the way.
         """
+        (trees, width), n_leaves = self.medians.shape, min(n_leaves, self.medians.size)
+        everyone, room = np.arange(len(vectors)), trees + n_leaves * (width.bit_length() - 1)
+        costs = np.full((len(vectors), min(room, self.medians.size)), np.inf, np.float32)
+        branches, queued = np.zeros(costs.shape, np.int32), np.full(len(vectors), trees)
+        costs[:, :trees], branches[:, :trees] = 0, np.arange(trees) * 2 * width + 1
+        visited = np.empty((len(vectors), n_leaves), np.int64)
+        for step in range(n_leaves):
+            cheapest = everyone, costs[:, : queued.max()].argmin(axis=1)
+            cost, (tree, node) = costs[cheapest], np.divmod(branches[cheapest], 2 * width)
+            costs[cheapest] = np.inf
+            while len(inner := (node < width).nonzero()[0]):
+                margins = self._margins(vectors[inner], tree[inner], node[inner])
+                node[inner] += node[inner] + (margins > 0)
+                costs[inner, queued[inner]] = cost[inner] + margins**2
+                branches[inner, queued[inner]] = tree[inner] * 2 * width + (node[inner] ^ 1)
+                queued[inner] += 1
+            visited[:, step] = (tree - 1) * width + node
+        return visited
+
+    def costs(self, vectors: np.ndarray) -> np.ndarray:
+        """What every leaf costs each vector; ``walk`` visits them in that order."""
         trees, width = self.medians.shape
-        vector = vector.astype(np.float32)
-        queue = [(0.0, tree, 1) for tree in range(trees)]
-        while queue:
-            cost, tree, node = heapq.heappop(queue)
-            normals, medians = self.normals[tree], self.medians[tree]
-            while node < width:
-                margin = float(normals[node].dot(vector)) - medians.item(node)
-                node = 2 * node + (margin > 0)
-                heapq.heappush(queue, (cost + margin * margin, tree, node ^ 1))
-            yield (tree - 1) * width + node
+        margins = np.tensordot(vectors, self.normals, (1, 2)) - self.medians
+        costs = np.zeros((len(vectors), trees, 1))
+        while (n_nodes := costs.shape[2]) < width:
+            level = margins[:, :, n_nodes : 2 * n_nodes]
+            sides = [costs + np.maximum(level, 0) ** 2, costs + np.minimum(level, 0) ** 2]
+            costs = np.stack(sides, axis=3).reshape(len(vectors), trees, -1)
+        return costs.reshape(len(vectors), -1)
 
-    def probe(self, vector: np.ndarray, n_leaves: int, at_least: int) -> list[int]:
-        """The first ``n_leaves`` of the walk, and more until they surely hold ``at_least`` rows."""
-        probed, rows_by_tree, most = [], Counter(), 0
-        for leaf in self.walk(vector):
-            probed.append(leaf)
-            if most < at_least:
-                rows_by_tree[leaf // self.medians.shape[1]] += self.populations[leaf]
-                most = max(rows_by_tree.values())
-            if len(probed) >= n_leaves and most >= at_least:
-                break
-        return probed
+    def _margins(self, vectors: np.ndarray, tree: np.ndarray | int, node: np.ndarray) -> np.ndarray:
+        return np.einsum("ij,ij->i", vectors, self.normals[tree, node]) - self.medians[tree, node]

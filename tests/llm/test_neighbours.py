@@ -12,9 +12,9 @@ from tests.llm.corpora import frame
 VECTOR = pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.float64())})
 
 
-def search(spark, rows, wanted):
+def search(spark, rows, wanted, **options):
     table = frame(spark, rows, VECTOR, "vector leaf score")
-    index, found = neighbours.build_index(table), defaultdict(list)
+    index, found = neighbours.build_index(table, **options), defaultdict(list)
     for row in sorted(neighbours.nearest_neighbours(index, table.where(wanted)).collect()):
         assert row.rank == len(found[row.query_id]) + 1
         found[row.query_id].append((row.vec_id, row.score))
@@ -24,19 +24,20 @@ def search(spark, rows, wanted):
 def test_the_queue_starts_at_the_own_leaves_and_reaches_every_leaf_once():
     vectors = np.random.default_rng(0).standard_normal((256, 8))
     forest = Forest.fit(vectors, trees=3, depth=4, seed=0)
-    assert set(forest.populations) == {16}
-    walk = list(forest.walk(vectors[0]))
-    assert walk[:3] == forest.leaves(vectors[:1])[0].tolist()
-    assert sorted(walk) == list(range(48))
+    assert set(np.bincount(forest.leaves(vectors).ravel())) == {16}
+    walks = forest.walk(vectors, 99)
+    assert (walks[:, :3] == forest.leaves(vectors)).all()
+    assert (np.sort(walks) == np.arange(48)).all()
+    assert np.diff(np.take_along_axis(forest.costs(vectors), walks, axis=1)).min() > -1e-5
 
 
-def test_recall_against_brute_force_with_tiled_leaves_and_a_crowd_of_copies(spark, monkeypatch):
+def test_recall_against_brute_force_with_nested_cells_and_a_crowd_of_copies(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "TILE_ROWS", 40)
-    monkeypatch.setattr(neighbours, "TILE_QUERIES", 30)
+    monkeypatch.setattr(neighbours, "_LEVELS_PER_PASS", 2)
     vectors = np.random.default_rng(1).standard_normal((2000, 24))
     vectors[1400:] = vectors[1400]
     unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-    found = search(spark, list(enumerate(vectors.tolist())), "vec_id % 20 = 0")
+    found = search(spark, list(enumerate(vectors.tolist())), "vec_id % 20 = 0", cell_rows=200)
     hits = 0
     for query in range(0, 2000, 20):
         scores = unit @ unit[query]
@@ -48,9 +49,31 @@ def test_recall_against_brute_force_with_tiled_leaves_and_a_crowd_of_copies(spar
     assert hits / (70 * 5) >= 0.9
 
 
+def test_the_share_of_rows_compared_falls_as_a_clustered_table_grows(spark):
+    rng, shares = np.random.default_rng(2), []
+    for count in (2000, 32_000):
+        centres = rng.standard_normal((count // 50, 32))
+        vectors = np.repeat(centres, 50, axis=0) + 0.3 * rng.standard_normal((count, 32))
+        unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+        table = spark.createDataFrame(pa.table([np.arange(count), list(vectors)], schema=VECTOR))
+        index, step = neighbours.build_index(table, cell_rows=4096), count // 100
+        found = neighbours.nearest_neighbours(index, table.where(f"vec_id % {step} = 0")).collect()
+        truth = np.argsort(-unit[::step] @ unit.T)[:, 1:6]
+        assert len(found) == 500
+        assert np.mean([row.vec_id in truth[row.query_id // step] for row in found]) >= 0.9
+        shares.append(np.mean([row.n_compared for row in found]) / count)
+    assert shares[1] < shares[0] / 2 < 0.1
+
+
+def test_a_crowd_of_one_direction_is_split_into_cells(spark):
+    rows = [(n, [n + 1.0, 2.0 * n + 2]) for n in range(600)]
+    found = search(spark, rows, "vec_id = 0", cell_rows=400)
+    assert [score for _, score in found[0]] == pytest.approx([1] * 5)
+
+
 def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
     rows = [(0, [1, 0]), (0, [1, 0]), (1, [1e300, 1e300]), (2, [-2]), (2, [0, 3]), (None, [1, 0])]
-    rows += enumerate([None, [], [0, 0], [1, None], [math.nan, 1], [math.inf, 1]], 3)
+    rows += enumerate([None, [], [0, 0], [1, None], [math.nan, 1], [math.inf, 1], [1] * 99_999], 3)
     found = search(spark, rows, "vec_id = 0 OR vec_id > 2")
     assert found == {0: [(1, pytest.approx(0.5**0.5)), (2, 0)]}
 
