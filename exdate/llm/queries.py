@@ -20,6 +20,7 @@ from exdate.llm import (
     repeats,
     sharding,
     tokens,
+    topics,
     warc_reader,
     warc_writer,
 )
@@ -41,7 +42,8 @@ def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest neighbours, among all embeddings, of every fiftieth one."""
     embeddings = read_table(spark, data_dir, "embeddings")
     index = neighbours.build_index(embeddings, k=5)
-    return neighbours.nearest_neighbours(index, embeddings.where("vec_id % 50 = 0"))
+    found = neighbours.nearest_neighbours(index, embeddings.where("vec_id % 50 = 0"))
+    return found.drop("n_compared")
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,24 +157,39 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's chance and fate in a mix of half the tokens with flatter ``MARGINS``."""
-    documents = read_table(spark, data_dir, "documents")
-    described = with_topics(documents).select("doc_id", *MARGINS, "n_tokens")
-    return flattened_mix(materialize(described))
-
+    return flattened_mix(read_table(spark, data_dir, "documents")).drop("content")
 
-def with_topics(documents: DataFrame) -> DataFrame:
-    """Add each document's ``topic`` by cue words, and its number of words as ``n_tokens``."""
-    worded = documents.selectExpr("struct(*) AS row", f"{mixing.words_of('text')} AS words")
-    return unpacked(worded, topic=mixing.topic_of("words"), n_tokens="bigint(size(words))")
 
+def flattened_mix(documents: DataFrame) -> DataFrame:
+    """Mix documents to tempered shares of sources, languages and topics, counting words as tokens.
 
-def flattened_mix(described: DataFrame) -> DataFrame:
-    """Mix the result of ``with_topics`` to tempered shares of sources, languages and topics."""
+    The table's own ``topic`` is used if it has that column; otherwise topics are learned from the
+    texts. Each row is returned as its ``doc_id`` and ``content_key``, without its text.
+    """
+    given = [f"string({name}) AS {name}" for name in _given_margins(documents)]
+    measures = ["bigint(size(words)) AS n_tokens", f"{topics.term_profile('words')} AS profile"]
+    described = documents.selectExpr(
+        "doc_id", *given, content_key(documents), f"{topics.words_of('text')} AS words"
+    ).selectExpr("* EXCEPT (words)", *measures)
+    if "topic" not in described.columns:
+        described = topics.learn_topics(materialize(described))
+    labels = [f"string({name}) AS {name}" for name in MARGINS]
+    described = materialize(described.selectExpr("doc_id", "content", *labels, "n_tokens"))
     totals = materialize(described.groupBy(*MARGINS).agg(*exprs("sum(n_tokens) AS n_tokens")))
     targets = mixing.tempered_targets(totals, MARGINS, "n_tokens")
     return mixing.mix(described, targets, "n_tokens", identity="doc_id, n_tokens", totals=totals)
 
 
+def content_key(documents: DataFrame) -> str:
+    """The column ``content``: a hash of all that decides a document's fate in ``flattened_mix``."""
+    labels = ", ".join(f"string({name})" for name in ["doc_id", *_given_margins(documents)])
+    return f"xxhash64(to_json(array({labels})), text) AS content"
+
+
+def _given_margins(documents: DataFrame) -> list[str]:
+    return [name for name in MARGINS if name in map(str.lower, documents.columns)]
+
+
 def periodic_run_report(documents: DataFrame) -> DataFrame:
     """Each document's number of periodic runs, the most repeated one, and the findings' hashes."""
     stronger = "if(run.length * best.period > best.length * run.period, run, best)"

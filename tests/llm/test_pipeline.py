@@ -69,8 +69,17 @@ def odd_documents(spark, tmp_path_factory):
     return spark.read.parquet(f"{folder}/documents.parquet")
 
 
-def test_without_labels_no_language_is_identified(spark, odd_documents):
-    assert corpus_pipeline.keep_identified(spark, odd_documents, "").collect() == []
+def test_without_labels_only_texts_without_letters_go(spark, odd_documents):
+    with pytest.warns(UserWarning, match="no language was learned"):
+        kept = corpus_pipeline.keep_identified(spark, odd_documents, "").collect()
+    assert kept == [row for row in odd_documents.collect() if (row.text or "").strip()]
+
+
+def test_two_spellings_of_a_language_cost_no_document(spark, tmp_path):
+    rng, labels = random.Random(4), ["en", "en-US", "EN", "de"] * 30
+    rows = [{"text": prose(rng, 80, label[:2].lower()), "lang": label} for label in labels]
+    docs = spark.read.parquet(f"{write_documents(tmp_path, rows)}/documents.parquet")
+    assert corpus_pipeline.keep_identified(spark, docs, "").collect() == docs.collect()
 
 
 def test_redaction_keeps_null_blank_and_repeated_rows(spark, odd_documents):
