@@ -7,6 +7,8 @@ long they are, and no documents give no rows.
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,15 +19,24 @@ from exdate.session import output_folder
 
 MIN_LANGUAGE_SCORE = 0.65
 
+# A label without its region: two letters or three digits at its end.
+_LANGUAGE_OF_LABEL = "regexp_replace(lower(lang), '[-_]([a-z]{2}|[0-9]{3})$', '') AS lang"
+
 
-def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def keep_identified(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, model: language.LanguageModel | None = None
+) -> DataFrame:
     """Drop the documents that are not clearly in one learned language, and fill a null ``lang``.
 
-    The languages are learned from the labels of ``docs``, so without any label all documents go.
-    So does a text that is null or has no letter. Repeated rows share their fate.
+    Without a ``model``, one is learned from the labels of ``docs``, where ``en``, ``EN`` and
+    ``en-US`` are one language. A text that is null or has no letter goes. If there is no label to
+    learn from, nothing else does, and a warning says so. Repeated rows share their fate.
     """
-    rows = docs.selectExpr("struct(*) AS row", "text")
-    identified = language.identify_languages(rows, language.fit_language_model(docs))
+    model = model or language.fit_language_model(docs.selectExpr(_LANGUAGE_OF_LABEL, "text"))
+    if not model.families:
+        warnings.warn("no language was learned, so every text with a letter is kept", stacklevel=2)
+        return docs.where(language.HAS_LETTER)
+    identified = language.identify_languages(docs.selectExpr("struct(*) AS row", "text"), model)
     kept = identified.where(f"score >= {MIN_LANGUAGE_SCORE}")
     return _replacing(kept, "lang", "nvl(row.lang, lang_pred)")
 
@@ -53,11 +64,14 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Sample half of the tokens, with flatter shares of sources, languages and topics.
 
-    Every source and language has its own target, null included, and a null or blank text
-    has no tokens. The draw hashes ``doc_id`` and the word count, so repeated rows share their fate.
+    Topics are learned from the texts unless ``docs`` has a ``topic``. Every value has its own
+    target, null included, and a null or blank text has no tokens. The draw hashes ``doc_id`` and
+    the word count, so repeated rows share their fate.
     """
-    rows = docs.selectExpr("struct(*) AS row", "doc_id", "text", "lang", "source")
-    return unpacked(queries.flattened_mix(queries.with_topics(rows)).where("selected"))
+    same = ["nvl(string(doc_id), '') AS id", "content"]
+    chosen = queries.flattened_mix(docs).where("selected").selectExpr(*same)
+    rows = docs.selectExpr("struct(*) AS row", "doc_id", queries.content_key(docs))
+    return unpacked(rows.selectExpr("row", *same).join(chosen, ["id", "content"], "left_semi"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
