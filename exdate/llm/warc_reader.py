@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from exdate.llm.frames import lookup, materialize, shuffle_partitions
+from exdate.llm.frames import lookup, materialize, shuffle_partitions, unpacked
 from exdate.llm.zip_members import STORED, list_members, read_lines
 from exdate.session import ship_by_value
 from exdate.sources.folders import connect
@@ -90,18 +90,22 @@ def read_records(index: DataFrame) -> DataFrame:
 
 
 def resolve_revisits(records: DataFrame) -> DataFrame:
-    """Give each revisit the payload that it refers to, or null if that record is absent."""
+    """Give each revisit the payload that it refers to, or null if that record is absent.
+
+    All other rows and columns stay as they are, whatever their names.
+    """
     keyed = materialize(
-        records.selectExpr(
-            "*",
-            "headers['warc-type'] <=> 'revisit' AS is_revisit",
-            "nvl(headers[if(is_revisit, 'warc-refers-to', 'warc-record-id')], '') AS source",
+        records.selectExpr("struct(*) AS row").selectExpr(
+            "row",
+            "row.headers['warc-type'] <=> 'revisit' AS is_revisit",
+            "nvl(row.headers[if(is_revisit, 'warc-refers-to', 'warc-record-id')], '') AS source",
         )
     )
-    revisits, others = keyed.where("is_revisit").drop("payload"), keyed.where("NOT is_revisit")
-    payloads = others.where("source != ''").select("source", "payload").dropDuplicates(["source"])
-    resolved = lookup(revisits, payloads, "source", "package, start", "left")
-    return others.unionByName(resolved).select(*records.columns)
+    revisits, others = keyed.where("is_revisit"), keyed.where("NOT is_revisit")
+    payloads = others.where("source != ''").select("source", "row.payload")
+    found = lookup(revisits, payloads.dropDuplicates(["source"]), "source", "row.start", "left")
+    resolved = found.select(F.col("row").withField("payload", F.col("payload")))
+    return unpacked(others.select("row").union(resolved))
 
 
 def _index_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -94,6 +94,38 @@ def test_accuracy_on_examples_that_the_model_has_not_seen(spark, model):
     assert np.mean([any(not span.certain for span in row.spans) for row in clean]) <= 0.03
 
 
+# Sentences unlike the generated ones, with their personal data in braces. All of it is made up.
+UNSEEN_CONTEXTS = [
+    "Reach the night desk on {(415) 555-0132}; nobody answers before nine!",
+    "Für Rückfragen: {+49 30 5550 1234}? Danke.",
+    "<td>{212-555-0187}</td><td>room 12</td>",
+    "Her mobile, which she rarely picks up, is {646.555.0119}.",
+    "Wire it to {DE89 3704 0044 0532 0130 00}\tby Friday",
+    "[iban={GB29NWBK60161331926819}]",
+    "Applicant's SSN reads {219-09-9999}; verify twice",
+    "Paid with {4111 1111 1111 1111} (expires 09/27)",
+    "mail -> {ann.lee [at] example [dot] org} <- no spam",
+    "peer {2001:db8:85a3::8a2e:370:7334} closed the connection",
+    "export API_TOKEN='{ghp_4kQ9zXw2Lm8Rt5Vb1Nc7Hd3Jf6Gs0Ya2Pe9U}'",
+    "Write to «{jo@example.org}» or ping {192.0.2.17}!",
+    "The 2019-2021 survey counted 1 234 567 households; see pp. 101-117.",
+    "Released as 10.15.7 on 2020-09-24 at 17:05:31, ISBN 978-3-16-148410-0.",
+    "Parcel 4006381333931 weighs 12.375 kg",
+    "see docs/getting-started-with-the-new-build-system-2024 for details",
+]
+
+
+def test_exact_spans_in_contexts_that_the_generator_lacks(spark, model):
+    rows, truth = [], set()
+    for number, marked in enumerate(UNSEEN_CONTEXTS):
+        rows.append((number, re.sub("[{}]", "", marked)))
+        for n, match in enumerate(re.finditer("{.*?}", marked)):
+            truth.add((number, match.start() - 2 * n, match.end() - 2 * n - 2))
+    rows = find_personal_data(frame(spark, rows), model).collect()
+    found = {(row.doc_id, span.start, span.stop) for row in rows for span in row.spans}
+    assert len(found & truth) >= 0.85 * max(len(found), len(truth)), found ^ truth
+
+
 def test_empty_tables(spark):
     model = fit_span_model(generated_examples(spark, 0))
     assert find_personal_data(frame(spark, []), model).collect() == []

@@ -1,5 +1,6 @@
 from collections import defaultdict
-from itertools import combinations
+from itertools import accumulate, combinations
+from random import Random
 
 import pytest
 
@@ -34,6 +35,35 @@ def test_leaves_are_disjoint_boxes_of_the_target_size(spark):
     assert all(separating) and set().union(*separating) == {"x", "y"}
 
 
+def sorted_kd_tree(points, n_shards, spans):
+    """The leaves of a tree that sorts each node by its widest dimension and halves its weight."""
+    if n_shards == 1:
+        return [{point.id for point in points}]
+    axis = max(spans, key=lambda name: span_of(points, name) / spans[name])
+    points, left = sorted(points, key=lambda point: point[axis]), (n_shards + 1) // 2
+    below = list(accumulate((point.weight for point in points), initial=0))
+    cut = min(range(len(below)), key=lambda n: abs(below[n] - below[-1] * left / n_shards))
+    halves = (points[:cut], left), (points[cut:], n_shards - left)
+    return [leaf for half in halves for leaf in sorted_kd_tree(*half, spans)]
+
+
+def span_of(points, axis):
+    return max(point[axis] for point in points) - min(point[axis] for point in points)
+
+
+def test_shards_equal_the_leaves_of_a_tree_built_by_sorting(spark):
+    rng = Random(9)
+    values = [
+        (n, rng.random() ** 3, rng.gauss(0, 1e6), rng.expovariate(1), rng.randrange(500, 1500))
+        for n in range(700)
+    ]
+    rows = spark.createDataFrame(values, "id INT, x DOUBLE, y DOUBLE, z DOUBLE, weight INT")
+    shards = shards_of(shard_by_kd_tree(rows, ["x", "y", "z"], "weight", "id", shards=7))
+    points = rows.collect()
+    expected = sorted_kd_tree(points, 7, {axis: span_of(points, axis) for axis in "xyz"})
+    assert [{row.id for row in shards[n]} for n in range(7)] == expected
+
+
 def test_small_groups_stay_whole_and_one_with_a_third_of_the_rows_is_split(spark):
     rows = spark.range(3000).selectExpr("id", "if(id < 1000, 500, id DIV 4) AS kin", "'own' slot")
     shards = shards_of(shard_by_kd_tree(rows, ["kin % 3"], "10", "id", "kin", shards=4))

@@ -58,7 +58,8 @@ def test_pages_come_back_whole_and_copies_as_revisits(spark, tmp_path):
     assert all(zipfile.ZipFile(path).testzip() is None for path in tmp_path.iterdir())
     records = read_records(read_index(packages))
     assert records.where(records.payload == copied.encode()).count() == 1
-    found = resolve_revisits(records).selectExpr(
+    resolved = resolve_revisits(records.selectExpr("*", "7 source", "7 is_revisit", "7 row"))
+    found = resolved.where("source = 7 AND is_revisit = 7 AND row = 7").selectExpr(
         "bigint(headers['warc-page-id'])", "headers['warc-refers-to-page-id']", "string(payload)"
     )
     assert unordered(found.collect()) == unordered(
