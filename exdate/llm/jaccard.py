@@ -29,9 +29,9 @@ from exdate.session import ship_by_value
 
 ship_by_value(__name__)
 
-# A list entry is a row that is shuffled several times. It takes as long as this many meetings of
-# two entries within a tile.
-ENTRY_COST = 200
+# A list entry is a row that is shuffled several times. It was measured at 10 microseconds, as long
+# as this many meetings of two entries within a tile.
+ENTRY_COST = 1000
 # A list with more entries than this is tried against its centre first.
 CROWDED_LIST = 256
 # What a block of sets weighs at most; a set weighs its shared shingles and a fixed share on top.

@@ -87,8 +87,8 @@ def all_links(sets, percent):
 
 def test_cost_makes_short_texts_of_common_words_light_and_both_sides_give_links(spark):
     rng = random.Random(6)
-    tags = [f"tag{n}" for n in range(24)]
-    texts = [" ".join(rng.sample(tags, rng.randint(5, 8))) for _ in range(4000)]
+    tags = [f"tag{n}" for n in range(20)]
+    texts = [" ".join(rng.sample(tags, rng.randint(5, 8))) for _ in range(6000)]
     for n in range(20):
         words = [f"w{n}-{i}" for i in range(100)]
         texts += [" ".join(words), " ".join(words[rng.randint(1, 30) :])]
