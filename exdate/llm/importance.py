@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from exdate.llm.arrays import bounds_of, ranges, slices, stretch_sums
 from exdate.llm.feature_hashing import HEAD_WORD_BYTES, Head
-from exdate.llm.frames import materialize, ranked, unpacked
+from exdate.llm.frames import materialize, ranked, shipped, unpacked
 from exdate.llm.words import ALPHANUMERIC, numbered_words, split_words
 from exdate.session import ship_by_value
 
@@ -56,7 +56,7 @@ def fit_importance_model(
     text has none, a repeated row counts again, and either table may be empty. Every task is sent at
     most ``head_size`` frequent words and as many pairs, which never changes the result.
     """
-    head = corpus.sparkSession.sparkContext.broadcast(_find_head(corpus, head_size, n_buckets))
+    head = shipped(corpus, _find_head(corpus, head_size, n_buckets))
     held, wanted = (_bucket_totals(side, head, longest) + 1 for side in (corpus, target))
     odds = (wanted * float(held.sum())) / (held * float(wanted.sum()))
     gains = np.array([math.floor(SCALE * math.log(ratio)) for ratio in odds])
