@@ -6,15 +6,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from exdate.functions.expressions import exprs
-from exdate.functions.windows import WHOLE
+from exdate.operators.skew import ranked
 from exdate.session import checkpoint
 
 BASE_LEVEL = 1000
 
 _MONTH = ["basis", "month_start"]
 _IN_TIME = "PARTITION BY ticker, basis ORDER BY month_start"
-# A month's tickers are ranked side by side in bands of the signal, each about 0.1% wide.
-_BAND = "floor(asinh(signal) * 1000)"
 
 
 def momentum_portfolios(periods: DataFrame, lookback: int = 6, groups: int = 5) -> DataFrame:
@@ -76,18 +74,7 @@ def _signals(periods: DataFrame, lookback: int) -> DataFrame:
 
 def _ranked(signals: DataFrame) -> DataFrame:
     """Add each ticker's ``position`` from 0 among the month's ``n_ranked``, lowest signal first."""
-    banded = signals.selectExpr("*", f"nvl({_BAND}, {-(2**62)}) AS band")
-    by_band = "PARTITION BY basis, month_start ORDER BY band"
-    offsets = (
-        banded.groupBy(*_MONTH, "band")
-        .count()
-        .selectExpr(
-            *_MONTH,
-            "band",
-            f"sum(count) OVER ({by_band}) - count AS below",
-            f"sum(count) OVER ({by_band} {WHOLE}) AS n_ranked",
-        )
-    )
-    place = "row_number() OVER (PARTITION BY basis, month_start, band ORDER BY signal, ticker)"
-    located = banded.join(offsets, [*_MONTH, "band"])
-    return located.selectExpr("*", f"below + {place} - 1 AS position")
+    placed = ranked(signals, [*_MONTH, "signal", "ticker"])
+    # Two rows per calendar month.
+    months = placed.groupBy(*_MONTH).agg(*exprs("min(rank) AS first_rank", "count(*) AS n_ranked"))
+    return placed.join(F.broadcast(months), _MONTH).selectExpr("*", "rank - first_rank AS position")

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from exdate.functions.expressions import exprs, named
+from exdate.session import checkpoint
 
 TILE = ["low_part", "high_part"]
 
@@ -39,6 +41,29 @@ def join_totals(
     return rows.join(totals.hint("rebalance"), list(on), how)
 
 
+def ranked(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Add each row's ``rank`` from 1 in an order over the whole of a checkpointed frame.
+
+    Ranges of the order are numbered side by side, and only their sizes meet in one task. Rows that
+    tie get consecutive ranks, and may be many enough to fill several ranges.
+    """
+    keys = [*order, "_tie"]
+    ranges = checkpoint(
+        rows.withColumn("_tie", F.monotonically_increasing_id())
+        .repartitionByRange(*keys)
+        .sortWithinPartitions(*keys)
+        .withColumns({"_range": F.spark_partition_id(), "_id": F.monotonically_increasing_id()})
+    )
+    offsets = (
+        ranges.groupBy("_range")
+        .agg(F.count("*").alias("size"), F.max("_id").alias("last_id"))
+        .selectExpr("_range", "sum(size) OVER (ORDER BY _range) - last_id AS _offset")
+    )
+    # One row per shuffle partition.
+    placed = ranges.join(F.broadcast(offsets), "_range")
+    return placed.selectExpr("* EXCEPT (_tie, _range, _id, _offset)", "_id + _offset AS rank")
+
+
 def split_groups(rows: DataFrame, keys: Sequence[str], member: str, size: int) -> DataFrame:
     """Cut each group into ``n_parts`` parts of about ``size`` rows, and add each row's ``part``."""
     large = (
