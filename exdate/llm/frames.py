@@ -5,7 +5,6 @@ from __future__ import annotations
 import pickle
 import threading
 from collections import defaultdict
-from collections.abc import Sequence
 
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame
@@ -117,29 +116,6 @@ def numbered(rows: DataFrame, group: str, identity: str, name: str) -> DataFrame
     return unpacked(ranged.join(earlier, ["grp", "part"]), **{name: number})
 
 
-def ranked(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
-    """Add each row's ``rank`` from 1 in an order over the whole of a materialized frame.
-
-    Ranges of the order are numbered side by side, and only their sizes meet in one task. Rows that
-    tie get consecutive ranks, and may be many enough to fill several ranges.
-    """
-    keys = [*order, "_tie"]
-    ranges = materialize(
-        rows.withColumn("_tie", F.monotonically_increasing_id())
-        .repartitionByRange(*keys)
-        .sortWithinPartitions(*keys)
-        .withColumns({"_range": F.spark_partition_id(), "_id": F.monotonically_increasing_id()})
-    )
-    offsets = (
-        ranges.groupBy("_range")
-        .agg(F.count("*").alias("size"), F.max("_id").alias("last_id"))
-        .selectExpr("_range", "sum(size) OVER (ORDER BY _range) - last_id AS _offset")
-    )
-    # One row per shuffle partition.
-    placed = ranges.join(F.broadcast(offsets), "_range")
-    return placed.selectExpr("* EXCEPT (_tie, _range, _id, _offset)", "_id + _offset AS rank")
-
-
 def unpacked(frame: DataFrame, **added: str) -> DataFrame:
     """The fields of the struct ``row``, and ``added`` columns in place of any of the same name.
 

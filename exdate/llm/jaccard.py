@@ -114,9 +114,9 @@ def cheapest_boundary(sets: DataFrame) -> int:
     scanning = _list_costs(sets, _shingle_entries("true"))
     entries = exprs(f"sum({ENTRY_COST}D * prefix * (prefix + 1) / 2)")
     at_least = dict(sets.groupBy(*exprs(_SIZE_CLASS)).agg(*entries).collect())
-    hopeful = _last_saving(scanning, at_least, lambda saved: 0)
+    hopeful = max(size for saving, size in _savings(scanning, at_least) if saving >= 0)
     listing = _list_costs(sets.where(f"size <= {hopeful}"), _SUBSET_ENTRIES) if hopeful else {}
-    return _last_saving(scanning, listing, max)
+    return max(_savings(scanning, listing))[1]
 
 
 def _list_costs(sets: DataFrame, entries: str) -> dict[int, float]:
@@ -131,14 +131,11 @@ def _list_costs(sets: DataFrame, entries: str) -> dict[int, float]:
     return dict(materialize(costs.groupBy("size_class").sum("cost")).collect())
 
 
-def _last_saving(
-    scanning: dict[int, float], listing: dict[int, float], enough: Callable[[list[float]], float]
-) -> int:
-    """The largest boundary that saves ``enough`` of what the possible boundaries would save."""
+def _savings(scanning: dict[int, float], listing: dict[int, float]) -> list[tuple[float, int]]:
+    """What each boundary would save, and that boundary."""
     classes = sorted(listing)
-    saved = list(accumulate((scanning[c] - listing[c] for c in classes), initial=0))
-    sizes = [0, *(1 << size_class for size_class in classes)]
-    return max(size for size, saving in zip(sizes, saved, strict=True) if saving >= enough(saved))
+    saved = accumulate(scanning[size_class] - listing[size_class] for size_class in classes)
+    return [(0, 0), *zip(saved, (1 << size_class for size_class in classes), strict=True)]
 
 
 def _prepared(

@@ -77,8 +77,10 @@ def shard_by_kd_tree(
 
     Rows with equal dimensions and ``group`` stay together, unless that would move a cut by more
     than one of them and more than ``tolerance`` of a shard. Rows that also share their
-    ``identity`` always do. A null or NaN dimension and a null size count as 0. With few rows,
-    shards stay empty. Other columns are carried along, and ``shard`` and ``slot`` are replaced.
+    ``identity`` always do. A null or NaN dimension and a null size count as 0. A row is never cut,
+    so one that is larger than a shard overfills its own and leaves less for those beside it. With
+    few rows, shards stay empty. Other columns are carried along, and ``shard`` and ``slot`` are
+    replaced.
     """
     finite = [f"least(greatest(nanvl(nvl(double({d}), 0), 0), -1E300), 1E300)" for d in dimensions]
     placed = rows.selectExpr(

@@ -72,6 +72,13 @@ def test_small_groups_stay_whole_and_one_with_a_third_of_the_rows_is_split(spark
         assert {row.kin for row in a} & {row.kin for row in b} <= {500}
 
 
+def test_a_row_larger_than_a_shard_overfills_only_its_own(spark):
+    rows = spark.range(301).selectExpr("id", "if(id = 200, 500, 1) AS size")
+    shards = shards_of(shard_by_kd_tree(rows, ["id"], "size", "id", shards=4))
+    *others, largest = sorted(sum(row.size for row in rows) for rows in shards.values())
+    assert sum(others) + largest == 800 and largest >= 500 and max(others) <= 200
+
+
 def test_nulls_extremes_and_repeated_rows(spark):
     rows = spark.sql(
         "VALUES (1, double('nan'), 5), (2, NULL, NULL), (NULL, double('inf'), 5), "
