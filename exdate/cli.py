@@ -14,6 +14,7 @@ from exdate.jobs.action_files import refresh_action_files
 from exdate.jobs.nightly import run_nightly
 from exdate.jobs.price_files import adjust_price_files, audit_price_files
 from exdate.operators.audit import TOLERANCE
+from exdate.operators.selection import Tickers
 from exdate.plans import catalog
 from exdate.session import build_session
 from exdate.sources.layout import TICKER_PATTERN, Dialect
@@ -34,29 +35,38 @@ def dialect_of(args: argparse.Namespace) -> Dialect:
     return Dialect(args.names, args.multiline)
 
 
+def tickers_of(spark: SparkSession, args: argparse.Namespace) -> Tickers:
+    """The requested tickers, if any. A file of them is read by Spark, so it may have any length."""
+    if args.ticker_file:
+        return spark.read.text(args.ticker_file).toDF("ticker").where("ticker != ''")
+    return args.tickers
+
+
 def adjust(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Write one adjusted CSV file per ticker."""
     folders = args.prices, args.actions, args.out
-    return adjust_price_files(spark, args.tickers, *folders, dialect_of(args))
+    return adjust_price_files(spark, tickers_of(spark, args), *folders, dialect_of(args))
 
 
 def audit(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Update the log file of detected and unrecorded action days."""
     folders = args.prices, args.hfq, args.qfq, args.actions
     rules = args.on, args.tolerance, args.match
-    return audit_price_files(spark, args.tickers, *folders, *rules, dialect_of(args))
+    return audit_price_files(spark, tickers_of(spark, args), *folders, *rules, dialect_of(args))
 
 
 def refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Merge downloaded action files into the stored ones."""
     folders = args.downloads, args.actions, args.reports
-    return refresh_action_files(spark, args.tickers, *folders, args.prefer, dialect_of(args))
+    tickers = tickers_of(spark, args)
+    return refresh_action_files(spark, tickers, *folders, args.prefer, dialect_of(args))
 
 
 def nightly(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Refresh, adjust and audit from the Parquet tables; a stopped run is resumed."""
     market = Market(spark, args.data, all_columns=True)
-    return run_nightly(market, args.tickers or market.lists, args.out)
+    tickers = tickers_of(spark, args)
+    return run_nightly(market, market.lists if tickers is None else tickers, args.out)
 
 
 def follow(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -96,7 +106,9 @@ def parser() -> argparse.ArgumentParser:
 
     def job(run: Command, *folders: str) -> argparse.ArgumentParser:
         options = command(run, *folders)
-        options.add_argument("--tickers", nargs="+", help="only these tickers")
+        wanted = options.add_mutually_exclusive_group()
+        wanted.add_argument("--tickers", nargs="+", help="only these tickers")
+        wanted.add_argument("--ticker-file", metavar="FILE", help="only those on its lines")
         return options
 
     def file_job(run: Command, *folders: str) -> argparse.ArgumentParser:

@@ -7,12 +7,12 @@ from itertools import pairwise
 from pyspark.sql import DataFrame
 
 from exdate.jobs.recent import rows_from_anchors
-from exdate.operators.adjust import adjust_prices
-from exdate.operators.bars import BAR_KEY, current_bars, trading_bounds
+from exdate.operators.adjust import adjust_requested
+from exdate.operators.bars import BAR_KEY, trading_bounds
 from exdate.operators.columns import restored, set_aside
 from exdate.operators.incremental import absorb_deliveries, readjust
 from exdate.operators.refresh import latest_downloads, refresh_actions
-from exdate.operators.selection import Tickers, request, requested_bars, select_tickers
+from exdate.operators.selection import Tickers, request, select_tickers
 from exdate.session import checkpoint
 from exdate.sources.store import StoredTable
 from exdate.sources.tables import Market
@@ -26,13 +26,12 @@ def store_adjusted(
     tag: str | None = None,
 ) -> None:
     """Adjust from scratch and replace the table, or just the given tickers' rows in it."""
-    table = table.by_quarter("trade_date")
-    if tickers is None:
-        table.replace(adjust_prices(current_bars(deliveries), actions), tag)
+    table, wanted = table.by_quarter("trade_date"), request(table.spark, tickers)
+    adjusted = adjust_requested(deliveries, actions, wanted)
+    if wanted is None:
+        table.replace(adjusted, tag)
     else:
-        wanted = request(table.spark, tickers)
-        adjusted = adjust_prices(requested_bars(deliveries, wanted), wanted.prune(actions))
-        table.exchange(wanted.select, adjusted, BAR_KEY, tag)
+        table.exchange(wanted.settle, adjusted, BAR_KEY, tag, wanted.prune)
 
 
 def load_deliveries(table: StoredTable, deliveries: DataFrame, actions: DataFrame) -> DataFrame:
@@ -102,8 +101,8 @@ def adjust_remaining(
         shares = ["false"]
     due = request(table.spark, left)
     for wave, share in enumerate(shares):
-        bars = requested_bars(deliveries.where(share), due)
-        adjusted = adjust_prices(set_aside(bars, "attempt"), due.prune(actions.where(share)))
+        arrived = set_aside(deliveries.where(share), "attempt")
+        adjusted = adjust_requested(arrived, actions.where(share), due)
         table.append(adjusted.selectExpr("*", f"{attempt} AS attempt"), f"{attempt}/{wave}")
     return len(shares)
 

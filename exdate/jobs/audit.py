@@ -22,15 +22,15 @@ def audit_tickers(
     """The findings for the requested tickers that have all three price series.
 
     However many are requested, the three series and the actions are cut down to them before the
-    first shuffle. ``raw`` stands in for the raw deliveries, if their current bars are at hand.
+    first shuffle. ``raw`` stands in for the raw deliveries, if just their current bars are at hand.
     """
-    deliveries, hfq, qfq = market.price_series
-    series = deliveries if raw is None else raw, hfq, qfq
-    if tickers is None:
-        return audit_actions(align_series(*series), actions, tolerance, match)
-    wanted = request(market.spark, tickers)
-    aligned = wanted.settle(align_series(*map(wanted.prune, series)))
-    return audit_actions(aligned, wanted.prune(actions), tolerance, match)
+    series, wanted = market.price_series, request(market.spark, tickers)
+    if wanted is not None:
+        series, actions = map(wanted.prune, series), wanted.prune(actions)
+    deliveries, hfq, qfq = series
+    aligned = align_series(deliveries if raw is None else raw, hfq, qfq)
+    audited = aligned if wanted is None else wanted.settle(aligned)
+    return audit_actions(audited, actions, tolerance, match)
 
 
 def store_findings(

@@ -38,7 +38,7 @@ def catch_up(
             arrived = market.part("daily_bars", files)
             load_deliveries(adjusted, stale.exclude(wanted.select(arrived)), history)
     ledger.replace(inputs, f"{_owner(adjusted)}{ledger.version()}")
-    return wanted.select(adjusted.read())
+    return wanted.settle(adjusted.read(prune=wanted.prune))
 
 
 def _owner(adjusted: StoredTable) -> str:
@@ -51,7 +51,7 @@ def _inputs(market: Market, history: DataFrame, wanted: Request) -> DataFrame:
         "path", "xxhash64(path, length, modificationTime) AS mark"
     )
     terms = (
-        default_amounts(history.where("ex_date IS NOT NULL"))
+        default_amounts(wanted.prune(history).where("ex_date IS NOT NULL"))
         .groupBy("ticker")
         .agg(*exprs("bit_xor(xxhash64(seq, ex_date, cash_per_10, shares_per_10)) AS terms"))
     )

@@ -31,14 +31,14 @@ def run_nightly(market: Market, tickers: DataFrame | Collection[str], out_dir: s
     history = merge_new_fetches(table("action_history"), table("merged_fetches"), market)
     requested = request(market.spark, tickers)
     adjusted = catch_up(table("adjusted_bars"), table("adjusted_from"), market, history, requested)
-    audited = audit_tickers(market, history, requested, raw=table("adjusted_bars").read())
+    audited = audit_tickers(market, history, requested, raw=adjusted)
     findings = table("audit_findings").replace(audited)
     log = store_findings(table("audit_log"), findings, market.audit_log)
 
     n_missing = f"bigint(size({list_entries('missing_dates')})) AS n_missing"
     facts = [
-        fetch_outcomes(market.fetches, market.feed).select("ticker", "status"),
-        history.groupBy("ticker").agg(*exprs("count(*) AS n_history")),
+        fetch_outcomes(requested.prune(market.fetches), market.feed).select("ticker", "status"),
+        requested.prune(history).groupBy("ticker").agg(*exprs("count(*) AS n_history")),
         _bar_totals(adjusted),
         findings.selectExpr("ticker", n_missing),
         log.select("ticker", "last_missing_date"),

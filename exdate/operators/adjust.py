@@ -21,6 +21,7 @@ from exdate.operators.actions import Totals
 from exdate.operators.bars import current_bars, prior_close
 from exdate.operators.columns import restored, set_aside, working_columns
 from exdate.operators.landing import attach_actions
+from exdate.operators.selection import Tickers, request, requested_bars
 
 # What adjusting adds to a bar.
 DERIVED_COLUMNS = ["ordinal", "n_actions", "prior_close", "prev_close", "true_pct", "adj_factor"]
@@ -51,6 +52,13 @@ def adjust_prices(bars: DataFrame, actions: DataFrame, totals: Totals | None = N
     )
 
 
+def adjust_requested(deliveries: DataFrame, actions: DataFrame, tickers: Tickers) -> DataFrame:
+    """Adjust the current bars of the given tickers, or of all; no others' rows are shuffled."""
+    wanted = request(deliveries.sparkSession, tickers)
+    bars = requested_bars(deliveries, wanted)
+    return adjust_prices(bars, actions if wanted is None else wanted.prune(actions))
+
+
 def unadjusted(adjusted: DataFrame) -> DataFrame:
     """The bars as ``adjust_prices`` was given them."""
     return restored(adjusted, *DERIVED_COLUMNS)

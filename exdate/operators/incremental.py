@@ -15,7 +15,7 @@ from exdate.operators.adjust import DERIVED_COLUMNS, adjust_prices, unadjusted
 from exdate.operators.bars import BAR_KEY, LATEST_FIRST, current_bars, trading_bounds
 from exdate.operators.columns import set_aside, stacked, working_columns
 from exdate.operators.refresh import changed_tickers
-from exdate.operators.selection import select_tickers
+from exdate.operators.selection import request
 
 # The delivery's id stands for all the columns that came with it.
 _STATE = f"struct(bar_id, close_price, {', '.join(DERIVED_COLUMNS)})"
@@ -23,8 +23,9 @@ _STATE = f"struct(bar_id, close_price, {', '.join(DERIVED_COLUMNS)})"
 
 def readjust(adjusted: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
     """The rows that change when the action history ``before`` gives way to ``after``."""
-    affected = select_tickers(adjusted, changed_tickers(before, after))
-    return adjust_prices(_remembering(affected), after).where(f"{_STATE} IS DISTINCT FROM was")
+    affected = request(adjusted.sparkSession, changed_tickers(before, after))
+    bars = _remembering(affected.select(adjusted))
+    return adjust_prices(bars, affected.prune(after)).where(f"{_STATE} IS DISTINCT FROM was")
 
 
 @working_columns("anchor", "first_date", "recency")

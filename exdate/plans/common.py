@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from exdate.functions.expressions import texts
-from exdate.operators.adjust import adjust_prices
+from exdate.operators.adjust import adjust_prices, adjust_requested
 from exdate.operators.alignment import align_series
 from exdate.operators.audit import divergence_flags
 from exdate.operators.audit_reports import compare_with_vendor
@@ -58,6 +58,11 @@ def adjusted_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return adjust_prices(*bars_and_actions(spark, data_dir))
 
 
+def listed_bars(market: Market) -> DataFrame:
+    """The adjusted bars of just the tickers that are on some list."""
+    return adjust_requested(market.deliveries, market.actions, market.lists)
+
+
 def flagged_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """All current raw bars with the vendor's closes, returns and divergence flags."""
     return divergence_flags(align_series(*Market(spark, data_dir).price_series))

@@ -13,7 +13,7 @@ from exdate.models.dividend_forecast import forecast_dividends
 from exdate.models.ex_days import score_ex_days
 from exdate.models.peers import similar_tickers
 from exdate.models.vectors import unit_vectors
-from exdate.plans.common import adjusted_bars
+from exdate.plans.common import adjusted_bars, listed_bars
 from exdate.sources.tables import Market
 
 # Supervised models learn from what lies before this day and are applied from it on.
@@ -25,8 +25,8 @@ def list_pair_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per pair of tickers that share a list and at least 30 days of returns.
     """
-    lists = Market(spark, data_dir).lists
-    return correlations.list_pair_correlations(adjusted_bars(spark, data_dir), lists)
+    market = Market(spark, data_dir)
+    return correlations.list_pair_correlations(listed_bars(market), market.lists)
 
 
 def similar_return_tickers(spark: SparkSession, data_dir: str) -> DataFrame:

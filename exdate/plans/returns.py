@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from exdate.operators import dividends, market, momentum, performance, summaries
 from exdate.operators.bars import market_days
-from exdate.plans.common import adjusted_bars, bars_and_actions, refreshed_actions
+from exdate.plans.common import adjusted_bars, bars_and_actions, listed_bars, refreshed_actions
 from exdate.sources.tables import Market
 
 
@@ -64,7 +64,8 @@ def list_total_return_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per list and month.
     """
-    return market.list_indices(adjusted_bars(spark, data_dir), Market(spark, data_dir).lists)
+    tables = Market(spark, data_dir)
+    return market.list_indices(listed_bars(tables), tables.lists)
 
 
 def daily_top_movers(spark: SparkSession, data_dir: str) -> DataFrame:

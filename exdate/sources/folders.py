@@ -29,10 +29,8 @@ ship_by_value(__name__)
 # Hadoop schemes that Arrow knows under another name.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
-# Spark applies filters on file metadata to the listing, so unwanted files are never opened.
 _FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
-
-_BLANK_FILE = ["binary('') AS file_bytes", "CAST(NULL AS TIMESTAMP_NTZ) AS modified_at"]
+_UNDATED = "CAST(NULL AS TIMESTAMP_NTZ) AS modified_at"
 
 # The names that Spark's scans take as hidden.
 _HIDDEN = r"^(\.|_(?!metadata|common_metadata)[^=]*\z)|\._COPYING_\z"
@@ -45,28 +43,26 @@ def read_folder(
 ) -> DataFrame:
     """The files in ``path`` that match a glob ``pattern``, listed as ``<kind>/<name>``.
 
-    An absent folder has no files. Spark's scan passes over zero-byte files; ``keep_empty`` adds
-    them from a listing that a task makes.
+    An absent folder has no files. Spark's scan passes over zero-byte files, so with ``keep_empty``
+    the tasks list and fetch the files themselves, and ``modified_at`` is null.
     """
-    folder = Folder(spark, path)
-    if not folder.exists():
-        return spark.range(0).selectExpr("'' AS file_path", *_BLANK_FILE)
+    if keep_empty:
+        names = (
+            list_files(spark, path, [""])
+            .selectExpr("substr(file_path, 2) AS file_path")
+            .where(f"file_path NOT RLIKE {texts([_HIDDEN])}")
+            .where(f"file_path RLIKE {texts([glob_regex(spark, pattern)])}")
+        )
+        listed = f"concat('{kind}/', file_path) AS file_path"
+        return read_files(names, path).selectExpr(listed, "file_bytes", _UNDATED)
+    if not Folder(spark, path).exists():
+        return spark.range(0).selectExpr("'' AS file_path", "binary('') AS file_bytes", _UNDATED)
     scan = spark.read.format("binaryFile").load(path, pathGlobFilter=pattern)
-    files = scan.where("length > 0").selectExpr(
+    return scan.where("length > 0").selectExpr(
         f"concat('{kind}/', {_FILE_NAME}) AS file_path",
         "content AS file_bytes",
         "CAST(modificationTime AS TIMESTAMP_NTZ) AS modified_at",
     )
-    if not keep_empty:
-        return files
-    name = "substring_index(file_path, '/', -1)"
-    empty = (
-        list_files(spark, path, [""])
-        .where(f"size = 0 AND {name} NOT RLIKE {texts([_HIDDEN])}")
-        .where(f"{name} RLIKE {texts([glob_regex(spark, pattern)])}")
-        .selectExpr(f"concat('{kind}/', {name}) AS file_path", *_BLANK_FILE)
-    )
-    return files.unionByName(empty)
 
 
 def list_files(spark: SparkSession, path: str, folders: Iterable[str]) -> DataFrame:

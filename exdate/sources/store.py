@@ -34,6 +34,12 @@ FOLD_SHARE, FOLD_BYTES = 0.25, 8 << 20
 # The columns that storing and reading add for a while.
 _OWN = ("_removed", "_quarter", "_update", "_age")
 
+Filter = Callable[[DataFrame], DataFrame]
+
+
+def _all_rows(rows: DataFrame) -> DataFrame:
+    return rows
+
 
 @dataclass(frozen=True)
 class _Commit:
@@ -94,14 +100,17 @@ class StoredTable:
         commit = self._latest()
         return [f"{self.path}/{name}" for name in commit.folders] if commit else []
 
-    def read(self, default: DataFrame | None = None) -> DataFrame:
-        """The current rows, or ``default`` if nothing was stored yet."""
+    def read(self, default: DataFrame | None = None, prune: Filter = _all_rows) -> DataFrame:
+        """The current rows, or ``default`` if nothing was stored yet.
+
+        ``prune`` filters by key columns alone, and is applied before any updates are shuffled.
+        """
         commit = self._latest()
         if commit is None:
             if default is None:
                 raise FileNotFoundError(f"no table is stored at {self.path}")
-            return default
-        return restored(self._rows(commit), *_OWN)
+            return prune(default)
+        return restored(self._rows(commit, prune=prune), *_OWN)
 
     def read_dates(self, first: date = date.min, last: date = date.max) -> DataFrame:
         """The current rows from one date through another; other quarters' files stay closed."""
@@ -126,15 +135,16 @@ class StoredTable:
 
     def exchange(
         self,
-        scope: Callable[[DataFrame], DataFrame],
+        scope: Filter,
         rows: DataFrame,
         key: Sequence[str],
         tag: str | None = None,
+        prune: Filter = _all_rows,
     ) -> None:
-        """Put ``rows`` in place of the stored rows that ``scope`` selects; write what differs."""
+        """Put ``rows`` in place of the pruned rows that ``scope`` selects; write what differs."""
         rows = set_aside(rows, *_OWN)
         if self.exists():
-            stored, rows = alike(set_aside(scope(self.read()), *_OWN), rows)
+            stored, rows = alike(set_aside(scope(self.read(prune=prune)), *_OWN), rows)
             values = f"struct({', '.join(quoted(c) for c in rows.columns if c not in key)})"
             # Spark cannot compare maps, but it can compare their JSON.
             form = "to_json" if "map<" in rows.schema.simpleString() else ""
@@ -152,14 +162,16 @@ class StoredTable:
             return None
         return _Commit(**json.loads(self._log.read_text(_commit_name(version))))
 
-    def _rows(self, commit: _Commit, quarters: str = "true") -> DataFrame:
+    def _rows(
+        self, commit: _Commit, quarters: str = "true", prune: Filter = _all_rows
+    ) -> DataFrame:
         base, *updates = commit.folders
         if not (commit.key and updates):
-            return self._scan(commit, commit.folders, quarters)
+            return prune(self._scan(commit, commit.folders, quarters))
         # While the updated keys are few enough to broadcast, the base is not shuffled.
-        updated = self._scan(commit, updates, quarters)
-        kept = self._scan(commit, [base], quarters).join(updated, commit.key, "left_anti")
-        changed = self._newest_updates(commit, quarters).where("_removed IS NOT TRUE")
+        updated = prune(self._scan(commit, updates, quarters))
+        kept = prune(self._scan(commit, [base], quarters)).join(updated, commit.key, "left_anti")
+        changed = self._newest_updates(commit, quarters, prune).where("_removed IS NOT TRUE")
         return changed.drop("_removed").unionByName(kept)
 
     def _write(
@@ -217,7 +229,9 @@ class StoredTable:
         name, writer = f"data-{uuid.uuid4().hex}", rows.write
         if dated_by:
             quarter = f"trunc({quoted(dated_by)}, 'QUARTER') AS _quarter"
-            writer = rows.selectExpr("*", quarter).write.partitionBy("_quarter")
+            # Rows come partitioned by ticker, and every task would write a sliver of each quarter.
+            gathered = rows.selectExpr("*", quarter).hint("rebalance", "_quarter")
+            writer = gathered.write.partitionBy("_quarter")
         writer.options(**(options or {})).parquet(f"{self.path}/{name}")
         return name
 
@@ -238,15 +252,17 @@ class StoredTable:
         wanted = layout(commit.schema)
         return reduce(DataFrame.union, map(read, folders))
 
-    def _newest_updates(self, commit: _Commit, quarters: str = "true") -> DataFrame:
+    def _newest_updates(
+        self, commit: _Commit, quarters: str = "true", prune: Filter = _all_rows
+    ) -> DataFrame:
         """The last update of each key; ``_removed`` marks one that takes the row out."""
         updates = [self._scan(commit, [name], quarters, marked=True) for name in commit.folders[1:]]
         if len(updates) == 1:
-            return updates[0]
+            return prune(updates[0])
         numbered = (rows.selectExpr("*", f"{n} AS _update") for n, rows in enumerate(updates))
         newest_first = f"PARTITION BY {', '.join(commit.key)} ORDER BY _update DESC"
         return (
-            reduce(DataFrame.union, numbered)
+            prune(reduce(DataFrame.union, numbered))
             .selectExpr("*", f"row_number() OVER ({newest_first}) AS _age")
             .where("_age = 1")
             .drop("_update", "_age")

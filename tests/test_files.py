@@ -66,6 +66,13 @@ def test_adjust_replaces_the_requested_files_and_no_others(spark, root):
     }
 
 
+def test_tickers_may_be_listed_in_a_file(spark, root):
+    (root / "wanted.txt").write_bytes(b"000002\r\n\n000009\n")
+    listed = "--ticker-file", str(root / "wanted.txt")
+    run(spark, root, "adjust", *listed, prices="origin", actions="fhps", out="out")
+    assert list(contents(root / "out")) == ["000002.csv"]
+
+
 def test_a_mistyped_action_folder_does_not_pass_for_no_actions(spark, root):
     with pytest.raises(FileNotFoundError, match="no folder"):
         run(spark, root, "adjust", prices="origin", actions="fphs", out="out")

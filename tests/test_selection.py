@@ -6,6 +6,7 @@ from exdate.jobs.adjust import store_adjusted
 from exdate.jobs.audit import audit_tickers
 from exdate.operators import selection
 from exdate.operators.audit import upsert_audit_log
+from exdate.operators.bars import BAR_KEY
 from exdate.operators.selection import request
 from exdate.plans import steps
 from exdate.sources.store import StoredTable
@@ -70,13 +71,19 @@ def test_the_audit_shuffles_only_their_three_series_and_their_actions(market):
     assert_same_table(log.toArrow(), stated(market.folder, "audit_actions"))
 
 
-def test_only_their_stored_bars_are_replaced(market, tmp_path):
+def test_only_their_stored_bars_are_replaced_and_read(market, tmp_path):
     table = StoredTable(market.spark, str(tmp_path))
     store_adjusted(table, market.deliveries, market.actions.limit(0))
     store_adjusted(table, market.deliveries, market.actions, market.lists)
     assert table.read().count() == 2 * len(TRADED)
     assert_rows(table.read().where("n_actions > 0").select("ticker"), [(t,) for t in WANTED[::2]])
 
+    table.upsert(table.read(), BAR_KEY)
+    wanted = request(market.spark, market.lists)
+    stored = wanted.settle(table.read(prune=wanted.prune))
+    assert rows_in_first_shuffles(stored) < 6 * len(TRADED) / 50
+    assert stored.count() == 2 * len(WANTED)
+
 
 @pytest.mark.parametrize(("n_names", "broadcast_bytes"), [(0, 0), (5, 0), (200, 10**6), (200, 16)])
 def test_names_match_exactly_even_through_an_overfull_filter(
