@@ -108,9 +108,8 @@ def attach_actions(
     gathered bar by bar, all over the cluster. To fold them there too, ask for whatever the fold
     needs of other bars as ``windows``, which are further columns over ``BY_ORDINAL``.
     """
-    terms = default_amounts(actions).selectExpr(
-        "ticker", "ex_date", f"{ACTION} AS action", *(totals or ())
-    )
+    carried = dict.fromkeys(["ticker", "ex_date", *(totals or ())])
+    terms = default_amounts(actions).selectExpr(*carried, f"{ACTION} AS action")
     return attach_terms(bars, terms, totals, windows)
 
 
@@ -150,8 +149,8 @@ def attach_terms(
 def _by_ex_date(actions: DataFrame, payload: str, totals: Totals) -> DataFrame:
     """One timeline entry per ticker and ex-date, with its totals and an array for its bar."""
     combined = [combine(name).alias(name) for name, combine in totals.items()]
-    entries = actions.groupBy("ticker", "ex_date").agg(*exprs(f"{payload} AS actions"), *combined)
-    return entries.withColumnRenamed("ex_date", "trade_date")
+    by_day = actions.groupBy("ticker", *exprs("ex_date AS trade_date"))
+    return by_day.agg(*exprs(f"{payload} AS actions"), *combined)
 
 
 def _merged(bars: DataFrame, entries: DataFrame, totals: Totals) -> DataFrame:

@@ -85,7 +85,7 @@ def test_a_third_of_all_actions_in_one_ticker_are_folded_all_over_the_cluster(sp
 
 
 @pytest.mark.parametrize(
-    "name", ["attach_actions", "adjust_with_rights_issues", "trailing_dividend_yield"]
+    "name", ["attach_actions", "adjust_with_rights_issues", "gaps_closed_by_refresh"]
 )
 def test_histories_gathered_bar_by_bar_give_the_same_results(messy, monkeypatch, name):
     monkeypatch.setattr(landing, "LONG_HISTORY", 1)
