@@ -21,9 +21,9 @@ from pyspark.sql import DataFrame
 
 from exdate.functions.expressions import exprs, named
 from exdate.llm.buckets import bucket_count
-from exdate.llm.frames import lookup, materialize, shuffle_partitions, unpacked
+from exdate.llm.frames import attach, lookup, materialize, shuffle_partitions, unpacked
 from exdate.llm.set_tiles import tile_forest, tile_links
-from exdate.llm.shingles import HASH_BITS, RANK_SCALE, shingle_sets
+from exdate.llm.shingles import HASH_BITS, RANK_SCALE, ROW_KEY, shingle_sets, without_repeats
 from exdate.operators.graph import component_roots
 from exdate.session import ship_by_value
 
@@ -95,14 +95,9 @@ def similarity_components(
 
 def drop_near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Keep one row of each component, that with the smallest ``doc_id``, with all its columns."""
-    key = ["nvl(string(bigint(doc_id)), '') AS id", "text_hash"]
-    firsts = similarity_components(documents, words, percent).where("is_first").selectExpr(*key)
-    once = (
-        documents.selectExpr("struct(*) AS row", "doc_id", "xxhash64(text) AS text_hash")
-        .selectExpr("row", *key)
-        .selectExpr("*", "row_number() OVER (PARTITION BY id, text_hash ORDER BY id) AS repeat")
-        .where("repeat = 1")
-    )
+    firsts = similarity_components(documents, words, percent).where("is_first").selectExpr(*ROW_KEY)
+    rows = documents.selectExpr("struct(*) AS row", "doc_id", "xxhash64(text) AS text_hash")
+    once = without_repeats(rows.selectExpr("row", *ROW_KEY))
     return unpacked(once.join(materialize(firsts), ["id", "text_hash"], "left_semi"))
 
 
@@ -205,7 +200,7 @@ def _crowd_roots(listed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     crowded = materialize(entries.groupBy("list").count().where(f"count > {CROWDED_LIST}"))
     if crowded.isEmpty():
         return listed.selectExpr("set_id", "set_id AS root").limit(0)
-    entries = materialize(lookup(entries, crowded.select("list"), "list", "set_id", counts=crowded))
+    entries = materialize(attach(entries, crowded.select("list"), "list", "set_id"))
     centres = entries.groupBy("list").agg(
         *exprs("max(struct(centrality, set_id, size, reach)) AS centre")
     )
@@ -216,9 +211,10 @@ def _crowd_roots(listed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         .agg(*exprs("max(centre).set_id AS centre"))
     )
     others = sets.selectExpr("set_id AS centre", "struct(size, shared) AS other")
-    crowds = pairs.groupBy("centre").count()
+    crowds = materialize(pairs.groupBy("centre").count())
+    others = attach(others, crowds, "centre", "centre")
     links = (
-        lookup(pairs.join(sets, "set_id"), others, "centre", "set_id", counts=crowds)
+        lookup(attach(sets, pairs, "set_id", "set_id"), others, "centre", "set_id", counts=crowds)
         .selectExpr("*", "explode(array(size(array_intersect(shared, other.shared)))) AS common")
         .where(f"100L * common >= {percent} * (size + other.size - common)")
         .selectExpr("least(set_id, centre) AS low", "greatest(set_id, centre) AS high")
@@ -247,14 +243,12 @@ def _join(
 
 def _blocked(listed: DataFrame) -> DataFrame:
     """Add each set's ``block``. Light anchors share blocks, and a heavy one has several."""
-    anchors = materialize(
-        listed.groupBy("anchor").agg(*exprs("sum(weight) AS load", "count(*) AS count"))
-    )
+    anchors = materialize(listed.groupBy("anchor").agg(*exprs("sum(weight) AS load")))
     total = anchors.selectExpr("nvl(sum(load), 0)").first()[0]
     shared = f"pmod(xxhash64(anchor), {bucket_count(listed, total, BLOCK_WEIGHT // 2)})"
     own = f"xxhash64(anchor, pmod(xxhash64(set_id), ceil(load / {BLOCK_WEIGHT})))"
     heavy = anchors.where(f"load > {BLOCK_WEIGHT // 8}")
-    blocked = lookup(listed, heavy, "anchor", "set_id", "left", counts=anchors)
+    blocked = attach(listed, heavy, "anchor", "set_id", "left")
     block = f"nvl2(load, {own}, {shared}) AS block"
     return materialize(blocked.selectExpr("set_id", "size", "root", block, "entries"))
 

@@ -54,7 +54,7 @@ def pack(records: pa.Table) -> bytes:
     """A table as Parquet, each column encoded by its type.
 
     Unsigned and fixed-width values are stored by byte planes, so that small ones cost little.
-    Signed 32-bit ones are stored as differences, which suits counters.
+    Signed ones are stored as differences, which suits counters.
     """
     columns, encodings = {}, {}
     for name, column in zip(records.column_names, records.columns, strict=True):
@@ -62,7 +62,7 @@ def pack(records: pa.Table) -> bytes:
             column = column.cast(pa.uint32(), safe=False)
         if pa.types.is_unsigned_integer(column.type) or pa.types.is_fixed_size_binary(column.type):
             encodings[name] = "BYTE_STREAM_SPLIT"
-        elif column.type == pa.int32():
+        elif pa.types.is_signed_integer(column.type):
             encodings[name] = "DELTA_BINARY_PACKED"
         columns[name] = column
     sink = pa.BufferOutputStream()

@@ -1,14 +1,14 @@
 """Documents as sets of hashed word shingles, reduced to the shingles that they share.
 
 Most shingles occur in one document only and can add nothing to an intersection. One shuffle of
-packed six-byte hashes finds the others and how often each occurs. Equal sets count once.
+packed six-byte hashes finds the others and how often each occurs. Equal sets count once, and
+are numbered in the order in which they are posted, so that naming a shingle's set costs a few bits.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +16,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from exdate.functions.expressions import exprs
 from exdate.llm.arrays import (
+    binaries,
     bounds_of,
     ranges,
     run_lengths,
@@ -26,8 +28,8 @@ from exdate.llm.arrays import (
     stretch_sums,
 )
 from exdate.llm.buckets import bucket_count
-from exdate.llm.frames import materialize
-from exdate.llm.parcels import Batches, deliver, each_bucket, reduced, send
+from exdate.llm.frames import lookup, materialize, shuffle_partitions
+from exdate.llm.parcels import Batches, deliver, each_bucket, send
 from exdate.llm.words import split_words, word_hashes
 from exdate.session import ship_by_value
 
@@ -39,64 +41,69 @@ RANK_SCALE = 256
 # A shingle that makes up more than one in so many postings is spread over all buckets. There are
 # fewer such shingles than this number, and every task is told them.
 FREQUENT_ONE_IN = 200_000
-POSTINGS_PER_BUCKET = 1_500_000
+POSTINGS_PER_BUCKET = 1_000_000
 
-_SLICE_BYTES = 4 << 20
+_SLICE_BYTES = 3 << 20
 _FREQUENT_IN_SLICE = 4
 _CENSUS = (
-    "documents ARRAY<STRUCT<doc_id: BIGINT, text_hash: BIGINT, n_shingles: BIGINT, set_id: BIGINT, "
-    "other_id: BIGINT>>, frequent ARRAY<STRUCT<shingle: BIGINT, count: BIGINT>>"
+    "documents ARRAY<STRUCT<doc_id: BIGINT, text_hash: BIGINT, n_shingles: BIGINT, digest: BINARY>>"
+    ", frequent ARRAY<STRUCT<shingle: BIGINT, count: BIGINT>>"
 )
-
-
-class _Sets(NamedTuple):
-    """Each set's 128-bit digest as two ids, and its size; their ``shingles`` lie end to end."""
-
-    digests: np.ndarray
-    sizes: np.ndarray
-    shingles: np.ndarray
-
-    def distinct(self) -> _Sets:
-        first = np.sort(np.unique(self.digests, axis=1, return_index=True)[1])
-        kept = self.shingles[ranges(bounds_of(self.sizes)[first], self.sizes[first])]
-        return _Sets(self.digests[:, first], self.sizes[first], kept)
+# What tells a row from all but its repeats, and is never null.
+ROW_KEY = ["nvl(string(bigint(doc_id)), '') AS id", "text_hash"]
 
 
 def shingle_sets(documents: DataFrame, words: int, percent: int) -> tuple[DataFrame, DataFrame]:
     """Describe every document, and list the sets that share ``percent`` of their shingles or more.
 
-    The first table has ``doc_id``, ``text_hash``, ``n_shingles`` and ``set_id``. The second has
-    ``set_id``, ``size`` and ``shared``, the shingles that some other set has too, rarest first.
-    Only these sets can be that similar to another.
-
-    Sets are told apart by 128 bits. Their id is the first half, or the second for the few sets that
-    share their first with another.
+    The first table has ``doc_id``, ``text_hash``, ``n_shingles`` and ``set_id``, which is the same
+    for sets with the same 128-bit digest. The second has ``set_id``, ``size`` and ``shared``, the
+    shingles that some other set has too, rarest first. Only these sets can be that similar.
     """
     texts = documents.selectExpr(
         "bigint(doc_id) AS doc_id", "xxhash64(text) AS text_hash", "binary(text) AS text"
     )
     census = materialize(texts.mapInArrow(partial(_census, words=words), _CENSUS))
     described = census.selectExpr("inline(documents)")
-    distinct = materialize(described.select("set_id", "other_id", "n_shingles").distinct())
-    clashing = distinct.groupBy("set_id").count().where("count > 1").toArrow()["set_id"].to_pylist()
-    set_id = F.when(F.col("set_id").isin(clashing), F.col("other_id")).otherwise(F.col("set_id"))
+    distinct = _numbered_sets(described)
 
     total = distinct.selectExpr("nvl(sum(n_shingles), 0)").first()[0]
     n_buckets = bucket_count(texts, total, POSTINGS_PER_BUCKET)
     routing = {"frequent": _frequent(census), "n_buckets": n_buckets}
-    post = partial(_post, words=words, clashing=clashing, **routing)
-    postings = deliver(send(texts.select("text"), post, n_buckets), n_buckets)
-    shared = send(postings, partial(_keep_shared, **routing), n_buckets)
-    sized = distinct.select(set_id.alias("set_id"), "n_shingles")
-    sizes = send(sized, partial(_sizes, n_buckets=n_buckets), n_buckets)
+    originals = without_repeats(texts.selectExpr(*ROW_KEY, "text")).join(
+        distinct.select("id", "text_hash", "set_id"), ["id", "text_hash"]
+    )
+    posted = send(originals["set_id", "text"], partial(_post, words=words, **routing), n_buckets)
+    shared = send(deliver(posted, n_buckets), partial(_keep_shared, **routing), n_buckets)
+    sizes = send(distinct["set_id", "n_shingles"], partial(_sizes, n_buckets=n_buckets), n_buckets)
     sets = deliver(shared.union(sizes), n_buckets).mapInArrow(
         partial(_assemble, percent=percent), "set_id BIGINT, size BIGINT, shared ARRAY<BIGINT>"
     )
-    return described.withColumn("set_id", set_id).drop("other_id"), materialize(sets)
+    members = lookup(described, distinct["digest", "set_id"], "digest", "doc_id", counts=distinct)
+    return materialize(members.drop("digest")), materialize(sets)
+
+
+def without_repeats(rows: DataFrame) -> DataFrame:
+    """One row for each ``ROW_KEY``; every task drops its own repeats before the shuffle."""
+    repeat = "row_number() OVER (PARTITION BY id, text_hash ORDER BY id) AS repeat"
+    return rows.selectExpr("*", repeat).where("repeat = 1").drop("repeat")
+
+
+def _numbered_sets(described: DataFrame) -> DataFrame:
+    """Each distinct set with its ``count`` of copies, the key of one of them, and a ``set_id``."""
+    return materialize(
+        described.selectExpr("digest", "n_shingles", *ROW_KEY)
+        .groupBy("digest", "n_shingles")
+        .agg(*exprs("count(*) AS count", "min(struct(id, text_hash)) AS original"))
+        .select("digest", "n_shingles", "count", "original.*")
+        .repartition(shuffle_partitions(described), "id", "text_hash")
+        .sortWithinPartitions("id", "text_hash")
+        .withColumn("set_id", F.monotonically_increasing_id())
+    )
 
 
-def _sets(texts: pa.Array, words: int) -> _Sets:
-    """The whole shingle set of each text; a short text is padded to make its one shingle."""
+def _sets(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
+    """The texts' whole sets end to end, and their sizes; a short text is padded to one shingle."""
     spelled, n_words = split_words(texts, lower=True)
     slots = np.where(n_words > 0, np.maximum(n_words, words), 0)
     firsts = bounds_of(slots)
@@ -112,13 +119,12 @@ def _sets(texts: pa.Array, words: int) -> _Sets:
     keyed.sort()
     keyed = keyed[run_starts(keyed)]
     sizes = np.bincount((keyed >> HASH_BITS).view(np.int64), minlength=len(texts))
-    shingles = keyed & np.uint64(2**HASH_BITS - 1)
-    return _Sets(_digests(shingles, sizes), sizes, shingles)
+    return keyed & np.uint64(2**HASH_BITS - 1), sizes
 
 
 def _digests(shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    halves = [stretch_sums(scrambled(values), sizes) for values in (shingles, ~shingles)]
-    return np.array(halves).view(np.int64)
+    """Two unrelated 64-bit sums for each set."""
+    return np.stack([stretch_sums(scrambled(x), sizes) for x in (shingles, ~shingles)], axis=1)
 
 
 def _census(batches: Batches, words: int) -> Iterator[pa.RecordBatch]:
@@ -129,15 +135,17 @@ def _census(batches: Batches, words: int) -> Iterator[pa.RecordBatch]:
         return pa.ListArray.from_arrays([0, len(items)], items)
 
     for batch in slices(batches, "text", _SLICE_BYTES):
-        sets = _sets(batch["text"], words)
-        shingles, counts = np.unique(sets.distinct().shingles.view(np.int64), return_counts=True)
+        shingles, sizes = _sets(batch["text"], words)
+        digests = _digests(shingles, sizes)
+        first = np.unique(digests, axis=0, return_index=True)[1]
+        once = shingles[ranges(bounds_of(sizes)[first], sizes[first])]
+        shingles, counts = np.unique(once.view(np.int64), return_counts=True)
         often = counts >= _FREQUENT_IN_SLICE
         documents = one_list(
             doc_id=batch["doc_id"],
             text_hash=batch["text_hash"],
-            n_shingles=sets.sizes,
-            set_id=sets.digests[0],
-            other_id=sets.digests[1],
+            n_shingles=sizes,
+            digest=binaries(digests, np.arange(len(batch) + 1)),
         )
         frequent = one_list(shingle=shingles[often], count=counts[often])
         yield pa.record_batch({"documents": documents, "frequent": frequent})
@@ -155,39 +163,26 @@ def _records(buckets: np.ndarray, sets: np.ndarray, shingles: np.ndarray) -> pa.
     return pa.table({"bucket": buckets, "set_id": sets, "shingle": shingles})
 
 
-def _post(
-    batches: Batches, words: int, clashing: list[int], frequent: tuple, n_buckets: int
-) -> Iterator[pa.Table]:
+def _post(batches: Batches, words: int, frequent: tuple, n_buckets: int) -> Iterator[pa.Table]:
     """Send each shingle to its bucket; a frequent one is salted with its set."""
     for batch in slices(batches, "text", _SLICE_BYTES):
-        (first, second), sizes, shingles = _sets(batch["text"], words).distinct()
-        sets = np.repeat(np.where(np.isin(first, clashing), second, first), sizes)
+        shingles, sizes = _sets(batch["text"], words)
+        sets = np.repeat(batch["set_id"].to_numpy(), sizes)
         salted = pc.is_in(shingles, pa.array(frequent[0])).to_numpy(zero_copy_only=False)
         yield _records((shingles + sets.view(np.uint64) * salted) % n_buckets, sets, shingles)
 
 
-def _without_repeats(postings: pa.Table) -> pa.Table:
-    """The distinct postings by shingle; copies of a text in different slices repeat them."""
-    order = np.argsort(postings["shingle"].to_numpy())
-    sets, shingles = (column.to_numpy()[order] for column in postings.columns)
-    lengths = run_lengths(run_starts(shingles), len(order))
-    several = np.repeat(lengths > 1, lengths).nonzero()[0]
-    sets[several] = sets[several[np.lexsort((sets[several], shingles[several]))]]
-    first = np.append(True, (shingles[1:] != shingles[:-1]) | (sets[1:] != sets[:-1]))
-    return pa.table({"set_id": sets[first], "shingle": shingles[first]})
-
-
 def _keep_shared(batches: Batches, frequent: tuple, n_buckets: int) -> Iterator[pa.Table]:
     """Send each bucket's shared shingles, ranked by frequency, on to the buckets of their sets."""
     for bucket in each_bucket(batches):
-        postings = reduced(bucket.portions, _without_repeats)
-        sets, shingles = (column.to_numpy() for column in postings.columns)
-        lengths = run_lengths(run_starts(shingles), len(shingles))
-        frequency = np.repeat(lengths, lengths)
+        sets, shingles = (column.to_numpy() for column in pa.concat_tables(bucket.portions).columns)
+        order, frequency = np.argsort(shingles), np.empty(len(shingles), np.int64)
+        lengths = run_lengths(run_starts(shingles[order]), len(order))
+        frequency[order] = np.repeat(lengths, lengths)
         known = pc.index_in(shingles, pa.array(frequent[0])).fill_null(-1).to_numpy()
         frequency[known >= 0] = frequent[1][known[known >= 0]]
         kept = (frequency > 1).nonzero()[0]
-        kept = kept[np.argsort(sets[kept])]
+        kept = kept[np.argsort(sets[kept], kind="stable")]
         ranks = (np.log2(frequency[kept]) * RANK_SCALE + 0.5).astype(np.uint64)
         yield _records(sets[kept] % n_buckets, sets[kept], ranks << HASH_BITS | shingles[kept])
 

@@ -125,7 +125,7 @@ def test_templated_pages_travel_once_per_block_and_lose_no_link(spark, monkeypat
 
 def test_sets_stay_apart_if_half_their_digests_agree_and_over_many_buckets(spark, monkeypatch):
     digests = shingling._digests
-    monkeypatch.setattr(shingling, "_digests", lambda *sets: digests(*sets) & [[63], [-1]])
+    monkeypatch.setattr(shingling, "_digests", lambda *sets: digests(*sets) >> np.uint64([58, 0]))
     monkeypatch.setattr(shingling, "POSTINGS_PER_BUCKET", 500)
     monkeypatch.setattr(parcels, "FAN_OUT", 8)
     texts = [text for _, text in corpus()[:400]]
