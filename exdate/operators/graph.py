@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
 from exdate.functions.expressions import exprs
@@ -9,15 +11,18 @@ from exdate.operators.skew import join_totals
 from exdate.session import checkpoint
 
 
-def component_roots(edges: DataFrame) -> DataFrame:
+def component_roots(
+    edges: DataFrame, store: Callable[[DataFrame], DataFrame] = checkpoint
+) -> DataFrame:
     """Map each ``node`` to its component's smallest node, the ``root``; roots get no row.
 
     ``edges`` has the columns ``low`` and ``high``, with ``low < high``. The number of passes
-    grows with the logarithm of a chain's length, and the number of edges never grows.
+    grows with the logarithm of a chain's length, and the number of edges never grows. ``store``
+    keeps the edges between passes.
     """
     edges = edges.select("low", "high")
     while True:
-        edges = checkpoint(_small_star(_large_star(edges)))
+        edges = store(_small_star(_large_star(edges)))
         if _only_stars(edges):
             return edges.selectExpr("high AS node", "low AS root")
 
