@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from exdate.session import checkpoint
+from exdate.sources.filesystem import Folder
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _setting_lock = threading.Lock()
@@ -18,6 +19,7 @@ _setting_lock = threading.Lock()
 # A key or group is cut into parts of about this fraction of a shuffle partition's rows.
 _PARTS_PER_PARTITION = 4
 _MIN_ROWS_PER_SALT = 128
+_BYTES_PER_TASK = 4 << 20
 
 BROADCAST_ROWS = 100_000
 
@@ -36,6 +38,14 @@ def materialize(frame: DataFrame) -> DataFrame:
     return checkpoint(frame)
 
 
+def compacted(frame: DataFrame) -> DataFrame:
+    """``materialize``, to be read by no more tasks than its stored size or the cores call for."""
+    stored, spark = materialize(frame), frame.sparkSession
+    parent, _, name = stored._jdf.logicalPlan().rdd().getCheckpointFile().get().rpartition("/")
+    tasks = Folder(spark, parent).size_of(name) // _BYTES_PER_TASK
+    return stored.coalesce(max(tasks, spark.sparkContext.defaultParallelism))
+
+
 def shuffle_partitions(frame: DataFrame) -> int:
     """How many tasks the session gives a shuffle."""
     return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))

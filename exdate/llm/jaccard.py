@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 
 from exdate.functions.expressions import exprs, named
 from exdate.llm.buckets import bucket_count
-from exdate.llm.frames import attach, lookup, materialize, shuffle_partitions, unpacked
+from exdate.llm.frames import attach, compacted, lookup, shuffle_partitions, unpacked
 from exdate.llm.set_tiles import tile_forest, tile_links
 from exdate.llm.shingles import HASH_BITS, RANK_SCALE, ROW_KEY, shingle_sets, without_repeats
 from exdate.operators.graph import component_roots
@@ -76,7 +76,7 @@ def similarity_components(
     described, sets, boundary = _prepared(documents, words, percent, boundary)
     roots = _roots(_connect(sets, percent, boundary))
     alone = "xxhash64(doc_id, text_hash)"
-    members = materialize(
+    members = compacted(
         lookup(described, roots, "set_id", "doc_id", "left").withColumns(
             named(root=f"if(n_shingles = 0, {alone}, nvl(root, set_id))")
         )
@@ -98,7 +98,7 @@ def drop_near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80
     firsts = similarity_components(documents, words, percent).where("is_first").selectExpr(*ROW_KEY)
     rows = documents.selectExpr("struct(*) AS row", "doc_id", "xxhash64(text) AS text_hash")
     once = without_repeats(rows.selectExpr("row", *ROW_KEY))
-    return unpacked(once.join(materialize(firsts), ["id", "text_hash"], "left_semi"))
+    return unpacked(once.join(compacted(firsts), ["id", "text_hash"], "left_semi"))
 
 
 def cheapest_boundary(sets: DataFrame) -> int:
@@ -123,7 +123,7 @@ def _list_costs(sets: DataFrame, entries: str) -> dict[int, float]:
         .count()
         .selectExpr("size_class", f"count * ({ENTRY_COST}D + {meetings}) AS cost")
     )
-    return dict(materialize(costs.groupBy("size_class").sum("cost")).collect())
+    return dict(compacted(costs.groupBy("size_class").sum("cost")).collect())
 
 
 def _savings(scanning: dict[int, float], listing: dict[int, float]) -> list[tuple[float, int]]:
@@ -157,7 +157,7 @@ def _connect(sets: DataFrame, percent: int, boundary: int) -> DataFrame:
 
 
 def _roots(edges: DataFrame) -> DataFrame:
-    return component_roots(edges).withColumnRenamed("node", "set_id")
+    return component_roots(edges, compacted).withColumnRenamed("node", "set_id")
 
 
 def _shingle_entries(scans: str) -> str:
@@ -177,7 +177,7 @@ def _listed(sets: DataFrame, boundary: int, percent: int) -> DataFrame:
     heavy, near_heavy = f"size > {boundary}", f"100 * size > {percent}L * {boundary}"
     shingles = f"if({near_heavy}, {_shingle_entries(heavy)}, array())"
     ranks = f"total + shiftright(shingle, {HASH_BITS}) / {RANK_SCALE}"
-    return materialize(
+    return compacted(
         sets.selectExpr(
             "set_id",
             "size",
@@ -197,21 +197,21 @@ def _may_link(other: str, percent: int) -> str:
 def _crowd_roots(listed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The groups that result from trying each set against the best centre of its crowded lists."""
     entries = listed.selectExpr("set_id", "size", "centrality", "inline(entries)")
-    crowded = materialize(entries.groupBy("list").count().where(f"count > {CROWDED_LIST}"))
+    crowded = compacted(entries.groupBy("list").count().where(f"count > {CROWDED_LIST}"))
     if crowded.isEmpty():
         return listed.selectExpr("set_id", "set_id AS root").limit(0)
-    entries = materialize(attach(entries, crowded.select("list"), "list", "set_id"))
+    entries = compacted(attach(entries, crowded.select("list"), "list", "set_id"))
     centres = entries.groupBy("list").agg(
         *exprs("max(struct(centrality, set_id, size, reach)) AS centre")
     )
-    pairs = materialize(
+    pairs = compacted(
         lookup(entries, centres, "list", "set_id", counts=crowded)
         .where(f"set_id != centre.set_id AND {_may_link('centre', percent)}")
         .groupBy("set_id")
         .agg(*exprs("max(centre).set_id AS centre"))
     )
     others = sets.selectExpr("set_id AS centre", "struct(size, shared) AS other")
-    crowds = materialize(pairs.groupBy("centre").count())
+    crowds = compacted(pairs.groupBy("centre").count())
     others = attach(others, crowds, "centre", "centre")
     links = (
         lookup(attach(sets, pairs, "set_id", "set_id"), others, "centre", "set_id", counts=crowds)
@@ -219,7 +219,7 @@ def _crowd_roots(listed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         .where(f"100L * common >= {percent} * (size + other.size - common)")
         .selectExpr("least(set_id, centre) AS low", "greatest(set_id, centre) AS high")
     )
-    return _roots(materialize(links))
+    return _roots(compacted(links))
 
 
 def _join(
@@ -231,7 +231,7 @@ def _join(
 ) -> DataFrame:
     """Apply ``verify`` to every tile: the sets of two blocks that may link across them."""
     tile = ["least(block, other_block) AS low_block", "greatest(block, other_block) AS high_block"]
-    return materialize(
+    return compacted(
         _visits(_blocked(listed), percent)
         .join(sets.drop("prefix"), "set_id")
         .selectExpr("*", *tile)
@@ -243,14 +243,14 @@ def _join(
 
 def _blocked(listed: DataFrame) -> DataFrame:
     """Add each set's ``block``. Light anchors share blocks, and a heavy one has several."""
-    anchors = materialize(listed.groupBy("anchor").agg(*exprs("sum(weight) AS load")))
+    anchors = compacted(listed.groupBy("anchor").agg(*exprs("sum(weight) AS load")))
     total = anchors.selectExpr("nvl(sum(load), 0)").first()[0]
     shared = f"pmod(xxhash64(anchor), {bucket_count(listed, total, BLOCK_WEIGHT // 2)})"
     own = f"xxhash64(anchor, pmod(xxhash64(set_id), ceil(load / {BLOCK_WEIGHT})))"
     heavy = anchors.where(f"load > {BLOCK_WEIGHT // 8}")
     blocked = attach(listed, heavy, "anchor", "set_id", "left")
     block = f"nvl2(load, {own}, {shared}) AS block"
-    return materialize(blocked.selectExpr("set_id", "size", "root", block, "entries"))
+    return compacted(blocked.selectExpr("set_id", "size", "root", block, "entries"))
 
 
 def _visits(blocked: DataFrame, percent: int) -> DataFrame:
@@ -261,19 +261,19 @@ def _visits(blocked: DataFrame, percent: int) -> DataFrame:
     bounds = "struct(min(size) AS size, max(reach) AS reach)"
     totals = ["sum(n) AS count", "count(*) AS n_roots"]
     entries = blocked.selectExpr("* EXCEPT (entries)", "inline(entries)")
-    mixed = materialize(
+    mixed = compacted(
         entries.groupBy("list", "root")
         .agg(*exprs("count(*) AS n", "min(size) AS size", "max(reach) AS reach"))
         .groupBy("list")
         .agg(*exprs("max_by(root, n) AS main_root", f"{bounds} AS best", *totals))
         .where("n_roots > 1")
     )
-    live = materialize(
+    live = compacted(
         lookup(entries, mixed, "list", "set_id", counts=mixed)
         .where(_may_link("best", percent))
         .selectExpr(*entries.columns, "root = main_root AS is_main")
     )
-    offers = materialize(
+    offers = compacted(
         live.groupBy("list", "block", "is_main")
         .agg(*exprs(f"{bounds} AS best", "bool_or(scans) AS scanned", "count(*) AS n"))
         .selectExpr("*", "explode(if(is_main, array(false), array(false, true))) AS to_main")

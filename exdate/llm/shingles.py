@@ -28,7 +28,7 @@ from exdate.llm.arrays import (
     stretch_sums,
 )
 from exdate.llm.buckets import bucket_count
-from exdate.llm.frames import lookup, materialize, shuffle_partitions
+from exdate.llm.frames import compacted, lookup, shuffle_partitions
 from exdate.llm.parcels import Batches, deliver, each_bucket, send
 from exdate.llm.words import split_words, word_hashes
 from exdate.session import ship_by_value
@@ -63,7 +63,7 @@ def shingle_sets(documents: DataFrame, words: int, percent: int) -> tuple[DataFr
     texts = documents.selectExpr(
         "bigint(doc_id) AS doc_id", "xxhash64(text) AS text_hash", "binary(text) AS text"
     )
-    census = materialize(texts.mapInArrow(partial(_census, words=words), _CENSUS))
+    census = compacted(texts.mapInArrow(partial(_census, words=words), _CENSUS))
     described = census.selectExpr("inline(documents)")
     distinct = _numbered_sets(described)
 
@@ -80,7 +80,7 @@ def shingle_sets(documents: DataFrame, words: int, percent: int) -> tuple[DataFr
         partial(_assemble, percent=percent), "set_id BIGINT, size BIGINT, shared ARRAY<BIGINT>"
     )
     members = lookup(described, distinct["digest", "set_id"], "digest", "doc_id", counts=distinct)
-    return materialize(members.drop("digest")), materialize(sets)
+    return compacted(members.drop("digest")), compacted(sets)
 
 
 def without_repeats(rows: DataFrame) -> DataFrame:
@@ -91,7 +91,7 @@ def without_repeats(rows: DataFrame) -> DataFrame:
 
 def _numbered_sets(described: DataFrame) -> DataFrame:
     """Each distinct set with its ``count`` of copies, the key of one of them, and a ``set_id``."""
-    return materialize(
+    return compacted(
         described.selectExpr("digest", "n_shingles", *ROW_KEY)
         .groupBy("digest", "n_shingles")
         .agg(*exprs("count(*) AS count", "min(struct(id, text_hash)) AS original"))
