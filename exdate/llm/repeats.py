@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame
 
 from exdate.functions.expressions import exprs
 from exdate.llm.arrays import binaries, bounds_of, flat_bytes, ranges, run_starts, slices
-from exdate.llm.frames import lookup, materialize
+from exdate.llm.buckets import bucket_count
+from exdate.llm.frames import lookup, materialize, shuffle_partitions
 from exdate.llm.segments import TEXT_KEY, shared_segments
 from exdate.llm.suffix_array import suffix_arrays
 from exdate.session import ship_by_value
@@ -70,9 +71,11 @@ def _repeated_spans(
     families = materialize(segments.groupBy("anchor").count().where("count > 1"))
     crowded = f"count > {max_family}" if anchors[1:] else "false"
     related = materialize(lookup(segments, families, "anchor", "text_id", counts=families))
+    small = related.where(f"NOT {crowded}")
+    # Sorting costs far more than its bytes suggest, so adaptive execution must not merge the tasks.
+    batches = bucket_count(small, small.selectExpr("nvl(sum(n_bytes), 0)").first()[0], _SORT_BYTES)
     found = (
-        related.where(f"NOT {crowded}")
-        .repartition("anchor")
+        small.repartition(min(batches, shuffle_partitions(small)), "anchor")
         .sortWithinPartitions("count", "anchor")
         .select("anchor", "text_id", "bytes")
         .mapInArrow(
