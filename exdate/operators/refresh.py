@@ -31,7 +31,13 @@ def latest_fetches(fetches: DataFrame) -> DataFrame:
 def latest_downloads(fetches: DataFrame, feed: DataFrame) -> DataFrame:
     """The rows of each ticker's latest fetch. A failed one gives none, even if it left some."""
     succeeded = latest_fetches(fetches).where("fetch_ok").select("ticker", "fetch_id")
-    return columns.set_aside(null_non_finite(feed), "ticker").join(succeeded, "fetch_id")
+    return _rows_of(succeeded, null_non_finite(feed))
+
+
+@columns.working_columns("_salt")
+def _rows_of(fetches: DataFrame, feed: DataFrame) -> DataFrame:
+    """The rows of those fetches, with the fetch's columns; many tasks share a runaway download."""
+    return salted_join(columns.set_aside(feed, "ticker"), fetches, ["fetch_id"], BLOCK)
 
 
 def union_actions(downloads: DataFrame, history: DataFrame) -> DataFrame:
@@ -112,7 +118,7 @@ def apply_all_downloads(history: DataFrame, fetches: DataFrame, feed: DataFrame)
     succeeded = fetches.where("fetch_ok").selectExpr(
         "ticker", "fetch_id", "struct(fetched_at, fetch_id) AS fetched"
     )
-    downloads = columns.set_aside(feed, "ticker").join(succeeded, "fetch_id")
+    downloads = _rows_of(succeeded, feed)
     # Sources sort from old to new; the stored history was never fetched, and null sorts first.
     stacked = checkpoint(union_actions(downloads, history)).selectExpr(
         "* EXCEPT (source, fetched)", "struct(fetched) AS source"

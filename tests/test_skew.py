@@ -18,6 +18,7 @@ from exdate.operators.copies import copied_series_groups
 from exdate.operators.graph import component_roots
 from exdate.operators.ledger import price_ledger
 from exdate.operators.market import list_indices
+from exdate.operators.refresh import latest_downloads
 from exdate.operators.skew import matching_pairs
 from exdate.operators.versions import close_versions
 from exdate.plans import catalog
@@ -93,6 +94,24 @@ def test_histories_gathered_bar_by_bar_give_the_same_results(messy, monkeypatch,
     assert_same_table(result.toArrow(), stated(messy.folder, name))
 
 
+def test_a_runaway_download_is_spread_without_adaptive_execution(spark):
+    session, count = spark.newSession(), 90 * BLOCK_SIZE
+    session.conf.set("spark.sql.shuffle.partitions", "12")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    fetches = session.range(50).selectExpr(
+        "id AS fetch_id", "string(id) AS ticker", "id AS fetched_at", "id != 7 AS fetch_ok"
+    )
+    feed = session.range(count).selectExpr(
+        f"if(id < {count // 3}, 0, 1 + id % 40) AS fetch_id", "id AS seq", "-id AS _salt"
+    )
+    rows = latest_downloads(fetches, feed).selectExpr("*", "spark_partition_id() task").toPandas()
+    assert sorted(rows.seq) == [n for n in range(count) if n < count // 3 or n % 40 != 6]
+    assert rows["_salt"].equals(-rows.seq) and rows.fetch_id.equals(rows.ticker.astype("int64"))
+    hot = rows.query("ticker == '0'").groupby("task").size()
+    assert hot.max() < hot.sum() / 3
+
+
 def test_versions_found_minute_by_minute_join_up(messy):
     versions = close_versions(messy.deliveries)
     assert_same_table(versions.toArrow(), stated(messy.folder, "bar_close_versions"))
