@@ -17,18 +17,16 @@ def audit_tickers(
     tickers: Tickers = None,
     tolerance: float = TOLERANCE,
     match: Matching = "exact",
-    raw: DataFrame | None = None,
 ) -> DataFrame:
     """The findings for the requested tickers that have all three price series.
 
     However many are requested, the three series and the actions are cut down to them before the
-    first shuffle. ``raw`` stands in for the raw deliveries, if just their current bars are at hand.
+    first shuffle.
     """
     series, wanted = market.price_series, request(market.spark, tickers)
     if wanted is not None:
         series, actions = map(wanted.prune, series), wanted.prune(actions)
-    deliveries, hfq, qfq = series
-    aligned = align_series(deliveries if raw is None else raw, hfq, qfq)
+    aligned = align_series(*series)
     audited = aligned if wanted is None else wanted.settle(aligned)
     return audit_actions(audited, actions, tolerance, match)
 

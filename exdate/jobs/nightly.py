@@ -13,6 +13,7 @@ from exdate.jobs.catch_up import catch_up
 from exdate.jobs.refresh import merge_new_fetches
 from exdate.operators.refresh import fetch_outcomes
 from exdate.operators.selection import request
+from exdate.session import side_by_side
 from exdate.sources.store import StoredTable
 from exdate.sources.tables import Market
 
@@ -23,17 +24,24 @@ def run_nightly(market: Market, tickers: DataFrame | Collection[str], out_dir: s
     The tables tell where a stopped run got to, so it is resumed by starting again, at any time.
     No download is ever merged twice. The adjusted bars follow whatever has changed in the
     deliveries, the histories or the request since they were stored, and the audit is always redone.
+    Both need only the stored history, so they run side by side, and one may fail without the other.
     """
 
     def table(name: str) -> StoredTable:
         return StoredTable(market.spark, f"{out_dir}/{name}")
 
-    history = merge_new_fetches(table("action_history"), table("merged_fetches"), market)
-    requested = request(market.spark, tickers)
-    adjusted = catch_up(table("adjusted_bars"), table("adjusted_from"), market, history, requested)
-    audited = audit_tickers(market, history, requested, raw=adjusted)
-    findings = table("audit_findings").replace(audited)
-    log = store_findings(table("audit_log"), findings, market.audit_log)
+    def refresh() -> DataFrame:
+        return merge_new_fetches(table("action_history"), table("merged_fetches"), market)
+
+    def adjust() -> DataFrame:
+        return catch_up(table("adjusted_bars"), table("adjusted_from"), market, history, requested)
+
+    def audit() -> tuple[DataFrame, DataFrame]:
+        found = table("audit_findings").replace(audit_tickers(market, history, requested))
+        return found, store_findings(table("audit_log"), found, market.audit_log)
+
+    history, requested = side_by_side(market.spark, refresh, lambda: request(market.spark, tickers))
+    adjusted, (findings, log) = side_by_side(market.spark, adjust, audit)
 
     n_missing = f"bigint(size({list_entries('missing_dates')})) AS n_missing"
     facts = [

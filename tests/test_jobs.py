@@ -134,6 +134,23 @@ def test_bars_that_land_after_a_stop_reach_the_resumed_run(spark, table, tmp_pat
     assert table("action_history").version() == 1
 
 
+def test_a_failed_adjustment_leaves_the_audit_stored_and_is_made_up_for(
+    spark, table, tmp_path, monkeypatch
+):
+    prices = dict.fromkeys(PRICE_TABLES, BARS)
+    market = Market(spark, write_market(tmp_path / "data", **prices, local_actions=ACTIONS))
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(catch_up, "store_adjusted", lambda *_: 1 / 0)
+        run_nightly(market, ["a"], str(tmp_path / "out"))
+    assert not table("adjusted_bars").exists()
+    logged = table("audit_log").read().collect()
+    assert [row.ticker for row in logged] == ["a"]
+
+    report = run_nightly(market, ["a"], str(tmp_path / "out"))
+    assert_rows(report.select("ticker", "n_bars", "n_action_bars"), [("a", 3, 1)])
+    assert_rows(table("audit_log").read(), logged)
+
+
 def test_later_nights_redo_only_what_changed(spark, table, tmp_path, monkeypatch):
     folder, redone = tmp_path / "daily_bars.parquet", []
     market = Market(spark, str(tmp_path), all_columns=True)

@@ -1,11 +1,13 @@
-"""Where intermediate results go."""
+"""Where intermediate results go, and how independent steps overlap."""
 
+import time
+from threading import Barrier
 from types import SimpleNamespace
 from unittest.mock import Mock
 
 import pytest
 
-from exdate.session import output_folder, shared_folder
+from exdate.session import output_folder, shared_folder, side_by_side
 
 
 def session_without_checkpoints(master, settings):
@@ -30,3 +32,27 @@ def test_the_configured_folder_is_used():
 def test_a_cluster_never_gets_a_folder_on_one_machine(master):
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(session_without_checkpoints(master, {}))
+
+
+def test_steps_overlap_and_inherit_the_callers_pool(spark):
+    context, both_running = spark.sparkContext, Barrier(2, timeout=60)
+
+    def step(name):
+        context.setJobDescription(name)
+        both_running.wait()
+        return tuple(map(context.getLocalProperty, keys))
+
+    keys = ["spark.job.description", "spark.scheduler.pool"]
+    context.setLocalProperty("spark.scheduler.pool", "night")
+    try:
+        seen = side_by_side(spark, lambda: step("one"), lambda: step("other"))
+    finally:
+        context.setLocalProperty("spark.scheduler.pool", None)
+    assert seen == [("one", "night"), ("other", "night")]
+
+
+def test_a_failure_is_raised_once_the_other_steps_have_ended(spark):
+    ended = []
+    with pytest.raises(ZeroDivisionError):
+        side_by_side(spark, lambda: 1 / 0, lambda: ended.append(time.sleep(0.3)))
+    assert ended
