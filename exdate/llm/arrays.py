@@ -87,11 +87,12 @@ def distinct_rows(columns: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray
         span = int(column.max(initial=0)) + 1
         if (int(keys.max(initial=0)) + 1) * span >= 2**63:
             keys = distinct_rows([keys])[1]
-        keys = keys * span + column.astype(np.int64)
+        keys *= span
+        keys += column.astype(np.int64, copy=False)
     order = np.argsort(keys)
-    starts = run_starts(keys[order])
-    keys[order] = np.repeat(np.arange(len(starts)), run_lengths(starts, len(order)))
-    return order[starts], keys
+    begins = np.diff(keys.take(order), prepend=-1) != 0
+    keys[order] = np.cumsum(begins) - 1
+    return order.compress(begins), keys
 
 
 def scrambled(values: np.ndarray) -> np.ndarray:

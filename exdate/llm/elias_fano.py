@@ -11,7 +11,7 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 
-from exdate.llm.arrays import bounds_of, run_lengths
+from exdate.llm.arrays import bounds_of, run_lengths, run_starts
 from exdate.session import ship_by_value
 
 ship_by_value(__name__)
@@ -28,8 +28,7 @@ class EliasFano:
     def __init__(self, encoded: bytes | pa.Buffer) -> None:
         self.low_bits, n_words = np.frombuffer(encoded, "<i8", 2).tolist()
         self._highs = np.frombuffer(encoded, np.uint8, 8 * n_words, 16)
-        lows = np.frombuffer(encoded, np.uint8, offset=16 + 8 * n_words)
-        self._lows = np.ndarray(len(lows) - 7, "<i8", lows, strides=1)
+        self._lows = np.frombuffer(encoded, "<u8", offset=16 + 8 * n_words)
 
     @staticmethod
     def encode(values: np.ndarray) -> bytes:
@@ -47,24 +46,24 @@ class EliasFano:
         return content + bytes(8 + -len(content) % 8)
 
     def __getitem__(self, places: np.ndarray) -> np.ndarray:
-        return self._high_parts[places].astype(np.int64) << self.low_bits | self._low(places)
+        return self._high_parts.take(places).astype(np.int64) << self.low_bits | self._low(places)
 
     def successor(self, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The place of the first number that is at least each value, and whether it is equal."""
         high = np.minimum(values >> self.low_bits, len(self._firsts) - 2)
-        places, equal = self._firsts[high].astype(np.int64), np.zeros(len(values), bool)
-        sizes = self._firsts[1:][high] - places
-        asking = sizes.nonzero()[0]
-        sizes, low = sizes[asking], values[asking] & ((1 << self.low_bits) - 1)
+        places, equal = self._firsts.take(high).astype(np.int64), np.zeros(len(values), bool)
+        sizes = self._firsts[1:].take(high) - places
+        asking = (sizes > 0).nonzero()[0]
+        sizes, low = sizes.take(asking), values.take(asking) & ((1 << self.low_bits) - 1)
         while len(asking):
-            half, first = sizes >> 1, places[asking]
+            half, first = sizes >> 1, places.take(asking)
             found = self._low(first + half)
-            equal[asking[(found == low).nonzero()]] = True
+            equal[asking.compress(found == low)] = True
             above = found < low
             places[asking] = first + above * (half + 1)
             sizes = (sizes - above) >> 1
-            going = sizes.nonzero()[0]
-            asking, sizes, low = asking[going], sizes[going], low[going]
+            going = (sizes > 0).nonzero()[0]
+            asking, sizes, low = asking.take(going), sizes.take(going), low.take(going)
         return places, equal
 
     @cached_property
@@ -77,8 +76,15 @@ class EliasFano:
         return _unset_before(~self._highs)
 
     def _low(self, places: np.ndarray) -> np.ndarray:
-        bits = places * self.low_bits
-        return self._lows[bits >> 3] >> (bits & 7) & ((1 << self.low_bits) - 1)
+        """The low bits, from the two aligned words that they may span; unaligned reads are slow."""
+        if not self.low_bits:
+            return np.zeros_like(places)
+        bits = places * np.int64(self.low_bits)
+        words, shifts = bits >> 6, (bits & 63).view(np.uint64)
+        lows = self._lows.take(words) >> shifts
+        lows |= self._lows[1:].take(words) << (64 - shifts)
+        lows &= (1 << self.low_bits) - 1
+        return lows.view(np.int64)
 
 
 def _unset_before(octets: np.ndarray) -> np.ndarray:
@@ -109,11 +115,14 @@ class Level:
         """The node of each word below its parent, or -1 if there is none or the parent is -1."""
         differs = (np.diff(parents, prepend=-2) != 0) | (np.diff(words, prepend=-1) != 0)
         starts = differs.nonzero()[0]
-        nodes, alive = np.full(len(starts), -1), (parents[starts] >= 0).nonzero()[0]
-        parents, asked = parents[starts[alive]], words[starts[alive]]
-        base = self.words[self.pointers[parents]]
-        places, equal = self.words.successor(base + asked + 1)
-        nodes[alive] = np.where(equal & (places <= self.pointers[parents + 1]), places - 1, -1)
+        nodes, alive = np.full(len(starts), -1), (parents.take(starts) >= 0).nonzero()[0]
+        rows = starts.take(alive)
+        firsts = run_starts(parents.take(rows))
+        contexts, n_asked = parents.take(rows.take(firsts)), run_lengths(firsts, len(rows))
+        base = self.words[self.pointers[contexts]].repeat(n_asked)
+        last = self.pointers[contexts + 1].repeat(n_asked)
+        places, equal = self.words.successor(base + words.take(rows) + 1)
+        nodes[alive] = places * (equal & (places <= last)) - 1
         return np.repeat(nodes, run_lengths(starts, len(words)))
 
 

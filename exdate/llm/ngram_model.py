@@ -155,8 +155,10 @@ class _Block:
 
     def records(self, grams: Grams, routed: _Routed) -> pa.Table:
         """The distinct n-grams as word ids, addressed to their shards."""
-        ids = [self.ids[words[routed.distinct]] for words in grams]
-        return _as_table(ids, bucket=routed.shards[routed.distinct])
+        # Narrow ids are gathered faster, and need not be narrowed parcel by parcel.
+        narrow = self.ids if self.ids.max() >> 32 else self.ids.astype(np.uint32)
+        ids = [narrow.take(words.take(routed.distinct)) for words in grams]
+        return _as_table(ids, bucket=routed.shards.take(routed.distinct))
 
 
 class _Routed(NamedTuple):
@@ -323,7 +325,7 @@ def _combine(
                 shares[n - 1][crowded] = own_shares
 
         base = (block.counts + 1) / outcomes
-        probabilities = base[block.tokens]
+        probabilities = base.take(block.tokens)
         for n in range(layout.order - 1):
             # The n-gram that ends with a token is listed n tokens earlier, if its text has those.
             share, backoff = np.roll(shares[n], n), np.roll(backoffs[n], n)
@@ -331,10 +333,10 @@ def _combine(
             share[early], backoff[early] = IMPOSSIBLE, CERTAIN
             probabilities = PROBABILITIES.take(share) + PROBABILITIES.take(backoff) * probabilities
         total = partial(np.add.reduceat, indices=bounds_of(block.lengths)[:-1])
-        known = (block.counts > 0)[block.tokens]
+        known = (block.counts > 0).take(block.tokens)
         yield from (
             block.documents.append_column("n_known", [total(known, dtype=np.int64)])
-            .append_column("base_score", [total(np.log10(base)[block.tokens])])
+            .append_column("base_score", [total(np.log10(base).take(block.tokens))])
             .append_column("score", [total(np.log10(probabilities))])
             .to_batches()
         )

@@ -69,12 +69,12 @@ class Crowded:
         """
         word_keys = extended_key(0, ids)
         word_places = self.places(word_keys)
-        keys, found = word_keys[grams[0]], [word_places[grams[0]]]
+        keys, found = word_keys.take(grams[0]), [word_places.take(grams[0])]
         rows = (found[0] >= 0).nonzero()[0]
         for column in grams[1:]:
-            words = column[rows]
-            keys[rows] = extended_key(keys[rows], ids[words])
-            rows = rows[(word_places[words] >= 0).nonzero()]
+            words = column.take(rows)
+            keys[rows] = extended_key(keys.take(rows), ids.take(words))
+            rows = rows.compress(word_places.take(words) >= 0)
             found.append(np.full(len(keys), -1, np.int32))
             found[-1][rows] = self.places(keys[rows])
             rows = rows[found[-1][rows] >= 0]
@@ -149,8 +149,8 @@ class Shard:
             parents = self._levels[0].children(np.zeros_like(first), first)
             for n, words in enumerate(later):
                 nodes = self._levels[n + 1].children(parents, words)
-                codes[part, n, 0] = np.where(nodes < 0, IMPOSSIBLE, self._shares[n][nodes])
-                codes[part, n, 1] = np.where(parents < 0, CERTAIN, self._backoffs[n][parents])
+                codes[part, n, 0] = np.where(nodes < 0, IMPOSSIBLE, self._shares[n].take(nodes))
+                codes[part, n, 1] = np.where(parents < 0, CERTAIN, self._backoffs[n].take(parents))
                 parents = nodes
         return codes
 
