@@ -10,6 +10,7 @@ import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from exdate.functions.expressions import exprs
 from exdate.llm.frames import attach, materialize, unpacked
@@ -21,7 +22,6 @@ DIMENSIONS = 64
 _SHORTEST_TERM = 4
 _SEED_ROWS = 400
 _STEPS = 6
-_BATCH_ROWS = 10_000
 
 
 def words_of(text: str) -> str:
@@ -54,9 +54,9 @@ def learn_topics(profiled: DataFrame, within: str = "lang", n_topics: int = 8) -
     """Add each row's ``topic``, a number below ``n_topics``, from its ``profile``.
 
     ``profiled`` is read several times, so it should be materialized and without the texts. Every
-    row takes part in the fit, a large table in several batches. Equal profiles ``within`` one value
-    of that column get equal topics, null being a value like any other, and ties go to the lower
-    number. A column called ``topic`` is replaced.
+    row takes part in every step of the fit. Equal profiles ``within`` one value of that column get
+    equal topics, null being a value like any other, and ties go to the lower number. A column
+    called ``topic`` is replaced.
     """
     grouped = profiled.selectExpr("struct(*) AS row", "profile", f"xxhash64({within}) AS kin")
     means = materialize(grouped.groupBy("kin").agg(*exprs(f"{_each('avg', 'profile')} AS mean")))
@@ -66,11 +66,9 @@ def learn_topics(profiled: DataFrame, within: str = "lang", n_topics: int = 8) -
             "row", f"{centred} AS point", f"{uniform('profile')} AS draw"
         )
     )
-    n_rows = points.count()
-    centres, n_batches = _seeds(points, n_rows, n_topics), min(n_rows // _BATCH_ROWS + 1, _STEPS)
-    for step in range(_STEPS):
-        batch = points.where(f"int(draw * {n_batches}) = {step % n_batches}")
-        assigned = batch.selectExpr(f"{_nearest(centres)} AS topic", "point")
+    centres = _seeds(points, n_topics)
+    for _ in range(_STEPS):
+        assigned = points.selectExpr(f"{_nearest(centres)} AS topic", "point")
         parts = assigned.selectExpr("topic", "posexplode(point)").groupBy("topic", "pos").sum("col")
         for topic, place, total in parts.collect():
             centres[topic][place] = total
@@ -98,15 +96,18 @@ def _normalised(vector: Sequence[float]) -> list[float]:
 
 
 def _nearest(centres: list[list[float]]) -> str:
-    places = constant(list(range(DIMENSIONS)), "ARRAY<INT>")
-    cosine = f"aggregate({places}, 0D, (_sum, _d) -> _sum + _centre[_d] * point[_d])"
-    cosines = f"transform({constant(centres, 'ARRAY<ARRAY<DOUBLE>>')}, _centre -> {cosine})"
-    return let(cosines, lambda found: f"int(array_position({found}, array_max({found}))) - 1")
+    def cosine(centre: list[float]) -> str:
+        return " + ".join(f"{value!r}D * double(point[{d}])" for d, value in enumerate(centre))
 
+    # Without lambdas Spark compiles this, and computes each repeated sum once.
+    cosines = ", ".join(map(cosine, centres))
+    return f"int(array_position(array({cosines}), greatest({cosines}, NULL))) - 1"
 
-def _seeds(points: DataFrame, n_rows: int, n_topics: int) -> list[list[float]]:
-    """Starting centres from a few hundred rows, each as unlike the earlier ones as can be."""
-    drawn = points.where(f"draw * {n_rows} < {_SEED_ROWS}").select("draw", "point").distinct()
+
+def _seeds(points: DataFrame, n_topics: int) -> list[list[float]]:
+    """Starting centres from the distinct points of lowest draw, as unlike each other as can be."""
+    lowest = points.select("draw").distinct().orderBy("draw").limit(_SEED_ROWS)
+    drawn = points.join(F.broadcast(lowest), "draw").select("draw", "point").distinct()
     candidates = [row.point for row in drawn.orderBy("draw", "point").take(_SEED_ROWS)]
     candidates = [point for point in candidates if math.hypot(*point) > 0.5] or [[0.0] * DIMENSIONS]
     seeds = candidates[:1]

@@ -60,3 +60,17 @@ def test_a_table_with_its_own_topics_keeps_them(spark):
     )
     chances = dict(flattened_mix(documents).select("topic", "probability").distinct().collect())
     assert chances["true"] / chances["false"] == pytest.approx(4**0.3)
+
+
+def test_topics_do_not_depend_on_the_size_of_the_table(spark):
+    rng = random.Random(4)
+    rows = [(n, prose(rng, 60)) for n in range(300)]
+    documents = profiled(frame(spark, rows)).selectExpr("*", "'en' AS lang")
+
+    def topics(copies):
+        repeated = documents.selectExpr("*", f"explode(sequence(1, {copies})) AS copy")
+        return set(learn_topics(repeated).select("doc_id", "topic").distinct().collect())
+
+    once = topics(1)
+    assert len({topic for _, topic in once}) == 8
+    assert topics(40) == once
