@@ -105,3 +105,17 @@ def test_packing_places_null_blank_long_and_repeated_rows(spark, odd_documents):
     assert [piece.length for piece in pieces if piece.doc_id in (-1, -2, -3)] == [1, 1, 1]
     *whole, _ = sorted((piece.piece, piece.length) for piece in pieces if piece.doc_id == -4)
     assert {length for _, length in whole} == {4096}
+
+
+def test_the_mix_keeps_the_same_documents_however_often_the_table_is_repeated(spark):
+    rng = random.Random(13)
+    rows = [(n, prose(rng, 40), "en", "web") for n in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id LONG, text STRING, lang STRING, source STRING")
+
+    def kept(copies):
+        repeated = docs.selectExpr("*", f"explode(sequence(1, {copies})) AS copy")
+        return set(corpus_pipeline.mix_sources(spark, repeated, "").select("doc_id").collect())
+
+    once = kept(1)
+    assert 100 < len(once) < 200
+    assert kept(40) == once
