@@ -45,7 +45,8 @@ def load_deliveries(table: StoredTable, deliveries: DataFrame, actions: DataFram
 def changes_by(table: StoredTable, deliveries: DataFrame, actions: DataFrame) -> DataFrame:
     """The rows that ``deliveries`` would add or change, from the quarters that they reach into."""
     read = table.by_quarter("trade_date").read_dates
-    needed = rows_from_anchors(read, trading_bounds(deliveries), "close_price IS NOT NULL")
+    bounds = trading_bounds(deliveries)
+    needed = rows_from_anchors(read, bounds, lambda bars: bars.where("close_price IS NOT NULL"))
     return absorb_deliveries(needed, deliveries, actions)
 
 

@@ -6,27 +6,39 @@ from collections.abc import Callable
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from exdate.operators.bars import BAR_KEY
-from exdate.operators.selection import request
+from exdate.operators.selection import per_ticker, request
+from exdate.session import checkpoint
+from exdate.sources.store import Filter
 
 # Long enough to reach back over any holiday.
 LOOKBACK = timedelta(days=14)
 
 
 def rows_from_anchors(
-    read: Callable[[date, date], DataFrame], bounds: DataFrame, is_anchor: str
+    read: Callable[[date, date, Filter], DataFrame], bounds: DataFrame, anchors_in: Filter
 ) -> DataFrame:
     """Stored rows that reach back to an anchor before each ticker's ``first_date`` in ``bounds``.
 
-    ``read`` gives the rows from one date through another. Nearly every ticker has an anchor in the
-    days just before the batch. Only the others, such as those back from a suspension, are looked
-    up in the rest of the table, and come with their whole history.
+    ``read`` is a table's ``read_dates``, and ``anchors_in`` finds the anchors in some whole days of
+    its rows. Nearly every ticker has one in the days just before its own first date, so one
+    ticker's late bar does not bring in the others' past. Only the rest, such as those back from a
+    suspension, come with their whole history.
     """
-    (earliest,) = bounds.selectExpr("min(first_date)").first()
+    starts = checkpoint(bounds.select("ticker", "first_date"))
+    n_tickers, earliest = starts.selectExpr("count(*)", "min(first_date)").first()
     split = max(earliest or date.max, date.min + LOOKBACK) - LOOKBACK
-    recent = read(split + timedelta(days=1), date.max)
-    anchors = recent.where(is_anchor).select(*BAR_KEY)
-    anchored = anchors.join(bounds, "ticker").where("trade_date < first_date")
-    adrift = request(bounds.sparkSession, bounds.join(anchored, "ticker", "left_anti"))
-    return recent.unionByName(adrift.select(read(date.min, split))) if adrift.count else recent
+    lead = "datediff(starts.first_date, rows.trade_date)"
+
+    def recent_where(facts: DataFrame, condition: str) -> DataFrame:
+        on = F.expr(f"rows.ticker = starts.ticker AND ({condition})")
+        wanted, since = per_ticker(facts, n_tickers).alias("starts"), split + timedelta(days=1)
+        return read(since, date.max, lambda rows: rows.alias("rows").join(wanted, on, "left_semi"))
+
+    lead_in = recent_where(starts, f"{lead} > 0 AND {lead} < {LOOKBACK.days}")
+    anchored = anchors_in(lead_in).selectExpr("ticker", "true AS anchored").distinct()
+    marked = checkpoint(starts.join(anchored, "ticker", "left"))
+    needed = recent_where(marked, f"starts.anchored IS NULL OR {lead} < {LOOKBACK.days}")
+    adrift = request(bounds.sparkSession, marked.where("anchored IS NULL"))
+    return needed.unionByName(read(date.min, split, adrift.select)) if adrift.count else needed

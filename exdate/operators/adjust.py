@@ -22,13 +22,16 @@ from exdate.operators.bars import current_bars, prior_close
 from exdate.operators.columns import restored, set_aside, working_columns
 from exdate.operators.landing import attach_actions
 from exdate.operators.selection import Tickers, request, requested_bars
+from exdate.operators.sizing import tasks_for_files
 
 # What adjusting adds to a bar.
 DERIVED_COLUMNS = ["ordinal", "n_actions", "prior_close", "prev_close", "true_pct", "adj_factor"]
 
 
 @working_columns("actions", "plain_pct")
-def adjust_prices(bars: DataFrame, actions: DataFrame, totals: Totals | None = None) -> DataFrame:
+def adjust_prices(
+    bars: DataFrame, actions: DataFrame, totals: Totals | None = None, tasks: int | None = None
+) -> DataFrame:
     """Add ``DERIVED_COLUMNS`` to bars that are unique by ticker and date; other columns stay.
 
     ``prior_close`` is the previous bar's close and ``prev_close`` the same net of the actions
@@ -36,8 +39,8 @@ def adjust_prices(bars: DataFrame, actions: DataFrame, totals: Totals | None = N
     that return as a one-day multiple. A first bar takes the vendor's ``vendor_pct``, unless an
     action lands on it: there is no close to restate then, and all three are null.
 
-    A column of the bars that has one of those names is kept as ``input_<name>``. ``totals`` is
-    passed on to ``attach_actions``.
+    A column of the bars that has one of those names is kept as ``input_<name>``. ``totals`` and
+    ``tasks`` are passed on to ``attach_actions``.
     """
     plain_pct = seed_first_return(
         f"{simple_return('close_price', BY_ORDINAL)} * 100", "vendor_pct", BY_ORDINAL
@@ -45,7 +48,7 @@ def adjust_prices(bars: DataFrame, actions: DataFrame, totals: Totals | None = N
     true_pct = finite(f"if(n_actions > 0, {true_return('close_price', 'prev_close')}, plain_pct)")
     windows = [prior_close(BY_ORDINAL), f"{plain_pct} AS plain_pct"]
     return (
-        attach_actions(set_aside(bars, *DERIVED_COLUMNS), actions, totals, windows)
+        attach_actions(set_aside(bars, *DERIVED_COLUMNS), actions, totals, windows, tasks)
         .selectExpr("*", f"{fold_actions('prior_close', 'actions')} AS prev_close")
         .selectExpr("*", f"{true_pct} AS true_pct")
         .selectExpr("*", f"{adjustment_factor('true_pct')} AS adj_factor")
@@ -56,7 +59,10 @@ def adjust_requested(deliveries: DataFrame, actions: DataFrame, tickers: Tickers
     """Adjust the current bars of the given tickers, or of all; no others' rows are shuffled."""
     wanted = request(deliveries.sparkSession, tickers)
     bars = requested_bars(deliveries, wanted)
-    return adjust_prices(bars, actions if wanted is None else wanted.prune(actions))
+    if wanted is None:
+        return adjust_prices(bars, actions)
+    tasks = min(tasks_for_files(bars), wanted.count)
+    return adjust_prices(bars, wanted.prune(actions), tasks=tasks)
 
 
 def unadjusted(adjusted: DataFrame) -> DataFrame:

@@ -10,25 +10,32 @@ from pyspark.sql import DataFrame
 
 from exdate.functions.expressions import exprs, named
 from exdate.functions.numbers import differs
-from exdate.functions.windows import BY_ORDINAL, SO_FAR
+from exdate.functions.windows import BY_ORDINAL, SO_FAR, WHOLE
 from exdate.operators.adjust import DERIVED_COLUMNS, adjust_prices, unadjusted
-from exdate.operators.bars import BAR_KEY, LATEST_FIRST, current_bars, trading_bounds
+from exdate.operators.bars import BAR_KEY, LATEST_FIRST, current_bars, null_non_finite
 from exdate.operators.columns import set_aside, stacked, working_columns
 from exdate.operators.refresh import changed_tickers
-from exdate.operators.selection import request
+from exdate.operators.selection import per_ticker, request
+from exdate.operators.sizing import spread, tasks_for_files, tasks_for_rows
+from exdate.session import checkpoint
 
 # The delivery's id stands for all the columns that came with it.
 _STATE = f"struct(bar_id, close_price, {', '.join(DERIVED_COLUMNS)})"
 
+# A ticker with more deliveries in one load has them reduced day by day, all over the cluster.
+BUSY_DELIVERIES = 10_000
+
 
 def readjust(adjusted: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
     """The rows that change when the action history ``before`` gives way to ``after``."""
     affected = request(adjusted.sparkSession, changed_tickers(before, after))
     bars = _remembering(affected.select(adjusted))
-    return adjust_prices(bars, affected.prune(after)).where(f"{_STATE} IS DISTINCT FROM was")
+    tasks = min(tasks_for_files(bars), affected.count)
+    restated = adjust_prices(bars, affected.prune(after), tasks=tasks)
+    return restated.where(f"{_STATE} IS DISTINCT FROM was")
 
 
-@working_columns("anchor", "first_date", "recency")
+@working_columns("anchor", "recency")
 def absorb_deliveries(adjusted: DataFrame, deliveries: DataFrame, actions: DataFrame) -> DataFrame:
     """The rows that new, late and corrected ``deliveries`` add or change.
 
@@ -37,26 +44,29 @@ def absorb_deliveries(adjusted: DataFrame, deliveries: DataFrame, actions: DataF
     recomputes two bars per ticker, however long the history. ``actions`` must be those that
     ``adjusted`` was computed with; ``readjust`` handles a change in them.
     """
-    settled = "trade_date < first_date AND close_price IS NOT NULL"
-    anchors = (
-        adjusted.join(trading_bounds(deliveries), "ticker")
-        .groupBy("ticker")
-        .agg(*exprs(f"max(ordinal) FILTER (WHERE {settled}) AS anchor"))
-    )
+    dated = deliveries.where("trade_date IS NOT NULL")
+    measures = exprs("min(trade_date) AS first_date", "count(*) AS n_deliveries")
+    delivered = _detached(dated.groupBy("ticker").agg(*measures))
+    n_tickers, n_new = delivered.selectExpr("count(*)", "nvl(sum(n_deliveries), 0)").first()
+    tails = _detached(_tails(adjusted, per_ticker(delivered, n_tickers)))
+    (n_stored,) = tails.selectExpr("nvl(sum(newest - nvl(anchor, 0) + 1), 0)").first()
+    tasks = tasks_for_rows(n_new + n_stored)
+    anchors = per_ticker(tails.select("ticker", "anchor"), n_tickers)
     unsettled = adjusted.join(anchors, "ticker").where("anchor IS NULL OR ordinal >= anchor")
+    busy = request(dated.sparkSession, delivered.where(f"n_deliveries > {BUSY_DELIVERIES}"))
+    arrived = null_non_finite(busy.exclude(dated)).unionByName(current_bars(busy.select(dated)))
     bars = (
-        stacked(_remembering(unsettled), set_aside(current_bars(deliveries), "was"))
-        .repartition("ticker")
+        spread(stacked(_remembering(unsettled), set_aside(arrived, "was")), tasks, "ticker")
         .withColumns(
             named(
-                was=f"coalesce(was, lead(was) OVER ({LATEST_FIRST}))",
+                was=f"first(was) IGNORE NULLS OVER ({LATEST_FIRST} {WHOLE})",
                 recency=f"row_number() OVER ({LATEST_FIRST})",
             )
         )
         .where("recency = 1")
     )
     return (
-        adjust_prices(bars, actions)
+        adjust_prices(bars, actions, tasks=tasks)
         .withColumns(named(anchor=f"first(anchor) OVER ({BY_ORDINAL} {SO_FAR})"))
         .where("anchor IS NULL OR ordinal > 0")
         .withColumns(named(ordinal="ordinal + coalesce(anchor, 0)"))
@@ -91,6 +101,22 @@ def restatements(changes: DataFrame) -> DataFrame:
     )
 
 
+def _detached(facts: DataFrame) -> DataFrame:
+    """A checkpoint with columns of its own, so that it can be joined back to its source."""
+    return checkpoint(facts.toDF(*facts.columns))
+
+
+def _tails(adjusted: DataFrame, delivered: DataFrame) -> DataFrame:
+    """The ordinals of each delivered ticker's ``anchor`` and of its ``newest`` stored bar."""
+    settled = "trade_date < first_date AND close_price IS NOT NULL"
+    return (
+        adjusted.select(*BAR_KEY, "close_price", "ordinal")
+        .join(delivered, "ticker")
+        .groupBy("ticker")
+        .agg(*exprs(f"max(ordinal) FILTER (WHERE {settled}) AS anchor", "max(ordinal) AS newest"))
+    )
+
+
 def _remembering(adjusted: DataFrame) -> DataFrame:
     """The bars ready to be adjusted again, with their results so far in ``was``."""
     return unadjusted(set_aside(adjusted, "was").selectExpr("*", f"{_STATE} AS was"))

@@ -18,6 +18,7 @@ from exdate.operators.actions import ACTION, BLOCK, Totals, default_amounts, ex_
 from exdate.operators.bars import BAR_KEY, trading_bounds
 from exdate.operators.columns import working_columns
 from exdate.operators.selection import request
+from exdate.operators.sizing import spread, tasks_for_files
 from exdate.operators.skew import salted_join
 from exdate.session import checkpoint
 
@@ -96,13 +97,18 @@ def effective_dates(actions: DataFrame, bars: DataFrame) -> DataFrame:
 
 
 def attach_actions(
-    bars: DataFrame, actions: DataFrame, totals: Totals | None = None, windows: Sequence[str] = ()
+    bars: DataFrame,
+    actions: DataFrame,
+    totals: Totals | None = None,
+    windows: Sequence[str] = (),
+    tasks: int | None = None,
 ) -> DataFrame:
     """Give each bar its ``ordinal``, ``n_actions`` and the ordered array of its ``actions``.
 
     ``bars`` has one row per ticker and date. Each of ``totals`` names a column of ``actions``
     to aggregate onto the bar as well; it is null on a bar without actions. The bars are shuffled
-    once, by ticker, and not at all if they are partitioned that way already.
+    once, by ticker, and not at all if they are partitioned that way already. They go to as many
+    ``tasks`` as their files call for, unless the caller knows better.
 
     A long history never meets in its ticker's task. Only its ex-dates do, and the actions are then
     gathered bar by bar, all over the cluster. To fold them there too, ask for whatever the fold
@@ -110,24 +116,29 @@ def attach_actions(
     """
     carried = dict.fromkeys(["ticker", "ex_date", *(totals or ())])
     terms = default_amounts(actions).selectExpr(*carried, f"{ACTION} AS action")
-    return attach_terms(bars, terms, totals, windows)
+    return attach_terms(bars, terms, totals, windows, tasks)
 
 
 @working_columns("is_bar", "opening_date")
 def attach_terms(
-    bars: DataFrame, actions: DataFrame, totals: Totals | None = None, windows: Sequence[str] = ()
+    bars: DataFrame,
+    actions: DataFrame,
+    totals: Totals | None = None,
+    windows: Sequence[str] = (),
+    tasks: int | None = None,
 ) -> DataFrame:
     """``attach_actions`` for any kind of ``action``: a struct that sorts as it applies."""
     totals = {"n_actions": F.sum, **(totals or {})}
     actions = actions.where("ex_date IS NOT NULL").withColumns(named(n_actions="1L"))
+    tasks = tasks_for_files(bars) if tasks is None else tasks
 
     def in_timeline(bars: DataFrame, actions: DataFrame) -> DataFrame:
-        entries = _by_ex_date(actions.repartition("ticker"), "collect_list(action)", totals)
-        return _merged(bars, entries, totals).selectExpr("*", *windows)
+        entries = _by_ex_date(spread(actions, tasks, "ticker"), "collect_list(action)", totals)
+        return _merged(bars, entries, totals, tasks).selectExpr("*", *windows)
 
     def bar_by_bar(bars: DataFrame, actions: DataFrame) -> DataFrame:
         entries = _by_ex_date(actions, "array(first(ex_date))", totals)
-        placed = checkpoint(_merged(bars, entries, totals).selectExpr("*", *windows))
+        placed = checkpoint(_merged(bars, entries, totals, tasks).selectExpr("*", *windows))
         gathered = (
             placed.selectExpr(*BAR_KEY, "explode(actions) AS ex_date")
             .join(actions, ["ticker", "ex_date"])
@@ -153,7 +164,7 @@ def _by_ex_date(actions: DataFrame, payload: str, totals: Totals) -> DataFrame:
     return by_day.agg(*exprs(f"{payload} AS actions"), *combined)
 
 
-def _merged(bars: DataFrame, entries: DataFrame, totals: Totals) -> DataFrame:
+def _merged(bars: DataFrame, entries: DataFrame, totals: Totals, tasks: int) -> DataFrame:
     """Sort bars and entries into one timeline, and hand each entry to its bar."""
     timeline = bars.selectExpr("*", "true AS is_bar").unionByName(entries, allowMissingColumns=True)
     # Actions sort ahead of their day's bar, so they count as many earlier bars as the bar they
@@ -161,7 +172,8 @@ def _merged(bars: DataFrame, entries: DataFrame, totals: Totals) -> DataFrame:
     in_time = "PARTITION BY ticker ORDER BY trade_date, is_bar NULLS FIRST"
     same_bar = Window.partitionBy("ticker", "ordinal", "opening_date")
     return (
-        timeline.selectExpr("*", f"count(is_bar) OVER ({in_time} {BEFORE}) AS ordinal")
+        spread(timeline, tasks, "ticker")
+        .selectExpr("*", f"count(is_bar) OVER ({in_time} {BEFORE}) AS ordinal")
         .selectExpr("*", "CASE WHEN ordinal = 0 THEN trade_date END AS opening_date")
         .withColumns(
             {

@@ -23,6 +23,9 @@ from exdate.session import checkpoint
 # The most that is sent to every executor: a request's hash table, or else its Bloom filter.
 BROADCAST_BYTES = 16 << 20
 
+# A few dates or numbers per ticker are broadcast for up to so many tickers, which is some 32 MB.
+BROADCAST_TICKERS = 500_000
+
 # Parquet skips row groups by up to so many names, and by the range of any more.
 _NAMES_IN_SCAN = 64
 _HASH_ENTRY_BYTES = 64
@@ -135,6 +138,11 @@ def requested_bars(deliveries: DataFrame, tickers: Tickers) -> DataFrame:
     return wanted.settle(current_bars(wanted.prune(deliveries)))
 
 
+def per_ticker(facts: DataFrame, n_tickers: int) -> DataFrame:
+    """Mark one narrow row per ticker for broadcast, if they are few enough."""
+    return F.broadcast(facts) if n_tickers <= BROADCAST_TICKERS else facts
+
+
 def _named(spark: SparkSession, names: Collection[str]) -> Request:
     listed = texts(sorted(names))
     table = spark.sql(f"SELECT explode(CAST(array({listed}) AS ARRAY<STRING>)) AS ticker")

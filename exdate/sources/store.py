@@ -19,6 +19,7 @@ from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from exdate.functions.expressions import quoted
@@ -112,11 +113,13 @@ class StoredTable:
             return prune(default)
         return restored(self._rows(commit, prune=prune), *_OWN)
 
-    def read_dates(self, first: date = date.min, last: date = date.max) -> DataFrame:
+    def read_dates(
+        self, first: date = date.min, last: date = date.max, prune: Filter = _all_rows
+    ) -> DataFrame:
         """The current rows from one date through another; other quarters' files stay closed."""
         commit, span = self._latest(), f"DATE'{first}' AND DATE'{last}'"
         quarters = f"_quarter BETWEEN trunc(DATE'{first}', 'QUARTER') AND DATE'{last}'"
-        rows = restored(self._rows(commit, quarters), *_OWN)
+        rows = restored(self._rows(commit, quarters, prune), *_OWN)
         return rows.where(f"{quoted(self._dated_by)} BETWEEN {span}")
 
     def replace(self, rows: DataFrame, tag: str | None = None, **options: object) -> DataFrame:
@@ -165,14 +168,10 @@ class StoredTable:
     def _rows(
         self, commit: _Commit, quarters: str = "true", prune: Filter = _all_rows
     ) -> DataFrame:
-        base, *updates = commit.folders
-        if not (commit.key and updates):
+        if not commit.key or len(commit.folders) == 1:
             return prune(self._scan(commit, commit.folders, quarters))
-        # While the updated keys are few enough to broadcast, the base is not shuffled.
-        updated = prune(self._scan(commit, updates, quarters))
-        kept = prune(self._scan(commit, [base], quarters)).join(updated, commit.key, "left_anti")
-        changed = self._newest_updates(commit, quarters, prune).where("_removed IS NOT TRUE")
-        return changed.drop("_removed").unionByName(kept)
+        newest = self._newest(commit, commit.folders, quarters, prune)
+        return newest.where("_removed IS NOT TRUE").drop("_removed")
 
     def _write(
         self,
@@ -194,7 +193,7 @@ class StoredTable:
         written = rows.drop("_removed").schema
         earlier = [StructType.fromJson(latest.schema)] if kept else []
         schema = common_schema([*earlier, written]).jsonValue()
-        folder = self._write_folder(rows, dated_by, options)
+        folder = self._write_folder(rows, dated_by, options, gather=not keep)
         if key and kept and tag is None and schema == latest.schema and self._is_empty(folder):
             return latest
         schemas = {name: latest.schema_of(name) for name in kept}
@@ -220,17 +219,19 @@ class StoredTable:
         size_of = Folder(self.spark, self.path).size_of
         if sum(map(size_of, later)) > max(FOLD_SHARE * size_of(base), FOLD_BYTES):
             return [self._write_folder(self._rows(commit), commit.dated_by)]
-        merged = self._newest_updates(commit) if commit.key else self._scan(commit, later)
+        merged = self._newest(commit, later) if commit.key else self._scan(commit, later)
         return [base, self._write_folder(merged, commit.dated_by)]
 
     def _write_folder(
-        self, rows: DataFrame, dated_by: str | None, options: dict | None = None
+        self, rows: DataFrame, dated_by: str | None, options: dict | None = None, gather: bool = True
     ) -> str:
+        """Write a new folder. Batches need not ``gather``, since compacting them does it later."""
         name, writer = f"data-{uuid.uuid4().hex}", rows.write
         if dated_by:
             quarter = f"trunc({quoted(dated_by)}, 'QUARTER') AS _quarter"
+            dated = rows.selectExpr("*", quarter)
             # Rows come partitioned by ticker, and every task would write a sliver of each quarter.
-            gathered = rows.selectExpr("*", quarter).hint("rebalance", "_quarter")
+            gathered = dated.hint("rebalance", "_quarter") if gather else dated
             writer = gathered.write.partitionBy("_quarter")
         writer.options(**(options or {})).parquet(f"{self.path}/{name}")
         return name
@@ -252,21 +253,28 @@ class StoredTable:
         wanted = layout(commit.schema)
         return reduce(DataFrame.union, map(read, folders))
 
-    def _newest_updates(
-        self, commit: _Commit, quarters: str = "true", prune: Filter = _all_rows
+    def _newest(
+        self, commit: _Commit, folders: list[str], quarters: str = "true", prune: Filter = _all_rows
     ) -> DataFrame:
-        """The last update of each key; ``_removed`` marks one that takes the row out."""
-        updates = [self._scan(commit, [name], quarters, marked=True) for name in commit.folders[1:]]
-        if len(updates) == 1:
-            return prune(updates[0])
-        numbered = (rows.selectExpr("*", f"{n} AS _update") for n, rows in enumerate(updates))
-        newest_first = f"PARTITION BY {', '.join(commit.key)} ORDER BY _update DESC"
-        return (
-            prune(reduce(DataFrame.union, numbered))
-            .selectExpr("*", f"row_number() OVER ({newest_first}) AS _age")
-            .where("_age = 1")
-            .drop("_update", "_age")
-        )
+        """The last row of each key in the folders; ``_removed`` marks one that takes the row out.
+
+        The last folder's rows are never shuffled, and no others while the updated keys are few
+        enough to broadcast.
+        """
+        numbered = [
+            prune(self._scan(commit, [name], quarters, marked=True)).withColumn("_update", F.lit(n))
+            for n, name in enumerate(folders)
+        ]
+        standing = numbered[-1:]
+        if len(numbered) > 1:
+            older = reduce(DataFrame.union, numbered[:-1])
+            newer = reduce(DataFrame.union, numbered[1:]).select(*commit.key, "_update")
+            same = (f"older.{quoted(name)} = newer.{quoted(name)}" for name in commit.key)
+            replaced = F.expr(" AND ".join([*same, "older._update < newer._update"]))
+            # An anti join would be repeated for every folder, each time with a shuffle of the keys.
+            paired = older.alias("older").join(newer.alias("newer"), replaced, "left")
+            standing.append(paired.where("newer._update IS NULL").select("older.*"))
+        return reduce(DataFrame.unionByName, standing).drop("_update")
 
 
 def _commit_name(version: int) -> str:

@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from exdate.functions.dates import time_slot
 from exdate.functions.expressions import exprs
 from exdate.functions.numbers import finite
-from exdate.jobs.adjust import changes_by, store_adjusted
+from exdate.jobs.adjust import changes_by
 from exdate.jobs.recent import rows_from_anchors
+from exdate.operators.adjust import adjust_requested
 from exdate.operators.alignment import align_days, latest_by_day
 from exdate.operators.audit import detected_events, divergence_flags, mark_recorded
 from exdate.operators.bars import BAR_KEY, SERIES, trading_bounds
@@ -26,13 +25,14 @@ def keep_adjusted(adjusted: StoredTable, actions: DataFrame) -> BatchHandler:
 
     Each bar keeps the further columns of its current delivery, which may differ between batches.
     """
+    adjusted = adjusted.by_quarter("trade_date")
 
     def handle(deliveries: DataFrame, tag: str) -> None:
         if adjusted.exists():
-            changes = changes_by(adjusted, deliveries, actions)
-            adjusted.upsert(restored(changes, "was"), BAR_KEY, tag)
+            changes = restored(changes_by(adjusted, deliveries, actions), "was")
         else:
-            store_adjusted(adjusted, deliveries, actions, tag=tag)
+            changes = adjust_requested(deliveries, actions, None)
+        adjusted.upsert(changes, BAR_KEY, tag)
 
     return handle
 
@@ -64,9 +64,8 @@ def keep_alerts(alerts: StoredTable, closes: StoredTable, actions: DataFrame) ->
     closes = closes.by_quarter("trade_date")
     all_closes = " AND ".join(f"{series}.close_price IS NOT NULL" for series in SERIES)
 
-    def read_days(first: date, last: date) -> DataFrame:
-        # Each batch was reduced to a row per day, so no ticker is hot any more.
-        return latest_by_day(closes.read_dates(first, last).repartition("ticker"))
+    def full_days(rows: DataFrame) -> DataFrame:
+        return latest_by_day(rows).where(all_closes)
 
     def handle(deliveries: DataFrame, tag: str) -> None:
         bounds = checkpoint(trading_bounds(closes.append(latest_by_day(deliveries), tag)))
@@ -75,7 +74,9 @@ def keep_alerts(alerts: StoredTable, closes: StoredTable, actions: DataFrame) ->
             since = rows.join(bounds, "ticker").where("trade_date >= first_date")
             return since.select(*rows.columns)
 
-        days = rows_from_anchors(read_days, bounds, all_closes)
+        needed = rows_from_anchors(closes.read_dates, bounds, full_days)
+        # Each batch was reduced to a row per day, so no ticker is hot any more.
+        days = latest_by_day(needed.repartition("ticker"))
         events = mark_recorded(detected_events(divergence_flags(align_days(days))), actions)
         standing = events.select(*BAR_KEY, "raw_ret", "hfq_ret", "qfq_ret", "recorded")
         alerts.exchange(touched, touched(standing), BAR_KEY, tag)
