@@ -15,6 +15,7 @@ from exdate.operators.alignment import align_days, latest_by_day
 from exdate.operators.audit import detected_events, divergence_flags, mark_recorded
 from exdate.operators.bars import BAR_KEY, SERIES, trading_bounds
 from exdate.operators.columns import restored
+from exdate.operators.sizing import spread, tasks_for_rows
 from exdate.session import checkpoint
 from exdate.sources.store import StoredTable
 from exdate.streaming.runner import BatchHandler, run_stream, watch_files, with_all_columns
@@ -76,7 +77,7 @@ def keep_alerts(alerts: StoredTable, closes: StoredTable, actions: DataFrame) ->
 
         needed = rows_from_anchors(closes.read_dates, bounds, full_days)
         # Each batch was reduced to a row per day, so no ticker is hot any more.
-        days = latest_by_day(needed.repartition("ticker"))
+        days = latest_by_day(spread(needed, tasks_for_rows(needed.count()), "ticker"))
         events = mark_recorded(detected_events(divergence_flags(align_days(days))), actions)
         standing = events.select(*BAR_KEY, "raw_ret", "hfq_ret", "qfq_ret", "recorded")
         alerts.exchange(touched, touched(standing), BAR_KEY, tag)

@@ -8,8 +8,10 @@ import pytest
 from exdate.jobs.adjust import changes_by, load_deliveries, store_adjusted
 from exdate.operators import incremental
 from exdate.operators.adjust import adjust_prices
+from exdate.operators.alignment import series_deliveries
 from exdate.operators.bars import current_bars
 from exdate.sources.store import StoredTable
+from exdate.streaming import bars as streams
 from tests.builders import bar, day, frame, history
 from tests.comparing import assert_rows
 
@@ -72,3 +74,20 @@ def test_many_versions_of_a_bar_in_one_load_replace_the_stored_one(
     assert_rows(closes, [(1011, 10), (10, 10), (13, 10), (10, 10)])
     whole = adjust_prices(current_bars(frame(session, "daily_bars", PAST + polled)), actions)
     assert_rows(table("adjusted").read().select(*whole.columns), whole)
+
+
+def test_alerts_are_judged_again_only_from_each_tickers_own_first_day(session, table, actions):
+    alerts, shuffled = table("alerts"), []
+    handle = streams.keep_alerts(alerts, table("closes"), actions)
+    handle(series_deliveries(*[frame(session, "hfq_bars", PAST)] * 3), "0")
+
+    def exchange(scope, rows, key, tag):
+        shuffled.append(shuffled_rows(rows))
+        table("alerts").exchange(scope, rows, key, tag)
+
+    alerts.exchange = exchange
+    batch = (frame(session, "hfq_bars", rows) for rows in (LATEST, LATEST[1:], LATEST[1:]))
+    handle(series_deliveries(*batch), "1")
+    assert shuffled[0] < len(PAST) / 5
+    standing = alerts.read().select("trade_date", "raw_ret", "recorded")
+    assert_rows(standing, [(DAYS[3], -0.5, False), (DAYS[4], 1, True)])
