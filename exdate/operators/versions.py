@@ -5,21 +5,27 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from exdate.functions.dates import time_slot
 from exdate.functions.expressions import exprs, quoted
 from exdate.functions.windows import SO_FAR, WHOLE
 from exdate.operators.bars import BAR_KEY, null_non_finite
 from exdate.operators.columns import alike, set_aside
+from exdate.operators.sizing import spread, tasks_for_rows
+from exdate.session import checkpoint
 
 SERIES_KEY = ["series", *BAR_KEY]
+# The calendar bounds the values of this part of the key, whatever the number of tickers.
+SERIES_DAY = ["series", "trade_date"]
 
 
 def bar_updates(deliveries: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     """The current bars that stacked ``deliveries`` add to or change in ``stored``.
 
     Each row also keeps ``first_loaded_at``. Only a maximum and a minimum are taken, so neither
-    the order of batches nor their repetition matters.
+    the order of batches nor their repetition matters. Stored bars are shuffled only for the days
+    of a series that the batch has.
     """
     deliveries = set_aside(deliveries, "first_loaded_at")
     if stored is not None:
@@ -28,20 +34,26 @@ def bar_updates(deliveries: DataFrame, stored: DataFrame | None = None) -> DataF
     recency = ["loaded_at", "bar_id"]
     others = [quoted(name) for name in deliveries.columns if name not in SERIES_KEY + recency]
     bar = f"struct({', '.join(recency + others)})"
-    latest = f"max_by({bar}, struct(loaded_at, bar_id))"
-    updates = (
-        null_non_finite(deliveries.where("trade_date IS NOT NULL"))
-        .groupBy(*SERIES_KEY)
-        .agg(*exprs(f"{latest} AS bar", "min(loaded_at) AS first_loaded_at"))
-    )
+    dated = null_non_finite(deliveries.where("trade_date IS NOT NULL"))
+    rows = dated.selectExpr(*SERIES_KEY, f"{bar} AS bar")
+    totals = [
+        "max_by(bar, struct(bar.loaded_at, bar.bar_id)) FILTER (WHERE bar IS NOT NULL) AS bar",
+        "min(bar.loaded_at) AS first_loaded_at",
+    ]
     if stored is not None:
-        # Unlike the outer join, this one can broadcast a small batch and spare the table a shuffle.
-        known = stored.join(updates, SERIES_KEY, "left_semi").selectExpr(
+        days = F.broadcast(checkpoint(dated.select(*SERIES_DAY).distinct().toDF(*SERIES_DAY)))
+        known = stored.join(days, SERIES_DAY, "left_semi").selectExpr(
             *SERIES_KEY, f"{bar} AS known", "first_loaded_at AS known_since"
         )
+        rows = rows.unionByName(known, allowMissingColumns=True)
+        totals += ["any_value(known, true) AS known", "min(known_since) AS known_since"]
+    # Most bars come once, so reducing them before the shuffle would sort whole files for nothing.
+    by_bar = spread(rows, tasks_for_rows(rows.count()), *BAR_KEY).groupBy(*SERIES_KEY)
+    updates = by_bar.agg(*exprs(*totals))
+    if stored is not None:
         newer = "known IS NULL OR (bar.loaded_at, bar.bar_id) > (known.loaded_at, known.bar_id)"
         updates = (
-            updates.join(known, SERIES_KEY, "left")
+            updates.where("bar IS NOT NULL")
             .where(f"{newer} OR first_loaded_at < known_since")
             .selectExpr(
                 *SERIES_KEY,

@@ -10,6 +10,8 @@ from exdate.operators import incremental
 from exdate.operators.adjust import adjust_prices
 from exdate.operators.alignment import series_deliveries
 from exdate.operators.bars import current_bars
+from exdate.operators.versions import bar_updates
+from exdate.session import checkpoint
 from exdate.sources.store import StoredTable
 from exdate.streaming import bars as streams
 from tests.builders import bar, day, frame, history
@@ -91,3 +93,11 @@ def test_alerts_are_judged_again_only_from_each_tickers_own_first_day(session, t
     assert shuffled[0] < len(PAST) / 5
     standing = alerts.read().select("trade_date", "raw_ret", "recorded")
     assert_rows(standing, [(DAYS[3], -0.5, False), (DAYS[4], 1, True)])
+
+
+def test_a_batch_with_a_new_column_meets_only_the_stored_bars_of_its_days(session):
+    past = frame(session, "daily_bars", PAST).selectExpr("'raw' AS series", "*")
+    latest = frame(session, "daily_bars", LATEST).selectExpr("'raw' AS series", "*", "7 AS lots")
+    updates = bar_updates(latest, checkpoint(bar_updates(past)))
+    assert shuffled_rows(updates) == len(LATEST) + len(TICKERS)
+    assert_rows(updates.select("bar_id", "lots"), [(row["bar_id"], 7) for row in LATEST])
