@@ -9,11 +9,15 @@ from exdate.functions.expressions import exprs
 from exdate.functions.numbers import EPSILON, double
 from exdate.functions.windows import BY_ORDINAL
 from exdate.operators.adjust import adjust_prices, usable_bars
+from exdate.operators.sizing import spread, tasks_for_rows
 from exdate.operators.skew import split_groups
 from exdate.session import checkpoint
 
 INDEX_BASE = 1000
 
+# For sizing tasks, a list entry weighs as much as a year of bars; those of a list share their sums.
+_ROWS_PER_MEMBER = 250
+
 
 def _index_level(growth: str, order: str, *index: str) -> Column:
     return INDEX_BASE * F.product(growth).over(Window.partitionBy(*index).orderBy(order))
@@ -40,19 +44,25 @@ def list_indices(adjusted: DataFrame, lists: DataFrame, lists_per_task: int = 20
     """A monthly equal-weight index for every list.
 
     The bars of a ticker that is on very many lists are copied once per ``lists_per_task`` of
-    them, so that its fan-out is spread over tasks.
+    them, so that its fan-out is spread over tasks. They travel as one row per month, and are summed
+    only where a list's month has come together, so a task holds the sums of few lists.
     """
     members = lists.select("list_id", "ticker").distinct()
+    tasks = tasks_for_rows(members.count() * _ROWS_PER_MEMBER)
     members = split_groups(members, ["ticker"], "list_id", lists_per_task)
-    opens_month = f"month_start IS DISTINCT FROM lag(month_start) OVER ({BY_ORDINAL})"
-    return (
+    held = (
         usable_bars(adjusted)
-        .selectExpr("*", "trunc(trade_date, 'MONTH') AS month_start")
-        .selectExpr("*", f"{opens_month} AS opens_month")
+        .groupBy("ticker", *exprs("trunc(trade_date, 'MONTH') AS month_start"))
+        .agg(*exprs("collect_list(struct(tinyint(day(trade_date)) AS day, adj_factor)) AS bars"))
+        .selectExpr("ticker", "month_start", "bars.day AS days", "bars.adj_factor AS factors")
         .join(members.select("ticker", "part").distinct(), "ticker")
         .join(members, ["ticker", "part"])
-        .groupBy("list_id", "month_start", "trade_date")
-        .agg(*exprs("avg(adj_factor) AS day_factor", "count_if(opens_month) AS n_joining"))
+    )
+    return (
+        spread(held, tasks, "list_id", "month_start")
+        .selectExpr("list_id", "month_start", "factors", "posexplode(days) AS (place, day)")
+        .groupBy("list_id", "month_start", "day")
+        .agg(*exprs("avg(factors[place]) AS day_factor", "count_if(place = 0) AS n_joining"))
         .groupBy("list_id", "month_start")
         .agg(
             *exprs("count(*) AS n_days", "sum(n_joining) AS n_members"),

@@ -10,6 +10,7 @@ from exdate.operators import incremental
 from exdate.operators.adjust import adjust_prices
 from exdate.operators.alignment import series_deliveries
 from exdate.operators.bars import current_bars
+from exdate.operators.market import list_indices
 from exdate.operators.versions import bar_updates
 from exdate.session import checkpoint
 from exdate.sources.store import StoredTable
@@ -101,3 +102,13 @@ def test_a_batch_with_a_new_column_meets_only_the_stored_bars_of_its_days(sessio
     updates = bar_updates(latest, checkpoint(bar_updates(past)))
     assert shuffled_rows(updates) == len(LATEST) + len(TICKERS)
     assert_rows(updates.select("bar_id", "lots"), [(row["bar_id"], 7) for row in LATEST])
+
+
+def test_bars_reach_their_lists_by_the_month(session):
+    bars = frame(session, "daily_bars", PAST)
+    adjusted = bars.selectExpr("*", "dayofyear(trade_date) AS ordinal", "2D AS adj_factor")
+    entries = [{"list_id": n, "ticker": TICKERS[n % len(TICKERS)]} for n in range(400)]
+    indices = list_indices(adjusted, frame(session, "ticker_lists", entries))
+    assert shuffled_rows(indices) < len(entries) * len(DAYS) / 10
+    january = indices.where("month(month_start) = 1").select("n_days", "n_members", "month_growth")
+    assert_rows(january, [(31, 1, 2**31)] * len(entries))
