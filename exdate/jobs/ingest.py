@@ -7,7 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 
 from exdate.operators.quality import split_deliveries
-from exdate.operators.versions import SERIES_KEY, bar_updates
+from exdate.operators.versions import SERIES_DAY, SERIES_KEY, bar_updates
 from exdate.session import checkpoint
 from exdate.sources import csv_reader
 from exdate.sources.layout import ACTION_HEADERS, PRICE_HEADERS
@@ -19,7 +19,7 @@ def upsert_bars(current: StoredTable, undated: StoredTable, batch: DataFrame) ->
     delivery = ["series", "bar_id"]
     undated.upsert(batch.where("trade_date IS NULL").dropDuplicates(delivery), delivery)
     stored = current.read() if current.exists() else None
-    current.upsert(bar_updates(batch, stored), SERIES_KEY)
+    current.upsert(bar_updates(batch, stored), SERIES_KEY, zones=SERIES_DAY)
 
 
 def validate_deliveries(

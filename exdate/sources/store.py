@@ -54,6 +54,7 @@ class _Commit:
     dated_by: str | None = None
     # The schemas of those folders that were written with other columns than the table now has.
     own_schemas: dict[str, dict] = field(default_factory=dict)
+    zones: list[str] = field(default_factory=list)
 
     def schema_of(self, folder: str) -> dict:
         return self.own_schemas.get(folder, self.schema)
@@ -132,9 +133,15 @@ class StoredTable:
         commit = self._write(set_aside(rows, *_OWN), tag, keep=True)
         return restored(self._scan(commit, commit.folders[-1:]), *_OWN)
 
-    def upsert(self, rows: DataFrame, key: Sequence[str], tag: str | None = None) -> None:
-        """Insert or replace rows by their unique, non-null ``key``, writing only those rows."""
-        self._write(set_aside(rows, *_OWN), tag, keep=True, key=key)
+    def upsert(
+        self, rows: DataFrame, key: Sequence[str], tag: str | None = None, zones: Sequence[str] = ()
+    ) -> None:
+        """Insert or replace rows by their unique, non-null ``key``, writing only those rows.
+
+        ``zones`` are key columns with few values in all. Rows that share theirs with no update are
+        read back without a shuffle.
+        """
+        self._write(set_aside(rows, *_OWN), tag, keep=True, key=key, zones=zones)
 
     def exchange(
         self,
@@ -180,6 +187,7 @@ class StoredTable:
         keep: bool,
         key: Sequence[str] = (),
         options: dict | None = None,
+        zones: Sequence[str] = (),
     ) -> _Commit:
         latest = self._latest()
         if latest and tag is not None and latest.tag == tag:
@@ -206,6 +214,7 @@ class StoredTable:
             tag=tag,
             dated_by=dated_by,
             own_schemas={name: own for name, own in schemas.items() if own != schema},
+            zones=list(zones),
         )
         self._log.create_text(_commit_name(commit.version), json.dumps(asdict(commit)))
         return commit
@@ -269,6 +278,10 @@ class StoredTable:
         if len(numbered) > 1:
             older = reduce(DataFrame.union, numbered[:-1])
             newer = reduce(DataFrame.union, numbered[1:]).select(*commit.key, "_update")
+            if commit.zones:
+                touched = F.broadcast(newer.select(*commit.zones).distinct())
+                standing.append(older.join(touched, commit.zones, "left_anti"))
+                older = older.join(touched, commit.zones, "left_semi")
             same = (f"older.{quoted(name)} = newer.{quoted(name)}" for name in commit.key)
             replaced = F.expr(" AND ".join([*same, "older._update < newer._update"]))
             # An anti join would be repeated for every folder, each time with a shuffle of the keys.

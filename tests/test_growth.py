@@ -6,6 +6,7 @@ from datetime import datetime, timedelta
 import pytest
 
 from exdate.jobs.adjust import changes_by, load_deliveries, store_adjusted
+from exdate.jobs.ingest import upsert_bars
 from exdate.operators import incremental
 from exdate.operators.adjust import adjust_prices
 from exdate.operators.alignment import series_deliveries
@@ -112,3 +113,14 @@ def test_bars_reach_their_lists_by_the_month(session):
     assert shuffled_rows(indices) < len(entries) * len(DAYS) / 10
     january = indices.where("month(month_start) = 1").select("n_days", "n_members", "month_growth")
     assert_rows(january, [(31, 1, 2**31)] * len(entries))
+
+
+def test_days_without_updates_are_read_back_without_a_shuffle(session, table):
+    for rows in (PAST, LATEST):
+        batch = frame(session, "hfq_bars", rows).selectExpr("'hfq' AS series", "*")
+        upsert_bars(table("current"), table("undated"), batch)
+    stored = table("current").read()
+    updated_days = {row["trade_date"] for row in LATEST}
+    assert shuffled_rows(stored) == len(LATEST) + len(updated_days) + len(TICKERS)
+    current = {(row["ticker"], row["trade_date"]): (row["bar_id"],) for row in PAST + LATEST}
+    assert_rows(stored.select("bar_id"), list(current.values()))
