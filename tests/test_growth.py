@@ -124,3 +124,14 @@ def test_days_without_updates_are_read_back_without_a_shuffle(session, table):
     assert shuffled_rows(stored) == len(LATEST) + len(updated_days) + len(TICKERS)
     current = {(row["ticker"], row["trade_date"]): (row["bar_id"],) for row in PAST + LATEST}
     assert_rows(stored.select("bar_id"), list(current.values()))
+
+
+def test_the_latest_layout_is_read_back_without_shuffling_its_rows(session, table, actions):
+    handle = streams.keep_adjusted(table("adjusted"), actions)
+    for when, turnover in zip(DAYS, ["1L", "2.5D", "3L"], strict=False):
+        batch = frame(session, "daily_bars", [bar(ticker, when, 10) for ticker in TICKERS])
+        handle(batch.selectExpr("*", f"{turnover} AS turnover"), str(when))
+    stored = table("adjusted").read()
+    older_rows = newer_keys = 2 * len(TICKERS)
+    assert shuffled_rows(stored) <= older_rows + newer_keys
+    assert_rows(stored.select("turnover"), [(1,), (2.5,), (3,)] * len(TICKERS))
