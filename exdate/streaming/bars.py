@@ -114,17 +114,27 @@ def keep_hourly_figures(hourly: StoredTable, receipts: StoredTable) -> BatchHand
 
 
 def _hourly_figures(receipts: DataFrame) -> DataFrame:
+    """Count by ticker first, so that one shuffle settles both replays and distinct tickers."""
     return (
-        receipts.distinct()
-        .groupBy("hour_start")
+        spread(receipts, tasks_for_rows(receipts.count()), "hour_start", "ticker")
+        .distinct()
+        .groupBy("hour_start", "ticker")
         .agg(
             *exprs(
                 "count(*) AS n_deliveries",
-                "count(DISTINCT ticker) AS n_tickers",
                 "count_if(delay_days > 0) AS n_late",
                 "count_if(delay_days IS NULL) AS n_undated",
                 "count_if(no_close) AS n_no_close",
                 "max(delay_days) AS max_delay_days",
             )
         )
+        .groupBy("hour_start")
+        .agg(
+            *exprs(
+                "sum(n_deliveries) AS n_deliveries",
+                "count(ticker) AS n_tickers",
+                *(f"sum({name}) AS {name}" for name in ("n_late", "n_undated", "n_no_close")),
+                "max(max_delay_days) AS max_delay_days",
+            )
+        )
     )

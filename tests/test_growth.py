@@ -135,3 +135,24 @@ def test_the_latest_layout_is_read_back_without_shuffling_its_rows(session, tabl
     older_rows = newer_keys = 2 * len(TICKERS)
     assert shuffled_rows(stored) <= older_rows + newer_keys
     assert_rows(stored.select("turnover"), [(1,), (2.5,), (3,)] * len(TICKERS))
+
+
+def most_tasks(rows, first_key):
+    """The most tasks that any of the frame's shuffles by that key feeds."""
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    return max(map(int, re.findall(rf"Exchange hashpartitioning\({first_key}#.*, (\d+)\)", plan)))
+
+
+def test_more_receipts_are_counted_by_more_tasks(session, table):
+    hourly, stored = table("hourly"), []
+    hourly.upsert = lambda rows, key, tag: stored.append(rows)
+    deliveries = session.range(900_000).selectExpr(
+        "id % 1000 AS bar_id",
+        "string(id % 100) AS ticker",
+        "DATE'2024-01-02' AS trade_date",
+        "1D AS close_price",
+        "TIMESTAMP_NTZ'2024-01-03 09:30:00' AS loaded_at",
+    )
+    streams.keep_hourly_figures(hourly, table("receipts"))(deliveries, "0")
+    assert most_tasks(stored[0], "hour_start") == 3
+    assert_rows(stored[0], [(datetime(2024, 1, 3, 9), 1000, 100, 1000, 0, 0, 1)])
