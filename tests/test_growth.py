@@ -13,6 +13,7 @@ from exdate.operators.alignment import series_deliveries
 from exdate.operators.bars import current_bars
 from exdate.operators.market import list_indices
 from exdate.operators.versions import bar_updates
+from exdate.plans import catalog
 from exdate.session import checkpoint
 from exdate.sources.store import StoredTable
 from exdate.streaming import bars as streams
@@ -156,3 +157,23 @@ def test_more_receipts_are_counted_by_more_tasks(session, table):
     streams.keep_hourly_figures(hourly, table("receipts"))(deliveries, "0")
     assert most_tasks(stored[0], "hour_start") == 3
     assert_rows(stored[0], [(datetime(2024, 1, 3, 9), 1000, 100, 1000, 0, 0, 1)])
+
+
+@pytest.fixture(scope="module")
+def markets(session, actions, tmp_path_factory):
+    """Two data folders, the second with four times the tickers of the first."""
+    folders = [str(tmp_path_factory.mktemp("market")) for _ in range(2)]
+    for folder, n_tickers in zip(folders, (500, 2000), strict=True):
+        session.range(n_tickers * 250).selectExpr(
+            "id AS bar_id",
+            "string(id DIV 250) AS ticker",
+            "DATE'2024-01-01' + int(id % 250) AS trade_date",
+            *(f"rand({n}) AS {p}_price" for n, p in enumerate(["open", "high", "low", "close"])),
+        ).write.parquet(f"{folder}/daily_bars.parquet")
+        actions.write.parquet(f"{folder}/local_actions.parquet")
+    return folders
+
+
+def test_more_bars_are_ranked_by_more_tasks(session, markets):
+    few, many = (most_tasks(catalog()["daily_top_movers"](session, m), "ticker") for m in markets)
+    assert many >= 3 * few
