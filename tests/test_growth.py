@@ -177,3 +177,9 @@ def markets(session, actions, tmp_path_factory):
 def test_more_bars_are_ranked_by_more_tasks(session, markets):
     few, many = (most_tasks(catalog()["daily_top_movers"](session, m), "ticker") for m in markets)
     assert many >= 3 * few
+
+
+def test_more_bars_are_adjusted_forward_by_more_tasks(session, markets):
+    query = catalog()["forward_adjusted_close"]
+    few, many = (most_tasks(query(session, market), "ticker") for market in markets)
+    assert many >= 3 * few
