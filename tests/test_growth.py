@@ -11,6 +11,7 @@ from exdate.operators import incremental
 from exdate.operators.adjust import adjust_prices
 from exdate.operators.alignment import series_deliveries
 from exdate.operators.bars import current_bars
+from exdate.operators.factors import qfq_close
 from exdate.operators.market import list_indices
 from exdate.operators.versions import bar_updates
 from exdate.plans import catalog
@@ -183,3 +184,10 @@ def test_more_bars_are_adjusted_forward_by_more_tasks(session, markets):
     query = catalog()["forward_adjusted_close"]
     few, many = (most_tasks(query(session, market), "ticker") for market in markets)
     assert many >= 3 * few
+
+
+def test_forward_closes_stay_in_the_tasks_of_their_adjustment(session, actions):
+    closes = qfq_close(adjust_prices(frame(session, "daily_bars", PAST), actions, tasks=5))
+    sizes = closes.selectExpr("spark_partition_id() AS task", "qfq_close").groupBy("task")
+    counts = [count for _, count in sizes.agg({"qfq_close": "count"}).collect()]
+    assert len(counts) == 5 and sum(counts) == len(PAST) and max(counts) < len(PAST) / 2
