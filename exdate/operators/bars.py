@@ -9,6 +9,7 @@ from exdate.functions.expressions import exprs, named, quoted
 from exdate.functions.numbers import finite
 from exdate.functions.windows import BY_DATE
 from exdate.operators.columns import set_aside, stacked, working_columns
+from exdate.operators.sizing import spread, tasks_for_files
 
 BAR_KEY = ["ticker", "trade_date"]
 VENDOR_SERIES = ("hfq", "qfq")
@@ -17,6 +18,9 @@ SERIES = ("raw", *VENDOR_SERIES)
 # A bar's deliveries, the current one first.
 LATEST_FIRST = "PARTITION BY ticker, trade_date ORDER BY loaded_at DESC, bar_id DESC"
 
+# A ticker with more deliveries in one load has them reduced day by day, all over the cluster.
+BUSY_DELIVERIES = 10_000
+
 
 def null_non_finite(frame: DataFrame) -> DataFrame:
     """Turn NaN and infinity into null in every double column."""
@@ -24,10 +28,27 @@ def null_non_finite(frame: DataFrame) -> DataFrame:
     return frame.withColumns(named(**{name: finite(quoted(name)) for name in doubles}))
 
 
-@working_columns("recency")
-def current_bars(deliveries: DataFrame) -> DataFrame:
+def current_bars(deliveries: DataFrame, tasks: int | None = None) -> DataFrame:
     """Keep the latest dated delivery of each bar.
 
+    Deliveries that need several ``tasks``, by default as many as their files call for, are dealt
+    out by ticker before they are sorted. No task then sorts all that it scans, and an adjustment
+    needs no further shuffle. Only the deliveries of busy tickers are reduced beforehand.
+    """
+    tasks = tasks_for_files(deliveries) if tasks is None else tasks
+    if tasks <= 1:
+        return latest_deliveries(deliveries)
+    counts = deliveries.groupBy("ticker").count()
+    busy = F.broadcast(counts.where(f"count > {BUSY_DELIVERIES}").select("ticker"))
+    reduced = latest_deliveries(deliveries.join(busy, "ticker", "left_semi"))
+    rows = deliveries.join(busy, "ticker", "left_anti").union(reduced)
+    return latest_deliveries(spread(rows.select(*map(quoted, deliveries.columns)), tasks, "ticker"))
+
+
+@working_columns("recency")
+def latest_deliveries(deliveries: DataFrame) -> DataFrame:
+    """``current_bars`` of deliveries that are few, partitioned already, or mostly superseded.
+
     Spark applies the rank limit before the shuffle too, so a task sends on one row per bar
     however often that bar was polled or replayed. Unused columns are still pruned at the scan.
     """

@@ -12,7 +12,13 @@ from exdate.functions.expressions import exprs, named
 from exdate.functions.numbers import differs
 from exdate.functions.windows import BY_ORDINAL, SO_FAR, WHOLE
 from exdate.operators.adjust import DERIVED_COLUMNS, adjust_prices, unadjusted
-from exdate.operators.bars import BAR_KEY, LATEST_FIRST, current_bars, null_non_finite
+from exdate.operators.bars import (
+    BAR_KEY,
+    BUSY_DELIVERIES,
+    LATEST_FIRST,
+    latest_deliveries,
+    null_non_finite,
+)
 from exdate.operators.columns import set_aside, stacked, working_columns
 from exdate.operators.refresh import changed_tickers
 from exdate.operators.selection import per_ticker, request
@@ -22,9 +28,6 @@ from exdate.session import checkpoint
 # The delivery's id stands for all the columns that came with it.
 _STATE = f"struct(bar_id, close_price, {', '.join(DERIVED_COLUMNS)})"
 
-# A ticker with more deliveries in one load has them reduced day by day, all over the cluster.
-BUSY_DELIVERIES = 10_000
-
 
 def readjust(adjusted: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
     """The rows that change when the action history ``before`` gives way to ``after``."""
@@ -54,7 +57,8 @@ def absorb_deliveries(adjusted: DataFrame, deliveries: DataFrame, actions: DataF
     anchors = per_ticker(tails.select("ticker", "anchor"), n_tickers)
     unsettled = adjusted.join(anchors, "ticker").where("anchor IS NULL OR ordinal >= anchor")
     busy = request(dated.sparkSession, delivered.where(f"n_deliveries > {BUSY_DELIVERIES}"))
-    arrived = null_non_finite(busy.exclude(dated)).unionByName(current_bars(busy.select(dated)))
+    reduced = latest_deliveries(busy.select(dated))
+    arrived = null_non_finite(busy.exclude(dated)).unionByName(reduced)
     bars = (
         spread(stacked(_remembering(unsettled), set_aside(arrived, "was")), tasks, "ticker")
         .withColumns(

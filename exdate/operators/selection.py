@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from exdate.functions.expressions import exprs, texts
 from exdate.operators.bars import current_bars
+from exdate.operators.sizing import tasks_for_files
 from exdate.session import checkpoint
 
 # The most that is sent to every executor: a request's hash table, or else its Bloom filter.
@@ -135,7 +136,8 @@ def requested_bars(deliveries: DataFrame, tickers: Tickers) -> DataFrame:
     if tickers is None:
         return current_bars(deliveries)
     wanted = request(deliveries.sparkSession, tickers)
-    return wanted.settle(current_bars(wanted.prune(deliveries)))
+    tasks = min(tasks_for_files(deliveries), wanted.count)
+    return wanted.settle(current_bars(wanted.prune(deliveries), tasks))
 
 
 def per_ticker(facts: DataFrame, n_tickers: int) -> DataFrame:
