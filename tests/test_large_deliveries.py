@@ -39,3 +39,7 @@ def assert_shuffled_once(spark, market, monkeypatch):
 
 def test_top_movers_shuffle_bars_only_to_adjust_and_to_rank_them(assert_shuffled_once):
     assert_shuffled_once("daily_top_movers", further_rows=len(DAILY))
+
+
+def test_forward_adjusted_closes_shuffle_each_bar_once(assert_shuffled_once):
+    assert_shuffled_once("forward_adjusted_close")
