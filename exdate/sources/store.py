@@ -22,8 +22,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from exdate.functions.expressions import quoted
+from exdate.functions.expressions import exprs, quoted
 from exdate.operators.columns import alike, common_schema, conformed, restored, set_aside
+from exdate.operators.selection import BROADCAST_TICKERS
+from exdate.operators.sizing import spread, tasks_for_files
+from exdate.session import checkpoint
 from exdate.sources.filesystem import Folder
 
 # Once this many folders have piled up after the base, the next write merges them into one.
@@ -268,7 +271,8 @@ class StoredTable:
         """The last row of each key in the folders; ``_removed`` marks one that takes the row out.
 
         The last folder's rows are never shuffled, and no others while the updated keys are few
-        enough to broadcast.
+        enough to broadcast. Under large updates, a dated table that is read whole shuffles only the
+        dates on which its folders overlap.
         """
         numbered = [
             prune(self._scan(commit, [name], quarters, marked=True)).withColumn("_update", F.lit(n))
@@ -282,6 +286,11 @@ class StoredTable:
                 touched = F.broadcast(newer.select(*commit.zones).distinct())
                 standing.append(older.join(touched, commit.zones, "left_anti"))
                 older = older.join(touched, commit.zones, "left_semi")
+            elif commit.dated_by and prune is _all_rows and tasks_for_files(newer) > 1:
+                tasks = max(map(tasks_for_files, (older, newer)))
+                settled, older, newer = _by_overlap(commit, older, newer)
+                standing.append(settled)
+                older, newer = (spread(rows, tasks, *commit.key) for rows in (older, newer))
             same = (f"older.{quoted(name)} = newer.{quoted(name)}" for name in commit.key)
             replaced = F.expr(" AND ".join([*same, "older._update < newer._update"]))
             # An anti join would be repeated for every folder, each time with a shuffle of the keys.
@@ -290,5 +299,37 @@ class StoredTable:
         return reduce(DataFrame.unionByName, standing).drop("_update")
 
 
+def _by_overlap(
+    commit: _Commit, older: DataFrame, newer: DataFrame
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The older rows that no later folder reaches back to, the others, and the keys that may hit.
+
+    Dates are compared within each series, which the key's other columns name. If the series are too
+    many to broadcast, no row counts as settled.
+    """
+    day, numbers = quoted(commit.dated_by), range(len(commit.folders))
+    series = [quoted(name) for name in commit.key if name != commit.dated_by]
+    later = ", ".join(f"min({day}) FILTER (WHERE _update > {n})" for n in numbers)
+    earlier = ", ".join(f"max({day}) FILTER (WHERE _update < {n})" for n in numbers)
+    spans = checkpoint(
+        newer.union(older.where("_update = 0").select(*newer.columns))
+        .groupBy(*exprs(f"xxhash64({', '.join(['0', *series])}) AS series"))
+        .agg(*exprs(f"array({later}) AS later_from", f"array({earlier}) AS earlier_until"))
+    )
+    if spans.count() > BROADCAST_TICKERS:
+        return older.limit(0), older, newer
+
+    def matched(rows: DataFrame, bound: str, how: str) -> DataFrame:
+        own = ", ".join(["0", *(f"rows.{name}" for name in series)])
+        on = F.expr(f"xxhash64({own}) = spans.series AND rows.{day} {bound}[rows._update]")
+        return rows.alias("rows").join(F.broadcast(spans).alias("spans"), on, how)
+
+    return (
+        matched(older, ">= spans.later_from", "left_anti"),
+        matched(older, ">= spans.later_from", "left_semi"),
+        matched(newer, "<= spans.earlier_until", "left_semi"),
+    )
+
+
 def _commit_name(version: int) -> str:
     return f"{version:010d}.json"
