@@ -10,18 +10,18 @@ import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from exdate.functions.expressions import exprs
-from exdate.llm.frames import attach, materialize, unpacked
+from exdate.llm.frames import attach, compacted, materialize, unpacked
 from exdate.llm.sql_text import constant, let, string, uniform
 
 DIMENSIONS = 64
 
 # Shorter words are mostly those that every text has; together they count as one term.
 _SHORTEST_TERM = 4
-_SEED_ROWS = 400
 _STEPS = 6
+# Components are summed as whole numbers of so many parts, which add up the same in any order.
+_PARTS = 1 << 24
 
 
 def words_of(text: str) -> str:
@@ -54,38 +54,61 @@ def learn_topics(profiled: DataFrame, within: str = "lang", n_topics: int = 8) -
     """Add each row's ``topic``, a number below ``n_topics``, from its ``profile``.
 
     ``profiled`` is read several times, so it should be materialized and without the texts. Every
-    row takes part in every step of the fit. Equal profiles ``within`` one value of that column get
-    equal topics, null being a value like any other, and ties go to the lower number. A column
-    called ``topic`` is replaced.
+    row takes part in the choice of seeds and in every step of the fit, and all sums are exact, so
+    the partitioning has no say. Equal profiles ``within`` one value of that column get equal
+    topics, null being a value like any other, and ties go to the lower number. A column called
+    ``topic`` is replaced.
     """
     grouped = profiled.selectExpr("struct(*) AS row", "profile", f"xxhash64({within}) AS kin")
-    means = materialize(grouped.groupBy("kin").agg(*exprs(f"{_each('avg', 'profile')} AS mean")))
-    centred = _unit("zip_with(profile, mean, (_x, _y) -> _x - _y)")
-    points = materialize(
-        attach(grouped, means, "kin", "profile").selectExpr(
-            "row", f"{centred} AS point", f"{uniform('profile')} AS draw"
+    centred = _unit(f"zip_with(profile, mean, (_x, _y) -> ({_in_parts('_x')} - _y) / {_PARTS})")
+    points = compacted(
+        attach(grouped, _means(grouped), "kin", "profile")
+        .selectExpr("row", f"{centred} AS point", f"{uniform('profile')} AS draw")
+        .selectExpr(
+            "*",
+            "monotonically_increasing_id() AS id",
+            "xxhash64(point) AS digest",
+            f"{_length('point')} > 0.5 AS has_direction",
         )
     )
-    centres = _seeds(points, n_topics)
+    tasks = max(points.rdd.getNumPartitions(), 1)
+    centres = _seeds(points.where("has_direction"), n_topics, tasks)
     for _ in range(_STEPS):
-        assigned = points.selectExpr(f"{_nearest(centres)} AS topic", "point")
-        parts = assigned.selectExpr("topic", "posexplode(point)").groupBy("topic", "pos").sum("col")
-        for topic, place, total in parts.collect():
+        totals = _totals(_assigned(points, centres, tasks), "topic", "point")
+        for topic, place, total, _ in totals.coalesce(1).collect():
             centres[topic][place] = total
         centres = [_normalised(centre) for centre in centres]
-    return unpacked(points, topic=_nearest(centres))
+    return unpacked(_assigned(points, centres, tasks), topic="topic")
 
 
-def _each(aggregate: str, vector: str) -> str:
-    return f"array({', '.join(f'{aggregate}({vector}[{d}])' for d in range(DIMENSIONS))})"
+def _in_parts(component: str) -> str:
+    return f"bigint({component} * {_PARTS}D)"
+
+
+def _totals(rows: DataFrame, key: str, vector: str) -> DataFrame:
+    """For each key and ``pos`` in the vector, the ``total`` in parts and the ``count`` of rows."""
+    return (
+        rows.selectExpr(key, f"posexplode({vector})")
+        .groupBy(key, "pos")
+        .agg(*exprs(f"sum({_in_parts('col')}) AS total", "count(*) AS count"))
+    )
+
+
+def _means(grouped: DataFrame) -> DataFrame:
+    """The ``mean`` profile of each ``kin``, in parts."""
+    mean = "sort_array(collect_list(struct(pos, total / count AS mean))).mean AS mean"
+    return materialize(_totals(grouped, "kin", "profile").groupBy("kin").agg(*exprs(mean)))
+
+
+def _length(vector: str) -> str:
+    return f"sqrt(aggregate({vector}, 1E-12D, (_sum, _x) -> _sum + _x * _x))"
 
 
 def _unit(vector: str) -> str:
     """The vector at length 1, or as it is if it is all but zero."""
 
     def scaled(values: str) -> str:
-        length = f"sqrt(aggregate({values}, 1E-12D, (_sum, _x) -> _sum + _x * _x))"
-        return let(length, lambda norm: f"transform({values}, _x -> float(_x / {norm}))")
+        return let(_length(values), lambda norm: f"transform({values}, _x -> float(_x / {norm}))")
 
     return let(vector, scaled)
 
@@ -95,22 +118,37 @@ def _normalised(vector: Sequence[float]) -> list[float]:
     return [round(value / length, 6) for value in vector]
 
 
-def _nearest(centres: list[list[float]]) -> str:
-    def cosine(centre: list[float]) -> str:
-        return " + ".join(f"{value!r}D * double(point[{d}])" for d, value in enumerate(centre))
+def _cosines(points: DataFrame, centres: list[list[float]], *keys: str) -> DataFrame:
+    """Each point's ``id`` and further ``keys``, with its ``cosines`` to the centres, in parts.
 
-    # Without lambdas Spark compiles this, and computes each repeated sum once.
-    cosines = ", ".join(map(cosine, centres))
-    return f"int(array_position(array({cosines}), greatest({cosines}, NULL))) - 1"
+    The products are summed over rows. Written out as terms, they would make every step plan and
+    compile thousands of new expressions, at a cost of hundreds of megabytes.
+    """
+    weights = (constant([int(x * _PARTS) for x in centre], "ARRAY<BIGINT>") for centre in centres)
+    sums = ", ".join(f"sum(parts * {weight}[pos])" for weight in weights)
+    return (
+        points.selectExpr("id", *keys, "posexplode(point)")
+        .selectExpr("*", f"{_in_parts('col')} AS parts")
+        .groupBy("id", *keys)
+        .agg(*exprs(f"array({sums}) AS cosines"))
+    )
 
 
-def _seeds(points: DataFrame, n_topics: int) -> list[list[float]]:
-    """Starting centres from the distinct points of lowest draw, as unlike each other as can be."""
-    lowest = points.select("draw").distinct().orderBy("draw").limit(_SEED_ROWS)
-    drawn = points.join(F.broadcast(lowest), "draw").select("draw", "point").distinct()
-    candidates = [row.point for row in drawn.orderBy("draw", "point").take(_SEED_ROWS)]
-    candidates = [point for point in candidates if math.hypot(*point) > 0.5] or [[0.0] * DIMENSIONS]
-    seeds = candidates[:1]
-    while len(seeds) < min(n_topics, len(candidates)):
-        seeds.append(min(candidates, key=lambda x: max(math.sumprod(x, seed) for seed in seeds)))
-    return [list(seed) for seed in seeds]
+def _assigned(points: DataFrame, centres: list[list[float]], tasks: int) -> DataFrame:
+    """The points, each with the number of its nearest centre as ``topic``."""
+    nearest = "int(array_position(cosines, array_max(cosines))) - 1 AS topic"
+    topics = _cosines(points, centres).selectExpr("id", nearest)
+    return points.join(topics.hint("merge"), "id").coalesce(tasks)
+
+
+def _seeds(points: DataFrame, n_topics: int, tasks: int) -> list[list[float]]:
+    """Starting centres: the point of lowest draw, then each time the one least like any so far."""
+    seeds = [row.point for row in points.select("draw", "point").orderBy("draw", "point").take(1)]
+    while 0 < len(seeds) < n_topics:
+        compared = _cosines(points, seeds, "draw", "digest").coalesce(tasks)
+        farthest = compared.orderBy(*exprs("array_max(cosines)", "draw", "digest")).first()
+        (found,) = points.where(f"id = {farthest.id}").select("point").collect()
+        if found.point in seeds:
+            break
+        seeds.append(found.point)
+    return seeds or [[0.0] * DIMENSIONS]

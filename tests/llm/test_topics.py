@@ -62,6 +62,19 @@ def test_a_table_with_its_own_topics_keeps_them(spark):
     assert chances["true"] / chances["false"] == pytest.approx(4**0.3)
 
 
+def test_a_rare_subject_gets_its_topic_among_few_rows_and_among_many(spark):
+    def topics_by_subject(n_rows):
+        subjects = spark.range(n_rows).selectExpr("id", "if(id = 0, 2, id % 2) AS subject")
+        axes = "CASE _d WHEN 1 THEN array(1, -1, 0)[subject] WHEN 2 THEN subject DIV 2"
+        profile = f"transform(sequence(1, {DIMENSIONS}), _d -> float({axes} ELSE id / 1E7 END))"
+        rows = subjects.selectExpr("subject", "'en' AS lang", f"{profile} AS profile")
+        return learn_topics(rows, n_topics=3).select("subject", "topic").distinct().collect()
+
+    for n_rows in (101, 20_001):
+        subjects, topics = zip(*topics_by_subject(n_rows), strict=True)
+        assert sorted(subjects) == sorted(topics) == [0, 1, 2]
+
+
 def test_topics_do_not_depend_on_the_size_of_the_table(spark):
     rng = random.Random(4)
     rows = [(n, prose(rng, 60)) for n in range(300)]
