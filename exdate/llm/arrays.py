@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import wraps
 from itertools import pairwise
 
 import numpy as np
@@ -17,6 +18,24 @@ ship_by_value(__name__)
 _ROW_BYTES = 256
 
 
+def releasing_memory[**P, T](task: Callable[P, Iterator[T]]) -> Callable[P, Iterator[T]]:
+    """Make a task hand the memory that it has freed back to the system when it ends.
+
+    Python workers outlive their tasks, and the allocators of Arrow and of NumPy would each keep
+    the most that any earlier task needed.
+    """
+
+    @wraps(task)
+    def run(*args, **options):
+        try:
+            yield from task(*args, **options)
+        finally:
+            pa.default_memory_pool().release_unused()
+            pa.system_memory_pool().release_unused()
+
+    return run
+
+
 def slices(batches: Iterable[pa.RecordBatch], column: str, size: int) -> Iterator[pa.RecordBatch]:
     """Cut batches into runs of whole rows with about ``size`` bytes of ``column`` each."""
     for batch in batches:

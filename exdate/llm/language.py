@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from exdate.llm.arrays import binaries, bounds_of, flat_bytes, ranges, slices
+from exdate.llm.arrays import binaries, bounds_of, flat_bytes, ranges, releasing_memory, slices
 from exdate.llm.calibration import sigmoid
 from exdate.llm.frames import materialize, shipped, unpacked
 from exdate.llm.linear_svm import Example, fit_log_odds
@@ -133,11 +133,14 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """
     sent = shipped(documents, model)
 
-    @F.arrow_udf("family STRING, lang STRING, score DOUBLE")
-    def predict(texts: pa.Array) -> pa.Array:
+    def guesses(texts: pa.Array) -> pa.Array:
         parts = slices([pa.record_batch({"text": texts})], "text", _SLICE_BYTES)
         return pa.concat_arrays([sent.value.predict(profiles_of(part["text"])) for part in parts])
 
+    @F.arrow_udf("family STRING, lang STRING, score DOUBLE")
+    def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return releasing_memory(map)(guesses, batches)
+
     # Marked so that a later filter on the result does not make Spark predict twice.
     guess = predict.asNondeterministic()(F.expr(_PADDED_TEXT))
     return unpacked(
@@ -181,6 +184,7 @@ def _sample(labelled: DataFrame, sample_rows: int, min_rows: int) -> DataFrame:
     )
 
 
+@releasing_memory
 def _examples(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "text", _SLICE_BYTES):
         profiles = profiles_of(batch["text"])

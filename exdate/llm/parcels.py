@@ -22,7 +22,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from exdate.llm.arrays import run_lengths, run_starts
+from exdate.llm.arrays import releasing_memory, run_lengths, run_starts
 from exdate.llm.frames import shuffle_partitions
 from exdate.session import ship_by_value
 
@@ -160,6 +160,7 @@ def _passing_through(batches: Batches) -> Iterator[pa.Table]:
     return (portion for bucket in each_bucket(batches) for portion in bucket.portions)
 
 
+@releasing_memory
 def _cut(
     batches: Batches, produce: Callable[[Batches], Iterator[pa.Table]], span: int
 ) -> Iterator[pa.RecordBatch]:

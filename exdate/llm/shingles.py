@@ -21,6 +21,7 @@ from exdate.llm.arrays import (
     binaries,
     bounds_of,
     ranges,
+    releasing_memory,
     run_lengths,
     run_starts,
     scrambled,
@@ -127,6 +128,7 @@ def _digests(shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.stack([stretch_sums(scrambled(x), sizes) for x in (shingles, ~shingles)], axis=1)
 
 
+@releasing_memory
 def _census(batches: Batches, words: int) -> Iterator[pa.RecordBatch]:
     """One row per slice: its documents, and the shingles that several of them hold."""
 
@@ -194,6 +196,7 @@ def _sizes(batches: Batches, n_buckets: int) -> Iterator[pa.Table]:
         yield _records(sets % n_buckets, sets, sizes.view(np.uint64))
 
 
+@releasing_memory
 def _assemble(batches: Batches, percent: int) -> Iterator[pa.RecordBatch]:
     for bucket in each_bucket(batches):
         records = pa.concat_tables(bucket.portions)

@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from exdate.llm.arrays import binaries, bounds_of, flat_bytes, ranges, slices
+from exdate.llm.arrays import binaries, bounds_of, flat_bytes, ranges, releasing_memory, slices
 from exdate.session import ship_by_value
 
 ship_by_value(__name__)
@@ -38,6 +38,7 @@ def cut_into_pieces(
     """
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
 
+    @releasing_memory
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = None
         for batch in slices(batches, "text", _SLICE_BYTES):
