@@ -9,7 +9,7 @@ from exdate.functions.expressions import exprs, named, quoted
 from exdate.functions.numbers import finite
 from exdate.functions.windows import BY_DATE
 from exdate.operators.columns import set_aside, stacked, working_columns
-from exdate.operators.sizing import spread, tasks_for_files
+from exdate.operators.sizing import ROWS_PER_TASK, spread, tasks_for_files
 
 BAR_KEY = ["ticker", "trade_date"]
 VENDOR_SERIES = ("hfq", "qfq")
@@ -18,7 +18,7 @@ SERIES = ("raw", *VENDOR_SERIES)
 # A bar's deliveries, the current one first.
 LATEST_FIRST = "PARTITION BY ticker, trade_date ORDER BY loaded_at DESC, bar_id DESC"
 
-# A ticker with more deliveries in one load has them reduced day by day, all over the cluster.
+# Only a ticker with more deliveries in one load has them reduced day by day, all over the cluster.
 BUSY_DELIVERIES = 10_000
 
 
@@ -38,13 +38,23 @@ def current_bars(deliveries: DataFrame, tasks: int | None = None) -> DataFrame:
     tasks = tasks_for_files(deliveries) if tasks is None else tasks
     if tasks <= 1:
         return latest_deliveries(deliveries)
-    counts = deliveries.groupBy("ticker").count()
-    busy = F.broadcast(counts.where(f"count > {BUSY_DELIVERIES}").select("ticker"))
+    busy = F.broadcast(_busy_tickers(deliveries, tasks))
     reduced = latest_deliveries(deliveries.join(busy, "ticker", "left_semi"))
     rows = deliveries.join(busy, "ticker", "left_anti").union(reduced)
     return latest_deliveries(spread(rows.select(*map(quoted, deliveries.columns)), tasks, "ticker"))
 
 
+def _busy_tickers(deliveries: DataFrame, tasks: int) -> DataFrame:
+    """The tickers with many deliveries that would also fill over a quarter of a task.
+
+    Decades of daily bars are many, but fit a task and would not shrink. Reducing them beforehand
+    would sort the whole table in tasks whose number does not follow its size.
+    """
+    per_task = f"least(count(*) / {tasks}, {ROWS_PER_TASK})"
+    limit = deliveries.selectExpr(f"greatest({per_task} / 4, {BUSY_DELIVERIES})").scalar()
+    return deliveries.groupBy("ticker").count().where(F.col("count") > limit).select("ticker")
+
+
 @working_columns("recency")
 def latest_deliveries(deliveries: DataFrame) -> DataFrame:
     """``current_bars`` of deliveries that are few, partitioned already, or mostly superseded.

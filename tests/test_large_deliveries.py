@@ -2,9 +2,10 @@
 
 import pytest
 
-from exdate.operators import sizing
+from exdate.operators import bars, sizing
 from exdate.plans import catalog
-from tests.builders import bar, history, write_market
+from exdate.sources.tables import Market
+from tests.builders import bar, frame, history, write_market
 from tests.comparing import assert_rows
 from tests.test_growth import DAYS, TICKERS, shuffled_rows
 
@@ -43,3 +44,32 @@ def test_top_movers_shuffle_bars_only_to_adjust_and_to_rank_them(assert_shuffled
 
 def test_forward_adjusted_closes_shuffle_each_bar_once(assert_shuffled_once):
     assert_shuffled_once("forward_adjusted_close")
+
+
+N_LONG, LONG_DAYS = 12, 10_500
+
+
+@pytest.fixture(scope="module")
+def long_histories(spark, tmp_path_factory):
+    """Decades of bars, each delivered once; one ticker doubles its shares on the last day."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    market = Market(session, str(tmp_path_factory.mktemp("market")))
+    session.range(N_LONG * LONG_DAYS).selectExpr(
+        "id AS bar_id",
+        f"string(id DIV {LONG_DAYS}) AS ticker",
+        f"DATE'2024-12-31' - int(id % {LONG_DAYS}) AS trade_date",
+        "if(id = 0, 5D, 10D) AS close_price",
+        "TIMESTAMP_NTZ'2024-12-31 17:00:00' AS loaded_at",
+    ).write.parquet(market.path("daily_bars"))
+    actions = frame(session, "local_actions", history([("12-31", 0, 10)], ticker="0"))
+    actions.write.parquet(market.path("local_actions"))
+    return market
+
+
+def test_long_histories_are_shuffled_once_too(long_histories, monkeypatch):
+    monkeypatch.setattr(bars, "tasks_for_files", lambda deliveries: 2)
+    closes = catalog()["forward_adjusted_close"](long_histories.spark, long_histories.folder)
+    levels = closes.groupBy("ticker", "qfq_close").count()
+    assert shuffled_rows(levels) < 1.1 * N_LONG * LONG_DAYS
+    assert_rows(levels, [(str(n), 10 if n else 5, LONG_DAYS) for n in range(N_LONG)])
