@@ -3,6 +3,8 @@
 import pytest
 
 from exdate.operators import bars, sizing
+from exdate.operators.adjust import adjust_prices
+from exdate.operators.factors import qfq_close
 from exdate.plans import catalog
 from exdate.sources.tables import Market
 from tests.builders import bar, frame, history, write_market
@@ -73,3 +75,19 @@ def test_long_histories_are_shuffled_once_too(long_histories, monkeypatch):
     levels = closes.groupBy("ticker", "qfq_close").count()
     assert shuffled_rows(levels) < 1.1 * N_LONG * LONG_DAYS
     assert_rows(levels, [(str(n), 10 if n else 5, LONG_DAYS) for n in range(N_LONG)])
+
+
+def test_among_long_histories_only_a_polled_ticker_is_reduced_first(long_histories):
+    polls = long_histories.spark.range(60_000).selectExpr(
+        f"{N_LONG * LONG_DAYS} + id AS bar_id",
+        "'polled' AS ticker",
+        "DATE'2024-12-31' AS trade_date",
+        "double(id + 1) AS close_price",
+        "TIMESTAMP_NTZ'2024-12-31 15:00:00' AS loaded_at",
+    )
+    deliveries = long_histories.deliveries.unionByName(polls, allowMissingColumns=True)
+    adjusted = adjust_prices(bars.current_bars(deliveries, 2), long_histories.actions, tasks=2)
+    levels = qfq_close(adjusted).groupBy("ticker", "qfq_close").count()
+    assert shuffled_rows(levels) < 1.1 * N_LONG * LONG_DAYS
+    daily = [(str(n), 10 if n else 5, LONG_DAYS) for n in range(N_LONG)]
+    assert_rows(levels, [*daily, ("polled", 60_000, 1)])
