@@ -39,10 +39,16 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 
 def compacted(frame: DataFrame) -> DataFrame:
-    """``materialize``, to be read by no more tasks than its stored size or the cores call for."""
+    """``materialize``, to be read by no more tasks than its stored size or the cores call for.
+
+    A small result that lies in one partition is marked as such, so grouping it takes no shuffle.
+    """
     stored, spark = materialize(frame), frame.sparkSession
-    parent, _, name = stored._jdf.logicalPlan().rdd().getCheckpointFile().get().rpartition("/")
+    files = stored._jdf.logicalPlan().rdd()
+    parent, _, name = files.getCheckpointFile().get().rpartition("/")
     tasks = Folder(spark, parent).size_of(name) // _BYTES_PER_TASK
+    if not tasks and files.getNumPartitions() == 1:
+        return stored.coalesce(1)
     return stored.coalesce(max(tasks, spark.sparkContext.defaultParallelism))
 
 

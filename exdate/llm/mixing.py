@@ -10,11 +10,11 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from exdate.functions.expressions import exprs, named, quoted
-from exdate.llm.frames import attach, materialize, unpacked
+from exdate.llm.frames import attach, compacted, materialize, unpacked
 from exdate.llm.sql_text import constant, string, uniform
 
 # The share of tokens that each named value is to have, as a map or rows of ``value`` and ``share``.
@@ -92,12 +92,17 @@ def rake(
     Sweeps go on until that holds, or until they no longer get anywhere because the targets
     contradict each other or ask for more than there is. The result then says which are not met.
     """
-    _check(targets, budget)
-    cells = _cells(documents, list(targets), tokens).selectExpr("*", f"{budget}D AS factor")
+    if not targets or not 0 < budget <= 1:
+        raise ValueError("mixing needs a margin, and a budget above 0 and at most 1")
+    margins = list(targets)
+    tables = [_share_table(documents.sparkSession, shares) for shares in targets.values()]
+    rests = list(map(_checked_rest, margins, tables))
+    cells = _cells(documents, margins, tokens).selectExpr("*", f"{budget}D AS factor")
     count, total = cells.selectExpr("count(*)", "nvl(sum(tokens), 1)").first()
-    tasks, wanted, margins = _tasks(count), budget * total, list(targets)
-    for m, shares in enumerate(targets.values()):
-        cells = _stored(_with_goal(cells, m, shares, wanted), tasks)
+    tasks, wanted = _tasks(count), budget * total
+    for m, (shares, rest) in enumerate(zip(tables, rests, strict=True)):
+        cells = _with_share(cells, m, shares, rest)
+    cells = _with_goals(_stored(cells, tasks), len(margins), wanted)
     while True:
         cells = _sweep(cells, len(margins), tasks)
         miss, moved = _progress(_standings(cells, margins, wanted))
@@ -126,7 +131,7 @@ def mix(
     to find the crowded cells.
     """
     raked = rake(documents if totals is None else totals, targets, tokens, budget).cells
-    cells = materialize(raked.selectExpr("to_json(cell) AS cell", "probability", "unmet"))
+    cells = compacted(raked.selectExpr("to_json(cell) AS cell", "probability", "unmet"))
     drawn = documents.selectExpr(
         "struct(*) AS row",
         f"to_json({_cell(targets)}) AS cell",
@@ -140,20 +145,23 @@ def mix(
     )
 
 
-def _check(targets: Targets, budget: float) -> None:
-    if not targets or not 0 < budget <= 1:
-        raise ValueError("mixing needs a margin, and a budget above 0 and at most 1")
-    for margin, shares in targets.items():
-        if isinstance(shares, DataFrame):
-            least, total, distinct = shares.selectExpr(
-                "nvl(min(share), 0)", "nvl(sum(share), 0)", "count(DISTINCT value) = count(*)"
-            ).first()
-            if not distinct:
-                raise ValueError(f"the values of {margin} must be distinct and not null")
-        else:
-            least, total = min(shares.values(), default=0), sum(shares.values())
-        if least < 0 or total > 1 + 1e-9:
-            raise ValueError(f"the shares of {margin} must be at least 0 and add up to at most 1")
+def _share_table(spark: SparkSession, shares: Shares) -> DataFrame:
+    if isinstance(shares, DataFrame):
+        return shares
+    listed = constant(dict(shares), "MAP<STRING, DOUBLE>")
+    return spark.range(1).coalesce(1).selectExpr(f"explode({listed}) AS (value, share)")
+
+
+def _checked_rest(margin: str, shares: DataFrame) -> float:
+    """What a margin's shares leave of 1; impossible shares are refused."""
+    least, total, distinct = shares.selectExpr(
+        "nvl(min(share), 0)", "nvl(sum(share), 0)", "count(DISTINCT value) = count(*)"
+    ).first()
+    if not distinct:
+        raise ValueError(f"the values of {margin} must be distinct and not null")
+    if least < 0 or total > 1 + 1e-9:
+        raise ValueError(f"the shares of {margin} must be at least 0 and add up to at most 1")
+    return max(1 - float(total), 0.0)
 
 
 def _cell(margins: Iterable[str]) -> str:
@@ -162,13 +170,12 @@ def _cell(margins: Iterable[str]) -> str:
 
 def _cells(documents: DataFrame, margins: Sequence[str], tokens: str) -> DataFrame:
     """Each ``cell`` that has ``tokens``."""
-    cells = materialize(
+    return _measured(
         documents.selectExpr(f"{_cell(margins)} AS cell", f"greatest({tokens}, 0) AS tokens")
         .groupBy("cell")
         .agg(*exprs("double(sum(tokens)) AS tokens"))
         .where("tokens > 0")
     )
-    return cells.coalesce(_tasks(cells.count()))
 
 
 def _tasks(n_cells: int) -> int:
@@ -187,50 +194,65 @@ def _measured(cells: DataFrame) -> DataFrame:
     """
     cached = cells.persist()
     try:
-        cached.count()
-        return materialize(cached)
+        return _stored(cached, _tasks(cached.count()))
     finally:
         cached.unpersist()
 
 
-def _with_goal(cells: DataFrame, m: int, shares: Shares, wanted: float) -> DataFrame:
-    """Add the ``key`` under which a cell counts on margin ``m``, and that key's ``goal``."""
-    if not isinstance(shares, DataFrame):
-        listed = constant(dict(shares), "MAP<STRING, DOUBLE>")
-        shares = cells.sparkSession.range(1).selectExpr(f"explode({listed}) AS (value, share)")
-    rest = shares.selectExpr("greatest(1D - nvl(sum(share), 0), 0)").first()[0]
-    key = f"key{m}"
+def _with_share(cells: DataFrame, m: int, shares: DataFrame, rest: float) -> DataFrame:
+    """Add the ``key`` under which a cell counts on margin ``m``, and that key's ``share``."""
     table = shares.selectExpr("string(value) AS value", "double(share) AS share")
-    keyed = cells.join(table, F.expr(f"cell[{m}] = value"), "left").selectExpr(
+    return cells.join(table, F.expr(f"cell[{m}] = value"), "left").selectExpr(
         *cells.columns,
-        f"nvl(concat('=', value), '{_REST}') AS {key}",
-        f"nvl(share, {rest}D) AS share",
+        f"nvl(concat('=', value), '{_REST}') AS key{m}",
+        f"nvl(share, {rest}D) AS share{m}",
     )
-    present = keyed.select(key, "share").distinct().selectExpr("nvl(sum(share), 0)").first()[0]
-    goal = f"{wanted}D * nvl(try_divide(share, {present}D), 0) AS goal{m}"
-    return keyed.selectExpr(*cells.columns, key, goal)
+
+
+def _with_goals(cells: DataFrame, n_margins: int, wanted: float) -> DataFrame:
+    """Turn each ``share`` into a ``goal``: the keys that occur divide ``wanted`` among them."""
+    shares = ", ".join(f"{m}, key{m}, share{m}" for m in range(n_margins))
+    keys = cells.selectExpr(f"stack({n_margins}, {shares}) AS (margin, key, share)").distinct()
+    present = dict(keys.groupBy("margin").sum("share").collect())
+    goals = {
+        f"goal{m}": f"{wanted}D * nvl(try_divide(share{m}, {present.get(m, 0)}D), 0)"
+        for m in range(n_margins)
+    }
+    return cells.withColumns(named(**goals)).drop(*(f"share{m}" for m in range(n_margins)))
 
 
 def _sweep(cells: DataFrame, n_margins: int, tasks: int) -> DataFrame:
     """Scale the cells' factors to each margin's goals in turn, and note where they were ``before``.
 
-    Sums are joined back to the cells, so that many tasks share a value with many cells.
+    Sums are joined back to the cells, so that many tasks share a value with many cells. Cells that
+    are one task's work anyway get them from windows, which makes a sweep one job. Each further job,
+    broadcast and checkpoint would tie up memory and threads, however few the cells.
     """
     cells = cells.withColumns(named(before="least(factor, 1)"))
+    if tasks == 1:
+        for m in range(n_margins):
+            cells = _scaled(cells.selectExpr("*", *_sums(m, f"OVER (PARTITION BY key{m})")), cells)
+        return _stored(cells, tasks)
     for m in range(n_margins):
-        scales = cells.groupBy(f"key{m}").agg(
-            *exprs(
-                f"max(goal{m}) AS goal",
-                "sum(tokens) AS supply",
-                "sum(if(factor >= 1, tokens, 0)) AS full",
-                "sum(if(factor < 1, tokens * factor, 0)) AS partial",
-                "min(factor) FILTER (WHERE factor >= 1) AS least_full",
-            )
-        )
-        joined = cells.join(scales.selectExpr(f"key{m}", f"{_SCALE} AS scale"), f"key{m}")
-        scaled = joined.withColumns(named(factor="least(factor * scale, 1E9)")).drop("scale")
-        cells = _stored(scaled, tasks)
-    return _measured(cells).coalesce(tasks)
+        sums = cells.groupBy(f"key{m}").agg(*exprs(*_sums(m)))
+        cells = _stored(_scaled(cells.join(sums, f"key{m}"), cells), tasks)
+    return _measured(cells)
+
+
+def _sums(m: int, window: str = "") -> list[str]:
+    """What ``_SCALE`` needs to know of all cells with one key on margin ``m``."""
+    return [
+        f"max(goal{m}) {window} AS goal",
+        f"sum(tokens) {window} AS supply",
+        f"sum(if(factor >= 1, tokens, 0)) {window} AS full",
+        f"sum(if(factor < 1, tokens * factor, 0)) {window} AS partial",
+        f"min(if(factor >= 1, factor, NULL)) {window} AS least_full",
+    ]
+
+
+def _scaled(summed: DataFrame, cells: DataFrame) -> DataFrame:
+    """The columns of ``cells``, with each factor scaled by the ``_sums`` of its key."""
+    return summed.withColumns(named(factor=f"least(factor * {_SCALE}, 1E9)")).select(cells.columns)
 
 
 def _standings(cells: DataFrame, margins: Sequence[str], wanted: float) -> DataFrame:

@@ -24,7 +24,7 @@ from exdate.llm import (
     warc_reader,
     warc_writer,
 )
-from exdate.llm.frames import materialize
+from exdate.llm.frames import compacted, materialize
 from exdate.llm.pii_examples import generated_examples
 from exdate.llm.pii_patterns import CERTAIN, KINDS
 from exdate.session import output_folder
@@ -175,7 +175,7 @@ def flattened_mix(documents: DataFrame) -> DataFrame:
         described = topics.learn_topics(materialize(described))
     labels = [f"string({name}) AS {name}" for name in MARGINS]
     described = materialize(described.selectExpr("doc_id", "content", *labels, "n_tokens"))
-    totals = materialize(described.groupBy(*MARGINS).agg(*exprs("sum(n_tokens) AS n_tokens")))
+    totals = compacted(described.groupBy(*MARGINS).agg(*exprs("sum(n_tokens) AS n_tokens")))
     targets = mixing.tempered_targets(totals, MARGINS, "n_tokens")
     return mixing.mix(described, targets, "n_tokens", identity="doc_id, n_tokens", totals=totals)
 

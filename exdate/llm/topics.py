@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from exdate.functions.expressions import exprs
-from exdate.llm.frames import attach, compacted, materialize, unpacked
+from exdate.llm.frames import attach, compacted, unpacked
 from exdate.llm.sql_text import constant, let, string, uniform
 
 DIMENSIONS = 64
@@ -72,13 +72,22 @@ def learn_topics(profiled: DataFrame, within: str = "lang", n_topics: int = 8) -
         )
     )
     tasks = max(points.rdd.getNumPartitions(), 1)
-    centres = _seeds(points.where("has_direction"), n_topics, tasks)
-    for _ in range(_STEPS):
-        totals = _totals(_assigned(points, centres, tasks), "topic", "point")
-        for topic, place, total, _ in totals.coalesce(1).collect():
-            centres[topic][place] = total
-        centres = [_normalised(centre) for centre in centres]
-    return unpacked(_assigned(points, centres, tasks), topic="topic")
+    return unpacked(_assigned(points, _centres(points, n_topics, tasks), tasks), topic="topic")
+
+
+def _centres(points: DataFrame, n_topics: int, tasks: int) -> list[list[float]]:
+    """Fit the centres. The points are dealt out by ``id`` once, so no step shuffles them again."""
+    dealt = points.drop("row").repartition(tasks, "id").sortWithinPartitions("id").persist()
+    try:
+        centres = _seeds(dealt.where("has_direction"), n_topics, tasks)
+        for _ in range(_STEPS):
+            totals = _totals(_assigned(dealt, centres, tasks), "topic", "point")
+            for topic, place, total, _ in totals.coalesce(1).collect():
+                centres[topic][place] = total
+            centres = [_normalised(centre) for centre in centres]
+        return centres
+    finally:
+        dealt.unpersist()
 
 
 def _in_parts(component: str) -> str:
@@ -97,7 +106,7 @@ def _totals(rows: DataFrame, key: str, vector: str) -> DataFrame:
 def _means(grouped: DataFrame) -> DataFrame:
     """The ``mean`` profile of each ``kin``, in parts."""
     mean = "sort_array(collect_list(struct(pos, total / count AS mean))).mean AS mean"
-    return materialize(_totals(grouped, "kin", "profile").groupBy("kin").agg(*exprs(mean)))
+    return compacted(_totals(grouped, "kin", "profile").groupBy("kin").agg(*exprs(mean)))
 
 
 def _length(vector: str) -> str:
@@ -118,37 +127,39 @@ def _normalised(vector: Sequence[float]) -> list[float]:
     return [round(value / length, 6) for value in vector]
 
 
-def _cosines(points: DataFrame, centres: list[list[float]], *keys: str) -> DataFrame:
-    """Each point's ``id`` and further ``keys``, with its ``cosines`` to the centres, in parts.
+def _compared(points: DataFrame, centres: list[list[float]], tasks: int) -> DataFrame:
+    """The points, each with its ``cosines`` to the centres, in parts.
 
     The products are summed over rows. Written out as terms, they would make every step plan and
-    compile thousands of new expressions, at a cost of hundreds of megabytes.
+    compile thousands of new expressions, at a cost of hundreds of megabytes. They are named before
+    they are summed, or the plan would spell out a centre wherever it mentions that sum.
     """
     weights = (constant([int(x * _PARTS) for x in centre], "ARRAY<BIGINT>") for centre in centres)
-    sums = ", ".join(f"sum(parts * {weight}[pos])" for weight in weights)
-    return (
-        points.selectExpr("id", *keys, "posexplode(point)")
+    products = (f"parts * {weight}[pos] AS product{n}" for n, weight in enumerate(weights))
+    sums = ", ".join(f"sum(product{n})" for n in range(len(centres)))
+    cosines = (
+        points.selectExpr("id", "posexplode(point)")
         .selectExpr("*", f"{_in_parts('col')} AS parts")
-        .groupBy("id", *keys)
+        .selectExpr("id", *products)
+        .groupBy("id")
         .agg(*exprs(f"array({sums}) AS cosines"))
     )
+    return points.join(cosines.hint("merge"), "id").coalesce(tasks)
 
 
 def _assigned(points: DataFrame, centres: list[list[float]], tasks: int) -> DataFrame:
     """The points, each with the number of its nearest centre as ``topic``."""
     nearest = "int(array_position(cosines, array_max(cosines))) - 1 AS topic"
-    topics = _cosines(points, centres).selectExpr("id", nearest)
-    return points.join(topics.hint("merge"), "id").coalesce(tasks)
+    return _compared(points, centres, tasks).selectExpr("*", nearest)
 
 
 def _seeds(points: DataFrame, n_topics: int, tasks: int) -> list[list[float]]:
     """Starting centres: the point of lowest draw, then each time the one least like any so far."""
     seeds = [row.point for row in points.select("draw", "point").orderBy("draw", "point").take(1)]
     while 0 < len(seeds) < n_topics:
-        compared = _cosines(points, seeds, "draw", "digest").coalesce(tasks)
+        compared = _compared(points, seeds, tasks)
         farthest = compared.orderBy(*exprs("array_max(cosines)", "draw", "digest")).first()
-        (found,) = points.where(f"id = {farthest.id}").select("point").collect()
-        if found.point in seeds:
+        if farthest.point in seeds:
             break
-        seeds.append(found.point)
+        seeds.append(farthest.point)
     return seeds or [[0.0] * DIMENSIONS]
